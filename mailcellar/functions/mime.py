@@ -5,6 +5,7 @@ attachment, which would be most of the cost of indexing.
 """
 
 import binascii
+import hashlib
 import re
 from collections.abc import Iterator
 from email.message import Message
@@ -12,10 +13,13 @@ from typing import NamedTuple
 
 _HEAD = re.compile(rb"(?:[!-9;-~]+:.*(?:\n[ \t].*)*(?:\n|\Z))*(?:\r?\n)?")
 _CONTENT_HEADER = re.compile(rb"\ncontent-(type|disposition|transfer-encoding):(.*(?:\n[ \t].*)*)", re.IGNORECASE)
+_REPLY_HEADER = re.compile(rb"\n(?:in-reply-to|references):(.*(?:\n[ \t].*)*)", re.IGNORECASE)
+_BRACKETED = re.compile(r"<([^>]+)>")
 _PARAMETER = re.compile(rb';\s*([^\s;=]+)\s*=\s*(?:"([^"]*)"|([^\s;]*))')
 _LEADING_WORD = re.compile(rb"\s*([^\s;(]*)")
 _DELIMITER_END = re.compile(rb"(--)?[ \t]*\r?(?:\n|\Z)")
 _NOT_BASE64 = re.compile(rb"[^A-Za-z0-9+/]")
+_LONE_SURROGATE = re.compile(r"[\ud800-\udfff]")
 
 
 class Part(NamedTuple):
@@ -44,17 +48,12 @@ class Part(NamedTuple):
             return binascii.a2b_base64(digits[: len(digits) // 4 * 4])
 
     def text(self) -> str:
-        """The payload in its charset, or in UTF-8 if that is missing or unknown."""
-        payload = self.payload()
-        try:
-            return payload.decode(self.parameter(b"charset").decode("ascii") or "utf-8", "replace")
-        except (LookupError, ValueError):
-            return payload.decode("utf-8", "replace")
+        return _decode(self.payload(), self.parameter(b"charset").decode(errors="replace"))
 
     def file_name(self) -> str | None:
         """The disposition's ``filename``, unquoted and with RFC 2231 encoding undone."""
         holder = Message()
-        holder["disposition"] = self.headers.get(b"disposition", b"").translate(None, b"\r\n").decode(errors="replace")
+        holder["disposition"] = _unfold(self.headers.get(b"disposition", b""))
         try:
             name = holder.get_param("filename", header="disposition")
         except (TypeError, ValueError):
@@ -62,8 +61,7 @@ class Part(NamedTuple):
         if not isinstance(name, tuple):
             return name
         charset, _language, octets = name
-        content_type = b";charset=" + (charset or "").encode()
-        return Part("text/plain", False, {b"type": content_type}, octets.encode("latin-1", "replace")).text()
+        return _decode(octets.encode("latin-1", "replace"), charset)
 
 
 def leaf_parts(message: bytes) -> Iterator[Part]:
@@ -93,6 +91,31 @@ def body_html(message: bytes) -> str:
     return f"<html><body>{escaped}</body></html>"
 
 
+def attachments(message: bytes) -> list[tuple[str, str | None, int, str]]:
+    """The media type, file name, decoded size and MD5 of each attachment."""
+    found = ((part, part.payload()) for part in leaf_parts(message) if part.is_attachment)
+    return [(part.media_type, part.file_name(), len(data), hashlib.md5(data).hexdigest()) for part, data in found]
+
+
+def reply_tags(message: bytes) -> list[str]:
+    """The message ids in the top-level ``In-Reply-To`` and ``References`` headers, without their brackets."""
+    headers = _REPLY_HEADER.findall(b"\n" + _HEAD.match(message)[0])
+    return [tag for header in headers for tag in _BRACKETED.findall(_unfold(header))]
+
+
+def _decode(data: bytes, charset: str | None) -> str:
+    """Bytes as valid Unicode. A missing or unknown charset means UTF-8."""
+    try:
+        text = data.decode(charset or "utf-8", "replace")
+    except (LookupError, ValueError):
+        return data.decode("utf-8", "replace")
+    return text if text.isascii() else _LONE_SURROGATE.sub("\ufffd", text)
+
+
+def _unfold(header: bytes) -> str:
+    return header.translate(None, b"\r\n").decode(errors="replace")
+
+
 def _leading_word(header: bytes) -> str:
     return _LEADING_WORD.match(header)[1].lower().decode(errors="replace")
 
