@@ -13,6 +13,7 @@ from mailcellar.operators.messages import once_per_blob
 from mailcellar.operators.partitioning import lookup, skip_other_files
 from mailcellar.operators.progress import latest_marks
 from mailcellar.operators.totals import stack, sums
+from mailcellar.operators.usage import latest_email
 from mailcellar.operators.versions import first_versions, mailbox_histories, merge_mailbox_histories
 from mailcellar.schemas import BLOB_KEY, EMAIL_KEY, MAILBOX_KEY
 from mailcellar.search.index import STORED_DOCUMENTS
@@ -102,6 +103,12 @@ def account_totals(archive: Store) -> DataFrame:
     return totals_with_mark(held, archive.read(PROGRESS))
 
 
+def archive_status(archive: Store) -> DataFrame:
+    """``account_totals`` with each account's latest email."""
+    latest = archive.read(EMAILS).groupBy("account_id").agg(latest_email(F.struct("*")).alias("latest"))
+    return account_totals(archive).join(latest.select("account_id", "latest.*"), "account_id", "left")
+
+
 def totals_with_mark(counts: DataFrame, marks: DataFrame) -> DataFrame:
     """Per account, the sum of every other column of ``counts``, and the latest mark."""
     mark = F.max("last_processed_date").alias("last_processed_date")

@@ -40,18 +40,21 @@ def find_topics(docs: DataFrame, n_topics: int = 12, max_steps: int = 6, seed: i
     n_docs = texts.count()
     n_universal = frequencies.where(F.col("df") == n_docs).count()
     n_terms = F.size("terms").cast("bigint")
-    assigned = clustered.select(*EMAIL_KEY, n_terms.alias("n_terms"), F.when(n_terms > n_universal, F.col("topic")).alias("topic"))
+    # Hashing can hide all of a document's own terms behind universal ones; it then joins the first topic.
+    topic = F.when(n_terms > n_universal, F.zeroifnull("topic"))
+    assigned = clustered.select(*EMAIL_KEY, n_terms.alias("n_terms"), topic.alias("topic"))
     return Topics(assigned, _summarize(counts, frequencies, n_docs))
 
 
 def _cluster(texts: DataFrame, n_topics: int, max_steps: int, seed: int) -> DataFrame:
-    """Add ``topic``. A vector of zeros has no direction to cluster by and gets topic 0."""
+    """Add ``topic``. A vector of zeros has no direction to cluster by and gets none."""
+    no_topic = F.lit(None).cast("int")
     if texts.isEmpty():
-        return texts.withColumn("topic", F.lit(0))
+        return texts.withColumn("topic", no_topic)
     counted = HashingTF(inputCol="terms", outputCol="counts", numFeatures=_DIMENSIONS).transform(texts)
     vectors = IDF(inputCol="counts", outputCol="features").fit(counted).transform(counted)
     has_direction = F.exists(F.unwrap_udt("features")["values"], lambda weight: weight > 0)
-    directed, rest = vectors.where(has_direction), vectors.where(~has_direction).withColumn("topic", F.lit(0))
+    directed, rest = vectors.where(has_direction), vectors.where(~has_direction).withColumn("topic", no_topic)
     if directed.isEmpty():
         return rest
     k_means = KMeans(k=n_topics, distanceMeasure="cosine", maxIter=max_steps, seed=seed, predictionCol="topic")

@@ -1,6 +1,6 @@
 """What archives hold, and how much of it is there more than once."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailcellar.functions.records import content_digest, size_bytes
@@ -8,20 +8,26 @@ from mailcellar.schemas import BLOB_KEY
 from mailcellar.sources.objects import catalogue, importable
 
 
+def latest_email(email: Column) -> Column:
+    """An aggregate: the id, time and subject of the email received last. Of several, the greatest id counts."""
+    shown = F.struct(*(email[name].alias(f"last_{name}") for name in ("id", "received_at", "subject")))
+    return F.max_by(shown, F.when(email["received_at"].isNotNull(), F.struct(email["received_at"], email["id"])))
+
+
 def object_archive_status(objects: DataFrame) -> DataFrame:
     """Per account with any sound object: what an import would take, its latest email and its progress mark."""
-    kind, received_at = F.col("kind"), F.col("email.received_at")
-    dated_email = F.when(received_at.isNotNull(), F.struct(received_at, "email.id", "email.subject"))
-    totals = importable(catalogue(objects)).groupBy("account_id").agg(
+    kind, taken = F.col("kind"), importable(catalogue(objects))
+    totals = taken.groupBy("account_id").agg(
         F.count_if(kind == "email").alias("n_emails"),
         F.count_if(kind == "blob").alias("n_blobs"),
         F.count_if(kind == "mailbox").alias("n_mailboxes"),
         F.sum(F.when(kind == "blob", F.col("size_bytes")).otherwise(0)).alias("blob_bytes"),
-        F.max(dated_email).alias("latest"),
+        latest_email(F.col("email")).alias("latest"),
         F.max("progress.last_processed_date").alias("last_processed_date"),
     )
-    latest = [F.col(f"latest.{name}").alias(f"last_{name}") for name in ("id", "received_at", "subject")]
-    return totals.select("account_id", "n_emails", "n_blobs", "n_mailboxes", "blob_bytes", *latest, "last_processed_date")
+    return totals.select(
+        "account_id", "n_emails", "n_blobs", "n_mailboxes", "blob_bytes", "latest.*", "last_processed_date"
+    )
 
 
 def storage_by_account(emails: DataFrame, blobs: DataFrame) -> DataFrame:

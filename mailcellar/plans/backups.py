@@ -44,7 +44,7 @@ def backup_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     run_backup(source.as_of(midnight("2024-02-15")), folder)
     write_data(Store(spark, folder), source.as_of(FIRST_RUN))
     run_backup(source.as_of(FIRST_RUN), folder)
-    return run_backup(source, folder).read(tables.RUN_LOG)
+    return run_backup(source, folder).read(tables.RUN_LOG).join(source.accounts, "account_id", "left_semi")
 
 
 def resume_stored_backup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from mailcellar.functions.records import or_empty
 from mailcellar.jobs.archive import add_emails
-from mailcellar.operators.partitioning import skip_other_files
+from mailcellar.operators.partitioning import lookup, skip_other_files
 from mailcellar.schemas import BLOB_KEY, EMAIL_KEY
 from mailcellar.search.batch import batch_hits, spans_of
 from mailcellar.search.index import temporary_index
@@ -40,7 +41,8 @@ def start_alerts(
         arrived = add_emails(store, batch)
         index = temporary_index(arrived, skip_other_files(blobs, arrived, BLOB_KEY))
         dated = lookup(lookup(batch_hits(index, standing), arrived, EMAIL_KEY), asked, ["search_id"])
-        store.append(ALERTS, dated.where("landed_at > asked_at").withColumnRenamed("search_id", "request_id"))
+        due = dated.where("landed_at > asked_at").withColumnRenamed("search_id", "request_id")
+        store.append(ALERTS, due.withColumn("subject", or_empty("subject")))
         store.commit()
 
     return start_batches(emails, raise_alerts, f"{folder}/checkpoints/alerts", interval)
