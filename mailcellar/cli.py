@@ -81,9 +81,12 @@ def _list(spark: SparkSession, options: Namespace) -> DataFrame:
 def _open(spark: SparkSession, options: Namespace) -> DataFrame:
     """Write raw messages as .eml files."""
     wanted = spark.createDataFrame([(options.account, blob_id) for blob_id in options.blob_ids], BLOB_KEY)
-    blobs = Store.existing(spark, options.archive).read(tables.BLOBS)
-    named = blobs.where((blobs.account_id == options.account) & blobs.blob_id.isin(options.blob_ids))
-    return export.open_blobs(wanted, named, options.output, work_folder(spark, "manifest"))
+    if options.of_objects:
+        blobs = export.blob_files(wanted, options.archive)
+    else:
+        stored = Store.existing(spark, options.archive).read(tables.BLOBS)
+        blobs = stored.where((stored.account_id == options.account) & stored.blob_id.isin(options.blob_ids))
+    return export.open_blobs(wanted, blobs, options.output, work_folder(spark, "manifest"))
 
 
 def _restore(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -109,7 +112,7 @@ def _verify(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def _compact(spark: SparkSession, options: Namespace) -> DataFrame:
     """Merge an archive's batches."""
-    return tables.account_totals(compact(spark, options.archive)).orderBy("account_id")
+    return tables.account_totals(compact(spark, options.archive, options.after)).orderBy("account_id")
 
 
 def _last_run(archive: Store) -> DataFrame:
@@ -130,13 +133,12 @@ def _parser() -> ArgumentParser:
         own.set_defaults(run=run)
         for folder in folders:
             own.add_argument(folder, help=_FOLDERS[folder])
-        own.add_argument("--report", help=f"a new Parquet folder for the whole result; else {_SHOWN_ROWS} rows are shown")
+        own.add_argument("--report", help="write the whole result to this new Parquet folder in place of showing it")
         return own
 
     command("backup", _backup, "source", "archive")
     command("backfill", _backfill, "source", "archive")
     status = command("status", _status, "archive")
-    status.add_argument("--of-objects", action="store_true", help="the folder holds an object archive")
 
     searching = command("search", _search, "archive")
     searching.add_argument("query", help='such as: +invoice "payment due"~2 -from_name:robot')
@@ -152,10 +154,13 @@ def _parser() -> ArgumentParser:
     opening = command("open", _open, "archive", "output")
     opening.add_argument("blob_ids", nargs="+")
     opening.add_argument("--account", type=int, required=True)
+    for either_kind in (status, opening):
+        either_kind.add_argument("--of-objects", action="store_true", help="the archive is an object archive")
 
     command("restore", _restore, "archive", "output")
     command("export", _export, "archive", "objects")
     command("import", _import, "objects", "archive")
     command("verify", _verify, "objects", "source")
-    command("compact", _compact, "archive")
+    compacting = command("compact", _compact, "archive")
+    compacting.add_argument("--after", type=int, default=0, help="merge only the batches written after this version")
     return parser

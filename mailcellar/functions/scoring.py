@@ -1,56 +1,21 @@
-"""BM25 (Robertson and Zaragoza, 2009) and phrase matching as column expressions."""
+"""BM25 (Robertson and Zaragoza, 2009) as SQL over columns or expressions."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# BM25's term frequency saturation and length normalisation.
+# Term frequency saturation and length normalisation.
 K1 = 1.2
 B = 0.75
 
 
-def idf(n_docs: Column, df: Column) -> Column:
-    return F.log(1 + (n_docs - df + 0.5) / (df + 0.5))
+def idf_sql(df: str = "df", n_docs: str = "n_docs") -> str:
+    return f"ln(1 + ({n_docs} - {df} + 0.5D) / ({df} + 0.5D))"
 
 
-def bm25(term_idf: Column, tf: Column, field_len: Column, avg_len: Column) -> Column:
-    return term_idf * (K1 + 1) * tf / (tf + K1 * (1 - B + B * field_len / avg_len))
+def bm25_sql(idf: str = "idf", tf: str = "tf", field_len: str = "field_len", avg_len: str = "avg_len") -> str:
+    return f"({idf}) * ({K1}D + 1) * {tf} / ({tf} + {K1}D * (1 - {B}D + {B}D * {field_len} / ({avg_len})))"
 
 
 def best_first(score: str = "score") -> Column:
     """Descending order at six decimals, so that the order in which a score was summed cannot break a tie."""
-    return F.rint(F.col(score) * 1e6).desc()
-
-
-def shifted(positions: Column | str, distance: Column | int) -> Column:
-    return F.transform(positions, lambda position: position + distance)
-
-
-def count_phrases(aligned: Column) -> Column:
-    """How often a phrase occurs.
-
-    ``aligned`` holds, for each term of the phrase, its positions in the text less its position in the phrase.
-    An occurrence is then a number that all the terms share.
-    """
-    return F.size(F.aggregate(_all_but_first(aligned), aligned[0], lambda shared, own: F.array_intersect(shared, own)))
-
-
-def count_near_phrases(aligned: Column, budget: Column) -> Column:
-    """How many positions of a phrase's first term reach all further terms within a budget of moves.
-
-    Working back from the last term, element ``c`` of the state holds the positions from which the rest of the
-    phrase costs at most ``c``. Comparing sets keeps the work linear in the number of occurrences.
-    """
-
-    def step(within: Column, own: Column) -> Column:
-        def affordable(cost: Column) -> Column:
-            starts = F.transform(F.sequence(-cost, cost), lambda move: shifted(within[cost - F.abs(move)], move))
-            return F.array_intersect(own, F.flatten(starts))
-
-        return F.transform(F.sequence(F.lit(0), budget), affordable)
-
-    backwards = F.reverse(aligned)
-    return F.size(F.aggregate(_all_but_first(backwards), F.array_repeat(backwards[0], budget + 1), step)[budget])
-
-
-def _all_but_first(array: Column) -> Column:
-    return F.filter(array, lambda _, index: index > 0)
+    return F.expr(f"rint({score} * 1e6)").desc()

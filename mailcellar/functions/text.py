@@ -1,4 +1,4 @@
-"""Splitting text into terms.
+"""Splitting text into terms. The functions take a column's name or any SQL expression.
 
 A text becomes an array with one element per run of Unicode letters and numbers, so a term's index is its
 position. Runs that are too long to be words stay in the array as nulls: they match nothing and break phrases.
@@ -6,29 +6,26 @@ position. Runs that are too long to be words stay in the array as nulls: they ma
 
 import re
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MAX_TERM_BYTES = 39
+SUBJECT_AND_BODY = "concat_ws(' ', subject, body)"
 
 _RUN = r"[\p{L}\p{N}]+"
 _PYTHON_RUN = re.compile(r"[^\W_]+")
 
 
-def terms(text: Column | str) -> Column:
-    runs = F.regexp_extract_all(text, F.lit(_RUN), 0)
-    return F.transform(runs, lambda run: F.when(F.octet_length(run) <= MAX_TERM_BYTES, F.lower(run)))
+def terms(text: str) -> Column:
+    return F.expr(_terms(text))
 
 
-def terms_of_values(values: Column | str) -> Column:
-    """The terms of several values, with a gap after each so that no phrase spans two of them."""
-    return F.flatten(F.transform(values, lambda value: F.concat(terms(value), F.array(F.lit(None)))))
+def terms_of_values(values: str) -> Column:
+    """The terms of an array of texts, with a gap after each so that no phrase spans two of them."""
+    return F.expr(f"flatten(transform({values}, value -> concat({_terms('value')}, array(NULL))))")
 
 
-def kept_terms(text: Column | str) -> Column:
+def kept_terms(text: str) -> Column:
     """The terms without gaps, for uses in which positions don't matter."""
     return F.array_compact(terms(text))
 
@@ -38,27 +35,6 @@ def query_terms(text: str) -> tuple[str | None, ...]:
     return tuple(run.lower() if len(run.encode()) <= MAX_TERM_BYTES else None for run in _PYTHON_RUN.findall(text))
 
 
-def positions_by_term(term_array: Column | str) -> Column:
-    """Each distinct term of an array with its ascending positions.
-
-    A text is already in one place, so exploding its terms and grouping them again would sort and shuffle every
-    token for nothing.
-    """
-    return F.arrow_udf(_invert, "array<struct<term: string, positions: array<int>>>")(term_array)
-
-
-def _invert(texts: pa.Array) -> pa.Array:
-    tokens = texts.flatten().dictionary_encode()
-    kept = np.flatnonzero(tokens.is_valid().to_numpy(zero_copy_only=False))
-    rows = pc.list_parent_indices(texts).to_numpy()[kept]
-    offsets = texts.offsets.to_numpy()
-    positions = kept - (offsets[rows] - offsets[0])
-    codes = tokens.indices.drop_null().to_numpy()
-
-    pairs = rows * len(tokens.dictionary) + codes
-    order = np.argsort(pairs, kind="stable")
-    starts = np.flatnonzero(np.diff(pairs[order], prepend=-1))
-    firsts = order[starts]
-    grouped = pa.ListArray.from_arrays(np.append(starts, len(order)), positions[order].astype(np.int32))
-    entries = pa.StructArray.from_arrays([tokens.dictionary.take(codes[firsts]), grouped], ["term", "positions"])
-    return pa.ListArray.from_arrays(np.searchsorted(rows[firsts], np.arange(len(texts) + 1)), entries)
+def _terms(text: str) -> str:
+    runs = f"regexp_extract_all({text}, r'{_RUN}', 0)"
+    return f"transform({runs}, run -> if(octet_length(run) <= {MAX_TERM_BYTES}, lower(run), NULL))"

@@ -9,55 +9,78 @@ from pyspark.sql import functions as F
 from mailcellar import schemas
 from mailcellar.functions.records import size_bytes
 from mailcellar.operators.audit import rejected_records
-from mailcellar.operators.messages import once_per_blob
-from mailcellar.operators.partitioning import lookup, skip_other_files
+from mailcellar.operators.messages import named_blobs
+from mailcellar.operators.partitioning import lookup
 from mailcellar.operators.progress import latest_marks
 from mailcellar.operators.totals import stack, sums
 from mailcellar.operators.usage import latest_email
 from mailcellar.operators.versions import first_versions, mailbox_histories, merge_mailbox_histories
-from mailcellar.schemas import BLOB_KEY, EMAIL_KEY, MAILBOX_KEY
+from mailcellar.schemas import ACCOUNT_KEY, BLOB_KEY, EMAIL_KEY, MAILBOX_KEY, OBJECT_KEY
 from mailcellar.search.index import STORED_DOCUMENTS
-from mailcellar.sources.objects import OBJECT_KEY
 from mailcellar.sources.store import Store, Table
 
+# The mail itself. ``run_no`` is the version of the archive that first held the row.
 EMAILS = Table("emails", f"{schemas.EMAILS}, run_no int", order=EMAIL_KEY)
-BLOBS = Table("blobs", "account_id bigint, blob_id string, content binary, size_bytes bigint, run_no int", order=BLOB_KEY)
+BLOBS = Table(
+    "blobs",
+    "account_id bigint, blob_id string, content binary, size_bytes bigint, run_no int",
+    order=BLOB_KEY,
+)
 MAILBOXES = Table(
     "mailboxes",
     f"{schemas.MAILBOXES}, first_seen_at timestamp, last_seen_at timestamp",
     order=MAILBOX_KEY,
     merge=merge_mailbox_histories,
 )
-PROGRESS = Table("progress", "account_id bigint, last_processed_date timestamp", order=("account_id",), merge=latest_marks)
+
+# How far the backup has come, and what each run added.
+PROGRESS = Table("progress", "account_id bigint, last_processed_date timestamp", order=ACCOUNT_KEY, merge=latest_marks)
 RUN_LOG = Table(
     "run_log",
     """account_id bigint, run_no int, n_emails bigint, n_blobs bigint, n_indexed bigint, n_mailboxes bigint,
     last_processed_date timestamp""",
-    order=("account_id",),
+    order=ACCOUNT_KEY,
 )
-MISSING_BLOBS = Table("missing_blobs", "account_id bigint, id string, blob_id string", order=EMAIL_KEY)
+
+# Unfinished work, listed so that no run has to go through all the mail to find it: the emails whose blob has not
+# come yet, and the accounts with mail that was archived while their search was off.
+MISSING_BLOBS = Table("missing_blobs", EMAILS.schema, order=EMAIL_KEY)
+UNINDEXED_ACCOUNTS = Table("unindexed_accounts", "account_id bigint", order=ACCOUNT_KEY)
+
+# Quarantine.
 REJECTED_RECORDS = Table("rejected_records", f"{schemas.EMAILS}, reason string", order=("record_no",))
 REJECTED_OBJECTS = Table("rejected_objects", f"{schemas.STORED_OBJECTS}, kind string, reason string", order=OBJECT_KEY)
-ARCHIVE_TABLES = (EMAILS, BLOBS, MAILBOXES, PROGRESS, RUN_LOG, MISSING_BLOBS, REJECTED_RECORDS, REJECTED_OBJECTS)
+
+ARCHIVE_TABLES = (
+    EMAILS,
+    BLOBS,
+    MAILBOXES,
+    PROGRESS,
+    RUN_LOG,
+    MISSING_BLOBS,
+    UNINDEXED_ACCOUNTS,
+    REJECTED_RECORDS,
+    REJECTED_OBJECTS,
+)
 
 
 def add_emails(archive: Store, records: DataFrame) -> DataFrame:
     """Archive the first version of each email that is not archived yet. Returns those emails."""
-    unseen = first_versions(records).join(archive.read(EMAILS), list(EMAIL_KEY), "left_anti")
+    unseen = first_versions(records).join(archive.read(EMAILS), EMAIL_KEY, "left_anti")
     return archive.append(EMAILS, with_run_no(archive, unseen))
 
 
 def add_blobs(archive: Store, offered: DataFrame, emails: DataFrame) -> DataFrame:
     """Store the offered blobs that the emails name and the archive lacks. Returns those blobs."""
-    lacking = emails.select(*BLOB_KEY).distinct().join(archive.read(BLOBS), list(BLOB_KEY), "left_anti")
-    candidates = once_per_blob(skip_other_files(offered, lacking, BLOB_KEY))
-    wanted = candidates.join(lacking, list(BLOB_KEY), "left_semi")
-    return archive.append(BLOBS, with_run_no(archive, wanted.select("*", size_bytes())))
+    lacking = emails.select(*BLOB_KEY).distinct().join(archive.read(BLOBS), BLOB_KEY, "left_anti")
+    return archive.append(BLOBS, with_run_no(archive, named_blobs(offered, lacking).select("*", size_bytes())))
 
 
 def upsert_mailboxes(archive: Store, listings: DataFrame) -> DataFrame:
-    """Add listings. The newest version of a mailbox wins whenever it arrives, and none is ever deleted."""
-    return archive.append(MAILBOXES, mailbox_histories(listings))
+    """Add what is news in the listings. A mailbox's newest version wins whenever it arrives; none is ever deleted."""
+    same_history = [*MAILBOX_KEY, "record_no", "first_seen_at", "last_seen_at"]
+    news = mailbox_histories(listings).join(archive.read(MAILBOXES), same_history, "left_anti")
+    return archive.append(MAILBOXES, news)
 
 
 def quarantine_records(archive: Store, records: DataFrame) -> DataFrame:
@@ -66,20 +89,15 @@ def quarantine_records(archive: Store, records: DataFrame) -> DataFrame:
     return archive.append(REJECTED_RECORDS, unseen)
 
 
-def note_missing_blobs(archive: Store, emails: DataFrame) -> DataFrame:
-    """Make those of the emails that have no stored blob the list that the next run retries."""
-    return archive.replace(MISSING_BLOBS, lookup(emails, archive.read(BLOBS), BLOB_KEY, "left_anti"))
-
-
 def with_run_no(archive: Store, rows: DataFrame) -> DataFrame:
     return rows.withColumn("run_no", F.lit(archive.next_version))
 
 
 def email_states(archive: Store) -> DataFrame:
-    """Every archived email with ``has_blob``, ``blob_bytes``, ``indexed`` and ``blob_run``, the run that completed it."""
+    """Every email with ``has_blob``, ``blob_bytes``, ``indexed`` and ``blob_run``, the run that completed it."""
     blobs = archive.read(BLOBS).selectExpr(*BLOB_KEY, "size_bytes AS blob_bytes", "run_no AS blob_run")
     documents = archive.read(STORED_DOCUMENTS).selectExpr(*EMAIL_KEY, "true AS indexed")
-    joined = lookup(archive.read(EMAILS), blobs, BLOB_KEY, "left").join(documents, list(EMAIL_KEY), "left")
+    joined = lookup(archive.read(EMAILS), blobs, BLOB_KEY, "left").join(documents, EMAIL_KEY, "left")
     has_blob = F.isnotnull("blob_bytes")
     return joined.withColumns(
         {

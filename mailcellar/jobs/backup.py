@@ -10,14 +10,15 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from mailcellar.jobs import archive as tables
-from mailcellar.jobs.parallel import run_together
 from mailcellar.operators.partitioning import lookup, skip_other_files
 from mailcellar.operators.progress import OVERLAP, behind_cursor, from_cursor, marks_reached
 from mailcellar.operators.totals import stack
 from mailcellar.operators.versions import first_versions
-from mailcellar.schemas import BLOB_KEY
+from mailcellar.parallel import run_together
+from mailcellar.schemas import ACCOUNT_KEY, BLOB_KEY
 from mailcellar.search.index import STORED_DOCUMENTS, add_documents, not_indexed
 from mailcellar.sources.landing import MailSource
+from mailcellar.sources.scratch import materialize
 from mailcellar.sources.store import Store
 
 
@@ -82,22 +83,36 @@ def backfill(source: MailSource, folder: str) -> Store:
 
 
 def _write_mail(archive: Store, source: MailSource) -> Additions:
+    """Archive the emails, fetch their blobs and those still missing from earlier runs, and index what is complete."""
     new_emails = tables.add_emails(archive, source.emails)
-    still_waiting = archive.read(tables.MISSING_BLOBS)
-    waiting = still_waiting.unionByName(new_emails.select(still_waiting.columns))
+    waiting = archive.read(tables.MISSING_BLOBS).unionByName(new_emails)
     new_blobs = tables.add_blobs(archive, source.blobs, waiting)
-    new_documents, _ = run_together(
+
+    unindexed = archive.read(tables.UNINDEXED_ACCOUNTS)
+    enabled = unindexed.limit(0) if source.accounts is None else source.accounts.where("search_enabled")
+    enabled = enabled.select("account_id")
+    waiting = _with_index_backlog(archive, waiting, just_enabled=unindexed.intersect(enabled))
+    stored_blobs = skip_other_files(archive.read(tables.BLOBS), waiting, BLOB_KEY)
+
+    def index() -> DataFrame:
+        if source.accounts is None:
+            return archive.read(STORED_DOCUMENTS).limit(0)
+        return add_documents(archive, lookup(waiting, enabled, ACCOUNT_KEY, "left_semi"), stored_blobs)
+
+    still_missing = lookup(waiting, stored_blobs, BLOB_KEY, "left_anti")
+    still_unindexed = unindexed.union(waiting.select("account_id")).distinct().subtract(enabled)
+    new_documents, *_ = run_together(
         archive.spark,
-        lambda: _update_index(archive, source.accounts),
-        lambda: tables.note_missing_blobs(archive, waiting),
+        index,
+        lambda: archive.replace(tables.MISSING_BLOBS, still_missing),
+        lambda: archive.replace(tables.UNINDEXED_ACCOUNTS, still_unindexed),
     )
     return Additions(new_emails, new_blobs, new_documents)
 
 
-def _update_index(archive: Store, accounts: DataFrame | None) -> DataFrame:
-    """Index what is archived but not indexed, which also catches up on accounts that have just enabled search."""
-    if accounts is None:
-        return archive.read(STORED_DOCUMENTS).limit(0)
-    enabled = accounts.where("search_enabled").select("account_id")
-    due = lookup(not_indexed(archive, archive.read(tables.EMAILS)), enabled, ["account_id"], "left_semi")
-    return add_documents(archive, due, skip_other_files(archive.read(tables.BLOBS), due, BLOB_KEY))
+def _with_index_backlog(archive: Store, waiting: DataFrame, just_enabled: DataFrame) -> DataFrame:
+    """For accounts that have turned search on, all mail that is not indexed yet counts as waiting."""
+    if just_enabled.isEmpty():
+        return waiting
+    backlog = not_indexed(archive, lookup(archive.read(tables.EMAILS), just_enabled, ACCOUNT_KEY, "left_semi"))
+    return materialize(lookup(waiting, just_enabled, ACCOUNT_KEY, "left_anti").unionByName(backlog))

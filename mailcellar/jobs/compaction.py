@@ -1,44 +1,44 @@
 """Merging the batches that many runs leave behind."""
 
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType
 
 from mailcellar.jobs.archive import ARCHIVE_TABLES
-from mailcellar.jobs.parallel import run_together
+from mailcellar.parallel import run_together
 from mailcellar.search.index import INDEX_TABLES, POSTINGS
 from mailcellar.sources.store import Store, Table
 
+# Postings are also sorted across files, which leaves each term in few of them. The further columns divide a term
+# that is too common for one file.
+_CLUSTERING = {POSTINGS: ("term", "account_id", "id")}
 
-def compact(spark: SparkSession, folder: str, clustered: Sequence[Table] = (POSTINGS,)) -> Store:
+
+def compact(spark: SparkSession, folder: str, after: int = 0) -> Store:
     """Rewrite each table of an archive or index as one batch, and switch over once all have been checked.
 
-    Small files are packed together without a shuffle. ``clustered`` tables are also sorted across files, which
-    costs one shuffle and leaves each key in few files. The old batches stay for readers that still use them.
+    Give the version of the last compaction as ``after`` to leave what that merged alone. Small files are packed
+    together without a shuffle. The old batches stay in storage for readers that still use them.
     """
     store = Store.existing(spark, folder)
-    scattered = [table for table in (*ARCHIVE_TABLES, *INDEX_TABLES) if len(store.batches(table)) > 1]
+    scattered = [table for table in (*ARCHIVE_TABLES, *INDEX_TABLES) if len(store.batches(table, after)) > 1]
     if scattered:
-        run_together(spark, *(partial(_rewrite, store, table, table in clustered) for table in scattered))
+        run_together(spark, *(partial(_rewrite, store, table, after) for table in scattered))
         store.commit()
     return store
 
 
 def same_rows(left: DataFrame, right: DataFrame) -> bool:
     """Whether two tables agree in their number of rows and in the sum of their rows' hashes."""
-    hashable = [F.map_entries(f.name) if isinstance(f.dataType, MapType) else F.col(f.name) for f in left.schema]
+    hashable = [F.map_entries(name) if data_type.startswith("map<") else name for name, data_type in left.dtypes]
     row_hash = F.xxhash64(*hashable).cast("decimal(20, 0)").alias("row_hash")
     signed = left.select(row_hash, F.lit(1).alias("sign")).union(right.select(row_hash, F.lit(-1)))
     return not any(signed.selectExpr("sum(sign)", "sum(sign * row_hash)").first())
 
 
-def _rewrite(store: Store, table: Table, cluster: bool) -> None:
-    before = store.read(table)
-    # Further columns divide a key that has too many rows for one file, such as a very common term.
-    spread_by = dict.fromkeys([*table.order, *(name for name in ("account_id", "id") if name in before.columns)])
-    after = store.replace(table, before.repartitionByRange(*spread_by) if cluster else before)
-    if not same_rows(before, after):
+def _rewrite(store: Store, table: Table, after: int) -> None:
+    batches = store.read(table, after)
+    arranged = batches.repartitionByRange(*_CLUSTERING[table]) if table in _CLUSTERING else batches
+    if not same_rows(batches, store.replace(table, arranged, after)):
         raise RuntimeError(f"the merged table {table.name} differs from its batches; nothing was switched")

@@ -9,8 +9,8 @@ from mailcellar.functions.records import size_bytes
 from mailcellar.functions.times import EPOCH
 from mailcellar.jobs import archive as tables
 from mailcellar.jobs.backup import run_backup
-from mailcellar.jobs.parallel import run_together
 from mailcellar.operators.partitioning import lookup
+from mailcellar.parallel import run_together
 from mailcellar.schemas import BLOB_KEY
 from mailcellar.sources.landing import MailSource
 from mailcellar.sources.objects import Inventory, read_blobs
@@ -26,20 +26,22 @@ def import_objects(objects: DataFrame, folder: str) -> DataFrame:
     archive = Store(objects.sparkSession, folder)
     if archive.version:
         raise FileExistsError(f"{folder} already holds an archive")
-    inventory = Inventory.of(objects)
+    inventory = Inventory.of(objects, digests=False)
 
     def records(kind: str) -> DataFrame:
         delivery = ("CAST(NULL AS bigint) AS record_no", "modified_at AS landed_at")
         return inventory.imported(kind).selectExpr("account_id", f"{kind}.*", *delivery)
 
+    emails = records("email")
     damaged = inventory.entries.where("status IN ('unreadable', 'no_key')")
     blob_keys = inventory.imported("blob").selectExpr("account_id", "object_id AS blob_id")
     contents = {
         tables.BLOBS: inventory.without_duplicates(read_blobs(objects)).select("*", size_bytes()),
-        tables.EMAILS: records("email"),
+        tables.EMAILS: emails,
         tables.MAILBOXES: records("mailbox").selectExpr("*", "landed_at AS first_seen_at", "landed_at AS last_seen_at"),
         tables.PROGRESS: inventory.entries.where(F.col("kind") == "progress").select("account_id", "progress.*"),
-        tables.MISSING_BLOBS: lookup(records("email"), blob_keys, BLOB_KEY, "left_anti"),
+        tables.MISSING_BLOBS: lookup(emails, blob_keys, BLOB_KEY, "left_anti"),
+        tables.UNINDEXED_ACCOUNTS: emails.select("account_id").distinct(),
         tables.REJECTED_OBJECTS: damaged.withColumnRenamed("status", "reason"),
     }
     writes = (partial(archive.append, table, tables.with_run_no(archive, rows)) for table, rows in contents.items())

@@ -1,24 +1,26 @@
-"""What the models may look at: subject, body and addresses, but never keywords or mailboxes."""
+"""What the mail models may look at: subject, body and addresses, but never keywords or mailboxes."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailcellar.functions.records import distinct_addresses, sender_domain
-from mailcellar.functions.text import kept_terms
+from mailcellar.functions.text import SUBJECT_AND_BODY, kept_terms
+from mailcellar.schemas import EMAIL_KEY
 
 N_FEATURES = 1 << 20
 
 
-def mail_features() -> Column:
-    """A document's distinct features. They are hashed, which bounds a model's size whatever the vocabulary."""
+def featurize(docs: DataFrame, *kept_columns: str) -> DataFrame:
+    """Each document's distinct ``features``. They are hashed, which bounds a model's size whatever the vocabulary."""
+    names = F.concat(
+        kept_terms(SUBJECT_AND_BODY),
+        _prefixed("from:", distinct_addresses("from_addrs")),
+        _prefixed("to:", distinct_addresses("to_addrs", "cc_addrs")),
+        _prefixed("domain:", F.array(sender_domain())),
+    )
+    numbers = F.transform(names, lambda name: F.pmod(F.hash(name), F.lit(N_FEATURES)))
+    return docs.select(*EMAIL_KEY, *kept_columns, F.array_distinct(numbers).alias("features"))
 
-    def marked(mark: str, values: Column) -> Column:
-        return F.transform(values, lambda value: F.concat(F.lit(mark), value))
 
-    named = F.concat(
-        kept_terms(F.concat_ws(" ", "subject", "body")),
-        marked("from:", distinct_addresses("from_addrs")),
-        marked("to:", distinct_addresses("to_addrs", "cc_addrs")),
-        marked("domain:", F.array(sender_domain())),
-    )
-    return F.array_distinct(F.transform(named, lambda name: F.pmod(F.hash(name), F.lit(N_FEATURES))))
+def _prefixed(prefix: str, values: Column) -> Column:
+    return F.transform(values, lambda value: F.concat(F.lit(prefix), value))

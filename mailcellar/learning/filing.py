@@ -1,57 +1,64 @@
 """Suggesting one of a user's own folders for new mail, from how they filed earlier mail.
 
-Within an account, each feature votes for the folder that it is most typical of. A document thus meets one row of
+Within an account, each feature votes for the folder that it is most typical of. An email thus meets one row of
 the model per feature, however many folders there are, and the folder with the heaviest votes wins.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailcellar.functions.records import members
-from mailcellar.learning.features import mail_features
 from mailcellar.operators.partitioning import lookup
 from mailcellar.schemas import EMAIL_KEY
 from mailcellar.sources.scratch import materialize
 
-_FEATURE_KEY = ("account_id", "feature")
+_FEATURE_KEY = ["account_id", "feature"]
+_FOLDER_KEY = ["account_id", "mailbox_id"]
 
-# Every document has this feature. It counts the training mail, and casts a weightless vote for the commonest folder.
+# Every email has this feature. It counts the training mail, and casts a weightless vote for the commonest folder.
 _ANY_MAIL = -1
 
-# Added to a feature's documents, so that a few of them prove little.
+# Added to the number of emails with a feature, so that a few of them prove little.
 _DOUBT = 2
 
 
 def with_filed_mailbox(emails: DataFrame, mailboxes: DataFrame) -> DataFrame:
     """Add ``filed_mailbox``: the lowest id among the email's mailboxes that have no role, if any."""
-    own_folders = mailboxes.where("role IS NULL").selectExpr("account_id", "id AS filed_mailbox")
-    filings = emails.select(*EMAIL_KEY, F.explode(members("mailbox_ids")).alias("filed_mailbox"))
-    filed = lookup(filings, own_folders, own_folders.columns, "left_semi")
-    return emails.join(filed.groupBy(*EMAIL_KEY).agg(F.min("filed_mailbox").alias("filed_mailbox")), list(EMAIL_KEY), "left")
+    own_folders = mailboxes.where("role IS NULL").selectExpr("account_id", "id AS mailbox_id")
+    filings = emails.select(*EMAIL_KEY, F.explode(members("mailbox_ids")).alias("mailbox_id"))
+    in_own_folder = lookup(filings, own_folders, _FOLDER_KEY, "left_semi")
+    filed = in_own_folder.groupBy(*EMAIL_KEY).agg(F.min("mailbox_id").alias("filed_mailbox"))
+    return emails.join(filed, EMAIL_KEY, "left")
 
 
-def learn_filing(docs: DataFrame) -> DataFrame:
-    """The model for the documents with a ``filed_mailbox``: per account and feature, a ``mailbox_id`` and ``weight``."""
-    filed = _features(docs.where("filed_mailbox IS NOT NULL")).withColumnRenamed("filed_mailbox", "mailbox_id")
-    counts = materialize(filed.groupBy(*_FEATURE_KEY, "mailbox_id").agg(F.count("*").alias("n_docs")))
-    totals = counts.groupBy(*_FEATURE_KEY).agg(F.sum("n_docs").alias("n_with_feature"))
-    shares = lookup(counts, totals, _FEATURE_KEY).withColumn("share", F.expr("n_docs / n_with_feature"))
-    usual = shares.where(F.col("feature") == _ANY_MAIL).selectExpr("account_id", "mailbox_id", "share AS usual_share")
+def learn_filing(examples: DataFrame) -> DataFrame:
+    """From rows with ``features`` and a ``filed_mailbox``: each account's and feature's ``mailbox_id`` and ``weight``.
+
+    The weight grows with how far the folder's share of the emails with the feature exceeds its share of all.
+    """
+    filed = examples.where("filed_mailbox IS NOT NULL")
+    sightings = filed.select("account_id", F.col("filed_mailbox").alias("mailbox_id"), _each_feature())
+    counts = materialize(sightings.groupBy(*_FEATURE_KEY, "mailbox_id").agg(F.count("*").alias("n_emails")))
+    totals = counts.groupBy(*_FEATURE_KEY).agg(F.sum("n_emails").alias("n_with_feature"))
+    shares = lookup(counts, totals, _FEATURE_KEY).withColumn("share", F.expr("n_emails / n_with_feature"))
+    usual = shares.where(F.col("feature") == _ANY_MAIL).selectExpr(*_FOLDER_KEY, "share AS usual_share")
 
     excess = F.expr(f"(share - usual_share) * n_with_feature / (n_with_feature + {_DOUBT})")
-    return lookup(shares, usual, ["account_id", "mailbox_id"]).groupBy(*_FEATURE_KEY).agg(
-        F.min_by("mailbox_id", F.struct(-excess, -F.col("n_docs"), "mailbox_id")).alias("mailbox_id"),
+    compared = lookup(shares, usual, _FOLDER_KEY)
+    return compared.groupBy(*_FEATURE_KEY).agg(
+        F.min_by("mailbox_id", F.struct(-excess, -F.col("n_emails"), "mailbox_id")).alias("mailbox_id"),
         F.pow(F.max(excess), 2).alias("weight"),
     )
 
 
-def suggest_folders(docs: DataFrame, model: DataFrame) -> DataFrame:
-    """The ``suggested_mailbox`` of each document whose account the model knows."""
-    votes = lookup(_features(docs).select(*EMAIL_KEY, "feature"), model, _FEATURE_KEY)
-    tallies = votes.groupBy(*EMAIL_KEY, "mailbox_id").agg(F.sum("weight").alias("weight"))
-    heaviest = F.struct(-F.rint(F.col("weight") * 1e9), "mailbox_id")
-    return tallies.groupBy(*EMAIL_KEY).agg(F.min_by("mailbox_id", heaviest).alias("suggested_mailbox"))
+def suggest_folders(mail: DataFrame, model: DataFrame) -> DataFrame:
+    """Replace each email's ``features`` by a ``suggested_mailbox``. Accounts unknown to the model give no rows."""
+    kept_columns = mail.drop("features").columns
+    votes = lookup(mail.select(*kept_columns, _each_feature()), model, _FEATURE_KEY)
+    tallies = votes.groupBy(*kept_columns, "mailbox_id").agg(F.sum("weight").alias("weight"))
+    heaviest_first = F.struct(-F.rint(F.col("weight") * 1e9), "mailbox_id")
+    return tallies.groupBy(*kept_columns).agg(F.min_by("mailbox_id", heaviest_first).alias("suggested_mailbox"))
 
 
-def _features(docs: DataFrame) -> DataFrame:
-    return docs.withColumn("feature", F.explode(F.array_append(mail_features(), _ANY_MAIL)))
+def _each_feature() -> Column:
+    return F.explode(F.array_append("features", _ANY_MAIL)).alias("feature")

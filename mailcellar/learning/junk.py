@@ -7,8 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailcellar.functions.records import has_keyword
-from mailcellar.learning.features import mail_features
-from mailcellar.schemas import EMAIL_KEY
+from mailcellar.operators.totals import sums
 from mailcellar.sources.scratch import materialize
 
 # Every feature starts out as if seen this often with no leaning, so that a few sightings prove little.
@@ -18,27 +17,29 @@ _NEUTRAL_SIGHTINGS = 10
 def junk_label() -> Column:
     """1 for mail marked as junk, 0 for mail marked as not junk, null for neither or both."""
     junk, not_junk = has_keyword("$junk"), has_keyword("$notjunk")
-    return F.when(junk != not_junk, junk.cast("int")).alias("label")
+    return F.when(junk != not_junk, junk.cast("int"))
 
 
-def learn_junk(docs: DataFrame) -> DataFrame:
-    """The model for the labelled ones among the documents."""
-    sightings = docs.where(junk_label().isNotNull()).select(junk_label(), F.explode(mail_features()).alias("feature"))
-    counts = materialize(sightings.groupBy("feature").agg(F.sum("label").alias("junk"), F.expr("sum(1 - label) AS good")))
-    all_junk, all_good = ((total or 0) + 1 for total in counts.agg(F.sum("junk"), F.sum("good")).first())
+def learn_junk(examples: DataFrame) -> DataFrame:
+    """The model for rows with ``features`` and a ``label``. Unlabelled rows are passed over."""
+    labelled = examples.where("label IS NOT NULL")
+    sightings = labelled.selectExpr("explode(features) AS feature", "label AS in_junk", "1 - label AS in_good")
+    counts = materialize(sightings.groupBy("feature").agg(*sums("in_junk", "in_good")))
+    all_junk, all_good = (total + 1 for total in counts.agg(*sums("in_junk", "in_good")).first())
     neutral = _NEUTRAL_SIGHTINGS / (all_junk + all_good)
-    weight = F.log((F.col("junk") / all_junk + neutral) / (F.col("good") / all_good + neutral))
+    weight = F.log((F.col("in_junk") / all_junk + neutral) / (F.col("in_good") / all_good + neutral))
     return counts.select("feature", weight.alias("weight"))
 
 
-def score_junk(docs: DataFrame, model: DataFrame) -> DataFrame:
-    """Each document's ``junk_score`` between 0 and 1 and ``is_junk``, next to the user's own ``label``.
+def score_junk(mail: DataFrame, model: DataFrame) -> DataFrame:
+    """Replace each email's ``features`` by a ``junk_score`` between 0 and 1 and ``is_junk``.
 
     Words are far from independent, so the evidence grows only with the square root of their number.
     """
-    features = docs.select(*EMAIL_KEY, junk_label(), F.explode(mail_features()).alias("feature"))
-    # The model has at most N_FEATURES rows of two numbers.
+    kept_columns = mail.drop("features").columns
+    features = mail.select(*kept_columns, F.explode_outer("features").alias("feature"))
+    # Hashing bounds the model to N_FEATURES rows of two numbers, so it is safe to broadcast.
     weighted = features.join(F.broadcast(model), "feature", "left")
     evidence = F.zeroifnull(F.sum("weight")) / F.sqrt(F.count("*"))
-    scored = weighted.groupBy(*EMAIL_KEY, "label").agg((1 / (1 + F.exp(-evidence))).alias("junk_score"))
+    scored = weighted.groupBy(*kept_columns).agg((1 / (1 + F.exp(-evidence))).alias("junk_score"))
     return scored.withColumn("is_junk", F.col("junk_score") >= 0.5)

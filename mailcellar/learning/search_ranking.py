@@ -4,14 +4,12 @@ The ranking is a weighted sum of a few signals, fitted by ridge regression on wh
 fit needs only the sums of the signals' products, which one aggregation yields.
 """
 
-from functools import reduce
-from operator import add
-
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailcellar.functions.scoring import bm25
+from mailcellar.functions.scoring import bm25_sql
 from mailcellar.functions.text import kept_terms
 from mailcellar.operators.partitioning import lookup
 from mailcellar.operators.ranking import top_per_group
@@ -27,20 +25,24 @@ SIGNALS = (*(f"{field}_score" for field in RANKED_FIELDS), "coverage", "log_age_
 _DEFAULT_WEIGHTS = {"subject_score": 0.01, "body_score": 0.01}
 
 
-def candidates(index: Index, emails: DataFrame, requests: DataFrame) -> DataFrame:
-    """One row per request and document that holds any of its words, with the document's ``blob_id`` and signals."""
-    worded = requests.select("request_id", "account_id", "asked_at", F.array_distinct(kept_terms("query_text")).alias("terms"))
-    asked = worded.withColumn("n_terms", F.size("terms")).withColumn("term", F.explode("terms")).drop("terms")
-    postings = index.postings.where(F.col("field").isin(*RANKED_FIELDS))
-    wanted = materialize(with_ranking_inputs(lookup(asked, term_counts(postings), ["account_id", "term"]), index.field_stats))
+def request_terms(requests: DataFrame) -> DataFrame:
+    """One row per request and distinct ``term`` in its text, with the request's ``n_terms``."""
+    split = requests.withColumn("terms", F.array_distinct(kept_terms("query_text")))
+    return split.selectExpr("request_id", "account_id", "asked_at", "size(terms) AS n_terms", "explode(terms) AS term")
 
-    relevance = bm25(*map(F.col, ("idf", "tf", "field_len", "avg_len")))
-    matched = postings.join(wanted, list(TERM_KEY)).groupBy("request_id", "asked_at", "n_terms", *EMAIL_KEY).agg(
-        *(F.sum(F.when(F.col("field") == field, relevance).otherwise(0.0)).alias(f"{field}_score") for field in RANKED_FIELDS),
-        (F.size(F.collect_set("term")) / F.col("n_terms")).alias("coverage"),
-    )
+
+def candidates(index: Index, emails: DataFrame, asked: DataFrame) -> DataFrame:
+    """For ``request_terms``, one row per request and document that holds any, with its ``blob_id`` and signals."""
+    postings = index.postings_in(RANKED_FIELDS)
+    known = lookup(asked, term_counts(postings), ["account_id", "term"])
+    wanted = materialize(with_ranking_inputs(known, index.field_stats))
+
+    field_scores = [F.expr(f"sum(if(field = '{name}', {bm25_sql()}, 0)) AS {name}_score") for name in RANKED_FIELDS]
+    coverage = F.expr("size(collect_set(term)) / n_terms AS coverage")
+    pairs = postings.join(wanted, TERM_KEY).groupBy("request_id", "asked_at", "n_terms", *EMAIL_KEY)
+    dated = lookup(pairs.agg(*field_scores, coverage), emails.select(*EMAIL_KEY, "blob_id", "received_at"), EMAIL_KEY)
     age_days = (F.unix_seconds("asked_at") - F.unix_seconds("received_at")) / 86400
-    return lookup(matched, emails.select(*EMAIL_KEY, "blob_id", "received_at"), EMAIL_KEY).withColumns(
+    return dated.withColumns(
         {
             "log_age_days": F.log1p(F.greatest(age_days, F.lit(0))),
             "not_yet_received": (age_days < 0).eqNullSafe(True).cast("double"),
@@ -50,20 +52,19 @@ def candidates(index: Index, emails: DataFrame, requests: DataFrame) -> DataFram
 
 
 def learn_ranking(training: DataFrame, opened: DataFrame) -> DataFrame:
-    """The model: one row with a weight per signal. ``opened`` names wanted messages by ``request_id`` and ``blob_id``."""
+    """The model: one row with a weight per signal. ``opened`` names the wanted ``blob_id`` by ``request_id``."""
     wanted = opened.select("request_id", "blob_id").distinct().withColumn("opened", F.lit(1.0))
     examples = lookup(training, wanted, ["request_id", "blob_id"], "left")
     products = [f"coalesce(sum({left} * {right}), 0)" for left in SIGNALS for right in (*SIGNALS, "opened")]
     moments = np.array(examples.selectExpr(*products).first()).reshape(len(SIGNALS), -1)
     default = np.array([_DEFAULT_WEIGHTS.get(signal, 0.0) for signal in SIGNALS])
     weights = np.linalg.solve(moments[:, :-1] + np.eye(len(SIGNALS)), moments[:, -1] + default)
-    return training.sparkSession.range(0, 1, numPartitions=1).select(
-        *(F.lit(float(weight)).alias(signal) for signal, weight in zip(SIGNALS, weights))
-    )
+    return training.sparkSession.createDataFrame(pa.table(dict(zip(SIGNALS, weights[:, None]))))
 
 
 def rank_candidates(found: DataFrame, model: DataFrame, limit: int = 10) -> DataFrame:
     """The best candidates of each request with ``rank`` and ``score``."""
     weights = model.first()
-    score = F.rint(reduce(add, (F.col(signal) * weights[signal] for signal in SIGNALS)) * 1e9) / 1e9
-    return top_per_group(found.withColumn("score", score), ["request_id"], [F.desc("score"), "id"], limit)
+    score = sum(F.col(signal) * weights[signal] for signal in SIGNALS)
+    scored = found.withColumn("score", F.rint(score * 1e9) / 1e9)
+    return top_per_group(scored, ["request_id"], [F.desc("score"), "id"], limit)

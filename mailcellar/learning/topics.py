@@ -3,69 +3,72 @@
 from typing import NamedTuple
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, HashingTF
-from pyspark.sql import DataFrame
+from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mailcellar.functions.text import kept_terms
+from mailcellar.functions.text import SUBJECT_AND_BODY, kept_terms
 from mailcellar.operators.partitioning import lookup
 from mailcellar.operators.ranking import top_per_group
+from mailcellar.operators.totals import stack
 from mailcellar.schemas import EMAIL_KEY
 from mailcellar.sources.scratch import materialize
 
 _DIMENSIONS = 1 << 15
 _LEADING_TERMS = 10
 
+# Hashing can hide a document's own terms behind ones that all documents hold. This still leaves it a direction.
+_LEAST_WEIGHT = 1e-9
+
 # Counted once for every document, next to its real terms, which are never empty.
 _ANY_DOCUMENT = ""
 
 
 class Topics(NamedTuple):
-    """``documents`` has each one's ``n_terms`` and ``topic``; ``summary`` each topic's size and leading terms.
-
-    A document has no topic if it holds only terms that all documents hold.
-    """
+    """``documents`` has each one's ``n_terms`` and ``topic``; ``summary`` each topic's size and leading terms."""
 
     documents: DataFrame
     summary: DataFrame
 
 
 def find_topics(docs: DataFrame, n_topics: int = 12, max_steps: int = 6, seed: int = 0) -> Topics:
-    texts = materialize(docs.select(*EMAIL_KEY, kept_terms(F.concat_ws(" ", "subject", "body")).alias("terms")))
-    clustered = _cluster(texts, n_topics, max_steps, seed).withColumn("terms", F.array_distinct("terms"))
+    """A document gets no topic if all its terms are held by all documents, since such terms weigh nothing."""
+    words = docs.select(*EMAIL_KEY, kept_terms(SUBJECT_AND_BODY).alias("terms"))
+    counted = HashingTF(inputCol="terms", outputCol="counts", numFeatures=_DIMENSIONS).transform(words)
+    distinct = counted.withColumn("terms", F.array_distinct("terms"))
+    texts = materialize(distinct.withColumn("n_terms", F.size("terms").cast("bigint")))
+    has_weight = _has_weight(texts)
+    clustered = _cluster(texts, has_weight, KMeans(k=n_topics, maxIter=max_steps, seed=seed))
+    assigned = stack(clustered, texts.where(~has_weight)).select(*EMAIL_KEY, "n_terms", "topic")
+    return Topics(assigned, _summarize(clustered))
+
+
+def _has_weight(texts: DataFrame) -> Column:
+    """Only the shortest documents can be without weight, and only if every other one holds all their terms."""
+    shortest = texts.agg(F.min_by("terms", "n_terms")).scalar()
+    if not texts.where(F.size(F.array_except(shortest, "terms")) > 0).isEmpty():
+        return F.lit(True)
+    return F.col("n_terms") > (texts.agg(F.min("n_terms")).first()[0] or 0)
+
+
+def _cluster(texts: DataFrame, has_weight: Column, k_means: KMeans) -> DataFrame:
+    weighted = texts.where(has_weight)
+    if weighted.isEmpty():
+        return weighted.withColumn("topic", F.lit(0))
+    weights = IDF(inputCol="counts", outputCol="features").fit(texts).idf + _LEAST_WEIGHT
+    vectors = ElementwiseProduct(scalingVec=weights, inputCol="counts", outputCol="features").transform(weighted)
+    return k_means.setDistanceMeasure("cosine").setPredictionCol("topic").fit(vectors).transform(vectors)
+
+
+def _summarize(clustered: DataFrame) -> DataFrame:
+    """A term leads a topic by how much more often the topic's documents hold it than documents at large."""
     each_term = clustered.select("topic", F.explode(F.array_append("terms", _ANY_DOCUMENT)).alias("term"))
     counts = materialize(each_term.groupBy("topic", "term").agg(F.count("*").alias("n_docs")))
-    frequencies = counts.where(F.col("term") != _ANY_DOCUMENT).groupBy("term").agg(F.sum("n_docs").alias("df"))
-
-    n_docs = texts.count()
-    n_universal = frequencies.where(F.col("df") == n_docs).count()
-    n_terms = F.size("terms").cast("bigint")
-    # Hashing can hide all of a document's own terms behind universal ones; it then joins the first topic.
-    topic = F.when(n_terms > n_universal, F.zeroifnull("topic"))
-    assigned = clustered.select(*EMAIL_KEY, n_terms.alias("n_terms"), topic.alias("topic"))
-    return Topics(assigned, _summarize(counts, frequencies, n_docs))
-
-
-def _cluster(texts: DataFrame, n_topics: int, max_steps: int, seed: int) -> DataFrame:
-    """Add ``topic``. A vector of zeros has no direction to cluster by and gets none."""
-    no_topic = F.lit(None).cast("int")
-    if texts.isEmpty():
-        return texts.withColumn("topic", no_topic)
-    counted = HashingTF(inputCol="terms", outputCol="counts", numFeatures=_DIMENSIONS).transform(texts)
-    vectors = IDF(inputCol="counts", outputCol="features").fit(counted).transform(counted)
-    has_direction = F.exists(F.unwrap_udt("features")["values"], lambda weight: weight > 0)
-    directed, rest = vectors.where(has_direction), vectors.where(~has_direction).withColumn("topic", no_topic)
-    if directed.isEmpty():
-        return rest
-    k_means = KMeans(k=n_topics, distanceMeasure="cosine", maxIter=max_steps, seed=seed, predictionCol="topic")
-    return k_means.fit(directed).transform(directed).unionByName(rest)
-
-
-def _summarize(counts: DataFrame, frequencies: DataFrame, n_docs: int) -> DataFrame:
-    """A term leads a topic by how much more often the topic's documents hold it than documents at large."""
-    sizes = counts.where(F.col("term") == _ANY_DOCUMENT).selectExpr("topic", "n_docs AS size")
-    lead = F.expr(f"n_docs * ln(n_docs / size * {n_docs} / df)")
-    rated = lookup(counts, frequencies, ["term"]).join(sizes, "topic").withColumn("lead", lead)
-    leaders = top_per_group(rated, ["topic"], [F.desc("lead"), "term"], _LEADING_TERMS)
+    overall = counts.groupBy("term").agg(F.sum("n_docs").alias("df"))
+    shares = lookup(counts, overall, ["term"]).withColumn("share", F.expr("n_docs / df"))
+    sizes = shares.where(F.col("term") == _ANY_DOCUMENT).selectExpr("topic", "n_docs AS size", "share AS usual_share")
+    rated = lookup(shares.where(F.col("term") != _ANY_DOCUMENT), sizes, ["topic"])
+    lead = F.expr("n_docs * ln(share / usual_share)")
+    leaders = top_per_group(rated, ["topic"], [lead.desc(), "term"], _LEADING_TERMS)
     in_order = F.sort_array(F.collect_list(F.struct("rank", "term")))["term"]
     return leaders.groupBy("topic", "size").agg(in_order.alias("leading_terms"))

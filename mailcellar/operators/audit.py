@@ -10,8 +10,8 @@ from mailcellar.functions.times import EPOCH
 from mailcellar.operators.partitioning import lookup
 from mailcellar.operators.totals import stack, sums
 from mailcellar.operators.versions import is_accepted
-from mailcellar.schemas import BLOB_KEY, EMAIL_KEY, MAILBOX_KEY
-from mailcellar.sources.objects import OBJECT_KEY, Inventory, proper_path
+from mailcellar.schemas import BLOB_KEY, EMAIL_KEY, MAILBOX_KEY, OBJECT_KEY
+from mailcellar.sources.objects import Inventory, proper_path
 
 
 def rejected_records(emails: DataFrame) -> DataFrame:
@@ -51,8 +51,8 @@ def archive_problems(inventory: Inventory, source_blobs: DataFrame) -> DataFrame
         "misplaced": misplaced,
         "missing_blob": lookup(emails, blobs, BLOB_KEY, "left_anti"),
         "unknown_mailbox": _in_unknown_mailbox(emails, mailboxes).select(*OBJECT_KEY).distinct(),
-        "orphan_blob": blobs.join(emails.select(*BLOB_KEY).distinct(), list(BLOB_KEY), "left_anti"),
-        "blob_differs": blobs.join(originals, list(BLOB_KEY)).where("digest <> stored_digest"),
+        "orphan_blob": blobs.join(emails.select(*BLOB_KEY).distinct(), BLOB_KEY, "left_anti"),
+        "blob_differs": blobs.join(originals, BLOB_KEY).where("digest <> stored_digest"),
     }
     named = (found.select(*OBJECT_KEY, F.lit(problem).alias("problem")) for problem, found in findings.items())
     return stack(unsound.select(*OBJECT_KEY, "problem"), *named)
@@ -72,7 +72,7 @@ def reconcile_counts(mailboxes: DataFrame, emails: DataFrame) -> DataFrame:
         "int(array_contains(now_in, id) AND NOT seen) AS n_unread",
     )
     counters = ["n_archived", "n_current", "n_unread"]
-    counted = mailboxes.join(filings.groupBy(*MAILBOX_KEY).agg(*sums(*counters)), list(MAILBOX_KEY), "left")
+    counted = mailboxes.join(filings.groupBy(*MAILBOX_KEY).agg(*sums(*counters)), MAILBOX_KEY, "left")
     return counted.fillna(0, counters).withColumn("shortfall", F.try_subtract("total_emails", "n_current"))
 
 

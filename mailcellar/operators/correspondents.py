@@ -18,18 +18,22 @@ _POOL = ""
 
 def address_books(emails: DataFrame) -> DataFrame:
     """Per account and address: the emails that name it in each header, their time span and its commonest name."""
-    lists = F.array(*(F.struct(F.lit(name).alias("header"), F.col(f"{name}_addrs").alias("entries")) for name in _HEADERS))
-    entries = emails.select(*EMAIL_KEY, "received_at", F.inline(lists)).select("*", F.inline("entries"))
-    usable = entries.withColumn("address", normal_address("email")).where("address <> ''")
+    lists = (cell for header in _HEADERS for cell in (F.lit(header), F.col(f"{header}_addrs")))
+    per_header = emails.select(*EMAIL_KEY, "received_at", F.explode(F.create_map(*lists)).alias("header", "entries"))
+    entries = per_header.select("*", F.inline("entries")).withColumn("address", normal_address("email"))
 
     # Every entry counts under a null name, for the totals, and under its own name, as a vote for that.
-    ballots = usable.withColumn("name", F.explode(F.expr("if(name <> '', array(NULL, name), array(NULL))")))
+    names = F.expr("if(name <> '', array(NULL, name), array(NULL))")
+    ballots = entries.where("address <> ''").withColumn("name", F.explode(names))
     per_email = ballots.groupBy(*EMAIL_KEY, "received_at", "address", "name").agg(
-        *(F.max((F.col("header") == name).cast("int")).alias(f"n_{name}") for name in _HEADERS), F.lit(1).alias("n_emails")
+        *(F.expr(f"max(int(header = '{header}')) AS n_{header}") for header in _HEADERS),
+        F.lit(1).alias("n_emails"),
     )
-    counters = [*(f"n_{name}" for name in _HEADERS), "n_emails"]
+    counters = [*(f"n_{header}" for header in _HEADERS), "n_emails"]
     per_name = per_email.groupBy("account_id", "address", "name").agg(
-        *sums(*counters), F.min("received_at").alias("first_received_at"), F.max("received_at").alias("last_received_at")
+        *sums(*counters),
+        F.min("received_at").alias("first_received_at"),
+        F.max("received_at").alias("last_received_at"),
     )
     return per_name.groupBy("account_id", "address").agg(
         F.min_by("name", F.when(F.isnotnull("name"), F.struct(-F.col("n_emails"), "name"))).alias("display_name"),
@@ -61,15 +65,7 @@ def page_rank(edges: DataFrame, steps: int = 20, damping: float = 0.85) -> DataF
         edges.selectExpr("recipient AS address", "weight AS in_weight"),
     )
     nodes = materialize(ends.groupBy("address").agg(*sums("out_weight", "in_weight")))
-    uniform = 1 / max(nodes.count(), 1)
-
-    out_weights = nodes.selectExpr("address AS sender", "out_weight")
-    shares = lookup(edges, out_weights, ["sender"]).selectExpr("sender", "recipient", "weight / out_weight AS share")
-    from_pool = nodes.select(F.lit(_POOL).alias("sender"), F.col("address").alias("recipient"), F.lit(uniform).alias("share"))
-    moves = shares.unionByName(from_pool)
-    silent = nodes.where("out_weight = 0").selectExpr("address AS recipient")
-    to_pool = lookup(moves, silent, ["recipient"], "left_semi").groupBy("sender").agg(F.lit(_POOL).alias("recipient"), *sums("share"))
-    moves = materialize(moves.unionByName(to_pool))
+    moves = materialize(_moves(edges, nodes))
 
     # What the pool passes on is the uniform distribution: the start, and the target of every random jump.
     jump = F.when(F.col("sender") == _POOL, F.col("share")).otherwise(0.0)
@@ -80,3 +76,14 @@ def page_rank(edges: DataFrame, steps: int = 20, damping: float = 0.85) -> DataF
             scores = materialize(scores)
         scores = lookup(moves, scores, ["sender"]).groupBy(F.col("recipient").alias("sender")).agg(inflow)
     return nodes.join(scores.withColumnRenamed("sender", "address"), "address")
+
+
+def _moves(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+    """The ``share`` of its score that each sender, the pool included, passes to each recipient."""
+    out_weights = nodes.selectExpr("address AS sender", "out_weight")
+    written = lookup(edges, out_weights, ["sender"]).selectExpr("sender", "recipient", "weight / out_weight AS share")
+    uniform = F.lit(1 / max(nodes.count(), 1))
+    to_addresses = written.union(nodes.select(F.lit(_POOL), "address", uniform))
+    silent = nodes.where("out_weight = 0").selectExpr("address AS recipient")
+    to_silent = lookup(to_addresses, silent, ["recipient"], "left_semi")
+    return to_addresses.unionByName(to_silent.groupBy("sender").agg(F.lit(_POOL).alias("recipient"), *sums("share")))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailcellar.operators.partitioning import lookup
+from mailcellar.operators.ranking import first_per_group
 from mailcellar.schemas import EMAIL_KEY
 
 
@@ -12,13 +13,12 @@ def requests_for(fetches: DataFrame, kind: str, id_column: str = "id") -> DataFr
     return fetches.where(F.col("kind") == kind).withColumnRenamed("object_id", id_column)
 
 
-def fetch(records: DataFrame, fetches: DataFrame, kind: str, id_column: str = "id") -> DataFrame:
+def fetch(records: DataFrame, requests: DataFrame, key: list[str]) -> DataFrame:
     """The records that were asked for, each once, with its ``n_requests``."""
-    key = ["account_id", id_column]
-    return records.join(requests_for(fetches, kind, id_column).groupBy(*key).agg(F.count("*").alias("n_requests")), key)
+    return records.join(requests.groupBy(*key).agg(F.count("*").alias("n_requests")), key)
 
 
 def last_fetched(emails: DataFrame, fetches: DataFrame) -> DataFrame:
-    """Per account, the ``id`` of the one among the emails that was asked for last."""
-    known = lookup(requests_for(fetches, "email"), emails, EMAIL_KEY, "left_semi")
-    return known.groupBy("account_id").agg(F.max_by("id", F.struct("asked_at", "fetch_id")).alias("id"))
+    """Per account, the one among the emails that was asked for last."""
+    asked = lookup(requests_for(fetches, "email"), emails, EMAIL_KEY)
+    return first_per_group(asked, ["account_id"], [F.desc("asked_at"), F.desc("fetch_id")]).select(emails.columns)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from mailcellar.functions import mime
 from mailcellar.functions.per_row import per_row
 from mailcellar.functions.records import content_md5, size_bytes
-from mailcellar.operators.partitioning import lookup, spread
+from mailcellar.operators.partitioning import lookup, skip_other_files, spread
 from mailcellar.schemas import BLOB_KEY
 
 _ATTACHMENTS = "array<struct<media_type: string, file_name: string, size_bytes: bigint, content_md5: string>>"
@@ -21,7 +21,13 @@ def parse_bodies(blobs: DataFrame) -> DataFrame:
 
 
 def once_per_blob(rows: DataFrame) -> DataFrame:
-    return rows.dropDuplicates(list(BLOB_KEY))
+    return rows.dropDuplicates(BLOB_KEY)
+
+
+def named_blobs(blobs: DataFrame, naming: DataFrame) -> DataFrame:
+    """Each blob that some row of ``naming`` names, once."""
+    keys = naming.select(*BLOB_KEY).distinct()
+    return once_per_blob(skip_other_files(blobs, keys, BLOB_KEY)).join(keys, BLOB_KEY, "left_semi")
 
 
 def bodies(blobs: DataFrame) -> DataFrame:

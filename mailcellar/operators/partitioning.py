@@ -1,6 +1,7 @@
 """Keeping work even across tasks when one account, blob or thread holds a large share of all rows."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
@@ -13,6 +14,8 @@ from mailcellar.sources.scratch import materialize
 MAX_GROUP_ROWS = 100_000
 
 _SMALLEST_SPLIT_BYTES = 4 << 20
+_FEW_FILES = 64
+_TOO_MANY_FILES = 100_000
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -23,9 +26,8 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     table here is. One more, derived key gives the join a partitioning of its own. A side that Spark measures as
     small is still broadcast.
     """
-    key_hash = F.xxhash64(*keys)
-    joined = rows.withColumn("key_hash", key_hash).join(table.withColumn("key_hash", key_hash), [*keys, "key_hash"], how)
-    return joined.drop("key_hash")
+    left, right = (side.withColumn("key_hash", F.xxhash64(*keys)) for side in (rows, table))
+    return left.join(right, [*keys, "key_hash"], how).drop("key_hash")
 
 
 def split_by_group_size(rows: DataFrame, keys: Sequence[str], max_rows: int) -> tuple[DataFrame, DataFrame | None]:
@@ -41,29 +43,30 @@ def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of an input that is too small for the scan to split. Others are left alone."""
     spark, files = rows.sparkSession, rows.inputFiles()
     cores = spark.sparkContext.defaultParallelism
-    if not 0 < len(files) < cores:
-        return rows
-    size = sum(HadoopPath(spark, unquote(file)).size() for file in files)
-    return rows.repartition(cores) if size < cores * _SMALLEST_SPLIT_BYTES else rows
+    running_size = accumulate(HadoopPath(spark, unquote(file)).size() for file in files)
+    is_small = 0 < len(files) < cores and all(size < cores * _SMALLEST_SPLIT_BYTES for size in running_size)
+    return rows.repartition(cores) if is_small else rows
 
 
-def skip_other_files(
-    table: DataFrame, wanted: DataFrame, keys: Sequence[str], min_files: int = 64, max_listed: int = 10_000
-) -> DataFrame:
+def skip_other_files(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Narrow a scan to the files that hold a wanted key, found by reading the key columns alone.
 
     A join would read every message to pick out a few. The table comes back whole where this cannot pay: it has
     few files, is not a plain scan, or too many of its files are needed.
     """
-    if len(table.inputFiles()) < min_files:
+    if len(table.inputFiles()) < _FEW_FILES:
         return table
+    file_no = "xxhash64(_metadata.file_path)"
     try:
-        file_no = F.xxhash64(table.metadataColumn("_metadata")["file_path"])
+        # Rows that have been through a shuffle have no input file, and which copy of them survived it is chance.
+        located = table.selectExpr(*keys, f"if(input_file_name() = '', NULL, {file_no}) AS file_no")
     except AnalysisException:
         return table
-    holders = lookup(table.select(*keys, file_no.alias("file_no")), wanted.select(*keys).distinct(), keys, "left_semi")
-    needed = holders.select("file_no").distinct().take(max_listed + 1)
-    return table if len(needed) > max_listed else table.where(file_no.isin([row.file_no for row in needed]))
+    holders = lookup(located, wanted.select(*keys).distinct(), keys, "left_semi")
+    needed = [row.file_no for row in holders.select("file_no").distinct().take(_TOO_MANY_FILES)]
+    if None in needed or len(needed) == _TOO_MANY_FILES:
+        return table
+    return table.where(f"{file_no} IN ({','.join(map(str, needed)) or 'NULL'})")
 
 
 def with_evaluated(rows: DataFrame, **columns: Column) -> DataFrame:

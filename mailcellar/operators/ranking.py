@@ -40,7 +40,8 @@ def _ranked_by_window(rows: DataFrame, keys: Sequence[str], order: Order) -> Dat
 def _ranked_in_slices(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
     """Sort across tasks, then add to each row's place in its slice the sizes of the group's earlier slices."""
     ordered = rows.repartitionByRange(*keys, *order).sortWithinPartitions(*keys, *order)
-    placed = materialize(ordered.withColumns({"slice": F.spark_partition_id(), "place": F.monotonically_increasing_id()}))
+    whereabouts = {"slice": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
+    placed = materialize(ordered.withColumns(whereabouts))
     slices = placed.groupBy(*keys, "slice").agg(F.count("*").alias("size"), F.max("place").alias("last_place"))
     last_rank = F.sum("size").over(Window.partitionBy(*keys).orderBy("slice"))
     shifts = slices.select(*keys, "slice", (last_rank - F.col("last_place")).alias("shift"))

@@ -11,7 +11,7 @@ from mailcellar.search.documents import terms_by_field
 from mailcellar.search.requests import is_plain
 
 _PERCENTILE_ACCURACY = 1000
-_HLL_PRECISION = 12
+_HLL_PRECISION = 13
 _MERGE_GROUPS = 64
 
 # Each key sets this many bits in one 64-bit word, which it shares with this many keys on average. That makes
@@ -35,9 +35,11 @@ def size_percentiles(blobs: DataFrame) -> DataFrame:
 
 def vocabulary_sizes(docs: DataFrame) -> DataFrame:
     """Per account and field with any token, the exact ``n_tokens`` and a HyperLogLog count of distinct terms."""
-    kept = terms_by_field(docs).select("account_id", "field", F.explode("terms").alias("term")).dropna()
-    return kept.groupBy("account_id", "field").agg(
-        F.count("*").alias("n_tokens"), F.approx_count_distinct("term", 0.02).alias("approx_terms")
+    kept = terms_by_field(docs).withColumn("terms", F.array_compact("terms")).withColumn("n_tokens", F.size("terms"))
+    distinct = kept.selectExpr("account_id", "field", "n_tokens", "posexplode(array_distinct(terms)) AS (no, term)")
+    return distinct.groupBy("account_id", "field").agg(
+        F.expr("sum(if(no = 0, n_tokens, 0)) AS n_tokens"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("term", _HLL_PRECISION)).alias("approx_terms"),
     )
 
 
@@ -52,8 +54,12 @@ def frequent_terms(docs: DataFrame, share: float = 0.001) -> DataFrame:
     partial = tokens.groupBy(F.spark_partition_id() % _MERGE_GROUPS).agg(
         F.expr(f"approx_top_k_accumulate(term, {tracked}) AS sketch"), F.count("*").alias("n_tokens")
     )
-    merged = partial.selectExpr(f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(n_tokens) AS total_tokens")
-    leading = merged.selectExpr(f"inline(approx_top_k_estimate(sketch, {tracked})) AS (term, approx_count)", "total_tokens")
+    # Grouping by a constant gives no row for no input, where a global aggregate of no sketches would fail.
+    merged = partial.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {tracked}) AS estimates"),
+        F.sum("n_tokens").alias("total_tokens"),
+    )
+    leading = merged.select(F.inline("estimates").alias("term", "approx_count"), "total_tokens")
     return leading.where(F.col("approx_count") >= 0.9 * share * F.col("total_tokens"))
 
 
@@ -65,7 +71,7 @@ def hit_counts(requests: DataFrame, docs: DataFrame) -> DataFrame:
     """
     term_key = ["account_id", "term"]
     asked = requests.where(is_plain()).select("request_id", "account_id", _each_distinct_term("query_text"))
-    held = docs.select("account_id", "id", _each_distinct_term(F.concat_ws(" ", "subject", "body")))
+    held = docs.select("account_id", "id", _each_distinct_term(text.SUBJECT_AND_BODY))
     needed = lookup(held, asked.select(*term_key).distinct(), term_key, "left_semi")
     sketches = needed.groupBy(*term_key).agg(F.hll_sketch_agg("id", _HLL_PRECISION).alias("sketch"))
     return lookup(asked, sketches, term_key, "left").groupBy("request_id", "account_id").agg(
@@ -88,7 +94,7 @@ def with_maybe_stored(blobs: DataFrame, summary: DataFrame) -> DataFrame:
     return lookup(placed, summary, ["word_no"], "left").select(*blobs.columns, maybe_stored.alias("maybe_stored"))
 
 
-def _each_distinct_term(words: Column | str) -> Column:
+def _each_distinct_term(words: str) -> Column:
     return F.explode(F.array_distinct(text.kept_terms(words))).alias("term")
 
 

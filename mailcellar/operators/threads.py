@@ -10,7 +10,7 @@ from mailcellar.operators.ranking import rank_rows
 from mailcellar.schemas import BLOB_KEY, EMAIL_KEY
 from mailcellar.sources.scratch import materialize
 
-_THREAD_KEY = ("account_id", "component")
+_THREAD_KEY = ["account_id", "component"]
 
 
 def with_threads(emails: DataFrame, blobs: DataFrame, max_task_rows: int = MAX_GROUP_ROWS) -> DataFrame:
@@ -30,4 +30,5 @@ def with_threads(emails: DataFrame, blobs: DataFrame, max_task_rows: int = MAX_G
 
     threads = grouped.groupBy(*_THREAD_KEY).agg(F.min("id").alias("thread_id"), F.count("*").alias("thread_size"))
     ordered = rank_rows(grouped, _THREAD_KEY, [F.asc_nulls_last("received_at"), "id"], max_task_rows)
-    return lookup(ordered, threads, _THREAD_KEY).selectExpr(*EMAIL_KEY, "thread_id", "thread_size", "rank AS thread_position")
+    threaded = lookup(ordered, threads, _THREAD_KEY)
+    return threaded.selectExpr(*EMAIL_KEY, "thread_id", "thread_size", "rank AS thread_position")

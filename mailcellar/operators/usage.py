@@ -35,7 +35,7 @@ def storage_by_account(emails: DataFrame, blobs: DataFrame) -> DataFrame:
     the ``shared_bytes`` among those that another account stores too."""
     named = emails.groupBy(*BLOB_KEY).agg(F.count("*").alias("n_emails"))
     contents = blobs.select(*BLOB_KEY, size_bytes(), content_digest()).distinct()
-    stored = named.join(contents, list(BLOB_KEY), "left").withColumn("holder", F.col("account_id"))
+    stored = named.join(contents, BLOB_KEY, "left").withColumn("holder", F.col("account_id"))
 
     # Bytes are shared unless a single account holds all their copies, so both groupings can go in one pass.
     groups = stored.groupingSets([["account_id"], ["digest"]], "account_id", "digest").agg(
@@ -46,10 +46,10 @@ def storage_by_account(emails: DataFrame, blobs: DataFrame) -> DataFrame:
         F.sum(F.col("n_emails") * F.zeroifnull("size_bytes")).alias("mail_bytes"),
         F.sum(F.zeroifnull("size_bytes")).alias("stored_bytes"),
     )
-    is_total = F.isnotnull("account_id")
-    unshared = groups.where("first_holder = last_holder")
-    return unshared.groupBy(F.col("first_holder").alias("account_id")).agg(
-        *(F.sum(F.when(is_total, F.col(name))).alias(name) for name in ("n_emails", "n_blobs", "mail_bytes", "stored_bytes")),
+    is_total, totals = F.isnotnull("account_id"), ("n_emails", "n_blobs", "mail_bytes", "stored_bytes")
+    of_one_account = groups.where("first_holder = last_holder")
+    return of_one_account.groupBy(F.col("first_holder").alias("account_id")).agg(
+        *(F.sum(F.when(is_total, F.col(name))).alias(name) for name in totals),
         F.sum(F.when(is_total, F.col("stored_bytes")).otherwise(-F.col("stored_bytes"))).alias("shared_bytes"),
     )
 

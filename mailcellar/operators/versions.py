@@ -60,7 +60,7 @@ def merge_keeping_history(stored: DataFrame, current: DataFrame) -> DataFrame:
     """
     record = F.struct("blob_id", "subject", "mailbox_ids", "keywords")
     both = stored.select(*EMAIL_KEY, record.alias("stored")).join(
-        current.select(*EMAIL_KEY, record.alias("source")), list(EMAIL_KEY), "full"
+        current.select(*EMAIL_KEY, record.alias("source")), EMAIL_KEY, "full"
     )
     state = (
         F.when(F.isnull("source"), "deleted_at_source")

@@ -10,13 +10,13 @@ from mailcellar.functions.times import midnight
 from mailcellar.jobs import archive as tables
 from mailcellar.jobs.backup import backfill, run_backup, write_data
 from mailcellar.jobs.compaction import compact
-from mailcellar.jobs.parallel import run_together
-from mailcellar.jobs.takeover import import_objects, take_over
+from mailcellar.jobs.takeover import import_objects, stalled_accounts, take_over
 from mailcellar.operators.messages import with_fingerprints
 from mailcellar.operators.versions import first_versions, with_vanished
+from mailcellar.parallel import run_together
 from mailcellar.schemas import BLOB_KEY, EMAIL_KEY, MAILBOX_KEY
 from mailcellar.sources.landing import Landing
-from mailcellar.sources.scratch import materialize, work_folder
+from mailcellar.sources.scratch import materialize, save, work_folder
 from mailcellar.sources.store import Store
 
 FIRST_RUN = midnight("2024-04-01")
@@ -51,6 +51,7 @@ def resume_stored_backup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take over the object archive and continue from its marks. For each email: whether it was stored or is new."""
     landing = Landing(spark, data_dir)
     archive = take_over(landing.stored_objects, landing.mail_without_search, work_folder(spark, "archive"))
+    save(stalled_accounts(archive), work_folder(spark, "unreadable_marks"))
     return tables.email_states(archive).selectExpr(
         *EMAIL_KEY, "if(run_no = 1, 'stored', 'new') AS origin", "blob_id", "received_at", "subject", "has_blob"
     )
@@ -70,7 +71,11 @@ def archive_emails(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all email records twice, the second time to no effect, and read the email table back."""
     records, archive = Landing(spark, data_dir).emails, Store(spark, work_folder(spark, "archive"))
     for _load in range(2):
-        run_together(spark, lambda: tables.add_emails(archive, records), lambda: tables.quarantine_records(archive, records))
+        run_together(
+            spark,
+            partial(tables.add_emails, archive, records),
+            partial(tables.quarantine_records, archive, records),
+        )
         archive.commit()
     shown = archive.read(tables.EMAILS).withColumns(email_text_columns())
     return shown.select(*EMAIL_KEY, *shown.drop(*EMAIL_KEY, "landed_at", "run_no").columns)
@@ -83,8 +88,8 @@ def archive_blobs(spark: SparkSession, data_dir: str) -> DataFrame:
     for offered in (landing.blobs.where(F.col("landed_at") < FIRST_RUN), landing.blobs):
         tables.add_blobs(archive, offered, named)
         archive.commit()
-    stored = archive.read(tables.BLOBS).select(*BLOB_KEY, size_bytes(), content_md5(), "run_no")
-    return stored.join(named, list(BLOB_KEY)).selectExpr(*BLOB_KEY, "size_bytes", "content_md5", "n_emails", "run_no AS load_no")
+    stored = archive.read(tables.BLOBS).select(*BLOB_KEY, size_bytes(), content_md5(), F.col("run_no").alias("load_no"))
+    return stored.join(named, BLOB_KEY).select(*BLOB_KEY, "size_bytes", "content_md5", "n_emails", "load_no")
 
 
 def archive_mailboxes(spark: SparkSession, data_dir: str) -> DataFrame:

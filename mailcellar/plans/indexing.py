@@ -68,7 +68,9 @@ def incremental_index(spark: SparkSession, data_dir: str, query: str = "invoice"
     grown = index.index_mail(emails, blobs, folder)
     facts = stack(
         grown.documents.select(*EMAIL_KEY, "batch_no"),
-        grown.postings.selectExpr(*EMAIL_KEY, "tf AS n_tokens"),
+        grown.postings_in(FIELDS).selectExpr(*EMAIL_KEY, "tf AS n_tokens"),
         hits(grown, query).select(*EMAIL_KEY, "score"),
     )
-    return facts.groupBy(*EMAIL_KEY).agg(F.max("batch_no").alias("batch_no"), *sums("n_tokens"), F.max("score").alias("score"))
+    return facts.groupBy(*EMAIL_KEY).agg(
+        F.max("batch_no").alias("batch_no"), *sums("n_tokens"), F.max("score").alias("score")
+    )

@@ -47,7 +47,8 @@ def mailbox_paths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mailbox_subtree_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mail in each mailbox together with all folders below it."""
-    return folders.subtree_totals(current_mailboxes(Landing(spark, data_dir).mailboxes), *archived_mail(spark, data_dir))
+    mailboxes = current_mailboxes(Landing(spark, data_dir).mailboxes)
+    return folders.subtree_totals(mailboxes, *archived_mail(spark, data_dir))
 
 
 def approx_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:

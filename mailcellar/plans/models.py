@@ -1,17 +1,18 @@
 """The learning jobs. Each saves what it learned from the time before May and applies the saved model to the rest."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailcellar.functions.times import midnight
 from mailcellar.learning import filing, junk, search_ranking
+from mailcellar.learning.features import featurize
 from mailcellar.learning.topics import find_topics
 from mailcellar.operators.fetching import requests_for
 from mailcellar.operators.versions import current_mailboxes
 from mailcellar.plans.indexing import archived_mail
 from mailcellar.schemas import EMAIL_KEY
 from mailcellar.search.documents import documents
-from mailcellar.search.index import temporary_index
+from mailcellar.search.index import partial_index
 from mailcellar.search.requests import is_plain
 from mailcellar.sources.landing import Landing
 from mailcellar.sources.scratch import materialize, save, work_folder
@@ -21,30 +22,32 @@ TRAINING_ENDS = midnight("2024-05-01")
 
 def junk_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score newer mail for junk, having learned from users' marks on older mail."""
-    docs = documents(*archived_mail(spark, data_dir))
-    model = save(junk.learn_junk(docs.where(_is_training("received_at"))), work_folder(spark, "junk_model"))
-    return junk.score_junk(docs.where(~_is_training("received_at")), model)
+    emails, blobs = archived_mail(spark, data_dir)
+    older, newer = _examples(emails.withColumn("label", junk.junk_label()), blobs, "label")
+    return junk.score_junk(newer, save(junk.learn_junk(older), work_folder(spark, "junk_model")))
 
 
 def suggest_mailbox(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest one of the user's own folders for newer mail, next to the one that they chose, if any."""
     emails, blobs = archived_mail(spark, data_dir)
-    emails = filing.with_filed_mailbox(emails, current_mailboxes(Landing(spark, data_dir).mailboxes))
-    docs = documents(emails, blobs)
-    model = save(filing.learn_filing(docs.where(_is_training("received_at"))), work_folder(spark, "filing_model"))
-    suggestions = filing.suggest_folders(docs.where(~_is_training("received_at")), model)
-    return emails.select(*EMAIL_KEY, "filed_mailbox").join(suggestions, list(EMAIL_KEY))
+    mailboxes = current_mailboxes(Landing(spark, data_dir).mailboxes)
+    older, newer = _examples(filing.with_filed_mailbox(emails, mailboxes), blobs, "filed_mailbox")
+    return filing.suggest_folders(newer, save(filing.learn_filing(older), work_folder(spark, "filing_model")))
 
 
 def learn_search_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the hits of newer plain searches by what users opened during older ones."""
-    landing, (emails, blobs) = Landing(spark, data_dir), archived_mail(spark, data_dir)
+    landing = Landing(spark, data_dir)
     opened = requests_for(landing.fetch_requests, "blob", "blob_id")
     requests = landing.search_requests.where(is_plain()).join(opened.select("request_id").distinct(), "request_id")
-    index = temporary_index(emails, blobs, search_ranking.RANKED_FIELDS, phrases=False)
-    found = materialize(search_ranking.candidates(index, emails, requests))
-    model = save(search_ranking.learn_ranking(found.where(_is_training("asked_at")), opened), work_folder(spark, "ranking"))
-    best = search_ranking.rank_candidates(found.where(~_is_training("asked_at")), model)
+    asked = materialize(search_ranking.request_terms(requests))
+    emails, blobs = archived_mail(spark, data_dir)
+    index = partial_index(emails, blobs, search_ranking.RANKED_FIELDS, asked)
+
+    found = materialize(search_ranking.candidates(index, emails, asked))
+    is_older = F.col("asked_at") < TRAINING_ENDS
+    model = save(search_ranking.learn_ranking(found.where(is_older), opened), work_folder(spark, "ranking_model"))
+    best = search_ranking.rank_candidates(found.where(~is_older), model)
     return best.select("request_id", "rank", *EMAIL_KEY, "score")
 
 
@@ -55,5 +58,9 @@ def mail_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     return topics.documents
 
 
-def _is_training(time_column: str) -> Column:
-    return F.col(time_column) < TRAINING_ENDS
+def _examples(emails: DataFrame, blobs: DataFrame, label: str) -> tuple[DataFrame, DataFrame]:
+    """The features and label of the labelled older mail, and of all newer mail, from one pass over the messages."""
+    dated = emails.withColumn("is_older", F.col("received_at") < TRAINING_ENDS)
+    needed = dated.where(f"NOT is_older OR {label} IS NOT NULL")
+    examples = materialize(featurize(documents(needed, blobs), label, "is_older"))
+    return examples.where("is_older").drop("is_older"), examples.where("NOT is_older").drop("is_older")

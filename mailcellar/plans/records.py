@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from mailcellar.functions.times import midnight
 from mailcellar.jobs.archive import quarantine_records
 from mailcellar.operators.audit import reconcile_counts, record_problems
-from mailcellar.operators.fetching import fetch
+from mailcellar.operators.fetching import fetch, requests_for
 from mailcellar.operators.messages import fingerprints, with_fingerprints
 from mailcellar.operators.paging import EMAIL_ORDER, MAILBOX_ORDER, with_pages
-from mailcellar.operators.partitioning import lookup
+from mailcellar.operators.partitioning import lookup, skip_other_files
 from mailcellar.operators.progress import daily_marks
 from mailcellar.operators.totals import stack
 from mailcellar.operators.versions import current_mailboxes, first_versions, mailbox_histories, with_vanished
@@ -70,8 +70,9 @@ def count_mailboxes(spark: SparkSession, data_dir: str) -> DataFrame:
 def fetch_by_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived emails and the mailboxes that users asked for by id."""
     landing = Landing(spark, data_dir)
-    emails = fetch(first_versions(landing.emails), landing.fetch_requests, "email")
-    mailboxes = fetch(current_mailboxes(landing.mailboxes), landing.fetch_requests, "mailbox")
+    fetches = landing.fetch_requests
+    emails = fetch(first_versions(landing.emails), requests_for(fetches, "email"), EMAIL_KEY)
+    mailboxes = fetch(current_mailboxes(landing.mailboxes), requests_for(fetches, "mailbox"), MAILBOX_KEY)
     found = ("id AS object_id", "record_no")
     return stack(
         emails.selectExpr("account_id", "'email' AS kind", *found, "subject AS title", "blob_id", "received_at"),
@@ -82,7 +83,8 @@ def fetch_by_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def lookup_blob(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and MD5 of the raw messages that users asked for."""
     landing = Landing(spark, data_dir)
-    found = fetch(fingerprints(landing.blobs), landing.fetch_requests, "blob", "blob_id")
+    asked = requests_for(landing.fetch_requests, "blob", "blob_id")
+    found = fetch(fingerprints(skip_other_files(landing.blobs, asked, BLOB_KEY)), asked, BLOB_KEY)
     return found.select(*BLOB_KEY, "n_requests", "size_bytes", "content_md5")
 
 

@@ -10,19 +10,19 @@ from pyspark.sql import functions as F
 
 from mailcellar.functions.records import has_keyword
 from mailcellar.functions.times import midnight
-from mailcellar.jobs.parallel import run_together
 from mailcellar.operators.fetching import last_fetched
-from mailcellar.operators.totals import stack
 from mailcellar.operators.versions import current_mailboxes
+from mailcellar.parallel import run_together
 from mailcellar.plans.indexing import archived_mail
 from mailcellar.schemas import EMAIL_KEY
 from mailcellar.search import requests, results
 from mailcellar.search.corpus import Index, Scan
-from mailcellar.search.index import index_mail, temporary_index
+from mailcellar.search.documents import having_blob
+from mailcellar.search.index import index_mail, partial_index
 from mailcellar.search.query import TermRange, TermSet, Text
-from mailcellar.search.searcher import DEFAULT_LIMIT, RESULT_FIELDS, hits, search
+from mailcellar.search.searcher import DEFAULT_LIMIT, RESULT_FIELDS, hits, hits_of_each, search
 from mailcellar.sources.landing import Landing
-from mailcellar.sources.scratch import save, work_folder
+from mailcellar.sources.scratch import materialize, save, work_folder
 
 _SCORED = (*EMAIL_KEY, "score")
 _COUNTED = (*EMAIL_KEY, "n_matches", "score")
@@ -54,8 +54,9 @@ def search_term(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_field(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four searches, each for a word in one named field."""
-    mail, words = _scan(spark, data_dir), {"from_name": "Support", "cc_name": "team", "subject": "refund", "bcc": "team"}
-    return stack(*(hits(mail, Text(word, field)).select(F.lit(field).alias("field"), *_SCORED) for field, word in words.items()))
+    words = {"from_name": "Support", "cc_name": "team", "subject": "refund", "bcc": "team"}
+    found = hits_of_each(_scan(spark, data_dir), [Text(word, field) for field, word in words.items()])
+    return found.select(F.element_at(F.lit(list(words)), F.col("query_no")).alias("field"), *_SCORED)
 
 
 def search_phrase(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,13 +96,12 @@ def search_exclude(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three alphabetical ranges of subject terms, with inclusive, exclusive and open ends."""
-    mail = _scan(spark, data_dir)
-    ranges = {
-        1: TermRange("subject", "flight", "hotel", include_high=False),
-        2: TermRange("subject", "flight", "hotel", include_low=False),
-        3: TermRange("subject", "z"),
-    }
-    return stack(*(hits(mail, query).select(F.lit(number).alias("range_no"), *_SCORED) for number, query in ranges.items()))
+    ranges = [
+        TermRange("subject", "flight", "hotel", include_high=False),
+        TermRange("subject", "flight", "hotel", include_low=False),
+        TermRange("subject", "z"),
+    ]
+    return hits_of_each(_scan(spark, data_dir), ranges).selectExpr("query_no AS range_no", *_SCORED)
 
 
 def search_term_set(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,15 +145,18 @@ def search_snippets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_emails(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mail most like the email that each account asked for last."""
-    index = temporary_index(*archived_mail(spark, data_dir), fields=["body"], phrases=False)
-    related = results.more_like(index, last_fetched(index.documents, Landing(spark, data_dir).fetch_requests))
+    emails, blobs = archived_mail(spark, data_dir)
+    sources = materialize(last_fetched(having_blob(emails, blobs), Landing(spark, data_dir).fetch_requests))
+    terms = materialize(results.source_terms(sources, blobs))
+    related = results.more_like(partial_index(emails, blobs, ["body"], terms), terms)
     return related.select(*EMAIL_KEY, "source_id", "rank", "score")
 
 
 def validate_search_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each request can run in the flat syntax, or why it is refused."""
     landing = Landing(spark, data_dir)
-    return requests.check_requests(landing.search_requests, landing.accounts).select("request_id", "status", "n_clauses")
+    checked = requests.check_requests(landing.search_requests, landing.accounts)
+    return checked.select("request_id", "status", "n_clauses")
 
 
 def run_search_requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,4 @@
-"""The streaming jobs, fed with the landed tables in three deliveries and stopped after each."""
-
-from dataclasses import replace
+"""The streaming jobs, fed with the landed tables in several deliveries and stopped after each."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,21 +14,22 @@ from mailcellar.sources.landing import Landing
 from mailcellar.sources.scratch import materialize, work_folder
 from mailcellar.sources.store import Store
 from mailcellar.streaming import alerts, archiving, monitors
-from mailcellar.streaming.replay import in_order_of, replay
+from mailcellar.streaming.replay import replay
 
 
 def streaming_backup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Back up a stream of email records. Returns every archived email with its blob's size and index state."""
-    source, folder = Landing(spark, data_dir).mail, work_folder(spark, "archive")
-    replay(lambda feed: archiving.start_backup(replace(source, emails=feed), folder), in_order_of(source.emails, "record_no"))
+    landing, folder = Landing(spark, data_dir), work_folder(spark, "archive")
+    replay([landing.emails], "record_no", lambda feed: archiving.start_backup(feed, landing, folder))
     emails = email_states(Store(spark, folder)).withColumn("mailbox_ids", members_text("mailbox_ids"))
-    return emails.select(*EMAIL_KEY, "record_no", "blob_id", "received_at", "subject", "mailbox_ids", "blob_bytes", "indexed")
+    properties = ("record_no", "blob_id", "received_at", "subject", "mailbox_ids")
+    return emails.select(*EMAIL_KEY, *properties, "blob_bytes", "indexed")
 
 
 def stream_mailboxes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mailbox table that a stream of listings leaves, with when each mailbox was first and last seen."""
     listings, folder = Landing(spark, data_dir).mailboxes, work_folder(spark, "archive")
-    replay(lambda feed: archiving.start_mailbox_upserts(feed, folder), in_order_of(listings, "landed_at"))
+    replay([listings], "landed_at", lambda feed: archiving.start_mailbox_upserts(feed, folder))
     properties = ("record_no", "name", "parent_id", "role", "total_emails", "unread_emails")
     return Store(spark, folder).read(MAILBOXES).select(*MAILBOX_KEY, *properties, "first_seen_at", "last_seen_at")
 
@@ -39,7 +38,7 @@ def stream_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Index a stream of raw messages. Returns the subject and body vocabulary of the final index."""
     landing, folder = Landing(spark, data_dir), work_folder(spark, "index")
     emails = materialize(first_versions(landing.emails))
-    replay(lambda feed: archiving.start_indexing(emails, feed, folder), in_order_of(landing.blobs, "landed_at"))
+    replay([landing.blobs], "landed_at", lambda feed: archiving.start_indexing(feed, emails, folder))
     index = open_index(spark, folder)
     vocabulary = term_counts(index.postings.where(F.col("field").isin(*DEFAULT_FIELDS)))
     return with_ranking_inputs(vocabulary, index.field_stats).select(*TERM_KEY, "df", "total_tf", "n_docs")
@@ -48,11 +47,8 @@ def stream_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_attach_blobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match streams of email records and raw messages: which downloads are on time, late, missing or unclaimed."""
     landing, folder = Landing(spark, data_dir), work_folder(spark, "monitor")
-    replay(
-        lambda emails, blobs: monitors.start_download_monitor(emails, blobs, folder),
-        in_order_of(landing.emails.select(*EMAIL_KEY, "blob_id", "landed_at"), "landed_at"),
-        in_order_of(landing.blobs.drop("content"), "landed_at"),
-    )
+    sightings = [landing.emails.select(*EMAIL_KEY, "blob_id", "landed_at"), landing.blobs.drop("content")]
+    replay(sightings, "landed_at", lambda emails, blobs: monitors.start_download_monitor(emails, blobs, folder))
     return Store(spark, folder).read(monitors.DOWNLOADS)
 
 
@@ -60,7 +56,7 @@ def stream_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """From a stream of email records: the emails per account and day of receipt, and how late they landed."""
     records = Landing(spark, data_dir).emails.select("record_no", *EMAIL_KEY, "blob_id", "received_at", "landed_at")
     folder = work_folder(spark, "monitor")
-    replay(lambda feed: monitors.start_volume_monitor(feed, folder), in_order_of(records, "record_no"))
+    replay([records], "record_no", lambda feed: monitors.start_volume_monitor(feed, folder))
     return Store(spark, folder).read(monitors.DAILY_VOLUME)
 
 
@@ -68,5 +64,5 @@ def stream_search_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep users' searches standing, and report each email of the stream that matches one made before it landed."""
     landing, folder = Landing(spark, data_dir), work_folder(spark, "alerts")
     standing = alerts.standing_searches(check_requests(landing.search_requests, landing.accounts))
-    replay(lambda feed: alerts.start_alerts(feed, landing.blobs, standing, folder), in_order_of(landing.emails, "record_no"))
+    replay([landing.emails], "record_no", lambda feed: alerts.start_alerts(feed, landing, standing, folder))
     return Store(spark, folder).read(alerts.ALERTS)

@@ -3,9 +3,11 @@
 ADDRESSES = "array<struct<name: string, email: string>>"
 FLAGS = "map<string, boolean>"
 
-EMAIL_KEY = ("account_id", "id")
-MAILBOX_KEY = ("account_id", "id")
-BLOB_KEY = ("account_id", "blob_id")
+ACCOUNT_KEY = ["account_id"]
+EMAIL_KEY = ["account_id", "id"]
+MAILBOX_KEY = ["account_id", "id"]
+BLOB_KEY = ["account_id", "blob_id"]
+OBJECT_KEY = ["account_id", "object_path"]
 
 ACCOUNTS = """
     account_id bigint, name string, host string, auth_mode string, storage_scheme string, storage_root string,

@@ -6,13 +6,16 @@ settled from the innermost outwards.
 """
 
 from collections.abc import Iterator
+from dataclasses import replace
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailcellar.functions.per_row import per_row
-from mailcellar.functions.scoring import bm25, count_near_phrases, count_phrases, shifted
-from mailcellar.operators.partitioning import lookup, with_evaluated
+from mailcellar.functions.phrases import count_near_phrases, count_phrases, shifted
+from mailcellar.functions.scoring import bm25_sql
+from mailcellar.operators.partitioning import with_evaluated
 from mailcellar.search.corpus import Index
 from mailcellar.search.index import FIELD_KEY, TERM_KEY, term_counts, with_ranking_inputs
 from mailcellar.search.patterns import patterns_of
@@ -28,27 +31,41 @@ _SPANS = """array<struct<
     path: array<struct<clause_no: int, role: int, n_required: int>>, weight: double, field: string, slop: int,
     is_ranked: boolean, n_offsets: int, offset: int, low: string, high: string>>"""
 
-_HIT_KEY = ("search_id", "account_id", "id")
+_HIT_KEY = ["search_id", "account_id", "id"]
 _STEM_LENGTH = 3
 _NON_ASCII = 128
 
 
-def spans_of(searches: DataFrame) -> DataFrame:
-    """What to look up for searches given as ``search_id``, ``account_id`` and a valid ``query_text``."""
-    return searches.select("*", F.inline(per_row(_read_spans, _SPANS, "query_text"))).drop("query_text")
+class Searches(NamedTuple):
+    """Searches that have been read: their spans, how deep their groups nest and which fields they look at."""
 
+    spans: DataFrame
+    depth: int
+    fields: list[str]
 
-def batch_hits(index: Index, spans: DataFrame) -> DataFrame:
+
+def prepare(searches: DataFrame) -> Searches:
+    """Read searches given as ``search_id``, ``account_id`` and a valid ``query_text``. Spans keep other columns."""
+    spans = materialize(searches.select("*", F.inline(per_row(_read_spans, _SPANS, "query_text"))).drop("query_text"))
+    depth, fields = spans.agg(F.max(F.size("path")), F.collect_set("field")).first()
+    return Searches(spans, depth or 0, fields)
+
+
+def batch_hits(index: Index, searches: Searches) -> DataFrame:
     """Every hit of every search, as ``search_id``, ``account_id``, ``id`` and ``score``."""
-    postings = index.postings_with_every()
-    wanted = materialize(_resolve_terms(spans, term_counts(postings), index.field_stats))
-    matches = _match_patterns(postings.join(wanted, list(TERM_KEY)).repartition(*_HIT_KEY))
-    depth = wanted.agg(F.max(F.size("path"))).first()[0] or 0
-    for level in reversed(range(depth)):
+    postings = index.postings_in(searches.fields)
+    wanted = materialize(_resolve_terms(searches.spans, term_counts(postings), index.field_stats))
+    matches = _match_patterns(postings.join(wanted, TERM_KEY).repartition(*_HIT_KEY))
+    for level in reversed(range(searches.depth)):
         matches = _settle_groups(matches, level)
     return matches.drop("path")
 
 
+def batch_matches(index: Index, searches: Searches) -> DataFrame:
+    """The hits without scores, which spares working out the field statistics."""
+    return batch_hits(replace(index, field_stats=index.field_stats.limit(0)), searches).drop("score")
+
+
 def _read_spans(query_text: str) -> list[tuple]:
     return list(_flatten(parse(query_text), path=[], weight=1.0))
 
@@ -107,19 +124,25 @@ def _match_patterns(found: DataFrame) -> DataFrame:
         F.sum("idf").alias("idf"),
         F.collect_list(F.when(is_phrase, F.struct("offset", "positions"))).alias("places"),
     )
-    offsets = F.sort_array(F.array_distinct("places.offset"))
-    aligned = F.transform(
-        offsets, lambda at: shifted(F.flatten(F.filter("places", lambda place: place["offset"] == at)["positions"]), -at)
-    )
-    tf = (
-        F.when(~is_phrase, F.col("term_tf"))
-        .when(F.size(offsets) < F.col("n_offsets"), 0)
+    tf = F.when(is_phrase, _count_phrase(F.col("places"))).otherwise(F.col("term_tf"))
+    relevance = F.when(F.col("is_ranked"), F.expr(bm25_sql())).otherwise(1.0)
+    occurring = with_evaluated(grouped, tf=tf).where("tf > 0")
+    return occurring.select(*_HIT_KEY, "path", (F.col("weight") * relevance).alias("score"))
+
+
+def _count_phrase(places: Column) -> Column:
+    """A prefix may have filled its offset with several terms, whose positions then all count."""
+
+    def aligned_at(offset: Column) -> Column:
+        return shifted(F.flatten(F.filter(places, lambda place: place["offset"] == offset)["positions"]), -offset)
+
+    offsets = F.sort_array(F.array_distinct(places["offset"]))
+    aligned = F.transform(offsets, aligned_at)
+    return (
+        F.when(F.size(offsets) < F.col("n_offsets"), 0)
         .when(F.col("slop") == 0, count_phrases(aligned))
         .otherwise(count_near_phrases(aligned, F.col("slop")))
     )
-    relevance = F.when(F.col("is_ranked"), bm25(*map(F.col, ("idf", "tf", "field_len", "avg_len")))).otherwise(1.0)
-    occurring = with_evaluated(grouped, tf=tf).where("tf > 0")
-    return occurring.select(*_HIT_KEY, "path", (F.col("weight") * relevance).alias("score"))
 
 
 def _settle_groups(matches: DataFrame, level: int) -> DataFrame:

@@ -12,13 +12,13 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mailcellar.functions.scoring import count_near_phrases, count_phrases, shifted
+from mailcellar.functions.phrases import count_near_phrases, count_phrases, shifted
 from mailcellar.operators.messages import once_per_blob, parse_bodies
 from mailcellar.operators.partitioning import lookup, with_evaluated
 from mailcellar.operators.totals import stack
 from mailcellar.schemas import BLOB_KEY, EMAIL_KEY
 from mailcellar.search.documents import field_terms, having_blob, with_record_fields
-from mailcellar.search.patterns import EVERY, Pattern
+from mailcellar.search.patterns import Pattern
 
 Patterns = Mapping[Pattern, int]
 
@@ -42,10 +42,8 @@ class Index:
     documents: DataFrame
     field_stats: DataFrame
 
-    def postings_with_every(self) -> DataFrame:
-        """The postings, and one more for each document, which is what match-all looks for."""
-        every = self.documents.select(*EMAIL_KEY).withColumns({"field": F.lit(EVERY), "term": F.lit(EVERY)})
-        return stack(self.postings, every.withColumn("tf", F.lit(1)))
+    def postings_in(self, fields: Sequence[str]) -> DataFrame:
+        return self.postings.where(F.col("field").isin(*fields))
 
     def evidence(self, patterns: Patterns) -> Evidence:
         field, term = F.col("field"), F.col("term")
@@ -61,7 +59,7 @@ class Index:
             return _count_phrases(pattern, lambda at: F.flatten(F.collect_list(F.when(fills(pattern, at), positions))))
 
         wanted = [fills(pattern, offset) for pattern in patterns for offset in pattern.offsets]
-        found = self.postings_with_every().where(reduce(or_, wanted))
+        found = self.postings.where(reduce(or_, wanted))
         per_document = found.groupBy(*EMAIL_KEY).agg(
             *(count(pattern).alias(f"tf_{number}") for pattern, number in patterns.items()),
             *(F.max(F.when(field == name, F.col("field_len"))).alias(f"len_{name}") for name in fields),
@@ -98,15 +96,16 @@ class Scan:
     def evidence(self, patterns: Patterns) -> Evidence:
         in_body = {pattern: number for pattern, number in patterns.items() if pattern.field == "body"}
         in_record = {pattern: number for pattern, number in patterns.items() if pattern not in in_body}
-        records = with_record_fields(self.emails)
-        if in_record:
-            records = _with_counts(records, in_record).select(*records.columns, "counts.*")
+        records = with_record_fields(self.emails, ["subject", *_fields_of(in_record)])
+        counted = _with_counts(records, in_record, "in_record") if in_record else records
         if in_body:
+            bodies = _with_counts(parse_bodies(self.blobs), in_body, "in_body").select(*BLOB_KEY, "in_body")
             # The counts travel as one struct, so both users of the result share the shuffle and the parsing.
-            counted = once_per_blob(_with_counts(parse_bodies(self.blobs), in_body).select(*BLOB_KEY, "counts"))
-            per_document = lookup(records, counted, BLOB_KEY).select(*records.columns, "counts.*")
+            counted = lookup(counted, once_per_blob(bodies), BLOB_KEY)
         else:
-            per_document = having_blob(records, self.blobs)
+            counted = having_blob(counted, self.blobs)
+        counts = [f"{name}.*" for name in ("in_record", "in_body") if name in counted.columns]
+        per_document = counted.selectExpr(*records.columns, *counts)
         tallies = per_document.selectExpr(
             "account_id",
             "1 AS n_docs",
@@ -122,20 +121,17 @@ class Scan:
 Corpus = Index | Scan
 
 
-def _with_counts(texts: DataFrame, patterns: Patterns) -> DataFrame:
+def _with_counts(texts: DataFrame, patterns: Patterns, column: str) -> DataFrame:
     fields = _fields_of(patterns)
-    if fields:
-        texts = with_evaluated(texts, **{f"terms_{name}": field_terms(name) for name in fields})
     counts = F.struct(
         *(_count_in_terms(pattern).alias(f"tf_{number}") for pattern, number in patterns.items()),
         *(F.expr(f"size(array_compact(terms_{name})) AS len_{name}") for name in fields),
     )
-    return with_evaluated(texts, counts=counts)
+    split = texts.withColumns({f"terms_{name}": field_terms(name) for name in fields})
+    return with_evaluated(split, **{column: counts})
 
 
 def _count_in_terms(pattern: Pattern) -> Column:
-    if pattern.field == EVERY:
-        return F.lit(1)
     terms = F.col(f"terms_{pattern.field}")
     if not pattern.is_ranked:
         return F.size(F.filter(terms, lambda term: pattern.accepts(0, term)))
@@ -155,7 +151,7 @@ def _count_phrases(pattern: Pattern, positions_at: Callable[[int], Column]) -> C
 
 
 def _fields_of(patterns: Patterns) -> Sequence[str]:
-    return sorted({pattern.field for pattern in patterns} - {EVERY})
+    return sorted({pattern.field for pattern in patterns})
 
 
 def _single_terms(patterns: Patterns) -> list[tuple[Pattern, int]]:

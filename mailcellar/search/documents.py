@@ -6,23 +6,32 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailcellar.functions import text
-from mailcellar.functions.records import or_empty
 from mailcellar.operators.messages import bodies
 from mailcellar.operators.partitioning import lookup
 from mailcellar.schemas import BLOB_KEY, EMAIL_KEY
+from mailcellar.search.inversion import invert
 from mailcellar.search.query import FIELDS
 
-LIST_FIELDS = ("from_name", "from_email", "to_name", "to_email", "cc_name", "cc_email", "bcc")
+# Every document is taken to hold this term once, in a field of the same name.
+EVERY = "every"
 
+LIST_FIELDS = ("from_name", "from_email", "to_name", "to_email", "cc_name", "cc_email", "bcc")
 
-def with_record_fields(emails: DataFrame) -> DataFrame:
-    """Add every field but the body. Servers don't deliver blind copies, so ``bcc`` stays empty."""
-    address_fields = {
-        f"{header}_{part}": F.expr(f"transform(coalesce({header}_addrs.{part}, array()), value -> ifnull(value, ''))")
+# The fields that are made from an email record. Servers don't deliver blind copies, so bcc stays empty.
+_FROM_RECORD = {
+    "subject": "ifnull(subject, '')",
+    **{
+        f"{header}_{part}": f"transform(ifnull({header}_addrs.{part}, array()), value -> ifnull(value, ''))"
         for header in ("from", "to", "cc")
         for part in ("name", "email")
-    }
-    return emails.withColumns({"subject": or_empty("subject"), **address_fields, "bcc": F.array().cast("array<string>")})
+    },
+    "bcc": "CAST(array() AS array<string>)",
+}
+
+
+def with_record_fields(emails: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
+    """Add those of the fields that need no raw message."""
+    return emails.withColumns({field: F.expr(sql) for field, sql in _FROM_RECORD.items() if field in fields})
 
 
 def documents(emails: DataFrame, blobs: DataFrame) -> DataFrame:
@@ -37,13 +46,15 @@ def having_blob(emails: DataFrame, blobs: DataFrame) -> DataFrame:
 
 
 def field_terms(field: str) -> Column:
+    if field == EVERY:
+        return F.lit([EVERY]).cast("array<string>")
     return text.terms_of_values(field) if field in LIST_FIELDS else text.terms(field)
 
 
 def terms_by_field(docs: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
     """One row per document and field, with the field's array of ``terms``."""
-    per_field = F.array(*(F.struct(F.lit(field).alias("field"), field_terms(field).alias("terms")) for field in fields))
-    return docs.select(*EMAIL_KEY, F.inline(per_field))
+    cells = (cell for field in fields for cell in (F.lit(field), field_terms(field)))
+    return docs.select(*EMAIL_KEY, F.stack(F.lit(len(fields)), *cells).alias("field", "terms"))
 
 
 def tokens(docs: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
@@ -54,6 +65,4 @@ def tokens(docs: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
 
 def postings(docs: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
     """One row per document, field and term. No row lists all documents of a term, so none grows with the index."""
-    measured = terms_by_field(docs, fields).withColumn("field_len", F.size(F.array_compact("terms")))
-    inverted = measured.select("*", F.inline(text.positions_by_term("terms"))).withColumn("tf", F.size("positions"))
-    return inverted.select("account_id", "field", "term", "id", "tf", "positions", "field_len")
+    return invert(terms_by_field(docs, fields))

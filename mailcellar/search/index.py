@@ -3,6 +3,8 @@
 Only additive counts are written, so an index that grew batch by batch scores like one built in one go. Postings
 stay with their documents and are sorted by term within each file: writing needs no shuffle by term, which common
 words would skew, and Parquet's statistics still let a search skip nearly everything.
+
+Besides its terms, each document has one posting in the field ``EVERY``, by which it is counted and matched by ``*``.
 """
 
 from collections.abc import Sequence
@@ -10,30 +12,27 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailcellar.functions.scoring import idf
-from mailcellar.jobs.parallel import run_together
+from mailcellar.functions.scoring import idf_sql
 from mailcellar.operators.partitioning import lookup
 from mailcellar.operators.totals import stack, sums
+from mailcellar.parallel import run_together
 from mailcellar.schemas import EMAIL_KEY
 from mailcellar.search.corpus import Index
-from mailcellar.search.documents import documents, having_blob, postings, with_record_fields
+from mailcellar.search.documents import EVERY, documents, having_blob, postings, with_record_fields
+from mailcellar.search.inversion import POSTINGS_SCHEMA
 from mailcellar.search.query import FIELDS
 from mailcellar.sources.scratch import materialize
 from mailcellar.sources.store import Store, Table
 
-FIELD_KEY = ("account_id", "field")
-TERM_KEY = ("account_id", "field", "term")
+FIELD_KEY = ["account_id", "field"]
+TERM_KEY = ["account_id", "field", "term"]
 
 
 def _sum_field_stats(counts: DataFrame) -> DataFrame:
-    return counts.groupBy(*FIELD_KEY).agg(F.sum("n_docs").alias("n_docs"), F.sum("n_tokens").alias("n_tokens"))
+    return counts.groupBy(*FIELD_KEY).agg(*sums("n_docs", "n_tokens"))
 
 
-POSTINGS = Table(
-    "postings",
-    "account_id bigint, field string, term string, id string, tf int, positions array<int>, field_len int",
-    order=("term",),
-)
+POSTINGS = Table("postings", POSTINGS_SCHEMA, order=["term"])
 STORED_DOCUMENTS = Table(
     "stored_documents",
     """account_id bigint, id string, blob_id string, subject string, from_name array<string>,
@@ -67,27 +66,37 @@ def index_mail(emails: DataFrame, blobs: DataFrame, folder: str) -> Index:
 
 
 def not_indexed(store: Store, emails: DataFrame) -> DataFrame:
-    return emails.join(store.read(STORED_DOCUMENTS), list(EMAIL_KEY), "left_anti")
+    return emails.join(store.read(STORED_DOCUMENTS), EMAIL_KEY, "left_anti")
 
 
 def add_documents(store: Store, emails: DataFrame, blobs: DataFrame) -> DataFrame:
     """Write a batch for those of the emails that have a blob, without committing. Returns its stored documents."""
-    stored_fields = with_record_fields(having_blob(emails, blobs)).withColumn("batch_no", F.lit(store.next_version))
-    new_postings, new_documents = run_together(
-        store.spark,
-        lambda: store.append(POSTINGS, postings(documents(emails, blobs))),
-        lambda: store.append(STORED_DOCUMENTS, stored_fields),
-    )
-    store.append(FIELD_STATS, _field_stats(new_postings, new_documents))
-    return new_documents
 
+    def write_documents() -> DataFrame:
+        stored_fields = with_record_fields(having_blob(emails, blobs))
+        return store.append(STORED_DOCUMENTS, stored_fields.withColumn("batch_no", F.lit(store.next_version)))
+
+    def write_postings() -> DataFrame:
+        written = store.append(POSTINGS, _postings(emails, blobs, FIELDS))
+        return store.append(FIELD_STATS, _field_stats(written, FIELDS))
+
+    return run_together(store.spark, write_documents, write_postings)[0]
+
+
+def temporary_index(emails: DataFrame, blobs: DataFrame) -> Index:
+    """An unsorted index in scratch space, for a job that searches some mail once."""
+    return _scratch_index(_postings(emails, blobs, FIELDS), having_blob(emails, blobs), FIELDS)
 
-def temporary_index(emails: DataFrame, blobs: DataFrame, fields: Sequence[str] = FIELDS, phrases: bool = True) -> Index:
-    """An unsorted index in scratch space, for a job that reads it a few times. Only phrases need positions."""
-    rows = postings(documents(emails, blobs), fields)
-    written = materialize(rows if phrases else rows.drop("positions"))
-    indexed = with_record_fields(having_blob(emails, blobs))
-    return Index(written, indexed, _field_stats(written, indexed, fields))
+
+def partial_index(emails: DataFrame, blobs: DataFrame, fields: Sequence[str], terms: DataFrame) -> Index:
+    """A temporary index without positions that knows only some terms, given by ``account_id`` and ``term``.
+
+    All other terms of an account's field are lumped into one posting, which keeps the field statistics exact.
+    """
+    wanted = terms.select("account_id", "term").distinct().withColumn("wanted", F.lit(True))
+    marked = lookup(_postings(emails, blobs, fields), wanted, ["account_id", "term"], "left")
+    particulars = [F.when(F.col("wanted"), F.col(name)).alias(name) for name in ("term", "id", "field_len")]
+    return _scratch_index(marked.groupBy(*FIELD_KEY, *particulars).agg(*sums("tf")), having_blob(emails, blobs), fields)
 
 
 def term_counts(term_postings: DataFrame) -> DataFrame:
@@ -97,27 +106,36 @@ def term_counts(term_postings: DataFrame) -> DataFrame:
 
 def with_ranking_inputs(counts: DataFrame, field_stats: DataFrame) -> DataFrame:
     """Add ``n_docs``, ``avg_len`` and ``idf`` to rows that have an account, a field and a ``df``."""
-    return lookup(counts, field_stats, FIELD_KEY, "left").withColumns(
-        {"avg_len": F.expr("n_tokens / n_docs"), "idf": idf(F.col("n_docs"), F.col("df"))}
-    )
+    sized = lookup(counts, field_stats, FIELD_KEY, "left")
+    return sized.selectExpr("*", "n_tokens / n_docs AS avg_len", f"{idf_sql()} AS idf")
 
 
 def term_statistics(emails: DataFrame, blobs: DataFrame) -> DataFrame:
     """The ranking inputs of every term, straight from mail. Only the vocabulary is ever written."""
-    counts = materialize(term_counts(postings(documents(emails, blobs))))
-    field_stats = _field_stats(counts.withColumnRenamed("total_tf", "tf"), having_blob(emails, blobs))
-    return with_ranking_inputs(counts, field_stats)
+    counts = materialize(term_counts(_postings(emails, blobs, FIELDS)))
+    field_stats = _field_stats(counts.withColumnRenamed("total_tf", "tf"), FIELDS)
+    return with_ranking_inputs(counts.where(F.col("field") != EVERY), field_stats)
 
 
 def describe_index(index: Index) -> DataFrame:
     """The size of every account's fields, empty ones included."""
-    vocabulary = term_counts(index.postings).selectExpr(*FIELD_KEY, "1L AS n_terms", "df AS n_postings")
-    measures = ("n_docs", "n_tokens", "n_terms", "n_postings")
-    sizes = stack(index.field_stats, vocabulary).groupBy(*FIELD_KEY).agg(*sums(*measures))
+    vocabulary = term_counts(index.postings_in(FIELDS)).selectExpr(*FIELD_KEY, "1 AS n_terms", "df AS n_postings")
+    measures = sums("n_docs", "n_tokens", "n_terms", "n_postings")
+    sizes = stack(index.field_stats, vocabulary).groupBy(*FIELD_KEY).agg(*measures)
     return sizes.withColumn("avg_len", F.expr("n_tokens / n_docs"))
 
 
-def _field_stats(term_rows: DataFrame, docs: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
-    per_account = docs.groupBy("account_id").agg(F.count("*").alias("n_docs"), F.lit(0).alias("n_tokens"))
-    per_field = per_account.withColumn("field", F.explode(F.lit(list(fields))))
-    return _sum_field_stats(stack(per_field, term_rows.selectExpr(*FIELD_KEY, "tf AS n_tokens")))
+def _postings(emails: DataFrame, blobs: DataFrame, fields: Sequence[str]) -> DataFrame:
+    return postings(documents(emails, blobs), [*fields, EVERY])
+
+
+def _scratch_index(term_postings: DataFrame, indexed: DataFrame, fields: Sequence[str]) -> Index:
+    written = materialize(term_postings)
+    return Index(written, with_record_fields(indexed, ["subject"]), _field_stats(written, fields))
+
+
+def _field_stats(term_postings: DataFrame, fields: Sequence[str]) -> DataFrame:
+    per_field = term_postings.groupBy(*FIELD_KEY).agg(*sums("tf"))
+    totals = F.map_from_entries(F.collect_list(F.struct("field", "tf"))).alias("totals")
+    each_field = per_field.groupBy("account_id").agg(totals).withColumn("field", F.explode(F.lit(list(fields))))
+    return each_field.selectExpr(*FIELD_KEY, f"totals['{EVERY}'] AS n_docs", "zeroifnull(totals[field]) AS n_tokens")

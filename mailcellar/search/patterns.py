@@ -5,11 +5,9 @@ from typing import NamedTuple
 from pyspark.sql import Column
 
 from mailcellar.functions.text import query_terms
+from mailcellar.search.documents import EVERY
 from mailcellar.search.query import DEFAULT_FIELDS, Everything, Query, TermRange, TermSet, Text
 
-# Every document is taken to hold this term once, in a field of the same name.
-EVERY = "*"
-
 # No term holds either character, so adding one to a bound steps just past a term, or past all that start with it.
 _LOWEST, _HIGHEST = "\x00", "\U0010ffff"
 

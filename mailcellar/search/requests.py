@@ -7,13 +7,13 @@ from mailcellar.functions.per_row import per_row
 from mailcellar.functions.scoring import best_first
 from mailcellar.operators.partitioning import lookup
 from mailcellar.operators.ranking import top_per_group
-from mailcellar.search.batch import batch_hits, spans_of
+from mailcellar.search.batch import batch_hits, prepare
 from mailcellar.search.corpus import Index
 from mailcellar.search.query import FIELDS, QueryError
 from mailcellar.search.searcher import DEFAULT_LIMIT, DEFAULT_RESULT_FIELDS, RESULT_FIELDS
 from mailcellar.search.syntax import FIELD, WEIGHT, WORD, parse
 
-SEARCH_KEY = ("account_id", "query_text")
+SEARCH_KEY = ["account_id", "query_text"]
 
 # Each match starts where the last one ended, so a text is in the flat syntax if only spaces are left over.
 _NEXT_CLAUSE = rf'\G *([+-]?)(?:({FIELD}):)?(?:"[^"]*"(?:\*|~[0-9])?|{WORD})(?:\^{WEIGHT})?(?= |\z)'
@@ -56,7 +56,7 @@ def answer_requests(index: Index, checked: DataFrame) -> DataFrame:
     )
     searches = distinct_searches(requests)
     highest_limit = requests.agg(F.max("result_limit")).first()[0] or 1
-    best = top_per_group(batch_hits(index, spans_of(searches)), ["search_id"], [best_first(), "id"], highest_limit)
+    best = top_per_group(batch_hits(index, prepare(searches)), ["search_id"], [best_first(), "id"], highest_limit)
 
     # Joining on the rank's bit length as well means that a request meets at most twice the hits it asked for.
     asking = lookup(requests, searches, SEARCH_KEY).drop(*SEARCH_KEY)

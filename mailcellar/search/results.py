@@ -5,15 +5,15 @@ from pyspark.sql import functions as F
 
 from mailcellar.functions import text
 from mailcellar.functions.records import members, or_empty, sender_domain
-from mailcellar.functions.scoring import best_first, bm25
+from mailcellar.functions.scoring import best_first, bm25_sql
 from mailcellar.functions.times import utc_date
-from mailcellar.operators.messages import once_per_blob, parse_bodies
+from mailcellar.operators.messages import named_blobs, once_per_blob, parse_bodies
 from mailcellar.operators.partitioning import lookup, with_evaluated
 from mailcellar.operators.ranking import first_per_group, top_per_group
 from mailcellar.schemas import BLOB_KEY, EMAIL_KEY
 from mailcellar.search.corpus import Index
+from mailcellar.search.documents import documents, postings
 from mailcellar.search.index import TERM_KEY, term_counts, with_ranking_inputs
-from mailcellar.sources.scratch import materialize
 
 
 def filed_in(emails: DataFrame, mailboxes: DataFrame) -> DataFrame:
@@ -40,30 +40,33 @@ def snippets(emails: DataFrame, blobs: DataFrame, word: str, reach: int = 5) ->
     """For each email with the word in its body, the terms within ``reach`` positions of its first occurrence."""
     term = word.lower()
     split = with_evaluated(parse_bodies(blobs), terms=text.terms("body"))
-    found = split.withColumn("first_position", F.array_position("terms", term).cast("int") - 1).where("first_position >= 0")
-    start = F.greatest(F.col("first_position") - reach, F.lit(0))
-    shown = found.select(
+    first = F.array_position("terms", term).cast("int") - 1
+    start = F.greatest(first - reach, F.lit(0))
+    shown = split.where(first >= 0).select(
         *BLOB_KEY,
         (F.size("terms") - F.size(F.array_remove("terms", term))).cast("bigint").alias("n_matches"),
-        "first_position",
-        F.array_join(F.slice("terms", start + 1, F.col("first_position") + reach + 1 - start), " ").alias("snippet"),
+        first.alias("first_position"),
+        F.array_join(F.slice("terms", start + 1, first + reach + 1 - start), " ").alias("snippet"),
     )
     return lookup(emails.select(*EMAIL_KEY, "blob_id"), once_per_blob(shown), BLOB_KEY).drop("blob_id")
 
 
-def more_like(index: Index, sources: DataFrame, n_terms: int = 10, limit: int = 10) -> DataFrame:
-    """For each source document, the account's others that best match its most telling body terms.
+def source_terms(sources: DataFrame, blobs: DataFrame) -> DataFrame:
+    """The body terms of a few emails, each with its ``tf`` and the email as ``source_id``."""
+    own = postings(documents(sources, named_blobs(blobs, sources)), ["body"])
+    return own.selectExpr(*TERM_KEY, "id AS source_id", "tf")
 
-    ``sources`` has ``account_id`` and ``id``. A term that no other document holds cannot tell anything.
+
+def more_like(index: Index, terms: DataFrame, n_terms: int = 10, limit: int = 10) -> DataFrame:
+    """For ``source_terms``, the account's other documents that best match each source's most telling terms.
+
+    A term that no other document holds cannot tell anything.
     """
-    source_key = ["account_id", "source_id"]
-    body = index.postings.where("field = 'body'")
-    own = materialize(body.join(materialize(sources), list(EMAIL_KEY), "left_semi").selectExpr(*TERM_KEY, "id AS source_id", "tf"))
-    shared = term_counts(body.join(own, list(TERM_KEY), "left_semi")).where("df >= 2")
-    weighted = with_ranking_inputs(lookup(own, shared, TERM_KEY), index.field_stats).withColumn("weight", F.expr("tf * idf"))
-    telling = top_per_group(weighted, source_key, [best_first("weight"), "term"], n_terms)
-    query = materialize(telling.select(*TERM_KEY, "source_id", "idf", "avg_len"))
+    source_key, body = ["account_id", "source_id"], index.postings_in(["body"])
+    shared = term_counts(lookup(body, terms, TERM_KEY, "left_semi")).where("df >= 2")
+    weighted = with_ranking_inputs(lookup(terms, shared, TERM_KEY), index.field_stats)
+    telling = top_per_group(weighted, source_key, [best_first("tf * idf"), "term"], n_terms)
 
-    matches = body.join(query, list(TERM_KEY)).where("id <> source_id")
-    score = F.sum(bm25(*map(F.col, ("idf", "tf", "field_len", "avg_len")))).alias("score")
-    return top_per_group(matches.groupBy(*source_key, "id").agg(score), source_key, [best_first(), "id"], limit)
+    matches = lookup(body, telling.select(*TERM_KEY, "source_id", "idf", "avg_len"), TERM_KEY)
+    scores = matches.where("id <> source_id").groupBy(*source_key, "id").agg(F.expr(f"sum({bm25_sql()}) AS score"))
+    return top_per_group(scores, source_key, [best_first(), "id"], limit)

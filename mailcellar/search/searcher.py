@@ -1,16 +1,15 @@
 """Running one search over the mail of all accounts."""
 
 from collections.abc import Iterable, Sequence
-from functools import reduce
-from operator import add, and_, or_
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailcellar.functions.scoring import best_first, bm25, idf
+from mailcellar.functions.scoring import best_first, bm25_sql, idf_sql
 from mailcellar.operators.partitioning import lookup
 from mailcellar.operators.ranking import top_per_group
+from mailcellar.operators.totals import sums
 from mailcellar.search.corpus import Corpus
 from mailcellar.search.patterns import Pattern, patterns_of, term_pattern
 from mailcellar.search.query import Boost, Everything, Group, Query, QueryError
@@ -33,7 +32,8 @@ def search(
         raise QueryError("bad_limit", f"the limit must be at least 1, got {limit}")
     if not set(fields) <= set(RESULT_FIELDS):
         raise QueryError("bad_output", f"result fields must be among {', '.join(RESULT_FIELDS)}, got {list(fields)}")
-    found = hits(corpus, query, across_accounts).withColumn("scope", F.lit(0) if across_accounts else F.col("account_id"))
+    scope = F.lit(0) if across_accounts else F.col("account_id")
+    found = hits(corpus, query, across_accounts).withColumn("scope", scope)
     best = top_per_group(found, ["scope"], [best_first(), "account_id", "id"], limit)
     return corpus.with_stored_fields(best).select("account_id", "rank", *dict.fromkeys(fields), "score")
 
@@ -43,36 +43,40 @@ def hits(corpus: Corpus, query: Query | str, across_accounts: bool = False) -> D
 
     ``n_clauses`` counts the terms, phrases, ranges and sets that add to the score, ``n_matches`` their occurrences.
     """
+    return hits_of_each(corpus, [query], across_accounts).drop("query_no")
+
+
+def hits_of_each(corpus: Corpus, queries: Sequence[Query | str], across_accounts: bool = False) -> DataFrame:
+    """The hits of a few separate searches from one pass over the corpus, with ``query_no`` counting from 1."""
     scorer = _Scorer()
-    outcome = scorer.outcome(parse(query) if isinstance(query, str) else query)
+    outcomes = [scorer.outcome(parse(query) if isinstance(query, str) else query) for query in queries]
     documents, tallies = corpus.evidence(scorer.patterns or {patterns_of(Everything())[0]: 0})
-    totals = tallies.columns[1:]
-    sums = [F.sum(name).alias(name) for name in totals]
-    matching = documents.where(outcome.matched)
+    totals = sums(*(name for name in tallies.columns if name != "account_id"))
+    matching = documents.where(_joined("OR", (outcome.matched for outcome in outcomes)))
     if across_accounts:
-        overall = tallies.agg(F.struct(*sums)).scalar()
-        matching = matching.withColumn("overall", overall).select(*documents.columns, "overall.*")
-    else:
-        matching = lookup(matching, tallies.groupBy("account_id").agg(*sums), ["account_id"], "left")
-    return matching.select(
-        *(name for name in documents.columns if not name.startswith(("tf_", "len_"))),
-        outcome.n_clauses.cast("int").alias("n_clauses"),
-        outcome.n_matches.cast("bigint").alias("n_matches"),
-        outcome.score.cast("double").alias("score"),
-    )
+        matching = matching.withColumn("overall", tallies.agg(F.struct(*totals)).scalar()).select("*", "overall.*")
+    elif any(pattern.is_ranked for pattern in scorer.patterns):
+        matching = lookup(matching, tallies.groupBy("account_id").agg(*totals), ["account_id"], "left")
+    verdicts = ", ".join(outcome.as_struct(query_no) for query_no, outcome in enumerate(outcomes, start=1))
+    own_columns = [name for name in documents.columns if not name.startswith(("tf_", "len_"))]
+    return matching.selectExpr(*own_columns, f"inline(array_compact(array({verdicts})))")
 
 
 class _Outcome(NamedTuple):
-    """Whether a document matches a query, and three sums that are 0 where it does not."""
+    """As SQL: whether a document matches a query, and three sums that are 0 where it does not."""
+
+    matched: str
+    n_clauses: str
+    n_matches: str
+    score: str
 
-    matched: Column
-    score: Column
-    n_matches: Column
-    n_clauses: Column
+    def as_struct(self, query_no: int) -> str:
+        counts = f"{self.n_clauses} AS n_clauses, bigint({self.n_matches}) AS n_matches"
+        return f"if({self.matched}, struct({query_no} AS query_no, {counts}, double({self.score}) AS score), NULL)"
 
 
 class _Scorer:
-    """Turns a query into expressions over a corpus's evidence, numbering the patterns that they need."""
+    """Turns queries into SQL over a corpus's evidence. Patterns appear by number, so no searched text is in it."""
 
     def __init__(self) -> None:
         self.patterns: dict[Pattern, int] = {}
@@ -80,31 +84,31 @@ class _Scorer:
     def outcome(self, query: Query) -> _Outcome:
         if isinstance(query, Boost):
             inner = self.outcome(query.query)
-            return inner._replace(score=inner.score * query.weight)
+            return inner._replace(score=f"if({inner.matched}, {inner.score} * double('{float(query.weight)}'), 0)")
         if isinstance(query, Group):
             return self._group(query)
         patterns = patterns_of(query)
-        n_matches = _total(self._column("tf", pattern) for pattern in patterns)
-        matched = n_matches > 0
-        return _Outcome(matched, _total(map(self._score, patterns)), n_matches, matched.cast("int"))
+        n_matches = _joined("+", (self._column("tf", pattern) for pattern in patterns))
+        score = _joined("+", (self._score(pattern) for pattern in patterns))
+        return _Outcome(f"{n_matches} > 0", f"int({n_matches} > 0)", n_matches, score)
 
     def _group(self, group: Group) -> _Outcome:
         must, should = [self.outcome(query) for query in group.must], [self.outcome(query) for query in group.should]
-        conditions = [clause.matched for clause in must] or [reduce(or_, (clause.matched for clause in should))]
-        matched = reduce(and_, [*conditions, *(~self.outcome(query).matched for query in group.must_not)])
+        needed = [clause.matched for clause in must] or [_joined("OR", (clause.matched for clause in should))]
+        matched = _joined("AND", [*needed, *(f"NOT {self.outcome(query).matched}" for query in group.must_not)])
         _, *summands = zip(*must, *should)
-        return _Outcome(matched, *(F.when(matched, _total(columns)).otherwise(0) for columns in summands))
+        return _Outcome(matched, *(f"if({matched}, {_joined('+', parts)}, 0)" for parts in summands))
 
-    def _score(self, pattern: Pattern) -> Column:
-        tf, field, n_docs = self._column("tf", pattern), pattern.field, F.col("n_docs")
+    def _score(self, pattern: Pattern) -> str:
+        tf, field = self._column("tf", pattern), pattern.field
         if not pattern.is_ranked:
-            return (tf > 0).cast("double")
-        rarity = _total(idf(n_docs, self._column("df", term_pattern(field, term))) for term in pattern.whole_terms)
-        return F.when(tf > 0, bm25(rarity, tf, F.col(f"len_{field}"), F.col(f"tokens_{field}") / n_docs)).otherwise(0.0)
+            return f"int({tf} > 0)"
+        idf = _joined("+", (idf_sql(self._column("df", term_pattern(field, term))) for term in pattern.whole_terms))
+        return f"if({tf} > 0, {bm25_sql(idf, tf, f'len_{field}', f'tokens_{field} / n_docs')}, 0)"
 
-    def _column(self, measure: str, pattern: Pattern) -> Column:
-        return F.col(f"{measure}_{self.patterns.setdefault(pattern, len(self.patterns))}")
+    def _column(self, measure: str, pattern: Pattern) -> str:
+        return f"{measure}_{self.patterns.setdefault(pattern, len(self.patterns))}"
 
 
-def _total(columns: Iterable[Column]) -> Column:
-    return reduce(add, list(columns) or [F.lit(0)])
+def _joined(operator: str, operands: Iterable[str]) -> str:
+    return f"({f' {operator} '.join(operands) or 0})"

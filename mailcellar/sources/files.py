@@ -5,57 +5,58 @@ that start with an underscore, as a valid id may. The folder is a shared mount o
 """
 
 import hashlib
-import posixpath
 import re
-import uuid
 from collections.abc import Iterable, Iterator
-from functools import cache
 from itertools import islice
 
 import pyarrow as pa
-from pyarrow.fs import FileInfo, FileSelector, FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from mailcellar.sources.file_tree import FileTree
 from mailcellar.sources.hadoop import HadoopPath
 
 _ENTRIES = "path string, is_file boolean, modified_us bigint"
 _ENTRIES_PER_BATCH = 10_000
-_BYTES_PER_BATCH = 32 << 20
-_ATOMIC_UPLOADS = ("s3", "gcs")
-_ESCAPING_SEGMENT = re.compile(r"/\.{0,2}(?![^/])")
+_CONTENTS_PER_BATCH = 64
 _MAX_NAME_BYTES = 255
 
+Batches = Iterable[pa.RecordBatch]
+
 
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Every file under an account's folder, as ``(account_id, object_path, content, modified_at)``."""
+    """Every file under an account's folder, as ``account_id``, ``object_path``, ``modified_at`` and ``content``."""
+    return with_contents(list_files(spark, folder), folder).where("content IS NOT NULL")
+
+
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
     uri = _arrow_uri(spark, folder)
-    n_tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
     entries = spark.sql("SELECT '' AS path, false AS is_file, 0L AS modified_us")
-    # The listing is spread again after the accounts, after their prefix folders and after the files.
+    # The listing is shared out again after the accounts, after their prefix folders and after the files.
     for levels in (1, 2, None):
-        entries = _descend(entries, uri, levels).repartition(n_tasks, "path")
+        entries = shared_out(_descend(entries, uri, levels), "path")
     files = entries.select(
-        F.regexp_extract("path", r"\A/(-?\d+)/", 1).try_cast("bigint").alias("account_id"),
+        F.regexp_extract("path", r"\A/(0|-?[1-9]\d*)/", 1).try_cast("bigint").alias("account_id"),
         F.regexp_replace("path", r"\A/[^/]*", "").alias("object_path"),
         F.timestamp_micros("modified_us").alias("modified_at"),
-        "path",
-    ).where(F.col("account_id").isNotNull())
+    )
+    return files.where("account_id IS NOT NULL")
 
-    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fs, root = FileSystem.from_uri(uri)
-        for batch in batches:
-            contents, size = [], 0
-            for done, path in enumerate(batch["path"].to_pylist(), start=1):
-                contents.append(_read(fs, root + path))
-                size += len(contents[-1])
-                if size >= _BYTES_PER_BATCH or done == len(batch):
-                    yield batch[done - len(contents) : done].append_column("content", pa.array(contents, pa.binary()))
-                    contents, size = [], 0
 
-    filled = files.mapInArrow(read, _extended(files, "content binary"))
-    return filled.select("account_id", "object_path", "content", "modified_at")
+def with_contents(files: DataFrame, folder: str) -> DataFrame:
+    """Add the ``content`` at each row's ``account_id`` and ``object_path``, null where there is no such file."""
+    uri = _arrow_uri(files.sparkSession, folder)
+
+    def read(batches: Batches) -> Iterator[pa.RecordBatch]:
+        with FileTree(uri) as tree:
+            for batch in batches:
+                for few in pa.table(batch).to_batches(_CONTENTS_PER_BATCH):
+                    contents = tree.map(tree.read, few["path"].to_pylist())
+                    yield few.append_column("content", pa.array(contents, pa.binary()))
+
+    located = files.withColumn("path", F.expr("concat('/', account_id, object_path)"))
+    return located.mapInArrow(read, _extended(located, "content binary")).drop("path")
 
 
 def write_files(files: DataFrame, folder: str) -> DataFrame:
@@ -66,16 +67,29 @@ def write_files(files: DataFrame, folder: str) -> DataFrame:
     """
     uri = _arrow_uri(files.sparkSession, folder)
 
-    def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        writer = _Writer(uri)
-        for batch in batches:
-            rows = zip(*(batch[name].to_pylist() for name in ("account_id", "file_path", "content")))
-            stored = [None if path is None else writer.put(account, path, content) for account, path, content in rows]
-            sizes = pa.array([None if data is None else len(data) for data in stored], pa.int64())
-            sums = pa.array([None if data is None else hashlib.md5(data).hexdigest() for data in stored], pa.string())
-            yield batch.drop_columns("content").append_column("size_bytes", sizes).append_column("content_md5", sums)
+    def write(batches: Batches) -> Iterator[pa.RecordBatch]:
+        def write_and_check(path: str | None, content: bytes) -> tuple[int | None, str | None]:
+            if path is None:
+                return None, None
+            tree.write(path, content)
+            stored = tree.read(path)
+            return len(stored), hashlib.md5(stored).hexdigest()
 
-    return files.mapInArrow(write, _extended(files.drop("content"), "size_bytes bigint, content_md5 string"))
+        with FileTree(uri) as tree:
+            for batch in filter(len, batches):
+                sizes, sums = zip(*tree.map(write_and_check, batch["path"].to_pylist(), batch["content"].to_pylist()))
+                sized = batch.drop_columns(["path", "content"]).append_column("size_bytes", pa.array(sizes, pa.int64()))
+                yield sized.append_column("content_md5", pa.array(sums, pa.string()))
+
+    located = files.withColumn("path", F.expr("concat('/', account_id, '/', file_path)"))
+    return located.mapInArrow(write, _extended(files.drop("content"), "size_bytes bigint, content_md5 string"))
+
+
+def shared_out(rows: DataFrame, *keys: str) -> DataFrame:
+    """Spread small rows that each cost a file operation. Sized by their bytes, tasks would get far too many."""
+    spark = rows.sparkSession
+    n_tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(n_tasks, *keys)
 
 
 def can_be_file(relative_path: Column) -> Column:
@@ -86,55 +100,21 @@ def can_be_file(relative_path: Column) -> Column:
     )
 
 
-class _Writer:
-    def __init__(self, uri: str) -> None:
-        self._fs, self._root = FileSystem.from_uri(uri)
-        self._create_folder = cache(self._fs.create_dir)
-        self._draft_name = f"{uuid.uuid4().hex}.tmp"
-
-    def put(self, account_id: int, path: str, content: bytes) -> bytes:
-        if _ESCAPING_SEGMENT.search(f"/{path}"):
-            raise ValueError(f"{path!r} would leave the account's folder")
-        home = f"{self._root}/{account_id}"
-        target = f"{home}/{path}"
-        if self._fs.type_name in _ATOMIC_UPLOADS:
-            self._write(target, content)
-        else:
-            self._create_folder(posixpath.dirname(target))
-            self._write(f"{home}/{self._draft_name}", content)
-            self._fs.move(f"{home}/{self._draft_name}", target)
-        return _read(self._fs, target)
-
-    def _write(self, path: str, content: bytes) -> None:
-        with self._fs.open_output_stream(path, compression=None) as stream:
-            stream.write(content)
-
-
 def _descend(entries: DataFrame, uri: str, levels: int | None) -> DataFrame:
     """Replace each folder by what lies ``levels`` below it, or by all its files if that is ``None``."""
 
-    def below(fs: FileSystem, path: str, depth: int) -> Iterator[FileInfo]:
-        for info in fs.get_file_info(FileSelector(path, allow_not_found=True)):
-            yield from [info] if info.is_file or depth == levels else below(fs, info.path, depth + 1)
-
-    def descend(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        fs, root = FileSystem.from_uri(uri)
-        for batch in batches:
-            yield batch.filter(batch["is_file"])
-            folders = (entry["path"] for entry in batch.to_pylist() if not entry["is_file"])
-            found = (info for path in folders for info in below(fs, root + path, 1))
-            while infos := list(islice(found, _ENTRIES_PER_BATCH)):
-                rows = [(info.path[len(root) :], info.is_file, (info.mtime_ns or 0) // 1000) for info in infos]
-                yield pa.record_batch(list(zip(*rows)), schema=batch.schema)
+    def descend(batches: Batches) -> Iterator[pa.RecordBatch]:
+        with FileTree(uri) as tree:
+            for batch in batches:
+                yield batch.filter(batch["is_file"])
+                folders = (entry["path"] for entry in batch.to_pylist() if not entry["is_file"])
+                found = (entry for folder in folders for entry in tree.entries(folder, levels))
+                while some := list(islice(found, _ENTRIES_PER_BATCH)):
+                    yield pa.record_batch(list(zip(*some)), schema=batch.schema)
 
     return entries.mapInArrow(descend, _ENTRIES)
 
 
-def _read(fs: FileSystem, path: str) -> bytes:
-    with fs.open_input_file(path) as stream:
-        return stream.read()
-
-
 def _arrow_uri(spark: SparkSession, folder: str) -> str:
     return re.sub(r"\As3[an]:", "s3:", HadoopPath(spark, folder).uri())
 

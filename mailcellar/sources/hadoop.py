@@ -19,11 +19,8 @@ class HadoopPath:
     def size(self) -> int:
         return self._fs.getFileStatus(self._path).getLen()
 
-    def children(self) -> list[str]:
-        """The names in this folder; none if it does not exist."""
-        if not self._fs.exists(self._path):
-            return []
-        return [status.getPath().getName() for status in self._fs.listStatus(self._path)]
+    def exists(self) -> bool:
+        return self._fs.exists(self._path)
 
     def read_text(self) -> str:
         with closing(self._fs.open(self._path)) as stream:
@@ -34,12 +31,19 @@ class HadoopPath:
         draft = self._path.suffix(f".{uuid.uuid4().hex}.draft")
         with closing(self._fs.create(draft, False)) as stream:
             stream.write(text.encode())
-        if self._fs.exists(self._path) or not self._fs.rename(draft, self._path):
+        if self.exists() or not self._fs.rename(draft, self._path):
             raise FileExistsError(f"another writer has already published {self._path.toString()}")
 
-    def create_temporary_folder(self) -> None:
-        """Create a new folder that is removed when the application ends."""
-        if self._fs.exists(self._path):
-            raise FileExistsError(self._path.toString())
+
+class TemporaryFolder(HadoopPath):
+    """A newly made folder with a random name. It is removed when the application ends, if not before."""
+
+    def __init__(self, spark: SparkSession, inside: str) -> None:
+        self.location = f"{inside.rstrip('/')}/mailcellar-{uuid.uuid4().hex}"
+        super().__init__(spark, self.location)
         self._fs.mkdirs(self._path)
         self._fs.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        self._fs.delete(self._path, True)
+        self._fs.cancelDeleteOnExit(self._path)

@@ -16,10 +16,9 @@ from mailcellar.functions.records import content_digest, is_missing, size_bytes
 from mailcellar.functions.times import format_rfc3339, parse_rfc3339
 from mailcellar.operators.partitioning import lookup, with_evaluated
 from mailcellar.operators.ranking import first_per_group
-from mailcellar.schemas import ADDRESSES, FLAGS
+from mailcellar.schemas import ADDRESSES, FLAGS, OBJECT_KEY
 from mailcellar.sources.scratch import materialize
 
-OBJECT_KEY = ("account_id", "object_path")
 PROGRESS_PATH = "/progress/email.json"
 
 # Each kind's folder and the pattern of the rest of its paths.
@@ -149,22 +148,22 @@ class Inventory:
     duplicates: DataFrame
 
     @classmethod
-    def of(cls, objects: DataFrame) -> "Inventory":
-        entries = materialize(catalogue(objects))
+    def of(cls, objects: DataFrame, digests: bool = True) -> "Inventory":
+        entries = materialize(catalogue(objects) if digests else catalogue(objects).drop("digest"))
         keyed = entries.where(F.isnotnull("object_id"))
         copies = keyed.groupBy(*_IDENTITY).agg(F.min(F.struct(*_OLDEST_FIRST)).alias("oldest"), F.count("*").alias("n"))
         later = lookup(keyed, copies.where("n > 1"), _IDENTITY).where("object_path <> oldest.object_path")
         return cls(entries, materialize(later.select(*OBJECT_KEY)))
 
     def without_duplicates(self, objects: DataFrame) -> DataFrame:
-        return objects.join(self.duplicates, list(OBJECT_KEY), "left_anti")
+        return objects.join(self.duplicates, OBJECT_KEY, "left_anti")
 
     def imported(self, kind: str) -> DataFrame:
         return self.without_duplicates(self.entries.where((F.col("kind") == kind) & (F.col("status") == "ok")))
 
     def outcomes(self) -> DataFrame:
         """Every entry with its ``outcome``: imported, duplicate, no_key, unreadable or ignored."""
-        marked = self.entries.join(self.duplicates.withColumn("outcome", F.lit("duplicate")), list(OBJECT_KEY), "left")
+        marked = self.entries.join(self.duplicates.withColumn("outcome", F.lit("duplicate")), OBJECT_KEY, "left")
         return marked.withColumn("outcome", F.expr("coalesce(outcome, nullif(status, 'ok'), 'imported')"))
 
 
@@ -178,8 +177,8 @@ def _file_name() -> Column:
 
 def _with_records(objects: DataFrame, applies: Mapping[str, Column]) -> DataFrame:
     """Add a struct for each kind, null unless the kind applies and the content is one sound JSON object."""
-    parsed = with_evaluated(objects, **{kind: F.when(condition, _from_json(kind)) for kind, condition in applies.items()})
-    return parsed.withColumns({kind: _typed(kind) for kind in applies})
+    raw = {kind: F.when(condition, _from_json(kind)) for kind, condition in applies.items()}
+    return with_evaluated(objects, **raw).withColumns({kind: _typed(kind) for kind in applies})
 
 
 def _from_json(kind: str) -> Column:

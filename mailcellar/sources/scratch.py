@@ -1,20 +1,37 @@
 """Working folders on the cluster's shared storage, which outlive the loss of any executor."""
 
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from mailcellar.sources.hadoop import HadoopPath
+from mailcellar.sources.hadoop import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_short_lived: ContextVar[list[TemporaryFolder]] = ContextVar("short_lived_folders")
+
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A path that nothing has used yet, under ``spark.checkpoint.dir``. It lasts as long as the application."""
-    parent = f"{_shared_folder(spark).rstrip('/')}/mailcellar-{uuid.uuid4().hex}"
-    HadoopPath(spark, parent).create_temporary_folder()
-    return f"{parent}/{purpose}"
+    parent = TemporaryFolder(spark, inside=_shared_folder(spark))
+    _short_lived.get([]).append(parent)
+    return f"{parent.location}/{purpose}"
+
+
+@contextmanager
+def short_lived_scratch() -> Iterator[None]:
+    """Remove the working folders made in the block at its end, so that a stream does not pile them up."""
+    made: list[TemporaryFolder] = []
+    outer = _short_lived.set(made)
+    try:
+        yield
+    finally:
+        _short_lived.reset(outer)
+        for folder in made:
+            folder.remove()
 
 
 def save(rows: DataFrame, folder: str) -> DataFrame:

@@ -7,7 +7,8 @@ list, so they never see what a stopped run left behind. A store has one writer a
 
 import json
 import uuid
-from collections.abc import Callable
+from bisect import bisect_left
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ from pyspark.sql.types import StructType
 from mailcellar.sources.hadoop import HadoopPath
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Table:
     """Files are sorted by ``order``, so that filters on it skip most of them.
 
@@ -25,7 +26,7 @@ class Table:
 
     name: str
     schema: str
-    order: tuple[str, ...]
+    order: Sequence[str]
     merge: Callable[[DataFrame], DataFrame] | None = None
 
 
@@ -35,8 +36,7 @@ class Store:
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
-        commits = [name for name in HadoopPath(spark, f"{folder}/commits").children() if name.endswith(".json")]
-        self.version = max((int(name.removesuffix(".json")) for name in commits), default=0)
+        self.version = self._latest_version()
         self._batches = json.loads(self._commit_file(self.version).read_text()) if self.version else {}
 
     @classmethod
@@ -51,24 +51,27 @@ class Store:
     def next_version(self) -> int:
         return self.version + 1
 
-    def batches(self, table: Table) -> list[str]:
-        return [f"{self.folder}/{table.name}/{batch}" for batch in self._batches.get(table.name, [])]
+    def batches(self, table: Table, after: int = 0) -> list[str]:
+        """The table's batch folders, or those written after a version."""
+        names = self._batches.get(table.name, [])
+        return [f"{self.folder}/{table.name}/{name}" for name in names if _version_of(name) > after]
 
-    def read(self, table: Table) -> DataFrame:
-        batches = self.batches(table)
+    def read(self, table: Table, after: int = 0) -> DataFrame:
+        batches = self.batches(table, after)
         if not batches:
             # The limit tells the optimizer that there are no rows, which removes joins against them.
             return self.spark.createDataFrame([], table.schema).limit(0)
         rows = self.spark.read.schema(table.schema).parquet(*batches)
-        return table.merge(rows) if table.merge and len(batches) > 1 else rows
+        return table.merge(rows).select(rows.columns) if table.merge and len(batches) > 1 else rows
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add a batch and return it as written. For an upsert table it must have one row per key."""
         return self._write(table, rows, keep=self._batches.get(table.name, []))
 
-    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Make the rows the whole table. Earlier batches stay in storage for readers that are still running."""
-        return self._write(table, rows, keep=[])
+    def replace(self, table: Table, rows: DataFrame, after: int = 0) -> DataFrame:
+        """Put the rows in place of what ``read`` gives. The old batches stay in storage for running readers."""
+        names = self._batches.get(table.name, [])
+        return self._write(table, rows, keep=[name for name in names if _version_of(name) <= after])
 
     def commit(self) -> None:
         self._commit_file(self.next_version).publish_text(json.dumps(self._batches, indent=2, sort_keys=True))
@@ -81,5 +84,16 @@ class Store:
         self._batches[table.name] = [*keep, batch]
         return self.spark.read.schema(table.schema).parquet(folder)
 
+    def _latest_version(self) -> int:
+        """Versions have no gaps, so a few probes find the last one without listing years of commits."""
+        beyond = 1
+        while self._commit_file(beyond).exists():
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, key=lambda version: not self._commit_file(version).exists())
+
     def _commit_file(self, version: int) -> HadoopPath:
         return HadoopPath(self.spark, f"{self.folder}/commits/{version:08d}.json")
+
+
+def _version_of(batch: str) -> int:
+    return int(batch.partition("-")[0])

@@ -1,15 +1,17 @@
 """Standing searches: telling users about new mail that matches what they once searched for."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from mailcellar.functions.records import or_empty
 from mailcellar.jobs.archive import add_emails
 from mailcellar.operators.partitioning import lookup, skip_other_files
 from mailcellar.schemas import BLOB_KEY, EMAIL_KEY
-from mailcellar.search.batch import batch_hits, spans_of
+from mailcellar.search.batch import Searches, batch_matches, prepare
 from mailcellar.search.index import temporary_index
-from mailcellar.sources.scratch import materialize
+from mailcellar.sources.landing import Landing
+from mailcellar.sources.scratch import short_lived_scratch
 from mailcellar.sources.store import Store, Table
 from mailcellar.streaming.feeds import start_batches
 
@@ -20,29 +22,34 @@ ALERTS = Table(
 )
 
 
-def standing_searches(checked_requests: DataFrame) -> DataFrame:
+def standing_searches(checked_requests: DataFrame) -> Searches:
     """The ``ok`` requests, read once and kept in the form in which every batch is searched."""
-    searches = checked_requests.where("status = 'ok'").selectExpr("request_id AS search_id", "account_id", "query_text", "asked_at")
-    return materialize(spans_of(searches))
+    runnable = checked_requests.where("status = 'ok'")
+    return prepare(runnable.selectExpr("request_id AS search_id", "account_id", "query_text", "asked_at"))
 
 
 def start_alerts(
-    emails: DataFrame, blobs: DataFrame, standing: DataFrame, folder: str, interval: str | None = None
+    emails: DataFrame, landing: Landing, standing: Searches, folder: str, interval: str | None = None
 ) -> StreamingQuery:
     """Add to ``ALERTS`` every email of the stream that matches a standing search and landed after it was made.
 
     A batch is indexed on its own and searched like any index. Its alerts are committed together with the emails
     that raised them, so neither a later version nor a replayed batch raises one again.
     """
-    asked = standing.select("search_id", "asked_at").distinct()
 
     def raise_alerts(batch: DataFrame) -> None:
         store = Store(batch.sparkSession, folder)
         arrived = add_emails(store, batch)
-        index = temporary_index(arrived, skip_other_files(blobs, arrived, BLOB_KEY))
-        dated = lookup(lookup(batch_hits(index, standing), arrived, EMAIL_KEY), asked, ["search_id"])
-        due = dated.where("landed_at > asked_at").withColumnRenamed("search_id", "request_id")
-        store.append(ALERTS, due.withColumn("subject", or_empty("subject")))
+        with short_lived_scratch():
+            store.append(ALERTS, _alerts(arrived, skip_other_files(landing.blobs, arrived, BLOB_KEY), standing))
         store.commit()
 
     return start_batches(emails, raise_alerts, f"{folder}/checkpoints/alerts", interval)
+
+
+def _alerts(arrived: DataFrame, blobs: DataFrame, standing: Searches) -> DataFrame:
+    made_by_now = standing.spans.where(F.col("asked_at") < arrived.agg(F.max("landed_at")).scalar())
+    found = batch_matches(temporary_index(arrived, blobs), standing._replace(spans=made_by_now))
+    asked = made_by_now.select("search_id", "asked_at").distinct()
+    due = lookup(lookup(found, arrived, EMAIL_KEY), asked, ["search_id"]).where("landed_at > asked_at")
+    return due.withColumns({"request_id": F.col("search_id"), "subject": or_empty("subject")})

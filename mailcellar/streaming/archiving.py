@@ -5,21 +5,26 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from mailcellar.jobs.archive import upsert_mailboxes
+from mailcellar.jobs.archive import MAILBOXES
 from mailcellar.jobs.backup import run_backup
+from mailcellar.operators.versions import mailbox_histories
+from mailcellar.search.documents import having_blob
 from mailcellar.search.index import index_mail
-from mailcellar.sources.landing import MailSource
+from mailcellar.sources.landing import Landing
 from mailcellar.sources.store import Store
 from mailcellar.streaming.feeds import start_batches
 
 
-def start_backup(source: MailSource, folder: str, interval: str | None = None) -> StreamingQuery:
-    """Run a backup for each batch of ``source.emails``, a stream. No cursor applies, so late mail is kept."""
+def start_backup(emails: DataFrame, landing: Landing, folder: str, interval: str | None = None) -> StreamingQuery:
+    """Run a backup for each batch of a stream of email records, with the other tables as they have landed by then.
+
+    No cursor applies, so late mail is kept.
+    """
 
     def back_up(batch: DataFrame) -> None:
-        run_backup(replace(source, emails=batch), folder, overlap=None)
+        run_backup(replace(landing.mail, emails=batch), folder, overlap=None)
 
-    return start_batches(source.emails, back_up, f"{folder}/checkpoints/backup", interval)
+    return start_batches(emails, back_up, f"{folder}/checkpoints/backup", interval)
 
 
 def start_mailbox_upserts(listings: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
@@ -27,12 +32,16 @@ def start_mailbox_upserts(listings: DataFrame, folder: str, interval: str | None
 
     def upsert(batch: DataFrame) -> None:
         archive = Store(batch.sparkSession, folder)
-        upsert_mailboxes(archive, batch)
+        archive.append(MAILBOXES, mailbox_histories(batch))
         archive.commit()
 
     return start_batches(listings, upsert, f"{folder}/checkpoints/mailboxes", interval)
 
 
-def start_indexing(emails: DataFrame, blobs: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
-    """Index each of the emails, one row each, as soon as its message arrives in the stream ``blobs``."""
-    return start_batches(blobs, lambda batch: index_mail(emails, batch, folder), f"{folder}/checkpoints/index", interval)
+def start_indexing(blobs: DataFrame, emails: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
+    """Index each of the emails, one row each, as soon as its message arrives in the stream of blobs."""
+
+    def index(batch: DataFrame) -> None:
+        index_mail(having_blob(emails, batch), batch, folder)
+
+    return start_batches(blobs, index, f"{folder}/checkpoints/index", interval)

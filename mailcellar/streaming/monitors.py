@@ -20,7 +20,9 @@ def _sum_volumes(volumes: DataFrame) -> DataFrame:
 
 
 def _download_statuses(sightings: DataFrame) -> DataFrame:
-    earliest = sightings.groupBy(*BLOB_KEY).agg(*(F.min(name).alias(name) for name in ("first_named_at", "blob_landed_at")))
+    earliest = sightings.groupBy(*BLOB_KEY).agg(
+        F.min("first_named_at").alias("first_named_at"), F.min("blob_landed_at").alias("blob_landed_at")
+    )
     status = (
         F.when(F.isnull("blob_landed_at"), "missing")
         .when(F.isnull("first_named_at"), "orphan")
@@ -30,7 +32,11 @@ def _download_statuses(sightings: DataFrame) -> DataFrame:
     return earliest.withColumn("status", status)
 
 
-ARRIVALS = Table("arrivals", "account_id bigint, id string, received_at timestamp, landed_at timestamp", order=EMAIL_KEY)
+ARRIVALS = Table(
+    "arrivals",
+    "account_id bigint, id string, received_at timestamp, landed_at timestamp",
+    order=EMAIL_KEY,
+)
 DAILY_VOLUME = Table(
     "daily_volume",
     "account_id bigint, received_date string, n_emails bigint, n_late bigint, max_delay_seconds bigint",
@@ -51,7 +57,7 @@ def start_volume_monitor(emails: DataFrame, folder: str, interval: str | None =
 
     def count(batch: DataFrame) -> None:
         store = Store(batch.sparkSession, folder)
-        unseen = first_versions(batch).join(store.read(ARRIVALS), list(EMAIL_KEY), "left_anti")
+        unseen = first_versions(batch).join(store.read(ARRIVALS), EMAIL_KEY, "left_anti")
         volumes = store.append(ARRIVALS, unseen).select(
             "account_id",
             F.coalesce(utc_date("received_at"), F.lit("unknown")).alias("received_date"),

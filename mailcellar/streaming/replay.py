@@ -4,34 +4,36 @@ from collections.abc import Callable, Sequence
 from functools import partial
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from mailcellar.jobs.parallel import run_together
+from mailcellar.parallel import run_together
 from mailcellar.sources.scratch import work_folder
 from mailcellar.streaming.feeds import MAX_FILES_PER_BATCH, read_feed
 
+MIN_DELIVERIES = 3
 
-def in_order_of(rows: DataFrame, column: str, n_deliveries: int = 3) -> list[DataFrame]:
-    """Cut a table into deliveries of about equal size that follow a number or time which is never null."""
-    position = F.col(column).cast("bigint")
-    shares = [part / n_deliveries for part in range(1, n_deliveries)]
-    cuts = rows.agg(F.percentile_approx(position, shares, 100)).first()[0] or [0] * len(shares)
-    reached = [F.lit(True), *(position >= cut for cut in cuts), F.lit(False)]
-    return [rows.where(started & ~ended) for started, ended in pairwise(reached)]
 
-
-def replay(start: Callable[..., StreamingQuery], *tables: Sequence[DataFrame]) -> None:
-    """Land the tables' deliveries one after the other, each table in a feed of its own.
+def replay(tables: Sequence[DataFrame], order: str, start: Callable[..., StreamingQuery]) -> None:
+    """Land the tables, each in a feed of its own, in deliveries that follow a number or time which is never null.
 
     ``start`` gets one stream per table. The job drains the feeds and stops after each delivery, and resumes from
     its checkpoint for the next. A delivery has no more files than a batch may, so batches keep their order.
     """
-    spark = tables[0][0].sparkSession
+    spark = tables[0].sparkSession
     folders = [work_folder(spark, "feed") for _ in tables]
-    for deliveries in zip(*tables, strict=True):
-        start(*run_together(spark, *(partial(_deliver, *pair) for pair in zip(deliveries, folders)))).awaitTermination()
+    n_deliveries = max(MIN_DELIVERIES, *(len(table.inputFiles()) // MAX_FILES_PER_BATCH for table in tables))
+    for is_due in _equal_stretches(tables[0], order, n_deliveries):
+        deliveries = (partial(_deliver, table.where(is_due), folder) for table, folder in zip(tables, folders))
+        start(*run_together(spark, *deliveries)).awaitTermination()
+
+
+def _equal_stretches(rows: DataFrame, order: str, count: int) -> list[Column]:
+    shares = [part / count for part in range(1, count)]
+    cuts = rows.agg(F.percentile_approx(order, shares, 10 * count)).first()[0] or []
+    reached = [F.lit(True), *(F.col(order) >= cut for cut in cuts), F.lit(False)]
+    return [started & ~ended for started, ended in pairwise(reached)]
 
 
 def _deliver(rows: DataFrame, folder: str) -> DataFrame:

@@ -31,6 +31,9 @@ ACCOUNTS = [
 ]
 
 TEAM = address("Team@Lists.example", "Team")
+OPS_TEAM = address("ops.team@lists.example", "Ops Team")
+SPLIT_TEAM = [address("team@lists"), address("example")]
+TWO_ATS = address("a@b@C.example", "")
 BILLING = address(" Billing@Shop.example ", "Billing Support")
 
 DELIVERED_TWICE = email(
@@ -42,15 +45,15 @@ EMAILS = [
     DELIVERED_TWICE,
     email("a", subject="changed", mailbox_ids={"own": True, "in": False}, keywords={"$seen": True}, landed_at=MAY),
     email("A", blob_id="Ba", subject=None, mailbox_ids=None, message_id=["m1"], keywords={"$junk": True}),
-    email("_b", subject="Refund: flight, hotel, Zebra, Été", cc_addrs=[None, address("team@lists"), address("example")]),
-    email("../up", subject="overdue", from_addrs=[address("a@b@C.example", ""), BILLING], to_addrs=[address(None, "X")]),
+    email("_b", subject="Refund: flight, hotel, Zebra, Été", cc_addrs=[None, *SPLIT_TEAM]),
+    email("../up", subject="overdue", from_addrs=[TWO_ATS, BILLING], to_addrs=[address(None, "X")]),
     email("line\n", subject="overdue hotel", mailbox_ids={"../x": True, "": True, "own": None}),
     email(LONGEST_ID, blob_id=LONGEST_ID, subject="overdue", mailbox_ids={"own": True, "deep": True, "loop1": True}),
     email(LONGEST_ID + "L", blob_id="Ba", subject="overdue voucher", keywords={"$notjunk": True, "$junk": False}),
     email(None, subject="no id"),
     email("", blob_id=None),
     email("late_key", blob_id=""),
-    email("late_key", None, landed_at=MAY, message_id=[None, "m9"], cc_addrs=[address("ops.team@lists.example", "Ops Team")]),
+    email("late_key", None, landed_at=MAY, message_id=[None, "m9"], cc_addrs=[OPS_TEAM]),
     email("undated_first", None),
     email("undated_first", MAY, landed_at=MAY),
     email("ancient", at("1969-12-31 23:59:59"), to_addrs=[address("billing@shop.example", "Billing")]),
@@ -58,7 +61,7 @@ EMAILS = [
     email("in_overlap", JANUARY - SECOND, landed_at=APRIL, blob_id="Ba", mailbox_ids={}),
     email("past_overlap", JANUARY - 2 * SECOND, landed_at=APRIL),
     email("slow_blob", landed_at=JANUARY + timedelta(seconds=3600, microseconds=999_999), subject="Project update"),
-    email("unread", MAY, landed_at=MAY - timedelta(microseconds=1), subject="invoice", mailbox_ids={"in": True, "in2": True}),
+    email("unread", MAY, landed_at=MAY - SECOND / 10**6, subject="invoice", mailbox_ids={"in": True, "in2": True}),
     email("june", at("2024-06-01"), landed_at=MAY, subject="payment due contract", mailbox_ids={"own": True}),
     email("a", account_id=2, subject="invoice deadline", message_id=["m1"], from_addrs=[address("  ")]),
     email("no_blob", account_id=2, blob_id="B_b"),
@@ -117,12 +120,14 @@ MAILBOXES = [
 ]
 
 OLD = {"id": "old", "blobId": "Bold", "mailboxIds": {"in": True, "x": False}, "receivedAt": "2023-06-01T02:00:00+02:00"}
+GAPS_AND_EXTRAS = {"from": [{"email": "a@b.example"}, None], "messageId": [None, "é"], "size": 3}
+NO_SUCH_DAY = "2024-02-30T00:00:00Z"
 
 STORED_OBJECTS = [
-    stored("/emails/old/old.json", {**OLD, "from": [{"email": "a@b.example"}, None], "messageId": [None, "é"], "size": 3}),
+    stored("/emails/old/old.json", OLD | GAPS_AND_EXTRAS),
     stored("/emails/zzz/copy.json", {**OLD, "subject": "a later copy"}),
     stored("/emails/_a/_a.json", {**OLD, "id": "a", "blobId": "Ba", "receivedAt": "2023-06-01t00:00:00.000z"}),
-    stored("/emails/../...json", {**OLD, "id": "dots", "receivedAt": "2024-02-30T00:00:00Z", "mailboxIds": {"y": True}}),
+    stored("/emails/../...json", {**OLD, "id": "dots", "receivedAt": NO_SUCH_DAY, "mailboxIds": {"y": True}}),
     stored(f"/emails/n/{'n' * 300}.json", {**OLD, "id": "_b", "blobId": "nowhere", "receivedAt": "2024-01-01"}),
     stored("/emails/k/keyless.json", {"id": "k", "blobId": "", "subject": "kept"}),
     stored("/emails/k/empty.json", {}),
@@ -151,19 +156,18 @@ STORED_OBJECTS = [
     stored("/blobs/Ba/Ba", b"of an account with a negative id", account_id=-5),
 ]
 
-SEARCHES = [
-    *("invoice", "  Invoice  invoice payment ", "+invoice -receipt", "+?! invoice", "!!!", "-invoice", "", " "),
-    *('"the the"', '"the the"~1', '"the the the"~2', '"due payment"~2', '"payment is due"~3', '"project up"*', '"up"*'),
-    *('"the pay"*', '"the paymen"*', '"zebra é"*', f'"payment {"z" * 40} due"', '""', '"open', '"a"b', '"a"~10'),
-    *("subject:invoice^2 hello^0.5 the^0", "to_email:team@lists.example", "cc_email:team@lists.example", "id:A", "bcc:a"),
-    *("sender:a", "Subject:a", "-nope:a", "subject:", "a^", "a^1.", "+-a", "a\tb", "AND", "ANDY TO and", "+AND", "a:b:c"),
-    *("*", "* -invoice", "invoice AND payment", "(refund OR receipt) AND NOT subject:overdue", "subject:[h TO invoice}"),
-    *("subject:{hotel TO *]", "subject: IN [Refund voucher]^3", "subject:(invoice hotel)^2 +(the OR meeting)", "[a TO b]"),
-    *("İSTANBUL οδος", "(a", "a)", "a AND", "()"),
-]
+SEARCHES = f"""
+invoice|  Invoice  invoice payment |+invoice -receipt|+?! invoice|!!!|-invoice|| |İSTANBUL οδος
+"the the"|"the the"~1|"the the the"~2|"due payment"~2|"payment is due"~3|"payment {"z" * 40} due"
+"project up"*|"up"*|"the pay"*|"the paymen"*|"zebra é"*|""|"open|"a"b|"a"~10
+subject:invoice^2 hello^0.5 the^0|to_email:team@lists.example|cc_email:team@lists.example|id:A|bcc:a
+sender:a|Subject:a|-nope:a|subject:|a^|a^1.|+-a|a\tb|AND|ANDY TO and|+AND|a:b:c
+*|* -invoice|invoice AND payment|(refund OR receipt) AND NOT subject:overdue|subject:(invoice hotel)^2 +(the OR meeting)
+subject:[h TO invoice}}|subject:{{hotel TO *]|subject: IN [Refund voucher]^3|[a TO b]|(a|a)|a AND|()
+"""
 
 SEARCH_REQUESTS = [
-    *map(search_request, SEARCHES),
+    *(search_request(text) for line in SEARCHES.strip().split("\n") for text in line.split("|")),
     search_request("invoice", result_limit=1, result_fields=["blob_id"]),
     search_request("invoice", result_limit=2**31 - 1, result_fields=[]),
     search_request("invoice the", asked_at=JANUARY, result_limit=3, result_fields=["subject", "id", "id"]),

@@ -14,6 +14,8 @@ from mailcellar.plans.indexing import archived_mail
 from tests import brute_force
 from tests.compare import assert_rows, rows
 
+REPLY_HEADERS = ("in-reply-to", "references")
+
 
 def components(edges):
     neighbours, found = defaultdict(set), []
@@ -34,7 +36,7 @@ def threads(mail):
     edges = []
     for key, record in mail.emails.items():
         message = brute_force.parsed(mail.blobs.get((key[0], record["blob_id"]), b""))
-        headers = [str(value) for name, value in (message or {}).items() if name.lower() in ("in-reply-to", "references")]
+        headers = [str(value) for name, value in (message or {}).items() if name.lower() in REPLY_HEADERS]
         tags = [*(record["message_id"] or []), *(tag for text in headers for tag in re.findall("<([^>]*)>", text))]
         edges += [(key, key), *((key, (key[0], "tag", tag)) for tag in tags if tag)]
     for component in components(edges):
@@ -94,7 +96,7 @@ def test_deep_folders_and_long_loops(spark):
     chain = [(1, f"d{n}", f"d{n - 1}" if n else None, str(n)) for n in range(150)]
     loop = [(2, f"l{n}", f"l{(n + 1) % 37}", "x") for n in range(37)]
     below_loop = [(2, f"b{n}", f"b{n - 1}" if n else "l5", "x") for n in range(20)]
-    folders = spark.createDataFrame(chain + loop + below_loop, "account_id bigint, id string, parent_id string, name string")
+    folders = spark.createDataFrame(chain + loop + below_loop, ["account_id", "id", "parent_id", "name"])
     assert_rows(
         folder_paths(folders),
         [

@@ -61,11 +61,11 @@ def test_postings(spark, data_dir, mail):
 
 
 def test_term_statistics(spark, data_dir, mail):
-    expected = [
-        (account_id, field, term, own.df[field][term], total, n_docs, own.n_tokens[field] / n_docs, own.idf(field, term))
-        for account_id, own, field, term, total in vocabulary(mail)
-        for n_docs in [len(own.documents)]
-    ]
+    expected = []
+    for account_id, own, field, term, total in vocabulary(mail):
+        n_docs, df = len(own.documents), own.df[field][term]
+        avg_len = own.n_tokens[field] / n_docs
+        expected.append((account_id, field, term, df, total, n_docs, avg_len, own.idf(field, term)))
     assert_rows(indexing.index_statistics(spark, data_dir), expected)
 
 

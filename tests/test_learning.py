@@ -9,6 +9,7 @@ from statistics import mean
 import pytest
 
 from mailcellar.learning import junk
+from mailcellar.learning.features import featurize
 from mailcellar.learning.topics import find_topics
 from mailcellar.plans import models
 from mailcellar.plans.indexing import archived_mail
@@ -80,7 +81,7 @@ def test_saved_junk_model_scores_later_mail_without_seeing_its_marks(spark, tmp_
         emails=[email(key, blob_id="good" if key == "b" else "bad", keywords={marks[key]: True}) for key in marks],
         blobs=[blob("bad", "claim your prize"), blob("good", "see you at lunch")],
     )
-    docs = documents(*archived_mail(spark, folder))
+    docs = featurize(documents(*archived_mail(spark, folder)).withColumn("label", junk.junk_label()), "label")
     junk.learn_junk(docs.where("id < 'c'")).write.parquet(str(tmp_path / "model"))
 
     scored = records(junk.score_junk(docs.where("id >= 'c'"), spark.read.parquet(str(tmp_path / "model"))))
@@ -106,7 +107,8 @@ def test_suggestions_beat_the_commonest_folder(spark, sample_dir, sample):
 
 
 def test_suggestions_follow_the_text_and_not_where_the_mail_was_filed(spark, tmp_path):
-    training = [email(f"t{n}", blob_id=name, mailbox_ids={name: True}) for n, name in enumerate(["trips", "bills", "trips"])]
+    filed = ["trips", "bills", "trips"]
+    training = [email(f"t{n}", blob_id=name, mailbox_ids={name: True}) for n, name in enumerate(filed)]
     later = [email(name, MAY, blob_id=name, mailbox_ids={"other": True}) for name in ("bills", "trips", "news")]
     folder = write_landing(
         tmp_path,
@@ -122,7 +124,7 @@ def test_learned_ranking_orders_the_candidates(spark, data_dir, mail):
     ranked = rankings(models.learn_search_ranking(spark, data_dir))
     for request, terms, _ in held_out_searches(mail):
         docs = mail.account(request["account_id"]).documents
-        found = {doc.key for doc in docs for field in ("subject", "body", "from_name") if terms & set(doc.counts[field])}
+        found = {doc.key for doc in docs for name in ("subject", "body", "from_name") if terms & {*doc.counts[name]}}
         hits = ranked.pop(request["request_id"], [])
         assert [rank for rank, _, _ in hits] == list(range(1, min(len(found), 10) + 1))
         assert len({key for _, key, _ in hits} & found) == len(hits)
@@ -164,7 +166,8 @@ def test_topics_are_cohesive(spark, sample_dir, sample):
 
 def test_topics_of_equal_and_of_empty_vectors(spark):
     bodies = ["hi ski snow", "hi hi snow snow ski ski", "hi tax form", "HI", "hi tax form"]
-    docs = spark.createDataFrame([(1, str(n), "", text) for n, text in enumerate(bodies)], ["account_id", "id", "subject", "body"])
+    numbered = [(1, str(n), "", text) for n, text in enumerate(bodies)]
+    docs = spark.createDataFrame(numbered, ["account_id", "id", "subject", "body"])
 
     found = find_topics(docs, n_topics=2)
 

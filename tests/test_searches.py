@@ -68,7 +68,7 @@ def test_any_counts_the_terms_held(spark, data_dir, mail):
 
 def test_named_fields(spark, data_dir, mail):
     words = {"from_name": "support", "cc_name": "team", "subject": "refund"}
-    expected = [(field, *key, score) for field in words for key, score in mail.scores(Text(words[field], field)).items()]
+    expected = [(name, *key, score) for name in words for key, score in mail.scores(Text(words[name], name)).items()]
     assert_rows(searches.search_field(spark, data_dir), expected)
 
 
