@@ -1,5 +1,7 @@
 """The command line: ``python -m mailcellar <command>``, or ``spark-submit mailcellar/__main__.py <command>``."""
 
+import inspect
+import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
@@ -8,27 +10,32 @@ from pyspark.sql import DataFrame, SparkSession
 from mailcellar.jobs import archive as tables
 from mailcellar.jobs import export
 from mailcellar.jobs.backup import backfill, run_backup
-from mailcellar.jobs.compaction import compact
-from mailcellar.jobs.takeover import import_objects
+from mailcellar.jobs.compaction import ALL_TABLES, compact
+from mailcellar.jobs.takeover import import_objects, restart_stalled_accounts
 from mailcellar.operators.audit import archive_problems
 from mailcellar.operators.paging import EMAIL_ORDER, MAX_PAGE_SIZE, one_page
 from mailcellar.operators.usage import object_archive_status
-from mailcellar.schemas import BLOB_KEY
+from mailcellar.plans import ready_made_jobs
+from mailcellar.schemas import BLOB_KEY, EMAILS
 from mailcellar.search.index import open_index
-from mailcellar.search.query import QueryError
+from mailcellar.search.requests import answer_requests, check_nested_requests
 from mailcellar.search.searcher import DEFAULT_LIMIT, DEFAULT_RESULT_FIELDS, search
 from mailcellar.session import create_session
 from mailcellar.sources.files import read_files
 from mailcellar.sources.landing import Landing
 from mailcellar.sources.objects import Inventory
-from mailcellar.sources.scratch import work_folder
+from mailcellar.sources.scratch import save, work_folder
 from mailcellar.sources.store import Store
+from mailcellar.streaming.archiving import start_backup
+from mailcellar.streaming.feeds import read_feed
 
 _SHOWN_ROWS = 200
 
 _FOLDERS = {
     "source": "the folder of landed tables",
+    "feed": "the folder into which Parquet files of email records keep arriving",
     "archive": "the archive's folder",
+    "answers": "the folder for the tables of statuses and results",
     "objects": "the folder of an object archive, with one root per account",
     "output": "the folder for the files, with one folder per account",
 }
@@ -37,9 +44,11 @@ _FOLDERS = {
 def main(arguments: Sequence[str] | None = None) -> None:
     parser = _parser()
     options = parser.parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     try:
         report = options.run(SparkSession.getActiveSession() or create_session(), options)
-    except (QueryError, FileNotFoundError, FileExistsError) as error:
+    except (ValueError, FileNotFoundError, FileExistsError) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
     if options.report:
         report.write.parquet(options.report)
@@ -49,9 +58,18 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _backup(spark: SparkSession, options: Namespace) -> DataFrame:
     """Back up the mail that is new since the last run."""
+    if options.restart_stalled:
+        restart_stalled_accounts(Store.existing(spark, options.archive))
     return _last_run(run_backup(Landing(spark, options.source).mail, options.archive))
 
 
+def _follow(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Back up a feed of email records as a stream, resuming where it last stopped."""
+    feed = read_feed(spark, options.feed, EMAILS)
+    start_backup(feed, Landing(spark, options.source), options.archive, options.every).awaitTermination()
+    return tables.account_totals(Store(spark, options.archive)).orderBy("account_id")
+
+
 def _backfill(spark: SparkSession, options: Namespace) -> DataFrame:
     """Add the mail that landed too late for any backup to fetch."""
     return _last_run(backfill(Landing(spark, options.source).mail, options.archive))
@@ -71,6 +89,14 @@ def _search(spark: SparkSession, options: Namespace) -> DataFrame:
     return search(scope, options.query, options.limit, options.fields).orderBy("account_id", "rank")
 
 
+def _answer(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Answer the landed table of search requests from an archive's index."""
+    landing, index = Landing(spark, options.source), open_index(spark, options.archive)
+    checked = save(check_nested_requests(landing.search_requests, landing.accounts), f"{options.answers}/statuses")
+    save(answer_requests(index, checked), f"{options.answers}/results")
+    return checked.groupBy("status").count().orderBy("status")
+
+
 def _list(spark: SparkSession, options: Namespace) -> DataFrame:
     """Show a page of an account's mail, oldest first."""
     emails = Store.existing(spark, options.archive).read(tables.EMAILS)
@@ -115,6 +141,29 @@ def _compact(spark: SparkSession, options: Namespace) -> DataFrame:
     return tables.account_totals(compact(spark, options.archive, options.after)).orderBy("account_id")
 
 
+def _unused(spark: SparkSession, options: Namespace) -> DataFrame:
+    """List the folders of an archive that can be deleted once no reader of an older version is running."""
+    archive = Store.existing(spark, options.archive)
+    folders = [(table.name, folder) for table in ALL_TABLES for folder in archive.unused_batches(table)]
+    return spark.createDataFrame(folders, "table string, folder string")
+
+
+def _jobs(spark: SparkSession, _options: Namespace) -> DataFrame:
+    """List the ready-made jobs."""
+    purposes = [(name, inspect.getdoc(job).splitlines()[0]) for name, job in ready_made_jobs().items()]
+    return spark.createDataFrame(purposes, "job string, purpose string")
+
+
+def _run(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Run a ready-made job over the landed tables."""
+    job = ready_made_jobs()[options.job]
+    if options.output is None:
+        return job(spark, options.source)
+    if "output_dir" not in inspect.signature(job).parameters:
+        raise ValueError(f"{options.job} writes nothing by itself; use --report to keep its result")
+    return job(spark, options.source, output_dir=options.output)
+
+
 def _last_run(archive: Store) -> DataFrame:
     return archive.read(tables.RUN_LOG).where(f"run_no = {archive.version}").orderBy("account_id")
 
@@ -136,7 +185,10 @@ def _parser() -> ArgumentParser:
         own.add_argument("--report", help="write the whole result to this new Parquet folder in place of showing it")
         return own
 
-    command("backup", _backup, "source", "archive")
+    backup = command("backup", _backup, "source", "archive")
+    backup.add_argument("--restart-stalled", action="store_true", help="start accounts with unreadable marks in 1970")
+    following = command("follow", _follow, "feed", "source", "archive")
+    following.add_argument("--every", help='keep running, with a batch at this interval, such as "5 minutes"')
     command("backfill", _backfill, "source", "archive")
     status = command("status", _status, "archive")
 
@@ -145,6 +197,7 @@ def _parser() -> ArgumentParser:
     searching.add_argument("--account", type=int, help="search this account only")
     searching.add_argument("--limit", type=int, default=DEFAULT_LIMIT, help="hits per account")
     searching.add_argument("--fields", nargs="+", default=DEFAULT_RESULT_FIELDS, help="any of id, blob_id and subject")
+    command("answer", _answer, "source", "archive", "answers")
 
     listing = command("list", _list, "archive")
     listing.add_argument("--account", type=int, required=True)
@@ -163,4 +216,11 @@ def _parser() -> ArgumentParser:
     command("verify", _verify, "objects", "source")
     compacting = command("compact", _compact, "archive")
     compacting.add_argument("--after", type=int, default=0, help="merge only the batches written after this version")
+    command("unused", _unused, "archive")
+
+    command("jobs", _jobs)
+    running = command("run", _run)
+    running.add_argument("job", choices=ready_made_jobs(), metavar="job", help="a name that the jobs command lists")
+    running.add_argument("source", help=_FOLDERS["source"])
+    running.add_argument("--output", help="a new folder for the tables, files or model that the job writes")
     return parser

@@ -11,6 +11,7 @@ from collections.abc import Iterator
 from email.message import Message
 from typing import NamedTuple
 
+_STARTS_AS_MAIL = re.compile(rb"[!-9;-~]+:|\r?\n")
 _HEAD = re.compile(rb"(?:[!-9;-~]+:.*(?:\n[ \t].*)*(?:\n|\Z))*(?:\r?\n)?")
 _CONTENT_HEADER = re.compile(rb"\ncontent-(type|disposition|transfer-encoding):(.*(?:\n[ \t].*)*)", re.IGNORECASE)
 _REPLY_HEADER = re.compile(rb"\n(?:in-reply-to|references):(.*(?:\n[ \t].*)*)", re.IGNORECASE)
@@ -66,7 +67,7 @@ class Part(NamedTuple):
 
 def leaf_parts(message: bytes) -> Iterator[Part]:
     """The leaf parts in order of appearance. Enclosed messages are neither listed nor opened."""
-    pending = [message] if _HEAD.match(message, 0, 1000).end() else []
+    pending = [message] if _STARTS_AS_MAIL.match(message) else []
     while pending:
         part = _read_part(pending.pop())
         if part.media_type.startswith("multipart/"):

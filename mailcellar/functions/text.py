@@ -12,17 +12,15 @@ from pyspark.sql import functions as F
 MAX_TERM_BYTES = 39
 SUBJECT_AND_BODY = "concat_ws(' ', subject, body)"
 
-_RUN = r"[\p{L}\p{N}]+"
+_RUN = r"[\p{L}\p{N}]++"
 _PYTHON_RUN = re.compile(r"[^\W_]+")
+_TOO_LONG_RUN = "x" * (MAX_TERM_BYTES + 1)
 
 
 def terms(text: str) -> Column:
-    return F.expr(_terms(text))
-
-
-def terms_of_values(values: str) -> Column:
-    """The terms of an array of texts, with a gap after each so that no phrase spans two of them."""
-    return F.expr(f"flatten(transform({values}, value -> concat({_terms('value')}, array(NULL))))")
+    """The lower-case terms of a text by position, with nulls for the gaps."""
+    runs = f"regexp_extract_all({text}, r'{_RUN}', 0)"
+    return F.expr(f"transform({runs}, run -> if(octet_length(run) <= {MAX_TERM_BYTES}, lower(run), NULL))")
 
 
 def kept_terms(text: str) -> Column:
@@ -30,11 +28,11 @@ def kept_terms(text: str) -> Column:
     return F.array_compact(terms(text))
 
 
+def as_one_text(values: str) -> str:
+    """SQL that joins an array of texts with a gap between each two, so that no phrase spans them."""
+    return f"ifnull(array_join({values}, ' {_TOO_LONG_RUN} ', ''), '')"
+
+
 def query_terms(text: str) -> tuple[str | None, ...]:
     """What ``terms`` gives, for a text that is at hand while a plan is built."""
     return tuple(run.lower() if len(run.encode()) <= MAX_TERM_BYTES else None for run in _PYTHON_RUN.findall(text))
-
-
-def _terms(text: str) -> str:
-    runs = f"regexp_extract_all({text}, r'{_RUN}', 0)"
-    return f"transform({runs}, run -> if(octet_length(run) <= {MAX_TERM_BYTES}, lower(run), NULL))"

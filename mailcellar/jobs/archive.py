@@ -10,8 +10,9 @@ from mailcellar import schemas
 from mailcellar.functions.records import size_bytes
 from mailcellar.operators.audit import rejected_records
 from mailcellar.operators.messages import named_blobs
-from mailcellar.operators.partitioning import lookup
 from mailcellar.operators.progress import latest_marks
+from mailcellar.operators.scans import absent_from
+from mailcellar.operators.skew import lookup
 from mailcellar.operators.totals import stack, sums
 from mailcellar.operators.usage import latest_email
 from mailcellar.operators.versions import first_versions, mailbox_histories, merge_mailbox_histories
@@ -66,13 +67,13 @@ ARCHIVE_TABLES = (
 
 def add_emails(archive: Store, records: DataFrame) -> DataFrame:
     """Archive the first version of each email that is not archived yet. Returns those emails."""
-    unseen = first_versions(records).join(archive.read(EMAILS), EMAIL_KEY, "left_anti")
+    unseen = absent_from(archive.read(EMAILS), first_versions(records), EMAIL_KEY)
     return archive.append(EMAILS, with_run_no(archive, unseen))
 
 
 def add_blobs(archive: Store, offered: DataFrame, emails: DataFrame) -> DataFrame:
     """Store the offered blobs that the emails name and the archive lacks. Returns those blobs."""
-    lacking = emails.select(*BLOB_KEY).distinct().join(archive.read(BLOBS), BLOB_KEY, "left_anti")
+    lacking = absent_from(archive.read(BLOBS), emails.select(*BLOB_KEY).distinct(), BLOB_KEY)
     return archive.append(BLOBS, with_run_no(archive, named_blobs(offered, lacking).select("*", size_bytes())))
 
 

@@ -10,8 +10,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from mailcellar.jobs import archive as tables
-from mailcellar.operators.partitioning import lookup, skip_other_files
+from mailcellar.operators.messages import narrow_blobs
 from mailcellar.operators.progress import OVERLAP, behind_cursor, from_cursor, marks_reached
+from mailcellar.operators.scans import narrow
+from mailcellar.operators.skew import lookup
 from mailcellar.operators.totals import stack
 from mailcellar.operators.versions import first_versions
 from mailcellar.parallel import run_together
@@ -89,30 +91,33 @@ def _write_mail(archive: Store, source: MailSource) -> Additions:
     new_blobs = tables.add_blobs(archive, source.blobs, waiting)
 
     unindexed = archive.read(tables.UNINDEXED_ACCOUNTS)
-    enabled = unindexed.limit(0) if source.accounts is None else source.accounts.where("search_enabled")
-    enabled = enabled.select("account_id")
-    waiting = _with_index_backlog(archive, waiting, just_enabled=unindexed.intersect(enabled))
-    stored_blobs = skip_other_files(archive.read(tables.BLOBS), waiting, BLOB_KEY)
-
-    def index() -> DataFrame:
-        if source.accounts is None:
-            return archive.read(STORED_DOCUMENTS).limit(0)
-        return add_documents(archive, lookup(waiting, enabled, ACCOUNT_KEY, "left_semi"), stored_blobs)
-
-    still_missing = lookup(waiting, stored_blobs, BLOB_KEY, "left_anti")
-    still_unindexed = unindexed.union(waiting.select("account_id")).distinct().subtract(enabled)
+    enabled = None if source.accounts is None else source.accounts.where("search_enabled").select("account_id")
     new_documents, *_ = run_together(
         archive.spark,
-        index,
-        lambda: archive.replace(tables.MISSING_BLOBS, still_missing),
-        lambda: archive.replace(tables.UNINDEXED_ACCOUNTS, still_unindexed),
+        lambda: _index(archive, waiting, unindexed, enabled),
+        lambda: _note_missing_blobs(archive, waiting),
+        lambda: _note_unindexed_accounts(archive, waiting, unindexed, enabled),
     )
     return Additions(new_emails, new_blobs, new_documents)
 
 
-def _with_index_backlog(archive: Store, waiting: DataFrame, just_enabled: DataFrame) -> DataFrame:
-    """For accounts that have turned search on, all mail that is not indexed yet counts as waiting."""
-    if just_enabled.isEmpty():
-        return waiting
-    backlog = not_indexed(archive, lookup(archive.read(tables.EMAILS), just_enabled, ACCOUNT_KEY, "left_semi"))
-    return materialize(lookup(waiting, just_enabled, ACCOUNT_KEY, "left_anti").unionByName(backlog))
+def _index(archive: Store, waiting: DataFrame, unindexed: DataFrame, enabled: DataFrame | None) -> DataFrame:
+    """Index the waiting mail of accounts with search, and all older mail of those that have just turned it on."""
+    if enabled is None:
+        return archive.read(STORED_DOCUMENTS).limit(0)
+    due = lookup(waiting, enabled, ACCOUNT_KEY, "left_semi")
+    just_enabled = unindexed.join(enabled, ACCOUNT_KEY, "left_semi")
+    if not just_enabled.isEmpty():
+        backlog = not_indexed(archive, lookup(archive.read(tables.EMAILS), just_enabled, ACCOUNT_KEY, "left_semi"))
+        due = materialize(lookup(due, just_enabled, ACCOUNT_KEY, "left_anti").unionByName(backlog))
+    return add_documents(archive, due, narrow_blobs(archive.read(tables.BLOBS), due))
+
+
+def _note_missing_blobs(archive: Store, waiting: DataFrame) -> None:
+    stored = narrow(archive.read(tables.BLOBS), waiting, BLOB_KEY)
+    archive.replace(tables.MISSING_BLOBS, lookup(waiting, stored, BLOB_KEY, "left_anti"))
+
+
+def _note_unindexed_accounts(archive: Store, waiting: DataFrame, before: DataFrame, enabled: DataFrame | None) -> None:
+    accounts = before.union(waiting.select("account_id")).distinct()
+    archive.replace(tables.UNINDEXED_ACCOUNTS, accounts if enabled is None else accounts.subtract(enabled))

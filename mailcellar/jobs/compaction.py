@@ -1,5 +1,6 @@
 """Merging the batches that many runs leave behind."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,19 +11,21 @@ from mailcellar.parallel import run_together
 from mailcellar.search.index import INDEX_TABLES, POSTINGS
 from mailcellar.sources.store import Store, Table
 
+ALL_TABLES = (*ARCHIVE_TABLES, *INDEX_TABLES)
+
 # Postings are also sorted across files, which leaves each term in few of them. The further columns divide a term
 # that is too common for one file.
 _CLUSTERING = {POSTINGS: ("term", "account_id", "id")}
 
 
-def compact(spark: SparkSession, folder: str, after: int = 0) -> Store:
-    """Rewrite each table of an archive or index as one batch, and switch over once all have been checked.
+def compact(spark: SparkSession, folder: str, after: int = 0, tables: Sequence[Table] = ALL_TABLES) -> Store:
+    """Rewrite each of a store's tables as one batch, and switch over once all have been checked.
 
     Give the version of the last compaction as ``after`` to leave what that merged alone. Small files are packed
     together without a shuffle. The old batches stay in storage for readers that still use them.
     """
     store = Store.existing(spark, folder)
-    scattered = [table for table in (*ARCHIVE_TABLES, *INDEX_TABLES) if len(store.batches(table, after)) > 1]
+    scattered = [table for table in tables if len(store.batches(table, after)) > 1]
     if scattered:
         run_together(spark, *(partial(_rewrite, store, table, after) for table in scattered))
         store.commit()

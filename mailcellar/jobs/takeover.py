@@ -9,7 +9,7 @@ from mailcellar.functions.records import size_bytes
 from mailcellar.functions.times import EPOCH
 from mailcellar.jobs import archive as tables
 from mailcellar.jobs.backup import run_backup
-from mailcellar.operators.partitioning import lookup
+from mailcellar.operators.skew import lookup
 from mailcellar.parallel import run_together
 from mailcellar.schemas import BLOB_KEY
 from mailcellar.sources.landing import MailSource

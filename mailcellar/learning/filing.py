@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailcellar.functions.records import members
-from mailcellar.operators.partitioning import lookup
+from mailcellar.operators.skew import lookup
 from mailcellar.schemas import EMAIL_KEY
 from mailcellar.sources.scratch import materialize
 

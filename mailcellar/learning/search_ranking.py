@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from mailcellar.functions.scoring import bm25_sql
 from mailcellar.functions.text import kept_terms
-from mailcellar.operators.partitioning import lookup
 from mailcellar.operators.ranking import top_per_group
+from mailcellar.operators.skew import lookup
 from mailcellar.schemas import EMAIL_KEY
 from mailcellar.search.corpus import Index
 from mailcellar.search.index import TERM_KEY, term_counts, with_ranking_inputs

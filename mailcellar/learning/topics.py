@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailcellar.functions.text import SUBJECT_AND_BODY, kept_terms
-from mailcellar.operators.partitioning import lookup
 from mailcellar.operators.ranking import top_per_group
+from mailcellar.operators.skew import lookup
 from mailcellar.operators.totals import stack
 from mailcellar.schemas import EMAIL_KEY
 from mailcellar.sources.scratch import materialize

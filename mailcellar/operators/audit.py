@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from mailcellar.functions.records import content_digest, has_keyword, is_missing, is_safe_id, members
 from mailcellar.functions.times import EPOCH
-from mailcellar.operators.partitioning import lookup
+from mailcellar.operators.skew import lookup
 from mailcellar.operators.totals import stack, sums
 from mailcellar.operators.versions import is_accepted
 from mailcellar.schemas import BLOB_KEY, EMAIL_KEY, MAILBOX_KEY, OBJECT_KEY

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailcellar.operators.partitioning import MAX_GROUP_ROWS, lookup, split_by_group_size
+from mailcellar.operators.skew import MAX_GROUP_ROWS, lookup, split_by_group_size
 from mailcellar.sources.scratch import materialize
 
 _LABELS = "account_id bigint, node string, component string"

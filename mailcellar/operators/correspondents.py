@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailcellar.functions.records import distinct_addresses, normal_address
-from mailcellar.operators.partitioning import lookup
+from mailcellar.operators.skew import lookup
 from mailcellar.operators.totals import stack, sums
 from mailcellar.schemas import EMAIL_KEY
 from mailcellar.sources.scratch import materialize

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailcellar.operators.partitioning import lookup
 from mailcellar.operators.ranking import first_per_group
+from mailcellar.operators.skew import lookup
 from mailcellar.schemas import EMAIL_KEY
 
 

@@ -1,33 +1,69 @@
 """What raw messages hold: bodies, attachments and reply headers.
 
-Messages are parsed where they are read and repeats are dropped afterwards, so raw bytes never cross a shuffle.
+Messages are most of all bytes. They are parsed where they are read, and repeats are dropped afterwards, so only
+what a job needs of them crosses a shuffle, and only once.
 """
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailcellar.functions import mime
 from mailcellar.functions.per_row import per_row
 from mailcellar.functions.records import content_md5, size_bytes
-from mailcellar.operators.partitioning import lookup, skip_other_files, spread
+from mailcellar.operators.scans import is_small, narrow, skip_other_files, spread
+from mailcellar.operators.skew import lookup, salted_join, split_by_group_size
 from mailcellar.schemas import BLOB_KEY
 
-_ATTACHMENTS = "array<struct<media_type: string, file_name: string, size_bytes: bigint, content_md5: string>>"
-
+# A message that more emails share than this is copied to several tasks.
+MAX_EMAILS_PER_COPY = 10_000
 
-def parse_bodies(blobs: DataFrame) -> DataFrame:
-    """The ``body`` of every row, repeats included, for callers that shrink it further before ``once_per_blob``."""
-    return spread(blobs).select(*BLOB_KEY, per_row(mime.body_html, "string", "content").alias("body"))
+_ATTACHMENTS = "array<struct<media_type: string, file_name: string, size_bytes: bigint, content_md5: string>>"
 
 
 def once_per_blob(rows: DataFrame) -> DataFrame:
     return rows.dropDuplicates(BLOB_KEY)
 
 
+def narrow_blobs(blobs: DataFrame, naming: DataFrame) -> DataFrame:
+    """The blobs that rows of ``naming`` name, and as few others as can be managed without a shuffle."""
+    return narrow(skip_other_files(blobs, naming, BLOB_KEY), naming, BLOB_KEY)
+
+
 def named_blobs(blobs: DataFrame, naming: DataFrame) -> DataFrame:
-    """Each blob that some row of ``naming`` names, once."""
-    keys = naming.select(*BLOB_KEY).distinct()
-    return once_per_blob(skip_other_files(blobs, keys, BLOB_KEY)).join(keys, BLOB_KEY, "left_semi")
+    """Exactly the blobs that rows of ``naming`` name, each once."""
+    return once_per_blob(narrow_blobs(blobs, naming)).join(naming.select(*BLOB_KEY).distinct(), BLOB_KEY, "left_semi")
+
+
+def with_messages(
+    emails: DataFrame,
+    blobs: DataFrame,
+    extract: Callable[[DataFrame], DataFrame],
+    how: str = "inner",
+    salt_by: Sequence[str] = ("id",),
+) -> DataFrame:
+    """Join each email to what ``extract`` takes from its blob, which may be as large as the message itself.
+
+    The shuffle that drops repeated blobs also serves the join. The few messages that very many emails share are
+    joined apart, salted.
+    """
+    if is_small(emails):
+        # Sized by its bytes, a small batch would keep only one or two cores busy.
+        usual, crowded = emails.repartition(emails.sparkSession.sparkContext.defaultParallelism, *BLOB_KEY), None
+    else:
+        usual, crowded = split_by_group_size(emails, BLOB_KEY, MAX_EMAILS_PER_COPY)
+    # The planner takes every string for twenty bytes, so without the hint it might broadcast the messages.
+    joined = usual.join(once_per_blob(extract(blobs)).hint("merge"), BLOB_KEY, how)
+    if crowded is None:
+        return joined
+    shared = once_per_blob(extract(narrow_blobs(blobs, crowded.select(*BLOB_KEY).distinct())))
+    return joined.unionByName(salted_join(crowded, shared, BLOB_KEY, salt_by, MAX_EMAILS_PER_COPY, how))
+
+
+def parse_bodies(blobs: DataFrame) -> DataFrame:
+    """The ``body`` of every row, repeats included, for callers that shrink it further before ``once_per_blob``."""
+    return spread(blobs).select(*BLOB_KEY, per_row(mime.body_html, "string", "content").alias("body"))
 
 
 def bodies(blobs: DataFrame) -> DataFrame:
@@ -44,8 +80,7 @@ def attachments(blobs: DataFrame) -> DataFrame:
 
 def reply_tags(blobs: DataFrame) -> DataFrame:
     """For each message, the ids of the messages that it answers, as ``reply_tags``."""
-    tags = per_row(mime.reply_tags, "array<string>", "content")
-    return once_per_blob(blobs.select(*BLOB_KEY, tags.alias("reply_tags")))
+    return blobs.select(*BLOB_KEY, per_row(mime.reply_tags, "array<string>", "content").alias("reply_tags")).distinct()
 
 
 def fingerprints(blobs: DataFrame) -> DataFrame:

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mailcellar.operators.partitioning import MAX_GROUP_ROWS, lookup
 from mailcellar.operators.ranking import rank_rows
+from mailcellar.operators.skew import MAX_GROUP_ROWS, lookup
 
 MAX_PAGE_SIZE = 50
 

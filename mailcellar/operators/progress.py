@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from mailcellar.functions.times import EPOCH, utc_date
 from mailcellar.operators.paging import page_size
-from mailcellar.operators.partitioning import lookup
+from mailcellar.operators.skew import lookup
 from mailcellar.operators.versions import is_accepted
 
 # Receipt times are whole seconds, so more mail can still arrive within the second of the mark.

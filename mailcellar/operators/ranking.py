@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from mailcellar.operators.partitioning import MAX_GROUP_ROWS, lookup, split_by_group_size
+from mailcellar.operators.skew import MAX_GROUP_ROWS, lookup, split_by_group_size
 from mailcellar.sources.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -34,7 +34,8 @@ def rank_rows(rows: DataFrame, keys: Sequence[str], order: Order, max_group_rows
 
 
 def _ranked_by_window(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:
-    return rows.withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    # Spark sorts fastest when the first key tells most rows apart, and the most specific key is given last.
+    return rows.withColumn("rank", F.row_number().over(Window.partitionBy(*reversed(keys)).orderBy(*order)))
 
 
 def _ranked_in_slices(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFrame:

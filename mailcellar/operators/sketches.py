@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from mailcellar.functions import text
 from mailcellar.functions.records import size_bytes
-from mailcellar.operators.partitioning import lookup
+from mailcellar.operators.skew import lookup
 from mailcellar.schemas import BLOB_KEY
 from mailcellar.search.documents import terms_by_field
 from mailcellar.search.requests import is_plain

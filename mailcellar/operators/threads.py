@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from mailcellar.operators.components import connected_components
 from mailcellar.operators.messages import reply_tags
-from mailcellar.operators.partitioning import MAX_GROUP_ROWS, lookup
 from mailcellar.operators.ranking import rank_rows
+from mailcellar.operators.skew import MAX_GROUP_ROWS, lookup
 from mailcellar.schemas import BLOB_KEY, EMAIL_KEY
 from mailcellar.sources.scratch import materialize
 

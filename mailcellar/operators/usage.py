@@ -31,27 +31,29 @@ def object_archive_status(objects: DataFrame) -> DataFrame:
 
 
 def storage_by_account(emails: DataFrame, blobs: DataFrame) -> DataFrame:
-    """Per account with mail: ``mail_bytes`` as its users see them, ``stored_bytes`` with each blob kept once, and
-    the ``shared_bytes`` among those that another account stores too."""
+    """The storage that each account with mail needs.
+
+    ``mail_bytes`` counts a message once per email, ``stored_bytes`` once per blob, and ``shared_bytes`` is the part
+    of those that another account stores too.
+    """
     named = emails.groupBy(*BLOB_KEY).agg(F.count("*").alias("n_emails"))
     contents = blobs.select(*BLOB_KEY, size_bytes(), content_digest()).distinct()
-    stored = named.join(contents, BLOB_KEY, "left").withColumn("holder", F.col("account_id"))
-
-    # Bytes are shared unless a single account holds all their copies, so both groupings can go in one pass.
-    groups = stored.groupingSets([["account_id"], ["digest"]], "account_id", "digest").agg(
-        F.min("holder").alias("first_holder"),
-        F.max("holder").alias("last_holder"),
+    stored = named.join(contents, BLOB_KEY, "left").fillna({"size_bytes": 0})
+    totals = stored.groupBy("account_id").agg(
         F.sum("n_emails").alias("n_emails"),
-        F.count("size_bytes").alias("n_blobs"),
-        F.sum(F.col("n_emails") * F.zeroifnull("size_bytes")).alias("mail_bytes"),
-        F.sum(F.zeroifnull("size_bytes")).alias("stored_bytes"),
+        F.count("digest").alias("n_blobs"),
+        F.sum(F.col("n_emails") * F.col("size_bytes")).alias("mail_bytes"),
+        F.sum("size_bytes").alias("stored_bytes"),
     )
-    is_total, totals = F.isnotnull("account_id"), ("n_emails", "n_blobs", "mail_bytes", "stored_bytes")
-    of_one_account = groups.where("first_holder = last_holder")
-    return of_one_account.groupBy(F.col("first_holder").alias("account_id")).agg(
-        *(F.sum(F.when(is_total, F.col(name))).alias(name) for name in totals),
-        F.sum(F.when(is_total, F.col("stored_bytes")).otherwise(-F.col("stored_bytes"))).alias("shared_bytes"),
+
+    # Subtracting the bytes that only one account holds spares joining a much copied message back to its holders.
+    copies = stored.groupBy("digest").agg(
+        F.when(F.min("account_id") == F.max("account_id"), F.min("account_id")).alias("account_id"),
+        F.sum("size_bytes").alias("size_bytes"),
     )
+    unshared = copies.groupBy("account_id").agg(F.sum("size_bytes").alias("unshared_bytes"))
+    shared_bytes = F.col("stored_bytes") - F.zeroifnull("unshared_bytes")
+    return totals.join(unshared, "account_id", "left").select(*totals.columns, shared_bytes.alias("shared_bytes"))
 
 
 def message_copies(emails: DataFrame) -> DataFrame:

@@ -1,11 +1,30 @@
 """Ready-made jobs and reports. Each takes a session and a landing folder, and returns a DataFrame.
 
-They fix the search words and dates that the library leaves to its caller, and write to a new working folder, so
-they also serve as examples. ``sql/`` restates those that need no MIME parsing in DuckDB's SQL, as a cross-check.
+Search words and dates are further arguments with defaults. A job that writes tables, files or a model puts them
+under its ``output_dir``, which must not have been used before; without one it takes a new folder under
+``spark.checkpoint.dir``. ``sql/`` restates the jobs that need no MIME parsing in DuckDB's SQL, as a cross-check.
 """
 
+import inspect
+from collections.abc import Callable
 from importlib.resources import files
 
+from pyspark.sql import DataFrame
+
+from mailcellar.plans import backups, exports, indexing, insights, models, object_archive, records, searches, streams
+
+_MODULES = (backups, object_archive, records, exports, indexing, searches, streams, insights, models)
+
+
+def ready_made_jobs() -> dict[str, Callable[..., DataFrame]]:
+    """Every job by its name."""
+    return {
+        name: job
+        for module in _MODULES
+        for name, job in vars(module).items()
+        if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
+    }
+
 
 def sql_statements() -> dict[str, str]:
     """The SQL by the name of the job that it restates. Each stands alone over views named like the landed tables."""

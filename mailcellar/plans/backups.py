@@ -1,10 +1,15 @@
-"""Building and maintaining an archive from the landed tables."""
+"""Building and maintaining an archive from the landed tables. Each job leaves it in ``<output_dir>/archive``.
 
+Days are given as ``YYYY-MM-DD`` and start at midnight UTC.
+"""
+
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mailcellar.functions.ranges import stretches
 from mailcellar.functions.records import content_md5, email_text_columns, members_text, size_bytes
 from mailcellar.functions.times import midnight
 from mailcellar.jobs import archive as tables
@@ -16,50 +21,74 @@ from mailcellar.operators.versions import first_versions, with_vanished
 from mailcellar.parallel import run_together
 from mailcellar.schemas import BLOB_KEY, EMAIL_KEY, MAILBOX_KEY
 from mailcellar.sources.landing import Landing
-from mailcellar.sources.scratch import materialize, save, work_folder
+from mailcellar.sources.scratch import materialize, output_folder, save
 from mailcellar.sources.store import Store
 
-FIRST_RUN = midnight("2024-04-01")
 
+def full_backup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Make the first backup of every account, and report what the archive then holds for each.
 
-def full_backup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Back up everything into a new archive, and report for each account what the archive then holds."""
+    Mailboxes, email records and raw messages are stored, and indexed where the account has search enabled. The
+    report also counts what needs attention: emails whose message is missing and records that had no ids.
+    """
     landing = Landing(spark, data_dir)
-    archive = run_backup(landing.mail, work_folder(spark, "archive"))
+    archive = run_backup(landing.mail, _archive_folder(spark, output_dir))
     return landing.accounts.select("account_id").join(tables.account_totals(archive), "account_id", "left").fillna(0)
 
 
-def incremental_backup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Back up at the start of April and again now. For each email: the runs that archived and completed it."""
-    source, folder = Landing(spark, data_dir).mail, work_folder(spark, "archive")
-    run_backup(source.as_of(FIRST_RUN), folder)
+def incremental_backup(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, first_run: str = "2024-04-01"
+) -> DataFrame:
+    """Back up what had landed by one day, then resume from the stored marks with all that has landed since.
+
+    The second run takes only mail received from one second before an account's mark on, and tries again for
+    messages that were missing. Returns every email with the run that archived it and the run that completed it.
+    """
+    source, folder = Landing(spark, data_dir).mail, _archive_folder(spark, output_dir)
+    run_backup(source.as_of(midnight(first_run)), folder)
     return tables.email_states(run_backup(source, folder)).selectExpr(
         *EMAIL_KEY, "record_no", "blob_id", "received_at", "run_no AS archived_run", "blob_run", "indexed"
     )
 
 
-def backup_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A recovery drill: of three runs, the second stops before its commit and is started again. Returns the run log."""
-    source, folder = Landing(spark, data_dir).mail, work_folder(spark, "archive")
-    run_backup(source.as_of(midnight("2024-02-15")), folder)
-    write_data(Store(spark, folder), source.as_of(FIRST_RUN))
-    run_backup(source.as_of(FIRST_RUN), folder)
+def backup_restart(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    first_run: str = "2024-02-15",
+    second_run: str = "2024-04-01",
+) -> DataFrame:
+    """A recovery drill: of three runs, the second stops between its data and its commit, and is started again.
+
+    Returns the log of committed runs, by account and run. It reads the same as if nothing had gone wrong.
+    """
+    source, folder = Landing(spark, data_dir).mail, _archive_folder(spark, output_dir)
+    run_backup(source.as_of(midnight(first_run)), folder)
+    write_data(Store(spark, folder), source.as_of(midnight(second_run)))
+    run_backup(source.as_of(midnight(second_run)), folder)
     return run_backup(source, folder).read(tables.RUN_LOG).join(source.accounts, "account_id", "left_semi")
 
 
-def resume_stored_backup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take over the object archive and continue from its marks. For each email: whether it was stored or is new."""
-    landing = Landing(spark, data_dir)
-    archive = take_over(landing.stored_objects, landing.mail_without_search, work_folder(spark, "archive"))
-    save(stalled_accounts(archive), work_folder(spark, "unreadable_marks"))
+def resume_stored_backup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Take over the object archive and continue its backup, so that nothing has to be copied a second time.
+
+    Accounts whose stored mark is unreadable take no new mail, and are listed in ``unreadable_marks``. Returns
+    every email of the new archive with its ``origin``: stored or new.
+    """
+    landing, folder = Landing(spark, data_dir), output_folder(spark, output_dir)
+    archive = take_over(landing.stored_objects, landing.mail_without_search, f"{folder}/archive")
+    save(stalled_accounts(archive), f"{folder}/unreadable_marks")
     return tables.email_states(archive).selectExpr(
         *EMAIL_KEY, "if(run_no = 1, 'stored', 'new') AS origin", "blob_id", "received_at", "subject", "has_blob"
     )
 
 
-def backfill_missed_emails(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Import the object archive and add the mail that its marks have passed by. Returns that mail."""
-    landing, folder = Landing(spark, data_dir), work_folder(spark, "archive")
+def backfill_missed_emails(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Import the object archive and close its gaps: add the mail that no incremental run would ever fetch.
+
+    Returns that mail, with the ``reason``: it has no receipt time, or the account's cursor has passed it.
+    """
+    landing, folder = Landing(spark, data_dir), _archive_folder(spark, output_dir)
     import_objects(landing.stored_objects, folder)
     archive = backfill(landing.mail_without_search, folder)
     added = tables.email_states(archive).where(F.col("run_no") == archive.version)
@@ -67,9 +96,13 @@ def backfill_missed_emails(spark: SparkSession, data_dir: str) -> DataFrame:
     return added.selectExpr(*EMAIL_KEY, reason, "blob_id", "received_at", "has_blob")
 
 
-def archive_emails(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load all email records twice, the second time to no effect, and read the email table back."""
-    records, archive = Landing(spark, data_dir).emails, Store(spark, work_folder(spark, "archive"))
+def archive_emails(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the email table, in which the first version of each email stands for good.
+
+    Records without ids are quarantined. All records are offered twice, as a repeated delivery would, which adds
+    nothing. Returns the table as read back, with sets and lists as text.
+    """
+    records, archive = Landing(spark, data_dir).emails, Store(spark, _archive_folder(spark, output_dir))
     for _load in range(2):
         run_together(
             spark,
@@ -81,40 +114,63 @@ def archive_emails(spark: SparkSession, data_dir: str) -> DataFrame:
     return shown.select(*EMAIL_KEY, *shown.drop(*EMAIL_KEY, "landed_at", "run_no").columns)
 
 
-def archive_blobs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the archived emails' raw messages in two loads, and describe the bytes read back."""
-    landing, archive = Landing(spark, data_dir), Store(spark, work_folder(spark, "archive"))
+def archive_blobs(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, first_load: str = "2024-04-01"
+) -> DataFrame:
+    """Write the raw messages of the archived emails byte for byte, a shared one once.
+
+    A first load takes what had landed by one day, and a second adds the rest. Returns each stored blob with the
+    size and MD5 of its bytes as read back, the number of emails that it serves and the load that stored it.
+    """
+    landing, archive = Landing(spark, data_dir), Store(spark, _archive_folder(spark, output_dir))
     named = materialize(first_versions(landing.emails).groupBy(*BLOB_KEY).agg(F.count("*").alias("n_emails")))
-    for offered in (landing.blobs.where(F.col("landed_at") < FIRST_RUN), landing.blobs):
+    for offered in (landing.blobs.where(F.col("landed_at") < midnight(first_load)), landing.blobs):
         tables.add_blobs(archive, offered, named)
         archive.commit()
     stored = archive.read(tables.BLOBS).select(*BLOB_KEY, size_bytes(), content_md5(), F.col("run_no").alias("load_no"))
     return stored.join(named, BLOB_KEY).select(*BLOB_KEY, "size_bytes", "content_md5", "n_emails", "load_no")
 
 
-def archive_mailboxes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the listings in two loads. Every mailbox stays, in its newest version and flagged if it has vanished."""
-    listings, archive = Landing(spark, data_dir).mailboxes, Store(spark, work_folder(spark, "archive"))
-    early = F.col("landed_at") < FIRST_RUN
-    for load in (early, ~early):
-        tables.upsert_mailboxes(archive, listings.where(load))
+def archive_mailboxes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, load_ends: Sequence[str] = ("2024-04-01",)
+) -> DataFrame:
+    """Upsert the mailbox listings in several loads. The newest version wins, and no mailbox is ever deleted.
+
+    Archived mail may still be filed in a mailbox that the server no longer lists, so that is only flagged as
+    ``vanished``. Returns the table as read back.
+    """
+    listings, archive = Landing(spark, data_dir).mailboxes, Store(spark, _archive_folder(spark, output_dir))
+    for in_load in stretches("landed_at", map(midnight, load_ends)):
+        tables.upsert_mailboxes(archive, listings.where(in_load))
         archive.commit()
     shown = with_vanished(archive.read(tables.MAILBOXES)).withColumn("my_rights", members_text("my_rights"))
     return shown.select(*MAILBOX_KEY, *listings.drop(*MAILBOX_KEY, "landed_at").columns, "vanished")
 
 
-def compact_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive the mail in three batches by time of landing, merge them, and read every email from the result."""
-    landing, archive = Landing(spark, data_dir), Store(spark, work_folder(spark, "archive"))
+def compact_archive(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    batch_ends: Sequence[str] = ("2024-03-01", "2024-05-01"),
+) -> DataFrame:
+    """Archive the mail in batches by time of landing, then merge them, which keeps reads fast as runs add up.
+
+    The archive switches to the merged tables only once they have been checked against the batches. Returns every
+    email with the MD5 of its message, read from the merged tables.
+    """
+    landing, archive = Landing(spark, data_dir), Store(spark, _archive_folder(spark, output_dir))
     emails, blobs = materialize(first_versions(landing.emails)), landing.blobs
-    from_march, from_may = (F.col("landed_at") >= midnight(day) for day in ("2024-03-01", "2024-05-01"))
-    for period in (~from_march, from_march & ~from_may, from_may):
+    for in_batch in stretches("landed_at", map(midnight, batch_ends)):
         run_together(
             spark,
-            partial(tables.add_emails, archive, emails.where(period)),
-            partial(tables.add_blobs, archive, blobs.where(period), emails),
+            partial(tables.add_emails, archive, emails.where(in_batch)),
+            partial(tables.add_blobs, archive, blobs.where(in_batch), emails),
         )
         archive.commit()
     merged = compact(spark, archive.folder)
     described = with_fingerprints(merged.read(tables.EMAILS), merged.read(tables.BLOBS))
     return described.select(*EMAIL_KEY, "record_no", "blob_id", "received_at", "subject", "content_md5")
+
+
+def _archive_folder(spark: SparkSession, output_dir: str | None) -> str:
+    return f"{output_folder(spark, output_dir)}/archive"

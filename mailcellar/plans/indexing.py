@@ -1,4 +1,4 @@
-"""From raw messages to the search index, step by step."""
+"""From raw messages to the search index, with a job for each step so that any of them can be inspected."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,64 +6,75 @@ from pyspark.sql import functions as F
 from mailcellar.functions.times import midnight
 from mailcellar.operators.messages import attachments, bodies
 from mailcellar.operators.totals import stack, sums
-from mailcellar.operators.versions import first_versions
+from mailcellar.plans.inputs import archived_mail
 from mailcellar.schemas import EMAIL_KEY
 from mailcellar.search import index
-from mailcellar.search.documents import LIST_FIELDS, documents, postings, tokens
+from mailcellar.search.documents import LIST_FIELDS, documents, postings, tokens, with_record_fields
 from mailcellar.search.query import FIELDS
 from mailcellar.search.searcher import hits
 from mailcellar.sources.landing import Landing
-from mailcellar.sources.scratch import work_folder
-
-
-def archived_mail(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The landed emails as an archive keeps them, and the landed raw messages."""
-    landing = Landing(spark, data_dir)
-    return first_versions(landing.emails), landing.blobs
+from mailcellar.sources.scratch import output_folder
 
 
 def extract_body(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first body of every raw message, as HTML."""
+    """The text of every raw message that search sees: its first HTML body, or else its plain text as HTML.
+
+    A message that is damaged, or has neither, gets an empty body and does not fail the job.
+    """
     return bodies(Landing(spark, data_dir).blobs)
 
 
 def attachment_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The attachments inside all raw messages, which the index leaves out."""
+    """The type, name, size and MD5 of every attachment, since the search index leaves attachments out."""
     return attachments(Landing(spark, data_dir).blobs)
 
 
 def search_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The eleven text fields of every document, with a field's values joined by ``|``."""
-    docs = documents(*archived_mail(spark, data_dir)).select("account_id", *FIELDS)
+    """The eleven searchable fields of every email that has a message, with a field's values joined by ``|``.
+
+    Only the body comes from the message. Subject and addresses are those of the server's record.
+    """
+    docs = with_record_fields(documents(*archived_mail(spark, data_dir))).select("account_id", *FIELDS)
     return docs.withColumns({field: F.array_join(field, "|") for field in LIST_FIELDS})
 
 
 def tokenize_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every term of every field, with its position."""
+    """Every term of every field with its position, which shows why a search does or does not find an email."""
     return tokens(documents(*archived_mail(spark, data_dir)))
 
 
 def build_postings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where each term occurs in each document, with the positions joined by commas."""
+    """The inverted index as a table: how often and where each term occurs in each document and field."""
     rows = postings(documents(*archived_mail(spark, data_dir)))
     return rows.withColumn("positions", F.array_join(F.col("positions").cast("array<string>"), ","))
 
 
 def index_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The inputs to ranking, for every term of every account and field."""
+    """What ranking knows about each term of an account and field: its counts, its rarity and the field's length."""
     statistics = index.term_statistics(*archived_mail(spark, data_dir))
     return statistics.select(*index.TERM_KEY, "df", "total_tf", "n_docs", "avg_len", "idf")
 
 
-def build_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the index of all mail, and report the size of each account's fields in it."""
-    return index.describe_index(index.index_mail(*archived_mail(spark, data_dir), work_folder(spark, "index")))
+def build_search_index(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the index of all mail to ``<output_dir>/index``, and report the size of each account's fields in it."""
+    folder = f"{output_folder(spark, output_dir)}/index"
+    return index.describe_index(index.index_mail(*archived_mail(spark, data_dir), folder))
+
 
+def incremental_index(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    first_batch: str = "2024-04-01",
+    query: str = "invoice",
+) -> DataFrame:
+    """Index what had landed by one day, then offer all mail, of which only the rest is added.
 
-def incremental_index(spark: SparkSession, data_dir: str, query: str = "invoice") -> DataFrame:
-    """Index what had landed before April, then the rest. Per document: its batch, tokens and final score."""
-    (emails, blobs), folder = archived_mail(spark, data_dir), work_folder(spark, "index")
-    early = F.col("landed_at") < midnight("2024-04-01")
+    Returns every document with the batch that added it, its number of tokens, and its score for a search, which
+    is the same as in an index that was built in one go.
+    """
+    emails, blobs = archived_mail(spark, data_dir)
+    folder, early = f"{output_folder(spark, output_dir)}/index", F.col("landed_at") < midnight(first_batch)
     index.index_mail(emails.where(early), blobs.where(early), folder)
     grown = index.index_mail(emails, blobs, folder)
     facts = stack(

@@ -6,12 +6,12 @@ from mailcellar.functions.records import size_bytes
 from mailcellar.operators import correspondents, folders, sketches, usage
 from mailcellar.operators.threads import with_threads
 from mailcellar.operators.versions import current_mailboxes, first_versions
-from mailcellar.plans.indexing import archived_mail
+from mailcellar.plans.inputs import archived_mail
 from mailcellar.schemas import BLOB_KEY
 from mailcellar.search.documents import documents
 from mailcellar.sources.landing import Landing
 from mailcellar.sources.objects import read_blobs
-from mailcellar.sources.scratch import save, work_folder
+from mailcellar.sources.scratch import output_folder, save
 
 
 def storage_usage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,32 +21,35 @@ def storage_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trace_message_copies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The messages that are archived more than once, by Message-ID."""
+    """The messages that are archived more than once, going by Message-ID, and how many accounts they reached."""
     return usage.message_copies(first_versions(Landing(spark, data_dir).emails))
 
 
 def address_book(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each account's address book, rebuilt from the senders and recipients of its mail."""
+    """Each account's address book, rebuilt from its mail because a backup holds no contacts.
+
+    An address comes with its commonest name, the emails that name it in each header, and their time span.
+    """
     return correspondents.address_books(first_versions(Landing(spark, data_dir).emails))
 
 
 def correspondent_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How central each address is in the mail traffic of all accounts."""
+    """How central each address is in the mail of all accounts: PageRank over who writes to whom how often."""
     return correspondents.page_rank(correspondents.traffic(first_versions(Landing(spark, data_dir).emails)))
 
 
 def email_threads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The conversation that each email belongs to, and its place in it."""
+    """The conversation that each email belongs to and its place in it, rebuilt from the reply headers."""
     return with_threads(*archived_mail(spark, data_dir))
 
 
 def mailbox_paths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every mailbox's full path, with broken and circular parent links flagged."""
+    """Every mailbox's root, depth and full path. A missing parent makes it an orphan, a loop of parents a cycle."""
     return folders.folder_paths(current_mailboxes(Landing(spark, data_dir).mailboxes))
 
 
 def mailbox_subtree_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mail in each mailbox together with all folders below it."""
+    """The emails and bytes in each mailbox together with all folders below it, as a restore of it would have."""
     mailboxes = current_mailboxes(Landing(spark, data_dir).mailboxes)
     return folders.subtree_totals(mailboxes, *archived_mail(spark, data_dir))
 
@@ -62,17 +65,20 @@ def approx_frequent_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_hit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """About how many emails each plain search would find."""
+    """About how many emails each search of plain words would find, to show a total without running it."""
     return sketches.hit_counts(Landing(spark, data_dir).search_requests, documents(*archived_mail(spark, data_dir)))
 
 
 def approx_message_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The median and upper percentiles of each account's message sizes."""
+    """The median and upper percentiles of each account's message sizes, to plan batches and storage."""
     return sketches.size_percentiles(Landing(spark, data_dir).blobs)
 
 
-def approx_blob_membership(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save a summary of the object archive's blob ids, and tell by it which landed messages are surely new."""
-    landing = Landing(spark, data_dir)
-    summary = save(sketches.blob_summary(read_blobs(landing.stored_objects)), work_folder(spark, "blob_summary"))
+def approx_blob_membership(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Tell which landed messages are surely new, so that only the others need looking up in the object archive.
+
+    The Bloom filter of stored blob ids is saved as ``<output_dir>/blob_summary`` for later runs.
+    """
+    landing, folder = Landing(spark, data_dir), output_folder(spark, output_dir)
+    summary = save(sketches.blob_summary(read_blobs(landing.stored_objects)), f"{folder}/blob_summary")
     return sketches.with_maybe_stored(landing.blobs.select(*BLOB_KEY, size_bytes()).distinct(), summary)

@@ -1,4 +1,5 @@
-"""The learning jobs. Each saves what it learned from the time before May and applies the saved model to the rest."""
+"""The learning jobs. Those that predict learn from the time before ``training_ends``, a UTC day, save what they
+learned as ``<output_dir>/model``, and apply the saved model to the time since."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,34 +10,49 @@ from mailcellar.learning.features import featurize
 from mailcellar.learning.topics import find_topics
 from mailcellar.operators.fetching import requests_for
 from mailcellar.operators.versions import current_mailboxes
-from mailcellar.plans.indexing import archived_mail
+from mailcellar.plans.inputs import archived_mail
 from mailcellar.schemas import EMAIL_KEY
 from mailcellar.search.documents import documents
 from mailcellar.search.index import partial_index
 from mailcellar.search.requests import is_plain
 from mailcellar.sources.landing import Landing
-from mailcellar.sources.scratch import materialize, save, work_folder
+from mailcellar.sources.scratch import materialize, output_folder, save
 
-TRAINING_ENDS = midnight("2024-05-01")
+TRAINING_ENDS = "2024-05-01"
 
 
-def junk_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score newer mail for junk, having learned from users' marks on older mail."""
+def junk_classifier(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, training_ends: str = TRAINING_ENDS
+) -> DataFrame:
+    """Learn from users' junk marks, and score newer mail so that junk can be left out of results and restores.
+
+    Each score comes next to the user's own mark as ``label``, if there is one. The model never sees that.
+    """
     emails, blobs = archived_mail(spark, data_dir)
-    older, newer = _examples(emails.withColumn("label", junk.junk_label()), blobs, "label")
-    return junk.score_junk(newer, save(junk.learn_junk(older), work_folder(spark, "junk_model")))
+    older, newer = _examples(emails.withColumn("label", junk.junk_label()), blobs, "label", training_ends)
+    return junk.score_junk(newer, _save_model(junk.learn_junk(older), output_dir))
+
 
+def suggest_mailbox(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, training_ends: str = TRAINING_ENDS
+) -> DataFrame:
+    """Learn how each user files mail, and suggest one of their own folders for newer mail.
 
-def suggest_mailbox(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suggest one of the user's own folders for newer mail, next to the one that they chose, if any."""
+    Each suggestion comes next to the folder that the user chose, if any. Users who never filed anything get none.
+    """
     emails, blobs = archived_mail(spark, data_dir)
-    mailboxes = current_mailboxes(Landing(spark, data_dir).mailboxes)
-    older, newer = _examples(filing.with_filed_mailbox(emails, mailboxes), blobs, "filed_mailbox")
-    return filing.suggest_folders(newer, save(filing.learn_filing(older), work_folder(spark, "filing_model")))
+    filed = filing.with_filed_mailbox(emails, current_mailboxes(Landing(spark, data_dir).mailboxes))
+    older, newer = _examples(filed, blobs, "filed_mailbox", training_ends)
+    return filing.suggest_folders(newer, _save_model(filing.learn_filing(older), output_dir))
+
 
+def learn_search_ranking(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, training_ends: str = TRAINING_ENDS
+) -> DataFrame:
+    """Learn from the messages that users opened while searching, and rank the hits of newer searches by it.
 
-def learn_search_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the hits of newer plain searches by what users opened during older ones."""
+    Only searches of plain words that led to an opened message are used. Returns the ten best hits of each.
+    """
     landing = Landing(spark, data_dir)
     opened = requests_for(landing.fetch_requests, "blob", "blob_id")
     requests = landing.search_requests.where(is_plain()).join(opened.select("request_id").distinct(), "request_id")
@@ -45,22 +61,29 @@ def learn_search_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     index = partial_index(emails, blobs, search_ranking.RANKED_FIELDS, asked)
 
     found = materialize(search_ranking.candidates(index, emails, asked))
-    is_older = F.col("asked_at") < TRAINING_ENDS
-    model = save(search_ranking.learn_ranking(found.where(is_older), opened), work_folder(spark, "ranking_model"))
+    is_older = F.col("asked_at") < midnight(training_ends)
+    model = _save_model(search_ranking.learn_ranking(found.where(is_older), opened), output_dir)
     best = search_ranking.rank_candidates(found.where(~is_older), model)
     return best.select("request_id", "rank", *EMAIL_KEY, "score")
 
 
-def mail_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put every document into one of twelve topics, and write each topic's size and leading terms."""
-    topics = find_topics(documents(*archived_mail(spark, data_dir)))
-    save(topics.summary, work_folder(spark, "topics"))
+def mail_topics(spark: SparkSession, data_dir: str, output_dir: str | None = None, n_topics: int = 12) -> DataFrame:
+    """Put every email into a topic, so that mail can be browsed without knowing what to search for.
+
+    Each topic's size and leading terms are written to ``<output_dir>/topics``.
+    """
+    topics = find_topics(documents(*archived_mail(spark, data_dir)), n_topics)
+    save(topics.summary, f"{output_folder(spark, output_dir)}/topics")
     return topics.documents
 
 
-def _examples(emails: DataFrame, blobs: DataFrame, label: str) -> tuple[DataFrame, DataFrame]:
+def _examples(emails: DataFrame, blobs: DataFrame, label: str, training_ends: str) -> tuple[DataFrame, DataFrame]:
     """The features and label of the labelled older mail, and of all newer mail, from one pass over the messages."""
-    dated = emails.withColumn("is_older", F.col("received_at") < TRAINING_ENDS)
+    dated = emails.withColumn("is_older", F.col("received_at") < midnight(training_ends))
     needed = dated.where(f"NOT is_older OR {label} IS NOT NULL")
     examples = materialize(featurize(documents(needed, blobs), label, "is_older"))
     return examples.where("is_older").drop("is_older"), examples.where("NOT is_older").drop("is_older")
+
+
+def _save_model(model: DataFrame, output_dir: str | None) -> DataFrame:
+    return save(model, f"{output_folder(model.sparkSession, output_dir)}/model")

@@ -7,35 +7,41 @@ from mailcellar.functions.times import midnight
 from mailcellar.jobs.archive import quarantine_records
 from mailcellar.operators.audit import reconcile_counts, record_problems
 from mailcellar.operators.fetching import fetch, requests_for
-from mailcellar.operators.messages import fingerprints, with_fingerprints
+from mailcellar.operators.messages import fingerprints, narrow_blobs, with_fingerprints
 from mailcellar.operators.paging import EMAIL_ORDER, MAILBOX_ORDER, with_pages
-from mailcellar.operators.partitioning import lookup, skip_other_files
 from mailcellar.operators.progress import daily_marks
+from mailcellar.operators.skew import lookup
 from mailcellar.operators.totals import stack
 from mailcellar.operators.versions import current_mailboxes, first_versions, mailbox_histories, with_vanished
 from mailcellar.schemas import BLOB_KEY, EMAIL_KEY, MAILBOX_KEY
 from mailcellar.sources.landing import Landing
-from mailcellar.sources.scratch import save, work_folder
+from mailcellar.sources.scratch import output_folder, save
 from mailcellar.sources.store import Store
 
 _LISTED = ("blob_id", "received_at", "subject")
 
 
-def validate_emails(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every problem of every landed email record. Records without ids also go to a quarantine table."""
-    landing, quarantine = Landing(spark, data_dir), Store(spark, work_folder(spark, "quarantine"))
+def validate_emails(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Every problem that keeps a backup from keying, exporting, ordering or filing a landed email record.
+
+    Records without an id or a blob id are also written to ``<output_dir>/quarantine``, with the reason.
+    """
+    landing, quarantine = Landing(spark, data_dir), Store(spark, f"{output_folder(spark, output_dir)}/quarantine")
     quarantine_records(quarantine, landing.emails)
     quarantine.commit()
     return record_problems(landing.emails, landing.mailboxes).select("record_no", "problem", *EMAIL_KEY)
 
 
-def advance_cursor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write each account's progress mark after every day's batch."""
-    return save(daily_marks(Landing(spark, data_dir).emails), work_folder(spark, "progress"))
+def advance_cursor(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write each account's progress mark after every day's batch to ``<output_dir>/progress``.
+
+    The mark is the latest receipt time so far, so a day of only late or undated mail leaves it where it was.
+    """
+    return save(daily_marks(Landing(spark, data_dir).emails), f"{output_folder(spark, output_dir)}/progress")
 
 
 def filter_received_since(spark: SparkSession, data_dir: str, since: str = "2024-06-01") -> DataFrame:
-    """The archived mail received on or after a UTC day."""
+    """The mail received on or after a UTC day, going by the version of each email that the archive keeps."""
     emails = first_versions(Landing(spark, data_dir).emails)
     return emails.where(F.col("received_at") >= midnight(since)).select(*EMAIL_KEY, *_LISTED)
 
@@ -68,7 +74,7 @@ def count_mailboxes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fetch_by_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archived emails and the mailboxes that users asked for by id."""
+    """The archived emails and the mailboxes that users asked for by id, each once. An unknown id gives no row."""
     landing = Landing(spark, data_dir)
     fetches = landing.fetch_requests
     emails = fetch(first_versions(landing.emails), requests_for(fetches, "email"), EMAIL_KEY)
@@ -81,10 +87,10 @@ def fetch_by_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lookup_blob(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The size and MD5 of the raw messages that users asked for."""
+    """The raw messages that users asked for by blob id, with their size, MD5 and number of requests."""
     landing = Landing(spark, data_dir)
     asked = requests_for(landing.fetch_requests, "blob", "blob_id")
-    found = fetch(fingerprints(skip_other_files(landing.blobs, asked, BLOB_KEY)), asked, BLOB_KEY)
+    found = fetch(fingerprints(narrow_blobs(landing.blobs, asked)), asked, BLOB_KEY)
     return found.select(*BLOB_KEY, "n_requests", "size_bytes", "content_md5")
 
 
@@ -96,7 +102,7 @@ def attach_blobs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_mailbox_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each mailbox's counts at the server next to the mail that the backup has seen in it."""
+    """Each mailbox's counts at the server next to the mail seen in it. A ``shortfall`` hints at missed mail."""
     landing = Landing(spark, data_dir)
     reported = current_mailboxes(landing.mailboxes).select(*MAILBOX_KEY, "name", "total_emails", "unread_emails")
     return reconcile_counts(reported, landing.emails)

@@ -1,9 +1,10 @@
 """One search of each kind over the landed mail, and the tables of users' searches.
 
-A single search reads the mail directly. Any of them gives the same result with an ``Index`` in place of the ``Scan``.
+Hits are scored by BM25 against the mail of their own account, and case never matters. A single search reads the
+mail directly, which costs far less than indexing it. With an ``Index`` in place of the ``Scan`` it gives the same.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,178 +12,211 @@ from pyspark.sql import functions as F
 from mailcellar.functions.records import has_keyword
 from mailcellar.functions.times import midnight
 from mailcellar.operators.fetching import last_fetched
-from mailcellar.operators.versions import current_mailboxes
+from mailcellar.operators.skew import lookup
+from mailcellar.operators.versions import current_mailboxes, first_versions
 from mailcellar.parallel import run_together
-from mailcellar.plans.indexing import archived_mail
+from mailcellar.plans.inputs import archived_mail
 from mailcellar.schemas import EMAIL_KEY
 from mailcellar.search import requests, results
-from mailcellar.search.corpus import Index, Scan
+from mailcellar.search.corpus import Scan
 from mailcellar.search.documents import having_blob
 from mailcellar.search.index import index_mail, partial_index
 from mailcellar.search.query import TermRange, TermSet, Text
-from mailcellar.search.searcher import DEFAULT_LIMIT, RESULT_FIELDS, hits, hits_of_each, search
+from mailcellar.search.searcher import DEFAULT_LIMIT, DEFAULT_RESULT_FIELDS, RESULT_FIELDS, hits, hits_of_each, search
 from mailcellar.sources.landing import Landing
-from mailcellar.sources.scratch import materialize, save, work_folder
+from mailcellar.sources.scratch import materialize, output_folder, save
 
 _SCORED = (*EMAIL_KEY, "score")
 _COUNTED = (*EMAIL_KEY, "n_matches", "score")
+_RANKED = (*EMAIL_KEY, "rank", "blob_id", "subject", "score")
+
+_FIELD_SEARCHES = (
+    Text("Support", "from_name"),
+    Text("team", "cc_name"),
+    Text("refund", "subject"),
+    Text("team", "bcc"),
+)
+_RANGE_SEARCHES = (
+    TermRange("subject", "flight", "hotel", include_high=False),
+    TermRange("subject", "flight", "hotel", include_low=False),
+    TermRange("subject", "z"),
+)
+_SET_SEARCH = TermSet("subject", ("Refund", "receipt", "voucher", "refund"))
+_NESTED_SEARCH = '(invoice OR receipt) AND ("payment due" OR from_name:billing^2) AND NOT subject:refund'
 
 
 def search_top_k(
-    spark: SparkSession, data_dir: str, query: str = "the overdue Invoice", limit: int = DEFAULT_LIMIT
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    query: str = "the overdue Invoice",
+    limit: int = DEFAULT_LIMIT,
 ) -> DataFrame:
-    """Write the index, and answer from it with each account's best hits and their stored fields."""
-    best = search(_index(spark, data_dir), query, limit, RESULT_FIELDS)
-    return best.select(*EMAIL_KEY, "rank", "blob_id", "subject", "score")
+    """Write the index to ``<output_dir>/index``, and answer from it with each account's best hits, ranked."""
+    index = index_mail(*archived_mail(spark, data_dir), f"{output_folder(spark, output_dir)}/index")
+    return search(index, query, limit, RESULT_FIELDS).select(*_RANKED)
 
 
-def search_results(spark: SparkSession, data_dir: str, query: str = "hello", limit: int = 10) -> DataFrame:
-    """Each account's best hits as a user sees them: rank, id and subject."""
-    return search(_scan(spark, data_dir), query, limit).drop("score")
+def search_results(
+    spark: SparkSession,
+    data_dir: str,
+    query: str = "hello",
+    limit: int = 10,
+    fields: Sequence[str] = DEFAULT_RESULT_FIELDS,
+) -> DataFrame:
+    """Each account's first page of hits as its user sees it: the rank and the chosen fields, without scores."""
+    return search(_scan(spark, data_dir), query, limit, fields).drop("score")
 
 
-def search_all_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The best hits when the mail of all accounts is one collection."""
-    best = search(_scan(spark, data_dir), "contract deadline", fields=RESULT_FIELDS, across_accounts=True)
-    return best.select(*EMAIL_KEY, "rank", "blob_id", "subject", "score")
+def search_all_accounts(
+    spark: SparkSession, data_dir: str, query: str = "contract deadline", limit: int = DEFAULT_LIMIT
+) -> DataFrame:
+    """The best hits in anyone's mail. All accounts are scored as one collection, so that their hits compare."""
+    return search(_scan(spark, data_dir), query, limit, RESULT_FIELDS, across_accounts=True).select(*_RANKED)
 
 
-def search_term(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A word in subject or body, in any case."""
-    return hits(_scan(spark, data_dir), "Invoice").select(*_SCORED)
+def search_term(spark: SparkSession, data_dir: str, word: str = "Invoice") -> DataFrame:
+    """Every email with a word in its subject or body. Longer forms of the word don't count."""
+    return hits(_scan(spark, data_dir), Text(word)).select(*_SCORED)
 
 
-def search_field(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Four searches, each for a word in one named field."""
-    words = {"from_name": "Support", "cc_name": "team", "subject": "refund", "bcc": "team"}
-    found = hits_of_each(_scan(spark, data_dir), [Text(word, field) for field, word in words.items()])
-    return found.select(F.element_at(F.lit(list(words)), F.col("query_no")).alias("field"), *_SCORED)
+def search_field(spark: SparkSession, data_dir: str, searches: Sequence[Text] = _FIELD_SEARCHES) -> DataFrame:
+    """Separate searches in one named field each, such as the sender's name. Hits come with the field searched."""
+    field = F.element_at(F.lit([text.field for text in searches]), F.col("query_no"))
+    return hits_of_each(_scan(spark, data_dir), searches).select(field.alias("field"), *_SCORED)
 
 
-def search_phrase(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Words next to each other and in order."""
-    return hits(_scan(spark, data_dir), '"payment due"').select(*_COUNTED)
+def search_phrase(spark: SparkSession, data_dir: str, phrase: str = "payment due") -> DataFrame:
+    """Every email in which words stand next to each other and in order, with how often they do."""
+    return hits(_scan(spark, data_dir), Text(phrase)).select(*_COUNTED)
 
 
-def search_address(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mail sent or copied to an address, which is a phrase within one recipient."""
-    return hits(_scan(spark, data_dir), "to_email:team@lists.example cc_email:team@lists.example").select(*_COUNTED)
+def search_address(spark: SparkSession, data_dir: str, address: str = "team@lists.example") -> DataFrame:
+    """Every email sent or copied to an address. It is matched as a phrase, which never spans two recipients."""
+    return hits(_scan(spark, data_dir), f'to_email:"{address}" cc_email:"{address}"').select(*_COUNTED)
 
 
-def search_proximity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A phrase that may be two moves out of shape."""
-    return hits(_scan(spark, data_dir), '"payment due"~2').select(*_COUNTED)
+def search_proximity(spark: SparkSession, data_dir: str, phrase: str = "payment due", slop: int = 2) -> DataFrame:
+    """Every email with a phrase that is at most ``slop`` moves out of shape: a word between is one, a swap two."""
+    return hits(_scan(spark, data_dir), Text(phrase, slop=slop)).select(*_COUNTED)
 
 
-def search_phrase_prefix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A phrase whose last word is only begun."""
-    return hits(_scan(spark, data_dir), '"project up"*').select(*_COUNTED)
+def search_phrase_prefix(spark: SparkSession, data_dir: str, phrase: str = "project up") -> DataFrame:
+    """Every email with a phrase whose last word is only begun, for searching while the user is still typing."""
+    return hits(_scan(spark, data_dir), Text(phrase, prefix=True)).select(*_COUNTED)
 
 
-def search_any(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Any of several words, with how many of them a hit holds."""
-    return hits(_scan(spark, data_dir), "flight hotel CAFÉ").selectExpr(*EMAIL_KEY, "n_clauses AS n_terms", "score")
+def search_any(spark: SparkSession, data_dir: str, query: str = "flight hotel CAFÉ") -> DataFrame:
+    """Every email with any of several words, and how many of them it holds. Accents matter."""
+    return hits(_scan(spark, data_dir), query).selectExpr(*EMAIL_KEY, "n_clauses AS n_terms", "score")
 
 
-def search_all(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Two required words, and an optional one that only adds to the score."""
-    return hits(_scan(spark, data_dir), "+invoice +payment overdue").select(*_SCORED)
+def search_all(spark: SparkSession, data_dir: str, query: str = "+invoice +payment overdue") -> DataFrame:
+    """Every email with all the words marked ``+``. Unmarked words only add to the score."""
+    return hits(_scan(spark, data_dir), query).select(*_SCORED)
 
 
-def search_exclude(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One word but not another."""
-    return hits(_scan(spark, data_dir), "meeting -budget").select(*_SCORED)
+def search_exclude(spark: SparkSession, data_dir: str, query: str = "meeting -budget") -> DataFrame:
+    """The hits of a search less those with a word marked ``-``. Exclusions alone are refused."""
+    return hits(_scan(spark, data_dir), query).select(*_SCORED)
 
 
-def search_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Three alphabetical ranges of subject terms, with inclusive, exclusive and open ends."""
-    ranges = [
-        TermRange("subject", "flight", "hotel", include_high=False),
-        TermRange("subject", "flight", "hotel", include_low=False),
-        TermRange("subject", "z"),
-    ]
+def search_range(spark: SparkSession, data_dir: str, ranges: Sequence[TermRange] = _RANGE_SEARCHES) -> DataFrame:
+    """For each of some alphabetical ranges, numbered from 1, the emails with a term in it. All score 1."""
     return hits_of_each(_scan(spark, data_dir), ranges).selectExpr("query_no AS range_no", *_SCORED)
 
 
-def search_term_set(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Any term of a set in the subject."""
-    return hits(_scan(spark, data_dir), TermSet("subject", ("Refund", "receipt", "voucher", "refund"))).select(*_SCORED)
+def search_term_set(spark: SparkSession, data_dir: str, terms: TermSet = _SET_SEARCH) -> DataFrame:
+    """Every email in which a field holds any term of a set. All score 1, so this filters and does not rank."""
+    return hits(_scan(spark, data_dir), terms).select(*_SCORED)
 
 
 def search_match_all(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document with its result fields."""
+    """Every email that can be found at all, which is each one that has a message, with its result fields."""
     return hits(_scan(spark, data_dir), "*").select("account_id", *RESULT_FIELDS, "score")
 
 
-def search_boost(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clauses of different weights."""
-    return hits(_scan(spark, data_dir), "subject:invoice^2 payment refund^0.5").select(*_SCORED)
+def search_boost(spark: SparkSession, data_dir: str, query: str = "subject:invoice^2 payment refund^0.5") -> DataFrame:
+    """A search whose clauses have weights, given after ``^``. They change the scores but not the hits."""
+    return hits(_scan(spark, data_dir), query).select(*_SCORED)
 
 
-def search_nested(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Terms, a phrase, a field, a weight and an exclusion in one search."""
-    query = '(invoice OR receipt) AND ("payment due" OR from_name:billing^2) AND NOT subject:refund'
+def search_nested(spark: SparkSession, data_dir: str, query: str = _NESTED_SEARCH) -> DataFrame:
+    """A search that combines terms, phrases, fields, weights and exclusions in nested groups."""
     return hits(_scan(spark, data_dir), query).select(*_SCORED)
 
 
-def search_in_mailbox(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hits among unread inbox mail of March to June, scored against all of the account's mail."""
-    inboxes = current_mailboxes(Landing(spark, data_dir).mailboxes).where("role = 'inbox'")
-    in_period = (F.col("received_at") >= midnight("2024-03-01")) & (F.col("received_at") < midnight("2024-07-01"))
-    unread = hits(_scan(spark, data_dir), "invoice").where(in_period & ~has_keyword("$seen"))
-    return results.filed_in(unread, inboxes).select(*EMAIL_KEY, "received_at", "subject", "score")
+def search_in_mailbox(
+    spark: SparkSession,
+    data_dir: str,
+    query: str = "invoice",
+    role: str = "inbox",
+    since: str = "2024-03-01",
+    before: str = "2024-07-01",
+) -> DataFrame:
+    """The hits among the unread mail of a period in mailboxes of one role. Narrowing leaves the scores as they are."""
+    mailboxes = current_mailboxes(Landing(spark, data_dir).mailboxes).where(F.col("role") == role)
+    in_period = (F.col("received_at") >= midnight(since)) & (F.col("received_at") < midnight(before))
+    unread = hits(_scan(spark, data_dir), query).where(in_period & ~has_keyword("$seen"))
+    return results.filed_in(unread, mailboxes).select(*EMAIL_KEY, "received_at", "subject", "score")
 
 
-def search_facets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All hits of a search, counted by month, sender domain and mailbox."""
-    return results.facet_counts(hits(_scan(spark, data_dir), "invoice"))
+def search_facets(spark: SparkSession, data_dir: str, query: str = "invoice") -> DataFrame:
+    """Each account's hits counted by month, sender domain and mailbox, to show how a search could be narrowed."""
+    return results.facet_counts(hits(_scan(spark, data_dir), query))
 
 
-def search_snippets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words around the first match in each hit's body."""
-    return results.snippets(*archived_mail(spark, data_dir), "refund")
+def search_snippets(spark: SparkSession, data_dir: str, word: str = "refund") -> DataFrame:
+    """The words around a word's first occurrence in each body, so that a hit can be judged without opening it."""
+    return results.snippets(*archived_mail(spark, data_dir), word)
 
 
 def similar_emails(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mail most like the email that each account asked for last."""
+    """For the email that each account asked for last, the ten others that share most of its telling words."""
     emails, blobs = archived_mail(spark, data_dir)
-    sources = materialize(last_fetched(having_blob(emails, blobs), Landing(spark, data_dir).fetch_requests))
+    keys = materialize(having_blob(emails, blobs).select(*EMAIL_KEY, "blob_id", "subject"))
+    sources = materialize(last_fetched(keys, Landing(spark, data_dir).fetch_requests))
     terms = materialize(results.source_terms(sources, blobs))
-    related = results.more_like(partial_index(emails, blobs, ["body"], terms), terms)
+    related = results.more_like(partial_index(keys, blobs, ["body"], terms), terms)
     return related.select(*EMAIL_KEY, "source_id", "rank", "score")
 
 
 def validate_search_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each request can run in the flat syntax, or why it is refused."""
+    """Whether each user's request can run in the flat syntax, and if not, the first reason for refusing it."""
     landing = Landing(spark, data_dir)
     checked = requests.check_requests(landing.search_requests, landing.accounts)
     return checked.select("request_id", "status", "n_clauses")
 
 
-def run_search_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer all requests in the flat syntax from a written index."""
-    return _answer(spark, data_dir, requests.check_requests)
+def run_search_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Answer all requests in the flat syntax at once, each with its own text, limit and result fields.
 
+    Writes the ``index`` of the accounts that have search enabled, the ``statuses`` of all requests and the ranked
+    ``results``, which are also returned. A request that is refused does not affect the others.
+    """
+    return _answer(spark, data_dir, output_dir, requests.check_requests)
 
-def run_nested_search_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer all requests in the full syntax, which adds AND, OR, NOT, groups, ranges, sets and match-all."""
-    return _answer(spark, data_dir, requests.check_nested_requests)
 
+def run_nested_search_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Answer all requests in the full syntax, which adds AND, OR, NOT, groups, ranges, sets and match-all.
 
-def _answer(spark: SparkSession, data_dir: str, check: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
-    """Writes the index, every request with its status, and the results."""
-    landing = Landing(spark, data_dir)
+    Writes and returns the same tables as ``run_search_requests``.
+    """
+    return _answer(spark, data_dir, output_dir, requests.check_nested_requests)
+
+
+def _answer(
+    spark: SparkSession, data_dir: str, output_dir: str | None, check: Callable[[DataFrame, DataFrame], DataFrame]
+) -> DataFrame:
+    landing, folder = Landing(spark, data_dir), output_folder(spark, output_dir)
+    searchable = lookup(landing.emails, landing.accounts.where("search_enabled"), ["account_id"], "left_semi")
     index, checked = run_together(
         spark,
-        lambda: _index(spark, data_dir),
-        lambda: save(check(landing.search_requests, landing.accounts), work_folder(spark, "request_statuses")),
+        lambda: index_mail(first_versions(searchable), landing.blobs, f"{folder}/index"),
+        lambda: save(check(landing.search_requests, landing.accounts), f"{folder}/statuses"),
     )
-    return save(requests.answer_requests(index, checked), work_folder(spark, "results"))
+    return save(requests.answer_requests(index, checked), f"{folder}/results")
 
 
 def _scan(spark: SparkSession, data_dir: str) -> Scan:
     return Scan(*archived_mail(spark, data_dir))
-
-
-def _index(spark: SparkSession, data_dir: str) -> Index:
-    return index_mail(*archived_mail(spark, data_dir), work_folder(spark, "index"))

@@ -1,7 +1,9 @@
-"""The streaming jobs, fed with the landed tables in several deliveries and stopped after each."""
+"""The streaming jobs, fed with the landed tables in several deliveries and stopped after each.
+
+Each keeps its tables and its checkpoint in ``output_dir``, and returns what the tables hold in the end.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from mailcellar.functions.records import members_text
 from mailcellar.jobs.archive import MAILBOXES, email_states
@@ -11,58 +13,70 @@ from mailcellar.search.index import TERM_KEY, open_index, term_counts, with_rank
 from mailcellar.search.query import DEFAULT_FIELDS
 from mailcellar.search.requests import check_requests
 from mailcellar.sources.landing import Landing
-from mailcellar.sources.scratch import materialize, work_folder
+from mailcellar.sources.scratch import materialize, output_folder
 from mailcellar.sources.store import Store
 from mailcellar.streaming import alerts, archiving, monitors
 from mailcellar.streaming.replay import replay
 
 
-def streaming_backup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Back up a stream of email records. Returns every archived email with its blob's size and index state."""
-    landing, folder = Landing(spark, data_dir), work_folder(spark, "archive")
+def streaming_backup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Back up a stream of email records batch by batch. Unlike a backup by cursor, it also keeps late mail.
+
+    Returns every archived email with the size of its message and whether it has been indexed.
+    """
+    landing, folder = Landing(spark, data_dir), output_folder(spark, output_dir)
     replay([landing.emails], "record_no", lambda feed: archiving.start_backup(feed, landing, folder))
     emails = email_states(Store(spark, folder)).withColumn("mailbox_ids", members_text("mailbox_ids"))
     properties = ("record_no", "blob_id", "received_at", "subject", "mailbox_ids")
     return emails.select(*EMAIL_KEY, *properties, "blob_bytes", "indexed")
 
 
-def stream_mailboxes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mailbox table that a stream of listings leaves, with when each mailbox was first and last seen."""
-    listings, folder = Landing(spark, data_dir).mailboxes, work_folder(spark, "archive")
+def stream_mailboxes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Keep the mailbox table current from a stream of listings, in which an older version may arrive later.
+
+    Returns each mailbox's newest version, with the times at which it was first and last listed.
+    """
+    listings, folder = Landing(spark, data_dir).mailboxes, output_folder(spark, output_dir)
     replay([listings], "landed_at", lambda feed: archiving.start_mailbox_upserts(feed, folder))
     properties = ("record_no", "name", "parent_id", "role", "total_emails", "unread_emails")
     return Store(spark, folder).read(MAILBOXES).select(*MAILBOX_KEY, *properties, "first_seen_at", "last_seen_at")
 
 
-def stream_search_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Index a stream of raw messages. Returns the subject and body vocabulary of the final index."""
-    landing, folder = Landing(spark, data_dir), work_folder(spark, "index")
+def stream_search_index(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Make each email searchable as soon as its raw message arrives in a stream, however late that is.
+
+    Returns the subject and body vocabulary of the final index, which equals that of an index built in one go.
+    """
+    landing, folder = Landing(spark, data_dir), output_folder(spark, output_dir)
     emails = materialize(first_versions(landing.emails))
     replay([landing.blobs], "landed_at", lambda feed: archiving.start_indexing(feed, emails, folder))
     index = open_index(spark, folder)
-    vocabulary = term_counts(index.postings.where(F.col("field").isin(*DEFAULT_FIELDS)))
+    vocabulary = term_counts(index.postings_in(DEFAULT_FIELDS))
     return with_ranking_inputs(vocabulary, index.field_stats).select(*TERM_KEY, "df", "total_tf", "n_docs")
 
 
-def stream_attach_blobs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match streams of email records and raw messages: which downloads are on time, late, missing or unclaimed."""
-    landing, folder = Landing(spark, data_dir), work_folder(spark, "monitor")
+def stream_attach_blobs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Match a stream of email records with one of raw messages, to see whether downloads keep up.
+
+    Returns every blob that either side knows as on_time, late (by over an hour), missing or orphan.
+    """
+    landing, folder = Landing(spark, data_dir), output_folder(spark, output_dir)
     sightings = [landing.emails.select(*EMAIL_KEY, "blob_id", "landed_at"), landing.blobs.drop("content")]
     replay(sightings, "landed_at", lambda emails, blobs: monitors.start_download_monitor(emails, blobs, folder))
     return Store(spark, folder).read(monitors.DOWNLOADS)
 
 
-def stream_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """From a stream of email records: the emails per account and day of receipt, and how late they landed."""
+def stream_daily_volume(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Watch a stream of email records: the emails per account and day of receipt, and how late they landed."""
     records = Landing(spark, data_dir).emails.select("record_no", *EMAIL_KEY, "blob_id", "received_at", "landed_at")
-    folder = work_folder(spark, "monitor")
+    folder = output_folder(spark, output_dir)
     replay([records], "record_no", lambda feed: monitors.start_volume_monitor(feed, folder))
     return Store(spark, folder).read(monitors.DAILY_VOLUME)
 
 
-def stream_search_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep users' searches standing, and report each email of the stream that matches one made before it landed."""
-    landing, folder = Landing(spark, data_dir), work_folder(spark, "alerts")
+def stream_search_alerts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Keep users' searches standing, and raise one alert for each matching email that lands after the search."""
+    landing, folder = Landing(spark, data_dir), output_folder(spark, output_dir)
     standing = alerts.standing_searches(check_requests(landing.search_requests, landing.accounts))
     replay([landing.emails], "record_no", lambda feed: alerts.start_alerts(feed, landing, standing, folder))
     return Store(spark, folder).read(alerts.ALERTS)

@@ -1,133 +1,85 @@
-"""Running a whole table of searches as one join with the index.
+"""Running a whole table of searches with one pass over the index.
 
-Each search becomes rows, one per span of each of its patterns. The spans are joined to the vocabulary and then to
-the postings. After one shuffle by search and document, phrases are counted and the groups of the search are
-settled from the innermost outwards.
+The postings that any search could need are copied out first. Joining them to the searches' spans gives each
+pattern's score in each document, and one aggregation per level of nesting turns those into hits.
 """
 
-from collections.abc import Iterator
-from dataclasses import replace
-from typing import NamedTuple
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mailcellar.functions.per_row import per_row
 from mailcellar.functions.phrases import count_near_phrases, count_phrases, shifted
 from mailcellar.functions.scoring import bm25_sql
-from mailcellar.operators.partitioning import with_evaluated
+from mailcellar.operators.scans import with_evaluated
+from mailcellar.operators.skew import lookup
 from mailcellar.search.corpus import Index
 from mailcellar.search.index import FIELD_KEY, TERM_KEY, term_counts, with_ranking_inputs
-from mailcellar.search.patterns import patterns_of
-from mailcellar.search.query import Boost, Group, Query
-from mailcellar.search.syntax import parse
+from mailcellar.search.spans import Searches
 from mailcellar.sources.scratch import materialize
 
-_SHOULD, _MUST, _MUST_NOT = range(3)
-
-# ``path`` leads from the outermost group to the pattern: at each step the clause's number and role, and how many
-# clauses its group requires.
-_SPANS = """array<struct<
-    path: array<struct<clause_no: int, role: int, n_required: int>>, weight: double, field: string, slop: int,
-    is_ranked: boolean, n_offsets: int, offset: int, low: string, high: string>>"""
-
 _HIT_KEY = ["search_id", "account_id", "id"]
-_STEM_LENGTH = 3
-_NON_ASCII = 128
-
-
-class Searches(NamedTuple):
-    """Searches that have been read: their spans, how deep their groups nest and which fields they look at."""
-
-    spans: DataFrame
-    depth: int
-    fields: list[str]
 
-
-def prepare(searches: DataFrame) -> Searches:
-    """Read searches given as ``search_id``, ``account_id`` and a valid ``query_text``. Spans keep other columns."""
-    spans = materialize(searches.select("*", F.inline(per_row(_read_spans, _SPANS, "query_text"))).drop("query_text"))
-    depth, fields = spans.agg(F.max(F.size("path")), F.collect_set("field")).first()
-    return Searches(spans, depth or 0, fields)
+# Ranges and prefixes find their terms by an equi-join on the first character. All beyond ASCII count as one.
+_TERM_INITIAL = "least(ascii(term), 128)"
+_SPAN_INITIALS = "sequence(least(ascii(low), 128), least(ascii(high), 128))"
 
 
 def batch_hits(index: Index, searches: Searches) -> DataFrame:
     """Every hit of every search, as ``search_id``, ``account_id``, ``id`` and ``score``."""
-    postings = index.postings_in(searches.fields)
-    wanted = materialize(_resolve_terms(searches.spans, term_counts(postings), index.field_stats))
-    matches = _match_patterns(postings.join(wanted, TERM_KEY).repartition(*_HIT_KEY))
-    for level in reversed(range(searches.depth)):
-        matches = _settle_groups(matches, level)
-    return matches.drop("path")
-
-
-def batch_matches(index: Index, searches: Searches) -> DataFrame:
-    """The hits without scores, which spares working out the field statistics."""
-    return batch_hits(replace(index, field_stats=index.field_stats.limit(0)), searches).drop("score")
-
-
-def _read_spans(query_text: str) -> list[tuple]:
-    return list(_flatten(parse(query_text), path=[], weight=1.0))
-
+    postings = _needed_postings(index.postings, searches)
+    whole_terms = searches.spans.withColumn("term", F.expr("if(high IS NULL, low, NULL)"))
+    rated = with_ranking_inputs(lookup(whole_terms, term_counts(postings), TERM_KEY, "left"), index.field_stats)
+    return _hits(postings, materialize(rated.select(*searches.spans.columns, "idf", "avg_len")), searches.depth)
 
-def _flatten(query: Query, path: list[tuple[int, int, int]], weight: float) -> Iterator[tuple]:
-    if isinstance(query, Boost):
-        yield from _flatten(query.query, path, weight * query.weight)
-    elif isinstance(query, Group):
-        for role, clauses in ((_MUST, query.must), (_SHOULD, query.should), (_MUST_NOT, query.must_not)):
-            for clause_no, clause in enumerate(clauses):
-                yield from _flatten(clause, [*path, (clause_no, role, len(query.must))], weight)
-    else:
-        for number, pattern in enumerate(patterns_of(query)):
-            shape = (pattern.field, pattern.slop, pattern.is_ranked, len(pattern.offsets))
-            yield from (([*path, (number, _SHOULD, 0)], weight, *shape, *span) for span in pattern.spans)
 
+def batch_matches(postings: DataFrame, searches: Searches) -> DataFrame:
+    """The hits without scores. They need no statistics, so the postings can come straight from new mail."""
+    unrated = searches.spans.withColumns({"idf": F.lit(1.0), "avg_len": F.lit(1.0)})
+    return _hits(_needed_postings(postings, searches), unrated, searches.depth).drop("score")
 
-def _resolve_terms(spans: DataFrame, vocabulary: DataFrame, field_stats: DataFrame) -> DataFrame:
-    """Pair each span with all the indexed terms in it.
 
-    To keep this an equi-join, a term is offered under three keys: itself, its first letters and its initial. A span
-    asks under the most selective kind that covers it.
-    """
-    term, low, high = F.col("term"), F.col("low"), F.col("high")
-    offered = F.array(term, _stem_key(term), _initial_key(_initial(term)))
-    asked = (
-        F.when(high.isNull(), F.array(low))
-        .when(_stem_key(low) == _stem_key(high), F.array(_stem_key(low)))
-        .otherwise(F.transform(F.sequence(_initial(low), _initial(high)), _initial_key))
-    )
-    paired = spans.withColumn("key", F.explode(asked)).join(
-        vocabulary.withColumn("key", F.explode(offered)), [*FIELD_KEY, "key"]
+def _needed_postings(postings: DataFrame, searches: Searches) -> DataFrame:
+    """All postings of each term that a search of the same account names, or that may lie in one of its ranges."""
+    spans = searches.spans
+    terms = spans.where("high IS NULL").selectExpr(*FIELD_KEY, "low AS term", "true AS is_named")
+    initials = spans.where("high IS NOT NULL").selectExpr(
+        *FIELD_KEY, f"explode({_SPAN_INITIALS}) AS initial", "true AS may_be_in_range"
     )
-    resolved = with_ranking_inputs(paired.where((term == low) | ((term > low) & (term < high))), field_stats)
-    whole_term_idf = F.when(high.isNull(), F.col("idf")).alias("idf")
-    return resolved.select(*spans.drop("low", "high").columns, "term", whole_term_idf, "avg_len")
-
-
-def _stem_key(text: Column) -> Column:
-    return F.concat(F.substring(text, 1, _STEM_LENGTH), F.lit("*"))
-
-
-def _initial(text: Column) -> Column:
-    return F.least(F.ascii(text), F.lit(_NON_ASCII))
-
-
-def _initial_key(code: Column) -> Column:
-    return F.concat(F.lit("#"), F.char(code))
-
-
-def _match_patterns(found: DataFrame) -> DataFrame:
-    """From the postings that fill a pattern's spans in a document to the pattern's score there."""
+    searched = postings.where(F.col("field").isin(searches.fields)).withColumn("initial", F.expr(_TERM_INITIAL))
+    marked = lookup(searched, initials.distinct(), [*FIELD_KEY, "initial"], "left")
+    marked = lookup(marked, terms.distinct(), TERM_KEY, "left")
+    return materialize(marked.where("is_named OR may_be_in_range").select(postings.columns))
+
+
+def _hits(postings: DataFrame, spans: DataFrame, depth: int) -> DataFrame:
+    single = postings.join(spans.where("is_one_term").withColumnRenamed("low", "term"), TERM_KEY)
+    compound = _count_patterns(_postings_in_spans(postings, spans.where("NOT is_one_term")))
+    scored = (*_HIT_KEY, "path", f"weight * if(is_ranked, {bm25_sql()}, 1) AS score")
+    matches = single.selectExpr(*scored).union(compound.selectExpr(*scored))
+    if depth > 1:
+        matches = matches.repartition(*_HIT_KEY)
+    for level in range(depth - 1, 0, -1):
+        outer_path = F.slice("path", 1, level).alias("path")
+        matches = _matching_groups(matches, level, outer_path, F.get("path", level)["group_no"].alias("group_no"))
+    return _matching_groups(matches, 0)
+
+
+def _postings_in_spans(postings: DataFrame, spans: DataFrame) -> DataFrame:
+    """Each span with its postings. A posting is offered under its term and its initial, and a span asks for one."""
+    offered = postings.withColumn("key", F.expr(f"explode(array(term, '#' || {_TERM_INITIAL}))"))
+    keys = f"if(high IS NULL, array(low), transform({_SPAN_INITIALS}, initial -> '#' || initial))"
+    paired = offered.join(spans.withColumn("key", F.expr(f"explode({keys})")), [*FIELD_KEY, "key"])
+    return paired.where("high IS NULL OR (term >= low AND term < high)")
+
+
+def _count_patterns(found: DataFrame) -> DataFrame:
+    """From the postings in a pattern's spans to ``tf``, how often the pattern occurs in each document."""
     is_phrase = F.col("n_offsets") > 1
-    grouped = found.groupBy(*_HIT_KEY, "path", "weight", "slop", "is_ranked", "n_offsets", "field_len", "avg_len").agg(
-        F.sum("tf").alias("term_tf"),
+    same_for_pattern = ("path", "weight", "slop", "is_ranked", "n_offsets", "field_len", "avg_len")
+    grouped = found.groupBy("id", "search_id", "pattern_no", "account_id", *same_for_pattern).agg(
         F.sum("idf").alias("idf"),
         F.collect_list(F.when(is_phrase, F.struct("offset", "positions"))).alias("places"),
     )
-    tf = F.when(is_phrase, _count_phrase(F.col("places"))).otherwise(F.col("term_tf"))
-    relevance = F.when(F.col("is_ranked"), F.expr(bm25_sql())).otherwise(1.0)
-    occurring = with_evaluated(grouped, tf=tf).where("tf > 0")
-    return occurring.select(*_HIT_KEY, "path", (F.col("weight") * relevance).alias("score"))
+    return with_evaluated(grouped, tf=F.when(is_phrase, _count_phrase(F.col("places"))).otherwise(1)).where("tf > 0")
 
 
 def _count_phrase(places: Column) -> Column:
@@ -139,18 +91,19 @@ def _count_phrase(places: Column) -> Column:
     offsets = F.sort_array(F.array_distinct(places["offset"]))
     aligned = F.transform(offsets, aligned_at)
     return (
-        F.when(F.size(offsets) < F.col("n_offsets"), 0)
+        F.when((F.size(places) < F.col("n_offsets")) | (F.size(offsets) < F.col("n_offsets")), 0)
         .when(F.col("slop") == 0, count_phrases(aligned))
         .otherwise(count_near_phrases(aligned, F.col("slop")))
     )
 
 
-def _settle_groups(matches: DataFrame, level: int) -> DataFrame:
-    """Merge the matched clauses at one depth into their groups. Shallower ones pass through as groups of one."""
+def _matching_groups(matches: DataFrame, level: int, *group_key: Column) -> DataFrame:
+    """Sum the matches at one level of their paths into their groups, and keep the groups that match.
+
+    Matches whose path is shorter have no bits to compare, and pass through.
+    """
     step = F.get("path", level)
-    groups = matches.groupBy(*_HIT_KEY, F.slice("path", 1, level).alias("path")).agg(
-        F.sum("score").alias("score"),
-        F.count_if(step["role"] == _MUST_NOT).alias("n_excluding"),
-        (F.coalesce(F.max(step["n_required"]), F.lit(0)) - F.count_if(step["role"] == _MUST)).alias("n_lacking"),
+    groups = matches.groupBy(*_HIT_KEY, *group_key).agg(
+        F.sum("score").alias("score"), F.bit_or(step["bit"]).eqNullSafe(F.max(step["required"])).alias("is_match")
     )
-    return groups.where("n_excluding = 0 AND n_lacking = 0").select(*_HIT_KEY, "path", "score")
+    return groups.where("is_match").drop("is_match")

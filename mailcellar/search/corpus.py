@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from mailcellar.functions.phrases import count_near_phrases, count_phrases, shifted
 from mailcellar.operators.messages import once_per_blob, parse_bodies
-from mailcellar.operators.partitioning import lookup, with_evaluated
+from mailcellar.operators.scans import with_evaluated
+from mailcellar.operators.skew import lookup
 from mailcellar.operators.totals import stack
 from mailcellar.schemas import BLOB_KEY, EMAIL_KEY
 from mailcellar.search.documents import field_terms, having_blob, with_record_fields
@@ -96,16 +97,13 @@ class Scan:
     def evidence(self, patterns: Patterns) -> Evidence:
         in_body = {pattern: number for pattern, number in patterns.items() if pattern.field == "body"}
         in_record = {pattern: number for pattern, number in patterns.items() if pattern not in in_body}
-        records = with_record_fields(self.emails, ["subject", *_fields_of(in_record)])
-        counted = _with_counts(records, in_record, "in_record") if in_record else records
+        per_document = with_record_fields(self.emails, ["subject"])
+        if in_record:
+            per_document = _with_counts(per_document, in_record)
         if in_body:
-            bodies = _with_counts(parse_bodies(self.blobs), in_body, "in_body").select(*BLOB_KEY, "in_body")
-            # The counts travel as one struct, so both users of the result share the shuffle and the parsing.
-            counted = lookup(counted, once_per_blob(bodies), BLOB_KEY)
+            per_document = lookup(per_document, _body_counts(self.blobs, in_body), BLOB_KEY)
         else:
-            counted = having_blob(counted, self.blobs)
-        counts = [f"{name}.*" for name in ("in_record", "in_body") if name in counted.columns]
-        per_document = counted.selectExpr(*records.columns, *counts)
+            per_document = having_blob(per_document, self.blobs)
         tallies = per_document.selectExpr(
             "account_id",
             "1 AS n_docs",
@@ -121,21 +119,31 @@ class Scan:
 Corpus = Index | Scan
 
 
-def _with_counts(texts: DataFrame, patterns: Patterns, column: str) -> DataFrame:
+def _with_counts(texts: DataFrame, patterns: Patterns) -> DataFrame:
+    """Add ``tf_<number>`` for each pattern and ``len_<field>`` for each of their fields."""
     fields = _fields_of(patterns)
-    counts = F.struct(
-        *(_count_in_terms(pattern).alias(f"tf_{number}") for pattern, number in patterns.items()),
-        *(F.expr(f"size(array_compact(terms_{name})) AS len_{name}") for name in fields),
-    )
-    split = texts.withColumns({f"terms_{name}": field_terms(name) for name in fields})
-    return with_evaluated(split, **{column: counts})
+    return with_evaluated(
+        texts.withColumns({f"terms_{name}": field_terms(name) for name in fields}),
+        **{f"tf_{number}": _count_in_terms(pattern) for pattern, number in patterns.items()},
+        **{f"len_{name}": F.expr(f"size(array_compact(terms_{name}))") for name in fields},
+    ).drop(*(f"terms_{name}" for name in fields))
+
+
+def _body_counts(blobs: DataFrame, patterns: Patterns) -> DataFrame:
+    """The counts of each message. They are shuffled as one struct, so that hits and tallies share the parsing.
+
+    A generator unpacks them again. Plain aliases would make the optimizer derive a filter for every subset of them.
+    """
+    counted = _with_counts(parse_bodies(blobs), patterns).drop("body")
+    packed = counted.select(*BLOB_KEY, F.struct(*counted.drop(*BLOB_KEY).columns).alias("counts"))
+    return once_per_blob(packed).selectExpr(*BLOB_KEY, "inline(array(counts))")
 
 
 def _count_in_terms(pattern: Pattern) -> Column:
     terms = F.col(f"terms_{pattern.field}")
     if not pattern.is_ranked:
         return F.size(F.filter(terms, lambda term: pattern.accepts(0, term)))
-    if pattern.offsets == [0]:
+    if pattern.is_one_term:
         return F.size(terms) - F.size(F.array_remove(terms, pattern.whole_terms[0]))
 
     def positions_at(offset: int) -> Column:
@@ -155,4 +163,4 @@ def _fields_of(patterns: Patterns) -> Sequence[str]:
 
 
 def _single_terms(patterns: Patterns) -> list[tuple[Pattern, int]]:
-    return [(pattern, number) for pattern, number in patterns.items() if pattern.is_ranked and pattern.offsets == [0]]
+    return [(pattern, number) for pattern, number in patterns.items() if pattern.is_ranked and pattern.is_one_term]

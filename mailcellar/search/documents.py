@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailcellar.functions import text
-from mailcellar.operators.messages import bodies
-from mailcellar.operators.partitioning import lookup
+from mailcellar.operators.messages import parse_bodies, with_messages
+from mailcellar.operators.skew import lookup
 from mailcellar.schemas import BLOB_KEY, EMAIL_KEY
 from mailcellar.search.inversion import invert
 from mailcellar.search.query import FIELDS
@@ -15,29 +15,21 @@ from mailcellar.search.query import FIELDS
 # Every document is taken to hold this term once, in a field of the same name.
 EVERY = "every"
 
-LIST_FIELDS = ("from_name", "from_email", "to_name", "to_email", "cc_name", "cc_email", "bcc")
-
-# The fields that are made from an email record. Servers don't deliver blind copies, so bcc stays empty.
-_FROM_RECORD = {
-    "subject": "ifnull(subject, '')",
-    **{
-        f"{header}_{part}": f"transform(ifnull({header}_addrs.{part}, array()), value -> ifnull(value, ''))"
-        for header in ("from", "to", "cc")
-        for part in ("name", "email")
-    },
+# The fields with several values, and where an email record has them. Servers don't deliver blind copies.
+LIST_FIELDS = {
+    "from_name": "from_addrs.name",
+    "from_email": "from_addrs.email",
+    "to_name": "to_addrs.name",
+    "to_email": "to_addrs.email",
+    "cc_name": "cc_addrs.name",
+    "cc_email": "cc_addrs.email",
     "bcc": "CAST(array() AS array<string>)",
 }
 
 
-def with_record_fields(emails: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
-    """Add those of the fields that need no raw message."""
-    return emails.withColumns({field: F.expr(sql) for field, sql in _FROM_RECORD.items() if field in fields})
-
-
 def documents(emails: DataFrame, blobs: DataFrame) -> DataFrame:
-    """One document for each email that has a raw message. ``emails`` has one row per email."""
-    # The planner takes every string for twenty bytes, so without the hint it might broadcast the bodies.
-    return with_record_fields(lookup(emails, bodies(blobs).hint("merge"), BLOB_KEY))
+    """Each email that has a raw message, with that message's ``body``. ``emails`` has one row per email."""
+    return with_messages(emails, blobs, parse_bodies)
 
 
 def having_blob(emails: DataFrame, blobs: DataFrame) -> DataFrame:
@@ -45,24 +37,39 @@ def having_blob(emails: DataFrame, blobs: DataFrame) -> DataFrame:
     return lookup(emails, blobs.select(*BLOB_KEY).distinct(), BLOB_KEY, "left_semi")
 
 
+def with_record_fields(emails: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
+    """The subject and the chosen address fields as results show them, with empty values in place of nulls."""
+    lists = {
+        field: F.expr(f"transform(ifnull({values}, array()), value -> ifnull(value, ''))")
+        for field, values in LIST_FIELDS.items()
+        if field in fields
+    }
+    return emails.withColumns({"subject": F.expr("ifnull(subject, '')"), **lists})
+
+
 def field_terms(field: str) -> Column:
-    if field == EVERY:
-        return F.lit([EVERY]).cast("array<string>")
-    return text.terms_of_values(field) if field in LIST_FIELDS else text.terms(field)
+    return text.terms(_field_text(field))
 
 
 def terms_by_field(docs: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
-    """One row per document and field, with the field's array of ``terms``."""
-    cells = (cell for field in fields for cell in (F.lit(field), field_terms(field)))
-    return docs.select(*EMAIL_KEY, F.stack(F.lit(len(fields)), *cells).alias("field", "terms"))
+    """One row per document and field that is not empty, with the field's array of ``terms``."""
+    cells = ", ".join(f"'{field}', {_field_text(field)}" for field in fields)
+    texts = docs.selectExpr(*EMAIL_KEY, f"stack({len(fields)}, {cells}) AS (field, text)").where("text <> ''")
+    return texts.select(*EMAIL_KEY, "field", text.terms("text").alias("terms"))
 
 
 def tokens(docs: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
     """One row per kept token, with its ``field``, ``position`` and ``term``."""
-    placed = terms_by_field(docs, fields).select(*EMAIL_KEY, "field", F.posexplode("terms").alias("position", "term"))
-    return placed.where(F.isnotnull("term"))
+    placed = F.posexplode_outer("terms").alias("position", "term")
+    return terms_by_field(docs, fields).select(*EMAIL_KEY, "field", placed).where(F.isnotnull("term"))
 
 
 def postings(docs: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
     """One row per document, field and term. No row lists all documents of a term, so none grows with the index."""
     return invert(terms_by_field(docs, fields))
+
+
+def _field_text(field: str) -> str:
+    if field == EVERY:
+        return f"'{EVERY}'"
+    return text.as_one_text(LIST_FIELDS[field]) if field in LIST_FIELDS else f"ifnull({field}, '')"

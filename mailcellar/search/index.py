@@ -13,12 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailcellar.functions.scoring import idf_sql
-from mailcellar.operators.partitioning import lookup
+from mailcellar.operators.messages import narrow_blobs
+from mailcellar.operators.scans import absent_from
+from mailcellar.operators.skew import lookup
 from mailcellar.operators.totals import stack, sums
 from mailcellar.parallel import run_together
 from mailcellar.schemas import EMAIL_KEY
 from mailcellar.search.corpus import Index
-from mailcellar.search.documents import EVERY, documents, having_blob, postings, with_record_fields
+from mailcellar.search.documents import EVERY, documents, having_blob, postings, terms_by_field, with_record_fields
 from mailcellar.search.inversion import POSTINGS_SCHEMA
 from mailcellar.search.query import FIELDS
 from mailcellar.sources.scratch import materialize
@@ -60,32 +62,34 @@ def read_index(store: Store) -> Index:
 def index_mail(emails: DataFrame, blobs: DataFrame, folder: str) -> Index:
     """Add mail to the index in a folder, creating it if absent, and commit. ``emails`` has one row per email."""
     store = Store(emails.sparkSession, folder)
-    add_documents(store, not_indexed(store, emails), blobs)
+    if store.version:
+        emails = materialize(not_indexed(store, emails))
+        blobs = narrow_blobs(blobs, emails)
+    add_documents(store, emails, blobs)
     store.commit()
     return read_index(store)
 
 
 def not_indexed(store: Store, emails: DataFrame) -> DataFrame:
-    return emails.join(store.read(STORED_DOCUMENTS), EMAIL_KEY, "left_anti")
+    return absent_from(store.read(STORED_DOCUMENTS), emails, EMAIL_KEY)
 
 
 def add_documents(store: Store, emails: DataFrame, blobs: DataFrame) -> DataFrame:
     """Write a batch for those of the emails that have a blob, without committing. Returns its stored documents."""
+    written = store.append(POSTINGS, postings_of(emails, blobs))
+    indexed = emails.join(written.where(f"field = '{EVERY}' AND term = '{EVERY}'"), EMAIL_KEY, "left_semi")
+    stored_fields = with_record_fields(indexed).withColumn("batch_no", F.lit(store.next_version))
+    stored, _ = run_together(
+        store.spark,
+        lambda: store.append(STORED_DOCUMENTS, stored_fields),
+        lambda: store.append(FIELD_STATS, _field_stats(written, FIELDS)),
+    )
+    return stored
 
-    def write_documents() -> DataFrame:
-        stored_fields = with_record_fields(having_blob(emails, blobs))
-        return store.append(STORED_DOCUMENTS, stored_fields.withColumn("batch_no", F.lit(store.next_version)))
 
-    def write_postings() -> DataFrame:
-        written = store.append(POSTINGS, _postings(emails, blobs, FIELDS))
-        return store.append(FIELD_STATS, _field_stats(written, FIELDS))
-
-    return run_together(store.spark, write_documents, write_postings)[0]
-
-
-def temporary_index(emails: DataFrame, blobs: DataFrame) -> Index:
-    """An unsorted index in scratch space, for a job that searches some mail once."""
-    return _scratch_index(_postings(emails, blobs, FIELDS), having_blob(emails, blobs), FIELDS)
+def postings_of(emails: DataFrame, blobs: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
+    """The postings that an index of these fields would hold for the mail."""
+    return postings(documents(emails, blobs), sorted({*fields, EVERY}))
 
 
 def partial_index(emails: DataFrame, blobs: DataFrame, fields: Sequence[str], terms: DataFrame) -> Index:
@@ -94,9 +98,12 @@ def partial_index(emails: DataFrame, blobs: DataFrame, fields: Sequence[str], te
     All other terms of an account's field are lumped into one posting, which keeps the field statistics exact.
     """
     wanted = terms.select("account_id", "term").distinct().withColumn("wanted", F.lit(True))
-    marked = lookup(_postings(emails, blobs, fields), wanted, ["account_id", "term"], "left")
+    kept = terms_by_field(documents(emails, blobs), [*fields, EVERY]).withColumn("terms", F.array_compact("terms"))
+    tokens = kept.withColumn("field_len", F.size("terms")).withColumn("term", F.explode_outer("terms"))
+    marked = lookup(tokens.where("term IS NOT NULL"), wanted, ["account_id", "term"], "left")
     particulars = [F.when(F.col("wanted"), F.col(name)).alias(name) for name in ("term", "id", "field_len")]
-    return _scratch_index(marked.groupBy(*FIELD_KEY, *particulars).agg(*sums("tf")), having_blob(emails, blobs), fields)
+    written = materialize(marked.groupBy(*FIELD_KEY, *particulars).agg(F.count("*").alias("tf")))
+    return Index(written, with_record_fields(having_blob(emails, blobs), ["subject"]), _field_stats(written, fields))
 
 
 def term_counts(term_postings: DataFrame) -> DataFrame:
@@ -112,7 +119,7 @@ def with_ranking_inputs(counts: DataFrame, field_stats: DataFrame) -> DataFrame:
 
 def term_statistics(emails: DataFrame, blobs: DataFrame) -> DataFrame:
     """The ranking inputs of every term, straight from mail. Only the vocabulary is ever written."""
-    counts = materialize(term_counts(_postings(emails, blobs, FIELDS)))
+    counts = materialize(term_counts(postings_of(emails, blobs)))
     field_stats = _field_stats(counts.withColumnRenamed("total_tf", "tf"), FIELDS)
     return with_ranking_inputs(counts.where(F.col("field") != EVERY), field_stats)
 
@@ -125,15 +132,6 @@ def describe_index(index: Index) -> DataFrame:
     return sizes.withColumn("avg_len", F.expr("n_tokens / n_docs"))
 
 
-def _postings(emails: DataFrame, blobs: DataFrame, fields: Sequence[str]) -> DataFrame:
-    return postings(documents(emails, blobs), [*fields, EVERY])
-
-
-def _scratch_index(term_postings: DataFrame, indexed: DataFrame, fields: Sequence[str]) -> Index:
-    written = materialize(term_postings)
-    return Index(written, with_record_fields(indexed, ["subject"]), _field_stats(written, fields))
-
-
 def _field_stats(term_postings: DataFrame, fields: Sequence[str]) -> DataFrame:
     per_field = term_postings.groupBy(*FIELD_KEY).agg(*sums("tf"))
     totals = F.map_from_entries(F.collect_list(F.struct("field", "tf"))).alias("totals")

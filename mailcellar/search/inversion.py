@@ -1,7 +1,7 @@
 """Turning arrays of terms into postings within a task.
 
 A document is already in one place, so exploding its terms and grouping them again would sort and shuffle every
-token for nothing. Doing it on Arrow batches is about five times as fast.
+token for nothing. Doing it on Arrow batches is about three times as fast.
 """
 
 from collections.abc import Iterable, Iterator
@@ -21,26 +21,34 @@ def invert(term_arrays: DataFrame) -> DataFrame:
 
 def _invert_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        tokens, offsets = batch["terms"].flatten(), batch["terms"].offsets.to_numpy()
-        kept = np.flatnonzero(tokens.is_valid().to_numpy(zero_copy_only=False))
-        rows = pc.list_parent_indices(batch["terms"]).to_numpy()[kept]
-        positions = (kept - offsets[rows] + offsets[0]).astype(np.int32)
-        terms = tokens.drop_null().dictionary_encode()
+        rows, positions, terms = _kept_tokens(batch["terms"])
 
-        # Coming out in term order leaves little to do for the sort before the index is written.
+        # A stable sort by term keeps the tokens of each row together and in order, so each stretch is one posting.
+        # It also leaves little to do for the sort before the index is written.
         codes = terms.indices.to_numpy()
-        order = np.argsort(pc.rank(terms.dictionary).to_numpy()[codes], kind="stable")
-        rows, codes = rows[order], codes[order]
-        starts = np.flatnonzero(np.diff(rows, prepend=-1) | np.diff(codes, prepend=-1))
-        bounds, owners = np.append(starts, len(order)).astype(np.int32), rows[starts]
+        alphabetical = pc.rank(terms.dictionary).to_numpy().astype(np.min_scalar_type(len(terms.dictionary)))
+        order = np.argsort(alphabetical[codes], kind="stable")
+        starts = np.flatnonzero(np.diff(rows[order], prepend=-1) | np.diff(codes[order], prepend=-1))
+        bounds = np.append(starts, len(order)).astype(np.int32)
+        first_tokens = order[starts]
+        owners = rows[first_tokens]
         yield pa.record_batch(
             {
                 "account_id": batch["account_id"].take(owners),
                 "field": batch["field"].take(owners),
-                "term": terms.dictionary.take(codes[starts]),
+                "term": terms.dictionary.take(codes[first_tokens]),
                 "id": batch["id"].take(owners),
                 "tf": np.diff(bounds),
                 "positions": pa.ListArray.from_arrays(bounds, positions[order]),
                 "field_len": np.bincount(rows).astype(np.int32)[owners],
             }
         )
+
+
+def _kept_tokens(term_arrays: pa.ListArray) -> tuple[np.ndarray, np.ndarray, pa.DictionaryArray]:
+    """The row, position and term of every token that is not a gap."""
+    tokens, offsets = term_arrays.flatten(), term_arrays.offsets.to_numpy()
+    kept = np.flatnonzero(tokens.is_valid().to_numpy(zero_copy_only=False))
+    rows = pc.list_parent_indices(term_arrays).to_numpy()[kept]
+    positions = (kept - offsets[rows] + offsets[0]).astype(np.int32)
+    return rows, positions, tokens.drop_null().dictionary_encode()

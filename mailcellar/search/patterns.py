@@ -35,6 +35,11 @@ class Pattern(NamedTuple):
     def offsets(self) -> list[int]:
         return sorted({span.offset for span in self.spans})
 
+    @property
+    def is_one_term(self) -> bool:
+        """Whether a single posting tells all about the pattern in a document."""
+        return len(self.spans) == 1 and self.spans[0].high is None
+
     @property
     def whole_terms(self) -> list[str]:
         """The terms whose rarity makes up the pattern's weight."""

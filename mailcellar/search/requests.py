@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from mailcellar.functions.per_row import per_row
 from mailcellar.functions.scoring import best_first
-from mailcellar.operators.partitioning import lookup
 from mailcellar.operators.ranking import top_per_group
-from mailcellar.search.batch import batch_hits, prepare
+from mailcellar.operators.skew import lookup
+from mailcellar.search.batch import batch_hits
 from mailcellar.search.corpus import Index
 from mailcellar.search.query import FIELDS, QueryError
 from mailcellar.search.searcher import DEFAULT_LIMIT, DEFAULT_RESULT_FIELDS, RESULT_FIELDS
+from mailcellar.search.spans import prepare
 from mailcellar.search.syntax import FIELD, WEIGHT, WORD, parse
 
 SEARCH_KEY = ["account_id", "query_text"]

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailcellar.functions.scoring import best_first, bm25_sql, idf_sql
-from mailcellar.operators.partitioning import lookup
 from mailcellar.operators.ranking import top_per_group
+from mailcellar.operators.skew import lookup
 from mailcellar.operators.totals import sums
 from mailcellar.search.corpus import Corpus
 from mailcellar.search.patterns import Pattern, patterns_of, term_pattern

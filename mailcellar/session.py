@@ -5,7 +5,7 @@ from pyspark.sql import SparkSession
 
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    # Mail is mostly text and base64, and an archive is kept for years.
+    # Mail is mostly text and base64.
     "spark.sql.parquet.compression.codec": "zstd",
     # Unlike the default, this type has statistics, so filters on times skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
@@ -19,8 +19,11 @@ RECOMMENDED_SETTINGS = {
 
 
 def create_session() -> SparkSession:
-    """A session with the recommended settings, except for those that the cluster or ``spark-submit`` has chosen."""
-    spark = SparkSession.builder.appName("mailcellar").getOrCreate()
+    """A session with the recommended settings, except for those that the cluster or ``spark-submit`` has chosen.
+
+    Spark's web page stays off, as its query plans would show what users search for.
+    """
+    spark = SparkSession.builder.appName("mailcellar").config("spark.ui.enabled", "false").getOrCreate()
     chosen = SparkConf()
     for name, value in RECOMMENDED_SETTINGS.items():
         if not chosen.contains(name):

@@ -1,14 +1,17 @@
 """Small bookkeeping files, on any file system that the session can write tables to."""
 
 import uuid
+from collections.abc import Iterable
 from contextlib import closing
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
 
 class HadoopPath:
+    """A file or folder, reached with the session's own credentials and connectors."""
+
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._spark = spark
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -16,12 +19,12 @@ class HadoopPath:
         """The path with its scheme, which means the same on every machine."""
         return self._fs.makeQualified(self._path).toUri().toASCIIString()
 
-    def size(self) -> int:
-        return self._fs.getFileStatus(self._path).getLen()
-
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def child_names(self) -> list[str]:
+        return [child.getPath().getName() for child in self._fs.listStatus(self._path)] if self.exists() else []
+
     def read_text(self) -> str:
         with closing(self._fs.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()
@@ -39,7 +42,7 @@ class TemporaryFolder(HadoopPath):
     """A newly made folder with a random name. It is removed when the application ends, if not before."""
 
     def __init__(self, spark: SparkSession, inside: str) -> None:
-        self.location = f"{inside.rstrip('/')}/mailcellar-{uuid.uuid4().hex}"
+        self.location = f"{inside}/mailcellar-{uuid.uuid4().hex}"
         super().__init__(spark, self.location)
         self._fs.mkdirs(self._path)
         self._fs.deleteOnExit(self._path)
@@ -47,3 +50,10 @@ class TemporaryFolder(HadoopPath):
     def remove(self) -> None:
         self._fs.delete(self._path, True)
         self._fs.cancelDeleteOnExit(self._path)
+
+
+def file_sizes(spark: SparkSession, uris: Iterable[str]) -> list[int]:
+    """The sizes in bytes of files named as ``DataFrame.inputFiles`` names them."""
+    path_of, configuration = spark._jvm.org.apache.hadoop.fs.Path, spark._jsc.hadoopConfiguration()
+    paths = (path_of(unquote(uri)) for uri in uris)
+    return [path.getFileSystem(configuration).getFileStatus(path).getLen() for path in paths]

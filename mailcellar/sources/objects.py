@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from mailcellar.functions.records import content_digest, is_missing, size_bytes
 from mailcellar.functions.times import format_rfc3339, parse_rfc3339
-from mailcellar.operators.partitioning import lookup, with_evaluated
 from mailcellar.operators.ranking import first_per_group
+from mailcellar.operators.scans import with_evaluated
+from mailcellar.operators.skew import lookup
 from mailcellar.schemas import ADDRESSES, FLAGS, OBJECT_KEY
 from mailcellar.sources.scratch import materialize
 

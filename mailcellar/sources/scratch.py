@@ -1,6 +1,11 @@
-"""Working folders on the cluster's shared storage, which outlive the loss of any executor."""
+"""Folders on the cluster's shared storage, which outlive the loss of any executor.
 
+Working folders hold intermediate results and are removed again. Output folders hold what a job was run for, and stay.
+"""
+
+import logging
 import tempfile
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -12,6 +17,14 @@ from mailcellar.sources.hadoop import TemporaryFolder
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _short_lived: ContextVar[list[TemporaryFolder]] = ContextVar("short_lived_folders")
+_log = logging.getLogger(__name__)
+
+
+def output_folder(spark: SparkSession, chosen: str | None) -> str:
+    """The folder that the caller has chosen for a job's output, or else a new one under ``spark.checkpoint.dir``."""
+    folder = chosen or f"{_shared_folder(spark)}/mailcellar-output-{uuid.uuid4().hex}"
+    _log.info("The output goes to %s", folder)
+    return folder
 
 
 def work_folder(spark: SparkSession, purpose: str) -> str:
@@ -48,7 +61,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
-        return configured
+        return configured.rstrip("/")
     if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
     return tempfile.gettempdir()

@@ -6,6 +6,8 @@ list, so they never see what a stopped run left behind. A store has one writer a
 """
 
 import json
+import logging
+import re
 import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Sequence
@@ -16,6 +18,12 @@ from pyspark.sql.types import StructType
 
 from mailcellar.sources.hadoop import HadoopPath
 
+# Mail is mostly text, and is kept for years. The larger dictionary lets postings name each email by a number.
+_PARQUET_OPTIONS = {"compression": "zstd", "parquet.dictionary.page.size": 8 << 20}
+_BATCH_NAME = re.compile(r"\d+-[0-9a-f]+")
+
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True, eq=False)
 class Table:
@@ -56,7 +64,17 @@ class Store:
         names = self._batches.get(table.name, [])
         return [f"{self.folder}/{table.name}/{name}" for name in names if _version_of(name) > after]
 
+    def unused_batches(self, table: Table) -> list[str]:
+        """The folders that stopped runs and compactions have left behind, and that no later commit can list.
+
+        They are safe to delete once no reader of an older version is running. The library never deletes them.
+        """
+        present = HadoopPath(self.spark, f"{self.folder}/{table.name}").child_names()
+        unlisted = sorted(set(filter(_BATCH_NAME.fullmatch, present)) - set(self._batches.get(table.name, [])))
+        return [f"{self.folder}/{table.name}/{name}" for name in unlisted if _version_of(name) <= self.version]
+
     def read(self, table: Table, after: int = 0) -> DataFrame:
+        """The table's rows, or those of the batches written after a version."""
         batches = self.batches(table, after)
         if not batches:
             # The limit tells the optimizer that there are no rows, which removes joins against them.
@@ -74,13 +92,17 @@ class Store:
         return self._write(table, rows, keep=[name for name in names if _version_of(name) <= after])
 
     def commit(self) -> None:
+        """Publish all that has been written as the next version. Fails if another writer got there first."""
         self._commit_file(self.next_version).publish_text(json.dumps(self._batches, indent=2, sort_keys=True))
         self.version += 1
+        _log.info("Committed version %d of %s", self.version, self.folder)
 
     def _write(self, table: Table, rows: DataFrame, keep: list[str]) -> DataFrame:
         batch = f"{self.next_version:08d}-{uuid.uuid4().hex[:12]}"
         folder = f"{self.folder}/{table.name}/{batch}"
-        rows.select(StructType.fromDDL(table.schema).names).sortWithinPartitions(*table.order).write.parquet(folder)
+        ordered = rows.select(StructType.fromDDL(table.schema).names).sortWithinPartitions(*table.order)
+        ordered.write.options(**_PARQUET_OPTIONS).parquet(folder)
+        _log.info("Wrote %s", folder)
         self._batches[table.name] = [*keep, batch]
         return self.spark.read.schema(table.schema).parquet(folder)
 

@@ -6,12 +6,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from mailcellar.functions.records import or_empty
 from mailcellar.jobs.archive import add_emails
-from mailcellar.operators.partitioning import lookup, skip_other_files
-from mailcellar.schemas import BLOB_KEY, EMAIL_KEY
-from mailcellar.search.batch import Searches, batch_matches, prepare
-from mailcellar.search.index import temporary_index
+from mailcellar.operators.messages import narrow_blobs
+from mailcellar.operators.skew import lookup
+from mailcellar.schemas import EMAIL_KEY
+from mailcellar.search.batch import batch_matches
+from mailcellar.search.index import postings_of
+from mailcellar.search.spans import Searches, prepare
 from mailcellar.sources.landing import Landing
-from mailcellar.sources.scratch import short_lived_scratch
 from mailcellar.sources.store import Store, Table
 from mailcellar.streaming.feeds import start_batches
 
@@ -40,8 +41,7 @@ def start_alerts(
     def raise_alerts(batch: DataFrame) -> None:
         store = Store(batch.sparkSession, folder)
         arrived = add_emails(store, batch)
-        with short_lived_scratch():
-            store.append(ALERTS, _alerts(arrived, skip_other_files(landing.blobs, arrived, BLOB_KEY), standing))
+        store.append(ALERTS, _alerts(arrived, narrow_blobs(landing.blobs, arrived), standing))
         store.commit()
 
     return start_batches(emails, raise_alerts, f"{folder}/checkpoints/alerts", interval)
@@ -49,7 +49,7 @@ def start_alerts(
 
 def _alerts(arrived: DataFrame, blobs: DataFrame, standing: Searches) -> DataFrame:
     made_by_now = standing.spans.where(F.col("asked_at") < arrived.agg(F.max("landed_at")).scalar())
-    found = batch_matches(temporary_index(arrived, blobs), standing._replace(spans=made_by_now))
+    found = batch_matches(postings_of(arrived, blobs, standing.fields), standing._replace(spans=made_by_now))
     asked = made_by_now.select("search_id", "asked_at").distinct()
     due = lookup(lookup(found, arrived, EMAIL_KEY), asked, ["search_id"]).where("landed_at > asked_at")
     return due.withColumns({"request_id": F.col("search_id"), "subject": or_empty("subject")})

@@ -8,9 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 from mailcellar.jobs.archive import MAILBOXES
 from mailcellar.jobs.backup import run_backup
 from mailcellar.operators.versions import mailbox_histories
+from mailcellar.schemas import BLOB_KEY
 from mailcellar.search.documents import having_blob
-from mailcellar.search.index import index_mail
+from mailcellar.search.index import add_documents, not_indexed
 from mailcellar.sources.landing import Landing
+from mailcellar.sources.scratch import materialize
 from mailcellar.sources.store import Store
 from mailcellar.streaming.feeds import start_batches
 
@@ -42,6 +44,9 @@ def start_indexing(blobs: DataFrame, emails: DataFrame, folder: str, interval: s
     """Index each of the emails, one row each, as soon as its message arrives in the stream of blobs."""
 
     def index(batch: DataFrame) -> None:
-        index_mail(having_blob(emails, batch), batch, folder)
+        # Spark reads all columns of a batch each time it is used, so its keys are put aside first.
+        store, arrived = Store(batch.sparkSession, folder), materialize(batch.select(*BLOB_KEY))
+        add_documents(store, not_indexed(store, having_blob(emails, arrived)), batch)
+        store.commit()
 
     return start_batches(blobs, index, f"{folder}/checkpoints/index", interval)

@@ -9,6 +9,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from mailcellar.sources.scratch import short_lived_scratch
+
 MAX_FILES_PER_BATCH = 2000
 
 
@@ -20,6 +22,11 @@ def start_batches(
     stream: DataFrame, apply: Callable[[DataFrame], object], checkpoint: str, interval: str | None
 ) -> StreamingQuery:
     """Apply a function to every batch: each ``interval``, or without one until the feed is drained."""
+
+    def run_batch(batch: DataFrame, _batch_id: int) -> None:
+        with short_lived_scratch():
+            apply(batch)
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint).trigger(**trigger)
-    return writer.foreachBatch(lambda batch, _batch_id: apply(batch)).start()
+    return writer.foreachBatch(run_batch).start()

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from mailcellar.functions.times import utc_date
+from mailcellar.operators.scans import absent_from
 from mailcellar.operators.totals import stack, sums
 from mailcellar.operators.versions import first_versions, is_accepted
 from mailcellar.schemas import BLOB_KEY, EMAIL_KEY
@@ -57,7 +58,7 @@ def start_volume_monitor(emails: DataFrame, folder: str, interval: str | None =
 
     def count(batch: DataFrame) -> None:
         store = Store(batch.sparkSession, folder)
-        unseen = first_versions(batch).join(store.read(ARRIVALS), EMAIL_KEY, "left_anti")
+        unseen = absent_from(store.read(ARRIVALS), first_versions(batch), EMAIL_KEY)
         volumes = store.append(ARRIVALS, unseen).select(
             "account_id",
             F.coalesce(utc_date("received_at"), F.lit("unknown")).alias("received_date"),

@@ -2,12 +2,12 @@
 
 from collections.abc import Callable, Sequence
 from functools import partial
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from mailcellar.functions.ranges import stretches
 from mailcellar.parallel import run_together
 from mailcellar.sources.scratch import work_folder
 from mailcellar.streaming.feeds import MAX_FILES_PER_BATCH, read_feed
@@ -32,8 +32,7 @@ def replay(tables: Sequence[DataFrame], order: str, start: Callable[..., Streami
 def _equal_stretches(rows: DataFrame, order: str, count: int) -> list[Column]:
     shares = [part / count for part in range(1, count)]
     cuts = rows.agg(F.percentile_approx(order, shares, 10 * count)).first()[0] or []
-    reached = [F.lit(True), *(F.col(order) >= cut for cut in cuts), F.lit(False)]
-    return [started & ~ended for started, ended in pairwise(reached)]
+    return stretches(order, cuts)
 
 
 def _deliver(rows: DataFrame, folder: str) -> DataFrame:

@@ -4,6 +4,7 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import SparkSession
 
+from mailcellar.sources.scratch import SHARED_FOLDER_SETTING
 from tests import awkward_mail
 from tests.brute_force import Mail
 
@@ -22,6 +23,8 @@ def spark(tmp_path_factory):
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
+    if not session.conf.get(SHARED_FOLDER_SETTING, None):
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))
     yield session
     session.stop()
 

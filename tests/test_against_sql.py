@@ -5,11 +5,10 @@ from pathlib import Path
 import duckdb
 import pytest
 
-from mailcellar.plans import backups, exports, insights, object_archive, records, searches, sql_statements, streams
+from mailcellar.plans import ready_made_jobs, sql_statements
 from tests.compare import assert_rows
 
 STATEMENTS = sql_statements()
-MODULES = (backups, exports, insights, object_archive, records, searches, streams)
 SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 
 
@@ -22,8 +21,7 @@ def test_job_agrees_with_its_sql(spark, data_dir, name):
         types = [SPARK_TYPES.get(str(own), str(own).lower()) for own in relation.types]
         schema, expected = list(zip(relation.columns, types)), relation.fetchall()
 
-    (job,) = (getattr(module, name) for module in MODULES if hasattr(module, name))
-    result = job(spark, data_dir)
+    result = ready_made_jobs()[name](spark, data_dir)
 
     assert expected
     assert result.dtypes == schema

@@ -125,6 +125,21 @@ def test_a_second_writer_cannot_commit_over_the_first(spark, folder):
     assert Store.existing(spark, folder).version == 1
 
 
+def test_unused_batches_are_those_that_no_present_or_future_commit_lists(spark, folder):
+    table, some_rows = tables.UNINDEXED_ACCOUNTS, spark.range(2).toDF("account_id")
+    stopped, store = Store(spark, folder), Store(spark, folder)
+    stopped.append(table, some_rows)
+    store.append(table, some_rows)
+    store.commit()
+    replaced = store.batches(table)
+    store.replace(table, some_rows)
+
+    assert Store(spark, folder).unused_batches(table) == stopped.batches(table)
+    store.commit()
+    assert set(Store(spark, folder).unused_batches(table)) == {*stopped.batches(table), *replaced}
+    assert not store.unused_batches(tables.EMAILS)
+
+
 def test_a_store_finds_its_latest_version(spark, folder):
     for version in range(20):
         store = Store(spark, folder)

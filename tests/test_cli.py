@@ -1,9 +1,10 @@
 """An archive's life through the command line."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from mailcellar.cli import main
-from tests.builders import MAY, account, blob, email, mailbox, message, write_landing
+from tests.builders import MAY, account, blob, email, mailbox, message, search_request, write_landing
 from tests.compare import column, rows
 
 
@@ -30,6 +31,7 @@ def source(tmp_path_factory):
         ],
         blobs=[blob("Ba"), blob("Bb", "hello hello"), blob("Ba", account_id=2)],
         mailboxes=[mailbox("in"), mailbox("in", account_id=2)],
+        search_requests=[search_request("hello AND lunch"), search_request("-hello")],
     )
 
 
@@ -81,11 +83,39 @@ def test_export_verify_import_backfill_and_compact(run, source, archive, tmp_pat
 
     assert column(run("backfill", source, copy), "n_emails") == [0, 1]
     assert rows(run("compact", copy).select("n_emails", "n_indexed")) == [(1, 1), (3, 2)]
+    assert column(run("unused", copy), "table").count("emails") == 2
+
+
+def test_answer(run, source, archive, tmp_path):
+    assert rows(run("answer", source, archive, tmp_path)) == [("ok", 1), ("only_exclusions", 1)]
+    results = pq.read_table(tmp_path / "results", columns=["request_id", "id"])
+    assert results.to_pylist() == [{"request_id": 1, "id": "a"}]
+
+
+def test_follow_also_keeps_undated_mail(spark, run, source, tmp_path):
+    spark.read.parquet(f"{source}/emails.parquet").write.parquet(str(tmp_path / "feed"))
+    totals = run("follow", tmp_path / "feed", source, tmp_path / "archive")
+    assert rows(totals.select("account_id", "n_emails")) == [(1, 3), (2, 1)]
+
+
+def test_a_ready_made_job_leaves_its_output_for_later_commands(run, source, tmp_path):
+    assert column(run("run", "count_mailboxes", source), "n_mailboxes") == [1, 1]
+    run("run", "build_search_index", source, "--output", tmp_path)
+    assert column(run("search", tmp_path / "index", "lunch"), "id") == ["a"]
+
+
+def test_jobs_are_listed_with_their_purpose(run):
+    assert "first backup" in dict(rows(run("jobs")))["full_backup"]
 
 
 @pytest.mark.parametrize(
     ("arguments", "complaint"),
-    [(["search", "{}", "sender:x"], "unknown field"), (["status", "{}/typo"], "nothing has been committed")],
+    [
+        (["search", "{}", "sender:x"], "unknown field"),
+        (["status", "{}/typo"], "nothing has been committed"),
+        (["list", "{}", "--account", "1", "--limit", "0"], "a limit from 1"),
+        (["run", "search_term", "{}", "--output", "{}"], "writes nothing"),
+    ],
 )
 def test_mistakes_end_with_a_message(archive, capsys, arguments, complaint):
     with pytest.raises(SystemExit) as stop:

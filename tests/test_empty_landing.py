@@ -1,18 +1,11 @@
 """Every job runs before any mail has landed."""
 
-import inspect
-
 import pytest
 
-from mailcellar.plans import backups, exports, indexing, insights, models, object_archive, records, searches, streams
+from mailcellar.plans import ready_made_jobs
 from tests.builders import write_landing
 
-JOBS = {
-    name: job
-    for module in (backups, exports, indexing, insights, models, object_archive, records, searches, streams)
-    for name, job in inspect.getmembers(module, inspect.isfunction)
-    if job.__module__ == module.__name__ and not name.startswith("_") and job is not indexing.archived_mail
-}
+JOBS = ready_made_jobs()
 
 
 @pytest.mark.parametrize("name", JOBS)

@@ -10,7 +10,7 @@ from mailcellar.operators.components import connected_components
 from mailcellar.operators.folders import folder_paths
 from mailcellar.operators.threads import with_threads
 from mailcellar.plans import insights
-from mailcellar.plans.indexing import archived_mail
+from mailcellar.plans.inputs import archived_mail
 from tests import brute_force
 from tests.compare import assert_rows, rows
 

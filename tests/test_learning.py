@@ -12,7 +12,7 @@ from mailcellar.learning import junk
 from mailcellar.learning.features import featurize
 from mailcellar.learning.topics import find_topics
 from mailcellar.plans import models
-from mailcellar.plans.indexing import archived_mail
+from mailcellar.plans.inputs import archived_mail
 from mailcellar.search.documents import documents
 from mailcellar.search.query import Group, Text
 from tests.brute_force import Mail, best, members, tokens

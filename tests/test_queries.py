@@ -10,12 +10,13 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from mailcellar.functions import text
-from mailcellar.plans.indexing import archived_mail
-from mailcellar.search.batch import batch_hits, prepare
+from mailcellar.plans.inputs import archived_mail
+from mailcellar.search.batch import batch_hits
 from mailcellar.search.corpus import Scan
 from mailcellar.search.index import index_mail, open_index
 from mailcellar.search.query import Boost, Everything, Group, QueryError, TermRange, TermSet, Text
 from mailcellar.search.searcher import hits, hits_of_each, search
+from mailcellar.search.spans import prepare
 from mailcellar.search.syntax import parse
 from tests.brute_force import Mail
 from tests.builders import address, blob, email, write_landing
@@ -143,6 +144,27 @@ def test_random_searches_in_a_batch(spark, random_mail, random_index):
     assert_rows(batch_hits(random_index, prepared), expected)
 
 
+def test_a_search_of_many_words_is_planned_in_reasonable_time(spark, random_mail, random_index):
+    written = " ".join([*WORDS, *(f"absent{n}" for n in range(20))])
+    expected = [(*key, score) for key, score in random_mail.scores(parse(written)).items()]
+    for corpus in (Scan(*archived_mail(spark, random_mail.folder)), random_index):
+        assert_rows(hits(corpus, written).select("account_id", "id", "score"), expected)
+
+
+def test_a_batch_may_require_more_clauses_than_a_number_has_bits(spark, random_mail, random_index):
+    texts = [" ".join(["+a"] * count + ["+subject:b", "c", "-subject:c"]) for count in (61, 62, 63, 64, 4000)]
+    searches = [(number, 0, written) for number, written in enumerate(texts)]
+    expected = [
+        (number, *key, score)
+        for number, written in enumerate(texts)
+        for key, score in random_mail.account(0).scores(parse(written)).items()
+    ]
+    prepared = prepare(spark.createDataFrame(searches, "search_id bigint, account_id bigint, query_text string"))
+    assert expected
+    assert prepared.depth == 3
+    assert_rows(batch_hits(random_index, prepared), expected)
+
+
 def test_scores_worked_out_by_hand(spark, tmp_path):
     texts = {"A": ("red fox", "fox runs fast"), "B": ("blue", "fox fox jumps high"), "C": (None, "no match")}
     folder = write_landing(

@@ -1,17 +1,20 @@
 """Plans and code paths that only matter on large or skewed data, forced here by lowering thresholds."""
 
 import re
-import tempfile
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
-from mailcellar.operators import paging
-from mailcellar.operators.partitioning import lookup, skip_other_files
+from mailcellar.operators import messages, paging, scans
 from mailcellar.operators.ranking import rank_rows, top_per_group
-from mailcellar.plans import indexing, records, searches
+from mailcellar.operators.scans import absent_from, narrow, skip_other_files
+from mailcellar.operators.skew import lookup, salted_join
+from mailcellar.parallel import run_together
+from mailcellar.plans import backups, exports, indexing, records, searches, streams
+from mailcellar.plans.inputs import archived_mail
 from mailcellar.search.index import index_mail
 from mailcellar.search.searcher import search
 from mailcellar.sources.scratch import SHARED_FOLDER_SETTING, materialize, short_lived_scratch, work_folder
@@ -45,6 +48,55 @@ def test_a_hot_key_is_split_even_against_a_grouped_table_and_before_a_grouping(s
         assert rows(summed(lookup(facts, grouped, ["key"], how))) == rows(summed(facts.join(grouped, "key", how)))
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_salted_join_shares_out_a_hot_key_and_changes_no_row(spark, settings, how):
+    facts, table = spark.range(3000).selectExpr("id", "id % 2 AS key"), spark.range(1).selectExpr("id AS key", "'x'")
+    with settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        joined = salted_join(facts, table, ["key"], ["id"], 100, how)
+        assert rows(joined) == rows(facts.join(table, "key", how))
+        assert joined.where("key = 0").select(F.spark_partition_id()).distinct().count() > 2
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        backups.incremental_backup,
+        indexing.incremental_index,
+        exports.restore_mailboxes,
+        records.lookup_blob,
+        streams.stream_daily_volume,
+    ],
+)
+def test_jobs_give_the_same_rows_when_tables_count_as_large_and_messages_as_crowded(
+    spark, awkward_dir, monkeypatch, job
+):
+    expected = rows(job(spark, awkward_dir))
+    monkeypatch.setattr(scans, "SMALL_TABLE_BYTES", 0)
+    monkeypatch.setattr(messages, "MAX_EMAILS_PER_COPY", 2)
+    assert_rows(job(spark, awkward_dir), expected)
+
+
+def test_bodies_cross_one_shuffle_and_are_never_broadcast(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(scans, "SMALL_TABLE_BYTES", 0)
+    above_parsing = executed_plan(indexing.search_documents(spark, sample_dir)).partition("ArrowEvalPython")[0]
+    on_the_bodies_side = above_parsing.rpartition("FileScan")[2]
+    assert "Broadcast" not in above_parsing
+    assert on_the_bodies_side.count("Exchange") == 1
+
+
+def test_keys_are_broadcast_only_up_to_a_limit(spark, tmp_path, settings, monkeypatch):
+    spark.range(1000).write.parquet(str(tmp_path / "table"))
+    table, few, many = spark.read.parquet(str(tmp_path / "table")), spark.range(995, 1005), spark.range(994, 1005)
+    monkeypatch.setattr(scans, "SMALL_TABLE_BYTES", 0)
+    monkeypatch.setattr(scans, "MAX_BROADCAST_KEYS", 10)
+
+    with settings(NO_BROADCAST):
+        assert narrow(table, few, ["id"]).count() == 5
+        assert "Broadcast" not in executed_plan(absent_from(table, many, ["id"]))
+        for batch in (few, many):
+            assert_rows(absent_from(table, batch, ["id"]), [(n,) for n in range(1000, 1005)])
+
+
 @pytest.mark.parametrize("max_group_rows", [10, 10_000])
 def test_ranks_have_no_gaps_however_a_large_group_is_sliced(spark, settings, max_group_rows):
     values = [(0 if n % 3 else n % 50, None if n % 5 == 0 else n % 7, n) for n in range(900)]
@@ -96,7 +148,7 @@ def test_repeated_records_are_dropped_before_the_shuffle(spark, sample_dir):
 
 
 def test_an_index_search_pushes_its_terms_into_the_scan_and_stays_in_the_jvm(spark, awkward_dir, tmp_path, settings):
-    index = index_mail(*indexing.archived_mail(spark, awkward_dir), str(tmp_path / "index"))
+    index = index_mail(*archived_mail(spark, awkward_dir), str(tmp_path / "index"))
     with settings({"spark.sql.maxMetadataStringLength": "1000"}):
         plan = executed_plan(search(index, "invoice"))
     scans = [line for line in plan.splitlines() if "/postings/" in line]
@@ -106,7 +158,7 @@ def test_an_index_search_pushes_its_terms_into_the_scan_and_stays_in_the_jvm(spa
 
 
 def test_lineage_is_cut_in_the_shared_folder(spark):
-    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or tempfile.gettempdir()
+    shared = urlparse(spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()).path
     files = materialize(spark.range(3)).inputFiles()
     assert files
     assert all(f"{shared}/mailcellar-" in file for file in files)
@@ -115,9 +167,10 @@ def test_lineage_is_cut_in_the_shared_folder(spark):
 def test_short_lived_scratch_removes_only_its_own_folders(spark):
     lasting = materialize(spark.range(3))
     with short_lived_scratch():
-        folder = Path(work_folder(spark, "rows")).parent
-        assert folder.exists()
-    assert not folder.exists()
+        made = [work_folder(spark, "rows"), *run_together(spark, lambda: work_folder(spark, "rows"))]
+        folders = [Path(urlparse(folder).path).parent for folder in made]
+        assert all(folder.exists() for folder in folders)
+    assert not any(folder.exists() for folder in folders)
     assert lasting.count() == 3
 
 
