@@ -4,6 +4,7 @@ import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,9 +12,11 @@ from mailcellar.jobs import archive as tables
 from mailcellar.jobs import export
 from mailcellar.jobs.backup import backfill, run_backup
 from mailcellar.jobs.compaction import ALL_TABLES, compact
+from mailcellar.jobs.object_backup import run_object_backup
 from mailcellar.jobs.takeover import import_objects, restart_stalled_accounts
 from mailcellar.operators.audit import archive_problems
 from mailcellar.operators.paging import EMAIL_ORDER, MAX_PAGE_SIZE, one_page
+from mailcellar.operators.progress import OVERLAP
 from mailcellar.operators.usage import object_archive_status
 from mailcellar.plans import ready_made_jobs
 from mailcellar.schemas import BLOB_KEY, EMAILS
@@ -58,6 +61,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _backup(spark: SparkSession, options: Namespace) -> DataFrame:
     """Back up the mail that is new since the last run."""
+    if options.of_objects:
+        return _object_backup(spark, options, None if options.restart_stalled else OVERLAP)
     if options.restart_stalled:
         restart_stalled_accounts(Store.existing(spark, options.archive))
     return _last_run(run_backup(Landing(spark, options.source).mail, options.archive))
@@ -72,6 +77,8 @@ def _follow(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def _backfill(spark: SparkSession, options: Namespace) -> DataFrame:
     """Add the mail that landed too late for any backup to fetch."""
+    if options.of_objects:
+        return _object_backup(spark, options, overlap=None)
     return _last_run(backfill(Landing(spark, options.source).mail, options.archive))
 
 
@@ -86,6 +93,8 @@ def _search(spark: SparkSession, options: Namespace) -> DataFrame:
     """Show the best hits of a search."""
     index = open_index(spark, options.archive)
     scope = index if options.account is None else index.of_account(options.account)
+    if scope.field_stats.isEmpty():
+        raise ValueError("none of this mail is indexed; enable search for the account and run a backup")
     return search(scope, options.query, options.limit, options.fields).orderBy("account_id", "rank")
 
 
@@ -164,6 +173,11 @@ def _run(spark: SparkSession, options: Namespace) -> DataFrame:
     return job(spark, options.source, output_dir=options.output)
 
 
+def _object_backup(spark: SparkSession, options: Namespace, overlap: timedelta | None) -> DataFrame:
+    source = Landing(spark, options.source).mail_without_search
+    return run_object_backup(source, options.archive, work_folder(spark, "manifest"), overlap)
+
+
 def _last_run(archive: Store) -> DataFrame:
     return archive.read(tables.RUN_LOG).where(f"run_no = {archive.version}").orderBy("account_id")
 
@@ -189,7 +203,7 @@ def _parser() -> ArgumentParser:
     backup.add_argument("--restart-stalled", action="store_true", help="start accounts with unreadable marks in 1970")
     following = command("follow", _follow, "feed", "source", "archive")
     following.add_argument("--every", help='keep running, with a batch at this interval, such as "5 minutes"')
-    command("backfill", _backfill, "source", "archive")
+    backfilling = command("backfill", _backfill, "source", "archive")
     status = command("status", _status, "archive")
 
     searching = command("search", _search, "archive")
@@ -207,7 +221,7 @@ def _parser() -> ArgumentParser:
     opening = command("open", _open, "archive", "output")
     opening.add_argument("blob_ids", nargs="+")
     opening.add_argument("--account", type=int, required=True)
-    for either_kind in (status, opening):
+    for either_kind in (backup, backfilling, status, opening):
         either_kind.add_argument("--of-objects", action="store_true", help="the archive is an object archive")
 
     command("restore", _restore, "archive", "output")

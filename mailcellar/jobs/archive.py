@@ -11,7 +11,7 @@ from mailcellar.functions.records import size_bytes
 from mailcellar.operators.audit import rejected_records
 from mailcellar.operators.messages import named_blobs
 from mailcellar.operators.progress import latest_marks
-from mailcellar.operators.scans import absent_from
+from mailcellar.operators.scans import absent_from, narrow
 from mailcellar.operators.skew import lookup
 from mailcellar.operators.totals import stack, sums
 from mailcellar.operators.usage import latest_email
@@ -67,7 +67,7 @@ ARCHIVE_TABLES = (
 
 def add_emails(archive: Store, records: DataFrame) -> DataFrame:
     """Archive the first version of each email that is not archived yet. Returns those emails."""
-    unseen = absent_from(archive.read(EMAILS), first_versions(records), EMAIL_KEY)
+    unseen = first_versions(records).join(narrow(archive.read(EMAILS), records, EMAIL_KEY), EMAIL_KEY, "left_anti")
     return archive.append(EMAILS, with_run_no(archive, unseen))
 
 

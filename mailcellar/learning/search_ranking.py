@@ -26,9 +26,10 @@ _DEFAULT_WEIGHTS = {"subject_score": 0.01, "body_score": 0.01}
 
 
 def request_terms(requests: DataFrame) -> DataFrame:
-    """One row per request and distinct ``term`` in its text, with the request's ``n_terms``."""
+    """One row per request and distinct ``term`` in its text, with its ``term_no`` and the request's ``n_terms``."""
     split = requests.withColumn("terms", F.array_distinct(kept_terms("query_text")))
-    return split.selectExpr("request_id", "account_id", "asked_at", "size(terms) AS n_terms", "explode(terms) AS term")
+    each_term = "posexplode(terms) AS (term_no, term)"
+    return split.selectExpr("request_id", "account_id", "asked_at", "size(terms) AS n_terms", each_term)
 
 
 def candidates(index: Index, emails: DataFrame, asked: DataFrame) -> DataFrame:
@@ -38,7 +39,8 @@ def candidates(index: Index, emails: DataFrame, asked: DataFrame) -> DataFrame:
     wanted = materialize(with_ranking_inputs(known, index.field_stats))
 
     field_scores = [F.expr(f"sum(if(field = '{name}', {bm25_sql()}, 0)) AS {name}_score") for name in RANKED_FIELDS]
-    coverage = F.expr("size(collect_set(term)) / n_terms AS coverage")
+    # Terms are ticked off as bits, which keeps this a hash aggregate. Beyond 64 terms, several share a bit.
+    coverage = F.expr("bit_count(bit_or(shiftleft(1L, term_no))) / least(n_terms, 64) AS coverage")
     pairs = postings.join(wanted, TERM_KEY).groupBy("request_id", "asked_at", "n_terms", *EMAIL_KEY)
     dated = lookup(pairs.agg(*field_scores, coverage), emails.select(*EMAIL_KEY, "blob_id", "received_at"), EMAIL_KEY)
     age_days = (F.unix_seconds("asked_at") - F.unix_seconds("received_at")) / 86400

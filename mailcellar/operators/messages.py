@@ -13,11 +13,12 @@ from mailcellar.functions import mime
 from mailcellar.functions.per_row import per_row
 from mailcellar.functions.records import content_md5, size_bytes
 from mailcellar.operators.scans import is_small, narrow, skip_other_files, spread
-from mailcellar.operators.skew import lookup, salted_join, split_by_group_size
+from mailcellar.operators.skew import lookup
 from mailcellar.schemas import BLOB_KEY
+from mailcellar.sources.scratch import materialize
 
 # A message that more emails share than this is copied to several tasks.
-MAX_EMAILS_PER_COPY = 10_000
+MAX_EMAILS_PER_COPY = 1000
 
 _ATTACHMENTS = "array<struct<media_type: string, file_name: string, size_bytes: bigint, content_md5: string>>"
 
@@ -33,7 +34,11 @@ def narrow_blobs(blobs: DataFrame, naming: DataFrame) -> DataFrame:
 
 def named_blobs(blobs: DataFrame, naming: DataFrame) -> DataFrame:
     """Exactly the blobs that rows of ``naming`` name, each once."""
-    return once_per_blob(narrow_blobs(blobs, naming)).join(naming.select(*BLOB_KEY).distinct(), BLOB_KEY, "left_semi")
+    keys = naming.select(*BLOB_KEY).distinct()
+    if not is_small(blobs):
+        keys = materialize(keys)
+        blobs = narrow_blobs(blobs, keys)
+    return once_per_blob(blobs).join(keys, BLOB_KEY, "left_semi")
 
 
 def with_messages(
@@ -45,20 +50,25 @@ def with_messages(
 ) -> DataFrame:
     """Join each email to what ``extract`` takes from its blob, which may be as large as the message itself.
 
-    The shuffle that drops repeated blobs also serves the join. The few messages that very many emails share are
-    joined apart, salted.
+    The shuffle that drops repeated blobs also serves the join. Adaptive execution goes by the size of a join's
+    input, and would not notice the output that a much-shared message makes. Such a message is therefore salted:
+    it gets one copy for each share of its emails.
     """
     if is_small(emails):
-        # Sized by its bytes, a small batch would keep only one or two cores busy.
-        usual, crowded = emails.repartition(emails.sparkSession.sparkContext.defaultParallelism, *BLOB_KEY), None
-    else:
-        usual, crowded = split_by_group_size(emails, BLOB_KEY, MAX_EMAILS_PER_COPY)
-    # The planner takes every string for twenty bytes, so without the hint it might broadcast the messages.
-    joined = usual.join(once_per_blob(extract(blobs)).hint("merge"), BLOB_KEY, how)
-    if crowded is None:
-        return joined
-    shared = once_per_blob(extract(narrow_blobs(blobs, crowded.select(*BLOB_KEY).distinct())))
-    return joined.unionByName(salted_join(crowded, shared, BLOB_KEY, salt_by, MAX_EMAILS_PER_COPY, how))
+        # A small batch is cheaper to share out afterwards than to count first.
+        joined = _join_once(emails, extract(blobs), BLOB_KEY, how)
+        return joined.repartition(emails.sparkSession.sparkContext.defaultParallelism, *salt_by)
+    copies = emails.groupBy(*BLOB_KEY).agg(F.ceil(F.count("*") / MAX_EMAILS_PER_COPY).alias("n_copies"))
+    shared = materialize(copies.where("n_copies > 1"))
+    if shared.isEmpty():
+        return _join_once(emails, extract(blobs), BLOB_KEY, how)
+
+    copy_no = F.zeroifnull(F.pmod(F.xxhash64(*salt_by), "n_copies")).alias("copy_no")
+    salted = lookup(emails, shared, BLOB_KEY, "left").select(*emails.columns, copy_no)
+    originals = once_per_blob(extract(narrow_blobs(blobs, shared))).join(shared, BLOB_KEY)
+    extra_copies = originals.withColumn("copy_no", F.expr("explode(sequence(1L, n_copies - 1))")).drop("n_copies")
+    all_copies = extract(blobs).withColumn("copy_no", F.expr("0L")).unionByName(extra_copies)
+    return _join_once(salted, all_copies, [*BLOB_KEY, "copy_no"], how).drop("copy_no")
 
 
 def parse_bodies(blobs: DataFrame) -> DataFrame:
@@ -91,3 +101,8 @@ def fingerprints(blobs: DataFrame) -> DataFrame:
 def with_fingerprints(emails: DataFrame, blobs: DataFrame) -> DataFrame:
     """Every email with the size and MD5 of its message, and ``has_blob`` false where that is missing."""
     return lookup(emails, fingerprints(blobs), BLOB_KEY, "left").withColumn("has_blob", F.isnotnull("size_bytes"))
+
+
+def _join_once(emails: DataFrame, messages: DataFrame, keys: list[str], how: str) -> DataFrame:
+    # The planner takes every string for twenty bytes, so without the hint it might broadcast the messages.
+    return emails.join(messages.dropDuplicates(keys).hint("merge"), keys, how)

@@ -23,20 +23,6 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return left.join(right, ["key_hash", *keys], how).drop("key_hash")
 
 
-def salted_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], salt_by: Sequence[str], rows_per_salt: int, how: str
-) -> DataFrame:
-    """Join to a table with one row per key, dividing each key's rows by their ``salt_by`` columns into even shares.
-
-    Adaptive execution goes by the size of a join's input. This is for tables with large rows, where it is the
-    output that a hot key blows up.
-    """
-    salts = rows.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_salt).alias("n_salts"))
-    shares = lookup(rows, salts, keys).withColumn("salt", F.pmod(F.xxhash64(*salt_by), "n_salts"))
-    copies = table.join(salts, keys).withColumn("salt", F.explode(F.expr("sequence(0L, n_salts - 1)")))
-    return shares.join(copies.hint("merge"), [*keys, "salt", "n_salts"], how).drop("salt", "n_salts")
-
-
 def split_by_group_size(rows: DataFrame, keys: Sequence[str], max_rows: int) -> tuple[DataFrame, DataFrame | None]:
     """The rows of groups that one task can take whole, and those of larger groups if there are any."""
     large = rows.groupBy(*keys).count().where(F.col("count") > max_rows).select(*keys)

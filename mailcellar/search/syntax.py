@@ -8,6 +8,7 @@
 """
 
 import re
+from typing import NamedTuple
 
 from mailcellar.search.query import Boost, Everything, Group, Query, QueryError, TermRange, TermSet, Text
 
@@ -18,59 +19,79 @@ FIELD = r"[A-Za-z_]+"
 WEIGHT = r"[0-9]+(?:\.[0-9]+)?"
 WORD = r'(?![+-]|(?:AND|OR|NOT|IN)(?![^ "():^\[\]{}~*]))[^ "():^\[\]{}~*]+'
 
-_OPERAND = re.compile(
-    rf"(?P<sign>[+-]|NOT +)?(?:(?P<field>{FIELD}):)?(?:(?P<group>\()"
-    r'|"(?P<phrase>[^"]*)"(?:(?P<prefix>\*)|~(?P<slop>[0-9]{1,2}))?'
-    r"| *IN *\[(?P<members>[^\]]*)\]"
-    rf"|(?P<left>[\[{{]) *(?:\*|(?P<low>{WORD})) +TO +(?:\*|(?P<high>{WORD})) *(?P<right>[\]}}])"
-    rf"|(?P<word>{WORD})|(?<!:)\*)"
-)
-_OPERAND_END = re.compile(rf"(?:\^(?P<weight>{WEIGHT}))?(?: *(?P<end>\)|\Z)| +(?:(?P<operator>AND|OR) +)?)")
+_SIGN_AND_FIELD = rf"(?P<sign>[+-]|NOT +|)(?:(?P<field>{FIELD}):)?"
+_PHRASE = r'"(?P<text>[^"]*)"(?:(?P<prefix>\*)|~(?P<slop>[0-9]{1,2}))?'
+_SET = r" *IN *\[(?P<members>[^\]]*)\]"
+_RANGE = rf"(?P<left>[\[{{]) *(?:\*|(?P<low>{WORD})) +TO +(?:\*|(?P<high>{WORD})) *(?P<right>[\]}}])"
+_EVERYTHING = r"(?<!:)\*"
 
 
 def parse(text: str) -> Query:
     """The query that a text stands for. Raises ``QueryError`` if there is none."""
-    query, _ = _read_group(text, 0, field=None, depth=0)
-    return query
-
-
-def _read_group(text: str, at: int, field: str | None, depth: int) -> tuple[Query, int]:
-    alternatives = [[]]
-    while text.startswith(" ", at):
-        at += 1
-    while depth <= MAX_NESTING and (operand := _OPERAND.match(text, at)):
-        if operand["group"]:
-            query, at = _read_group(text, operand.end(), operand["field"] or field, depth + 1)
-        else:
-            query, at = _leaf(operand, operand["field"] or field), operand.end()
-        after = _OPERAND_END.match(text, at)
-        if not after or after["end"] == ("" if depth else ")"):
-            break
-        alternatives[-1].append((operand["sign"], Boost(query, float(after["weight"])) if after["weight"] else query))
-        at = after.end()
-        if after["end"] is not None:
-            return _combine([both[0] if len(both) == 1 else (None, _combine(both, "+")) for both in alternatives]), at
-        if after["operator"] != "AND":
-            alternatives.append([])
-    raise QueryError("unsupported", f"cannot read the search from position {at}: {text!r}")
-
-
-def _leaf(operand: re.Match, field: str | None) -> Query:
-    if operand["word"]:
-        return Text(operand["word"], field)
-    if operand["phrase"] is not None:
-        return Text(operand["phrase"], field, slop=int(operand["slop"] or 0), prefix=bool(operand["prefix"]))
-    if operand["members"] is not None:
-        return TermSet(field, tuple(member.strip('"') for member in operand["members"].split()))
-    if operand["left"]:
-        return TermRange(field, operand["low"], operand["high"], operand["left"] == "[", operand["right"] == "]")
-    return Everything()
-
-
-def _combine(signed: list[tuple[str | None, Query]], default_sign: str | None = None) -> Group:
-    signed = [(sign or default_sign, query) for sign, query in signed]
+    return _Reader(text).alternatives(field=None, depth=0)
+
+
+class _Clause(NamedTuple):
+    sign: str
+    query: Query
+
+
+class _Reader:
+    """Reads a text from left to right. ``field`` is the one that an enclosing group has named, if any."""
+
+    def __init__(self, text: str) -> None:
+        self._text, self._at = text, 0
+
+    def alternatives(self, field: str | None, depth: int) -> Group:
+        self._take(" *")
+        clauses = [self._conjunction(field, depth)]
+        while not self._take(r" *\)" if depth else r" *\Z"):
+            self._expect(" +(?:OR +)?")
+            clauses.append(self._conjunction(field, depth))
+        return _group(clauses)
+
+    def _conjunction(self, field: str | None, depth: int) -> _Clause:
+        clauses = [self._clause(field, depth)]
+        while self._take(" +AND +"):
+            clauses.append(self._clause(field, depth))
+        if len(clauses) == 1:
+            return clauses[0]
+        return _Clause("", _group([_Clause(sign or "+", query) for sign, query in clauses]))
+
+    def _clause(self, field: str | None, depth: int) -> _Clause:
+        start = self._expect(_SIGN_AND_FIELD)
+        query = self._operand(start["field"] or field, depth)
+        if weight := self._take(rf"\^({WEIGHT})"):
+            query = Boost(query, float(weight[1]))
+        return _Clause("-" if start["sign"].startswith("NOT") else start["sign"], query)
+
+    def _operand(self, field: str | None, depth: int) -> Query:
+        if depth < MAX_NESTING and self._take(r"\("):
+            return self.alternatives(field, depth + 1)
+        if phrase := self._take(_PHRASE):
+            return Text(phrase["text"], field, slop=int(phrase["slop"] or 0), prefix=bool(phrase["prefix"]))
+        if listed := self._take(_SET):
+            return TermSet(field, tuple(member.strip('"') for member in listed["members"].split()))
+        if bounds := self._take(_RANGE):
+            return TermRange(field, bounds["low"], bounds["high"], bounds["left"] == "[", bounds["right"] == "]")
+        if self._take(_EVERYTHING):
+            return Everything()
+        return Text(self._expect(WORD)[0], field)
+
+    def _take(self, pattern: str) -> re.Match | None:
+        if found := re.compile(pattern).match(self._text, self._at):
+            self._at = found.end()
+        return found
+
+    def _expect(self, pattern: str) -> re.Match:
+        if found := self._take(pattern):
+            return found
+        raise QueryError("unsupported", f"cannot read the search from position {self._at}: {self._text!r}")
+
+
+def _group(clauses: list[_Clause]) -> Group:
     return Group(
-        must=tuple(query for sign, query in signed if sign == "+"),
-        should=tuple(query for sign, query in signed if sign is None),
-        must_not=tuple(query for sign, query in signed if sign not in ("+", None)),
+        must=tuple(query for sign, query in clauses if sign == "+"),
+        should=tuple(query for sign, query in clauses if sign == ""),
+        must_not=tuple(query for sign, query in clauses if sign == "-"),
     )

@@ -3,6 +3,14 @@
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
+# These can only be chosen before a session starts.
+STARTUP_SETTINGS = {
+    # The query plans on Spark's web page would show what users search for.
+    "spark.ui.enabled": "false",
+    # One backup run generates more classes than the default of 100, so a stream would compile them for every batch.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
+
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Mail is mostly text and base64.
@@ -19,11 +27,8 @@ RECOMMENDED_SETTINGS = {
 
 
 def create_session() -> SparkSession:
-    """A session with the recommended settings, except for those that the cluster or ``spark-submit`` has chosen.
-
-    Spark's web page stays off, as its query plans would show what users search for.
-    """
-    spark = SparkSession.builder.appName("mailcellar").config("spark.ui.enabled", "false").getOrCreate()
+    """A session with the recommended settings, except for those that the cluster or ``spark-submit`` has chosen."""
+    spark = SparkSession.builder.appName("mailcellar").config(map=STARTUP_SETTINGS).getOrCreate()
     chosen = SparkConf()
     for name, value in RECOMMENDED_SETTINGS.items():
         if not chosen.contains(name):

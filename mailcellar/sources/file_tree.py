@@ -44,6 +44,9 @@ class FileTree:
             elif not path.endswith(_DRAFT_ENDING):
                 yield path, info.is_file, (info.mtime_ns or 0) // 1000
 
+    def exists(self, path: str) -> bool:
+        return self._fs.get_file_info(self._located(path)).is_file
+
     def read(self, path: str) -> bytes | None:
         try:
             with self._fs.open_input_file(self._located(path)) as stream:

@@ -59,6 +59,20 @@ def with_contents(files: DataFrame, folder: str) -> DataFrame:
     return located.mapInArrow(read, _extended(located, "content binary")).drop("path")
 
 
+def without_existing(files: DataFrame, folder: str) -> DataFrame:
+    """Drop the rows for whose ``account_id`` and ``object_path`` there is a file. Those without a path stay."""
+    uri = _arrow_uri(files.sparkSession, folder)
+
+    def keep_absent(batches: Batches) -> Iterator[pa.RecordBatch]:
+        with FileTree(uri) as tree:
+            for batch in batches:
+                absent = tree.map(lambda path: path is None or not tree.exists(path), batch["path"].to_pylist())
+                yield batch.filter(pa.array(absent, pa.bool_()))
+
+    located = files.withColumn("path", F.expr("concat('/', account_id, object_path)"))
+    return located.mapInArrow(keep_absent, located.schema).drop("path")
+
+
 def write_files(files: DataFrame, folder: str) -> DataFrame:
     """Write each row's ``content`` to ``<folder>/<account_id>/<file_path>`` when the result is computed.
 

@@ -8,6 +8,8 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -89,10 +91,15 @@ def of_kind(objects: DataFrame, kind: str) -> DataFrame:
     return objects.where(F.col("object_path").startswith(_PATHS[kind][0]) & _has_kind(kind))
 
 
+def without_strays(objects: DataFrame) -> DataFrame:
+    """The objects whose path is that of an email, blob, mailbox or progress object."""
+    return objects.where(reduce(or_, map(_has_kind, _PATHS)))
+
+
 def read_records(objects: DataFrame, kind: str) -> DataFrame:
     """Every email, mailbox or progress object as typed columns, with a ``status``: ok, no_key or unreadable."""
     parsed = _with_records(of_kind(objects, kind), {kind: F.lit(True)})
-    return parsed.select(*OBJECT_KEY, "modified_at", _status(kind).alias("status"), f"{kind}.*")
+    return parsed.select(*objects.drop("content").columns, _status(kind).alias("status"), f"{kind}.*")
 
 
 def read_blobs(objects: DataFrame) -> DataFrame:

@@ -18,6 +18,10 @@ def column(frame, name):
     return [value for (value,) in rows(frame.select(name))]
 
 
+def files_in(folder):
+    return {str(path.relative_to(folder)): path.read_bytes() for path in folder.rglob("*") if path.is_file()}
+
+
 def assert_rows(frame, expected):
     actual, expected = rows(frame), _in_order(expected)
     for found, wanted in zip_longest(actual, expected, fillvalue=()):

@@ -4,6 +4,7 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import SparkSession
 
+from mailcellar.session import STARTUP_SETTINGS
 from mailcellar.sources.scratch import SHARED_FOLDER_SETTING
 from tests import awkward_mail
 from tests.brute_force import Mail
@@ -18,7 +19,8 @@ def spark(tmp_path_factory):
         .config("spark.sql.session.timeZone", "Pacific/Auckland")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.driver.memory", "4g")
-        .config("spark.ui.enabled", "false")
+        .config(map=STARTUP_SETTINGS)
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )

@@ -86,6 +86,12 @@ def test_export_verify_import_backfill_and_compact(run, source, archive, tmp_pat
     assert column(run("unused", copy), "table").count("emails") == 2
 
 
+def test_backup_and_backfill_of_an_object_archive(run, source, tmp_path):
+    first, second = (run(command, source, tmp_path, "--of-objects") for command in ("backup", "backfill"))
+    assert column(first.where("kind = 'email'"), "object_id") == ["a", "a", "b"]
+    assert column(second.where("kind = 'email'"), "object_id") == ["undated"]
+
+
 def test_answer(run, source, archive, tmp_path):
     assert rows(run("answer", source, archive, tmp_path)) == [("ok", 1), ("only_exclusions", 1)]
     results = pq.read_table(tmp_path / "results", columns=["request_id", "id"])
@@ -112,6 +118,7 @@ def test_jobs_are_listed_with_their_purpose(run):
     ("arguments", "complaint"),
     [
         (["search", "{}", "sender:x"], "unknown field"),
+        (["search", "{}", "hello", "--account", "3"], "none of this mail is indexed"),
         (["status", "{}/typo"], "nothing has been committed"),
         (["list", "{}", "--account", "1", "--limit", "0"], "a limit from 1"),
         (["run", "search_term", "{}", "--output", "{}"], "writes nothing"),

@@ -1,7 +1,6 @@
 """Exports write what they report, inside their folder, and can be read back."""
 
 import json
-from pathlib import Path
 
 import pytest
 from pyspark.errors import PythonException
@@ -13,15 +12,11 @@ from mailcellar.sources.file_tree import FileTree
 from mailcellar.sources.files import read_files, write_files
 from mailcellar.sources.landing import Landing
 from mailcellar.sources.objects import Inventory, stored_records
-from tests.compare import column, rows
+from tests.compare import column, files_in, rows
 
 FILES = "account_id bigint, file_path string, content binary"
 
 
-def files_in(folder):
-    return {str(path.relative_to(folder)): path.read_bytes() for path in Path(folder).rglob("*") if path.is_file()}
-
-
 def mail_tables(spark, data_dir):
     landing = Landing(spark, data_dir)
     return first_versions(landing.emails), landing.blobs, current_mailboxes(landing.mailboxes)

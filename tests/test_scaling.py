@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from mailcellar.operators import messages, paging, scans
 from mailcellar.operators.ranking import rank_rows, top_per_group
 from mailcellar.operators.scans import absent_from, narrow, skip_other_files
-from mailcellar.operators.skew import lookup, salted_join
+from mailcellar.operators.skew import lookup
 from mailcellar.parallel import run_together
 from mailcellar.plans import backups, exports, indexing, records, searches, streams
 from mailcellar.plans.inputs import archived_mail
+from mailcellar.schemas import BLOB_KEY
 from mailcellar.search.index import index_mail
 from mailcellar.search.searcher import search
 from mailcellar.sources.scratch import SHARED_FOLDER_SETTING, materialize, short_lived_scratch, work_folder
@@ -49,12 +50,14 @@ def test_a_hot_key_is_split_even_against_a_grouped_table_and_before_a_grouping(s
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
-def test_a_salted_join_shares_out_a_hot_key_and_changes_no_row(spark, settings, how):
-    facts, table = spark.range(3000).selectExpr("id", "id % 2 AS key"), spark.range(1).selectExpr("id AS key", "'x'")
+def test_a_message_that_is_both_much_shared_and_much_repeated_reaches_every_task_once_per_email(spark, settings, how):
+    emails = spark.range(60_000).selectExpr("1L AS account_id", "string(greatest(id % 2, 9 - id)) AS blob_id", "id")
+    blobs = spark.range(5000).selectExpr("1L AS account_id", "if(id = 0, '7', '0') AS blob_id", "'text' AS content")
     with settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        joined = salted_join(facts, table, ["key"], ["id"], 100, how)
-        assert rows(joined) == rows(facts.join(table, "key", how))
-        assert joined.where("key = 0").select(F.spark_partition_id()).distinct().count() > 2
+        joined = messages.with_messages(emails, blobs, lambda some: some, how)
+        assert rows(joined) == rows(emails.join(blobs.distinct(), BLOB_KEY, how))
+        placed = rows(joined.select("blob_id", F.spark_partition_id()).distinct())
+        assert [task for blob_id, task in placed if blob_id == "0"] == [0, 1, 2, 3]
 
 
 @pytest.mark.parametrize(
