@@ -2,9 +2,10 @@
 
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, ElementwiseProduct, HashingTF
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.feature import ElementwiseProduct, HashingTF
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailcellar.functions.text import SUBJECT_AND_BODY, kept_terms
@@ -14,6 +15,7 @@ from mailcellar.operators.totals import stack
 from mailcellar.schemas import EMAIL_KEY
 from mailcellar.sources.scratch import materialize
 
+# Terms are hashed into this many dimensions, which bounds the weights and the centres whatever the vocabulary.
 _DIMENSIONS = 1 << 15
 _LEADING_TERMS = 10
 
@@ -32,32 +34,43 @@ class Topics(NamedTuple):
 
 
 def find_topics(docs: DataFrame, n_topics: int = 12, max_steps: int = 6, seed: int = 0) -> Topics:
-    """A document gets no topic if all its terms are held by all documents, since such terms weigh nothing."""
-    words = docs.select(*EMAIL_KEY, kept_terms(SUBJECT_AND_BODY).alias("terms"))
-    counted = HashingTF(inputCol="terms", outputCol="counts", numFeatures=_DIMENSIONS).transform(words)
-    distinct = counted.withColumn("terms", F.array_distinct("terms"))
-    texts = materialize(distinct.withColumn("n_terms", F.size("terms").cast("bigint")))
-    has_weight = _has_weight(texts)
-    clustered = _cluster(texts, has_weight, KMeans(k=n_topics, maxIter=max_steps, seed=seed))
+    """Cluster the documents. One gets no topic if all its terms are held by all documents, as those weigh nothing."""
+    texts = materialize(_count_terms(docs))
+    n_docs, frequencies = texts.count(), _document_frequencies(texts)
+    n_universal = _count_universal_terms(texts, n_docs) if frequencies.max() == n_docs else 0
+    has_weight = F.col("n_terms") > n_universal
+
+    weights = np.log(max(n_docs, 1) / np.maximum(frequencies, 1)) + _LEAST_WEIGHT
+    k_means = KMeans(k=n_topics, maxIter=max_steps, seed=seed, distanceMeasure="cosine", predictionCol="topic")
+    clustered = _cluster(texts.where(has_weight), weights, k_means)
     assigned = stack(clustered, texts.where(~has_weight)).select(*EMAIL_KEY, "n_terms", "topic")
     return Topics(assigned, _summarize(clustered))
 
 
-def _has_weight(texts: DataFrame) -> Column:
-    """Only the shortest documents can be without weight, and only if every other one holds all their terms."""
-    shortest = texts.agg(F.min_by("terms", "n_terms")).scalar()
-    if not texts.where(F.size(F.array_except(shortest, "terms")) > 0).isEmpty():
-        return F.lit(True)
-    return F.col("n_terms") > (texts.agg(F.min("n_terms")).first()[0] or 0)
+def _count_terms(docs: DataFrame) -> DataFrame:
+    """Each document's distinct ``terms``, their number ``n_terms``, and the vector of their hashed ``counts``."""
+    words = docs.select(*EMAIL_KEY, kept_terms(SUBJECT_AND_BODY).alias("terms"))
+    counted = HashingTF(inputCol="terms", outputCol="counts", numFeatures=_DIMENSIONS).transform(words)
+    return counted.withColumn("terms", F.array_distinct("terms")).withColumn("n_terms", F.size("terms").cast("bigint"))
+
+
+def _document_frequencies(texts: DataFrame) -> np.ndarray:
+    """For each of the dimensions, the number of documents that have a term in it."""
+    used = texts.select(F.explode(F.unwrap_udt("counts")["indices"]).alias("dimension"))
+    counted = used.groupBy("dimension").count().toArrow()
+    return np.bincount(counted["dimension"].to_numpy(), counted["count"].to_numpy(), minlength=_DIMENSIONS)
+
+
+def _count_universal_terms(texts: DataFrame, n_docs: int) -> int:
+    frequencies = texts.select(F.explode("terms").alias("term")).groupBy("term").count()
+    return frequencies.where(F.col("count") == n_docs).count()
 
 
-def _cluster(texts: DataFrame, has_weight: Column, k_means: KMeans) -> DataFrame:
-    weighted = texts.where(has_weight)
-    if weighted.isEmpty():
-        return weighted.withColumn("topic", F.lit(0))
-    weights = IDF(inputCol="counts", outputCol="features").fit(texts).idf + _LEAST_WEIGHT
-    vectors = ElementwiseProduct(scalingVec=weights, inputCol="counts", outputCol="features").transform(weighted)
-    return k_means.setDistanceMeasure("cosine").setPredictionCol("topic").fit(vectors).transform(vectors)
+def _cluster(texts: DataFrame, weights: np.ndarray, k_means: KMeans) -> DataFrame:
+    if texts.isEmpty():
+        return texts.withColumn("topic", F.lit(0))
+    vectors = ElementwiseProduct(scalingVec=weights, inputCol="counts", outputCol="features").transform(texts)
+    return k_means.fit(vectors).transform(vectors)
 
 
 def _summarize(clustered: DataFrame) -> DataFrame:

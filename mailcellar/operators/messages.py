@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from mailcellar.functions import mime
 from mailcellar.functions.per_row import per_row
 from mailcellar.functions.records import content_md5, size_bytes
-from mailcellar.operators.scans import is_small, narrow, skip_other_files, spread
+from mailcellar.operators.scans import is_small, narrow, skip_other_files, spread, tasks_for_small
 from mailcellar.operators.skew import lookup
 from mailcellar.schemas import BLOB_KEY
 from mailcellar.sources.scratch import materialize
@@ -57,7 +57,7 @@ def with_messages(
     if is_small(emails):
         # A small batch is cheaper to share out afterwards than to count first.
         joined = _join_once(emails, extract(blobs), BLOB_KEY, how)
-        return joined.repartition(emails.sparkSession.sparkContext.defaultParallelism, *salt_by)
+        return joined.repartition(tasks_for_small(emails), *salt_by)
     copies = emails.groupBy(*BLOB_KEY).agg(F.ceil(F.count("*") / MAX_EMAILS_PER_COPY).alias("n_copies"))
     shared = materialize(copies.where("n_copies > 1"))
     if shared.isEmpty():

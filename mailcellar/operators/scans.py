@@ -16,6 +16,7 @@ MAX_BROADCAST_KEYS = 2_000_000
 SMALL_TABLE_BYTES = 8 << 20
 
 _SMALLEST_SPLIT_BYTES = 4 << 20
+_MOST_TASKS_FOR_SMALL = 32
 _FEW_FILES = 64
 _TOO_MANY_FILES = 100_000
 
@@ -26,6 +27,11 @@ def is_small(rows: DataFrame) -> bool:
     return bool(sizes) and sum(sizes) < SMALL_TABLE_BYTES
 
 
+def tasks_for_small(rows: DataFrame) -> int:
+    """Among how many tasks to share a small input: one per core, but not so many that each writes a tiny file."""
+    return min(rows.sparkSession.sparkContext.defaultParallelism, _MOST_TASKS_FOR_SMALL)
+
+
 def narrow(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Drop rows with unwanted keys right where they are read, so that a small batch never shuffles a large table.
 
@@ -64,10 +70,10 @@ def skip_other_files(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of an input that lies mostly in one file too small to split. Others are left alone."""
-    cores, sizes = rows.sparkSession.sparkContext.defaultParallelism, _sizes_of_few_files(rows)
-    if sizes and sum(sizes) < cores * _SMALLEST_SPLIT_BYTES and max(sizes) > 2 * sum(sizes) / cores:
-        return rows.repartition(cores)
+    """Share out an input that lies mostly in one file too small for the scan to split. Others are left alone."""
+    n_tasks, sizes = tasks_for_small(rows), _sizes_of_few_files(rows)
+    if sizes and sum(sizes) < n_tasks * _SMALLEST_SPLIT_BYTES and max(sizes) > 2 * sum(sizes) / n_tasks:
+        return rows.repartition(n_tasks)
     return rows
 
 

@@ -1,5 +1,8 @@
-"""The learning jobs. Those that predict learn from the time before ``training_ends``, a UTC day, save what they
-learned as ``<output_dir>/model``, and apply the saved model to the time since."""
+"""The learning jobs.
+
+Those that predict learn from the time before ``training_ends``, a UTC day. They save what they learned as
+``<output_dir>/model``, and apply the saved model to the time since.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

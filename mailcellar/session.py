@@ -19,10 +19,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A single row can hold a message of many megabytes.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
-    # The download monitor keeps a little state for every blob, which must not live on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
 }
 
 
@@ -34,3 +30,8 @@ def create_session() -> SparkSession:
         if not chosen.contains(name):
             spark.conf.set(name, value)
     return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run on this machine."""
+    return spark.sparkContext.master.partition("[")[0] in ("local", "local-cluster")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from mailcellar.functions.times import utc_date
-from mailcellar.operators.scans import absent_from
+from mailcellar.operators.scans import absent_from, narrow
 from mailcellar.operators.totals import stack, sums
 from mailcellar.operators.versions import first_versions, is_accepted
 from mailcellar.schemas import BLOB_KEY, EMAIL_KEY
@@ -77,17 +77,18 @@ def start_download_monitor(
 ) -> StreamingQuery:
     """Keep ``DOWNLOADS`` current from two streams. Each batch writes only the statuses that it touches.
 
-    A stream-to-stream outer join needs a watermark and would drop late rows. An aggregation over both streams
-    keeps two times per blob as its state instead, and can revise a status at any later date.
+    A stream-to-stream outer join needs a watermark, which would drop late rows, and without one Spark's state
+    would grow with every blob ever seen. So the table itself is the state, and a status can be revised at any date.
     """
     sightings = stack(
         emails.where(is_accepted()).selectExpr(*BLOB_KEY, "landed_at AS first_named_at"),
         blobs.selectExpr(*BLOB_KEY, "landed_at AS blob_landed_at"),
     )
 
-    def upsert(statuses: DataFrame) -> None:
-        store = Store(statuses.sparkSession, folder)
-        store.append(DOWNLOADS, statuses)
+    def upsert(batch: DataFrame) -> None:
+        store, touched = Store(batch.sparkSession, folder), batch.select(*BLOB_KEY).distinct()
+        known = narrow(store.read(DOWNLOADS), batch, BLOB_KEY).join(touched, BLOB_KEY, "left_semi")
+        store.append(DOWNLOADS, _download_statuses(stack(batch, known)))
         store.commit()
 
-    return start_batches(_download_statuses(sightings), upsert, f"{folder}/checkpoints/downloads", interval)
+    return start_batches(sightings, upsert, f"{folder}/checkpoints/downloads", interval)

@@ -67,6 +67,7 @@ def test_a_message_that_is_both_much_shared_and_much_repeated_reaches_every_task
         indexing.incremental_index,
         exports.restore_mailboxes,
         records.lookup_blob,
+        streams.stream_attach_blobs,
         streams.stream_daily_volume,
     ],
 )
