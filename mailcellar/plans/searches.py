@@ -157,17 +157,18 @@ def search_in_mailbox(
     """The hits among the unread mail of a period in mailboxes of one role. Narrowing leaves the scores as they are."""
     mailboxes = current_mailboxes(Landing(spark, data_dir).mailboxes).where(F.col("role") == role)
     in_period = (F.col("received_at") >= midnight(since)) & (F.col("received_at") < midnight(before))
-    unread = hits(_scan(spark, data_dir), query).where(in_period & ~has_keyword("$seen"))
+    mail = _scan(spark, data_dir, "received_at", "keywords", "mailbox_ids")
+    unread = hits(mail, query).where(in_period & ~has_keyword("$seen"))
     return results.filed_in(unread, mailboxes).select(*EMAIL_KEY, "received_at", "subject", "score")
 
 
 def search_facets(spark: SparkSession, data_dir: str, query: str = "invoice") -> DataFrame:
     """Each account's hits counted by month, sender domain and mailbox, to show how a search could be narrowed."""
-    return results.facet_counts(hits(_scan(spark, data_dir), query))
+    return results.facet_counts(hits(_scan(spark, data_dir, "received_at", "from_addrs", "mailbox_ids"), query))
 
 
 def search_snippets(spark: SparkSession, data_dir: str, word: str = "refund") -> DataFrame:
-    """The words around a word's first occurrence in each body, so that a hit can be judged without opening it."""
+    """The words around a word's first occurrence in each body, to preview a hit without opening it."""
     return results.snippets(*archived_mail(spark, data_dir), word)
 
 
@@ -218,5 +219,5 @@ def _answer(
     return save(requests.answer_requests(index, checked), f"{folder}/results")
 
 
-def _scan(spark: SparkSession, data_dir: str) -> Scan:
-    return Scan(*archived_mail(spark, data_dir))
+def _scan(spark: SparkSession, data_dir: str, *kept_columns: str) -> Scan:
+    return Scan(*archived_mail(spark, data_dir), kept_columns)

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from mailcellar.functions.phrases import count_near_phrases, count_phrases, shifted
 from mailcellar.operators.messages import once_per_blob, parse_bodies
-from mailcellar.operators.scans import with_evaluated
 from mailcellar.operators.skew import lookup
 from mailcellar.operators.totals import stack
 from mailcellar.schemas import BLOB_KEY, EMAIL_KEY
@@ -43,32 +42,25 @@ class Index:
     documents: DataFrame
     field_stats: DataFrame
 
+    def of_account(self, account_id: int) -> "Index":
+        own = F.col("account_id") == account_id
+        return Index(self.postings.where(own), self.documents.where(own), self.field_stats.where(own))
+
     def postings_in(self, fields: Sequence[str]) -> DataFrame:
         return self.postings.where(F.col("field").isin(*fields))
 
     def evidence(self, patterns: Patterns) -> Evidence:
-        field, term = F.col("field"), F.col("term")
-        fields = _fields_of(patterns)
-
-        def fills(pattern: Pattern, offset: int) -> Column:
-            return (field == pattern.field) & pattern.accepts(offset, term)
-
-        def count(pattern: Pattern) -> Column:
-            if pattern.offsets == [0]:
-                return F.sum(F.when(fills(pattern, 0), F.col("tf")).otherwise(0))
-            positions = F.col("positions")
-            return _count_phrases(pattern, lambda at: F.flatten(F.collect_list(F.when(fills(pattern, at), positions))))
-
-        wanted = [fills(pattern, offset) for pattern in patterns for offset in pattern.offsets]
-        found = self.postings.where(reduce(or_, wanted))
+        field, fields = F.col("field"), _fields_of(patterns)
+        found = self.postings.where(reduce(or_, (_fills(own, offset) for own in patterns for offset in own.offsets)))
         per_document = found.groupBy(*EMAIL_KEY).agg(
-            *(count(pattern).alias(f"tf_{number}") for pattern, number in patterns.items()),
+            *(_count_in_postings(pattern).alias(f"tf_{number}") for pattern, number in patterns.items()),
             *(F.max(F.when(field == name, F.col("field_len"))).alias(f"len_{name}") for name in fields),
         )
         frequencies = found.select(
             "account_id",
-            *(fills(pattern, 0).cast("int").alias(f"df_{number}") for pattern, number in _single_terms(patterns)),
+            *(_fills(pattern, 0).cast("int").alias(f"df_{number}") for pattern, number in _single_terms(patterns)),
         )
+        # Every field has the same number of documents, so one of them is enough to count by.
         sizes = self.field_stats.select(
             "account_id",
             F.when(field == "body", F.col("n_docs")).alias("n_docs"),
@@ -79,31 +71,33 @@ class Index:
     def with_stored_fields(self, hits: DataFrame) -> DataFrame:
         return lookup(hits, self.documents, EMAIL_KEY)
 
-    def of_account(self, account_id: int) -> "Index":
-        own = F.col("account_id") == account_id
-        return Index(self.postings.where(own), self.documents.where(own), self.field_stats.where(own))
-
 
 @dataclass(frozen=True)
 class Scan:
-    """Emails, one row each, and their raw messages. Hits keep all columns of their email.
+    """Emails, one row each, and their raw messages. Hits have the result fields and the ``kept_columns``.
 
     Each message shrinks to a few counts where it is read, so one search costs far less than building an index.
     """
 
     emails: DataFrame
     blobs: DataFrame
+    kept_columns: Sequence[str] = ()
 
     def evidence(self, patterns: Patterns) -> Evidence:
         in_body = {pattern: number for pattern, number in patterns.items() if pattern.field == "body"}
         in_record = {pattern: number for pattern, number in patterns.items() if pattern not in in_body}
-        per_document = with_record_fields(self.emails, ["subject"])
-        if in_record:
-            per_document = _with_counts(per_document, in_record)
+
+        # Each side reaches the join as one struct that the optimizer cannot prune, so that documents and tallies
+        # share all the work before it. Generators unpack them: for aliases, it would derive a filter per subset.
+        emails = with_record_fields(self.emails, ["subject"])
+        records = _counted(emails, in_record, "record", kept=["id", "subject", *self.kept_columns])
         if in_body:
-            per_document = lookup(per_document, _body_counts(self.blobs, in_body), BLOB_KEY)
+            bodies = once_per_blob(_counted(parse_bodies(self.blobs), in_body, "body"))
+            joined = lookup(records, bodies, BLOB_KEY).selectExpr(*records.columns, "inline(array(body))")
         else:
-            per_document = having_blob(per_document, self.blobs)
+            joined = having_blob(records, self.blobs)
+        per_document = joined.selectExpr("* EXCEPT (record)", "inline(array(record))")
+
         tallies = per_document.selectExpr(
             "account_id",
             "1 AS n_docs",
@@ -119,24 +113,32 @@ class Scan:
 Corpus = Index | Scan
 
 
-def _with_counts(texts: DataFrame, patterns: Patterns) -> DataFrame:
-    """Add ``tf_<number>`` for each pattern and ``len_<field>`` for each of their fields."""
-    fields = _fields_of(patterns)
-    return with_evaluated(
-        texts.withColumns({f"terms_{name}": field_terms(name) for name in fields}),
-        **{f"tf_{number}": _count_in_terms(pattern) for pattern, number in patterns.items()},
-        **{f"len_{name}": F.expr(f"size(array_compact(terms_{name}))") for name in fields},
-    ).drop(*(f"terms_{name}" for name in fields))
+def _fills(pattern: Pattern, offset: int) -> Column:
+    """Whether a posting's term can stand at an offset of the pattern."""
+    return (F.col("field") == pattern.field) & pattern.accepts(offset, F.col("term"))
 
 
-def _body_counts(blobs: DataFrame, patterns: Patterns) -> DataFrame:
-    """The counts of each message. They are shuffled as one struct, so that hits and tallies share the parsing.
+def _count_in_postings(pattern: Pattern) -> Column:
+    """An aggregate over the postings of one document."""
+    if pattern.offsets == [0]:
+        return F.sum(F.when(_fills(pattern, 0), F.col("tf")).otherwise(0))
 
-    A generator unpacks them again. Plain aliases would make the optimizer derive a filter for every subset of them.
-    """
-    counted = _with_counts(parse_bodies(blobs), patterns).drop("body")
-    packed = counted.select(*BLOB_KEY, F.struct(*counted.drop(*BLOB_KEY).columns).alias("counts"))
-    return once_per_blob(packed).selectExpr(*BLOB_KEY, "inline(array(counts))")
+    def positions_at(offset: int) -> Column:
+        return F.flatten(F.collect_list(F.when(_fills(pattern, offset), F.col("positions"))))
+
+    return _count_phrases(pattern, positions_at)
+
+
+def _counted(texts: DataFrame, patterns: Patterns, column: str, kept: Sequence[str] = ()) -> DataFrame:
+    """The blob key, and a struct of the kept columns, each pattern's ``tf_<number>`` and each ``len_<field>``."""
+    fields = _fields_of(patterns)
+    counts = F.struct(
+        *kept,
+        *(_count_in_terms(pattern).alias(f"tf_{number}") for pattern, number in patterns.items()),
+        *(F.expr(f"size(array_compact(terms_{name})) AS len_{name}") for name in fields),
+    )
+    split = texts.select("*", *(field_terms(name).alias(f"terms_{name}") for name in fields))
+    return split.select(*BLOB_KEY, counts.alias(column))
 
 
 def _count_in_terms(pattern: Pattern) -> Column:

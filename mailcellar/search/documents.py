@@ -60,6 +60,7 @@ def terms_by_field(docs: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame
 
 def tokens(docs: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
     """One row per kept token, with its ``field``, ``position`` and ``term``."""
+    # Before an inner explode, Spark would add a test for empty arrays that splits every text a second time.
     placed = F.posexplode_outer("terms").alias("position", "term")
     return terms_by_field(docs, fields).select(*EMAIL_KEY, "field", placed).where(F.isnotnull("term"))
 

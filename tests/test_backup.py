@@ -197,9 +197,11 @@ def test_compaction_changes_no_row_and_switches_only_after_its_check(spark, awkw
     run_backup(awkward.mail, folder)
     before = contents(spark, folder)
 
+    def lose_rows(store, table, merged, after, replace_all=Store.replace):
+        return replace_all(store, table, merged.limit(1), after)
+
     with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="differs from its batches"):
-        replace_all = Store.replace
-        patch.setattr(Store, "replace", lambda store, table, merged: replace_all(store, table, merged.limit(1)))
+        patch.setattr(Store, "replace", lose_rows)
         compaction.compact(spark, folder)
     assert contents(spark, folder) == before
 

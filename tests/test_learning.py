@@ -1,4 +1,4 @@
-"""Models are judged on mail and searches that they did not learn from."""
+"""Models are measured on mail and searches that they did not learn from."""
 
 import math
 import os

@@ -137,9 +137,10 @@ def test_only_the_files_with_wanted_keys_are_read(spark, tmp_path):
 
 @pytest.mark.parametrize("joins", [{}, NO_BROADCAST])
 @pytest.mark.parametrize("job", [searches.search_term, searches.search_nested, searches.search_facets])
-def test_a_scan_parses_each_message_once(spark, sample_dir, settings, joins, job):
+def test_a_scan_reads_each_record_and_parses_each_message_once(spark, sample_dir, settings, joins, job):
     with settings(joins):
-        assert executed_plan(job(spark, sample_dir)).count("ArrowEvalPython") == 1
+        plan = executed_plan(job(spark, sample_dir))
+    assert plan.count("ArrowEvalPython") == plan.count("emails.parquet") == 1
 
 
 @pytest.mark.parametrize("job", [searches.search_field, searches.search_address, searches.search_match_all])
