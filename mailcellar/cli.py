@@ -45,6 +45,7 @@ _FOLDERS = {
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command in the active session, or in a new one, and show or write its result."""
     parser = _parser()
     options = parser.parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")

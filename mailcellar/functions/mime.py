@@ -15,7 +15,8 @@ _STARTS_AS_MAIL = re.compile(rb"[!-9;-~]+:|\r?\n")
 _HEAD = re.compile(rb"(?:[!-9;-~]+:.*(?:\n[ \t].*)*(?:\n|\Z))*(?:\r?\n)?")
 _CONTENT_HEADER = re.compile(rb"\ncontent-(type|disposition|transfer-encoding):(.*(?:\n[ \t].*)*)", re.IGNORECASE)
 _REPLY_HEADER = re.compile(rb"\n(?:in-reply-to|references):(.*(?:\n[ \t].*)*)", re.IGNORECASE)
-_BRACKETED = re.compile(r"<([^>]+)>")
+# An unclosed bracket takes the rest of the header with it, so that many of them don't cost quadratic time.
+_BRACKETED = re.compile(r"<(?:([^>]*)>|.*)")
 _PARAMETER = re.compile(rb';\s*([^\s;=]+)\s*=\s*(?:"([^"]*)"|([^\s;]*))')
 _LEADING_WORD = re.compile(rb"\s*([^\s;(]*)")
 _DELIMITER_END = re.compile(rb"(--)?[ \t]*\r?(?:\n|\Z)")
@@ -101,7 +102,7 @@ def attachments(message: bytes) -> list[tuple[str, str | None, int, str]]:
 def reply_tags(message: bytes) -> list[str]:
     """The message ids in the top-level ``In-Reply-To`` and ``References`` headers, without their brackets."""
     headers = _REPLY_HEADER.findall(b"\n" + _HEAD.match(message)[0])
-    return [tag for header in headers for tag in _BRACKETED.findall(_unfold(header))]
+    return [tag for header in headers for tag in _BRACKETED.findall(_unfold(header)) if tag]
 
 
 def _decode(data: bytes, charset: str | None) -> str:

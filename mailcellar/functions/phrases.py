@@ -13,6 +13,7 @@ def shifted(positions: Column, distance: Column | int) -> Column:
 
 
 def count_phrases(aligned: Column) -> Column:
+    """How often the terms stand exactly as in the phrase."""
     return F.size(F.aggregate(_all_but_first(aligned), aligned[0], lambda shared, own: F.array_intersect(shared, own)))
 
 

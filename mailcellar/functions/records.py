@@ -12,6 +12,7 @@ def or_empty(text: Column | str) -> Column:
 
 
 def is_missing(key: Column | str) -> Column:
+    """Whether an id is null or empty."""
     return or_empty(key) == ""
 
 
@@ -27,6 +28,7 @@ def members(flags: Column | str) -> Column:
 
 
 def has_keyword(keyword: str) -> Column:
+    """Whether an email has a keyword set to true. Never null."""
     return F.col("keywords")[keyword].eqNullSafe(True)
 
 
@@ -48,6 +50,7 @@ def sender_domain() -> Column:
 
 
 def members_text(flags: Column | str) -> Column:
+    """The members of a JMAP set, joined by commas."""
     return F.array_join(members(flags), ",")
 
 
@@ -67,10 +70,12 @@ def email_text_columns() -> dict[str, Column]:
 
 
 def size_bytes() -> Column:
+    """The size of a row's ``content``."""
     return F.length("content").cast("bigint").alias("size_bytes")
 
 
 def content_md5() -> Column:
+    """The MD5 of a row's ``content``, by which reports show that bytes are unchanged."""
     return F.md5("content").alias("content_md5")
 
 

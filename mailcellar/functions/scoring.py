@@ -9,10 +9,12 @@ B = 0.75
 
 
 def idf_sql(df: str = "df", n_docs: str = "n_docs") -> str:
+    """The rarity of a term that ``df`` of ``n_docs`` documents hold."""
     return f"ln(1 + ({n_docs} - {df} + 0.5D) / ({df} + 0.5D))"
 
 
 def bm25_sql(idf: str = "idf", tf: str = "tf", field_len: str = "field_len", avg_len: str = "avg_len") -> str:
+    """The score of ``tf`` occurrences in one field. More add less and less, and a longer field counts for less."""
     return f"({idf}) * ({K1}D + 1) * {tf} / ({tf} + {K1}D * (1 - {B}D + {B}D * {field_len} / ({avg_len})))"
 
 

@@ -21,6 +21,7 @@ def parse_rfc3339(text: Column) -> Column:
 
 
 def format_rfc3339(instant: Column | str) -> Column:
+    """The instant in UTC, as in ``2024-01-10T12:00:00Z``."""
     return F.concat(F.translate(_utc_clock(instant).cast("string"), " ", "T"), F.lit("Z"))
 
 

@@ -77,6 +77,11 @@ def add_blobs(archive: Store, offered: DataFrame, emails: DataFrame) -> DataFram
     return archive.append(BLOBS, with_run_no(archive, named_blobs(offered, lacking).select("*", size_bytes())))
 
 
+def note_missing_blobs(archive: Store, waiting: DataFrame, blobs: DataFrame) -> DataFrame:
+    """Replace the list of emails to try again by those of the waiting ones whose blob is still not there."""
+    return archive.replace(MISSING_BLOBS, lookup(waiting, narrow(blobs, waiting, BLOB_KEY), BLOB_KEY, "left_anti"))
+
+
 def upsert_mailboxes(archive: Store, listings: DataFrame) -> DataFrame:
     """Add what is news in the listings. A mailbox's newest version wins whenever it arrives; none is ever deleted."""
     same_history = [*MAILBOX_KEY, "record_no", "first_seen_at", "last_seen_at"]
@@ -91,6 +96,7 @@ def quarantine_records(archive: Store, records: DataFrame) -> DataFrame:
 
 
 def with_run_no(archive: Store, rows: DataFrame) -> DataFrame:
+    """Stamp rows with the version of the archive that will first hold them."""
     return rows.withColumn("run_no", F.lit(archive.next_version))
 
 

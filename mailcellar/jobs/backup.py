@@ -10,14 +10,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from mailcellar.jobs import archive as tables
-from mailcellar.operators.messages import narrow_blobs
 from mailcellar.operators.progress import OVERLAP, behind_cursor, from_cursor, marks_reached
-from mailcellar.operators.scans import narrow
 from mailcellar.operators.skew import lookup
 from mailcellar.operators.totals import stack
 from mailcellar.operators.versions import first_versions
 from mailcellar.parallel import run_together
-from mailcellar.schemas import ACCOUNT_KEY, BLOB_KEY
+from mailcellar.schemas import ACCOUNT_KEY
 from mailcellar.search.index import STORED_DOCUMENTS, add_documents, not_indexed
 from mailcellar.sources.landing import MailSource
 from mailcellar.sources.scratch import materialize
@@ -95,7 +93,7 @@ def _write_mail(archive: Store, source: MailSource) -> Additions:
     new_documents, *_ = run_together(
         archive.spark,
         lambda: _index(archive, waiting, unindexed, enabled),
-        lambda: _note_missing_blobs(archive, waiting),
+        lambda: tables.note_missing_blobs(archive, waiting, archive.read(tables.BLOBS)),
         lambda: _note_unindexed_accounts(archive, waiting, unindexed, enabled),
     )
     return Additions(new_emails, new_blobs, new_documents)
@@ -110,12 +108,7 @@ def _index(archive: Store, waiting: DataFrame, unindexed: DataFrame, enabled: Da
     if not just_enabled.isEmpty():
         backlog = not_indexed(archive, lookup(archive.read(tables.EMAILS), just_enabled, ACCOUNT_KEY, "left_semi"))
         due = materialize(lookup(due, just_enabled, ACCOUNT_KEY, "left_anti").unionByName(backlog))
-    return add_documents(archive, due, narrow_blobs(archive.read(tables.BLOBS), due))
-
-
-def _note_missing_blobs(archive: Store, waiting: DataFrame) -> None:
-    stored = narrow(archive.read(tables.BLOBS), waiting, BLOB_KEY)
-    archive.replace(tables.MISSING_BLOBS, lookup(waiting, stored, BLOB_KEY, "left_anti"))
+    return add_documents(archive, due, archive.read(tables.BLOBS))
 
 
 def _note_unindexed_accounts(archive: Store, waiting: DataFrame, before: DataFrame, enabled: DataFrame | None) -> None:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from mailcellar.functions import mime
 from mailcellar.functions.per_row import per_row
 from mailcellar.functions.records import content_md5, size_bytes
-from mailcellar.operators.scans import is_small, narrow, skip_other_files, spread, tasks_for_small
+from mailcellar.operators.scans import is_small, is_worth_narrowing, narrow, skip_other_files, spread, tasks_for_small
 from mailcellar.operators.skew import lookup
 from mailcellar.schemas import BLOB_KEY
 from mailcellar.sources.scratch import materialize
@@ -24,6 +24,7 @@ _ATTACHMENTS = "array<struct<media_type: string, file_name: string, size_bytes:
 
 
 def once_per_blob(rows: DataFrame) -> DataFrame:
+    """Drop repeated deliveries. A blob's bytes never change, so any of them will do."""
     return rows.dropDuplicates(BLOB_KEY)
 
 
@@ -35,7 +36,7 @@ def narrow_blobs(blobs: DataFrame, naming: DataFrame) -> DataFrame:
 def named_blobs(blobs: DataFrame, naming: DataFrame) -> DataFrame:
     """Exactly the blobs that rows of ``naming`` name, each once."""
     keys = naming.select(*BLOB_KEY).distinct()
-    if not is_small(blobs):
+    if is_worth_narrowing(blobs):
         keys = materialize(keys)
         blobs = narrow_blobs(blobs, keys)
     return once_per_blob(blobs).join(keys, BLOB_KEY, "left_semi")
@@ -50,24 +51,28 @@ def with_messages(
 ) -> DataFrame:
     """Join each email to what ``extract`` takes from its blob, which may be as large as the message itself.
 
-    The shuffle that drops repeated blobs also serves the join. Adaptive execution goes by the size of a join's
-    input, and would not notice the output that a much-shared message makes. Such a message is therefore salted:
-    it gets one copy for each share of its emails.
+    Blobs that none of the emails names are dropped at the scan where that is possible, and the shuffle that drops
+    repeated ones also serves the join. Adaptive execution goes by the size of a join's input and would not notice
+    the output that a much-shared message makes, so such a message is salted: it gets a copy per share of its emails.
     """
     if is_small(emails):
         # A small batch is cheaper to share out afterwards than to count first.
-        joined = _join_once(emails, extract(blobs), BLOB_KEY, how)
+        joined = _join_once(emails, extract(narrow_blobs(blobs, emails)), BLOB_KEY, how)
         return joined.repartition(tasks_for_small(emails), *salt_by)
-    copies = emails.groupBy(*BLOB_KEY).agg(F.ceil(F.count("*") / MAX_EMAILS_PER_COPY).alias("n_copies"))
-    shared = materialize(copies.where("n_copies > 1"))
+
+    named = emails.groupBy(*BLOB_KEY).agg(F.ceil(F.count("*") / MAX_EMAILS_PER_COPY).alias("n_copies"))
+    if is_worth_narrowing(blobs):
+        named = materialize(named)
+    messages, shared = extract(narrow_blobs(blobs, named)), named.where("n_copies > 1")
     if shared.isEmpty():
-        return _join_once(emails, extract(blobs), BLOB_KEY, how)
+        return _join_once(emails, messages, BLOB_KEY, how)
 
+    shared = materialize(shared)
     copy_no = F.zeroifnull(F.pmod(F.xxhash64(*salt_by), "n_copies")).alias("copy_no")
     salted = lookup(emails, shared, BLOB_KEY, "left").select(*emails.columns, copy_no)
     originals = once_per_blob(extract(narrow_blobs(blobs, shared))).join(shared, BLOB_KEY)
     extra_copies = originals.withColumn("copy_no", F.expr("explode(sequence(1L, n_copies - 1))")).drop("n_copies")
-    all_copies = extract(blobs).withColumn("copy_no", F.expr("0L")).unionByName(extra_copies)
+    all_copies = messages.withColumn("copy_no", F.expr("0L")).unionByName(extra_copies)
     return _join_once(salted, all_copies, [*BLOB_KEY, "copy_no"], how).drop("copy_no")
 
 

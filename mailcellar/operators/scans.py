@@ -1,4 +1,7 @@
-"""Making scans cheap: skipping files, dropping rows before they are parsed or shuffled, and using every core."""
+"""Making scans cheap: skipping files, dropping rows before they are parsed or shuffled, and using every core.
+
+Nothing here changes a job's result. Each function falls back to the plain scan where it cannot help.
+"""
 
 from collections.abc import Sequence
 
@@ -9,10 +12,10 @@ from pyspark.sql import functions as F
 from mailcellar.operators.skew import lookup
 from mailcellar.sources.hadoop import file_sizes
 
-# Keys are broadcast as 8-byte hashes, so this many take less than 100 MB however long the ids are.
+# Keys are broadcast as 8-byte hashes, so this many take about 100 MB however long the ids are.
 MAX_BROADCAST_KEYS = 2_000_000
 
-# Below this size, working through a table costs less than an extra job that would save some of that work.
+# A task works through this much in about the time that an extra job takes, so it is no use saving it the work.
 SMALL_TABLE_BYTES = 8 << 20
 
 _SMALLEST_SPLIT_BYTES = 4 << 20
@@ -21,25 +24,14 @@ _FEW_FILES = 64
 _TOO_MANY_FILES = 100_000
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether the rows are known to come from a few small files."""
-    sizes = _sizes_of_few_files(rows)
-    return bool(sizes) and sum(sizes) < SMALL_TABLE_BYTES
-
-
-def tasks_for_small(rows: DataFrame) -> int:
-    """Among how many tasks to share a small input: one per core, but not so many that each writes a tiny file."""
-    return min(rows.sparkSession.sparkContext.defaultParallelism, _MOST_TASKS_FOR_SMALL)
-
-
 def narrow(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Drop rows with unwanted keys right where they are read, so that a small batch never shuffles a large table.
 
-    This only saves work: if too many keys are wanted to broadcast, the table comes back whole. Callers still join.
+    If too many keys are wanted to broadcast them, the table comes back whole. Callers therefore still join.
     """
-    if not table.inputFiles() or is_small(table) or wanted.count() > MAX_BROADCAST_KEYS:
+    if not is_worth_narrowing(table) or wanted.count() > MAX_BROADCAST_KEYS:
         return table
-    hashes = wanted.select(F.xxhash64(*keys).alias("wanted_hash")).distinct()
+    hashes = wanted.select(F.xxhash64(*keys).alias("wanted_hash"))
     return table.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("wanted_hash"), "left_semi")
 
 
@@ -82,7 +74,24 @@ def with_evaluated(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
 
 
-def _sizes_of_few_files(rows: DataFrame) -> list[int]:
-    """The size of each file behind the rows, or nothing if there are too many to ask for."""
+def is_small(rows: DataFrame) -> bool:
+    """Whether the rows are known to come from files that one task could work through."""
+    sizes = _sizes_of_few_files(rows)
+    return bool(sizes) and sum(sizes) < SMALL_TABLE_BYTES
+
+
+def is_worth_narrowing(table: DataFrame) -> bool:
+    """Whether a table's files would keep all tasks busy for longer than it takes to narrow it."""
+    sizes = _sizes_of_few_files(table)
+    return sizes is None or sum(sizes) > SMALL_TABLE_BYTES * tasks_for_small(table)
+
+
+def tasks_for_small(rows: DataFrame) -> int:
+    """Among how many tasks to share a small input: one per core, but not so many that each writes a tiny file."""
+    return min(rows.sparkSession.sparkContext.defaultParallelism, _MOST_TASKS_FOR_SMALL)
+
+
+def _sizes_of_few_files(rows: DataFrame) -> list[int] | None:
+    """The size of each file behind the rows, or ``None`` if there are too many to ask for."""
     files = rows.inputFiles()
-    return file_sizes(rows.sparkSession, files) if len(files) < _FEW_FILES else []
+    return file_sizes(rows.sparkSession, files) if len(files) < _FEW_FILES else None

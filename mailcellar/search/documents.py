@@ -48,6 +48,7 @@ def with_record_fields(emails: DataFrame, fields: Sequence[str] = FIELDS) -> Dat
 
 
 def field_terms(field: str) -> Column:
+    """The terms of one field of a document, by position."""
     return text.terms(_field_text(field))
 
 

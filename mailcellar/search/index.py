@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailcellar.functions.scoring import idf_sql
-from mailcellar.operators.messages import narrow_blobs
 from mailcellar.operators.scans import absent_from
 from mailcellar.operators.skew import lookup
 from mailcellar.operators.totals import stack, sums
@@ -56,21 +55,20 @@ def open_index(spark: SparkSession, folder: str) -> Index:
 
 
 def read_index(store: Store) -> Index:
+    """The index in a store, including what has been written through that object but not yet committed."""
     return Index(*(store.read(table) for table in INDEX_TABLES))
 
 
 def index_mail(emails: DataFrame, blobs: DataFrame, folder: str) -> Index:
     """Add mail to the index in a folder, creating it if absent, and commit. ``emails`` has one row per email."""
     store = Store(emails.sparkSession, folder)
-    if store.version:
-        emails = materialize(not_indexed(store, emails))
-        blobs = narrow_blobs(blobs, emails)
-    add_documents(store, emails, blobs)
+    add_documents(store, materialize(not_indexed(store, emails)) if store.version else emails, blobs)
     store.commit()
     return read_index(store)
 
 
 def not_indexed(store: Store, emails: DataFrame) -> DataFrame:
+    """The emails that the store's index does not hold yet."""
     return absent_from(store.read(STORED_DOCUMENTS), emails, EMAIL_KEY)
 
 

@@ -7,7 +7,7 @@ from mailcellar.functions import text
 from mailcellar.functions.records import members, or_empty, sender_domain
 from mailcellar.functions.scoring import best_first, bm25_sql
 from mailcellar.functions.times import utc_date
-from mailcellar.operators.messages import narrow_blobs, once_per_blob, parse_bodies
+from mailcellar.operators.messages import once_per_blob, parse_bodies
 from mailcellar.operators.ranking import first_per_group, top_per_group
 from mailcellar.operators.scans import with_evaluated
 from mailcellar.operators.skew import lookup
@@ -54,7 +54,7 @@ def snippets(emails: DataFrame, blobs: DataFrame, word: str, reach: int = 5) ->
 
 def source_terms(sources: DataFrame, blobs: DataFrame) -> DataFrame:
     """The body terms of a few emails, each with its ``tf`` and the email as ``source_id``."""
-    own = postings(documents(sources, narrow_blobs(blobs, sources)), ["body"])
+    own = postings(documents(sources, blobs), ["body"])
     return own.selectExpr(*TERM_KEY, "id AS source_id", "tf")
 
 

@@ -32,6 +32,7 @@ def read_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``account_id``, ``object_path`` and ``modified_at`` of every file under an account's folder."""
     uri = _arrow_uri(spark, folder)
     entries = spark.sql("SELECT '' AS path, false AS is_file, 0L AS modified_us")
     # The listing is shared out again after the accounts, after their prefix folders and after the files.

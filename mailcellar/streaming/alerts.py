@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from mailcellar.functions.records import or_empty
-from mailcellar.jobs.archive import add_emails
-from mailcellar.operators.messages import narrow_blobs
+from mailcellar.jobs.archive import MISSING_BLOBS, add_emails, note_missing_blobs
 from mailcellar.operators.skew import lookup
+from mailcellar.parallel import run_together
 from mailcellar.schemas import EMAIL_KEY
 from mailcellar.search.batch import batch_matches
 from mailcellar.search.index import postings_of
@@ -35,13 +35,18 @@ def start_alerts(
     """Add to ``ALERTS`` every email of the stream that matches a standing search and landed after it was made.
 
     A batch is indexed on its own and searched like any index. Its alerts are committed together with the emails
-    that raised them, so neither a later version nor a replayed batch raises one again.
+    that raised them, so neither a later version nor a replayed batch raises one again. An email whose message
+    has not landed yet is tried again with each later batch.
     """
 
     def raise_alerts(batch: DataFrame) -> None:
-        store = Store(batch.sparkSession, folder)
-        arrived = add_emails(store, batch)
-        store.append(ALERTS, _alerts(arrived, narrow_blobs(landing.blobs, arrived), standing))
+        store, blobs = Store(batch.sparkSession, folder), landing.blobs
+        waiting = store.read(MISSING_BLOBS).unionByName(add_emails(store, batch))
+        run_together(
+            store.spark,
+            lambda: store.append(ALERTS, _alerts(waiting, blobs, standing)),
+            lambda: note_missing_blobs(store, waiting, blobs),
+        )
         store.commit()
 
     return start_batches(emails, raise_alerts, f"{folder}/checkpoints/alerts", interval)

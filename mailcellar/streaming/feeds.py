@@ -15,6 +15,7 @@ MAX_FILES_PER_BATCH = 2000
 
 
 def read_feed(spark: SparkSession, folder: str, schema: str, max_files: int = MAX_FILES_PER_BATCH) -> DataFrame:
+    """The feed as a stream with a fixed schema, oldest files first and at most ``max_files`` to a batch."""
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files).parquet(folder)
 
 

@@ -98,3 +98,8 @@ def test_damage_never_raises(case, start, length, noise, is_attached):
     mime.body_html(damaged).encode()
     mime.attachments(damaged)
     mime.reply_tags(damaged)
+
+
+def test_a_header_full_of_unclosed_brackets_is_read_in_linear_time():
+    # A hostile header, made up for the test.
+    assert mime.reply_tags(b"References: <> <a@b> " + b"<" * 2_000_000 + b"\n\n") == ["a@b"]

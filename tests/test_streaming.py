@@ -13,7 +13,7 @@ from mailcellar.sources.store import Store
 from mailcellar.streaming import alerts, archiving, monitors
 from mailcellar.streaming.feeds import read_feed
 from mailcellar.streaming.replay import replay
-from tests.builders import blob, email, write_landing
+from tests.builders import account, blob, email, search_request, write_landing
 from tests.compare import rows
 
 JOBS = {
@@ -114,3 +114,16 @@ def test_a_running_backup_picks_up_blobs_that_land_after_its_start(spark, tmp_pa
         query.stop()
 
     assert rows(Store(spark, folder).read(tables.MISSING_BLOBS).select("id", "blob_id")) == [("b", "Bb")]
+
+
+def test_an_email_raises_its_alert_once_when_its_message_lands_late(spark, tmp_path):
+    asked = {"mail_accounts": [account()], "search_requests": [search_request("hi")]}
+    landed = Landing(spark, write_landing(tmp_path / "all", emails=[email("a")], **asked))
+    searches, feed, folder, raised = standing(landed), str(tmp_path / "feed"), str(tmp_path / "alerts"), []
+    for blobs in ([], [blob("Ba", "hi")], [blob("Ba", "hi")]):
+        landing = Landing(spark, write_landing(tmp_path / "landing", blobs=blobs))
+        landed.emails.write.mode("append").parquet(feed)
+        alerts.start_alerts(read_feed(spark, feed, schemas.EMAILS), landing, searches, folder).awaitTermination()
+        raised.append(rows(Store(spark, folder).read(alerts.ALERTS).select("request_id", "id")))
+
+    assert raised == [[], [(1, "a")], [(1, "a")]]
