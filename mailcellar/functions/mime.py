@@ -12,8 +12,8 @@ from email.message import Message
 from typing import NamedTuple
 
 _STARTS_AS_MAIL = re.compile(rb"[!-9;-~]+:|\r?\n")
-_HEAD = re.compile(rb"(?:[!-9;-~]+:.*(?:\n[ \t].*)*(?:\n|\Z))*(?:\r?\n)?")
-_CONTENT_HEADER = re.compile(rb"\ncontent-(type|disposition|transfer-encoding):(.*(?:\n[ \t].*)*)", re.IGNORECASE)
+_HEAD = re.compile(rb"(?:[!-9;-~]++:.*+(?:\n[ \t].*+)*\n?)*(?:\r?\n)?")
+_CONTENT_HEADER = re.compile(rb"\n(?i:content-(type|disposition|transfer-encoding)):(.*+(?:\n[ \t].*+)*)")
 _REPLY_HEADER = re.compile(rb"\n(?:in-reply-to|references):(.*(?:\n[ \t].*)*)", re.IGNORECASE)
 # An unclosed bracket takes the rest of the header with it, so that many of them don't cost quadratic time.
 _BRACKETED = re.compile(r"<(?:([^>]*)>|.*)")
@@ -33,8 +33,10 @@ class Part(NamedTuple):
     encoded: bytes
 
     def parameter(self, name: bytes) -> bytes:
-        found = _PARAMETER.findall(self.headers.get(b"type", b""))
-        return next((quoted or bare for key, quoted, bare in found if key.lower() == name), b"")
+        for key, quoted, bare in _PARAMETER.findall(self.headers.get(b"type", b"")):
+            if key.lower() == name:
+                return quoted or bare
+        return b""
 
     def payload(self) -> bytes:
         """The bytes with the transfer encoding undone."""
@@ -126,7 +128,7 @@ def _read_part(raw: bytes) -> Part:
     head_end = _HEAD.match(raw).end()
     headers = {name.lower(): value for name, value in reversed(_CONTENT_HEADER.findall(b"\n" + raw[:head_end]))}
     media_type = _leading_word(headers.get(b"type", b""))
-    is_attachment = _leading_word(headers.get(b"disposition", b"")) == "attachment"
+    is_attachment = b"disposition" in headers and _leading_word(headers[b"disposition"]) == "attachment"
     return Part(media_type if media_type.count("/") == 1 else "text/plain", is_attachment, headers, raw[head_end:])
 
 

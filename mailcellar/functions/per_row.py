@@ -11,11 +11,12 @@ from pyspark.sql.types import DataType
 
 
 def per_row(helper: Callable[[Any], Any], result_type: str, column: Column | str) -> Column:
-    """The helper's result for each value. Nulls stay null."""
+    """The helper's result for each text or byte string. Nulls stay null."""
     arrow_type = to_arrow_type(DataType.fromDDL(result_type))
 
     def apply(values: pa.Array) -> pa.Array:
-        return pa.array([None if value is None else helper(value) for value in values.to_pylist()], arrow_type)
+        objects = values.to_numpy(zero_copy_only=False)
+        return pa.array([None if value is None else helper(value) for value in objects], arrow_type)
 
     apply.__name__ = helper.__name__
     return F.arrow_udf(apply, result_type)(column)

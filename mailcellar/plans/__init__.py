@@ -2,7 +2,7 @@
 
 Search words and dates are further arguments with defaults. A job that writes tables, files or a model puts them
 under its ``output_dir``, which must not have been used before; without one it takes a new folder under
-``spark.checkpoint.dir``. ``sql/`` restates the jobs that need no MIME parsing in DuckDB's SQL, as a cross-check.
+``spark.checkpoint.dir``. ``sql/`` restates many of the jobs in DuckDB's SQL, which the tests compare them with.
 """
 
 import inspect

@@ -87,8 +87,9 @@ class Scan:
         in_body = {pattern: number for pattern, number in patterns.items() if pattern.field == "body"}
         in_record = {pattern: number for pattern, number in patterns.items() if pattern not in in_body}
 
-        # Each side reaches the join as one struct that the optimizer cannot prune, so that documents and tallies
-        # share all the work before it. Generators unpack them: for aliases, it would derive a filter per subset.
+        # Each side reaches the join as one struct, which the optimizer cannot prune. Documents and tallies then
+        # need the same columns, and share all the work before the join. The structs are unpacked with ``inline``
+        # because Spark's filter inference takes exponential time in the number of aliases that ``.*`` would make.
         emails = with_record_fields(self.emails, ["subject"])
         records = _counted(emails, in_record, "record", kept=["id", "subject", *self.kept_columns])
         if in_body:

@@ -59,7 +59,8 @@ def answer_requests(index: Index, checked: DataFrame) -> DataFrame:
     highest_limit = requests.agg(F.max("result_limit")).first()[0] or 1
     best = top_per_group(batch_hits(index, prepare(searches)), ["search_id"], [best_first(), "id"], highest_limit)
 
-    # Joining on the rank's bit length as well means that a request meets at most twice the hits it asked for.
+    # Requests for the same search can have very different limits. Ranks are put in tiers of 1, 2-3, 4-7 and so on,
+    # and a request joins only the tiers up to its limit, so it meets at most twice the hits that it asked for.
     asking = lookup(requests, searches, SEARCH_KEY).drop(*SEARCH_KEY)
     asking = asking.withColumn("tier", F.explode(F.sequence(F.lit(1), F.length(F.bin("result_limit")))))
     answers = best.withColumn("tier", F.length(F.bin("rank"))).join(asking, ["search_id", "tier"])
