@@ -2,17 +2,21 @@
 
 import inspect
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mailcellar.jobs import archive as tables
 from mailcellar.jobs import export
 from mailcellar.jobs.backup import backfill, run_backup
 from mailcellar.jobs.compaction import ALL_TABLES, compact
+from mailcellar.jobs.integrity import check_integrity
+from mailcellar.jobs.mbox import restore_as_mbox
 from mailcellar.jobs.object_backup import run_object_backup
+from mailcellar.jobs.repair import recover_records, write_patch
 from mailcellar.jobs.takeover import import_objects, restart_stalled_accounts
 from mailcellar.operators.audit import archive_problems
 from mailcellar.operators.paging import EMAIL_ORDER, MAX_PAGE_SIZE, one_page
@@ -20,7 +24,7 @@ from mailcellar.operators.progress import OVERLAP
 from mailcellar.operators.usage import object_archive_status
 from mailcellar.plans import ready_made_jobs
 from mailcellar.schemas import BLOB_KEY, EMAILS
-from mailcellar.search.index import open_index
+from mailcellar.search.index import read_index
 from mailcellar.search.requests import answer_requests, check_nested_requests
 from mailcellar.search.searcher import DEFAULT_LIMIT, DEFAULT_RESULT_FIELDS, search
 from mailcellar.session import create_session
@@ -34,6 +38,9 @@ from mailcellar.streaming.feeds import read_feed
 
 _SHOWN_ROWS = 200
 
+_READERS = {"status", "search", "answer", "list", "open", "restore", "export", "check"}
+_FOR_OBJECTS_TOO = {"backup", "backfill", "status", "open"}
+
 _FOLDERS = {
     "source": "the folder of landed tables",
     "feed": "the folder into which Parquet files of email records keep arriving",
@@ -58,15 +65,17 @@ def main(arguments: Sequence[str] | None = None) -> None:
         report.write.parquet(options.report)
     else:
         report.show(_SHOWN_ROWS, truncate=False)
+    if options.fails_on and not report.where(options.fails_on).isEmpty():
+        parser.exit(1, f"{parser.prog}: the result has rows with {options.fails_on}\n")
 
 
 def _backup(spark: SparkSession, options: Namespace) -> DataFrame:
     """Back up the mail that is new since the last run."""
     if options.of_objects:
-        return _object_backup(spark, options, None if options.restart_stalled else OVERLAP)
+        return _object_backup(spark, options, None if options.restart_stalled else options.overlap)
     if options.restart_stalled:
         restart_stalled_accounts(Store.existing(spark, options.archive))
-    return _last_run(run_backup(Landing(spark, options.source).mail, options.archive))
+    return _last_run(run_backup(Landing(spark, options.source).mail, options.archive, options.overlap))
 
 
 def _follow(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -87,12 +96,12 @@ def _status(spark: SparkSession, options: Namespace) -> DataFrame:
     """Show what an archive holds for each account."""
     if options.of_objects:
         return object_archive_status(read_files(spark, options.archive)).orderBy("account_id")
-    return tables.archive_status(Store.existing(spark, options.archive)).orderBy("account_id")
+    return tables.archive_status(_snapshot(spark, options)).orderBy("account_id")
 
 
 def _search(spark: SparkSession, options: Namespace) -> DataFrame:
     """Show the best hits of a search."""
-    index = open_index(spark, options.archive)
+    index = read_index(_snapshot(spark, options))
     scope = index if options.account is None else index.of_account(options.account)
     if scope.field_stats.isEmpty():
         raise ValueError("none of this mail is indexed; enable search for the account and run a backup")
@@ -101,7 +110,7 @@ def _search(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def _answer(spark: SparkSession, options: Namespace) -> DataFrame:
     """Answer the landed table of search requests from an archive's index."""
-    landing, index = Landing(spark, options.source), open_index(spark, options.archive)
+    landing, index = Landing(spark, options.source), read_index(_snapshot(spark, options))
     checked = save(check_nested_requests(landing.search_requests, landing.accounts), f"{options.answers}/statuses")
     save(answer_requests(index, checked), f"{options.answers}/results")
     return checked.groupBy("status").count().orderBy("status")
@@ -109,7 +118,7 @@ def _answer(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def _list(spark: SparkSession, options: Namespace) -> DataFrame:
     """Show a page of an account's mail, oldest first."""
-    emails = Store.existing(spark, options.archive).read(tables.EMAILS)
+    emails = _snapshot(spark, options).read(tables.EMAILS)
     page = one_page(emails, options.account, EMAIL_ORDER, options.offset, options.limit)
     return page.select("id", "blob_id", "received_at", "subject")
 
@@ -120,14 +129,17 @@ def _open(spark: SparkSession, options: Namespace) -> DataFrame:
     if options.of_objects:
         blobs = export.blob_files(wanted, options.archive)
     else:
-        stored = Store.existing(spark, options.archive).read(tables.BLOBS)
+        stored = _snapshot(spark, options).read(tables.BLOBS)
         blobs = stored.where((stored.account_id == options.account) & stored.blob_id.isin(options.blob_ids))
     return export.open_blobs(wanted, blobs, options.output, work_folder(spark, "manifest"))
 
 
 def _restore(spark: SparkSession, options: Namespace) -> DataFrame:
-    """Write all mail as .eml files, in one folder per mailbox."""
-    return export.restore_folders(*_mail_tables(spark, options), options.output, work_folder(spark, "manifest"))
+    """Write all mail as .eml or mbox files, in one folder per mailbox."""
+    emails, blobs, mailboxes = _mail_tables(spark, options)
+    if options.mbox:
+        return restore_as_mbox(emails, blobs, options.output, work_folder(spark, "manifest"))
+    return export.restore_folders(emails, blobs, mailboxes, options.output, work_folder(spark, "manifest"))
 
 
 def _export(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -146,6 +158,23 @@ def _verify(spark: SparkSession, options: Namespace) -> DataFrame:
     return archive_problems(Inventory.of(read_files(spark, options.objects)), Landing(spark, options.source).blobs)
 
 
+def _repair(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Write the files that mend an object archive when they are copied over it."""
+    inventory, source = Inventory.of(read_files(spark, options.objects)), Landing(spark, options.source)
+    return write_patch(inventory, source.mail_without_search, options.output, work_folder(spark, "manifest"))
+
+
+def _recover(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Rebuild records for an object archive's orphaned messages, as a new feed to follow."""
+    records = save(recover_records(read_files(spark, options.objects)), options.feed)
+    return records.select("account_id", "id", "received_at", "subject")
+
+
+def _check(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Check that an archive's mail, messages and index agree, and end with an error if not."""
+    return materialize(check_integrity(_snapshot(spark, options))).orderBy(F.desc("n_failed"), "account_id", "rule")
+
+
 def _compact(spark: SparkSession, options: Namespace) -> DataFrame:
     """Merge an archive's batches."""
     return tables.account_totals(compact(spark, options.archive, options.after)).orderBy("account_id")
@@ -183,29 +212,46 @@ def _last_run(archive: Store) -> DataFrame:
     return archive.read(tables.RUN_LOG).where(f"run_no = {archive.version}").orderBy("account_id")
 
 
+def _snapshot(spark: SparkSession, options: Namespace) -> Store:
+    return Store.existing(spark, options.archive, options.as_of_run)
+
+
 def _mail_tables(spark: SparkSession, options: Namespace) -> list[DataFrame]:
-    archive = Store.existing(spark, options.archive)
+    archive = _snapshot(spark, options)
     return [archive.read(table) for table in (tables.EMAILS, tables.BLOBS, tables.MAILBOXES)]
 
 
+def _duration(seconds: str) -> timedelta:
+    if not seconds.isdecimal():
+        raise ArgumentTypeError(f"expected a number of seconds from 0, got {seconds!r}")
+    return timedelta(seconds=int(seconds))
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="mailcellar", description="Back up, audit, search and export mail.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(name: str, run: Callable[[SparkSession, Namespace], DataFrame], *folders: str) -> ArgumentParser:
         own = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        own.set_defaults(run=run)
+        own.set_defaults(run=run, fails_on=None)
         for folder in folders:
             own.add_argument(folder, help=_FOLDERS[folder])
         own.add_argument("--report", help="write the whole result to this new Parquet folder in place of showing it")
+        # An object archive keeps no earlier versions.
+        choice = own.add_mutually_exclusive_group() if name in _READERS & _FOR_OBJECTS_TOO else own
+        if name in _READERS:
+            choice.add_argument("--as-of-run", type=int, help="read the archive as it was after the run of this number")
+        if name in _FOR_OBJECTS_TOO:
+            choice.add_argument("--of-objects", action="store_true", help="the archive is an object archive")
         return own
 
     backup = command("backup", _backup, "source", "archive")
     backup.add_argument("--restart-stalled", action="store_true", help="start accounts with unreadable marks in 1970")
+    backup.add_argument("--overlap", type=_duration, default=OVERLAP, help="seconds before each mark to resume from")
     following = command("follow", _follow, "feed", "source", "archive")
     following.add_argument("--every", help='keep running, with a batch at this interval, such as "5 minutes"')
-    backfilling = command("backfill", _backfill, "source", "archive")
-    status = command("status", _status, "archive")
+    command("backfill", _backfill, "source", "archive")
+    command("status", _status, "archive")
 
     searching = command("search", _search, "archive")
     searching.add_argument("query", help='such as: +invoice "payment due"~2 -from_name:robot')
@@ -222,13 +268,15 @@ def _parser() -> ArgumentParser:
     opening = command("open", _open, "archive", "output")
     opening.add_argument("blob_ids", nargs="+")
     opening.add_argument("--account", type=int, required=True)
-    for either_kind in (backup, backfilling, status, opening):
-        either_kind.add_argument("--of-objects", action="store_true", help="the archive is an object archive")
 
-    command("restore", _restore, "archive", "output")
+    restoring = command("restore", _restore, "archive", "output")
+    restoring.add_argument("--mbox", action="store_true", help="pack each mailbox into a few mbox files")
     command("export", _export, "archive", "objects")
     command("import", _import, "objects", "archive")
     command("verify", _verify, "objects", "source")
+    command("repair", _repair, "objects", "source", "output")
+    command("recover", _recover, "objects", "feed")
+    command("check", _check, "archive").set_defaults(fails_on="n_failed > 0")
     compacting = command("compact", _compact, "archive")
     compacting.add_argument("--after", type=int, default=0, help="merge only the batches written after this version")
     command("unused", _unused, "archive")

@@ -14,6 +14,7 @@ from typing import NamedTuple
 _STARTS_AS_MAIL = re.compile(rb"[!-9;-~]+:|\r?\n")
 _HEAD = re.compile(rb"(?:[!-9;-~]++:.*+(?:\n[ \t].*+)*\n?)*(?:\r?\n)?")
 _CONTENT_HEADER = re.compile(rb"\n(?i:content-(type|disposition|transfer-encoding)):(.*+(?:\n[ \t].*+)*)")
+_ANY_HEADER = re.compile(rb"\n([!-9;-~]++):(.*+(?:\n[ \t].*+)*)")
 _REPLY_HEADER = re.compile(rb"\n(?:in-reply-to|references):(.*(?:\n[ \t].*)*)", re.IGNORECASE)
 # An unclosed bracket takes the rest of the header with it, so that many of them don't cost quadratic time.
 _BRACKETED = re.compile(r"<(?:([^>]*)>|.*)")
@@ -107,6 +108,12 @@ def reply_tags(message: bytes) -> list[str]:
     return [tag for header in headers for tag in _BRACKETED.findall(_unfold(header)) if tag]
 
 
+def top_headers(message: bytes) -> dict[str, str]:
+    """The message's own headers, unfolded, by their names in lower case. Of a repeated header the first counts."""
+    headers = _ANY_HEADER.findall(b"\n" + _HEAD.match(message)[0])
+    return {name.decode().lower(): _unfold(value).strip() for name, value in reversed(headers)}
+
+
 def _decode(data: bytes, charset: str | None) -> str:
     """Bytes as valid Unicode. A missing or unknown charset means UTF-8."""
     try:

@@ -28,6 +28,11 @@ def kept_terms(text: str) -> Column:
     return F.array_compact(terms(text))
 
 
+def each_distinct_term(text: str) -> Column:
+    """One row for each different ``term`` of the text."""
+    return F.explode(F.array_distinct(kept_terms(text))).alias("term")
+
+
 def as_one_text(values: str) -> str:
     """SQL that joins an array of texts with a gap between each two, so that no phrase spans them."""
     return f"ifnull(array_join({values}, ' {_TOO_LONG_RUN} ', ''), '')"

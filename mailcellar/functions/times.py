@@ -25,6 +25,13 @@ def format_rfc3339(instant: Column | str) -> Column:
     return F.concat(F.translate(_utc_clock(instant).cast("string"), " ", "T"), F.lit("Z"))
 
 
+def format_asctime(instant: Column | str) -> Column:
+    """The instant in UTC, as in ``Wed Jan  3 12:00:00 2024``."""
+    clock = _utc_clock(instant)
+    numbers = (part(clock) for part in (F.day, F.hour, F.minute, F.second, F.year))
+    return F.format_string("%s %2d %02d:%02d:%02d %d", F.date_format(clock.cast("date"), "EEE MMM"), *numbers)
+
+
 def utc_date(instant: Column | str) -> Column:
     """The UTC day as ``YYYY-MM-DD``."""
     return _utc_clock(instant).cast("date").cast("string")

@@ -1,6 +1,6 @@
 """Who writes to whom: address books, and PageRank over the traffic of all accounts."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailcellar.functions.records import distinct_addresses, normal_address
@@ -9,12 +9,19 @@ from mailcellar.operators.totals import stack, sums
 from mailcellar.schemas import EMAIL_KEY
 from mailcellar.sources.scratch import materialize
 
+# Senders are paired with recipients only if one of the two lists is at most this long.
+MAX_PAIRED = 8
+
 _HEADERS = ("from", "to", "cc")
+_WEIGHTS = ("out_weight", "in_weight")
 _STEPS_PER_PLAN = 5
 
 # No address is empty, so this name is free for the node that stands for all addresses that never write.
 _POOL = ""
 
+# Nor does any start with a space.
+_RELAY_PREFIX = " "
+
 
 def address_books(emails: DataFrame) -> DataFrame:
     """Per account and address: the emails that name it in each header, their time span and its commonest name."""
@@ -43,47 +50,77 @@ def address_books(emails: DataFrame) -> DataFrame:
     )
 
 
-def traffic(emails: DataFrame) -> DataFrame:
-    """How many emails go from each ``sender`` to each other ``recipient``, as ``weight``."""
-    sent = emails.select(
-        F.explode(distinct_addresses("from_addrs")).alias("sender"),
-        distinct_addresses("to_addrs", "cc_addrs").alias("recipients"),
+def traffic(emails: DataFrame, max_paired: int = MAX_PAIRED) -> DataFrame:
+    """Edges from ``sender`` to ``recipient``, with the emails that they add to the weight of either end.
+
+    An email with many senders and many recipients would make an edge for each pair. It becomes a relay: a node that
+    all its senders write to and that writes to all its recipients. A negative edge takes back what an address would
+    thus send to itself.
+    """
+    senders, recipients = F.col("senders"), F.col("recipients")
+    relay = F.concat(F.lit(_RELAY_PREFIX), F.concat_ws("/", *EMAIL_KEY))
+    paired = F.transform(senders, lambda one: F.transform(F.array_remove(recipients, one), lambda to: _edge(one, to)))
+    relayed = F.concat(
+        F.transform(senders, lambda sender: _edge(sender, relay, out_weight=F.size(recipients))),
+        F.transform(recipients, lambda recipient: _edge(relay, recipient, in_weight=F.size(senders))),
+        F.transform(F.array_intersect(senders, recipients), lambda both: _edge(both, both, -1, -1)),
     )
-    links = sent.select("sender", F.explode("recipients").alias("recipient")).where("sender <> recipient")
-    return links.groupBy("sender", "recipient").agg(F.count("*").alias("weight"))
+    edges = F.when(F.least(F.size(senders), F.size(recipients)) > max_paired, relayed).otherwise(F.flatten(paired))
+    ends = {"senders": distinct_addresses("from_addrs"), "recipients": distinct_addresses("to_addrs", "cc_addrs")}
+    return emails.withColumns(ends).select(F.inline(edges)).groupBy("sender", "recipient").agg(*sums(*_WEIGHTS))
 
 
 def page_rank(edges: DataFrame, steps: int = 20, damping: float = 0.85) -> DataFrame:
     """Weighted PageRank of ``traffic``, from a uniform start. An address that never writes passes its score to all.
 
     The summed score of such addresses is carried along as one more node. Each step is then a single join and sum,
-    with no total to wait for, and several steps fit into one plan.
+    with no total to wait for, and several steps fit into one plan. Relays are filled and emptied within a step.
     """
     edges = materialize(edges)
     ends = stack(
-        edges.selectExpr("sender AS address", "weight AS out_weight"),
-        edges.selectExpr("recipient AS address", "weight AS in_weight"),
+        edges.selectExpr("sender AS address", "out_weight"), edges.selectExpr("recipient AS address", "in_weight")
     )
-    nodes = materialize(ends.groupBy("address").agg(*sums("out_weight", "in_weight")))
-    moves = materialize(_moves(edges, nodes))
+    nodes = materialize(ends.groupBy("address").agg(*sums(*_WEIGHTS)))
+    n_addresses, n_relays = nodes.agg(F.count_if(~_is_relay("address")), F.count_if(_is_relay("address"))).first()
+    moves = materialize(_moves(edges, nodes, n_addresses))
+    into_relays, onwards = moves.where(_is_relay("recipient")), moves.where(~_is_relay("recipient"))
 
     # What the pool passes on is the uniform distribution: the start, and the target of every random jump.
     jump = F.when(F.col("sender") == _POOL, F.col("share")).otherwise(0.0)
-    inflow = F.sum(damping * F.col("share") * F.col("rank_score") + (1 - damping) * jump).alias("rank_score")
+    passed = F.col("share") * F.col("rank_score")
+    damped = damping * passed + (1 - damping) * jump
     scores = moves.where(F.col("sender") == _POOL).selectExpr("recipient AS sender", "share AS rank_score")
     for step in range(steps):
-        if step and step % _STEPS_PER_PLAN == 0:
+        if n_relays:
+            scores = materialize(scores)
+            scores = scores.union(_inflow(into_relays, scores, passed))
+        elif step and step % _STEPS_PER_PLAN == 0:
             scores = materialize(scores)
-        scores = lookup(moves, scores, ["sender"]).groupBy(F.col("recipient").alias("sender")).agg(inflow)
+        scores = _inflow(onwards, scores, damped)
     return nodes.join(scores.withColumnRenamed("sender", "address"), "address")
 
 
-def _moves(edges: DataFrame, nodes: DataFrame) -> DataFrame:
+def _edge(sender: Column, recipient: Column, out_weight: Column | int = 1, in_weight: Column | int = 1) -> Column:
+    values = {"sender": sender, "recipient": recipient, "out_weight": out_weight, "in_weight": in_weight}
+    return F.struct(*(F.lit(value).alias(name) for name, value in values.items()))
+
+
+def _is_relay(node: str) -> Column:
+    return F.col(node).startswith(_RELAY_PREFIX)
+
+
+def _inflow(moves: DataFrame, scores: DataFrame, amount: Column) -> DataFrame:
+    """What each recipient gets, as the score with which it is a ``sender`` next."""
+    arriving = lookup(moves, scores, ["sender"]).groupBy(F.col("recipient").alias("sender"))
+    return arriving.agg(F.sum(amount).alias("rank_score"))
+
+
+def _moves(edges: DataFrame, nodes: DataFrame, n_addresses: int) -> DataFrame:
     """The ``share`` of its score that each sender, the pool included, passes to each recipient."""
-    out_weights = nodes.selectExpr("address AS sender", "out_weight")
-    written = lookup(edges, out_weights, ["sender"]).selectExpr("sender", "recipient", "weight / out_weight AS share")
-    uniform = F.lit(1 / max(nodes.count(), 1))
-    to_addresses = written.union(nodes.select(F.lit(_POOL), "address", uniform))
+    totals = nodes.selectExpr("address AS sender", "out_weight AS total")
+    written = lookup(edges, totals, ["sender"]).selectExpr("sender", "recipient", "out_weight / total AS share")
+    uniform = nodes.where(~_is_relay("address")).select(F.lit(_POOL), "address", F.lit(1 / max(n_addresses, 1)))
+    to_addresses = written.union(uniform)
     silent = nodes.where("out_weight = 0").selectExpr("address AS recipient")
     to_silent = lookup(to_addresses, silent, ["recipient"], "left_semi")
     return to_addresses.unionByName(to_silent.groupBy("sender").agg(F.lit(_POOL).alias("recipient"), *sums("share")))

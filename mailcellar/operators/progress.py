@@ -4,6 +4,7 @@ A table of marks has ``account_id`` and ``last_processed_date``. An account with
 up and starts in 1970. A null mark was unreadable: guessing could skip mail, so such an account takes none.
 """
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,6 +14,7 @@ from mailcellar.functions.times import EPOCH, utc_date
 from mailcellar.operators.paging import page_size
 from mailcellar.operators.skew import lookup
 from mailcellar.operators.versions import is_accepted
+from mailcellar.schemas import EMAIL_KEY
 
 # Receipt times are whole seconds, so more mail can still arrive within the second of the mark.
 OVERLAP = timedelta(seconds=1)
@@ -61,6 +63,28 @@ def daily_marks(emails: DataFrame) -> DataFrame:
     return marked.withColumn("advanced", ~mark.eqNullSafe(F.lag(mark).over(so_far)))
 
 
+def missed_by_overlap(emails: DataFrame, overlaps: Sequence[timedelta]) -> DataFrame:
+    """Per account and overlap, the emails that a backup at the end of every UTC day would pass over.
+
+    The marks are the same for any overlap, so one pass finds how far behind its mark each email landed. Mail
+    without a receipt time from 1970 on is counted apart, as ``n_undated``.
+    """
+    received_at = F.when(F.col("received_at") >= EPOCH, F.col("received_at")).alias("received_at")
+    deliveries = emails.where(is_accepted()).select(*EMAIL_KEY, received_at, utc_date("landed_at").alias("day"))
+    days = deliveries.groupBy("account_id", "day").agg(F.max("received_at").alias("latest"))
+    days_before = Window.partitionBy("account_id").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    marks = days.withColumn("mark", F.coalesce(F.max("latest").over(days_before), F.lit(EPOCH)))
+    least_behind = F.min(F.unix_micros("mark") - F.unix_micros("received_at")).alias("micros_behind")
+    per_email = lookup(deliveries, marks, ["account_id", "day"]).groupBy(*EMAIL_KEY).agg(least_behind)
+
+    seconds = F.lit(sorted({int(overlap.total_seconds()) for overlap in overlaps})).cast("array<bigint>")
+    return per_email.withColumn("overlap_seconds", F.explode(seconds)).groupBy("account_id", "overlap_seconds").agg(
+        F.count("*").alias("n_emails"),
+        F.count_if(F.col("micros_behind") > F.col("overlap_seconds") * 10**6).alias("n_missed"),
+        F.count_if(F.isnull("micros_behind")).alias("n_undated"),
+    )
+
+
 def pending_work(accounts: DataFrame, marks: DataFrame, emails: DataFrame, listings: DataFrame) -> DataFrame:
     """Per account, the emails from its cursor on, the server pages that they fill and its current mailboxes."""
     ahead = from_cursor(emails.where("id <> ''").select("account_id", "id", "received_at"), marks)

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailcellar.operators.skew import lookup
+from mailcellar.session import is_local
 from mailcellar.sources.hadoop import file_sizes
 
 # Keys are broadcast as 8-byte hashes, so this many take about 100 MB however long the ids are.
@@ -69,6 +70,16 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def shared_out(rows: DataFrame, *keys: str) -> DataFrame:
+    """Spread small rows that are each much work, such as files to fetch. By bytes, a task would get too many."""
+    spark = rows.sparkSession
+    n_tasks = spark.sparkContext.defaultParallelism
+    if not is_local(spark):
+        # A cluster may have few executors now and add more as tasks queue up.
+        n_tasks = max(n_tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return rows.repartition(n_tasks, *keys)
+
+
 def with_evaluated(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add costly columns behind a one-row generator, so that later filters don't get their own copy of the work."""
     return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))

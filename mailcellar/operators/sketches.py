@@ -70,8 +70,8 @@ def hit_counts(requests: DataFrame, docs: DataFrame) -> DataFrame:
     not depend on the number of hits.
     """
     term_key = ["account_id", "term"]
-    asked = requests.where(is_plain()).select("request_id", "account_id", _each_distinct_term("query_text"))
-    held = docs.select("account_id", "id", _each_distinct_term(text.SUBJECT_AND_BODY))
+    asked = requests.where(is_plain()).select("request_id", "account_id", text.each_distinct_term("query_text"))
+    held = docs.select("account_id", "id", text.each_distinct_term(text.SUBJECT_AND_BODY))
     needed = lookup(held, asked.select(*term_key).distinct(), term_key, "left_semi")
     sketches = needed.groupBy(*term_key).agg(F.hll_sketch_agg("id", _HLL_PRECISION).alias("sketch"))
     return lookup(asked, sketches, term_key, "left").groupBy("request_id", "account_id").agg(
@@ -94,10 +94,6 @@ def with_maybe_stored(blobs: DataFrame, summary: DataFrame) -> DataFrame:
     return lookup(placed, summary, ["word_no"], "left").select(*blobs.columns, maybe_stored.alias("maybe_stored"))
 
 
-def _each_distinct_term(words: str) -> Column:
-    return F.explode(F.array_distinct(text.kept_terms(words))).alias("term")
-
-
 def _word_no(n_words: int) -> Column:
     return F.pmod(F.xxhash64(*BLOB_KEY), F.lit(n_words))
 

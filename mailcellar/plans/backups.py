@@ -15,6 +15,7 @@ from mailcellar.functions.times import midnight
 from mailcellar.jobs import archive as tables
 from mailcellar.jobs.backup import backfill, run_backup, write_data
 from mailcellar.jobs.compaction import compact
+from mailcellar.jobs.integrity import check_integrity
 from mailcellar.jobs.takeover import import_objects, stalled_accounts, take_over
 from mailcellar.operators.messages import with_fingerprints
 from mailcellar.operators.versions import first_versions, with_vanished
@@ -172,5 +173,13 @@ def compact_archive(
     return described.select(*EMAIL_KEY, "record_no", "blob_id", "received_at", "subject", "content_md5")
 
 
+def check_archive(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Make a backup and check that its mail, messages and search index agree, before anyone relies on it.
+
+    Returns, for each account and rule, how many things were checked and how many failed. A sound archive fails none.
+    """
+    return check_integrity(run_backup(Landing(spark, data_dir).mail, _archive_folder(spark, output_dir)))
+
+
 def _archive_folder(spark: SparkSession, output_dir: str | None) -> str:
     return f"{output_folder(spark, output_dir)}/archive"

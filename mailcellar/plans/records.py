@@ -1,15 +1,19 @@
 """Listing, fetching and checking the landed records."""
 
+from collections.abc import Sequence
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailcellar.functions.times import midnight
 from mailcellar.jobs.archive import quarantine_records
 from mailcellar.operators.audit import reconcile_counts, record_problems
+from mailcellar.operators.changes import changes_between_listings, drift_from_archive
 from mailcellar.operators.fetching import fetch, requests_for
 from mailcellar.operators.messages import fingerprints, narrow_blobs, with_fingerprints
 from mailcellar.operators.paging import EMAIL_ORDER, MAILBOX_ORDER, with_pages
-from mailcellar.operators.progress import daily_marks
+from mailcellar.operators.progress import OVERLAP, daily_marks, missed_by_overlap
 from mailcellar.operators.skew import lookup
 from mailcellar.operators.totals import stack
 from mailcellar.operators.versions import current_mailboxes, first_versions, mailbox_histories, with_vanished
@@ -19,6 +23,7 @@ from mailcellar.sources.scratch import output_folder, save
 from mailcellar.sources.store import Store
 
 _LISTED = ("blob_id", "received_at", "subject")
+_OVERLAPS = (OVERLAP, timedelta(hours=1), timedelta(days=1), timedelta(days=7), timedelta(days=30))
 
 
 def validate_emails(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -40,6 +45,14 @@ def advance_cursor(spark: SparkSession, data_dir: str, output_dir: str | None =
     return save(daily_marks(Landing(spark, data_dir).emails), f"{output_folder(spark, output_dir)}/progress")
 
 
+def size_backup_overlap(spark: SparkSession, data_dir: str, overlaps: Sequence[timedelta] = _OVERLAPS) -> DataFrame:
+    """How much late mail a daily backup would pass over with each of some overlaps, to choose one by.
+
+    Returns, per account and overlap, all its emails, those missed, and those that have no usable receipt time.
+    """
+    return missed_by_overlap(Landing(spark, data_dir).emails, overlaps)
+
+
 def filter_received_since(spark: SparkSession, data_dir: str, since: str = "2024-06-01") -> DataFrame:
     """The mail received on or after a UTC day, going by the version of each email that the archive keeps."""
     emails = first_versions(Landing(spark, data_dir).emails)
@@ -106,3 +119,16 @@ def reconcile_mailbox_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     landing = Landing(spark, data_dir)
     reported = current_mailboxes(landing.mailboxes).select(*MAILBOX_KEY, "name", "total_emails", "unread_emails")
     return reconcile_counts(reported, landing.emails)
+
+
+def mailbox_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When mailboxes appeared, vanished, were renamed or moved, which an archive of newest versions forgets."""
+    return changes_between_listings(Landing(spark, data_dir).mailboxes)
+
+
+def email_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mailboxes and keywords that emails have gained or lost since they were archived.
+
+    A restore gives back each email as it first came, so these are the steps that bring it up to date.
+    """
+    return drift_from_archive(Landing(spark, data_dir).emails)

@@ -17,9 +17,9 @@ from mailcellar.operators.versions import current_mailboxes, first_versions
 from mailcellar.parallel import run_together
 from mailcellar.plans.inputs import archived_mail
 from mailcellar.schemas import EMAIL_KEY
-from mailcellar.search import requests, results
+from mailcellar.search import requests, results, spelling
 from mailcellar.search.corpus import Scan
-from mailcellar.search.documents import having_blob
+from mailcellar.search.documents import documents, having_blob
 from mailcellar.search.index import index_mail, partial_index
 from mailcellar.search.query import TermRange, TermSet, Text
 from mailcellar.search.searcher import DEFAULT_LIMIT, DEFAULT_RESULT_FIELDS, RESULT_FIELDS, hits, hits_of_each, search
@@ -182,6 +182,15 @@ def similar_emails(spark: SparkSession, data_dir: str) -> DataFrame:
     return related.select(*EMAIL_KEY, "source_id", "rank", "score")
 
 
+def suggest_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A "did you mean" for each word of users' plain searches that none of their mail holds.
+
+    The suggestion is the account's commonest word that is one slip of the finger away, with the hits it would have.
+    """
+    known = materialize(spelling.vocabulary(documents(*archived_mail(spark, data_dir))))
+    return spelling.correct_requests(Landing(spark, data_dir).search_requests, known)
+
+
 def validate_search_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each user's request can run in the flat syntax, and if not, the first reason for refusing it."""
     landing = Landing(spark, data_dir)

@@ -80,7 +80,7 @@ def add_documents(store: Store, emails: DataFrame, blobs: DataFrame) -> DataFram
     stored, _ = run_together(
         store.spark,
         lambda: store.append(STORED_DOCUMENTS, stored_fields),
-        lambda: store.append(FIELD_STATS, _field_stats(written, FIELDS)),
+        lambda: store.append(FIELD_STATS, count_fields(written)),
     )
     return stored
 
@@ -101,7 +101,7 @@ def partial_index(emails: DataFrame, blobs: DataFrame, fields: Sequence[str], te
     marked = lookup(tokens.where("term IS NOT NULL"), wanted, ["account_id", "term"], "left")
     particulars = [F.when(F.col("wanted"), F.col(name)).alias(name) for name in ("term", "id", "field_len")]
     written = materialize(marked.groupBy(*FIELD_KEY, *particulars).agg(F.count("*").alias("tf")))
-    return Index(written, with_record_fields(having_blob(emails, blobs), ["subject"]), _field_stats(written, fields))
+    return Index(written, with_record_fields(having_blob(emails, blobs), ["subject"]), count_fields(written, fields))
 
 
 def term_counts(term_postings: DataFrame) -> DataFrame:
@@ -118,7 +118,7 @@ def with_ranking_inputs(counts: DataFrame, field_stats: DataFrame) -> DataFrame:
 def term_statistics(emails: DataFrame, blobs: DataFrame) -> DataFrame:
     """The ranking inputs of every term, straight from mail. Only the vocabulary is ever written."""
     counts = materialize(term_counts(postings_of(emails, blobs)))
-    field_stats = _field_stats(counts.withColumnRenamed("total_tf", "tf"), FIELDS)
+    field_stats = count_fields(counts.withColumnRenamed("total_tf", "tf"))
     return with_ranking_inputs(counts.where(F.col("field") != EVERY), field_stats)
 
 
@@ -130,7 +130,8 @@ def describe_index(index: Index) -> DataFrame:
     return sizes.withColumn("avg_len", F.expr("n_tokens / n_docs"))
 
 
-def _field_stats(term_postings: DataFrame, fields: Sequence[str]) -> DataFrame:
+def count_fields(term_postings: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
+    """The ``n_docs`` and ``n_tokens`` behind some postings, for each account and each of the fields."""
     per_field = term_postings.groupBy(*FIELD_KEY).agg(*sums("tf"))
     totals = F.map_from_entries(F.collect_list(F.struct("field", "tf"))).alias("totals")
     each_field = per_field.groupBy("account_id").agg(totals).withColumn("field", F.explode(F.lit(list(fields))))

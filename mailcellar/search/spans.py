@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailcellar.functions.per_row import per_row
+from mailcellar.operators.scans import shared_out
 from mailcellar.search.patterns import patterns_of
 from mailcellar.search.query import Boost, Group, Query
 from mailcellar.search.syntax import parse
@@ -37,7 +38,8 @@ class Searches(NamedTuple):
 
 def prepare(searches: DataFrame) -> Searches:
     """Read searches given as ``search_id``, ``account_id`` and a valid ``query_text``. Spans keep other columns."""
-    spans = materialize(searches.select("*", F.inline(per_row(_read_spans, _SPANS, "query_text"))).drop("query_text"))
+    each_span = F.inline(per_row(_read_spans, _SPANS, "query_text"))
+    spans = materialize(shared_out(searches, "search_id").select("*", each_span).drop("query_text"))
     depth, fields = spans.agg(F.max(F.size("path")), F.collect_set("field")).first()
     return Searches(spans, depth or 0, sorted(fields))
 

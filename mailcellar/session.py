@@ -9,6 +9,8 @@ STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # One backup run generates more classes than the default of 100, so a stream would compile them for every batch.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # Noting the Python line behind every expression multiplies the calls into the JVM while a plan is built.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 RECOMMENDED_SETTINGS = {

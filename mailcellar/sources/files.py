@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from mailcellar.session import is_local
+from mailcellar.operators.scans import shared_out
 from mailcellar.sources.file_tree import FileTree
 from mailcellar.sources.hadoop import HadoopPath
 
@@ -101,16 +101,6 @@ def write_files(files: DataFrame, folder: str) -> DataFrame:
     return located.mapInArrow(write, _extended(files.drop("content"), "size_bytes bigint, content_md5 string"))
 
 
-def shared_out(rows: DataFrame, *keys: str) -> DataFrame:
-    """Spread small rows that each cost a file operation. Sized by their bytes, tasks would get far too many."""
-    spark = rows.sparkSession
-    n_tasks = spark.sparkContext.defaultParallelism
-    if not is_local(spark):
-        # A cluster may have few executors now and add more as tasks queue up.
-        n_tasks = max(n_tasks, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return rows.repartition(n_tasks, *keys)
-
-
 def can_be_file(relative_path: Column) -> Column:
     """Whether a path, as object stores allow it, is also possible in a file system."""
     return F.forall(

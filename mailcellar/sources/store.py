@@ -41,16 +41,21 @@ class Table:
 class Store:
     """The tables in a folder as last committed, plus whatever has been written through this object since."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, version: int | None = None) -> None:
         self.spark = spark
         self.folder = folder
-        self.version = self._latest_version()
+        if version is not None and not self._commit_file(version).exists():
+            raise FileNotFoundError(f"there is no version {version} in {folder}")
+        self.version = version or self._latest_version()
         self._batches = json.loads(self._commit_file(self.version).read_text()) if self.version else {}
 
     @classmethod
-    def existing(cls, spark: SparkSession, folder: str) -> "Store":
-        """Open for reading, where a mistyped folder must not pass for an empty archive."""
-        store = cls(spark, folder)
+    def existing(cls, spark: SparkSession, folder: str, version: int | None = None) -> "Store":
+        """Open for reading, where a mistyped folder must not pass for an empty archive.
+
+        An earlier ``version`` shows the tables as they were then, for as long as its batches have not been deleted.
+        """
+        store = cls(spark, folder, version)
         if not store.version:
             raise FileNotFoundError(f"nothing has been committed in {folder}")
         return store

@@ -11,6 +11,7 @@ from mailcellar.jobs import archive as tables
 from mailcellar.jobs import compaction
 from mailcellar.jobs.backup import backfill, run_backup, write_data
 from mailcellar.jobs.takeover import import_objects, restart_stalled_accounts, stalled_accounts, take_over
+from mailcellar.operators.progress import missed_by_overlap
 from mailcellar.search.index import INDEX_TABLES, open_index
 from mailcellar.search.searcher import hits
 from mailcellar.sources.landing import Landing
@@ -78,6 +79,8 @@ def test_the_overlap_decides_how_late_mail_may_be(spark, tmp_path, folder, overl
     run_backup(source, folder, overlap)
 
     assert column(hits(open_index(spark, folder), "hello"), "id") == ["first", *(f"late{n}" for n in range(taken))]
+    if overlap:
+        assert column(missed_by_overlap(source.emails, [overlap]), "n_missed") == [len(late) - taken]
 
 
 def test_a_missing_blob_is_reported_and_fetched_later(spark, tmp_path, folder):

@@ -1,5 +1,7 @@
 """An archive's life through the command line."""
 
+import shutil
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -69,6 +71,40 @@ def test_open_and_restore(run, archive, tmp_path):
     assert (tmp_path / "1/Bb.eml").read_bytes() == (tmp_path / "1/in/b.eml").read_bytes() == message("hello hello")
 
 
+def test_restore_as_mbox(run, archive, tmp_path):
+    assert column(run("restore", archive, tmp_path, "--mbox"), "file_path") == ["in/00000.mbox"] * 3
+    assert (tmp_path / "1/in/00000.mbox").read_bytes().endswith(message("hello hello") + b"\n\n")
+
+
+def test_check_fails_once_a_file_has_been_copied_twice(run, archive, tmp_path):
+    assert set(column(run("check", archive), "n_failed")) == {0}
+
+    copy = shutil.copytree(archive, tmp_path / "copy")
+    for file in list(copy.glob("emails/*/*.parquet")):
+        shutil.copy(file, file.with_name(f"again-{file.name}"))
+    with pytest.raises(SystemExit, match="1"):
+        run("check", copy)
+
+
+def test_a_wider_overlap_takes_late_mail_and_the_earlier_run_stays_readable(run, tmp_path):
+    for run_no, emails in enumerate([[email("b", MAY)], [email("a")]], start=1):
+        landed = {"mail_accounts": [account()], "emails": emails, "blobs": [blob("Ba"), blob("Bb")]}
+        run("backup", write_landing(tmp_path / str(run_no), **landed), tmp_path / "archive", "--overlap", 200 * 86400)
+
+    assert column(run("list", tmp_path / "archive", "--account", 1), "id") == ["a", "b"]
+    assert column(run("search", tmp_path / "archive", "hello", "--as-of-run", 1), "id") == ["b"]
+
+
+def test_repair_and_recover(spark, run, source, archive, tmp_path):
+    run("export", archive, tmp_path / "objects")
+    (tmp_path / "objects/1/emails/b/b.json").write_bytes(b"")
+
+    assert column(run("repair", tmp_path / "objects", source, tmp_path / "patch"), "file_path") == ["emails/b/b.json"]
+    assert column(run("recover", tmp_path / "objects", tmp_path / "feed"), "id") == ["_recovered-Bb"]
+    totals = run("follow", tmp_path / "feed", source, tmp_path / "archive")
+    assert rows(totals.where("account_id = 1").select("n_emails", "n_indexed")) == [(1, 1)]
+
+
 def test_export_verify_import_backfill_and_compact(run, source, archive, tmp_path):
     objects, copy = tmp_path / "objects", tmp_path / "copy"
     shared = ["account_id", "n_emails", "n_blobs", "n_mailboxes", "blob_bytes", "last_id", "last_processed_date"]
@@ -120,6 +156,7 @@ def test_jobs_are_listed_with_their_purpose(run):
         (["search", "{}", "sender:x"], "unknown field"),
         (["search", "{}", "hello", "--account", "3"], "none of this mail is indexed"),
         (["status", "{}/typo"], "nothing has been committed"),
+        (["status", "{}", "--as-of-run", "2"], "there is no version 2"),
         (["list", "{}", "--account", "1", "--limit", "0"], "a limit from 1"),
         (["run", "search_term", "{}", "--output", "{}"], "writes nothing"),
     ],

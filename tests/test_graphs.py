@@ -7,11 +7,12 @@ from collections import Counter, defaultdict
 import pytest
 
 from mailcellar.operators.components import connected_components
+from mailcellar.operators.correspondents import traffic
 from mailcellar.operators.folders import folder_paths
 from mailcellar.operators.threads import with_threads
 from mailcellar.plans import insights
 from mailcellar.plans.inputs import archived_mail
-from tests import brute_force
+from tests import brute_force, builders
 from tests.compare import assert_rows, rows
 
 REPLY_HEADERS = ("in-reply-to", "references")
@@ -72,7 +73,7 @@ def test_components_of_a_long_chain_a_hub_and_a_random_graph(spark, max_task_edg
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, expected))
 
 
-def test_page_rank(spark, data_dir, mail):
+def page_ranks(mail):
     weights = Counter(
         (sender, recipient)
         for record in mail.emails.values()
@@ -88,8 +89,27 @@ def test_page_rank(spark, data_dir, mail):
         for (sender, recipient), weight in weights.items():
             inflow[recipient] += scores[sender] * weight / sent[sender]
         scores = {address: 0.15 / len(everyone) + 0.85 * inflow[address] for address in everyone}
-    expected = [(address, sent[address], received[address], score) for address, score in scores.items()]
-    assert_rows(insights.correspondent_rank(spark, data_dir), expected)
+    return [(address, sent[address], received[address], score) for address, score in scores.items()]
+
+
+def test_page_rank(spark, data_dir, mail):
+    assert_rows(insights.correspondent_rank(spark, data_dir), page_ranks(mail))
+
+
+def test_page_rank_is_exact_without_pairing_many_senders_with_many_recipients(spark, tmp_path):
+    def people(*bounds):
+        return [builders.address(f"{number}@mail.example") for number in range(*bounds)]
+
+    emails = [
+        builders.email("crowd", from_addrs=people(60), to_addrs=people(40, 120)),
+        builders.email("circle", from_addrs=people(50, 70), cc_addrs=people(50, 70)),
+        builders.email("circle", account_id=2, from_addrs=people(10), to_addrs=people(110, 130)),
+        builders.email("usual", from_addrs=people(45, 46), to_addrs=people(50)),
+    ]
+    landing = builders.write_landing(tmp_path, emails=emails)
+
+    assert traffic(archived_mail(spark, landing)[0]).count() < 400
+    assert_rows(insights.correspondent_rank(spark, landing), page_ranks(brute_force.Mail(landing)))
 
 
 def test_deep_folders_and_long_loops(spark):
