@@ -1,6 +1,6 @@
 """Merging the batches that many runs leave behind."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +13,10 @@ from mailcellar.sources.store import Store, Table
 
 ALL_TABLES = (*ARCHIVE_TABLES, *INDEX_TABLES)
 
+# How often a stream merges its newest batches, and the most of each table that it rewrites while mail is waiting.
+COMMITS_PER_TIDYING = 16
+MAX_TIDIED_BYTES = 256 << 20
+
 # Postings are also sorted across files, which leaves each term in few of them. The further columns divide a term
 # that is too common for one file.
 _CLUSTERING = {POSTINGS: ("term", "account_id", "id")}
@@ -25,13 +29,19 @@ def compact(spark: SparkSession, folder: str, after: int = 0, tables: Sequence[T
     together without a shuffle. The old batches stay in storage for readers that still use them.
     """
     store = Store.existing(spark, folder)
-    scattered = [table for table in tables if len(store.batches(table, after)) > 1]
-    if scattered:
-        run_together(spark, *(partial(_rewrite, store, table, after) for table in scattered))
-        store.commit()
+    _merge(store, dict.fromkeys(tables, after))
     return store
 
 
+def tidy_up(store: Store, tables: Sequence[Table] = ALL_TABLES) -> None:
+    """Every few commits, merge the newest batches if they are small. Call it right after a commit.
+
+    A stream is its store's only writer for as long as it runs, so nothing else can compact the store for it.
+    """
+    if store.version % COMMITS_PER_TIDYING == 0:
+        _merge(store, {table: store.version_before_last(table, MAX_TIDIED_BYTES) for table in tables})
+
+
 def same_rows(left: DataFrame, right: DataFrame) -> bool:
     """Whether two tables agree in their number of rows and in the sum of their rows' hashes."""
     hashable = [F.map_entries(name) if data_type.startswith("map<") else name for name, data_type in left.dtypes]
@@ -40,6 +50,13 @@ def same_rows(left: DataFrame, right: DataFrame) -> bool:
     return not any(signed.selectExpr("sum(sign)", "sum(sign * row_hash)").first())
 
 
+def _merge(store: Store, after: Mapping[Table, int]) -> None:
+    scattered = [table for table in after if len(store.batches(table, after[table])) > 1]
+    if scattered:
+        run_together(store.spark, *(partial(_rewrite, store, table, after[table]) for table in scattered))
+        store.commit()
+
+
 def _rewrite(store: Store, table: Table, after: int) -> None:
     batches = store.read(table, after)
     arranged = batches.repartitionByRange(*_CLUSTERING[table]) if table in _CLUSTERING else batches

@@ -25,6 +25,9 @@ class HadoopPath:
     def child_names(self) -> list[str]:
         return [child.getPath().getName() for child in self._fs.listStatus(self._path)] if self.exists() else []
 
+    def total_bytes(self) -> int:
+        return self._fs.getContentSummary(self._path).getLength()
+
     def read_text(self) -> str:
         with closing(self._fs.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()

@@ -69,6 +69,14 @@ class Store:
         names = self._batches.get(table.name, [])
         return [f"{self.folder}/{table.name}/{name}" for name in names if _version_of(name) > after]
 
+    def version_before_last(self, table: Table, n_bytes: int) -> int:
+        """The earliest version after which the table's batches together hold at most that many bytes."""
+        for name in reversed(self._batches.get(table.name, [])):
+            n_bytes -= HadoopPath(self.spark, f"{self.folder}/{table.name}/{name}").total_bytes()
+            if n_bytes < 0:
+                return _version_of(name)
+        return 0
+
     def unused_batches(self, table: Table) -> list[str]:
         """The folders that stopped runs and compactions have left behind, and that no later commit can list.
 

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from mailcellar.functions.records import or_empty
-from mailcellar.jobs.archive import MISSING_BLOBS, add_emails, note_missing_blobs
+from mailcellar.jobs.archive import EMAILS, MISSING_BLOBS, add_emails, note_missing_blobs
+from mailcellar.jobs.compaction import tidy_up
 from mailcellar.operators.skew import lookup
 from mailcellar.parallel import run_together
 from mailcellar.schemas import EMAIL_KEY
@@ -48,6 +49,7 @@ def start_alerts(
             lambda: note_missing_blobs(store, waiting, blobs),
         )
         store.commit()
+        tidy_up(store, [EMAILS, ALERTS])
 
     return start_batches(emails, raise_alerts, f"{folder}/checkpoints/alerts", interval)
 

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from mailcellar.jobs.archive import MAILBOXES
 from mailcellar.jobs.backup import run_backup
+from mailcellar.jobs.compaction import tidy_up
 from mailcellar.operators.versions import mailbox_histories
 from mailcellar.schemas import BLOB_KEY
 from mailcellar.search.documents import having_blob
@@ -24,7 +25,8 @@ def start_backup(emails: DataFrame, landing: Landing, folder: str, interval: str
     """
 
     def back_up(batch: DataFrame) -> None:
-        run_backup(replace(landing.mail, emails=batch), folder, overlap=None)
+        archive = run_backup(replace(landing.mail, emails=batch), folder, overlap=None)
+        tidy_up(archive)
 
     return start_batches(emails, back_up, f"{folder}/checkpoints/backup", interval)
 
@@ -36,6 +38,7 @@ def start_mailbox_upserts(listings: DataFrame, folder: str, interval: str | None
         archive = Store(batch.sparkSession, folder)
         archive.append(MAILBOXES, mailbox_histories(batch))
         archive.commit()
+        tidy_up(archive)
 
     return start_batches(listings, upsert, f"{folder}/checkpoints/mailboxes", interval)
 
@@ -48,5 +51,6 @@ def start_indexing(blobs: DataFrame, emails: DataFrame, folder: str, interval: s
         store, arrived = Store(batch.sparkSession, folder), materialize(batch.select(*BLOB_KEY))
         add_documents(store, not_indexed(store, having_blob(emails, arrived)), batch)
         store.commit()
+        tidy_up(store)
 
     return start_batches(blobs, index, f"{folder}/checkpoints/index", interval)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from mailcellar.functions.times import utc_date
+from mailcellar.jobs.compaction import tidy_up
 from mailcellar.operators.scans import absent_from, narrow
 from mailcellar.operators.totals import stack, sums
 from mailcellar.operators.versions import first_versions, is_accepted
@@ -68,6 +69,7 @@ def start_volume_monitor(emails: DataFrame, folder: str, interval: str | None =
         )
         store.append(DAILY_VOLUME, _sum_volumes(volumes))
         store.commit()
+        tidy_up(store, [ARRIVALS, DAILY_VOLUME])
 
     return start_batches(emails, count, f"{folder}/checkpoints/volume", interval)
 
@@ -90,5 +92,6 @@ def start_download_monitor(
         known = narrow(store.read(DOWNLOADS), batch, BLOB_KEY).join(touched, BLOB_KEY, "left_semi")
         store.append(DOWNLOADS, _download_statuses(stack(batch, known)))
         store.commit()
+        tidy_up(store, [DOWNLOADS])
 
     return start_batches(sightings, upsert, f"{folder}/checkpoints/downloads", interval)

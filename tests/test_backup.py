@@ -226,6 +226,22 @@ def test_compaction_can_leave_older_batches_alone(spark, awkward, folder):
     assert rows(merged.read(tables.EMAILS)) == rows(archive.read(tables.EMAILS))
 
 
+def test_tidying_up_waits_its_turn_and_leaves_large_batches_alone(spark, folder, monkeypatch):
+    monkeypatch.setattr(compaction, "MAX_TIDIED_BYTES", 100_000)
+    table, store = tables.UNINDEXED_ACCOUNTS, Store(spark, folder)
+    sizes = [1, 50_000, *[1] * (compaction.COMMITS_PER_TIDYING - 2)]
+    for size in sizes:
+        store.append(table, spark.range(size, numPartitions=1).selectExpr("xxhash64(id) AS account_id"))
+        store.commit()
+        written = store.batches(table)
+        compaction.tidy_up(store)
+
+    tidied = Store(spark, folder)
+    assert len(written) == len(sizes)
+    assert tidied.batches(table)[:-1] == written[:2]
+    assert tidied.read(table).count() == sum(sizes)
+
+
 def test_the_compaction_check_sees_a_changed_value(awkward):
     emails = awkward.emails
     assert compaction.same_rows(emails, emails.repartition(3))

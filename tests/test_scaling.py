@@ -8,6 +8,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from mailcellar.jobs import compaction
 from mailcellar.operators import messages, paging, scans
 from mailcellar.operators.ranking import rank_rows, top_per_group
 from mailcellar.operators.scans import absent_from, narrow, skip_other_files
@@ -19,6 +20,7 @@ from mailcellar.schemas import BLOB_KEY
 from mailcellar.search.index import index_mail
 from mailcellar.search.searcher import search
 from mailcellar.sources.scratch import SHARED_FOLDER_SETTING, materialize, short_lived_scratch, work_folder
+from mailcellar.sources.store import Store
 from tests.compare import assert_rows, rows
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -80,6 +82,25 @@ def test_jobs_give_the_same_rows_when_tables_count_as_large_and_messages_as_crow
     assert_rows(job(spark, awkward_dir), expected)
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        streams.streaming_backup,
+        streams.stream_mailboxes,
+        streams.stream_search_index,
+        streams.stream_attach_blobs,
+        streams.stream_daily_volume,
+        streams.stream_search_alerts,
+    ],
+)
+def test_streams_give_the_same_rows_when_they_merge_batches_on_the_way(spark, awkward_dir, tmp_path, monkeypatch, job):
+    plain, tidied = str(tmp_path / "plain"), str(tmp_path / "tidied")
+    expected = rows(job(spark, awkward_dir, plain))
+    monkeypatch.setattr(compaction, "COMMITS_PER_TIDYING", 2)
+    assert_rows(job(spark, awkward_dir, tidied), expected)
+    assert Store(spark, tidied).version > Store(spark, plain).version
+
+
 def test_bodies_cross_one_shuffle_and_are_never_broadcast(spark, sample_dir, monkeypatch):
     monkeypatch.setattr(scans, "SMALL_TABLE_BYTES", 0)
     above_parsing = executed_plan(indexing.search_documents(spark, sample_dir)).partition("ArrowEvalPython")[0]
