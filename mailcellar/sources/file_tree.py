@@ -5,8 +5,10 @@ import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import cache
 
+from pyarrow import NativeFile
 from pyarrow.fs import FileSelector, FileSystem
 
 _REQUESTS_IN_FLIGHT = 32
@@ -49,27 +51,31 @@ class FileTree:
 
     def read(self, path: str) -> bytes | None:
         try:
-            with self._fs.open_input_file(self._located(path)) as stream:
+            with self.open(path) as stream:
                 return stream.read()
         except FileNotFoundError:
             return None
 
     def write(self, path: str, content: bytes) -> None:
-        """Create or replace a file, such that nobody ever sees a part of it."""
-        target = self._located(path)
-        if self._fs.type_name in _ATOMIC_UPLOADS:
-            self._upload(target, content)
-            return
-        parent = posixpath.dirname(target)
-        draft = f"{parent}/.{uuid.uuid4().hex}{_DRAFT_ENDING}"
-        self._create_folder(parent)
-        self._upload(draft, content)
-        self._fs.move(draft, target)
-
-    def _upload(self, target: str, content: bytes) -> None:
-        with self._fs.open_output_stream(target, compression=None) as stream:
+        with self.create(path) as stream:
             stream.write(content)
 
+    def open(self, path: str) -> NativeFile:
+        return self._fs.open_input_file(self._located(path))
+
+    @contextmanager
+    def create(self, path: str) -> Iterator[NativeFile]:
+        """A stream that creates or replaces a file, such that nobody ever sees a part of it."""
+        target = draft = self._located(path)
+        if self._fs.type_name not in _ATOMIC_UPLOADS:
+            parent = posixpath.dirname(target)
+            draft = f"{parent}/.{uuid.uuid4().hex}{_DRAFT_ENDING}"
+            self._create_folder(parent)
+        with self._fs.open_output_stream(draft, compression=None) as stream:
+            yield stream
+        if draft != target:
+            self._fs.move(draft, target)
+
     def _located(self, path: str) -> str:
         if _ESCAPING_SEGMENT.search(path):
             raise ValueError(f"{path!r} would leave its folder")

@@ -33,7 +33,7 @@ def read_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """The ``account_id``, ``object_path`` and ``modified_at`` of every file under an account's folder."""
-    uri = _arrow_uri(spark, folder)
+    uri = arrow_uri(spark, folder)
     entries = spark.sql("SELECT '' AS path, false AS is_file, 0L AS modified_us")
     # The listing is shared out again after the accounts, after their prefix folders and after the files.
     for levels in (1, 2, None):
@@ -48,7 +48,7 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def with_contents(files: DataFrame, folder: str) -> DataFrame:
     """Add the ``content`` at each row's ``account_id`` and ``object_path``, null where there is no such file."""
-    uri = _arrow_uri(files.sparkSession, folder)
+    uri = arrow_uri(files.sparkSession, folder)
 
     def read(batches: Batches) -> Iterator[pa.RecordBatch]:
         with FileTree(uri) as tree:
@@ -63,7 +63,7 @@ def with_contents(files: DataFrame, folder: str) -> DataFrame:
 
 def without_existing(files: DataFrame, folder: str) -> DataFrame:
     """Drop the rows for whose ``account_id`` and ``object_path`` there is a file. Those without a path stay."""
-    uri = _arrow_uri(files.sparkSession, folder)
+    uri = arrow_uri(files.sparkSession, folder)
 
     def keep_absent(batches: Batches) -> Iterator[pa.RecordBatch]:
         with FileTree(uri) as tree:
@@ -81,7 +81,7 @@ def write_files(files: DataFrame, folder: str) -> DataFrame:
     The result has the other columns, and the ``size_bytes`` and ``content_md5`` of each file as read back. Rows
     without a ``file_path`` pass through. A file appears whole or not at all, so tasks can safely run twice.
     """
-    uri = _arrow_uri(files.sparkSession, folder)
+    uri = arrow_uri(files.sparkSession, folder)
 
     def write(batches: Batches) -> Iterator[pa.RecordBatch]:
         def write_and_check(path: str | None, content: bytes) -> tuple[int | None, str | None]:
@@ -109,6 +109,11 @@ def can_be_file(relative_path: Column) -> Column:
     )
 
 
+def arrow_uri(spark: SparkSession, folder: str) -> str:
+    """The folder's address as a ``FileTree`` on any machine takes it."""
+    return re.sub(r"\As3[an]:", "s3:", HadoopPath(spark, folder).uri())
+
+
 def _descend(entries: DataFrame, uri: str, levels: int | None) -> DataFrame:
     """Replace each folder by what lies ``levels`` below it, or by all its files if that is ``None``."""
 
@@ -124,9 +129,5 @@ def _descend(entries: DataFrame, uri: str, levels: int | None) -> DataFrame:
     return entries.mapInArrow(descend, _ENTRIES)
 
 
-def _arrow_uri(spark: SparkSession, folder: str) -> str:
-    return re.sub(r"\As3[an]:", "s3:", HadoopPath(spark, folder).uri())
-
-
 def _extended(rows: DataFrame, columns: str) -> StructType:
     return StructType([*rows.schema.fields, *StructType.fromDDL(columns).fields])

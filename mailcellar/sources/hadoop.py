@@ -15,8 +15,12 @@ class HadoopPath:
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._fs = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def uri(self) -> str:
+    def qualified(self) -> str:
         """The path with its scheme, which means the same on every machine."""
+        return self._fs.makeQualified(self._path).toString()
+
+    def uri(self) -> str:
+        """The qualified path, percent-encoded."""
         return self._fs.makeQualified(self._path).toUri().toASCIIString()
 
     def exists(self) -> bool:
