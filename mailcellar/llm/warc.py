@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from mailcellar.llm.columns import slices
-from mailcellar.operators.scans import shared_out, with_evaluated
+from mailcellar.operators.scans import shared_out
 from mailcellar.sources.file_tree import FileTree
 from mailcellar.sources.files import arrow_uri
 from mailcellar.sources.hadoop import HadoopPath
@@ -53,8 +53,8 @@ def response_records(pages: DataFrame, captured_at: datetime) -> DataFrame:
     payload = F.coalesce("html", F.lit("")).cast("binary")
     typed = pages.select(F.col("page_id").cast("bigint").alias("position"), address.alias("uri"), payload.alias("payload"))
     http_header = F.concat(F.lit(_HTML_RESPONSE), F.octet_length("payload").cast("string"), F.lit("\r\n\r\n"))
-    described = with_evaluated(typed, digest=F.sha2("payload", 256), http_header=http_header.cast("binary"))
-    name_hash = F.md5(F.concat_ws(" ", "position", "uri", "digest", F.lit(captured_at.isoformat())))
+    described = typed.withColumn("http_header", http_header.cast("binary"))
+    name_hash = F.md5(F.concat_ws(" ", "position", "uri", F.xxhash64("payload"), F.lit(captured_at.isoformat())))
     lines = _lines(
         {
             "WARC-Type": F.lit("response"),
@@ -62,7 +62,7 @@ def response_records(pages: DataFrame, captured_at: datetime) -> DataFrame:
             "WARC-Date": F.lit(f"{captured_at.astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"),
             "WARC-Target-URI": F.col("uri"),
             "WARC-Page-ID": F.col("position"),
-            "WARC-Payload-Digest": F.concat(F.lit("sha256:"), "digest"),
+            "WARC-Payload-Digest": F.concat(F.lit("sha256:"), F.sha2("payload", 256)),
             "Content-Type": F.lit("application/http; msgtype=response"),
             "Content-Length": F.octet_length("http_header") + F.octet_length("payload"),
         }

@@ -33,8 +33,8 @@ class ContentArchive:
     def create(cls, records: DataFrame, folder: str) -> "ContentArchive":
         """Store rows of ``warc.RECORDS`` in a new folder, with one bucket of payloads per shuffle partition.
 
-        Digests are computed from the bytes and never taken from a header, and payloads with one digest are compared
-        byte for byte. Repeated records are all kept, a null payload is empty, and other columns are ignored. The
+        Digests are computed from the bytes and never taken from a header, and payloads with one digest must also agree
+        in a second hash. Repeated records are all kept, a null payload is empty, and other columns are ignored. The
         archive can be opened only once all of it is written; no records give an empty one.
         """
         spark = records.sparkSession
@@ -43,7 +43,8 @@ class ContentArchive:
         headers = addressed.select(*_RECORD_COLUMNS, "digest", F.octet_length("payload").alias("payload_bytes"))
         headers.write.parquet(f"{folder}/headers", compression="zstd")
 
-        only_payload = _checked(F.min("payload"), F.min("payload") == F.max("payload"), "two payloads have the digest")
+        are_alike = F.min(F.xxhash64("payload")) == F.max(F.xxhash64("payload"))
+        only_payload = _checked(F.first("payload"), are_alike, "two payloads have the digest")
         payloads = addressed.groupBy("digest").agg(only_payload.alias("payload"), F.count("*").alias("n_records"))
         n_buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
         with _table_name(spark) as table, _setting(spark, _PROMPT_SHUFFLE_CLEANUP, "true"):
