@@ -1,23 +1,23 @@
 """Encoding and decoding with a SentencePiece model, by a streaming Viterbi search. Nothing is shuffled."""
 
-import re
 from array import array
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
-from mailcellar.llm.columns import Kernel, fields, lists, per_slice, text_or_empty
+from mailcellar.llm.columns import Kernel, lists, per_slice, starts_of, text_or_empty
 from mailcellar.llm.viterbi import Memo, Pieces, StreamingViterbi
 from mailcellar.llm.vocabularies import read_vocabulary
 
 _SPACE_MARK = "\u2581"
-_WORD = re.compile(f"{_SPACE_MARK}*+[^{_SPACE_MARK}]+|{_SPACE_MARK}+")
-_LONGEST_REMEMBERED_WORD = 64
+_LONGEST_REMEMBERED_RUN = 64
+_PAIR_TABLE_SIZE = 1 << 22
 
 
 @dataclass(frozen=True)
@@ -61,9 +61,10 @@ def encode(text: Column | str, model: PieceModel) -> Column:
     A character without a piece becomes its bytes, or the unknown id if the model has none. Between paths of equal
     score, the one with the longer last piece wins.
     """
+    workers_encoder = _one_encoder_per_worker(model)
 
     def encode_pieces() -> Kernel:
-        return _Encoder(model).encode
+        return workers_encoder().encode
 
     return per_slice(encode_pieces, "array<int>", text_or_empty(text))
 
@@ -87,9 +88,10 @@ def encode_documents(documents: DataFrame, model: PieceModel) -> DataFrame:
     ``round_trip`` tells whether the ids decode to the ``text``, where null counts as empty. They do unless the model
     normalizes it or lacks bytes, or the text holds U+2581, which every model reads as a space.
     """
+    workers_encoder = _one_encoder_per_worker(model)
 
     def encode_and_decode() -> Kernel:
-        encoder, decoder = _Encoder(model), _Decoder(model)
+        encoder, decoder = workers_encoder(), _Decoder(model)
 
         def both_ways(texts: pa.Array) -> pa.Array:
             ids = encoder.encode(texts)
@@ -99,32 +101,60 @@ def encode_documents(documents: DataFrame, model: PieceModel) -> DataFrame:
         return both_ways
 
     result_type = "struct<ids: array<int>, n_tokens: bigint, round_trip: boolean>"
-    return documents.select("doc_id", fields(per_slice(encode_and_decode, result_type, text_or_empty("text"))))
+    encoded = per_slice(encode_and_decode, result_type, text_or_empty("text"))
+    return documents.select("doc_id", encoded.alias("encoded")).select("doc_id", "encoded.*")
 
 
-class _WordMemo(Memo):
-    def __missing__(self, word: str) -> bytes:
-        return super().__missing__(word) if len(word) <= _LONGEST_REMEMBERED_WORD else self._function(word)
+def _one_encoder_per_worker(model: PieceModel) -> Callable[[], "_Encoder"]:
+    """A worker keeps its copy of a broadcast value from task to task, and with it all that its encoder remembers."""
+    holder = SparkSession.active().sparkContext.broadcast([])
+
+    def workers_encoder() -> _Encoder:
+        if not holder.value:
+            holder.value.append(_Encoder(model))
+        return holder.value[0]
+
+    return workers_encoder
+
+
+class _RunMemo(Memo):
+    def __missing__(self, run: str) -> bytes:
+        return super().__missing__(run) if len(run) <= _LONGEST_REMEMBERED_RUN else self._function(run)
 
 
 class _Encoder:
-    """Where no piece spans two words, all paths meet at each word's start, so a word is searched only once."""
+    """All paths meet between two characters that no piece joins, so a run between such places is searched once."""
 
     def __init__(self, model: PieceModel) -> None:
         self._model = model
         self._normalize = SentencePieceProcessor(model_proto=model.model_file).normalize
         self._search = StreamingViterbi(model.pieces)
-        self._cut = _WORD.findall if all(map(_WORD.fullmatch, model.pieces.ids)) else lambda text: [text]
-        self._packed_ids = _WordMemo(self._search_word)
+        self._packed_ids = _RunMemo(self._search_run)
+        self._may_be_joined = np.zeros(_PAIR_TABLE_SIZE, bool)
+        last_chars = starts_of(list(map(len, model.pieces.ids)))[1:-1] - 1
+        self._may_be_joined[np.delete(_pair_hashes("".join(model.pieces.ids)), last_chars)] = True
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        look_up = self._packed_ids.__getitem__
-        packed = [b"".join(map(look_up, self._cut(self._normalize(text)))) for text in texts.to_pylist()]
-        return lists(np.frombuffer(b"".join(packed), np.int32), [len(ids) // 4 for ids in packed])
-
-    def _search_word(self, word: str) -> bytes:
-        ids = self._search.feed(word) + self._search.finish()
-        return array("i", ids if min(ids, default=0) >= 0 else self._without_unknown_characters(ids)).tobytes()
+        runs, first_runs = self._runs([self._normalize(text) for text in texts.to_pylist()])
+        packed = list(map(self._packed_ids.__getitem__, runs.dictionary.to_numpy(zero_copy_only=False)))
+        sizes = np.fromiter(map(len, packed), np.int64) // 4
+        ids = lists(np.frombuffer(b"".join(packed), np.int32), sizes).take(runs.indices)
+        return pa.ListArray.from_arrays(ids.offsets.take(first_runs), ids.values)
+
+    def _runs(self, texts: list[str]) -> tuple[pa.DictionaryArray, np.ndarray]:
+        """The runs of all texts, and at which of them each text starts and the last one ends."""
+        whole, text_starts = "".join(texts), starts_of(list(map(len, texts)))
+        is_cut = np.ones(len(whole) + 1, bool)
+        is_cut[1:-1] = ~self._may_be_joined[_pair_hashes(whole)]
+        is_cut[text_starts] = True
+        content = whole.encode() + b" "
+        offsets = np.flatnonzero(np.frombuffer(content, np.uint8) >> 6 != 0b10)[is_cut]
+        runs = pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(content))
+        return runs.dictionary_encode(), np.searchsorted(np.flatnonzero(is_cut), text_starts)
+
+    def _search_run(self, run: str) -> bytes:
+        ids = self._search.feed(run) + self._search.finish()
+        return array("i", ids if min(ids) >= 0 else self._without_unknown_characters(ids)).tobytes()
 
     def _without_unknown_characters(self, found: list[int]) -> list[int]:
         ids = []
@@ -150,3 +180,9 @@ class _Decoder:
         added = b" " if self._model.adds_space else b""
         contents = pc.binary_join(parts, b"").to_pylist()
         return pa.array([content.removeprefix(added).decode(errors="replace") for content in contents], pa.string())
+
+
+def _pair_hashes(text: str) -> np.ndarray:
+    """A table's place for each two neighbouring characters. Where pairs share one, a cut is missed, which is safe."""
+    codes = np.frombuffer(text.encode("utf-32-le"), "<u4")
+    return (codes[:-1] * 2053 + codes[1:]) & (_PAIR_TABLE_SIZE - 1)

@@ -8,10 +8,16 @@ boundary, the pieces before it are final: they are handed out and forgotten.
 from collections import deque
 from collections.abc import Callable, Hashable
 from dataclasses import dataclass
+from functools import partial
+from itertools import repeat
+from math import inf
+from operator import add
 
 # The id of a character that is no piece is the complement of its code point, and this is its penalty.
 _UNKNOWN_PENALTY = 10.0
 
+_REMEMBERED_NEIGHBOURS = 4096
+
 # A path is a list, since many millions are made and the pointer of a final one is cleared.
 _PIECE, _EARLIER, _END, _SCORE = range(4)
 
@@ -19,7 +25,7 @@ _PIECE, _EARLIER, _END, _SCORE = range(4)
 class Memo(dict):
     """Remembers a function's results, and starts afresh when it holds too many."""
 
-    def __init__(self, function: Callable, capacity: int = 300_000) -> None:
+    def __init__(self, function: Callable, capacity: int = 1_000_000) -> None:
         self._function, self._capacity = function, capacity
 
     def __missing__(self, key: Hashable) -> object:
@@ -52,8 +58,9 @@ class StreamingViterbi:
         self._texts = {piece: text for text, piece in pieces.ids.items()}
         self._prefixes = {text[:size] for text in pieces.ids for size in range(len(text))}
         self._unknown_score = min(pieces.scores[piece] for piece in self._texts) - _UNKNOWN_PENALTY
+        self._priorities = {text: pieces.scores[piece] for text, piece in pieces.ids.items()}
         self._steps = Memo(self._step)
-        self._can_follow = Memo(self._stays_apart)
+        self._may_follow = Memo(lambda piece: Memo(partial(self._stays_apart, piece), _REMEMBERED_NEIGHBOURS))
         self.window_size = max(map(len, pieces.ids))
         self._restart()
 
@@ -77,15 +84,14 @@ class StreamingViterbi:
         self._begun = ""
 
     def _advance(self, text: str) -> None:
-        window, steps, can_follow, is_bpe = self._window, self._steps, self._can_follow, self._pieces.is_bpe
-        begun = self._begun
+        window, steps, begun, is_bpe = self._window, self._steps, self._begun, self._pieces.is_bpe
         for end, char in enumerate(text, window[-1][_END] + 1):
             begun, candidates = steps[begun + char]
             best = None
-            for back, piece, score in candidates:
+            for back, piece, score, may_follow in candidates:
                 earlier = window[back]
                 if is_bpe:
-                    if can_follow[earlier[_PIECE], piece]:
+                    if may_follow[earlier[_PIECE]]:
                         best = [piece, earlier, end, 0.0]
                         break
                 elif best is None or earlier[_SCORE] + score > best[_SCORE]:
@@ -101,22 +107,28 @@ class StreamingViterbi:
             survivors[earlier[_END]] = earlier
         return survivors.popitem()[1]
 
-    def _step(self, recent: str) -> tuple[str, list[tuple[int, int, float]]]:
+    def _step(self, recent: str) -> tuple[str, list[tuple[int, int, float, Memo]]]:
         """The longest ending that begins a piece, and the pieces that end here, longest first."""
         ids, scores = self._pieces.ids, self._pieces.scores
         endings = [recent[at:] for at in range(len(recent) + 1)]
-        candidates = [(-len(ending), ids[ending], scores[ids[ending]]) for ending in endings if ending in ids]
+        found = [(-len(ending), ids[ending], scores[ids[ending]]) for ending in endings if ending in ids]
         if recent[-1] not in ids:
-            candidates.append((-1, ~ord(recent[-1]), self._unknown_score))
+            found.append((-1, ~ord(recent[-1]), self._unknown_score))
+        candidates = [(back, piece, score, self._may_follow[piece]) for back, piece, score in found]
         return next(ending for ending in endings if ending in self._prefixes), candidates
 
-    def _stays_apart(self, pair: tuple[int | None, int]) -> bool:
-        ids, scores = self._pieces.ids, self._pieces.scores
-        wanted = [self._texts.get(piece) or chr(~piece) for piece in pair if piece is not None]
-        parts = list("".join(wanted))
-        while merges := [(-scores[ids[a + b]], at) for at, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in ids]:
-            at = min(merges)[1]
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+    def _stays_apart(self, piece: int, before: int | None) -> bool:
+        wanted = [self._texts.get(one) or chr(~one) for one in (before, piece) if one is not None]
+        parts, priority = list("".join(wanted)), self._priorities.get
+        merges = [*map(priority, map(add, parts, parts[1:]), repeat(-inf)), -inf]
+        while (best := max(merges)) > -inf:
+            at = merges.index(best)
+            parts[at] += parts.pop(at + 1)
+            del merges[at]
+            if at:
+                merges[at - 1] = priority(parts[at - 1] + parts[at], -inf)
+            if at + 1 < len(parts):
+                merges[at] = priority(parts[at] + parts[at + 1], -inf)
         return parts == wanted
 
 
