@@ -5,6 +5,7 @@ attachment, which would be most of the cost of indexing.
 """
 
 import binascii
+import codecs
 import hashlib
 import re
 from collections.abc import Iterator
@@ -24,6 +25,9 @@ _DELIMITER_END = re.compile(rb"(--)?[ \t]*\r?(?:\n|\Z)")
 _NOT_BASE64 = re.compile(rb"[^A-Za-z0-9+/]")
 _LONE_SURROGATE = re.compile(r"[\ud800-\udfff]")
 
+# Python's codecs that turn bytes into text but are no character sets.
+_NOT_CHARSETS = {"charmap", "idna", "punycode", "raw-unicode-escape", "undefined", "unicode-escape"}
+
 
 class Part(NamedTuple):
     """A message or one of its parts. ``headers`` holds the ``Content-*`` headers without that prefix."""
@@ -117,7 +121,8 @@ def top_headers(message: bytes) -> dict[str, str]:
 def _decode(data: bytes, charset: str | None) -> str:
     """Bytes as valid Unicode. A missing or unknown charset means UTF-8."""
     try:
-        text = data.decode(charset or "utf-8", "replace")
+        codec = codecs.lookup(charset or "utf-8").name
+        text = data.decode("utf-8" if codec in _NOT_CHARSETS else codec, "replace")
     except (LookupError, ValueError):
         return data.decode("utf-8", "replace")
     return text if text.isascii() else _LONE_SURROGATE.sub("\ufffd", text)

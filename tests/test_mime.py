@@ -103,3 +103,8 @@ def test_damage_never_raises(case, start, length, noise, is_attached):
 def test_a_header_full_of_unclosed_brackets_is_read_in_linear_time():
     # A hostile header, made up for the test.
     assert mime.reply_tags(b"References: <> <a@b> " + b"<" * 2_000_000 + b"\n\n") == ["a@b"]
+
+
+@pytest.mark.parametrize("codec", [b"punycode", b"unicode_escape", b"Raw-Unicode-Escape", b"idna", b"base64"])
+def test_a_codec_that_is_no_charset_cannot_hide_text(codec):
+    assert mime.body_html(html(b"; charset=" + codec, body="café \\n".encode())) == "café \\n"
