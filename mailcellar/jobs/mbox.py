@@ -13,7 +13,8 @@ from mailcellar.jobs.export import export_status, filings
 from mailcellar.operators.messages import with_messages
 from mailcellar.operators.skew import lookup
 from mailcellar.schemas import BLOB_KEY, EMAIL_KEY
-from mailcellar.sources.files import write_files
+from mailcellar.sources.files import list_files, write_files
+from mailcellar.sources.hadoop import HadoopPath
 from mailcellar.sources.scratch import materialize, save
 
 # A task holds a whole part in memory, so a mailbox is divided into parts of about this size.
@@ -32,9 +33,11 @@ def restore_as_mbox(
     """Write each mailbox as ``<mailbox id>/<part>.mbox``, with the oldest mail of a part first.
 
     The manifest has a row per email and mailbox: its ``status`` and, if written, the ``file_path`` of its part with
-    the ``file_bytes`` and ``file_md5`` read back.
+    the ``file_bytes`` and ``file_md5`` read back. A folder that holds other parts than those to be written raises
+    ``FileExistsError``, since a mail program would import their mail too.
     """
     planned = materialize(_with_parts(filings(emails, "received_at"), blobs, part_bytes))
+    _refuse_other_parts(planned, folder)
     entries = with_messages(planned.where("status = 'written'"), blobs, _escaped, salt_by=["mailbox_id", "id"])
     in_order = F.sort_array(F.collect_list(F.struct("received_at", "id", _entry().alias("entry"))))["entry"]
     content = F.encode(F.array_join(in_order, ""), _BYTES_AS_TEXT).alias("content")
@@ -57,6 +60,14 @@ def _with_parts(filed: DataFrame, blobs: DataFrame, part_bytes: int) -> DataFram
     return divided.select(*filed.columns, "status", F.when(F.col("status") == "written", file_path).alias("file_path"))
 
 
+def _refuse_other_parts(planned: DataFrame, folder: str) -> None:
+    if HadoopPath(planned.sparkSession, folder).exists():
+        present = list_files(planned.sparkSession, folder).where(F.col("object_path").endswith(".mbox"))
+        parts = present.selectExpr("account_id", "substr(object_path, 2) AS file_path")
+        if other := parts.subtract(planned.select(parts.columns).distinct()).first():
+            raise FileExistsError(f"{folder} holds {other.account_id}/{other.file_path} of another restore")
+
+
 def _escaped(blobs: DataFrame) -> DataFrame:
     text = F.regexp_replace(F.decode("content", _BYTES_AS_TEXT), r"(?md)^>*+From ", ">$0")
     return blobs.select(*BLOB_KEY, text.alias("text"))

@@ -6,6 +6,8 @@ import re
 from collections import defaultdict
 from contextlib import closing
 
+import pytest
+
 from mailcellar.functions.times import EPOCH
 from mailcellar.jobs.mbox import restore_as_mbox
 from mailcellar.plans.exports import restore_mbox
@@ -60,3 +62,15 @@ def test_a_large_mailbox_is_divided_and_lines_that_look_like_separators_survive(
     for part in parts:
         days_in_part = [int(separator.split()[4]) for separator, _ in messages_in(part)]
         assert days_in_part == sorted(days_in_part)
+
+
+def test_a_smaller_restore_is_refused_where_parts_of_a_larger_one_would_stay(spark, tmp_path):
+    emails = [email(f"e{n}", blob_id="B") for n in range(40)]
+    emails, blobs = archived_mail(spark, write_landing(tmp_path / "landing", emails=emails, blobs=[blob("B")]))
+    for attempt in ("first", "again"):
+        restore_as_mbox(emails, blobs, str(tmp_path / "files"), str(tmp_path / attempt), part_bytes=1000)
+    before = files_in(tmp_path / "files")
+
+    with pytest.raises(FileExistsError, match="another restore"):
+        restore_as_mbox(emails.where("id < 'e2'"), blobs, str(tmp_path / "files"), str(tmp_path / "smaller"), 1000)
+    assert files_in(tmp_path / "files") == before
