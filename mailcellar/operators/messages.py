@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from mailcellar.functions import mime
 from mailcellar.functions.per_row import per_row
 from mailcellar.functions.records import content_md5, size_bytes
-from mailcellar.operators.scans import is_small, is_worth_narrowing, narrow, skip_other_files, spread, tasks_for_small
+from mailcellar.operators.scans import is_worth_narrowing, narrow, skip_other_files, spread
 from mailcellar.operators.skew import lookup
 from mailcellar.schemas import BLOB_KEY
 from mailcellar.sources.scratch import materialize
@@ -55,11 +55,6 @@ def with_messages(
     repeated ones also serves the join. Adaptive execution goes by the size of a join's input and would not notice
     the output that a much-shared message makes, so such a message is salted: it gets a copy per share of its emails.
     """
-    if is_small(emails):
-        # A small batch is cheaper to share out afterwards than to count first.
-        joined = _join_once(emails, extract(narrow_blobs(blobs, emails)), BLOB_KEY, how)
-        return joined.repartition(tasks_for_small(emails), *salt_by)
-
     named = emails.groupBy(*BLOB_KEY).agg(F.ceil(F.count("*") / MAX_EMAILS_PER_COPY).alias("n_copies"))
     if is_worth_narrowing(blobs):
         named = materialize(named)

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mailcellar.operators.skew import MAX_GROUP_ROWS, lookup, split_by_group_size
@@ -21,11 +21,16 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Order, limit: int
 
     Up to a threshold Spark applies the limit before the shuffle; beyond it, large groups are ranked in slices.
     """
-    threshold = int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
+    threshold = highest_early_limit(rows.sparkSession)
     ranked = _ranked_by_window(rows, keys, order) if limit <= threshold else rank_rows(materialize(rows), keys, order)
     return ranked.where(F.col("rank") <= limit).withColumn("rank", F.col("rank").cast("int"))
 
 
+def highest_early_limit(spark: SparkSession) -> int:
+    """The highest limit per group that Spark applies before the shuffle."""
+    return int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"))
+
+
 def rank_rows(rows: DataFrame, keys: Sequence[str], order: Order, max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
     """Every row with its ``rank`` in its group, from 1. The keys must not be null and the order must have no ties."""
     small, large = split_by_group_size(rows, keys, max_group_rows)

@@ -13,7 +13,7 @@ from mailcellar.operators.skew import lookup
 from mailcellar.session import is_local
 from mailcellar.sources.hadoop import file_sizes
 
-# Keys are broadcast as 8-byte hashes, so this many take about 100 MB however long the ids are.
+# The most rows of numbers or short keys that are broadcast, which take about 100 MB.
 MAX_BROADCAST_KEYS = 2_000_000
 
 # A task works through this much in about the time that an extra job takes, so it is no use saving it the work.
@@ -22,18 +22,23 @@ SMALL_TABLE_BYTES = 8 << 20
 _SMALLEST_SPLIT_BYTES = 4 << 20
 _MOST_TASKS_FOR_SMALL = 32
 _FEW_FILES = 64
-_TOO_MANY_FILES = 100_000
+_TOO_MANY_FILES = 10_000
 
 
 def narrow(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Drop rows with unwanted keys right where they are read, so that a small batch never shuffles a large table.
+    """``sift`` a table that is large enough to repay it, so that a small batch never shuffles a large table."""
+    return sift(table, wanted, keys) if is_worth_narrowing(table) else table
 
-    If too many keys are wanted to broadcast them, the table comes back whole. Callers therefore still join.
-    """
-    if not is_worth_narrowing(table) or wanted.count() > MAX_BROADCAST_KEYS:
-        return table
-    hashes = wanted.select(F.xxhash64(*keys).alias("wanted_hash"))
-    return table.join(F.broadcast(hashes), F.xxhash64(*keys) == F.col("wanted_hash"), "left_semi")
+
+def sift(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop nearly all rows with unwanted keys right where they are read. A few stay, so callers still join."""
+    return rows.join(*_bloom_filter(wanted, keys), "left_semi")
+
+
+def with_maybe_wanted(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add ``maybe_wanted``, true for the rows that ``sift`` keeps. It is the same for all rows of a key."""
+    marked = rows.join(*_bloom_filter(wanted, keys), "left")
+    return marked.select(*rows.columns, F.isnotnull("filter_bits").alias("maybe_wanted"))
 
 
 def absent_from(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -47,7 +52,7 @@ def skip_other_files(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -
     A join would read every message to pick out a few. The table comes back whole where this cannot pay: it has
     few files, is not a plain scan, or too many of its files are needed.
     """
-    if len(table.inputFiles()) < _FEW_FILES:
+    if count_files(table) < _FEW_FILES:
         return table
     file_no = "xxhash64(_metadata.file_path)"
     try:
@@ -64,7 +69,7 @@ def skip_other_files(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -
 
 def spread(rows: DataFrame) -> DataFrame:
     """Share out an input that lies mostly in one file too small for the scan to split. Others are left alone."""
-    n_tasks, sizes = tasks_for_small(rows), _sizes_of_few_files(rows)
+    n_tasks, sizes = _tasks_for_small(rows), _sizes_of_few_files(rows)
     if sizes and sum(sizes) < n_tasks * _SMALLEST_SPLIT_BYTES and max(sizes) > 2 * sum(sizes) / n_tasks:
         return rows.repartition(n_tasks)
     return rows
@@ -85,24 +90,35 @@ def with_evaluated(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether the rows are known to come from files that one task could work through."""
-    sizes = _sizes_of_few_files(rows)
-    return bool(sizes) and sum(sizes) < SMALL_TABLE_BYTES
+def count_files(rows: DataFrame) -> int:
+    """How many files the rows come from. Their names stay in the JVM, which has listed them anyway."""
+    return len(rows._jdf.inputFiles())
 
 
 def is_worth_narrowing(table: DataFrame) -> bool:
     """Whether a table's files would keep all tasks busy for longer than it takes to narrow it."""
     sizes = _sizes_of_few_files(table)
-    return sizes is None or sum(sizes) > SMALL_TABLE_BYTES * tasks_for_small(table)
+    return sizes is None or sum(sizes) > SMALL_TABLE_BYTES * _tasks_for_small(table)
 
 
-def tasks_for_small(rows: DataFrame) -> int:
+def _tasks_for_small(rows: DataFrame) -> int:
     """Among how many tasks to share a small input: one per core, but not so many that each writes a tiny file."""
     return min(rows.sparkSession.sparkContext.defaultParallelism, _MOST_TASKS_FOR_SMALL)
 
 
 def _sizes_of_few_files(rows: DataFrame) -> list[int] | None:
     """The size of each file behind the rows, or ``None`` if there are too many to ask for."""
-    files = rows.inputFiles()
-    return file_sizes(rows.sparkSession, files) if len(files) < _FEW_FILES else None
+    return file_sizes(rows.sparkSession, rows.inputFiles()) if count_files(rows) < _FEW_FILES else None
+
+
+def _bloom_filter(wanted: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Column]:
+    """A table in which each key has set four bits of one word, and the condition under which a row finds its own.
+
+    It has at most ``MAX_BROADCAST_KEYS`` words however many keys are wanted. With ten keys to a word it still
+    drops nine in ten unwanted rows.
+    """
+    columns = ", ".join(keys)
+    word = F.expr(f"pmod(xxhash64({columns}), {MAX_BROADCAST_KEYS})")
+    bits = F.expr(" | ".join(f"(1L << ((hash({columns}) >> {shift}) & 63))" for shift in (0, 6, 12, 18)))
+    words = wanted.groupBy(word.alias("filter_word")).agg(F.bit_or(bits).alias("filter_bits"))
+    return F.broadcast(words), (word == F.col("filter_word")) & (bits.bitwiseAND(F.bitwise_not("filter_bits")) == 0)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from mailcellar.functions import text
 from mailcellar.functions.records import size_bytes
+from mailcellar.operators.scans import sift
 from mailcellar.operators.skew import lookup
 from mailcellar.schemas import BLOB_KEY
 from mailcellar.search.documents import terms_by_field
@@ -72,7 +73,7 @@ def hit_counts(requests: DataFrame, docs: DataFrame) -> DataFrame:
     term_key = ["account_id", "term"]
     asked = requests.where(is_plain()).select("request_id", "account_id", text.each_distinct_term("query_text"))
     held = docs.select("account_id", "id", text.each_distinct_term(text.SUBJECT_AND_BODY))
-    needed = lookup(held, asked.select(*term_key).distinct(), term_key, "left_semi")
+    needed = sift(held, asked, term_key)
     sketches = needed.groupBy(*term_key).agg(F.hll_sketch_agg("id", _HLL_PRECISION).alias("sketch"))
     return lookup(asked, sketches, term_key, "left").groupBy("request_id", "account_id").agg(
         F.count("*").cast("int").alias("n_terms"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_hits")

@@ -10,6 +10,10 @@ from mailcellar.sources.scratch import materialize
 # The most rows of one group that a single task is given to sort or hold.
 MAX_GROUP_ROWS = 100_000
 
+# In a join of many rows to many, a key gets one more task for every so many partners, up to a limit.
+PARTNERS_PER_SHARE = 64
+_MOST_SHARES = 1024
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on keys of equal types in a way that lets adaptive execution split any hot key of ``rows``.
@@ -23,6 +27,21 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return left.join(right, ["key_hash", *keys], how).drop("key_hash")
 
 
+def join_many_to_many(rows: DataFrame, partners: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
+    """An inner join in which the rows of a key with many partners are spread over tasks, each with all partners.
+
+    Adaptive execution goes by the size of a join's input, and would not notice the output that such a key makes.
+    """
+    n_shares = F.least(F.ceil(F.count("*") / PARTNERS_PER_SHARE), F.lit(_MOST_SHARES)).alias("n_shares")
+    crowded = partners.groupBy(*keys).agg(n_shares).where("n_shares > 1")
+    if crowded.isEmpty():
+        return rows.join(partners, list(keys))
+    crowded, shares = materialize(crowded), F.coalesce("n_shares", F.lit(1))
+    salted = lookup(rows, crowded, keys, "left").withColumn("share", F.pmod(F.xxhash64(spread_by), shares))
+    copied = lookup(partners, crowded, keys, "left").withColumn("share", F.explode(F.sequence(F.lit(0), shares - 1)))
+    return salted.join(copied, [*keys, "share"]).drop("share", "n_shares")
+
+
 def split_by_group_size(rows: DataFrame, keys: Sequence[str], max_rows: int) -> tuple[DataFrame, DataFrame | None]:
     """The rows of groups that one task can take whole, and those of larger groups if there are any."""
     large = rows.groupBy(*keys).count().where(F.col("count") > max_rows).select(*keys)

@@ -14,6 +14,7 @@ from mailcellar.operators.fetching import fetch, requests_for
 from mailcellar.operators.messages import fingerprints, narrow_blobs, with_fingerprints
 from mailcellar.operators.paging import EMAIL_ORDER, MAILBOX_ORDER, with_pages
 from mailcellar.operators.progress import OVERLAP, daily_marks, missed_by_overlap
+from mailcellar.operators.scans import sift
 from mailcellar.operators.skew import lookup
 from mailcellar.operators.totals import stack
 from mailcellar.operators.versions import current_mailboxes, first_versions, mailbox_histories, with_vanished
@@ -90,8 +91,10 @@ def fetch_by_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived emails and the mailboxes that users asked for by id, each once. An unknown id gives no row."""
     landing = Landing(spark, data_dir)
     fetches = landing.fetch_requests
-    emails = fetch(first_versions(landing.emails), requests_for(fetches, "email"), EMAIL_KEY)
-    mailboxes = fetch(current_mailboxes(landing.mailboxes), requests_for(fetches, "mailbox"), MAILBOX_KEY)
+    for_emails, for_mailboxes = requests_for(fetches, "email"), requests_for(fetches, "mailbox")
+    emails = fetch(first_versions(sift(landing.emails, for_emails, EMAIL_KEY)), for_emails, EMAIL_KEY)
+    listings = sift(landing.mailboxes, for_mailboxes, MAILBOX_KEY)
+    mailboxes = fetch(current_mailboxes(listings), for_mailboxes, MAILBOX_KEY)
     found = ("id AS object_id", "record_no")
     return stack(
         emails.selectExpr("account_id", "'email' AS kind", *found, "subject AS title", "blob_id", "received_at"),

@@ -21,13 +21,14 @@ from mailcellar.sources.hadoop import HadoopPath
 # Mail is mostly text, and is kept for years. The larger dictionary lets postings name each email by a number.
 _PARQUET_OPTIONS = {"compression": "zstd", "parquet.dictionary.page.size": 8 << 20}
 _BATCH_NAME = re.compile(r"\d+-[0-9a-f]+")
+_NOTES = "_notes"
 
 _log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """Files are sorted by ``order``, so that filters on it skip most of them.
+    """Each file is sorted by ``order``, so that filters on it skip most of its pages.
 
     ``merge`` makes the table an upsert table: it folds the rows of several batches into one row per key.
     """
@@ -37,9 +38,16 @@ class Table:
     order: Sequence[str]
     merge: Callable[[DataFrame], DataFrame] | None = None
 
+    def in_ranges(self, rows: DataFrame) -> DataFrame:
+        """The rows dealt out so that each file covers one range of the order, and filters skip whole files too."""
+        return rows.repartitionByRange(*self.order)
+
 
 class Store:
-    """The tables in a folder as last committed, plus whatever has been written through this object since."""
+    """The tables in a folder as last committed, plus whatever has been written through this object since.
+
+    ``notes`` holds a few JSON values that are committed along with the tables.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, version: int | None = None) -> None:
         self.spark = spark
@@ -48,6 +56,7 @@ class Store:
             raise FileNotFoundError(f"there is no version {version} in {folder}")
         self.version = version or self._latest_version()
         self._batches = json.loads(self._commit_file(self.version).read_text()) if self.version else {}
+        self.notes = self._batches.pop(_NOTES, {})
 
     @classmethod
     def existing(cls, spark: SparkSession, folder: str, version: int | None = None) -> "Store":
@@ -106,7 +115,8 @@ class Store:
 
     def commit(self) -> None:
         """Publish all that has been written as the next version. Fails if another writer got there first."""
-        self._commit_file(self.next_version).publish_text(json.dumps(self._batches, indent=2, sort_keys=True))
+        content = {**self._batches, _NOTES: self.notes}
+        self._commit_file(self.next_version).publish_text(json.dumps(content, indent=2, sort_keys=True))
         self.version += 1
         _log.info("Committed version %d of %s", self.version, self.folder)
 

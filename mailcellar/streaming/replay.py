@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from mailcellar.functions.ranges import stretches
+from mailcellar.operators.scans import count_files
 from mailcellar.parallel import run_together
 from mailcellar.sources.scratch import work_folder
 from mailcellar.streaming.feeds import MAX_FILES_PER_BATCH, read_feed
@@ -23,7 +24,7 @@ def replay(tables: Sequence[DataFrame], order: str, start: Callable[..., Streami
     """
     spark = tables[0].sparkSession
     folders = [work_folder(spark, "feed") for _ in tables]
-    n_deliveries = max(MIN_DELIVERIES, *(len(table.inputFiles()) // MAX_FILES_PER_BATCH for table in tables))
+    n_deliveries = max(MIN_DELIVERIES, *(count_files(table) // MAX_FILES_PER_BATCH for table in tables))
     for is_due in _equal_stretches(tables[0], order, n_deliveries):
         deliveries = (partial(_deliver, table.where(is_due), folder) for table, folder in zip(tables, folders))
         start(*run_together(spark, *deliveries)).awaitTermination()
