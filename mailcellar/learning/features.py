@@ -10,15 +10,19 @@ from mailcellar.schemas import EMAIL_KEY
 N_FEATURES = 1 << 20
 
 
-def featurize(docs: DataFrame, *kept_columns: str) -> DataFrame:
-    """Each document's distinct ``features``. They are hashed, which bounds a model's size whatever the vocabulary."""
+def featurize(docs: DataFrame, *kept_columns: str, n_features: int = N_FEATURES) -> DataFrame:
+    """Each document's distinct ``features``, hashed to numbers below ``n_features``, which bounds a model's size.
+
+    Words that share a number count as one, so raise it for a large vocabulary. A model only fits features that
+    were hashed with the same value.
+    """
     names = F.concat(
         kept_terms(SUBJECT_AND_BODY),
         _prefixed("from:", distinct_addresses("from_addrs")),
         _prefixed("to:", distinct_addresses("to_addrs", "cc_addrs")),
         _prefixed("domain:", F.array(sender_domain())),
     )
-    numbers = F.transform(names, lambda name: F.pmod(F.hash(name), F.lit(N_FEATURES)))
+    numbers = F.transform(names, lambda name: F.pmod(F.hash(name), F.lit(n_features)))
     return docs.select(*EMAIL_KEY, *kept_columns, F.array_distinct(numbers).alias("features"))
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailcellar.functions.records import has_keyword
+from mailcellar.operators.scans import MAX_BROADCAST_KEYS
 from mailcellar.operators.totals import sums
 from mailcellar.sources.scratch import materialize
 
@@ -38,8 +39,7 @@ def score_junk(mail: DataFrame, model: DataFrame) -> DataFrame:
     """
     kept_columns = mail.drop("features").columns
     features = mail.select(*kept_columns, F.explode_outer("features").alias("feature"))
-    # Hashing bounds the model to N_FEATURES rows of two numbers, so it is safe to broadcast.
-    weighted = features.join(F.broadcast(model), "feature", "left")
+    weighted = features.join(F.broadcast(model) if model.count() <= MAX_BROADCAST_KEYS else model, "feature", "left")
     evidence = F.zeroifnull(F.sum("weight")) / F.sqrt(F.count("*"))
     scored = weighted.groupBy(*kept_columns).agg((1 / (1 + F.exp(-evidence))).alias("junk_score"))
     return scored.withColumn("is_junk", F.col("junk_score") >= 0.5)

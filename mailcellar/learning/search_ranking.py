@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from mailcellar.functions.scoring import bm25_sql
 from mailcellar.functions.text import kept_terms
 from mailcellar.operators.ranking import top_per_group
-from mailcellar.operators.skew import lookup
+from mailcellar.operators.skew import join_many_to_many, lookup
 from mailcellar.schemas import EMAIL_KEY
 from mailcellar.search.corpus import Index
 from mailcellar.search.index import TERM_KEY, term_counts, with_ranking_inputs
@@ -39,9 +39,8 @@ def candidates(index: Index, emails: DataFrame, asked: DataFrame) -> DataFrame:
     wanted = materialize(with_ranking_inputs(known, index.field_stats))
 
     field_scores = [F.expr(f"sum(if(field = '{name}', {bm25_sql()}, 0)) AS {name}_score") for name in RANKED_FIELDS]
-    # Terms are ticked off as bits, which keeps this a hash aggregate. Beyond 64 terms, several share a bit.
-    coverage = F.expr("bit_count(bit_or(shiftleft(1L, term_no))) / least(n_terms, 64) AS coverage")
-    pairs = postings.join(wanted, TERM_KEY).groupBy("request_id", "asked_at", "n_terms", *EMAIL_KEY)
+    coverage = F.expr("size(collect_set(term_no)) / n_terms AS coverage")
+    pairs = join_many_to_many(postings, wanted, TERM_KEY, "id").groupBy("request_id", "asked_at", "n_terms", *EMAIL_KEY)
     dated = lookup(pairs.agg(*field_scores, coverage), emails.select(*EMAIL_KEY, "blob_id", "received_at"), EMAIL_KEY)
     age_days = (F.unix_seconds("asked_at") - F.unix_seconds("received_at")) / 86400
     return dated.withColumns(

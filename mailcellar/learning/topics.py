@@ -15,9 +15,11 @@ from mailcellar.operators.totals import stack
 from mailcellar.schemas import EMAIL_KEY
 from mailcellar.sources.scratch import materialize
 
-# Terms are hashed into this many dimensions, which bounds the weights and the centres whatever the vocabulary.
-_DIMENSIONS = 1 << 15
+N_DIMENSIONS = 1 << 15
+TOLERANCE = 1e-3
+
 _LEADING_TERMS = 10
+_ENDLESS = 2**31 - 1
 
 # Hashing can hide a document's own terms behind ones that all documents hold. This still leaves it a direction.
 _LEAST_WEIGHT = 1e-9
@@ -33,32 +35,44 @@ class Topics(NamedTuple):
     summary: DataFrame
 
 
-def find_topics(docs: DataFrame, n_topics: int = 12, max_steps: int = 6, seed: int = 0) -> Topics:
-    """Cluster the documents. One gets no topic if all its terms are held by all documents, as those weigh nothing."""
-    texts = materialize(_count_terms(docs))
-    n_docs, frequencies = texts.count(), _document_frequencies(texts)
+def find_topics(
+    docs: DataFrame,
+    n_topics: int = 12,
+    n_dimensions: int = N_DIMENSIONS,
+    tolerance: float = TOLERANCE,
+    max_steps: int | None = None,
+    seed: int = 0,
+) -> Topics:
+    """Cluster the documents. One gets no topic if all its terms are held by all documents, as those weigh nothing.
+
+    Terms are hashed into ``n_dimensions``, which bounds the centres; raise it for a large vocabulary, since terms
+    that share a dimension count as one. The steps end once no centre moves by more than ``tolerance`` in cosine
+    distance, or after ``max_steps`` if that is given.
+    """
+    texts = materialize(_count_terms(docs, n_dimensions))
+    n_docs, frequencies = texts.count(), _document_frequencies(texts, n_dimensions)
     n_universal = _count_universal_terms(texts, n_docs) if frequencies.max() == n_docs else 0
     has_weight = F.col("n_terms") > n_universal
 
     weights = np.log(max(n_docs, 1) / np.maximum(frequencies, 1)) + _LEAST_WEIGHT
-    k_means = KMeans(k=n_topics, maxIter=max_steps, seed=seed, distanceMeasure="cosine", predictionCol="topic")
+    k_means = KMeans(k=n_topics, tol=tolerance, maxIter=max_steps or _ENDLESS, seed=seed, distanceMeasure="cosine")
     clustered = _cluster(texts.where(has_weight), weights, k_means)
     assigned = stack(clustered, texts.where(~has_weight)).select(*EMAIL_KEY, "n_terms", "topic")
     return Topics(assigned, _summarize(clustered))
 
 
-def _count_terms(docs: DataFrame) -> DataFrame:
+def _count_terms(docs: DataFrame, n_dimensions: int) -> DataFrame:
     """Each document's distinct ``terms``, their number ``n_terms``, and the vector of their hashed ``counts``."""
     words = docs.select(*EMAIL_KEY, kept_terms(SUBJECT_AND_BODY).alias("terms"))
-    counted = HashingTF(inputCol="terms", outputCol="counts", numFeatures=_DIMENSIONS).transform(words)
+    counted = HashingTF(inputCol="terms", outputCol="counts", numFeatures=n_dimensions).transform(words)
     return counted.withColumn("terms", F.array_distinct("terms")).withColumn("n_terms", F.size("terms").cast("bigint"))
 
 
-def _document_frequencies(texts: DataFrame) -> np.ndarray:
+def _document_frequencies(texts: DataFrame, n_dimensions: int) -> np.ndarray:
     """For each of the dimensions, the number of documents that have a term in it."""
     used = texts.select(F.explode(F.unwrap_udt("counts")["indices"]).alias("dimension"))
     counted = used.groupBy("dimension").count().toArrow()
-    return np.bincount(counted["dimension"].to_numpy(), counted["count"].to_numpy(), minlength=_DIMENSIONS)
+    return np.bincount(counted["dimension"].to_numpy(), counted["count"].to_numpy(), minlength=n_dimensions)
 
 
 def _count_universal_terms(texts: DataFrame, n_docs: int) -> int:
@@ -70,7 +84,7 @@ def _cluster(texts: DataFrame, weights: np.ndarray, k_means: KMeans) -> DataFram
     if texts.isEmpty():
         return texts.withColumn("topic", F.lit(0))
     vectors = ElementwiseProduct(scalingVec=weights, inputCol="counts", outputCol="features").transform(texts)
-    return k_means.fit(vectors).transform(vectors)
+    return k_means.setPredictionCol("topic").fit(vectors).transform(vectors)
 
 
 def _summarize(clustered: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """The learning jobs.
 
 Those that predict learn from the time before ``training_ends``, a UTC day. They save what they learned as
-``<output_dir>/model``, and apply the saved model to the time since.
+``<output_dir>/model``, and apply the saved model to the time since. Words are hashed to ``n_features`` numbers.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from mailcellar.functions.times import midnight
 from mailcellar.learning import filing, junk, search_ranking
-from mailcellar.learning.features import featurize
-from mailcellar.learning.topics import find_topics
+from mailcellar.learning.features import N_FEATURES, featurize
+from mailcellar.learning.topics import N_DIMENSIONS, TOLERANCE, find_topics
 from mailcellar.operators.fetching import requests_for
 from mailcellar.operators.versions import current_mailboxes
 from mailcellar.plans.inputs import archived_mail
@@ -25,19 +25,27 @@ TRAINING_ENDS = "2024-05-01"
 
 
 def junk_classifier(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, training_ends: str = TRAINING_ENDS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    training_ends: str = TRAINING_ENDS,
+    n_features: int = N_FEATURES,
 ) -> DataFrame:
     """Learn from users' junk marks, and score newer mail so that junk can be left out of results and restores.
 
     Each score comes next to the user's own mark as ``label``, if there is one. The model never sees that.
     """
     emails, blobs = archived_mail(spark, data_dir)
-    older, newer = _examples(emails.withColumn("label", junk.junk_label()), blobs, "label", training_ends)
+    older, newer = _examples(emails.withColumn("label", junk.junk_label()), blobs, "label", training_ends, n_features)
     return junk.score_junk(newer, _save_model(junk.learn_junk(older), output_dir))
 
 
 def suggest_mailbox(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, training_ends: str = TRAINING_ENDS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    training_ends: str = TRAINING_ENDS,
+    n_features: int = N_FEATURES,
 ) -> DataFrame:
     """Learn how each user files mail, and suggest one of their own folders for newer mail.
 
@@ -45,7 +53,7 @@ def suggest_mailbox(
     """
     emails, blobs = archived_mail(spark, data_dir)
     filed = filing.with_filed_mailbox(emails, current_mailboxes(Landing(spark, data_dir).mailboxes))
-    older, newer = _examples(filed, blobs, "filed_mailbox", training_ends)
+    older, newer = _examples(filed, blobs, "filed_mailbox", training_ends, n_features)
     return filing.suggest_folders(newer, _save_model(filing.learn_filing(older), output_dir))
 
 
@@ -70,21 +78,31 @@ def learn_search_ranking(
     return best.select("request_id", "rank", *EMAIL_KEY, "score")
 
 
-def mail_topics(spark: SparkSession, data_dir: str, output_dir: str | None = None, n_topics: int = 12) -> DataFrame:
+def mail_topics(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    n_topics: int = 12,
+    n_dimensions: int = N_DIMENSIONS,
+    tolerance: float = TOLERANCE,
+    max_steps: int | None = None,
+) -> DataFrame:
     """Put every email into a topic, so that mail can be browsed without knowing what to search for.
 
-    Each topic's size and leading terms are written to ``<output_dir>/topics``.
+    Each topic's size and leading terms are written to ``<output_dir>/topics``. ``find_topics`` explains the settings.
     """
-    topics = find_topics(documents(*archived_mail(spark, data_dir)), n_topics)
+    topics = find_topics(documents(*archived_mail(spark, data_dir)), n_topics, n_dimensions, tolerance, max_steps)
     save(topics.summary, f"{output_folder(spark, output_dir)}/topics")
     return topics.documents
 
 
-def _examples(emails: DataFrame, blobs: DataFrame, label: str, training_ends: str) -> tuple[DataFrame, DataFrame]:
+def _examples(
+    emails: DataFrame, blobs: DataFrame, label: str, training_ends: str, n_features: int
+) -> tuple[DataFrame, DataFrame]:
     """The features and label of the labelled older mail, and of all newer mail, from one pass over the messages."""
     dated = emails.withColumn("is_older", F.col("received_at") < midnight(training_ends))
     needed = dated.where(f"NOT is_older OR {label} IS NOT NULL")
-    examples = materialize(featurize(documents(needed, blobs), label, "is_older"))
+    examples = materialize(featurize(documents(needed, blobs), label, "is_older", n_features=n_features))
     return examples.where("is_older").drop("is_older"), examples.where("NOT is_older").drop("is_older")
 
 

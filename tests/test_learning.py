@@ -1,7 +1,6 @@
 """Models are measured on mail and searches that they did not learn from."""
 
 import math
-import os
 import re
 from collections import Counter, defaultdict
 from statistics import mean
@@ -132,8 +131,8 @@ def test_learned_ranking_orders_the_candidates(spark, data_dir, mail):
     assert not ranked
 
 
-def test_learned_ranking_beats_the_default(spark):
-    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+def test_learned_ranking_beats_the_default(spark, samples):
+    folder = f"{samples}/sf0.1"
     mail, ranked, gains = Mail(folder), rankings(models.learn_search_ranking(spark, folder)), []
     for request, terms, wanted in held_out_searches(mail):
         default = best(mail.account(request["account_id"]).scores(Group(should=(Text(""), *map(Text, terms)))), 10)
