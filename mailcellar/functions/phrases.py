@@ -20,19 +20,30 @@ def count_phrases(aligned: Column) -> Column:
 def count_near_phrases(aligned: Column, budget: Column) -> Column:
     """How many positions of the first term reach all further terms within a budget of moves.
 
-    Working back from the last term, element ``c`` of the state holds the positions from which the rest of the
-    phrase costs at most ``c``. Comparing sets keeps the work linear in the number of occurrences.
+    Working back from the last term, each position gets the fewest moves that the rest of the phrase needs from
+    there. Those of two positions differ by no more than their distance, so only the nearest position of the next
+    term on either side matters. One sort finds them, whatever the budget.
     """
 
-    def step(within: Column, own: Column) -> Column:
-        def affordable(cost: Column) -> Column:
-            starts = F.transform(F.sequence(-cost, cost), lambda move: shifted(within[cost - F.abs(move)], move))
-            return F.array_intersect(own, F.flatten(starts))
+    def step(later: Column, own: Column) -> Column:
+        def cheapest(entry: Column, n_own_before: Column) -> Column:
+            at, n_before = F.shiftright(entry["code"], 1), entry["place"] - n_own_before
+            neighbours = (F.get(later, n_before - 1), F.get(later, n_before))
+            return _priced(at, F.least(*(other["moves"] + F.abs(other["at"] - at) for other in neighbours)))
 
-        return F.transform(F.sequence(F.lit(0), budget), affordable)
+        # The lowest bit tells the two terms' positions apart once they are merged.
+        codes = F.concat(F.transform(later["at"], lambda at: 2 * at), F.transform(own, lambda at: 2 * at + 1))
+        merged = F.transform(F.sort_array(codes), lambda code, no: F.struct(code.alias("code"), no.alias("place")))
+        return F.transform(F.filter(merged, lambda entry: entry["code"] % 2 != 0), cheapest)
 
     backwards = F.reverse(aligned)
-    return F.size(F.aggregate(_all_but_first(backwards), F.array_repeat(backwards[0], budget + 1), step)[budget])
+    last = F.transform(F.sort_array(backwards[0]), lambda at: _priced(at, F.lit(0)))
+    first = F.aggregate(_all_but_first(backwards), last.cast("array<struct<at: bigint, moves: bigint>>"), step)
+    return F.size(F.filter(first["moves"], lambda moves: moves <= budget))
+
+
+def _priced(at: Column, moves: Column) -> Column:
+    return F.struct(at.alias("at"), moves.alias("moves"))
 
 
 def _all_but_first(array: Column) -> Column:

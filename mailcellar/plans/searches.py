@@ -4,7 +4,7 @@ Hits are scored by BM25 against the mail of their own account, and case never ma
 mail directly, which costs far less than indexing it. With an ``Index`` in place of the ``Scan`` it gives the same.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -204,7 +204,8 @@ def run_search_requests(spark: SparkSession, data_dir: str, output_dir: str | No
     Writes the ``index`` of the accounts that have search enabled, the ``statuses`` of all requests and the ranked
     ``results``, which are also returned. A request that is refused does not affect the others.
     """
-    return _answer(spark, data_dir, output_dir, requests.check_requests)
+    landing = Landing(spark, data_dir)
+    return _answer(landing, requests.check_requests(landing.search_requests, landing.accounts), output_dir)
 
 
 def run_nested_search_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -212,18 +213,26 @@ def run_nested_search_requests(spark: SparkSession, data_dir: str, output_dir: s
 
     Writes and returns the same tables as ``run_search_requests``.
     """
-    return _answer(spark, data_dir, output_dir, requests.check_nested_requests)
+    landing = Landing(spark, data_dir)
+    return _answer(landing, requests.check_nested_requests(landing.search_requests, landing.accounts), output_dir)
 
 
-def _answer(
-    spark: SparkSession, data_dir: str, output_dir: str | None, check: Callable[[DataFrame, DataFrame], DataFrame]
-) -> DataFrame:
-    landing, folder = Landing(spark, data_dir), output_folder(spark, output_dir)
+def answer_nested_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Answer the table of advanced searches, which nest deeply, negate groups and ask for thousands of hits.
+
+    Writes and returns the same tables as ``run_search_requests``.
+    """
+    landing = Landing(spark, data_dir)
+    return _answer(landing, requests.check_nested_requests(landing.nested_requests, landing.accounts), output_dir)
+
+
+def _answer(landing: Landing, statuses: DataFrame, output_dir: str | None) -> DataFrame:
+    spark, folder = landing.spark, output_folder(landing.spark, output_dir)
     searchable = lookup(landing.emails, landing.accounts.where("search_enabled"), ["account_id"], "left_semi")
     index, checked = run_together(
         spark,
         lambda: index_mail(first_versions(searchable), landing.blobs, f"{folder}/index"),
-        lambda: save(check(landing.search_requests, landing.accounts), f"{folder}/statuses"),
+        lambda: save(statuses, f"{folder}/statuses"),
     )
     return save(requests.answer_requests(index, checked), f"{folder}/results")
 

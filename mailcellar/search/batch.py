@@ -1,7 +1,7 @@
 """Running a whole table of searches with one pass over the index.
 
 The postings that any search could need are copied out first. Joining them to the searches' spans gives each
-pattern's score in each document, and one aggregation per level of nesting turns those into hits.
+pattern's score in each document, and one aggregation turns those into hits, however deep their groups nest.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -9,25 +9,32 @@ from pyspark.sql import functions as F
 
 from mailcellar.functions.phrases import count_near_phrases, count_phrases, shifted
 from mailcellar.functions.scoring import bm25_sql
-from mailcellar.operators.scans import with_evaluated
-from mailcellar.operators.skew import lookup
+from mailcellar.operators.scans import sift, with_evaluated
+from mailcellar.operators.skew import join_many_to_many, lookup
 from mailcellar.search.corpus import Index
 from mailcellar.search.index import FIELD_KEY, TERM_KEY, term_counts, with_ranking_inputs
 from mailcellar.search.spans import Searches
 from mailcellar.sources.scratch import materialize
 
 _HIT_KEY = ["search_id", "account_id", "id"]
+_LOOKUP_KEY = [*FIELD_KEY, "key"]
 
-# Ranges and prefixes find their terms by an equi-join on the first character. All beyond ASCII count as one.
-_TERM_INITIAL = "least(ascii(term), 128)"
-_SPAN_INITIALS = "sequence(least(ascii(low), 128), least(ascii(high), 128))"
+# Spans find their postings by an equi-join. A range or prefix asks for the one or two characters that all its terms
+# start with, or else for each initial that it covers, where all beyond ASCII count as one.
+_TERM_KEYS = "array(term, '2:' || left(term, 2), '1:' || left(term, 1), '0:' || least(ascii(term), 128))"
+_SPAN_KEYS = """CASE
+    WHEN high IS NULL THEN array(low)
+    WHEN left(low, 2) = left(high, 2) THEN array('2:' || left(low, 2))
+    WHEN left(low, 1) = left(high, 1) THEN array('1:' || left(low, 1))
+    ELSE transform(sequence(least(ascii(low), 128), least(ascii(high), 128)), initial -> '0:' || initial) END"""
 
 
 def batch_hits(index: Index, searches: Searches) -> DataFrame:
     """Every hit of every search, as ``search_id``, ``account_id``, ``id`` and ``score``."""
     postings = _needed_postings(index.postings, searches)
     whole_terms = searches.spans.withColumn("term", F.expr("if(high IS NULL, low, NULL)"))
-    rated = with_ranking_inputs(lookup(whole_terms, term_counts(postings), TERM_KEY, "left"), index.field_stats)
+    counts = term_counts(postings.where("key = term"))
+    rated = with_ranking_inputs(lookup(whole_terms, counts, TERM_KEY, "left"), index.field_stats)
     return _hits(postings, materialize(rated.select(*searches.spans.columns, "idf", "avg_len")), searches.depth)
 
 
@@ -38,37 +45,39 @@ def batch_matches(postings: DataFrame, searches: Searches) -> DataFrame:
 
 
 def _needed_postings(postings: DataFrame, searches: Searches) -> DataFrame:
-    """All postings of each term that a search of the same account names, or that may lie in one of its ranges."""
-    spans = searches.spans
-    terms = spans.where("high IS NULL").selectExpr(*FIELD_KEY, "low AS term", "true AS is_named")
-    initials = spans.where("high IS NOT NULL").selectExpr(
-        *FIELD_KEY, f"explode({_SPAN_INITIALS}) AS initial", "true AS may_be_in_range"
-    )
-    searched = postings.where(F.col("field").isin(searches.fields)).withColumn("initial", F.expr(_TERM_INITIAL))
-    marked = lookup(searched, initials.distinct(), [*FIELD_KEY, "initial"], "left")
-    marked = lookup(marked, terms.distinct(), TERM_KEY, "left")
-    return materialize(marked.where("is_named OR may_be_in_range").select(postings.columns))
+    """Each posting under every ``key`` that a search of its account asks for, and few others. None is shuffled."""
+    key = F.expr(f"explode({_TERM_KEYS})" if searches.has_ranges else "term")
+    offered = postings.where(F.col("field").isin(searches.fields)).withColumn("key", key)
+    return materialize(sift(offered, _with_keys(searches.spans), _LOOKUP_KEY))
 
 
-def _hits(postings: DataFrame, spans: DataFrame, depth: int) -> DataFrame:
-    single = postings.join(spans.where("is_one_term").withColumnRenamed("low", "term"), TERM_KEY)
-    compound = _count_patterns(_postings_in_spans(postings, spans.where("NOT is_one_term")))
-    scored = (*_HIT_KEY, "path", f"weight * if(is_ranked, {bm25_sql()}, 1) AS score")
-    matches = single.selectExpr(*scored).union(compound.selectExpr(*scored))
-    if depth > 1:
-        matches = matches.repartition(*_HIT_KEY)
-    for level in range(depth - 1, 0, -1):
-        outer_path = F.slice("path", 1, level).alias("path")
-        matches = _matching_groups(matches, level, outer_path, F.get("path", level)["group_no"].alias("group_no"))
-    return _matching_groups(matches, 0)
+def _with_keys(spans: DataFrame) -> DataFrame:
+    return spans.withColumn("key", F.expr(f"explode({_SPAN_KEYS})"))
 
 
-def _postings_in_spans(postings: DataFrame, spans: DataFrame) -> DataFrame:
-    """Each span with its postings. A posting is offered under its term and its initial, and a span asks for one."""
-    offered = postings.withColumn("key", F.expr(f"explode(array(term, '#' || {_TERM_INITIAL}))"))
-    keys = f"if(high IS NULL, array(low), transform({_SPAN_INITIALS}, initial -> '#' || initial))"
-    paired = offered.join(spans.withColumn("key", F.expr(f"explode({keys})")), [*FIELD_KEY, "key"])
-    return paired.where("high IS NULL OR (term >= low AND term < high)")
+def _hits(postings: DataFrame, spans: DataFrame, depth: int) -> DataFrame:
+    paired = join_many_to_many(postings, _with_keys(spans), _LOOKUP_KEY, spread_by="id")
+    compound = _count_patterns(paired.where("NOT is_one_term AND (high IS NULL OR (term >= low AND term < high))"))
+    scored = (*_HIT_KEY, "path", f"weight * if(is_ranked, {bm25_sql()}, 1) AS score")
+    matches = paired.where("is_one_term").selectExpr(*scored).union(compound.selectExpr(*scored))
+
+    is_outer, step = F.size("path") <= 1, F.get("path", 0)
+    inner = [F.collect_list(F.when(~is_outer, F.struct("path", "score"))).alias("inner")] if depth > 1 else []
+    totals = matches.groupBy(*_HIT_KEY).agg(
+        F.sum(F.when(is_outer, F.col("score"))).alias("score"),
+        F.zeroifnull(F.bit_or(F.when(is_outer, step["bit"]))).alias("bits"),
+        F.zeroifnull(F.max(step["required"])).alias("required"),
+        *inner,
+    )
+    if inner:
+        settled = with_evaluated(totals, groups=_settle_inner_groups(F.col("inner")))
+        totals = settled.where("score IS NOT NULL OR size(groups) > 0").withColumns(
+            {
+                "score": F.zeroifnull("score") + _total_score(F.col("groups")),
+                "bits": F.col("bits").bitwiseOR(_bits(F.col("groups"), 0)),
+            }
+        )
+    return totals.where("bits = required").select(*_HIT_KEY, "score")
 
 
 def _count_patterns(found: DataFrame) -> DataFrame:
@@ -97,13 +106,29 @@ def _count_phrase(places: Column) -> Column:
     )
 
 
-def _matching_groups(matches: DataFrame, level: int, *group_key: Column) -> DataFrame:
-    """Sum the matches at one level of their paths into their groups, and keep the groups that match.
+def _settle_inner_groups(matches: Column) -> Column:
+    """From one document's matches in inner groups to one for each outermost such group that matches."""
 
-    Matches whose path is shorter have no bits to compare, and pass through.
-    """
-    step = F.get("path", level)
-    groups = matches.groupBy(*_HIT_KEY, *group_key).agg(
-        F.sum("score").alias("score"), F.bit_or(step["bit"]).eqNullSafe(F.max(step["required"])).alias("is_match")
-    )
-    return groups.where("is_match").drop("is_match")
+    def settle_level(unsettled: Column, level: Column) -> Column:
+        def members(group_no: Column) -> Column:
+            return F.filter(unsettled, lambda match: F.get(match["path"], level)["group_no"] == group_no)
+
+        def as_match(group: Column) -> Column:
+            return F.struct(F.slice(group[0]["path"], 1, level).alias("path"), _total_score(group).alias("score"))
+
+        numbers = F.transform(unsettled, lambda match: F.get(match["path"], level)["group_no"])
+        groups = F.transform(F.array_distinct(F.array_compact(numbers)), members)
+        matching = F.filter(groups, lambda group: _bits(group, level) == group[0]["path"][level]["required"])
+        further_out = F.filter(unsettled, lambda match: F.size(match["path"]) <= level)
+        return F.concat(further_out, F.transform(matching, as_match))
+
+    deepest = F.array_max(F.transform(matches, lambda match: F.size(match["path"]) - 1))
+    return F.aggregate(F.sequence(F.coalesce(deepest, F.lit(1)), F.lit(1)), matches, settle_level)
+
+
+def _bits(matches: Column, level: Column | int) -> Column:
+    return F.aggregate(matches, F.expr("0L"), lambda bits, match: bits.bitwiseOR(match["path"][level]["bit"]))
+
+
+def _total_score(matches: Column) -> Column:
+    return F.aggregate(matches, F.lit(0.0), lambda total, match: total + match["score"])

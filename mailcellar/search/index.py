@@ -1,8 +1,9 @@
 """The inverted index as three tables in a store.
 
 Only additive counts are written, so an index that grew batch by batch scores like one built in one go. Postings
-stay with their documents and are sorted by term within each file: writing needs no shuffle by term, which common
-words would skew, and Parquet's statistics still let a search skip nearly everything.
+stay with their documents, so a file covers a range of accounts or a part of a large one, and is sorted by account,
+field and term. Writing needs no shuffle by term, which common words would skew, and Parquet's statistics let a
+search skip other accounts' files and other terms' pages.
 
 Besides its terms, each document has one posting in the field ``EVERY``, by which it is counted and matched by ``*``.
 """
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailcellar.functions.scoring import idf_sql
-from mailcellar.operators.scans import absent_from
+from mailcellar.operators.scans import absent_from, with_maybe_wanted
 from mailcellar.operators.skew import lookup
 from mailcellar.operators.totals import stack, sums
 from mailcellar.parallel import run_together
@@ -33,7 +34,7 @@ def _sum_field_stats(counts: DataFrame) -> DataFrame:
     return counts.groupBy(*FIELD_KEY).agg(*sums("n_docs", "n_tokens"))
 
 
-POSTINGS = Table("postings", POSTINGS_SCHEMA, order=["term"])
+POSTINGS = Table("postings", POSTINGS_SCHEMA, order=[*TERM_KEY, "id"])
 STORED_DOCUMENTS = Table(
     "stored_documents",
     """account_id bigint, id string, blob_id string, subject string, from_name array<string>,
@@ -74,12 +75,13 @@ def not_indexed(store: Store, emails: DataFrame) -> DataFrame:
 
 def add_documents(store: Store, emails: DataFrame, blobs: DataFrame) -> DataFrame:
     """Write a batch for those of the emails that have a blob, without committing. Returns its stored documents."""
-    written = store.append(POSTINGS, postings_of(emails, blobs))
+    in_ranges = STORED_DOCUMENTS.in_ranges(documents(emails, blobs))
+    written = store.append(POSTINGS, postings(in_ranges, sorted({*FIELDS, EVERY})))
     indexed = emails.join(written.where(f"field = '{EVERY}' AND term = '{EVERY}'"), EMAIL_KEY, "left_semi")
     stored_fields = with_record_fields(indexed).withColumn("batch_no", F.lit(store.next_version))
     stored, _ = run_together(
         store.spark,
-        lambda: store.append(STORED_DOCUMENTS, stored_fields),
+        lambda: store.append(STORED_DOCUMENTS, STORED_DOCUMENTS.in_ranges(stored_fields)),
         lambda: store.append(FIELD_STATS, count_fields(written)),
     )
     return stored
@@ -93,13 +95,13 @@ def postings_of(emails: DataFrame, blobs: DataFrame, fields: Sequence[str] = FIE
 def partial_index(emails: DataFrame, blobs: DataFrame, fields: Sequence[str], terms: DataFrame) -> Index:
     """A temporary index without positions that knows only some terms, given by ``account_id`` and ``term``.
 
-    All other terms of an account's field are lumped into one posting, which keeps the field statistics exact.
+    Nearly all other terms of an account's field are lumped into one posting before the shuffle, which keeps the
+    field statistics exact.
     """
-    wanted = terms.select("account_id", "term").distinct().withColumn("wanted", F.lit(True))
     kept = terms_by_field(documents(emails, blobs), [*fields, EVERY]).withColumn("terms", F.array_compact("terms"))
     tokens = kept.withColumn("field_len", F.size("terms")).withColumn("term", F.explode_outer("terms"))
-    marked = lookup(tokens.where("term IS NOT NULL"), wanted, ["account_id", "term"], "left")
-    particulars = [F.when(F.col("wanted"), F.col(name)).alias(name) for name in ("term", "id", "field_len")]
+    marked = with_maybe_wanted(tokens.where("term IS NOT NULL").drop("terms"), terms, ["account_id", "term"])
+    particulars = [F.when(F.col("maybe_wanted"), F.col(name)).alias(name) for name in ("term", "id", "field_len")]
     written = materialize(marked.groupBy(*FIELD_KEY, *particulars).agg(F.count("*").alias("tf")))
     return Index(written, with_record_fields(having_blob(emails, blobs), ["subject"]), count_fields(written, fields))
 

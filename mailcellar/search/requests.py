@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from mailcellar.functions.per_row import per_row
 from mailcellar.functions.scoring import best_first
-from mailcellar.operators.ranking import top_per_group
+from mailcellar.operators.ranking import highest_early_limit, top_per_group
 from mailcellar.operators.skew import lookup
+from mailcellar.operators.totals import stack
 from mailcellar.search.batch import batch_hits
 from mailcellar.search.corpus import Index
 from mailcellar.search.query import FIELDS, QueryError
@@ -55,9 +56,12 @@ def answer_requests(index: Index, checked: DataFrame) -> DataFrame:
         F.coalesce("result_limit", F.lit(DEFAULT_LIMIT)).alias("result_limit"),
         F.coalesce("result_fields", F.lit(list(DEFAULT_RESULT_FIELDS))).alias("result_fields"),
     )
-    searches = distinct_searches(requests)
-    highest_limit = requests.agg(F.max("result_limit")).first()[0] or 1
-    best = top_per_group(batch_hits(index, prepare(searches)), ["search_id"], [best_first(), "id"], highest_limit)
+    searches = distinct_searches(requests, F.max("result_limit").alias("longest"))
+
+    # All hits of a search with a very high limit must be written and ranked, so such searches run apart.
+    is_long = F.col("longest") > highest_early_limit(requests.sparkSession)
+    limits = requests.selectExpr("result_limit AS longest").groupBy(is_long).max("longest").collect() or [(False, 1)]
+    best = stack(*(_best_hits(index, searches.where(is_long == kind), limit) for kind, limit in limits))
 
     # Requests for the same search can have very different limits. Ranks are put in tiers of 1, 2-3, 4-7 and so on,
     # and a request joins only the tiers up to its limit, so it meets at most twice the hits that it asked for.
@@ -69,6 +73,11 @@ def answer_requests(index: Index, checked: DataFrame) -> DataFrame:
     return kept.select("request_id", "rank", "account_id", *shown, "score")
 
 
+def _best_hits(index: Index, searches: DataFrame, limit: int) -> DataFrame:
+    found = batch_hits(index, prepare(searches.select("search_id", *SEARCH_KEY)))
+    return top_per_group(found, ["search_id"], [best_first(), "id"], limit)
+
+
 def _syntax_fault(query_text: str) -> str | None:
     try:
         parse(query_text)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from mailcellar.functions.scoring import best_first, bm25_sql, idf_sql
 from mailcellar.operators.ranking import top_per_group
+from mailcellar.operators.scans import with_evaluated
 from mailcellar.operators.skew import lookup
 from mailcellar.operators.totals import sums
 from mailcellar.search.corpus import Corpus
@@ -19,6 +20,8 @@ RESULT_FIELDS = ("id", "blob_id", "subject")
 DEFAULT_RESULT_FIELDS = ("id", "subject")
 DEFAULT_LIMIT = 100
 
+_LEVELS_PER_PART = 4
+
 
 def search(
     corpus: Corpus,
@@ -52,11 +55,14 @@ def hits_of_each(corpus: Corpus, queries: Sequence[Query | str], across_accounts
     outcomes = [scorer.outcome(parse(query) if isinstance(query, str) else query) for query in queries]
     documents, tallies = corpus.evidence(scorer.patterns or {patterns_of(Everything())[0]: 0})
     totals = sums(*(name for name in tallies.columns if name != "account_id"))
-    matching = documents.where(_joined("OR", (outcome.matched for outcome in outcomes)))
+    any_pattern = (f"tf_{number} > 0" for number in scorer.patterns.values())
+    matching = documents.where(_joined("OR", any_pattern if scorer.parts else (own.matched for own in outcomes)))
     if across_accounts:
         matching = matching.withColumn("overall", tallies.agg(F.struct(*totals)).scalar()).select("*", "overall.*")
     elif any(pattern.is_ranked for pattern in scorer.patterns):
         matching = lookup(matching, tallies.groupBy("account_id").agg(*totals), ["account_id"], "left")
+    for part in scorer.parts:
+        matching = with_evaluated(matching, **{name: F.expr(sql) for name, sql in part.items()})
     verdicts = ", ".join(outcome.as_struct(query_no) for query_no, outcome in enumerate(outcomes, start=1))
     own_columns = [name for name in documents.columns if not name.startswith(("tf_", "len_"))]
     return matching.selectExpr(*own_columns, f"inline(array_compact(array({verdicts})))")
@@ -76,26 +82,37 @@ class _Outcome(NamedTuple):
 
 
 class _Scorer:
-    """Turns queries into SQL over a corpus's evidence. Patterns appear by number, so no searched text is in it."""
+    """Turns queries into SQL over a corpus's evidence. Patterns appear by number, so no searched text is in it.
+
+    Deeply nested groups become ``parts``, columns to be computed first, so that no expression grows with the depth.
+    """
 
     def __init__(self) -> None:
         self.patterns: dict[Pattern, int] = {}
+        self.parts: list[dict[str, str]] = []
 
-    def outcome(self, query: Query) -> _Outcome:
+    def outcome(self, query: Query, level: int = 1) -> _Outcome:
         if isinstance(query, Boost):
-            inner = self.outcome(query.query)
+            inner = self.outcome(query.query, level)
             return inner._replace(score=f"if({inner.matched}, {inner.score} * double('{float(query.weight)}'), 0)")
         if isinstance(query, Group):
-            return self._group(query)
+            whole = self._group(query, level + 1)
+            return whole if level % _LEVELS_PER_PART else self._as_part(whole)
         patterns = patterns_of(query)
         n_matches = _joined("+", (self._column("tf", pattern) for pattern in patterns))
         score = _joined("+", (self._score(pattern) for pattern in patterns))
         return _Outcome(f"{n_matches} > 0", f"int({n_matches} > 0)", n_matches, score)
 
-    def _group(self, group: Group) -> _Outcome:
-        must, should = [self.outcome(query) for query in group.must], [self.outcome(query) for query in group.should]
+    def _as_part(self, outcome: _Outcome) -> _Outcome:
+        columns = _Outcome(*(f"{name}_{len(self.parts)}" for name in _Outcome._fields))
+        self.parts.append(dict(zip(columns, outcome)))
+        return columns
+
+    def _group(self, group: Group, inner_level: int) -> _Outcome:
+        kinds = (group.must, group.should, group.must_not)
+        must, should, must_not = ([self.outcome(query, inner_level) for query in queries] for queries in kinds)
         needed = [clause.matched for clause in must] or [_joined("OR", (clause.matched for clause in should))]
-        matched = _joined("AND", [*needed, *(f"NOT {self.outcome(query).matched}" for query in group.must_not)])
+        matched = _joined("AND", [*needed, *(f"NOT {clause.matched}" for clause in must_not)])
         _, *summands = zip(*must, *should)
         return _Outcome(matched, *(f"if({matched}, {_joined('+', parts)}, 0)" for parts in summands))
 

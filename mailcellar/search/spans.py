@@ -29,46 +29,47 @@ _EXCLUSION_BIT = 1 << _MAX_REQUIRED_BITS
 
 
 class Searches(NamedTuple):
-    """Searches that have been read: their spans, the length of their longest path and the fields they look at."""
+    """Searches that have been read: their spans, their longest path, their fields and whether any has a range."""
 
     spans: DataFrame
     depth: int
     fields: list[str]
+    has_ranges: bool
 
 
 def prepare(searches: DataFrame) -> Searches:
     """Read searches given as ``search_id``, ``account_id`` and a valid ``query_text``. Spans keep other columns."""
     each_span = F.inline(per_row(_read_spans, _SPANS, "query_text"))
     spans = materialize(shared_out(searches, "search_id").select("*", each_span).drop("query_text"))
-    depth, fields = spans.agg(F.max(F.size("path")), F.collect_set("field")).first()
-    return Searches(spans, depth or 0, sorted(fields))
+    depth, fields, n_ranges = spans.agg(F.max(F.size("path")), F.collect_set("field"), F.count("high")).first()
+    return Searches(spans, depth or 0, sorted(fields), n_ranges > 0)
 
 
 def _read_spans(query_text: str) -> list[tuple]:
-    return list(_flatten(parse(query_text), path=[], weight=1.0, numbers=count()))
-
-
-def _flatten(query: Query, path: list[tuple[int, int, int]], weight: float, numbers: Iterator[int]) -> Iterator[tuple]:
-    match query:
-        case Boost():
-            yield from _flatten(query.query, path, weight * query.weight, numbers)
-        case Group(must=(), must_not=()) if path or len(query.should) == 1:
-            # Mere alternatives need no step of their own: any of them may set the bit of the clause that they form.
-            for clause in query.should:
-                yield from _flatten(clause, path, weight, numbers)
-        case Group():
-            group_no, must = next(numbers), _bundled(query.must)
-            required = (1 << len(must)) - 1
-            for bit, clause in (
-                *((1 << index, clause) for index, clause in enumerate(must)),
-                *((0, clause) for clause in query.should),
-                *((_EXCLUSION_BIT, clause) for clause in query.must_not),
-            ):
-                yield from _flatten(clause, [*path, (group_no, bit, required)], weight, numbers)
-        case _:
-            for pattern, pattern_no in zip(patterns_of(query), numbers):
-                shape = (pattern.field, pattern.slop, pattern.is_ranked, pattern.is_one_term, len(pattern.offsets))
-                yield from ((path, pattern_no, weight, *shape, *span) for span in pattern.spans)
+    spans, numbers, pending = [], count(), [(parse(query_text), [], 1.0)]
+    while pending:
+        query, path, weight = pending.pop()
+        match query:
+            case Boost():
+                pending.append((query.query, path, weight * query.weight))
+            case Group(must=(), must_not=()) if path or len(query.should) == 1:
+                # Mere alternatives need no step of their own: any of them may set the bit of the clause that they form.
+                pending += [(clause, path, weight) for clause in query.should]
+            case Group():
+                pending += [(clause, [*path, step], weight) for clause, step in _steps(query, next(numbers))]
+            case _:
+                for pattern, pattern_no in zip(patterns_of(query), numbers):
+                    shape = (pattern.field, pattern.slop, pattern.is_ranked, pattern.is_one_term, len(pattern.offsets))
+                    spans += [(path, pattern_no, weight, *shape, *span) for span in pattern.spans]
+    return spans
+
+
+def _steps(group: Group, group_no: int) -> Iterator[tuple[Query, tuple[int, int, int]]]:
+    must = _bundled(group.must)
+    required = (1 << len(must)) - 1
+    yield from ((clause, (group_no, 1 << index, required)) for index, clause in enumerate(must))
+    yield from ((clause, (group_no, 0, required)) for clause in group.should)
+    yield from ((clause, (group_no, _EXCLUSION_BIT, required)) for clause in group.must_not)
 
 
 def _bundled(must: tuple[Query, ...]) -> tuple[Query, ...]:

@@ -5,30 +5,38 @@
     "a phrase"  "near by"~2  "a pre"*     exact, loose and begun phrases
     subject:[a TO c}  subject: IN [a b]   ranges, where * is an open end, and sets
     (a OR b) AND NOT c  *                 AND binds tighter than OR, which is also what a space means
+    a OR NOT b                            next to OR, an exclusion stands for all other mail, which scores 0
+
+A group of only exclusions is itself one, so ``a AND (NOT b)`` is ``a AND NOT b``. Groups nest to any depth.
 """
 
 import re
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from mailcellar.search.query import Boost, Everything, Group, Query, QueryError, TermRange, TermSet, Text
 
-MAX_NESTING = 12
-
 # These three read the same in Python's and Spark's regular expressions.
 FIELD = r"[A-Za-z_]+"
 WEIGHT = r"[0-9]+(?:\.[0-9]+)?"
 WORD = r'(?![+-]|(?:AND|OR|NOT|IN)(?![^ "():^\[\]{}~*]))[^ "():^\[\]{}~*]+'
 
 _SIGN_AND_FIELD = rf"(?P<sign>[+-]|NOT +|)(?:(?P<field>{FIELD}):)?"
-_PHRASE = r'"(?P<text>[^"]*)"(?:(?P<prefix>\*)|~(?P<slop>[0-9]{1,2}))?'
+_PHRASE = r'"(?P<text>[^"]*)"(?:(?P<prefix>\*)|~(?P<slop>[0-9]+))?'
 _SET = r" *IN *\[(?P<members>[^\]]*)\]"
 _RANGE = rf"(?P<left>[\[{{]) *(?:\*|(?P<low>{WORD})) +TO +(?:\*|(?P<high>{WORD})) *(?P<right>[\]}}])"
 _EVERYTHING = r"(?<!:)\*"
 
+# Positions are 32-bit numbers, so a larger budget of moves finds nothing more.
+_ENDLESS_SLOP = 2**31 - 1
+
 
 def parse(text: str) -> Query:
     """The query that a text stands for. Raises ``QueryError`` if there is none."""
-    return _Reader(text).alternatives(field=None, depth=0)
+    sign, query = _Reader(text).read()
+    if sign == "-":
+        raise QueryError("only_exclusions", "a search needs at least one clause that is not an exclusion")
+    return query
 
 
 class _Clause(NamedTuple):
@@ -36,40 +44,63 @@ class _Clause(NamedTuple):
     query: Query
 
 
+@dataclass
+class _Conjunction:
+    clauses: list[_Clause]
+    is_next_to_or: bool = False
+
+    def closed(self) -> _Clause:
+        required = [_Clause(sign or "+", query) for sign, query in self.clauses]
+        sign, query = self.clauses[0] if len(self.clauses) == 1 else _group(required)
+        return _Clause("", _all_but(query)) if sign == "-" and self.is_next_to_or else _Clause(sign, query)
+
+
+class _OpenGroup(NamedTuple):
+    """``field`` is the one that this or an enclosing group has named, if any."""
+
+    sign: str
+    field: str | None
+    alternatives: list[_Conjunction]
+
+    def closed(self) -> _Clause:
+        sign, query = _group([conjunction.closed() for conjunction in self.alternatives])
+        return _Clause(sign or self.sign, _all_but(query) if sign == self.sign == "-" else query)
+
+
 class _Reader:
-    """Reads a text from left to right. ``field`` is the one that an enclosing group has named, if any."""
+    """Reads a text from left to right, with a stack of the groups that are still open."""
 
     def __init__(self, text: str) -> None:
         self._text, self._at = text, 0
-
-    def alternatives(self, field: str | None, depth: int) -> Group:
-        self._take(" *")
-        clauses = [self._conjunction(field, depth)]
-        while not self._take(r" *\)" if depth else r" *\Z"):
-            self._expect(" +(?:OR +)?")
-            clauses.append(self._conjunction(field, depth))
-        return _group(clauses)
-
-    def _conjunction(self, field: str | None, depth: int) -> _Clause:
-        clauses = [self._clause(field, depth)]
-        while self._take(" +AND +"):
-            clauses.append(self._clause(field, depth))
-        if len(clauses) == 1:
-            return clauses[0]
-        return _Clause("", _group([_Clause(sign or "+", query) for sign, query in clauses]))
-
-    def _clause(self, field: str | None, depth: int) -> _Clause:
-        start = self._expect(_SIGN_AND_FIELD)
-        query = self._operand(start["field"] or field, depth)
+        self._groups = [_OpenGroup("", None, [_Conjunction([])])]
+
+    def read(self) -> _Clause:
+        while True:
+            start = self._expect(f" *{_SIGN_AND_FIELD}")
+            sign = "-" if start["sign"].startswith("NOT") else start["sign"]
+            field = start["field"] or self._groups[-1].field
+            if self._take(r"\("):
+                self._groups.append(_OpenGroup(sign, field, [_Conjunction([])]))
+                continue
+            self._add(sign, self._leaf(field))
+            while len(self._groups) > 1 and self._take(r" *\)"):
+                self._add(*self._groups.pop().closed())
+            if len(self._groups) == 1 and self._take(r" *\Z"):
+                return self._groups[0].closed()
+            if not self._take(" +AND +"):
+                is_or, alternatives = bool(self._expect(" +(OR +)?")[1]), self._groups[-1].alternatives
+                alternatives[-1].is_next_to_or |= is_or
+                alternatives.append(_Conjunction([], is_or))
+
+    def _add(self, sign: str, query: Query) -> None:
         if weight := self._take(rf"\^({WEIGHT})"):
             query = Boost(query, float(weight[1]))
-        return _Clause("-" if start["sign"].startswith("NOT") else start["sign"], query)
+        self._groups[-1].alternatives[-1].clauses.append(_Clause(sign, query))
 
-    def _operand(self, field: str | None, depth: int) -> Query:
-        if depth < MAX_NESTING and self._take(r"\("):
-            return self.alternatives(field, depth + 1)
+    def _leaf(self, field: str | None) -> Query:
         if phrase := self._take(_PHRASE):
-            return Text(phrase["text"], field, slop=int(phrase["slop"] or 0), prefix=bool(phrase["prefix"]))
+            slop = int(min(float(phrase["slop"] or 0), _ENDLESS_SLOP))
+            return Text(phrase["text"], field, slop, prefix=bool(phrase["prefix"]))
         if listed := self._take(_SET):
             return TermSet(field, tuple(member.strip('"') for member in listed["members"].split()))
         if bounds := self._take(_RANGE):
@@ -89,9 +120,10 @@ class _Reader:
         raise QueryError("unsupported", f"cannot read the search from position {self._at}: {self._text!r}")
 
 
-def _group(clauses: list[_Clause]) -> Group:
-    return Group(
-        must=tuple(query for sign, query in clauses if sign == "+"),
-        should=tuple(query for sign, query in clauses if sign == ""),
-        must_not=tuple(query for sign, query in clauses if sign == "-"),
-    )
+def _group(clauses: list[_Clause]) -> _Clause:
+    must, should, must_not = (tuple(query for sign, query in clauses if sign == own) for own in ("+", "", "-"))
+    return _Clause("", Group(must, should, must_not)) if must or should else _Clause("-", Group(should=must_not))
+
+
+def _all_but(query: Query) -> Group:
+    return Group(must=(Boost(Everything(), 0.0),), must_not=(query,))

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass, replace
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +10,13 @@ from pyspark.sql import functions as F
 from mailcellar import schemas
 
 
+class Origin(NamedTuple):
+    """A landing folder, and all the email records that had landed there by some time."""
+
+    folder: str
+    emails: DataFrame
+
+
 @dataclass(frozen=True)
 class MailSource:
     """What a backup copies. Without ``accounts`` no account has search enabled."""
@@ -17,15 +25,23 @@ class MailSource:
     emails: DataFrame
     blobs: DataFrame
     accounts: DataFrame | None = None
+    origin: Origin | None = None
+
+    @property
+    def whole_folder(self) -> str | None:
+        """The landing folder, unless the emails have since been filtered or exchanged."""
+        return self.origin.folder if self.origin and self.origin.emails is self.emails else None
 
     def as_of(self, time: datetime) -> "MailSource":
         """The source as a run at that time would have seen it."""
         visible = F.col("landed_at") < time
+        emails = self.emails.where(visible)
         return replace(
             self,
             mailboxes=self.mailboxes.where(visible),
-            emails=self.emails.where(visible),
+            emails=emails,
             blobs=self.blobs.where(visible),
+            origin=Origin(self.whole_folder, emails) if self.whole_folder else None,
         )
 
 
@@ -60,17 +76,22 @@ class Landing:
     def search_requests(self) -> DataFrame:
         return self._read("search_requests", schemas.SEARCH_REQUESTS)
 
+    @property
+    def nested_requests(self) -> DataFrame:
+        return self._read("nested_requests", schemas.SEARCH_REQUESTS)
+
     @property
     def fetch_requests(self) -> DataFrame:
         return self._read("fetch_requests", schemas.FETCH_REQUESTS)
 
     @property
     def mail(self) -> MailSource:
-        return MailSource(self.mailboxes, self.emails, self.blobs, self.accounts)
+        return replace(self.mail_without_search, accounts=self.accounts)
 
     @property
     def mail_without_search(self) -> MailSource:
-        return MailSource(self.mailboxes, self.emails, self.blobs)
+        emails = self.emails
+        return MailSource(self.mailboxes, emails, self.blobs, origin=Origin(self.folder, emails))
 
     def _read(self, table: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{table}.parquet")

@@ -199,5 +199,6 @@ def write(folder):
         mailboxes=MAILBOXES,
         stored_objects=STORED_OBJECTS,
         search_requests=SEARCH_REQUESTS,
+        nested_requests=SEARCH_REQUESTS,
         fetch_requests=FETCH_REQUESTS,
     )

@@ -19,6 +19,7 @@ _COLUMNS = {
     "mailboxes": f"record_no account_id id name parent_id role {' '.join(_COUNTS)} my_rights is_subscribed landed_at",
     "stored_objects": "object_path account_id content modified_at",
     "search_requests": "request_id account_id query_text result_fields result_limit asked_at",
+    "nested_requests": "request_id account_id query_text result_fields result_limit asked_at",
     "fetch_requests": "fetch_id account_id kind object_id request_id asked_at",
 }
 _TYPES = {
@@ -42,7 +43,7 @@ MAY = at("2024-05-10 12:00:00")
 
 
 def write_landing(folder, **tables):
-    """Write all seven tables, empty unless given. Rows without a number get one in order, and land in reverse."""
+    """Write all the tables, empty unless given. Rows without a number get one in order, and land in reverse."""
     folder.mkdir(parents=True, exist_ok=True)
     for table, columns in _COLUMNS.items():
         schema = pa.schema({name: _TYPES.get(name, pa.string()) for name in columns.split()})

@@ -53,9 +53,9 @@ def test_syntax(written, expected):
     ("reason", "texts"),
     [
         ("unsupported", ["", "(a", "a)", "()", '"a', "a AND", "OR a", "a^", "subject:", "subject:*", "a~2"]),
-        ("unsupported", ["(" * 5000 + "a" + ")" * 5000]),
+        ("unsupported", ["(" * 5000 + "a" + ")" * 4999]),
         ("unknown_field", ["sender:a", "Subject:a", "[a TO b]", "IN [a]", "size:[1 TO 2]", "nope: IN [a]"]),
-        ("only_exclusions", ["-a", "-a NOT b", "a AND (-b)"]),
+        ("only_exclusions", ["-a", "-a NOT b", "(-a) AND (NOT b)", "NOT (a OR b)"]),
     ],
 )
 def test_refused_searches(reason, texts):
@@ -165,6 +165,33 @@ def test_a_batch_may_require_more_clauses_than_a_number_has_bits(spark, random_m
     assert_rows(batch_hits(random_index, prepared), expected)
 
 
+def test_negations_deep_groups_and_wide_budgets_worked_out_by_hand(spark, tmp_path):
+    bodies = {"A": "a", "B": "b", "AB": "a b", "C": "c", "FAR": "a " + "x " * 100 + "c"}
+    deep = "a"
+    for level in range(50):
+        deep = f"(c OR {deep})" if level % 2 else f"(NOT b AND {deep})"
+    expected = {
+        "a OR NOT b": "A AB C FAR",
+        "a AND (NOT b)": "A FAR",
+        "a NOT b": "A FAR",
+        "a (-b -c)": "A",
+        "* AND (NOT a OR NOT b)": "A B C FAR",
+        "a AND NOT (NOT b)": "AB",
+        '"a c"~99': "",
+        '"a c"~100': "FAR",
+        '"c a"~99999999999999': "FAR",
+        deep: "A C FAR",
+    }
+    mail = {"emails": [email(key) for key in bodies], "blobs": [blob(f"B{key}", body) for key, body in bodies.items()]}
+    index = index_mail(*archived_mail(spark, write_landing(tmp_path / "landing", **mail)), str(tmp_path / "index"))
+    found = [(number, key) for number, keys in enumerate(expected.values(), start=1) for key in keys.split()]
+    assert_rows(hits_of_each(index, list(expected)).select("query_no", "id"), found)
+
+    searches = [(number, 1, written) for number, written in enumerate(["(" * 5000 + "b" + ")" * 5000, *expected])]
+    prepared = prepare(spark.createDataFrame(searches, "search_id bigint, account_id bigint, query_text string"))
+    assert_rows(batch_hits(index, prepared).select("search_id", "id"), [(0, "AB"), (0, "B"), *found])
+
+
 def test_scores_worked_out_by_hand(spark, tmp_path):
     texts = {"A": ("red fox", "fox runs fast"), "B": ("blue", "fox fox jumps high"), "C": (None, "no match")}
     folder = write_landing(
