@@ -4,14 +4,14 @@ import inspect
 import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailcellar.jobs import archive as tables
 from mailcellar.jobs import export
-from mailcellar.jobs.backup import backfill, run_backup
+from mailcellar.jobs.backup import backfill, run_backup, run_backup_in_slices
 from mailcellar.jobs.compaction import ALL_TABLES, compact
 from mailcellar.jobs.integrity import check_integrity
 from mailcellar.jobs.mbox import restore_as_mbox
@@ -31,13 +31,11 @@ from mailcellar.session import create_session
 from mailcellar.sources.files import read_files
 from mailcellar.sources.landing import Landing
 from mailcellar.sources.objects import Inventory
-from mailcellar.sources.scratch import materialize, save, work_folder
+from mailcellar.sources.scratch import beside, materialize, save
 from mailcellar.sources.store import Store
 from mailcellar.streaming.archiving import start_backup
 from mailcellar.streaming.feeds import read_feed
 
-_SHOWN_ROWS = 200
-
 _READERS = {"status", "search", "answer", "list", "open", "restore", "export", "check"}
 _FOR_OBJECTS_TOO = {"backup", "backfill", "status", "open"}
 
@@ -55,6 +53,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command in the active session, or in a new one, and show or write its result."""
     parser = _parser()
     options = parser.parse_args(arguments)
+    if options.slice_emails is not None if options.of_objects else options.index:
+        parser.error("--index is only for object archives, and --slice-emails only for others")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
     try:
@@ -63,8 +63,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
         parser.exit(1, f"{parser.prog}: {error}\n")
     if options.report:
         report.write.parquet(options.report)
+    elif options.manifest:
+        _print(report.groupBy("status").count().orderBy("status"))
+        print(f"The manifest is in {options.manifest}")
     else:
-        report.show(_SHOWN_ROWS, truncate=False)
+        _print(report)
     if options.fails_on and not report.where(options.fails_on).isEmpty():
         parser.exit(1, f"{parser.prog}: the result has rows with {options.fails_on}\n")
 
@@ -75,7 +78,11 @@ def _backup(spark: SparkSession, options: Namespace) -> DataFrame:
         return _object_backup(spark, options, None if options.restart_stalled else options.overlap)
     if options.restart_stalled:
         restart_stalled_accounts(Store.existing(spark, options.archive))
-    return _last_run(run_backup(Landing(spark, options.source).mail, options.archive, options.overlap))
+    source = Landing(spark, options.source).mail
+    if options.slice_emails is None:
+        return _last_run(run_backup(source, options.archive, options.overlap))
+    archive = run_backup_in_slices(source, options.archive, options.slice_emails, options.overlap)
+    return tables.account_totals(archive).orderBy("account_id")
 
 
 def _follow(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -131,20 +138,21 @@ def _open(spark: SparkSession, options: Namespace) -> DataFrame:
     else:
         stored = _snapshot(spark, options).read(tables.BLOBS)
         blobs = stored.where((stored.account_id == options.account) & stored.blob_id.isin(options.blob_ids))
-    return export.open_blobs(wanted, blobs, options.output, work_folder(spark, "manifest"))
+    return export.open_blobs(wanted, blobs, options.output, _manifest(spark, options, options.output))
 
 
 def _restore(spark: SparkSession, options: Namespace) -> DataFrame:
     """Write all mail as .eml or mbox files, in one folder per mailbox."""
     emails, blobs, mailboxes = _mail_tables(spark, options)
     if options.mbox:
-        return restore_as_mbox(emails, blobs, options.output, work_folder(spark, "manifest"))
-    return export.restore_folders(emails, blobs, mailboxes, options.output, work_folder(spark, "manifest"))
+        return restore_as_mbox(emails, blobs, options.output, _manifest(spark, options, options.output))
+    return export.restore_folders(emails, blobs, mailboxes, options.output, _manifest(spark, options, options.output))
 
 
 def _export(spark: SparkSession, options: Namespace) -> DataFrame:
     """Write an archive as an object archive."""
-    return export.export_object_archive(*_mail_tables(spark, options), options.objects, work_folder(spark, "manifest"))
+    manifest = _manifest(spark, options, options.objects)
+    return export.export_object_archive(*_mail_tables(spark, options), options.objects, manifest)
 
 
 def _import(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -161,7 +169,7 @@ def _verify(spark: SparkSession, options: Namespace) -> DataFrame:
 def _repair(spark: SparkSession, options: Namespace) -> DataFrame:
     """Write the files that mend an object archive when they are copied over it."""
     inventory, source = Inventory.of(read_files(spark, options.objects)), Landing(spark, options.source)
-    return write_patch(inventory, source.mail_without_search, options.output, work_folder(spark, "manifest"))
+    return write_patch(inventory, source.mail_without_search, options.output, _manifest(spark, options, options.output))
 
 
 def _recover(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -204,8 +212,23 @@ def _run(spark: SparkSession, options: Namespace) -> DataFrame:
 
 
 def _object_backup(spark: SparkSession, options: Namespace, overlap: timedelta | None) -> DataFrame:
-    source = Landing(spark, options.source).mail_without_search
-    return run_object_backup(source, options.archive, work_folder(spark, "manifest"), overlap)
+    landing, manifest = Landing(spark, options.source), _manifest(spark, options, options.archive)
+    source = landing.mail if options.index else landing.mail_without_search
+    return run_object_backup(source, options.archive, manifest, overlap, options.index)
+
+
+def _manifest(spark: SparkSession, options: Namespace, folder: str) -> str:
+    """A new folder for the manifest of the files written to a folder. It is kept beside them."""
+    options.manifest = f"{beside(spark, folder, 'manifests')}/{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
+    return options.manifest
+
+
+def _print(report: DataFrame) -> None:
+    """Print all rows with tabs between their values, fetching one partition at a time."""
+    print(*report.columns, sep="\t")
+    as_text = report.select(*(F.translate(F.col(name).cast("string"), "\t\r\n", "   ") for name in report.columns))
+    for row in as_text.toLocalIterator():
+        print(*(value or "" for value in row), sep="\t")
 
 
 def _last_run(archive: Store) -> DataFrame:
@@ -233,7 +256,7 @@ def _parser() -> ArgumentParser:
 
     def command(name: str, run: Callable[[SparkSession, Namespace], DataFrame], *folders: str) -> ArgumentParser:
         own = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        own.set_defaults(run=run, fails_on=None)
+        own.set_defaults(run=run, fails_on=None, manifest=None, index=None, of_objects=False, slice_emails=None)
         for folder in folders:
             own.add_argument(folder, help=_FOLDERS[folder])
         own.add_argument("--report", help="write the whole result to this new Parquet folder in place of showing it")
@@ -243,11 +266,14 @@ def _parser() -> ArgumentParser:
             choice.add_argument("--as-of-run", type=int, help="read the archive as it was after the run of this number")
         if name in _FOR_OBJECTS_TOO:
             choice.add_argument("--of-objects", action="store_true", help="the archive is an object archive")
+        if name in _FOR_OBJECTS_TOO - _READERS:
+            own.add_argument("--index", help="with --of-objects: keep a search index of the archive in this folder")
         return own
 
     backup = command("backup", _backup, "source", "archive")
     backup.add_argument("--restart-stalled", action="store_true", help="start accounts with unreadable marks in 1970")
     backup.add_argument("--overlap", type=_duration, default=OVERLAP, help="seconds before each mark to resume from")
+    backup.add_argument("--slice-emails", type=int, help="commit after every so many emails, oldest first")
     following = command("follow", _follow, "feed", "source", "archive")
     following.add_argument("--every", help='keep running, with a batch at this interval, such as "5 minutes"')
     command("backfill", _backfill, "source", "archive")

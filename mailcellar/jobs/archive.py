@@ -67,14 +67,19 @@ ARCHIVE_TABLES = (
 
 def add_emails(archive: Store, records: DataFrame) -> DataFrame:
     """Archive the first version of each email that is not archived yet. Returns those emails."""
-    unseen = first_versions(records).join(narrow(archive.read(EMAILS), records, EMAIL_KEY), EMAIL_KEY, "left_anti")
-    return archive.append(EMAILS, with_run_no(archive, unseen))
+    return archive.append(EMAILS, with_run_no(archive, EMAILS.in_ranges(not_archived(archive, records))))
+
+
+def not_archived(archive: Store, records: DataFrame) -> DataFrame:
+    """The first version of each email that the archive lacks."""
+    return first_versions(records).join(narrow(archive.read(EMAILS), records, EMAIL_KEY), EMAIL_KEY, "left_anti")
 
 
 def add_blobs(archive: Store, offered: DataFrame, emails: DataFrame) -> DataFrame:
     """Store the offered blobs that the emails name and the archive lacks. Returns those blobs."""
     lacking = absent_from(archive.read(BLOBS), emails.select(*BLOB_KEY).distinct(), BLOB_KEY)
-    return archive.append(BLOBS, with_run_no(archive, named_blobs(offered, lacking).select("*", size_bytes())))
+    new_blobs = BLOBS.in_ranges(named_blobs(offered, lacking))
+    return archive.append(BLOBS, with_run_no(archive, new_blobs.select("*", size_bytes())))
 
 
 def note_missing_blobs(archive: Store, waiting: DataFrame, blobs: DataFrame) -> DataFrame:

@@ -3,22 +3,26 @@
 If it fails or is stopped at any point, the archive stays as it was and the run can simply be started again.
 """
 
+from collections.abc import Iterator
 from dataclasses import replace
 from datetime import timedelta
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from mailcellar.jobs import archive as tables
+from mailcellar.jobs.intake import note_seen, unseen_records
 from mailcellar.operators.progress import OVERLAP, behind_cursor, from_cursor, marks_reached
+from mailcellar.operators.ranking import rank_rows
 from mailcellar.operators.skew import lookup
 from mailcellar.operators.totals import stack
 from mailcellar.operators.versions import first_versions
 from mailcellar.parallel import run_together
-from mailcellar.schemas import ACCOUNT_KEY
+from mailcellar.schemas import ACCOUNT_KEY, EMAIL_KEY
 from mailcellar.search.index import STORED_DOCUMENTS, add_documents, not_indexed
 from mailcellar.sources.landing import MailSource
-from mailcellar.sources.scratch import materialize
+from mailcellar.sources.scratch import materialize, short_lived_scratch
 from mailcellar.sources.store import Store
 
 
@@ -44,19 +48,53 @@ def run_backup(source: MailSource, folder: str, overlap: timedelta | None = OVER
 
 def write_data(archive: Store, source: MailSource, overlap: timedelta | None = OVERLAP) -> Additions:
     """The first half of a run. Nobody else sees any of it before ``commit_run``."""
-    taken = source.emails if overlap is None else from_cursor(source.emails, archive.read(tables.PROGRESS), overlap)
+    records = unseen_records(archive, source, overlap)
     added, *_ = run_together(
         archive.spark,
-        lambda: _write_mail(archive, replace(source, emails=taken)),
+        lambda: write_mail(archive, replace(source, emails=_taken(archive, records, overlap))),
         lambda: tables.upsert_mailboxes(archive, source.mailboxes),
-        lambda: tables.quarantine_records(archive, source.emails),
+        lambda: tables.quarantine_records(archive, records),
+        lambda: note_seen(archive, source, records, overlap),
     )
     return added
 
 
+def run_backup_in_slices(source: MailSource, folder: str, max_emails: int, overlap: timedelta = OVERLAP) -> Store:
+    """A backup that commits after every ``max_emails``, oldest first. Started again, it goes on where it stopped."""
+    archive = Store(source.emails.sparkSession, folder)
+    for added in write_slices(archive, source, max_emails, overlap):
+        commit_run(archive, added, source.accounts)
+    return archive
+
+
+def write_slices(
+    archive: Store, source: MailSource, max_emails: int, overlap: timedelta = OVERLAP
+) -> Iterator[Additions]:
+    """The first half of one run per slice, and of one at least. Each must be committed before the next is asked for."""
+    if max_emails < 1:
+        raise ValueError(f"a slice must hold at least one email, got {max_emails}")
+    records = unseen_records(archive, source, overlap)
+    due, *_ = run_together(
+        archive.spark,
+        lambda: materialize(tables.not_archived(archive, _taken(archive, records, overlap))),
+        lambda: tables.upsert_mailboxes(archive, source.mailboxes),
+        lambda: tables.quarantine_records(archive, records),
+    )
+    ranked = materialize(rank_rows(due.withColumn("everyone", F.lit(0)), ["everyone"], ["received_at", *EMAIL_KEY]))
+    n_due = ranked.count()
+    for first in range(1, max(n_due, 1) + 1, max_emails):
+        if first + max_emails > n_due:
+            note_seen(archive, source, records, overlap)
+        emails = ranked.where(F.col("rank").between(first, first + max_emails - 1)).select(due.columns)
+        with short_lived_scratch():
+            added = write_mail(archive, replace(source, emails=emails))
+        yield added
+
+
 def commit_run(archive: Store, added: Additions, accounts: DataFrame | None, advance_marks: bool = True) -> None:
     """The second half of a run: record the new marks, log the run for every account, and publish everything."""
-    new_marks = marks_reached(added.emails if advance_marks else added.emails.limit(0))
+    # A record without a number was rebuilt from a message. Its time is the sender's claim, so it moves no mark.
+    new_marks = marks_reached(added.emails.where(F.isnotnull("record_no") & F.lit(advance_marks)))
     counts = stack(
         added.emails.selectExpr("account_id", "1 AS n_emails"),
         added.blobs.selectExpr("account_id", "1 AS n_blobs"),
@@ -77,12 +115,12 @@ def backfill(source: MailSource, folder: str) -> Store:
     """Add the mail that no run would fetch, as it lies behind the cursor or has no time. Marks stay as they are."""
     archive = Store(source.emails.sparkSession, folder)
     missed = behind_cursor(first_versions(source.emails), archive.read(tables.PROGRESS))
-    added = _write_mail(archive, replace(source, emails=missed))
+    added = write_mail(archive, replace(source, emails=missed))
     commit_run(archive, added, source.accounts, advance_marks=False)
     return archive
 
 
-def _write_mail(archive: Store, source: MailSource) -> Additions:
+def write_mail(archive: Store, source: MailSource) -> Additions:
     """Archive the emails, fetch their blobs and those still missing from earlier runs, and index what is complete."""
     new_emails = tables.add_emails(archive, source.emails)
     waiting = archive.read(tables.MISSING_BLOBS).unionByName(new_emails)
@@ -90,6 +128,8 @@ def _write_mail(archive: Store, source: MailSource) -> Additions:
 
     unindexed = archive.read(tables.UNINDEXED_ACCOUNTS)
     enabled = None if source.accounts is None else source.accounts.where("search_enabled").select("account_id")
+    if archive.version and _nothing_to_add(new_emails, new_blobs, unindexed, enabled):
+        return Additions(new_emails, new_blobs, archive.read(STORED_DOCUMENTS).limit(0))
     new_documents, *_ = run_together(
         archive.spark,
         lambda: _index(archive, waiting, unindexed, enabled),
@@ -99,6 +139,15 @@ def _write_mail(archive: Store, source: MailSource) -> Additions:
     return Additions(new_emails, new_blobs, new_documents)
 
 
+def _taken(archive: Store, records: DataFrame, overlap: timedelta | None) -> DataFrame:
+    return records if overlap is None else from_cursor(records, archive.read(tables.PROGRESS), overlap)
+
+
+def _nothing_to_add(emails: DataFrame, blobs: DataFrame, unindexed: DataFrame, enabled: DataFrame | None) -> bool:
+    just_enabled = [] if enabled is None else [unindexed.join(enabled, ACCOUNT_KEY, "left_semi")]
+    return all(rows.isEmpty() for rows in (emails, blobs, *just_enabled))
+
+
 def _index(archive: Store, waiting: DataFrame, unindexed: DataFrame, enabled: DataFrame | None) -> DataFrame:
     """Index the waiting mail of accounts with search, and all older mail of those that have just turned it on."""
     if enabled is None:

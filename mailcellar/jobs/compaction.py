@@ -6,9 +6,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailcellar.jobs.archive import ARCHIVE_TABLES
+from mailcellar.jobs.archive import ARCHIVE_TABLES, BLOBS, EMAILS
 from mailcellar.parallel import run_together
-from mailcellar.search.index import INDEX_TABLES, POSTINGS
+from mailcellar.search.index import INDEX_TABLES, POSTINGS, STORED_DOCUMENTS
 from mailcellar.sources.store import Store, Table
 
 ALL_TABLES = (*ARCHIVE_TABLES, *INDEX_TABLES)
@@ -17,16 +17,15 @@ ALL_TABLES = (*ARCHIVE_TABLES, *INDEX_TABLES)
 COMMITS_PER_TIDYING = 16
 MAX_TIDIED_BYTES = 256 << 20
 
-# Postings are also sorted across files, which leaves each term in few of them. The further columns divide a term
-# that is too common for one file.
-_CLUSTERING = {POSTINGS: ("term", "account_id", "id")}
+# These stay sorted across files, which leaves each account, and each of its terms, in few of them.
+_IN_RANGES = (EMAILS, BLOBS, POSTINGS, STORED_DOCUMENTS)
 
 
 def compact(spark: SparkSession, folder: str, after: int = 0, tables: Sequence[Table] = ALL_TABLES) -> Store:
     """Rewrite each of a store's tables as one batch, and switch over once all have been checked.
 
-    Give the version of the last compaction as ``after`` to leave what that merged alone. Small files are packed
-    together without a shuffle. The old batches stay in storage for readers that still use them.
+    Give the version of the last compaction as ``after`` to leave what that merged alone. The old batches stay in
+    storage for readers that still use them.
     """
     store = Store.existing(spark, folder)
     _merge(store, dict.fromkeys(tables, after))
@@ -59,6 +58,6 @@ def _merge(store: Store, after: Mapping[Table, int]) -> None:
 
 def _rewrite(store: Store, table: Table, after: int) -> None:
     batches = store.read(table, after)
-    arranged = batches.repartitionByRange(*_CLUSTERING[table]) if table in _CLUSTERING else batches
+    arranged = table.in_ranges(batches) if table in _IN_RANGES else batches
     if not same_rows(batches, store.replace(table, arranged, after)):
         raise RuntimeError(f"the merged table {table.name} differs from its batches; nothing was switched")

@@ -52,7 +52,8 @@ def write_patch(inventory: Inventory, source: MailSource, folder: str, manifest:
 def recover_records(objects: DataFrame) -> DataFrame:
     """Email records, in the landed form, for the stored messages that no stored email names.
 
-    They are rebuilt from the messages' own headers, with the time of sending in place of the time of receipt.
+    They are rebuilt from the messages' own headers, with the time of sending in place of the time of receipt, but no
+    later than the message was stored. They have no ``record_no``, and so never move a backup's mark.
     """
     inventory = Inventory.of(objects, digests=False)
     named = inventory.imported("email").select("account_id", "email.blob_id").distinct()
@@ -66,7 +67,7 @@ def recover_records(objects: DataFrame) -> DataFrame:
         "blob_id",
         f"map('{RECOVERED}', true) AS mailbox_ids",
         f"CAST(map() AS {schemas.FLAGS}) AS keywords",
-        "timestamp_seconds(envelope.sent_seconds) AS received_at",
+        "nvl2(envelope.sent_seconds, least(timestamp_seconds(envelope.sent_seconds), modified_at), NULL) received_at",
         *(f"envelope.{name}" for name in ("message_id", "from_addrs", "to_addrs", "cc_addrs", "subject")),
         "modified_at AS landed_at",
     )

@@ -3,6 +3,7 @@
 Days are given as ``YYYY-MM-DD`` and start at midnight UTC.
 """
 
+import math
 from collections.abc import Sequence
 from functools import partial
 
@@ -11,9 +12,9 @@ from pyspark.sql import functions as F
 
 from mailcellar.functions.ranges import stretches
 from mailcellar.functions.records import content_md5, email_text_columns, members_text, size_bytes
-from mailcellar.functions.times import midnight
+from mailcellar.functions.times import EPOCH, midnight
 from mailcellar.jobs import archive as tables
-from mailcellar.jobs.backup import backfill, run_backup, write_data
+from mailcellar.jobs.backup import backfill, commit_run, run_backup, run_backup_in_slices, write_data, write_slices
 from mailcellar.jobs.compaction import compact
 from mailcellar.jobs.integrity import check_integrity
 from mailcellar.jobs.takeover import import_objects, stalled_accounts, take_over
@@ -70,6 +71,25 @@ def backup_restart(
     return run_backup(source, folder).read(tables.RUN_LOG).join(source.accounts, "account_id", "left_semi")
 
 
+def checkpointed_backup(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, n_slices: int = 3
+) -> DataFrame:
+    """A recovery drill for a long first backup, which commits its mail in equal slices, oldest first.
+
+    The first attempt stops between the second slice's data and its commit, and the second finishes from what is
+    stored. Returns every email with its slice and the attempt that committed it.
+    """
+    source, archive = Landing(spark, data_dir).mail, Store(spark, _archive_folder(spark, output_dir))
+    n_emails = first_versions(source.emails.where(F.col("received_at") >= EPOCH)).count()
+    max_emails = max(math.ceil(n_emails / n_slices), 1)
+    first_attempt = write_slices(archive, source, max_emails)
+    commit_run(archive, next(first_attempt), source.accounts)
+    next(first_attempt, None)
+    emails = tables.email_states(run_backup_in_slices(source, archive.folder, max_emails))
+    origin = ("run_no AS slice_no", f"if(run_no <= {archive.version}, 1, 2) AS attempt")
+    return emails.selectExpr(*EMAIL_KEY, "record_no", "blob_id", "received_at", "has_blob", "indexed", *origin)
+
+
 def resume_stored_backup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Take over the object archive and continue its backup, so that nothing has to be copied a second time.
 

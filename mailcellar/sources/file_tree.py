@@ -1,5 +1,6 @@
 """One task's access to the files under a folder."""
 
+import os
 import posixpath
 import re
 import uuid
@@ -60,6 +61,11 @@ class FileTree:
         with self.create(path) as stream:
             stream.write(content)
 
+    def backdate(self, path: str, modified_us: int) -> None:
+        """Set a file's time of last change, where the storage allows that."""
+        if self._fs.type_name == "local":
+            os.utime(self._located(path), ns=(modified_us * 1000, modified_us * 1000))
+
     def open(self, path: str) -> NativeFile:
         return self._fs.open_input_file(self._located(path))
 

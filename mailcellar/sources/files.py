@@ -101,6 +101,22 @@ def write_files(files: DataFrame, folder: str) -> DataFrame:
     return located.mapInArrow(write, _extended(files.drop("content"), "size_bytes bigint, content_md5 string"))
 
 
+def lay_out(objects: DataFrame, folder: str) -> None:
+    """Write rows of the kind that ``read_files`` gives as files, with their times where the storage allows that."""
+    uri = arrow_uri(objects.sparkSession, folder)
+
+    def write(batches: Batches) -> Iterator[pa.RecordBatch]:
+        with FileTree(uri) as tree:
+            for batch in batches:
+                paths = batch["path"].to_pylist()
+                tree.map(tree.write, paths, batch["content"].to_pylist())
+                tree.map(tree.backdate, paths, batch["modified_us"].to_pylist())
+                yield batch.select(["path"])
+
+    columns = ("concat('/', account_id, object_path) AS path", "content", "unix_micros(modified_at) AS modified_us")
+    objects.selectExpr(*columns).mapInArrow(write, "path string").count()
+
+
 def can_be_file(relative_path: Column) -> Column:
     """Whether a path, as object stores allow it, is also possible in a file system."""
     return F.forall(

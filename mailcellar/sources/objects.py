@@ -19,7 +19,7 @@ from mailcellar.functions.times import format_rfc3339, parse_rfc3339
 from mailcellar.operators.ranking import first_per_group
 from mailcellar.operators.scans import with_evaluated
 from mailcellar.operators.skew import lookup
-from mailcellar.schemas import ADDRESSES, FLAGS, OBJECT_KEY
+from mailcellar.schemas import ADDRESSES, BLOB_KEY, FLAGS, OBJECT_KEY
 from mailcellar.sources.scratch import materialize
 
 PROGRESS_PATH = "/progress/email.json"
@@ -112,6 +112,11 @@ def stored_records(objects: DataFrame, kind: str) -> DataFrame:
     return first_per_group(read_records(objects, kind).where("status = 'ok'"), ["account_id", "id"], _OLDEST_FIRST)
 
 
+def stored_blobs(objects: DataFrame) -> DataFrame:
+    """The blobs that an archive holds. Of several objects with one id, the oldest counts."""
+    return first_per_group(read_blobs(objects), BLOB_KEY, _OLDEST_FIRST)
+
+
 def stored_marks(objects: DataFrame) -> DataFrame:
     """A row for each account with a progress object. ``last_processed_date`` is null if that is unreadable."""
     return read_records(objects, "progress").select("account_id", "last_processed_date")

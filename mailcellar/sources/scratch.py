@@ -13,7 +13,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from mailcellar.session import is_local
-from mailcellar.sources.hadoop import TemporaryFolder
+from mailcellar.sources.hadoop import HadoopPath, TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -28,6 +28,11 @@ def output_folder(spark: SparkSession, chosen: str | None) -> str:
     return folder
 
 
+def beside(spark: SparkSession, folder: str, purpose: str) -> str:
+    """``<folder>.<purpose>``, for tables that belong to a tree of files but would be strays inside it."""
+    return f"{HadoopPath(spark, folder).qualified()}.{purpose}"
+
+
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A path that nothing has used yet, under ``spark.checkpoint.dir``. It lasts as long as the application."""
     parent = TemporaryFolder(spark, inside=_shared_folder(spark))

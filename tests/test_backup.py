@@ -12,6 +12,7 @@ from mailcellar.jobs import compaction
 from mailcellar.jobs.backup import backfill, run_backup, write_data
 from mailcellar.jobs.takeover import import_objects, restart_stalled_accounts, stalled_accounts, take_over
 from mailcellar.operators.progress import missed_by_overlap
+from mailcellar.plans.backups import checkpointed_backup
 from mailcellar.search.index import INDEX_TABLES, open_index
 from mailcellar.search.searcher import hits
 from mailcellar.sources.landing import Landing
@@ -120,6 +121,18 @@ def test_stopped_and_failed_runs_leave_no_trace(spark, awkward, folder, tmp_path
     assert contents(spark, folder) == contents(spark, undisturbed) != before
 
 
+def test_a_backup_in_slices_that_was_stopped_ends_like_an_undisturbed_one(spark, data_dir, tmp_path):
+    sliced = checkpointed_backup(spark, data_dir, str(tmp_path / "sliced"))
+    whole, resumed = run_backup(Landing(spark, data_dir).mail, str(tmp_path)), Store(spark, f"{tmp_path}/sliced/archive")
+
+    assert rows(sliced.drop("slice_no", "attempt")) == rows(tables.email_states(whole).select(sliced.columns[:-2]))
+    assert rows(tables.account_totals(resumed)) == rows(tables.account_totals(whole))
+    numbers = [row[1:] for row in sorted(rows(sliced.select("received_at", "slice_no", "attempt")))]
+    assert numbers == sorted(numbers) and set(numbers) == {(1, 1), (2, 2), (3, 2)}
+    assert max(map(numbers.count, set(numbers))) <= len(numbers) / 2
+    assert len(resumed.unused_batches(tables.EMAILS)) == 1
+
+
 def test_a_second_writer_cannot_commit_over_the_first(spark, folder):
     first, second = Store(spark, folder), Store(spark, folder)
     first.commit()

@@ -63,6 +63,23 @@ def test_list_prints_a_page(archive, capsys):
     assert "Invoice" in shown and "Lunch" not in shown
 
 
+def test_long_results_are_printed_whole_and_manifests_stay_beside_the_files(run, tmp_path, capsys):
+    emails = [email(f"e{n}", blob_id="B" if n < 520 else "absent") for n in range(540)]
+    landing = write_landing(tmp_path / "landing", mail_accounts=[account()], emails=emails, blobs=[blob("B")])
+    assert column(run("backup", landing, tmp_path / "archive", "--slice-emails", 300), "n_emails") == [540]
+
+    main(["search", str(tmp_path / "archive"), "hello", "--limit", "500"])
+    assert len(capsys.readouterr().out.splitlines()) == 501
+    main(["restore", str(tmp_path / "archive"), str(tmp_path / "files")])
+    assert "no_blob\t20\nwritten\t520\n" in capsys.readouterr().out
+    assert [pq.read_table(folder).num_rows for folder in (tmp_path / "files.manifests").iterdir()] == [540]
+
+
+def test_an_object_archive_can_be_searched_through_its_index(run, source, tmp_path):
+    run("backup", source, tmp_path / "objects", "--of-objects", "--index", tmp_path / "index")
+    assert column(run("search", tmp_path / "index", "lunch"), "id") == ["a"]
+
+
 def test_open_and_restore(run, archive, tmp_path):
     opened = run("open", archive, tmp_path, "Bb", "nope", "../x", "--account", 1)
     run("restore", archive, tmp_path)

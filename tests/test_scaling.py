@@ -1,6 +1,8 @@
 """Plans and code paths that only matter on large or skewed data, forced here by lowering thresholds."""
 
 import re
+from dataclasses import replace
+from datetime import timedelta
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -9,18 +11,23 @@ import pytest
 from pyspark.sql import functions as F
 
 from mailcellar.jobs import compaction
-from mailcellar.operators import messages, paging, scans
+from mailcellar.jobs.archive import BLOBS, EMAILS
+from mailcellar.jobs.backup import run_backup
+from mailcellar.jobs.intake import unseen_records
+from mailcellar.operators import messages, paging, scans, skew
 from mailcellar.operators.ranking import rank_rows, top_per_group
 from mailcellar.operators.scans import absent_from, narrow, skip_other_files
 from mailcellar.operators.skew import lookup
 from mailcellar.parallel import run_together
-from mailcellar.plans import backups, exports, indexing, records, searches, streams
+from mailcellar.plans import backups, exports, indexing, object_archive, records, searches, streams
 from mailcellar.plans.inputs import archived_mail
 from mailcellar.schemas import BLOB_KEY
-from mailcellar.search.index import index_mail
+from mailcellar.search.index import POSTINGS, STORED_DOCUMENTS, index_mail
 from mailcellar.search.searcher import search
+from mailcellar.sources.landing import Landing
 from mailcellar.sources.scratch import SHARED_FOLDER_SETTING, materialize, short_lived_scratch, work_folder
 from mailcellar.sources.store import Store
+from tests.builders import at
 from tests.compare import assert_rows, rows
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -37,6 +44,22 @@ def executed_plan(frame):
     return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+def metric_totals(frame, node_name, metric):
+    """Runs the frame and gives a metric of each plan node whose name starts as given."""
+    frame.collect()
+    totals, pending = [], [frame._jdf.queryExecution().executedPlan()]
+    while pending:
+        node = pending.pop()
+        if node.nodeName().startswith(node_name):
+            totals.append(node.metrics().apply(metric).value())
+        if node.nodeName() == "AdaptiveSparkPlan":
+            pending.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            pending.append(node.plan())
+        pending += [node.children().apply(index) for index in range(node.children().size())]
+    return totals
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_hot_key_is_split_even_against_a_grouped_table_and_before_a_grouping(spark, settings, how):
     facts = spark.range(0, 200_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id % 5000) AS key", "hash(id)")
@@ -66,7 +89,17 @@ def test_a_message_that_is_both_much_shared_and_much_repeated_reaches_every_task
     "job",
     [
         backups.incremental_backup,
+        backups.checkpointed_backup,
         indexing.incremental_index,
+        indexing.search_documents,
+        exports.export_objects,
+        exports.open_messages,
+        exports.restore_deleted_mail,
+        exports.restore_mbox,
+        object_archive.repair_stored_archive,
+        object_archive.searchable_object_backup,
+        searches.run_nested_search_requests,
+        searches.similar_emails,
         exports.restore_mailboxes,
         records.lookup_blob,
         streams.stream_attach_blobs,
@@ -79,6 +112,8 @@ def test_jobs_give_the_same_rows_when_tables_count_as_large_and_messages_as_crow
     expected = rows(job(spark, awkward_dir))
     monkeypatch.setattr(scans, "SMALL_TABLE_BYTES", 0)
     monkeypatch.setattr(messages, "MAX_EMAILS_PER_COPY", 2)
+    monkeypatch.setattr(scans, "MAX_BROADCAST_KEYS", 2)
+    monkeypatch.setattr(skew, "PARTNERS_PER_SHARE", 2)
     assert_rows(job(spark, awkward_dir), expected)
 
 
@@ -117,7 +152,7 @@ def test_keys_are_broadcast_only_up_to_a_limit(spark, tmp_path, settings, monkey
 
     with settings(NO_BROADCAST):
         assert narrow(table, few, ["id"]).count() == 5
-        assert "Broadcast" not in executed_plan(absent_from(table, many, ["id"]))
+        assert metric_totals(narrow(table, spark.range(100_000), ["id"]), "BroadcastExchange", "numOutputRows") == [10]
         for batch in (few, many):
             assert_rows(absent_from(table, batch, ["id"]), [(n,) for n in range(1000, 1005)])
 
@@ -183,6 +218,33 @@ def test_an_index_search_pushes_its_terms_into_the_scan_and_stays_in_the_jvm(spa
     assert "Arrow" not in plan
 
 
+def test_fetching_by_id_shuffles_only_the_wanted_records(spark, sample_dir, settings):
+    with settings(NO_BROADCAST):
+        shuffled = metric_totals(records.fetch_by_ids(spark, sample_dir), "Exchange", "shuffleRecordsWritten")
+    assert max(shuffled) < Landing(spark, sample_dir).emails.count() / 5
+
+
+def test_a_later_run_skips_old_landing_files_and_an_account_lies_in_few_files(spark, sample_dir, tmp_path, settings):
+    for table in ("mail_accounts", "mailboxes", "blobs"):
+        (tmp_path / f"{table}.parquet").symlink_to(f"{sample_dir}/{table}.parquet")
+    landed = Landing(spark, sample_dir).emails
+    landed.repartitionByRange(20, "landed_at").write.parquet(str(tmp_path / "emails.parquet"))
+    source, folder, second = Landing(spark, str(tmp_path)).mail, str(tmp_path / "archive"), timedelta(seconds=1)
+
+    with settings({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "24"}):
+        run_backup(source.as_of(at("2024-04-01")), folder)
+        archives = [run_backup(source, folder), compaction.compact(spark, folder)]
+    for archive in archives:
+        assert unseen_records(archive, source, second).count() < landed.count() / 20
+        assert unseen_records(archive, source, 2 * second) is source.emails
+        assert unseen_records(archive, replace(source, emails=landed), second) is landed
+        for table in (EMAILS, BLOBS, POSTINGS, STORED_DOCUMENTS):
+            files = rows(archive.read(table).groupBy("_metadata.file_path").agg(F.min("account_id"), F.max("account_id")))
+            assert 1 < sum(low <= 1 <= high for _, low, high in files) < len(files) / 3
+    with settings({"spark.sql.maxMetadataStringLength": "1000"}):
+        assert "GreaterThanOrEqual(landed_at" in executed_plan(unseen_records(archives[0], source, second))
+
+
 def test_lineage_is_cut_in_the_shared_folder(spark):
     shared = urlparse(spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()).path
     files = materialize(spark.range(3)).inputFiles()
