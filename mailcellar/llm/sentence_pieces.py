@@ -139,7 +139,8 @@ class _Encoder:
         packed = list(map(self._packed_ids.__getitem__, runs.dictionary.to_numpy(zero_copy_only=False)))
         sizes = np.fromiter(map(len, packed), np.int64) // 4
         ids = lists(np.frombuffer(b"".join(packed), np.int32), sizes).take(runs.indices)
-        return pa.ListArray.from_arrays(ids.offsets.take(first_runs), ids.values)
+        values, starts = ids.values.to_numpy(), ids.offsets.to_numpy()[first_runs]
+        return lists(values, np.diff(starts)) if self._model.byte_ids else self._with_unknowns_merged(values, starts)
 
     def _runs(self, texts: list[str]) -> tuple[pa.DictionaryArray, np.ndarray]:
         """The runs of all texts, and at which of them each text starts and the last one ends."""
@@ -163,10 +164,17 @@ class _Encoder:
                 ids.append(piece)
             elif self._model.byte_ids:
                 ids += [self._model.byte_ids[byte] for byte in chr(~piece).encode()]
-            elif ids[-1:] != [self._model.unknown_id]:
+            else:
                 ids.append(self._model.unknown_id)
         return ids
 
+    def _with_unknowns_merged(self, ids: np.ndarray, starts: np.ndarray) -> pa.ListArray:
+        """Each text's ids, with one unknown id for several in a row."""
+        follows_unknown = np.concatenate(([False], ids == self._model.unknown_id))
+        follows_unknown[starts] = False
+        stays = (ids != self._model.unknown_id) | ~follows_unknown[:-1]
+        return lists(ids[stays], np.diff(starts_of(stays)[starts]))
+
 
 class _Decoder:
     def __init__(self, model: PieceModel) -> None:
