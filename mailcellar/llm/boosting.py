@@ -65,7 +65,9 @@ def fit_forest(
             roots.append(len(nodes))
             margins += grower.grow(chances - labels, chances * (1 - chances), nodes)
     feature, threshold, left, value = np.array(nodes).reshape(-1, 4).T
-    return Forest(feature.astype(int), threshold, left.astype(int), value, np.array(roots, int), settings.max_depth, bias)
+    return Forest(
+        feature.astype(int), threshold, left.astype(int), value, np.array(roots, int), settings.max_depth, bias
+    )
 
 
 class _Split(NamedTuple):

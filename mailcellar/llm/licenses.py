@@ -68,7 +68,9 @@ def scan_licenses(
     return reported.select("doc_id", F.array_sort(F.array_distinct("matches.license")).alias("licenses"), "matches")
 
 
-def band_settings(templates: DataFrame, shingle_words: int, min_containment: float, miss_probability: float) -> DataFrame:
+def band_settings(
+    templates: DataFrame, shingle_words: int, min_containment: float, miss_probability: float
+) -> DataFrame:
     """Each template's distinct ``shingles``, how many are ``needed``, and the ``stride`` and ``n_bands`` of its group.
 
     A window has ``2 * stride`` shingles, so if it holds those needed, its Jaccard similarity to the template is

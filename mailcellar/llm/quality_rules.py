@@ -28,7 +28,7 @@ MONOTONIC_FEATURES = {
 }
 
 _REPORTED_COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-_VERDICT = ", ".join([*(f"{name} bigint" for name in _REPORTED_COUNTS), "base_failed boolean, kept boolean, score double"])
+_VERDICT = "".join(f"{name} bigint, " for name in _REPORTED_COUNTS) + "base_failed boolean, kept boolean, score double"
 
 
 @dataclass(frozen=True)

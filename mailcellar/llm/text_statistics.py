@@ -67,7 +67,7 @@ def feature_matrix(counts: Counts) -> np.ndarray:
 
 
 def count_texts(texts: pa.Array) -> Counts:
-    """Among others ``n_words``, their code points ``word_chars``, ``n_symbols``, ``n_dup_lines`` and ``n_repeat_words``.
+    """Among others ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` and ``n_repeat_words``.
 
     A duplicate line has a word and equals an earlier line. A repeat word lies in a window of three words that the
     text holds more than once.

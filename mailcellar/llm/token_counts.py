@@ -55,7 +55,9 @@ def apply_edits(counted: DataFrame, vocabulary: BytePairVocabulary) -> DataFrame
         return edit_rows
 
     result_type = f"struct<text: string, tree: {_TREE}, reencoded_chars: bigint>"
-    edited = counted.withColumn("edits", per_slice(edit_trees, result_type, text_or_empty("text"), "count_tree", "edits"))
+    edited = counted.withColumn(
+        "edits", per_slice(edit_trees, result_type, text_or_empty("text"), "count_tree", "edits")
+    )
     results = {
         "text": F.col("edits.text"),
         "count_tree": F.col("edits.tree"),

@@ -51,14 +51,18 @@ def response_records(pages: DataFrame, captured_at: datetime) -> DataFrame:
     for space in " \t\r\n":
         address = F.replace(address, F.lit(space), F.lit(f"%{ord(space):02X}"))
     payload = F.coalesce("html", F.lit("")).cast("binary")
-    typed = pages.select(F.col("page_id").cast("bigint").alias("position"), address.alias("uri"), payload.alias("payload"))
+    typed = pages.select(
+        F.col("page_id").cast("bigint").alias("position"), address.alias("uri"), payload.alias("payload")
+    )
     http_header = F.concat(F.lit(_HTML_RESPONSE), F.octet_length("payload").cast("string"), F.lit("\r\n\r\n"))
     described = typed.withColumn("http_header", http_header.cast("binary"))
     name_hash = F.md5(F.concat_ws(" ", "position", "uri", F.xxhash64("payload"), F.lit(captured_at.isoformat())))
     lines = _lines(
         {
             "WARC-Type": F.lit("response"),
-            "WARC-Record-ID": F.regexp_replace(name_hash, "(.{8})(.{4}).(...).(...)(.+)", "<urn:uuid:$1-$2-3$3-8$4-$5>"),
+            "WARC-Record-ID": F.regexp_replace(
+                name_hash, "(.{8})(.{4}).(...).(...)(.+)", "<urn:uuid:$1-$2-3$3-8$4-$5>"
+            ),
             "WARC-Date": F.lit(f"{captured_at.astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"),
             "WARC-Target-URI": F.col("uri"),
             "WARC-Page-ID": F.col("position"),
@@ -68,7 +72,9 @@ def response_records(pages: DataFrame, captured_at: datetime) -> DataFrame:
         }
     )
     header = F.concat(F.lit("WARC/1.1\r\n"), lines, F.lit("\r\n")).cast("binary")
-    return described.select(F.lit("").alias("source"), "position", header.alias("warc_header"), "http_header", "payload")
+    return described.select(
+        F.lit("").alias("source"), "position", header.alias("warc_header"), "http_header", "payload"
+    )
 
 
 def header_field(header: Column | str, name: str, charset: str = "ISO-8859-1") -> Column:

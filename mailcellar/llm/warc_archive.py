@@ -102,13 +102,18 @@ def payload_inventory(records: DataFrame, label_field: str = "WARC-Record-ID") -
         resolved.select("label", "original.own", "record_type", "original.label")
     )
     return described.selectExpr(
-        "label", "bigint(own.size) AS payload_bytes", "lower(hex(own.digest)) AS payload_digest", "record_type", "refers_to"
+        "label",
+        "bigint(own.size) AS payload_bytes",
+        "lower(hex(own.digest)) AS payload_digest",
+        "record_type",
+        "refers_to",
     )
 
 
 def _split_off_revisits(headers: DataFrame, min_bytes: int) -> tuple[DataFrame, DataFrame]:
     """The headers that still need their payload, and the finished revisit records."""
-    is_large_response = header_field("warc_header", "WARC-Type").eqNullSafe("response") & (F.col("payload_bytes") >= min_bytes)
+    is_response = header_field("warc_header", "WARC-Type").eqNullSafe("response")
+    is_large_response = is_response & (F.col("payload_bytes") >= min_bytes)
     place = F.struct("source", F.col("position").isNull().alias("unplaced"), "position", "warc_header")
     placed = materialize(headers.withColumn("place", F.when(is_large_response, place)))
     firsts = placed.groupBy("digest").agg(F.min("place").alias("first"))

@@ -25,7 +25,9 @@ ODD_TEXTS = [
 
 def table(spark, schema, rows):
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(arrow_schema.names, row)) for row in rows], arrow_schema))
+    return spark.createDataFrame(
+        pa.Table.from_pylist([dict(zip(arrow_schema.names, row)) for row in rows], arrow_schema)
+    )
 
 
 def documents(spark, texts):
@@ -48,7 +50,9 @@ def prose(seed, n_words=120):
 def junk(seed):
     """Prose that is spoiled on purpose, in one of three ways."""
     words = prose(seed).split()
-    return " ".join([[f"{word}$$$" for word in words], [f"{word.upper()}!!" for word in words], words[:1] * 120][seed % 3])
+    return " ".join(
+        [[f"{word}$$$" for word in words], [f"{word.upper()}!!" for word in words], words[:1] * 120][seed % 3]
+    )
 
 
 def stored_rows(folder, name):

@@ -5,7 +5,13 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from mailcellar.llm.packing import assign_batches, optimal_bucket_lengths, padded_batches, sequence_lengths, token_sequences
+from mailcellar.llm.packing import (
+    assign_batches,
+    optimal_bucket_lengths,
+    padded_batches,
+    sequence_lengths,
+    token_sequences,
+)
 from mailcellar.llm.plans import length_bucket_packing
 from tests.compare import assert_rows, records, rows
 from tests.llm.samples import DOCUMENTS, ODD_TEXTS, documents, prose, stored_rows, table, with_clashing
@@ -60,11 +66,19 @@ def test_batches_hold_the_whole_texts(spark, vocabulary, encode_whole):
             assert ids[length:] == [-1] * (batch["padded_length"] - length)
             found[doc_id, tuple(ids[:length])] += 1
     encoded = (encode_whole(text or "") + [vocabulary.end_of_text] for text in texts)
-    assert found == Counter((n, tuple(ids[at : at + 16])) for n, ids in enumerate(encoded) for at in range(0, len(ids), 16))
+    assert found == Counter(
+        (n, tuple(ids[at : at + 16])) for n, ids in enumerate(encoded) for at in range(0, len(ids), 16)
+    )
 
 
 def test_ties_repeats_nulls_and_clashing_columns(spark):
-    given_rows = [(n, 0, 7) for n in range(300)] + [(1, 0, 7), (None, None, 20), (None, None, 20), (2, 1, None), (3, 1, 0)]
+    given_rows = [(n, 0, 7) for n in range(300)] + [
+        (1, 0, 7),
+        (None, None, 20),
+        (None, None, 20),
+        (2, 1, None),
+        (3, 1, 0),
+    ]
     sequences = with_clashing(table(spark, SEQUENCES, given_rows), "Bucket", "row", "order", "place", "a.b")
     assigned = assign_batches(sequences, 4, 50)
     plan = records(assigned)

@@ -11,7 +11,12 @@ from hypothesis import strategies as st
 from mailcellar.llm.boosting import fit_forest
 from mailcellar.llm.examples import Examples, labelled_examples
 from mailcellar.llm.plans import quality_rule_verdicts, quality_scores, read_table
-from mailcellar.llm.quality_ranking import classify_documents, keep_accepted, ranker_from_labels, ranker_from_preferences
+from mailcellar.llm.quality_ranking import (
+    classify_documents,
+    keep_accepted,
+    ranker_from_labels,
+    ranker_from_preferences,
+)
 from mailcellar.llm.quality_rules import QualityRules, judge_documents, keep_passing
 from mailcellar.llm.text_statistics import count_texts, feature_matrix
 from tests.compare import assert_rows, column, records, rows
@@ -33,7 +38,8 @@ def plain_counts(text):
     windows = list(zip(words, words[1:], words[2:]))
     seen = Counter(windows)
     repeats = {at + shift for at, window in enumerate(windows) if seen[window] > 1 for shift in range(3)}
-    return len(words), len("".join(words)), len(re.findall("[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(repeats)
+    n_symbols = len(re.findall("[#*$%&|<>]", text))
+    return len(words), len("".join(words)), n_symbols, len(lines) - len(set(lines)), len(repeats)
 
 
 def held_out_labels(folder):
@@ -92,7 +98,9 @@ def test_scores_are_right_on_held_out_labels_and_do_not_depend_on_them(spark, sa
     assert all(row["held_out"] == (zlib.crc32(str(key).encode()) % 3 == 1) for key, row in found.items())
     assert all(0 <= row["score"] <= 1 and row["predicted"] == (row["score"] >= 0.5) for row in found.values())
     assert np.mean([found[key]["predicted"] == quality for key, quality in held_out.items()]) > 0.97
-    flipped = [(row["doc_id"], row["quality"] ^ (row["doc_id"] in held_out)) for row in stored_rows(sample_dir, "labels")]
+    flipped = [
+        (row["doc_id"], row["quality"] ^ (row["doc_id"] in held_out)) for row in stored_rows(sample_dir, "labels")
+    ]
     table(spark, LABELS, flipped).write.parquet(str(tmp_path / "labels.parquet"))
     texts = read_table(spark, sample_dir, "documents").select("doc_id", "text")
     texts.repartition(3).write.parquet(str(tmp_path / "documents.parquet"))
@@ -109,7 +117,8 @@ def test_a_ranker_learns_from_preferences_and_a_quantile_sets_the_share_rejected
 
 def test_scores_of_odd_rows(spark, examples):
     given_rows = [*enumerate(ODD_TEXTS), *[(20, prose(900))] * 30, (None, prose(901)), (21, "ab$ " * 400_000)]
-    source, ranker = with_clashing(table(spark, DOCUMENTS, given_rows), "score", "strength"), ranker_from_labels(examples)
+    source = with_clashing(table(spark, DOCUMENTS, given_rows), "score", "strength")
+    ranker = ranker_from_labels(examples)
     found = records(classify_documents(source, ranker, 0.5))
     scores = {row["doc_id"]: row["score"] for row in found}
     assert len(found) == len(given_rows) and all(0 <= score <= 1 for score in scores.values())

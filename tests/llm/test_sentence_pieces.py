@@ -35,14 +35,19 @@ def segmentations(text, pieces):
 
 
 @settings(deadline=None)
-@given(st.dictionaries(st.text("ab", min_size=1, max_size=4), st.integers(-9, -1)), st.lists(st.text("ab", max_size=4), max_size=4))
+@given(
+    st.dictionaries(st.text("ab", min_size=1, max_size=4), st.integers(-9, -1)),
+    st.lists(st.text("ab", max_size=4), max_size=4),
+)
 def test_the_path_has_the_best_score_however_the_text_arrives(scores, chunks):
     scores = {"a": -5, "b": -5} | scores
     names = list(scores)
     search = StreamingViterbi(Pieces({name: n for n, name in enumerate(names)}, list(scores.values()), is_bpe=False))
     found = [names[piece] for piece in [piece for chunk in chunks for piece in search.feed(chunk)] + search.finish()]
     assert "".join(found) == "".join(chunks)
-    assert sum(map(scores.get, found)) == max(sum(map(scores.get, other)) for other in segmentations("".join(chunks), names))
+    assert sum(map(scores.get, found)) == max(
+        sum(map(scores.get, other)) for other in segmentations("".join(chunks), names)
+    )
 
 
 def test_ids_are_handed_out_while_the_text_still_arrives(model):

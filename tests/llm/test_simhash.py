@@ -43,7 +43,9 @@ def groups_of(pairs):
 def test_some_chain_keeps_all_its_budgets(differing_bits, other_bits):
     difference, ring = sum(1 << bit for bit in differing_bits), Ring(len(differing_bits))
     chains = ring.chain_masks(signed(difference | other_bits)).tolist()
-    assert any(all((difference & mask).bit_count() <= most for mask, most in zip(chain, ring.budgets)) for chain in chains)
+    assert any(
+        all((difference & mask).bit_count() <= most for mask, most in zip(chain, ring.budgets)) for chain in chains
+    )
 
 
 @pytest.mark.parametrize("max_distance, max_bucket_size", [(0, 512), (2, 512), (2, 12), (3, 40)])
@@ -51,7 +53,10 @@ def test_no_link_is_lost_in_crowded_buckets(spark, max_distance, max_bucket_size
     chance = random.Random(max_distance)
     centres = [chance.getrandbits(64) for _ in range(40)]
     around = centres * 6 + centres[:1] * 400
-    values = {signed(centre ^ sum(1 << bit for bit in chance.sample(range(0, 64, 3), chance.randint(0, 5)))) for centre in around}
+    values = {
+        signed(centre ^ sum(1 << bit for bit in chance.sample(range(0, 64, 3), chance.randint(0, 5))))
+        for centre in around
+    }
     links = rows(spanning_links(table(spark, "fingerprint bigint", zip(values)), max_distance, max_bucket_size))
     assert groups_of(links) == groups_of(near_pairs(values, max_distance))
 
@@ -79,10 +84,19 @@ def test_the_sample_matches_brute_force(spark, sample_dir, max_distance):
 def test_odd_rows_and_a_large_group_of_copies(spark):
     long_text = prose(1, 70_000)
     copies = [(n, prose(2)) for n in range(100, 200)] + [(100, prose(2)), (None, prose(2).upper())]
-    given_rows = [*enumerate(ODD_TEXTS), (20, long_text), (21, long_text + " more"), (None, "no id"), (3, "same id"), *copies]
+    given_rows = [
+        *enumerate(ODD_TEXTS),
+        (20, long_text),
+        (21, long_text + " more"),
+        (None, "no id"),
+        (3, "same id"),
+        *copies,
+    ]
     source = with_clashing(table(spark, DOCUMENTS, given_rows), "fingerprint", "component_id", "row", "row_key")
     names = [0, 0, 0, 3, 4, 5, 6, 7, 20, 20, None, 3] + [100] * len(copies)
-    expected = [(key, signed(plain_fingerprint(text)), name) for (key, text), name in zip(given_rows, names, strict=True)]
+    expected = [
+        (key, signed(plain_fingerprint(text)), name) for (key, text), name in zip(given_rows, names, strict=True)
+    ]
     assert_rows(near_duplicate_groups(source), expected)
     staying = {row for row, name in zip(given_rows, names) if row[0] == name}
     assert_rows(drop_near_duplicates(source), [(*row, *["extra"] * 4) for row in staying])

@@ -62,8 +62,12 @@ def test_odd_rows_and_edits(spark, vocabulary, encode_whole):
     odd_edits = [None, (None, 1, "x"), (-2, 3, None), (99, None, "!"), (1, -4, " ")]
     given_rows = [(n, text, None) for n, text in enumerate(ODD_TEXTS)] + [(None, "abc", odd_edits)] * 2
     given_rows.append((3, None, [(0, 0, "new")]))
-    counted = with_count_trees(with_clashing(table(spark, EDITED, given_rows), "n_tokens", "count_tree", "tree"), vocabulary)
-    assert_rows(counted.select("doc_id", "n_tokens"), [(key, len(encode_whole(text or ""))) for key, text, _ in given_rows])
+    counted = with_count_trees(
+        with_clashing(table(spark, EDITED, given_rows), "n_tokens", "count_tree", "tree"), vocabulary
+    )
+    assert_rows(
+        counted.select("doc_id", "n_tokens"), [(key, len(encode_whole(text or ""))) for key, text, _ in given_rows]
+    )
     texts = [*enumerate(ODD_TEXTS), (None, "b c!"), (None, "b c!"), (3, "new")]
     expected = [(key, text or "", len(encode_whole(text or "")), "extra") for key, text in texts]
     without_trees = counted.withColumn("count_tree", F.lit(None).cast(counted.schema["count_tree"].dataType))

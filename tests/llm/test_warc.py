@@ -18,8 +18,8 @@ PAGES = "page_id bigint, url string, html string"
 
 
 def record(position, kind, http_header, payload):
-    content_type = "application/http" if http_header else "text/plain"
-    fields = f"warc-type:  {kind}\r\nWARC-Record-ID: <urn:x:{position}>\r\nX-Note: caf\xe9\r\ncontent-type: {content_type}"
+    media = "application/http" if http_header else "text/plain"
+    fields = f"warc-type:  {kind}\r\nWARC-Record-ID: <urn:x:{position}>\r\nX-Note: caf\xe9\r\ncontent-type: {media}"
     header = f"WARC/1.0\r\n{fields}\r\ncontent-length: {len(http_header + payload)}\r\n\r\n"
     return "crawl.warc", position, header.encode("latin-1"), http_header, payload
 
@@ -84,7 +84,9 @@ def test_the_bytes_of_a_response(spark):
 
 def test_foreign_records_come_back_byte_for_byte_or_as_revisits(spark, tmp_path, settings):
     (tmp_path / "crawl.warc").write_bytes(file_content(CRAWL))
-    archive = ContentArchive.create(read_warc(warc_files(spark, str(tmp_path)), str(tmp_path)), str(tmp_path / "archive"))
+    archive = ContentArchive.create(
+        read_warc(warc_files(spark, str(tmp_path)), str(tmp_path)), str(tmp_path / "archive")
+    )
     with settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert_rows(archive.records(), CRAWL)
     written = write_warc(archive.records().orderBy("position").coalesce(1), str(tmp_path / "out"))
@@ -103,7 +105,8 @@ def test_foreign_records_come_back_byte_for_byte_or_as_revisits(spark, tmp_path,
 def test_a_changed_or_missing_payload_is_noticed(spark, tmp_path):
     archive = ContentArchive.create(table(spark, RECORDS, CRAWL), str(tmp_path))
     changed = archive.payloads.withColumn("payload", F.concat("payload", F.lit(b"!")))
-    for payloads, complaint in ((changed, "a damaged payload"), (archive.payloads.where("n_records = 1"), "no payload")):
+    incomplete = archive.payloads.where("n_records = 1")
+    for payloads, complaint in ((changed, "a damaged payload"), (incomplete, "no payload")):
         with pytest.raises(Exception, match=complaint):
             ContentArchive(archive.headers, payloads).records().collect()
 
