@@ -123,7 +123,8 @@ def test_stopped_and_failed_runs_leave_no_trace(spark, awkward, folder, tmp_path
 
 def test_a_backup_in_slices_that_was_stopped_ends_like_an_undisturbed_one(spark, data_dir, tmp_path):
     sliced = checkpointed_backup(spark, data_dir, str(tmp_path / "sliced"))
-    whole, resumed = run_backup(Landing(spark, data_dir).mail, str(tmp_path)), Store(spark, f"{tmp_path}/sliced/archive")
+    whole = run_backup(Landing(spark, data_dir).mail, str(tmp_path))
+    resumed = Store(spark, f"{tmp_path}/sliced/archive")
 
     assert rows(sliced.drop("slice_no", "attempt")) == rows(tables.email_states(whole).select(sliced.columns[:-2]))
     assert rows(tables.account_totals(resumed)) == rows(tables.account_totals(whole))

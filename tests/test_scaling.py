@@ -239,7 +239,9 @@ def test_a_later_run_skips_old_landing_files_and_an_account_lies_in_few_files(sp
         assert unseen_records(archive, source, 2 * second) is source.emails
         assert unseen_records(archive, replace(source, emails=landed), second) is landed
         for table in (EMAILS, BLOBS, POSTINGS, STORED_DOCUMENTS):
-            files = rows(archive.read(table).groupBy("_metadata.file_path").agg(F.min("account_id"), F.max("account_id")))
+            files = rows(
+                archive.read(table).groupBy("_metadata.file_path").agg(F.min("account_id"), F.max("account_id"))
+            )
             assert 1 < sum(low <= 1 <= high for _, low, high in files) < len(files) / 3
     with settings({"spark.sql.maxMetadataStringLength": "1000"}):
         assert "GreaterThanOrEqual(landed_at" in executed_plan(unseen_records(archives[0], source, second))
