@@ -25,7 +25,7 @@ _PIECE, _EARLIER, _END, _SCORE = range(4)
 class Memo(dict):
     """Remembers a function's results, and starts afresh when it holds too many."""
 
-    def __init__(self, function: Callable, capacity: int = 1_000_000) -> None:
+    def __init__(self, function: Callable, capacity: int = 500_000) -> None:
         self._function, self._capacity = function, capacity
 
     def __missing__(self, key: Hashable) -> object:
