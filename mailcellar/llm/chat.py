@@ -64,9 +64,9 @@ def format_conversations(
 ) -> DataFrame:
     """Assemble rows of ``conv_id``, ``turn``, ``role`` and ``text``. Other columns are ignored.
 
-    Returns ``conv_id``, ``part_no``, ``input_ids`` and ``loss_mask``. A conversation is one row, or if it has more
-    than ``turns_per_part`` turns, several that continue each other. One with more than ``max_task_turns`` is sorted
-    and assembled by many tasks. Texts are never shortened.
+    Returns ``conv_id``, ``part_no``, ``is_long``, ``input_ids`` and ``loss_mask``. A conversation is one row unless
+    it is long: one of ``turns_per_part`` turns or more comes in parts that continue each other, and one of more than
+    ``max_task_turns`` is sorted and assembled by many tasks. Texts are never shortened.
 
     A null role or text is empty. Turns without a number come last, and equal numbers are ordered by role and text.
     A repeated row is a further turn. Rows without a ``conv_id`` are one conversation. No rows give no rows.
@@ -81,7 +81,8 @@ def format_conversations(
         return _Codec(template).assemble
 
     assembled = per_slice(assemble_turns, "struct<input_ids: array<int>, loss_mask: array<boolean>>", "turns")
-    return parts.select("conv_id", "part_no", fields(assembled))
+    is_long = F.expr(f"part_no > 0 OR size(turns) = {turns_per_part} AS is_long")
+    return parts.select("conv_id", "part_no", is_long, fields(assembled))
 
 
 def rendered(input_ids: Column | str, template: ChatTemplate) -> Column:
@@ -114,7 +115,9 @@ def conversation_digests(formatted: DataFrame, template: ChatTemplate) -> DataFr
         while some := list(islice(digests, _DIGESTS_PER_BATCH)):
             yield pa.record_batch(list(zip(*some)), schema=arrow_schema)
 
-    in_order = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "part_no")
+    # A digest takes its bytes in order, so the parts of a long conversation have to meet. The others stay in place.
+    long_ones = formatted.where("is_long").repartition("conv_id").sortWithinPartitions("conv_id", "part_no")
+    in_order = formatted.where("NOT is_long").union(long_ones)
     return in_order.select("conv_id", "input_ids", "loss_mask").mapInArrow(digest, schema)
 
 

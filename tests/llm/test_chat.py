@@ -33,7 +33,8 @@ def test_ids_mask_and_rendered_text(spark, vocabulary, encode_whole):
         template = ChatTemplate(vocabulary, learn_to_stop=learn_to_stop)
         formatted = format_conversations(turns, template)
         mask = [False] * len(question) + [True] * len(answer) + [learn_to_stop, False]
-        assert rows(formatted.select("*", rendered("input_ids", template))) == [(1, 0, [*question, *answer, 50258, 198], mask, text)]
+        shown = formatted.select("*", rendered("input_ids", template))
+        assert rows(shown) == [(1, 0, False, [*question, *answer, 50258, 198], mask, text)]
         expected = digests(1, [("user", "Hi"), ("assistant", "\nSure<|im_end|>")])
         assert rows(conversation_digests(formatted, template)) == [(*expected, len(text))]
 
@@ -44,13 +45,16 @@ def test_odd_turns_are_read_back_exactly(spark, vocabulary):
     given_rows = [(1, n, "assistant", text) for n, text in enumerate(texts)] + [(None, 0, "user", "lost")]
     given_rows += [(2, None, "user", "last"), (2, 5, "user", "b"), (2, 5, "user", "a"), (2, 5, "user", "a")]
     given_rows += [(2, 0, None, None), (2, 1, odd_role, "|")]
-    source, template = with_clashing(table(spark, TURNS, given_rows), "rank", "part_no", "turns"), ChatTemplate(vocabulary)
+    source = with_clashing(table(spark, TURNS, given_rows), "rank", "part_no", "turns")
+    template = ChatTemplate(vocabulary)
     expected = [
         digests(1, [("assistant", text or "") for text in texts]),
         digests(2, [("", ""), (odd_role, "|"), ("user", "a"), ("user", "a"), ("user", "b"), ("user", "last")]),
         digests(None, [("user", "lost")]),
     ]
-    assert_rows(conversation_digests(format_conversations(source, template), template).drop("formatted_chars"), expected)
+    assert_rows(
+        conversation_digests(format_conversations(source, template), template).drop("formatted_chars"), expected
+    )
     assert rows(conversation_digests(format_conversations(source.limit(0), template), template)) == []
 
 
