@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mailcellar.llm.columns import lists
+from mailcellar.llm.columns import fields, lists
 from mailcellar.llm.mtree import Page, build_pages, search_pages
 from mailcellar.operators.ranking import first_per_group, top_per_group
 from mailcellar.sources.scratch import materialize
@@ -90,7 +90,7 @@ def top_k(index: DataFrame, queries: DataFrame, k: int, skip_own_id: bool = Fals
 
 def _dealt(rows: DataFrame, id_column: str, group_column: str, group_size: int) -> tuple[DataFrame, int]:
     """The usable rows as ``id``, ``vector`` and the number of their group, and how many groups there are."""
-    typed = rows.selectExpr(f"bigint({id_column}) AS id", "CAST(embedding AS array<double>) AS vector")
+    typed = rows.select(fields(F.expr(f"struct(bigint({id_column}) AS id, embedding::array<double> AS vector)")))
     usable = typed.where(F.col("id").isNotNull() & F.forall("vector", lambda x: F.abs(x) <= _LARGEST_COMPONENT))
     n_groups = max(math.ceil(rows.count() / group_size), 1)
     group = F.pmod(F.xxhash64("id"), F.lit(n_groups)).cast("int")
