@@ -71,6 +71,7 @@ def test_odd_long_and_repeated_rows(spark, model):
     encoded = [(key, library.encode(text or "")) for key, text in given_rows]
     assert_rows(encode_documents(source, model), [(key, ids, len(ids), key is not None) for key, ids in encoded])
     assert rows(encode_documents(source.limit(0), model)) == []
+    assert rows(encode_documents(documents(spark, [None]), model)) == [(0, [], 0, True)]
 
 
 @pytest.mark.parametrize("with_bytes", [True, False])
