@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from mailcellar.operators.skew import MAX_GROUP_ROWS, lookup, split_by_group_size
+from mailcellar.operators.skew import MAX_GROUP_ROWS, lookup_group, split_by_group_size
 from mailcellar.sources.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -32,7 +32,7 @@ def highest_early_limit(spark: SparkSession) -> int:
 
 
 def rank_rows(rows: DataFrame, keys: Sequence[str], order: Order, max_group_rows: int = MAX_GROUP_ROWS) -> DataFrame:
-    """Every row with its ``rank`` in its group, from 1. The keys must not be null and the order must have no ties."""
+    """Every row with its ``rank`` in its group, from 1. Null is a key like any other. Ties come in any order."""
     small, large = split_by_group_size(rows, keys, max_group_rows)
     ranked = _ranked_by_window(small, keys, order).withColumn("rank", F.col("rank").cast("bigint"))
     return ranked if large is None else ranked.unionByName(_ranked_in_slices(large, keys, order))
@@ -51,4 +51,4 @@ def _ranked_in_slices(rows: DataFrame, keys: Sequence[str], order: Order) -> Dat
     slices = placed.groupBy(*keys, "slice").agg(F.count("*").alias("size"), F.max("place").alias("last_place"))
     last_rank = F.sum("size").over(Window.partitionBy(*keys).orderBy("slice"))
     shifts = slices.select(*keys, "slice", (last_rank - F.col("last_place")).alias("shift"))
-    return lookup(placed, shifts, [*keys, "slice"]).select(*rows.columns, F.expr("place + shift AS rank"))
+    return lookup_group(placed, shifts, [*keys, "slice"]).select(*rows.columns, F.expr("place + shift AS rank"))

@@ -27,6 +27,12 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return left.join(right, ["key_hash", *keys], how).drop("key_hash")
 
 
+def lookup_group(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """A ``lookup`` in which null keys match each other, as they do in a grouping."""
+    left, right = (side.withColumn("group_key", F.struct(*keys)) for side in (rows, groups))
+    return lookup(left, right.drop(*keys), ["group_key"], how).drop("group_key")
+
+
 def join_many_to_many(rows: DataFrame, partners: DataFrame, keys: Sequence[str], spread_by: str) -> DataFrame:
     """An inner join in which the rows of a key with many partners are spread over tasks, each with all partners.
 
@@ -48,4 +54,4 @@ def split_by_group_size(rows: DataFrame, keys: Sequence[str], max_rows: int) ->
     if large.isEmpty():
         return rows, None
     large = materialize(large)
-    return lookup(rows, large, keys, "left_anti"), lookup(rows, large, keys, "left_semi")
+    return lookup_group(rows, large, keys, "left_anti"), lookup_group(rows, large, keys, "left_semi")
