@@ -1,7 +1,8 @@
 """Encoding and decoding with a SentencePiece model, by a streaming Viterbi search. Nothing is shuffled."""
 
+import re
 from array import array
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,27 +23,31 @@ _PAIR_TABLE_SIZE = 1 << 22
 
 @dataclass(frozen=True)
 class PieceModel:
-    """What tasks need of a unigram or BPE model. ``surfaces`` has the bytes that each id decodes to."""
+    """What tasks need of a unigram or BPE model.
+
+    ``surfaces`` has the bytes that each id decodes to, and ``symbol_ids`` the user-defined pieces.
+    """
 
     model_file: bytes
     pieces: Pieces
     surfaces: list[bytes]
     byte_ids: dict[int, int]
+    symbol_ids: dict[str, int]
     unknown_id: int
     adds_space: bool
 
 
 def load_model(path: str | None = None) -> PieceModel:
-    """Raises ``ValueError`` for other kinds of model, and for one with user-defined or unused pieces."""
+    """Raises ``ValueError`` for other kinds of model, and for one with pieces that are marked as unused."""
     content = read_vocabulary(path, "piece_bpe_32k.model")
     model, kinds = ModelProto.FromString(content), ModelProto.SentencePiece
     spec = model.trainer_spec
     if spec.model_type not in (TrainerSpec.UNIGRAM, TrainerSpec.BPE) or spec.treat_whitespace_as_suffix:
         raise ValueError("only unigram and BPE models whose words begin with their space are supported")
-    ids, byte_ids, surfaces = {}, {}, []
+    ids, byte_ids, symbol_ids, surfaces = {}, {}, {}, []
     for number, entry in enumerate(model.pieces):
-        if entry.type == kinds.NORMAL:
-            ids[entry.piece] = number
+        if entry.type in (kinds.NORMAL, kinds.USER_DEFINED):
+            (ids if entry.type == kinds.NORMAL else symbol_ids)[entry.piece] = number
             surfaces.append(entry.piece.replace(_SPACE_MARK, " ").encode())
         elif entry.type == kinds.BYTE:
             surfaces.append(bytes.fromhex(entry.piece[3:5]))
@@ -50,16 +55,18 @@ def load_model(path: str | None = None) -> PieceModel:
         elif entry.type in (kinds.UNKNOWN, kinds.CONTROL):
             surfaces.append(spec.unk_surface.encode() if entry.type == kinds.UNKNOWN else b"")
         else:
-            raise ValueError(f"the user-defined or unused piece {entry.piece!r} is not supported")
+            raise ValueError(f"the unused piece {entry.piece!r} is not supported")
     pieces = Pieces(ids, [entry.score for entry in model.pieces], spec.model_type == TrainerSpec.BPE)
-    return PieceModel(content, pieces, surfaces, byte_ids, spec.unk_id, model.normalizer_spec.add_dummy_prefix)
+    adds_space = model.normalizer_spec.add_dummy_prefix
+    return PieceModel(content, pieces, surfaces, byte_ids, symbol_ids, spec.unk_id, adds_space)
 
 
 def encode(text: Column | str, model: PieceModel) -> Column:
     """The ids of a whole text, of any length; none for a null or empty one.
 
     A character without a piece becomes its bytes, or the unknown id if the model has none. Between paths of equal
-    score, the one with the longer last piece wins.
+    score, the one with the longer last piece wins. User-defined pieces are taken whole before the search, from the
+    left and the longest first.
     """
     workers_encoder = _one_encoder_per_worker(model)
 
@@ -130,6 +137,7 @@ class _Encoder:
         self._normalize = SentencePieceProcessor(model_proto=model.model_file).normalize
         self._search = StreamingViterbi(model.pieces)
         self._packed_ids = _RunMemo(self._search_run)
+        self._symbols = re.compile("|".join(map(re.escape, sorted(model.symbol_ids, key=len, reverse=True))))
         self._may_be_joined = np.zeros(_PAIR_TABLE_SIZE, bool)
         last_chars = starts_of(list(map(len, model.pieces.ids)))[1:-1] - 1
         self._may_be_joined[np.delete(_pair_hashes("".join(model.pieces.ids)), last_chars)] = True
@@ -148,12 +156,22 @@ class _Encoder:
         is_cut = np.ones(len(whole) + 1, bool)
         is_cut[1:-1] = ~self._may_be_joined[_pair_hashes(whole)]
         is_cut[text_starts] = True
+        for start, end in self._symbol_spans(whole, text_starts):
+            is_cut[start:end] = False
+            is_cut[start] = is_cut[end] = True
         content = whole.encode() + b" "
         offsets = np.flatnonzero(np.frombuffer(content, np.uint8) >> 6 != 0b10)[is_cut]
         runs = pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(content))
         return runs.dictionary_encode(), np.searchsorted(np.flatnonzero(is_cut), text_starts)
 
+    def _symbol_spans(self, whole: str, text_starts: np.ndarray) -> Iterator[tuple[int, int]]:
+        if self._model.symbol_ids:
+            for start, end in zip(text_starts, text_starts[1:]):
+                yield from (found.span() for found in self._symbols.finditer(whole, start, end))
+
     def _search_run(self, run: str) -> bytes:
+        if run in self._model.symbol_ids:
+            return array("i", [self._model.symbol_ids[run]]).tobytes()
         ids = self._search.feed(run) + self._search.finish()
         return array("i", ids if min(ids) >= 0 else self._without_unknown_characters(ids)).tobytes()
 

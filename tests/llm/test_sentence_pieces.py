@@ -89,6 +89,19 @@ def test_a_unigram_model_gets_the_ids_of_the_library(spark, model, tmp_path, wit
     assert_rows(found, [(key, library.encode(text or "")) for key, text in enumerate(HARD_TEXTS)])
 
 
+def test_user_defined_pieces_stay_whole_as_they_do_in_the_library(spark, model, tmp_path):
+    changed = ModelProto.FromString(model.model_file)
+    # The symbols are made up to overlap each other and ordinary pieces.
+    for symbol in ("<sep>", "<sep>>", "p><", "\n\n", "e▁e", "日本語"):
+        changed.pieces.add(piece=symbol, type=ModelProto.SentencePiece.USER_DEFINED)
+    (tmp_path / "symbols.model").write_bytes(changed.SerializeToString())
+    library = SentencePieceProcessor(model_proto=changed.SerializeToString())
+    texts = [*ODD_TEXTS, "<sep>", "a<sep><sep>>>b <se", "p> top><sep", "the end\n\n\n\n\nthere ever"]
+    found = encode_documents(documents(spark, texts).coalesce(1), load_model(str(tmp_path / "symbols.model")))
+    expected = [library.encode(text or "") for text in texts]
+    assert_rows(found, [(key, ids, len(ids), True) for key, ids in enumerate(expected)])
+
+
 def test_decoding_odd_ids(spark, model):
     the, lone_byte = model.pieces.ids["▁the"], model.byte_ids[0xC3]
     cases = [(None, ""), ([], ""), ([1, the, the, 2], "the the"), ([the, lone_byte], "the�")]
