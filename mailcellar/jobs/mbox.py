@@ -4,7 +4,7 @@ The variant is mboxrd (RFC 4155 describes the family): a line that could pass fo
 more ``>`` in front, which readers take off again. A message that does not end in a line break is given one.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailcellar.functions.records import size_bytes
@@ -17,7 +17,8 @@ from mailcellar.sources.files import list_files, write_files
 from mailcellar.sources.hadoop import HadoopPath
 from mailcellar.sources.scratch import materialize, save
 
-# A task holds a whole part in memory, so a mailbox is divided into parts of about this size.
+# A task holds a whole part in memory, so a mailbox is divided into parts of about this size. However its emails
+# fall, no part is larger than twice this and one more message.
 PART_BYTES = 16 << 20
 
 _FOLDER_KEY = ["account_id", "mailbox_id"]
@@ -49,14 +50,20 @@ def restore_as_mbox(
 
 
 def _with_parts(filed: DataFrame, blobs: DataFrame, part_bytes: int) -> DataFrame:
-    """Deal each mailbox's emails out among as many parts as its bytes need."""
+    """Deal each mailbox's emails out among as many parts as its bytes need, and cut those that overflow."""
     # An archive knows the sizes of its messages, which spares reading them twice.
     sizes = blobs.select(*BLOB_KEY, "size_bytes" if "size_bytes" in blobs.columns else size_bytes()).distinct()
     status = export_status(["mailbox_id", "id"], is_absent=F.isnull("size_bytes"))
     sized = materialize(lookup(filed, sizes, BLOB_KEY, "left").withColumn("status", status))
-    n_parts = F.ceil(F.sum(F.col("size_bytes") + _SEPARATOR_BYTES) / part_bytes).alias("n_parts")
+    entry_bytes = F.zeroifnull("size_bytes") + _SEPARATOR_BYTES
+    n_parts = F.ceil(F.sum(entry_bytes) / part_bytes).alias("n_parts")
     divided = lookup(sized, sized.groupBy(*_FOLDER_KEY).agg(n_parts), _FOLDER_KEY)
-    file_path = F.format_string("%s/%05d.mbox", "mailbox_id", F.pmod(F.xxhash64("id"), "n_parts"))
+    part_no = F.pmod(F.xxhash64("id"), "n_parts")
+    earlier = Window.partitionBy(*_FOLDER_KEY, part_no).orderBy("received_at", "id")
+    bytes_before = F.sum(entry_bytes).over(earlier) - entry_bytes
+    overflow_no = F.floor(bytes_before / (2 * part_bytes))
+    suffix = F.when(overflow_no > 0, F.format_string("-%d", overflow_no)).otherwise("")
+    file_path = F.format_string("%s/%05d%s.mbox", "mailbox_id", part_no, suffix)
     return divided.select(*filed.columns, "status", F.when(F.col("status") == "written", file_path).alias("file_path"))
 
 

@@ -64,6 +64,18 @@ def test_a_large_mailbox_is_divided_and_lines_that_look_like_separators_survive(
         assert days_in_part == sorted(days_in_part)
 
 
+def test_a_part_that_is_dealt_all_the_mail_is_cut(spark, tmp_path):
+    in_one_part = spark.range(2000).selectExpr("'e' || id AS id").where("pmod(xxhash64(id), 6) = 0").take(60)
+    content = b"x" * 954 + b"\n"
+    emails = [email(row.id, blob_id="B") for row in in_one_part]
+    landing = write_landing(tmp_path / "landing", emails=emails, blobs=[blob("B", content)])
+
+    restore_as_mbox(*archived_mail(spark, landing), str(tmp_path / "files"), str(tmp_path / "manifest"), 10_000)
+
+    sizes = {name: len(part) for name, part in files_in(tmp_path / "files/1/in").items()}
+    assert sizes == {"00000.mbox": 20_000, "00000-1.mbox": 20_000, "00000-2.mbox": 20_000}
+
+
 def test_a_smaller_restore_is_refused_where_parts_of_a_larger_one_would_stay(spark, tmp_path):
     emails = [email(f"e{n}", blob_id="B") for n in range(40)]
     emails, blobs = archived_mail(spark, write_landing(tmp_path / "landing", emails=emails, blobs=[blob("B")]))
