@@ -89,9 +89,12 @@ def note_missing_blobs(archive: Store, waiting: DataFrame, blobs: DataFrame) ->
 
 def upsert_mailboxes(archive: Store, listings: DataFrame) -> DataFrame:
     """Add what is news in the listings. A mailbox's newest version wins whenever it arrives; none is ever deleted."""
-    same_history = [*MAILBOX_KEY, "record_no", "first_seen_at", "last_seen_at"]
-    news = mailbox_histories(listings).join(archive.read(MAILBOXES), same_history, "left_anti")
-    return archive.append(MAILBOXES, news)
+    is_known = F.expr(
+        """known.account_id = listed.account_id AND known.id = listed.id AND known.record_no >= listed.record_no
+        AND known.first_seen_at <= listed.first_seen_at AND known.last_seen_at >= listed.last_seen_at"""
+    )
+    listed, known = mailbox_histories(listings).alias("listed"), archive.read(MAILBOXES).alias("known")
+    return archive.append(MAILBOXES, listed.join(known, is_known, "left_anti"))
 
 
 def quarantine_records(archive: Store, records: DataFrame) -> DataFrame:

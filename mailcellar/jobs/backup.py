@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailcellar.jobs import archive as tables
-from mailcellar.jobs.intake import note_seen, unseen_records
+from mailcellar.jobs.intake import note_seen_listings, note_seen_records, unseen_listings, unseen_records
 from mailcellar.operators.progress import OVERLAP, behind_cursor, from_cursor, marks_reached
 from mailcellar.operators.ranking import rank_rows
 from mailcellar.operators.skew import lookup
@@ -52,9 +52,9 @@ def write_data(archive: Store, source: MailSource, overlap: timedelta | None = O
     added, *_ = run_together(
         archive.spark,
         lambda: write_mail(archive, replace(source, emails=_taken(archive, records, overlap))),
-        lambda: tables.upsert_mailboxes(archive, source.mailboxes),
+        lambda: _write_mailboxes(archive, source, records),
         lambda: tables.quarantine_records(archive, records),
-        lambda: note_seen(archive, source, records, overlap),
+        lambda: note_seen_records(archive, source, records, overlap),
     )
     return added
 
@@ -77,14 +77,14 @@ def write_slices(
     due, *_ = run_together(
         archive.spark,
         lambda: materialize(tables.not_archived(archive, _taken(archive, records, overlap))),
-        lambda: tables.upsert_mailboxes(archive, source.mailboxes),
+        lambda: _write_mailboxes(archive, source, records),
         lambda: tables.quarantine_records(archive, records),
     )
     ranked = materialize(rank_rows(due.withColumn("everyone", F.lit(0)), ["everyone"], ["received_at", *EMAIL_KEY]))
     n_due = ranked.count()
     for first in range(1, max(n_due, 1) + 1, max_emails):
         if first + max_emails > n_due:
-            note_seen(archive, source, records, overlap)
+            note_seen_records(archive, source, records, overlap)
         emails = ranked.where(F.col("rank").between(first, first + max_emails - 1)).select(due.columns)
         with short_lived_scratch():
             added = write_mail(archive, replace(source, emails=emails))
@@ -139,6 +139,12 @@ def write_mail(archive: Store, source: MailSource) -> Additions:
     return Additions(new_emails, new_blobs, new_documents)
 
 
+def _write_mailboxes(archive: Store, source: MailSource, records: DataFrame) -> None:
+    listings = unseen_listings(archive, source, records)
+    tables.upsert_mailboxes(archive, listings)
+    note_seen_listings(archive, source, listings)
+
+
 def _taken(archive: Store, records: DataFrame, overlap: timedelta | None) -> DataFrame:
     return records if overlap is None else from_cursor(records, archive.read(tables.PROGRESS), overlap)
 

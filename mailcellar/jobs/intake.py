@@ -1,7 +1,8 @@
-"""Reading only the records that have landed since an archive's last run.
+"""Reading only the email records and mailbox listings that have landed since an archive's last run.
 
-A record that one run has seen was either taken or lay behind its account's cursor, and cursors never move back. Each
-run therefore notes the latest landing time, and the next filters on it at the scan, which skips older files.
+A record that one run has seen was either taken or lay behind its account's cursor, and cursors never move back. A
+listing that it has seen is merged for good. Each run therefore notes the latest landing times, and the next filters
+on them at the scan, which skips older files.
 """
 
 from datetime import timedelta
@@ -15,29 +16,51 @@ from mailcellar.sources.store import Store
 # Writers that land files side by side may publish a record this long after one with a later landing time.
 LANDING_GRACE = timedelta(days=1)
 
-_NOTE = "intake"
+_RECORDS_NOTE, _LISTINGS_NOTE = "intake", "listings"
 
 
 def unseen_records(archive: Store, source: MailSource, overlap: timedelta | None) -> DataFrame:
     """The source's records less those that an earlier run over the same folder has settled, with no less overlap."""
-    note = archive.notes.get(_NOTE)
-    if not note or note["folder"] != source.whole_folder or overlap is None:
+    note = archive.notes.get(_RECORDS_NOTE)
+    if not note or overlap is None or overlap.total_seconds() > note["overlap_seconds"]:
         return source.emails
-    if overlap.total_seconds() > note["overlap_seconds"]:
-        return source.emails
-    since = F.timestamp_seconds(F.lit(note["landed_seconds"] - int(LANDING_GRACE.total_seconds())))
-    return source.emails.where((F.col("landed_at") >= since) | F.isnull("landed_at"))
+    return _landed_since(note, source, source.emails)
+
+
+def unseen_listings(archive: Store, source: MailSource, records: DataFrame) -> DataFrame:
+    """The listings to go with the ``unseen_records``: the new ones, or all if those are all of a landing folder's."""
+    note, is_full_pass = archive.notes.get(_LISTINGS_NOTE), source.folder_of(records) is not None
+    return source.mailboxes if not note or is_full_pass else _landed_since(note, source, source.mailboxes)
+
+
+def note_seen_records(archive: Store, source: MailSource, records: DataFrame, overlap: timedelta | None) -> None:
+    """Note, for the next commit, how far a run has read the email records."""
+    if overlap is not None and (note := _reached(records, source.folder_of(source.emails))):
+        archive.notes[_RECORDS_NOTE] = note | {"overlap_seconds": overlap.total_seconds()}
 
 
-def note_seen(archive: Store, source: MailSource, records: DataFrame, overlap: timedelta | None) -> None:
-    """Note, for the next commit, how far a run has read. A landing time in the future counts as now."""
-    if source.whole_folder and overlap is not None:
-        landed = records.where("landed_at IS NOT NULL").select(F.least("landed_at", F.now()).alias("at"))
-        if (seconds := landed.agg(F.max(F.unix_seconds("at"))).first()[0]) is not None:
-            note = {"folder": source.whole_folder, "landed_seconds": seconds}
-            archive.notes[_NOTE] = note | {"overlap_seconds": overlap.total_seconds()}
+def note_seen_listings(archive: Store, source: MailSource, listings: DataFrame) -> None:
+    """Note, for the next commit, how far a run has read the mailbox listings."""
+    if note := _reached(listings, source.folder_of(source.mailboxes)):
+        archive.notes[_LISTINGS_NOTE] = note
 
 
 def forget_seen(archive: Store) -> None:
     """Let the run after the next commit read all records again, as it must once a cursor has been moved back."""
-    archive.notes.pop(_NOTE, None)
+    archive.notes.pop(_RECORDS_NOTE, None)
+
+
+def _landed_since(note: dict, source: MailSource, table: DataFrame) -> DataFrame:
+    if note["folder"] != source.folder_of(table):
+        return table
+    since = F.timestamp_seconds(F.lit(note["landed_seconds"] - int(LANDING_GRACE.total_seconds())))
+    return table.where((F.col("landed_at") >= since) | F.isnull("landed_at"))
+
+
+def _reached(rows: DataFrame, folder: str | None) -> dict | None:
+    """The latest landing time of a folder's rows, if they have any. One in the future counts as now."""
+    if folder is None:
+        return None
+    landed = rows.where("landed_at IS NOT NULL").select(F.least("landed_at", F.now()).alias("at"))
+    seconds = landed.agg(F.max(F.unix_seconds("at"))).first()[0]
+    return None if seconds is None else {"folder": folder, "landed_seconds": seconds}

@@ -11,10 +11,10 @@ from mailcellar import schemas
 
 
 class Origin(NamedTuple):
-    """A landing folder, and all the email records that had landed there by some time."""
+    """A landing folder, and tables that each hold all the rows that had landed there by some time."""
 
     folder: str
-    emails: DataFrame
+    tables: tuple[DataFrame, ...]
 
 
 @dataclass(frozen=True)
@@ -27,22 +27,16 @@ class MailSource:
     accounts: DataFrame | None = None
     origin: Origin | None = None
 
-    @property
-    def whole_folder(self) -> str | None:
-        """The landing folder, unless the emails have since been filtered or exchanged."""
-        return self.origin.folder if self.origin and self.origin.emails is self.emails else None
+    def folder_of(self, table: DataFrame) -> str | None:
+        """The landing folder of one of the tables, unless that has since been filtered or exchanged."""
+        return self.origin.folder if self.origin and any(table is whole for whole in self.origin.tables) else None
 
     def as_of(self, time: datetime) -> "MailSource":
         """The source as a run at that time would have seen it."""
-        visible = F.col("landed_at") < time
-        emails = self.emails.where(visible)
-        return replace(
-            self,
-            mailboxes=self.mailboxes.where(visible),
-            emails=emails,
-            blobs=self.blobs.where(visible),
-            origin=Origin(self.whole_folder, emails) if self.whole_folder else None,
-        )
+        tables = {"mailboxes": self.mailboxes, "emails": self.emails, "blobs": self.blobs}
+        visible = {name: table.where(F.col("landed_at") < time) for name, table in tables.items()}
+        whole = tuple(visible[name] for name, table in tables.items() if self.folder_of(table))
+        return replace(self, **visible, origin=self.origin and Origin(self.origin.folder, whole))
 
 
 @dataclass(frozen=True)
@@ -90,8 +84,8 @@ class Landing:
 
     @property
     def mail_without_search(self) -> MailSource:
-        emails = self.emails
-        return MailSource(self.mailboxes, emails, self.blobs, origin=Origin(self.folder, emails))
+        mailboxes, emails = self.mailboxes, self.emails
+        return MailSource(mailboxes, emails, self.blobs, origin=Origin(self.folder, (mailboxes, emails)))
 
     def _read(self, table: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{table}.parquet")
