@@ -1,4 +1,4 @@
-"""One small made-up account, with the rows of many jobs and their side tables worked out by hand."""
+"""Small made-up accounts, with the rows of many jobs and their side tables worked out by hand."""
 
 import hashlib
 
@@ -12,7 +12,19 @@ from mailcellar.search.index import partial_index
 from mailcellar.sources.landing import Landing
 from mailcellar.sources.store import Store
 from tests import builders
-from tests.builders import JANUARY, MAY, account, at, blob, email, fetch_request, mailbox, stored, write_landing
+from tests.builders import (
+    JANUARY,
+    MAY,
+    account,
+    address,
+    at,
+    blob,
+    email,
+    fetch_request,
+    mailbox,
+    stored,
+    write_landing,
+)
 from tests.compare import assert_rows, rows
 
 JOBS = ready_made_jobs()
@@ -47,6 +59,82 @@ EXPECTED = {
     "search_match_all": ("id score", [("a", 1.0), ("b", 1.0)]),
     "search_range": ("range_no id", [(2, "a")]),
     "search_term_set": ("id", [("b",)]),
+    "backup_restart": (
+        "run_no n_emails n_blobs n_indexed n_mailboxes last_processed_date",
+        [(1, 1, 1, 1, 2, JANUARY), (2, 0, 0, 0, 2, JANUARY), (3, 1, 1, 1, 2, MAY)],
+    ),
+    "compact_archive": ("id record_no content_md5", [("a", 1, LUNCH_MD5), ("b", 3, BILL_MD5), ("late", 4, None)]),
+    "import_stored_archive": (
+        "kind object_id outcome",
+        [
+            ("email", "a", "imported"),
+            ("email", "gone", "imported"),
+            ("email", None, "unreadable"),
+            ("blob", "Bold", "imported"),
+            ("mailbox", "in", "imported"),
+            ("progress", None, "imported"),
+        ],
+    ),
+    "backup_status": ("n_emails n_blobs n_mailboxes blob_bytes last_processed_date", [(2, 1, 1, 3, MARCH)]),
+    "verify_stored_archive": (
+        "object_path problem",
+        [
+            ("/emails/a/a.json", "missing_blob"),
+            ("/emails/gon/gone.json", "unknown_mailbox"),
+            ("/emails/cut/cut.json", "unreadable"),
+            ("/blobs/xx/Bold", "misplaced"),
+        ],
+    ),
+    "repair_stored_archive": ("object_id status", [("cut", "lost"), ("work", "written"), ("Ba", "written")]),
+    "backup_to_objects": (
+        "object_id status",
+        [("Bold", "no_blob"), *((name, "written") for name in ("b", "Ba", "Bb", "in", "work"))],
+    ),
+    "open_messages": ("fetch_id blob_id status", [(3, "Ba", "not_found"), (4, "Ba", "not_found")]),
+    "export_objects": (
+        "object_path title stamp",
+        [
+            ("/emails/a/a.json", "Hotel", JANUARY),
+            ("/emails/b/b.json", "Refund", MAY),
+            ("/emails/lat/late.json", None, at("2023-06-01")),
+            ("/blobs/Ba/Ba", None, None),
+            ("/blobs/Bb/Bb", None, None),
+            ("/mailboxes/in.json", "Inbox", None),
+            ("/mailboxes/work.json", "Work", None),
+            ("/progress/email.json", None, MAY),
+        ],
+    ),
+    "validate_emails": ("record_no problem", [(5, "missing_id")]),
+    "reconcile_mailbox_counts": ("id n_archived n_current n_unread", [("in", 3, 2, 2), ("work", 0, 1, 1)]),
+    "email_changes": ("id change member", [("a", "mailbox_removed", "in"), ("a", "mailbox_added", "work")]),
+    "mailbox_changes": ("change old_value new_value", [("renamed", "In", "Inbox"), ("vanished", "Work", None)]),
+    "size_backup_overlap": ("n_emails n_missed n_undated", [(3, 1, 0)] * 5),
+    "streaming_backup": ("id record_no indexed", [("a", 1, True), ("b", 3, True), ("late", 4, False)]),
+    "stream_mailboxes": ("name first_seen_at last_seen_at", [("Inbox", JANUARY, MAY), ("Work", JANUARY, JANUARY)]),
+    "stream_attach_blobs": ("blob_id status", [("Ba", "on_time"), ("Bb", "on_time"), ("Blate", "missing")]),
+    "stream_daily_volume": ("received_date n_late", [("2023-06-01", 1), ("2024-01-10", 0), ("2024-05-10", 0)]),
+}
+
+# The whole rows of the reports, for two accounts that have got the same message.
+EXPECTED_REPORTS = {
+    "address_book": [
+        (1, "ann@x.example", "Ann", 2, 1, 0, 3, JANUARY, MAY),
+        (1, "bo@x.example", None, 0, 1, 1, 1, JANUARY, JANUARY),
+    ],
+    "storage_usage": [(1, "Fs", 3, 2, 13, 8, 5), (2, "Fs", 1, 1, 5, 5, 5), (3, "Fs", 0, 0, 0, 0, 0)],
+    "trace_message_copies": [("m1", 3, 2, 2, JANUARY, MARCH)],
+    "mailbox_paths": [
+        (1, "in", "ok", "in", 0, "In"),
+        (1, "sub", "ok", "in", 1, "In/Sub"),
+        (1, "lost", "orphan", "lost", 0, "Lost"),
+        (2, "in", "cycle", None, None, None),
+    ],
+    "mailbox_subtree_totals": [
+        (1, "in", 2, 2, 3, 13),
+        (1, "sub", 1, 2, 2, 8),
+        (1, "lost", 1, 0, 0, 0),
+        (2, "in", 1, 1, 1, 5),
+    ],
 }
 
 
@@ -83,6 +171,27 @@ def test_rows(spark, landing, name):
     assert_rows(JOBS[name](spark, landing).where("account_id = 1").select(columns.split()), expected)
 
 
+@pytest.mark.parametrize("name", EXPECTED_REPORTS)
+def test_reports(spark, tmp_path, name):
+    ann, shouting, bo = address("ann@x.example", "Ann"), address(" ANN@x.example", "ANN"), address("bo@x.example", "")
+    folder = write_landing(
+        tmp_path,
+        mail_accounts=[account(1), account(2), account(3)],
+        emails=[
+            email("a", from_addrs=[ann], to_addrs=[bo, bo], cc_addrs=[bo], message_id=["m1"]),
+            email("a", to_addrs=[address("later@x.example")], message_id=["m2"]),
+            email(
+                "b", MARCH, blob_id="Ba", from_addrs=[ann], mailbox_ids={"in": True, "sub": True}, message_id=["m1"]
+            ),
+            email("c", MAY, to_addrs=[shouting], mailbox_ids={"in": False, "sub": True}, message_id=["m2", "m1"]),
+            email("z", account_id=2, message_id=["m1"]),
+        ],
+        blobs=[blob("Ba", b"hello"), blob("Bc", b"bye"), blob("unnamed"), blob("Bz", b"hello", account_id=2)],
+        mailboxes=[mailbox("in"), mailbox("sub", "in"), mailbox("lost", "gone"), mailbox("in", "in", account_id=2)],
+    )
+    assert_rows(JOBS[name](spark, folder), EXPECTED_REPORTS[name])
+
+
 def test_the_quarantine_holds_the_record_without_an_id(spark, landing, tmp_path):
     JOBS["validate_emails"](spark, landing, str(tmp_path))
     quarantine = Store(spark, str(tmp_path / "quarantine")).read(REJECTED_RECORDS)
