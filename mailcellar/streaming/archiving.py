@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from mailcellar.jobs.archive import MAILBOXES
 from mailcellar.jobs.backup import run_backup
 from mailcellar.jobs.compaction import tidy_up
+from mailcellar.operators.scans import narrow
 from mailcellar.operators.versions import mailbox_histories
 from mailcellar.schemas import BLOB_KEY
 from mailcellar.search.documents import having_blob
@@ -49,7 +50,8 @@ def start_indexing(blobs: DataFrame, emails: DataFrame, folder: str, interval: s
     def index(batch: DataFrame) -> None:
         # Spark reads all columns of a batch each time it is used, so its keys are put aside first.
         store, arrived = Store(batch.sparkSession, folder), materialize(batch.select(*BLOB_KEY))
-        add_documents(store, not_indexed(store, having_blob(emails, arrived)), batch)
+        complete = materialize(having_blob(narrow(emails, arrived, BLOB_KEY), arrived))
+        add_documents(store, materialize(not_indexed(store, complete)), batch)
         store.commit()
         tidy_up(store)
 
