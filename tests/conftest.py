@@ -4,6 +4,7 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import SparkSession
 
+from mailcellar.operators import messages, scans, skew
 from mailcellar.session import STARTUP_SETTINGS
 from mailcellar.sources.scratch import SHARED_FOLDER_SETTING
 from tests import awkward_mail
@@ -48,6 +49,19 @@ def settings(spark):
     return changed
 
 
+@pytest.fixture
+def lower_thresholds(monkeypatch):
+    """Once called, every table counts as large, filters are overfull, and a key with a few rows is crowded."""
+
+    def lower():
+        monkeypatch.setattr(scans, "SMALL_TABLE_BYTES", 0)
+        monkeypatch.setattr(scans, "MAX_BROADCAST_KEYS", 2)
+        monkeypatch.setattr(messages, "MAX_EMAILS_PER_COPY", 2)
+        monkeypatch.setattr(skew, "PARTNERS_PER_SHARE", 2)
+
+    return lower
+
+
 @pytest.fixture(scope="session")
 def samples():
     if "TEST_DATA_DIR" not in os.environ:

@@ -14,6 +14,28 @@ SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_job_agrees_with_its_sql(spark, data_dir, name):
+    assert_agrees(spark, data_dir, name)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "full_backup",
+        "resume_stored_backup",
+        "backfill_missed_emails",
+        "archive_emails",
+        "archive_blobs",
+        "compact_archive",
+        "backup_to_objects",
+        "streaming_backup",
+    ],
+)
+def test_backup_agrees_with_its_sql_when_tables_count_as_large(spark, awkward_dir, lower_thresholds, name):
+    lower_thresholds()
+    assert_agrees(spark, awkward_dir, name)
+
+
+def assert_agrees(spark, data_dir, name):
     with duckdb.connect() as database:
         for table in Path(data_dir).glob("*.parquet"):
             database.read_parquet(str(table)).create_view(table.stem)

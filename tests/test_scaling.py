@@ -92,6 +92,9 @@ def test_a_message_that_is_both_much_shared_and_much_repeated_reaches_every_task
         backups.checkpointed_backup,
         indexing.incremental_index,
         indexing.search_documents,
+        indexing.build_postings,
+        indexing.index_statistics,
+        exports.export_eml,
         exports.export_objects,
         exports.open_messages,
         exports.restore_deleted_mail,
@@ -99,21 +102,21 @@ def test_a_message_that_is_both_much_shared_and_much_repeated_reaches_every_task
         object_archive.repair_stored_archive,
         object_archive.searchable_object_backup,
         searches.run_nested_search_requests,
+        searches.search_top_k,
+        searches.search_snippets,
         searches.similar_emails,
         exports.restore_mailboxes,
         records.lookup_blob,
+        streams.stream_search_index,
         streams.stream_attach_blobs,
         streams.stream_daily_volume,
     ],
 )
 def test_jobs_give_the_same_rows_when_tables_count_as_large_and_messages_as_crowded(
-    spark, awkward_dir, monkeypatch, job
+    spark, awkward_dir, lower_thresholds, job
 ):
     expected = rows(job(spark, awkward_dir))
-    monkeypatch.setattr(scans, "SMALL_TABLE_BYTES", 0)
-    monkeypatch.setattr(messages, "MAX_EMAILS_PER_COPY", 2)
-    monkeypatch.setattr(scans, "MAX_BROADCAST_KEYS", 2)
-    monkeypatch.setattr(skew, "PARTNERS_PER_SHARE", 2)
+    lower_thresholds()
     assert_rows(job(spark, awkward_dir), expected)
 
 
@@ -169,6 +172,15 @@ def test_ranks_have_no_gaps_however_a_large_group_is_sliced(spark, settings, max
         assert_rows(ranked, [(*row, index - first_index[row[0]] + 1) for index, row in enumerate(in_order)])
 
 
+@pytest.mark.parametrize("joins", [{}, NO_BROADCAST])
+def test_a_large_group_without_a_key_is_sliced_like_any_other(spark, settings, joins):
+    frame = spark.range(100).selectExpr("if(id < 90, NULL, id) AS key", "id")
+    with settings({**joins, "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert [part.count() for part in skew.split_by_group_size(frame, ["key"], 10)] == [10, 90]
+        expected = [(None, n, n + 1) if n < 90 else (n, n, 1) for n in range(100)]
+        assert_rows(rank_rows(frame, ["key"], ["id"], 10), expected)
+
+
 @pytest.mark.parametrize("limit", [3, 1500])
 def test_top_rows_below_and_above_the_limit_that_spark_pushes_down(spark, limit):
     best = top_per_group(spark.range(4000).selectExpr("id % 2 AS key", "id"), ["key"], ["id"], limit)
