@@ -20,6 +20,11 @@ _SPACE_MARK = "\u2581"
 _LONGEST_REMEMBERED_RUN = 64
 _PAIR_TABLE_SIZE = 1 << 22
 
+# Neither byte occurs in UTF-8. The first stands for a control id while decoding, and the second for the first.
+_CONTROL_BYTE, _INVALID_BYTE = b"\xff", b"\xfe"
+_ESCAPED_CONTROL = _CONTROL_BYTE.decode(errors="surrogateescape")
+_ESCAPED_BYTE = re.compile(r"[\udc80-\udcff]")
+
 
 @dataclass(frozen=True)
 class PieceModel:
@@ -35,6 +40,7 @@ class PieceModel:
     symbol_ids: dict[str, int]
     unknown_id: int
     adds_space: bool
+    trims_spaces: bool
 
 
 def load_model(path: str | None = None) -> PieceModel:
@@ -57,8 +63,8 @@ def load_model(path: str | None = None) -> PieceModel:
         else:
             raise ValueError(f"the unused piece {entry.piece!r} is not supported")
     pieces = Pieces(ids, [entry.score for entry in model.pieces], spec.model_type == TrainerSpec.BPE)
-    adds_space = model.normalizer_spec.add_dummy_prefix
-    return PieceModel(content, pieces, surfaces, byte_ids, symbol_ids, spec.unk_id, adds_space)
+    adds_space, trims_spaces = model.normalizer_spec.add_dummy_prefix, model.normalizer_spec.remove_extra_whitespaces
+    return PieceModel(content, pieces, surfaces, byte_ids, symbol_ids, spec.unk_id, adds_space, trims_spaces)
 
 
 def encode(text: Column | str, model: PieceModel) -> Column:
@@ -79,8 +85,8 @@ def encode(text: Column | str, model: PieceModel) -> Column:
 def decode(ids: Column | str, model: PieceModel) -> Column:
     """The text of a list of ids; empty for a null or empty one.
 
-    Control ids give nothing, ids that are null or outside the model count as the unknown id, and bytes that are not
-    UTF-8 give U+FFFD.
+    Control ids give nothing, ids that are null or outside the model count as the unknown id, and each byte that is
+    not part of a character gives U+FFFD. The space that encoding puts before a text is taken off its first piece.
     """
 
     def decode_pieces() -> Kernel:
@@ -197,15 +203,35 @@ class _Encoder:
 class _Decoder:
     def __init__(self, model: PieceModel) -> None:
         self._model = model
-        self._surfaces = pa.array(model.surfaces, pa.binary())
+        stand_ins = {b"": _CONTROL_BYTE, _CONTROL_BYTE: _INVALID_BYTE}
+        self._surfaces = pa.array([stand_ins.get(surface, surface) for surface in model.surfaces], pa.binary())
+        pieces = model.pieces.ids | model.symbol_ids if model.adds_space or model.trims_spaces else {}
+        self._spaced_ids = {piece for text, piece in pieces.items() if text.startswith(_SPACE_MARK)}
 
     def decode(self, id_lists: pa.ListArray) -> pa.Array:
-        ids = id_lists.flatten().fill_null(-1).to_numpy()
+        ids, sizes = id_lists.flatten().fill_null(-1).to_numpy(), id_lists.value_lengths().fill_null(0).to_numpy()
         known = np.where((ids >= 0) & (ids < len(self._surfaces)), ids, self._model.unknown_id)
-        parts = lists(self._surfaces.take(known), id_lists.value_lengths().fill_null(0).to_numpy())
-        added = b" " if self._model.adds_space else b""
-        contents = pc.binary_join(parts, b"").to_pylist()
-        return pa.array([content.removeprefix(added).decode(errors="replace") for content in contents], pa.string())
+        contents = pc.binary_join(lists(self._surfaces.take(known), sizes), b"").to_pylist()
+        n_added = map(self._n_added_spaces, np.split(known, starts_of(sizes)[1:-1]))
+        return pa.array([_as_text(content)[start:] for content, start in zip(contents, n_added)], pa.string())
+
+    def _n_added_spaces(self, ids: np.ndarray) -> int:
+        """The first piece loses its space. In a model that trims spaces, so does the next if that leaves nothing."""
+        n_spaces = 0
+        for piece in ids:
+            surface = self._model.surfaces[piece]
+            is_spaced = piece in self._spaced_ids
+            n_spaces += is_spaced
+            if surface and not (is_spaced and surface == b" " and self._model.trims_spaces):
+                break
+        return n_spaces
+
+
+def _as_text(content: bytes) -> str:
+    try:
+        return content.decode()
+    except UnicodeDecodeError:
+        return _ESCAPED_BYTE.sub("\ufffd", content.decode(errors="surrogateescape").replace(_ESCAPED_CONTROL, ""))
 
 
 def _pair_hashes(text: str) -> np.ndarray:

@@ -108,3 +108,19 @@ def test_decoding_odd_ids(spark, model):
     cases.append(([the, None, -1, 10**6], "the" + " ⁇ " * 3))
     source = table(spark, "case_no int, ids array<int>", [(n, ids) for n, (ids, _) in enumerate(cases)])
     assert_rows(source.select("case_no", decode("ids", model)), [(n, text) for n, (_, text) in enumerate(cases)])
+
+
+@pytest.mark.parametrize("adds_space, trims_spaces", [(True, False), (True, True), (False, True), (False, False)])
+def test_any_ids_decode_as_they_do_in_the_library(spark, model, tmp_path, adds_space, trims_spaces):
+    changed, chance = ModelProto.FromString(model.model_file), random.Random(0)
+    changed.normalizer_spec.add_dummy_prefix = adds_space
+    changed.normalizer_spec.remove_extra_whitespaces = trims_spaces
+    (tmp_path / "spaces.model").write_bytes(changed.SerializeToString())
+    library = SentencePieceProcessor(model_proto=changed.SerializeToString())
+    # The lists are made up, as a language model might emit them: no text encodes to most of them.
+    choices = [0, 1, 2, *map(model.pieces.ids.get, ["▁", "▁▁", "▁the", "e"])]
+    choices += map(model.byte_ids.get, " é日🙂".encode() + b"\xfe\xff\xed")
+    id_lists = [chance.choices(choices, k=chance.randrange(7)) for _ in range(3000)]
+    source = table(spark, "case_no int, ids array<int>", enumerate(id_lists))
+    found = source.select("case_no", decode("ids", load_model(str(tmp_path / "spaces.model"))))
+    assert_rows(found, [(n, library.decode(ids)) for n, ids in enumerate(id_lists)])
