@@ -1,13 +1,14 @@
 """Ready-made jobs. Each takes a session and a folder of tables named ``<table>.parquet``, and returns a DataFrame.
 
-The tables are ``documents`` (doc_id, text), ``labels`` (doc_id, quality), ``embeddings`` (vec_id, embedding) and
+The tables are ``documents`` (doc_id, text), ``labels`` (doc_id, quality), ``embeddings`` (vec_id, embedding, label) and
 ``pages`` (page_id, url, html). ``sql/`` restates some of the jobs in DuckDB's SQL, which the tests compare them with.
 """
 
+import hashlib
 from datetime import UTC, datetime
 from importlib.resources import files
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailcellar.llm import packing, quality_ranking, quality_rules, sentence_pieces, simhash, vector_search, warc
@@ -15,8 +16,15 @@ from mailcellar.llm.byte_pairs import BytePairVocabulary
 from mailcellar.llm.examples import MAX_EXAMPLES, Examples, is_held_out, labelled_examples
 from mailcellar.llm.license_notices import common_templates
 from mailcellar.llm.licenses import scan_licenses
+from mailcellar.llm.secret_patterns import STRONG_RULES
+from mailcellar.llm.secret_scans import scan_secrets
+from mailcellar.llm.vector_codes import compress
+from mailcellar.llm.vectors import quantized
 from mailcellar.llm.warc_archive import ContentArchive, payload_inventory
-from mailcellar.sources.scratch import output_folder
+from mailcellar.llm.whitening import fit_whitening, whiten
+from mailcellar.operators.scans import with_evaluated
+from mailcellar.operators.skew import lookup_group
+from mailcellar.sources.scratch import materialize, output_folder
 
 # The table of pages does not say when they were fetched.
 _UNKNOWN_TIME = datetime.fromtimestamp(0, UTC)
@@ -85,6 +93,73 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_licenses(read_table(spark, data_dir, "documents"), common_templates(spark))
 
 
+def compressed_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's four-byte code in hexadecimal, with its error, that of its whole label and the codebooks' digest.
+
+    The digest is over the entries' components by part, entry and position, joined by commas.
+    """
+    codes, codebooks = compress(read_table(spark, data_dir, "embeddings").select("vec_id", "label", "embedding"))
+    codes = materialize(codes)
+    by_label = codes.groupBy("label").agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, codebooks.ravel().tolist())).encode()).hexdigest()
+    return lookup_group(codes, by_label, ["label"]).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The credentials in each document, as ``kind:start:end`` joined by commas.
+
+    The strong kinds are also counted, and ``base_sha256`` is the digest of their spans alone.
+    """
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def as_text(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    strong = [rule.kind for rule in STRONG_RULES]
+    return scan_secrets(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in strong),
+        F.sha2(as_text(of_kinds(*strong)), 256).alias("base_sha256"),
+        as_text(F.col("spans")).alias("spans"),
+    )
+
+
+def whitened_embeddings(
+    spark: SparkSession, data_dir: str, n_components: int = 16, scale: int = 64, shift: int = 1_000_000
+) -> DataFrame:
+    """One row per vector and ``component`` from 1: its ``whitened`` value and the share of variance ``explained``.
+
+    Components are first quantized to ``floor(scale * c) + shift``. Of the ``n`` distinct vectors with the sums ``S``,
+    ``deviation`` is the exact sum of ``(n * x - S) ** 2``, or null where that does not fit 64 bits.
+    """
+    table = read_table(spark, data_dir, "embeddings").selectExpr("vec_id", "embedding AS given")
+    vectors = with_evaluated(table, embedding=quantized("given", scale, shift))
+    model = fit_whitening(vectors, n_components)
+
+    def integers(values: Column) -> Column:
+        return values.cast("array<double>").try_cast("array<bigint>")
+
+    moved = integers(F.zip_with("embedding", F.lit(model.origin.tolist()), lambda own, origin: own - origin))
+    n = F.lit(model.n_vectors).cast("bigint")
+    gaps = F.zip_with(moved, integers(F.lit(model.sums.tolist())), lambda x, s: F.try_subtract(F.try_multiply(n, x), s))
+    deviation = F.aggregate(gaps, F.expr("0L"), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)))
+    explained = F.lit((model.variances / model.total_variance).tolist()).cast("array<double>")
+    described = with_evaluated(whiten(vectors, model), deviation=deviation)
+    return described.select("vec_id", "deviation", F.posexplode("whitened").alias("index", "whitened")).select(
+        "vec_id",
+        (F.col("index") + 1).alias("component"),
+        n.alias("n"),
+        "deviation",
+        "whitened",
+        F.get(explained, "index").alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )
+
+
 def training_examples(spark: SparkSession, data_dir: str, max_examples: int = MAX_EXAMPLES) -> Examples:
     """A sample of at most ``max_examples`` labelled documents that are not held out."""
     labels = read_table(spark, data_dir, "labels").where(~is_held_out())
