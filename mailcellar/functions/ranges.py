@@ -1,6 +1,7 @@
-"""Dividing rows into consecutive batches."""
+"""Dividing rows into consecutive batches, and finding a value's place among sorted ones."""
 
-from collections.abc import Iterable
+import json
+from collections.abc import Callable, Iterable, Sequence
 from itertools import pairwise
 
 from pyspark.sql import Column
@@ -11,3 +12,18 @@ def stretches(column: str, cuts: Iterable[object]) -> list[Column]:
     """One filter for each stretch before, between and from the ascending cuts. Nulls are in none of them."""
     reached = [F.lit(True), *(F.col(column) >= cut for cut in cuts), F.lit(False)]
     return [started & ~ended for started, ended in pairwise(reached)]
+
+
+def count_leading(values: Sequence, value_type: str, passes: Callable[[Column], Column]) -> Column:
+    """How many of some JSON values pass a test that holds up to some place among them and not after it.
+
+    The values are one constant of the plan and are bisected, so there may be hundreds of thousands.
+    """
+    table = F.from_json(F.lit(json.dumps(values)), f"array<{value_type}>")
+    steps = ", ".join(str(1 << power) for power in reversed(range(len(values).bit_length() or 1)))
+
+    def advance(count: Column, step: Column) -> Column:
+        further = count + step
+        return F.when(passes(F.try_element_at(table, further)), further).otherwise(count)
+
+    return F.zeroifnull(F.aggregate(F.expr(f"array({steps})"), F.lit(0), advance))

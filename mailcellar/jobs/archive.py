@@ -9,31 +9,40 @@ from pyspark.sql import functions as F
 from mailcellar import schemas
 from mailcellar.functions.records import size_bytes
 from mailcellar.operators.audit import rejected_records
-from mailcellar.operators.messages import named_blobs
+from mailcellar.operators.messages import with_messages_in_ranges
+from mailcellar.operators.partitioning import KeySample
 from mailcellar.operators.progress import latest_marks
-from mailcellar.operators.scans import absent_from, narrow
+from mailcellar.operators.scans import absent_from, is_worth_narrowing, narrow, skip_other_files
 from mailcellar.operators.skew import lookup
 from mailcellar.operators.totals import stack, sums
 from mailcellar.operators.usage import latest_email
 from mailcellar.operators.versions import first_versions, mailbox_histories, merge_mailbox_histories
 from mailcellar.schemas import ACCOUNT_KEY, BLOB_KEY, EMAIL_KEY, MAILBOX_KEY, OBJECT_KEY
 from mailcellar.search.index import STORED_DOCUMENTS
+from mailcellar.sources.deliveries import CONSUMED_FILES
+from mailcellar.sources.directory import BLOB_DIRECTORY
 from mailcellar.sources.store import Store, Table
 
 # The mail itself. ``run_no`` is the version of the archive that first held the row.
-EMAILS = Table("emails", f"{schemas.EMAILS}, run_no int", order=EMAIL_KEY)
+EMAILS = Table("emails", f"{schemas.EMAILS}, run_no int", order=EMAIL_KEY, id_column="id")
 BLOBS = Table(
     "blobs",
     "account_id bigint, blob_id string, content binary, size_bytes bigint, run_no int",
     order=BLOB_KEY,
+    id_column="blob_id",
 )
 MAILBOXES = Table(
     "mailboxes",
     f"{schemas.MAILBOXES}, first_seen_at timestamp, last_seen_at timestamp",
     order=MAILBOX_KEY,
     merge=merge_mailbox_histories,
+    id_column="id",
 )
 
+# Kept so that no run has to merge all mailboxes for its log. The note names the version that they were counted in.
+MAILBOX_COUNTS = Table("mailbox_counts", "account_id bigint, n_mailboxes bigint", order=ACCOUNT_KEY)
+_COUNTED_NOTE = "mailboxes_counted"
+
 # How far the backup has come, and what each run added.
 PROGRESS = Table("progress", "account_id bigint, last_processed_date timestamp", order=ACCOUNT_KEY, merge=latest_marks)
 RUN_LOG = Table(
@@ -48,6 +57,17 @@ RUN_LOG = Table(
 MISSING_BLOBS = Table("missing_blobs", EMAILS.schema, order=EMAIL_KEY)
 UNINDEXED_ACCOUNTS = Table("unindexed_accounts", "account_id bigint", order=ACCOUNT_KEY)
 
+# The records that a cursor kept out. Their files are not read again, so a cursor that moves back finds them here.
+PASSED_OVER = Table("passed_over", f"{EMAILS.schema}, reason string, seconds_late bigint", order=("seconds_late",))
+
+# The emails that an expiry has removed. No later delivery brings them back.
+EXPIRED = Table(
+    "expired",
+    "account_id bigint, id string, blob_id string, expired_before timestamp, run_no int",
+    order=EMAIL_KEY,
+    id_column="id",
+)
+
 # Quarantine.
 REJECTED_RECORDS = Table("rejected_records", f"{schemas.EMAILS}, reason string", order=("record_no",))
 REJECTED_OBJECTS = Table("rejected_objects", f"{schemas.STORED_OBJECTS}, kind string, reason string", order=OBJECT_KEY)
@@ -56,10 +76,15 @@ ARCHIVE_TABLES = (
     EMAILS,
     BLOBS,
     MAILBOXES,
+    MAILBOX_COUNTS,
     PROGRESS,
     RUN_LOG,
     MISSING_BLOBS,
     UNINDEXED_ACCOUNTS,
+    CONSUMED_FILES,
+    BLOB_DIRECTORY,
+    PASSED_OVER,
+    EXPIRED,
     REJECTED_RECORDS,
     REJECTED_OBJECTS,
 )
@@ -67,18 +92,33 @@ ARCHIVE_TABLES = (
 
 def add_emails(archive: Store, records: DataFrame) -> DataFrame:
     """Archive the first version of each email that is not archived yet. Returns those emails."""
-    return archive.append(EMAILS, with_run_no(archive, EMAILS.in_ranges(not_archived(archive, records))))
+    return append_emails(archive, first_versions(records).join(known_emails(archive, records), EMAIL_KEY, "left_anti"))
+
+
+def append_emails(archive: Store, emails: DataFrame) -> DataFrame:
+    """Archive emails, one row each, of which none is known yet. Returns them as written."""
+    return archive.append(EMAILS, with_run_no(archive, EMAILS.in_ranges(emails)))
+
+
+def known_emails(archive: Store, records: DataFrame) -> DataFrame:
+    """Keys of emails that are archived or have expired: all that the records have, and few others."""
+    return archive.keys_among(EMAILS, records).union(archive.keys_among(EXPIRED, records))
 
 
-def not_archived(archive: Store, records: DataFrame) -> DataFrame:
-    """The first version of each email that the archive lacks."""
-    return first_versions(records).join(narrow(archive.read(EMAILS), records, EMAIL_KEY), EMAIL_KEY, "left_anti")
+def held_blobs(archive: Store, emails: DataFrame) -> DataFrame:
+    """Archived blobs that include all that the emails name, from as few files as can be told."""
+    return skip_other_files(archive.files_with(BLOBS, emails), emails, BLOB_KEY)
 
 
 def add_blobs(archive: Store, offered: DataFrame, emails: DataFrame) -> DataFrame:
     """Store the offered blobs that the emails name and the archive lacks. Returns those blobs."""
-    lacking = absent_from(archive.read(BLOBS), emails.select(*BLOB_KEY).distinct(), BLOB_KEY)
-    new_blobs = BLOBS.in_ranges(named_blobs(offered, lacking))
+    return append_blobs(archive, offered, emails, archive.files_with(BLOBS, emails), KeySample.of(emails, BLOB_KEY))
+
+
+def append_blobs(archive: Store, offered: DataFrame, emails: DataFrame, held: DataFrame, keys: KeySample) -> DataFrame:
+    """``add_blobs`` for a caller that has the emails' ``held_blobs`` and a sample of their keys at hand."""
+    lacking, ranges = absent_from(held, emails.select(*BLOB_KEY).distinct(), BLOB_KEY), keys.ranges(BLOB_KEY)
+    new_blobs = with_messages_in_ranges(lacking, offered, lambda some: some.select(*BLOB_KEY, "content"), ranges)
     return archive.append(BLOBS, with_run_no(archive, new_blobs.select("*", size_bytes())))
 
 
@@ -88,13 +128,32 @@ def note_missing_blobs(archive: Store, waiting: DataFrame, blobs: DataFrame) ->
 
 
 def upsert_mailboxes(archive: Store, listings: DataFrame) -> DataFrame:
-    """Add what is news in the listings. A mailbox's newest version wins whenever it arrives; none is ever deleted."""
+    """Add what is news in the listings, looking only at the mailboxes of their own accounts.
+
+    A mailbox's newest version wins whenever it arrives; none is ever deleted.
+    """
     is_known = F.expr(
         """known.account_id = listed.account_id AND known.id = listed.id AND known.record_no >= listed.record_no
         AND known.first_seen_at <= listed.first_seen_at AND known.last_seen_at >= listed.last_seen_at"""
     )
-    listed, known = mailbox_histories(listings).alias("listed"), archive.read(MAILBOXES).alias("known")
-    return archive.append(MAILBOXES, listed.join(known, is_known, "left_anti"))
+    known = archive.read_accounts(MAILBOXES, listings).alias("known")
+    news = mailbox_histories(listings).alias("listed").join(known, is_known, "left_anti")
+    return archive.append(MAILBOXES, MAILBOXES.in_ranges(news) if is_worth_narrowing(listings) else news)
+
+
+def recount_mailboxes(archive: Store) -> None:
+    """Bring the number of each account's mailboxes up to date. Only accounts with news since are counted again."""
+    if batches := archive.batches(MAILBOXES, after=archive.notes.get(_COUNTED_NOTE, 0)):
+        changed = archive.read_accounts(MAILBOXES, archive.scan(MAILBOXES, batches))
+        counts = archive.read(MAILBOX_COUNTS).union(changed.groupBy("account_id").count())
+        archive.replace(MAILBOX_COUNTS, counts.groupBy("account_id").agg(F.max("n_mailboxes").alias("n_mailboxes")))
+        archive.notes[_COUNTED_NOTE] = archive.next_version
+
+
+def still_passed_over(archive: Store) -> DataFrame:
+    """The records that a cursor kept out, of the emails that no run has taken since. ``backfill`` adds those."""
+    records = archive.read(PASSED_OVER)
+    return lookup(records, known_emails(archive, records), EMAIL_KEY, "left_anti")
 
 
 def quarantine_records(archive: Store, records: DataFrame) -> DataFrame:

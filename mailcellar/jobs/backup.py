@@ -3,8 +3,8 @@
 If it fails or is stopped at any point, the archive stays as it was and the run can simply be started again.
 """
 
-from collections.abc import Iterator
-from dataclasses import replace
+import math
+from collections.abc import Callable, Iterator
 from datetime import timedelta
 from typing import NamedTuple
 
@@ -12,15 +12,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailcellar.jobs import archive as tables
-from mailcellar.jobs.intake import note_seen_listings, note_seen_records, unseen_listings, unseen_records
-from mailcellar.operators.progress import OVERLAP, behind_cursor, from_cursor, marks_reached
+from mailcellar.jobs.intake import Intake
+from mailcellar.operators.partitioning import KeySample
+from mailcellar.operators.progress import OVERLAP, behind_cursor, from_cursor, marks_reached, passed_over
 from mailcellar.operators.ranking import rank_rows
+from mailcellar.operators.scans import absent_from, narrow
 from mailcellar.operators.skew import lookup
 from mailcellar.operators.totals import stack
-from mailcellar.operators.versions import first_versions
+from mailcellar.operators.versions import first_versions, is_accepted
 from mailcellar.parallel import run_together
-from mailcellar.schemas import ACCOUNT_KEY, EMAIL_KEY
-from mailcellar.search.index import STORED_DOCUMENTS, add_documents, not_indexed
+from mailcellar.schemas import ACCOUNT_KEY, BLOB_KEY, EMAIL_KEY
+from mailcellar.search.documents import having_blob
+from mailcellar.search.index import DOCUMENT_KEYS, STORED_DOCUMENTS, add_documents, not_indexed
 from mailcellar.sources.landing import MailSource
 from mailcellar.sources.scratch import materialize, short_lived_scratch
 from mailcellar.sources.store import Store
@@ -48,13 +51,19 @@ def run_backup(source: MailSource, folder: str, overlap: timedelta | None = OVER
 
 def write_data(archive: Store, source: MailSource, overlap: timedelta | None = OVERLAP) -> Additions:
     """The first half of a run. Nobody else sees any of it before ``commit_run``."""
-    records = unseen_records(archive, source, overlap)
+    intake = Intake(archive, source)
+    due, write_passed_over = _divide_records(archive, intake, overlap)
+
+    def write_due() -> Additions:
+        new_emails = None if due is None else tables.append_emails(archive, due)
+        return _complete(archive, new_emails, intake.blobs_for(new_emails), source.accounts)
+
     added, *_ = run_together(
         archive.spark,
-        lambda: write_mail(archive, replace(source, emails=_taken(archive, records, overlap))),
-        lambda: _write_mailboxes(archive, source, records),
-        lambda: tables.quarantine_records(archive, records),
-        lambda: note_seen_records(archive, source, records, overlap),
+        write_due,
+        write_passed_over,
+        *_side_steps(archive, intake),
+        lambda: intake.consume("mailboxes", "emails", "blobs"),
     )
     return added
 
@@ -73,21 +82,22 @@ def write_slices(
     """The first half of one run per slice, and of one at least. Each must be committed before the next is asked for."""
     if max_emails < 1:
         raise ValueError(f"a slice must hold at least one email, got {max_emails}")
-    records = unseen_records(archive, source, overlap)
-    due, *_ = run_together(
+    intake = Intake(archive, source)
+    due, write_passed_over = _divide_records(archive, intake, overlap)
+    due = archive.scan(tables.EMAILS, []) if due is None else due
+    sliced, *_ = run_together(
         archive.spark,
-        lambda: materialize(tables.not_archived(archive, _taken(archive, records, overlap))),
-        lambda: _write_mailboxes(archive, source, records),
-        lambda: tables.quarantine_records(archive, records),
+        lambda: _in_slices(materialize(due), max_emails),
+        *_side_steps(archive, intake),
+        lambda: intake.consume("mailboxes", "blobs"),
     )
-    ranked = materialize(rank_rows(due.withColumn("everyone", F.lit(0)), ["everyone"], ["received_at", *EMAIL_KEY]))
-    n_due = ranked.count()
-    for first in range(1, max(n_due, 1) + 1, max_emails):
-        if first + max_emails > n_due:
-            note_seen_records(archive, source, records, overlap)
-        emails = ranked.where(F.col("rank").between(first, first + max_emails - 1)).select(due.columns)
+    blobs_of, n_slices = intake.blobs_by_slice(sliced), max(math.ceil(sliced.count() / max_emails), 1)
+    for slice_no in range(n_slices):
+        if slice_no == n_slices - 1:
+            run_together(archive.spark, write_passed_over, lambda: intake.consume("emails"))
         with short_lived_scratch():
-            added = write_mail(archive, replace(source, emails=emails))
+            new_emails = tables.append_emails(archive, sliced.where(F.col("slice_no") == slice_no))
+            added = _complete(archive, new_emails, blobs_of(slice_no), source.accounts)
         yield added
 
 
@@ -99,7 +109,7 @@ def commit_run(archive: Store, added: Additions, accounts: DataFrame | None, adv
         added.emails.selectExpr("account_id", "1 AS n_emails"),
         added.blobs.selectExpr("account_id", "1 AS n_blobs"),
         added.documents.selectExpr("account_id", "1 AS n_indexed"),
-        archive.read(tables.MAILBOXES).selectExpr("account_id", "1 AS n_mailboxes"),
+        archive.read(tables.MAILBOX_COUNTS),
         *([] if accounts is None else [accounts.select("account_id")]),
     )
     log = tables.totals_with_mark(counts, archive.read(tables.PROGRESS).unionByName(new_marks))
@@ -115,55 +125,122 @@ def backfill(source: MailSource, folder: str) -> Store:
     """Add the mail that no run would fetch, as it lies behind the cursor or has no time. Marks stay as they are."""
     archive = Store(source.emails.sparkSession, folder)
     missed = behind_cursor(first_versions(source.emails), archive.read(tables.PROGRESS))
-    added = write_mail(archive, replace(source, emails=missed))
+    intake, new_emails = Intake(archive, source), tables.add_emails(archive, missed)
+    added, *_ = run_together(
+        archive.spark,
+        lambda: _complete(archive, new_emails, intake.blobs_for(new_emails), source.accounts),
+        lambda: archive.replace(tables.PASSED_OVER, tables.still_passed_over(archive)),
+        lambda: tables.recount_mailboxes(archive),
+        intake.enter_blobs,
+        lambda: intake.consume("blobs"),
+    )
     commit_run(archive, added, source.accounts, advance_marks=False)
     return archive
 
 
-def write_mail(archive: Store, source: MailSource) -> Additions:
-    """Archive the emails, fetch their blobs and those still missing from earlier runs, and index what is complete."""
-    new_emails = tables.add_emails(archive, source.emails)
-    waiting = archive.read(tables.MISSING_BLOBS).unionByName(new_emails)
-    new_blobs = tables.add_blobs(archive, source.blobs, waiting)
+def _divide_records(
+    archive: Store, intake: Intake, overlap: timedelta | None
+) -> tuple[DataFrame | None, Callable[[], object]]:
+    """The emails to archive, or ``None`` if there can be none, and the step that keeps what the cursors pass over."""
+    marks, new, earlier = archive.read(tables.PROGRESS), intake.new_rows("emails"), None
+    if intake.is_tracked("emails"):
+        earlier = _within_reach(archive, marks, overlap)
+    if earlier is None and not intake.has_new("emails"):
+        return None, lambda: None
+    offered = new if earlier is None else stack(new, earlier).select(new.columns)
+    known = tables.known_emails(archive, offered)
+
+    def write_passed_over() -> None:
+        if overlap is not None:
+            left = lookup(passed_over(new.where(is_accepted()), marks, overlap), known, EMAIL_KEY, "left_anti")
+            if not intake.is_tracked("emails"):
+                left = absent_from(archive.read(tables.PASSED_OVER), left, [*EMAIL_KEY, "record_no"])
+            archive.append(tables.PASSED_OVER, tables.with_run_no(archive, left).hint("rebalance"))
+        elif earlier is not None:
+            archive.replace(tables.PASSED_OVER, earlier.limit(0))
+
+    taken = offered if overlap is None else from_cursor(offered, marks, overlap)
+    return first_versions(taken).join(known, EMAIL_KEY, "left_anti"), write_passed_over
+
+
+def _within_reach(archive: Store, marks: DataFrame, overlap: timedelta | None) -> DataFrame | None:
+    """The records, if any, that earlier runs passed over but the cursors now reach.
+
+    A cursor moves back when the overlap is widened, a stalled account restarts or a first mark lies right at 1970.
+    Marks never do, so what was later than the overlap then is dropped at the scan.
+    """
+    if not archive.batches(tables.PASSED_OVER):
+        return None
+    records = archive.read(tables.PASSED_OVER)
+    if overlap is not None:
+        is_close = F.isnull("seconds_late") | (F.col("seconds_late") <= int(overlap.total_seconds()))
+        records = from_cursor(records.where(is_close), marks, overlap)
+    return _unless_empty(records)
+
+
+def _side_steps(archive: Store, intake: Intake) -> list[Callable[[], None]]:
+    """The writes that depend on nothing but the new files."""
+
+    def write_mailboxes() -> None:
+        if intake.has_new("mailboxes"):
+            tables.upsert_mailboxes(archive, intake.new_rows("mailboxes"))
+        tables.recount_mailboxes(archive)
+
+    def write_rejected() -> None:
+        if intake.has_new("emails"):
+            tables.quarantine_records(archive, intake.new_rows("emails"))
 
+    return [write_mailboxes, write_rejected, intake.enter_blobs]
+
+
+def _in_slices(emails: DataFrame, max_emails: int) -> DataFrame:
+    """Add ``slice_no`` from 0, oldest first. The rows are written in that order, so a slice skips the others' files."""
+    ranked = rank_rows(emails.withColumn("everyone", F.lit(0)), ["everyone"], ["received_at", *EMAIL_KEY])
+    return materialize(ranked.select(*emails.columns, F.expr(f"(rank - 1) div {max_emails} AS slice_no")))
+
+
+def _complete(archive: Store, emails: DataFrame | None, offered: DataFrame, accounts: DataFrame | None) -> Additions:
+    """Store the blobs of any newly archived emails and those missing from earlier runs, and index what is complete."""
+    nothing = Additions(*(archive.scan(table, []) for table in (tables.EMAILS, tables.BLOBS, STORED_DOCUMENTS)))
     unindexed = archive.read(tables.UNINDEXED_ACCOUNTS)
-    enabled = None if source.accounts is None else source.accounts.where("search_enabled").select("account_id")
-    if archive.version and _nothing_to_add(new_emails, new_blobs, unindexed, enabled):
-        return Additions(new_emails, new_blobs, archive.read(STORED_DOCUMENTS).limit(0))
+    enabled = None if accounts is None else accounts.where("search_enabled").select("account_id")
+    just_enabled = None if enabled is None else _unless_empty(unindexed.join(enabled, ACCOUNT_KEY, "left_semi"))
+    if emails is None and just_enabled is None and offered.isEmpty():
+        return nothing
+
+    new_emails, held = nothing[:2] if emails is None else (emails, tables.held_blobs(archive, emails))
+    waiting = archive.read(tables.MISSING_BLOBS).unionByName(new_emails)
+    sample = KeySample.of(waiting, DOCUMENT_KEYS)
+    new_blobs = tables.append_blobs(archive, offered, waiting, held, sample)
+    blobs = held.unionByName(new_blobs)
+
+    def index() -> DataFrame:
+        if enabled is None:
+            return nothing.documents
+        due = lookup(waiting, enabled, ACCOUNT_KEY, "left_semi")
+        if just_enabled is not None:
+            return _index_with_backlog(archive, due, just_enabled)
+        return add_documents(archive, having_blob(due, narrow(blobs, due, BLOB_KEY)), blobs, sample)
+
     new_documents, *_ = run_together(
         archive.spark,
-        lambda: _index(archive, waiting, unindexed, enabled),
-        lambda: tables.note_missing_blobs(archive, waiting, archive.read(tables.BLOBS)),
+        index,
+        lambda: tables.note_missing_blobs(archive, waiting, blobs),
         lambda: _note_unindexed_accounts(archive, waiting, unindexed, enabled),
     )
     return Additions(new_emails, new_blobs, new_documents)
 
 
-def _write_mailboxes(archive: Store, source: MailSource, records: DataFrame) -> None:
-    listings = unseen_listings(archive, source, records)
-    tables.upsert_mailboxes(archive, listings)
-    note_seen_listings(archive, source, listings)
-
-
-def _taken(archive: Store, records: DataFrame, overlap: timedelta | None) -> DataFrame:
-    return records if overlap is None else from_cursor(records, archive.read(tables.PROGRESS), overlap)
-
-
-def _nothing_to_add(emails: DataFrame, blobs: DataFrame, unindexed: DataFrame, enabled: DataFrame | None) -> bool:
-    just_enabled = [] if enabled is None else [unindexed.join(enabled, ACCOUNT_KEY, "left_semi")]
-    return all(rows.isEmpty() for rows in (emails, blobs, *just_enabled))
+def _index_with_backlog(archive: Store, due: DataFrame, just_enabled: DataFrame) -> DataFrame:
+    """Index the mail that is due, and all older mail of the accounts that have just turned search on."""
+    backlog = not_indexed(archive, archive.read_accounts(tables.EMAILS, just_enabled))
+    emails = materialize(lookup(due, just_enabled, ACCOUNT_KEY, "left_anti").unionByName(backlog))
+    blobs = tables.held_blobs(archive, emails)
+    return add_documents(archive, materialize(having_blob(emails, blobs)), blobs)
 
 
-def _index(archive: Store, waiting: DataFrame, unindexed: DataFrame, enabled: DataFrame | None) -> DataFrame:
-    """Index the waiting mail of accounts with search, and all older mail of those that have just turned it on."""
-    if enabled is None:
-        return archive.read(STORED_DOCUMENTS).limit(0)
-    due = lookup(waiting, enabled, ACCOUNT_KEY, "left_semi")
-    just_enabled = unindexed.join(enabled, ACCOUNT_KEY, "left_semi")
-    if not just_enabled.isEmpty():
-        backlog = not_indexed(archive, lookup(archive.read(tables.EMAILS), just_enabled, ACCOUNT_KEY, "left_semi"))
-        due = materialize(lookup(due, just_enabled, ACCOUNT_KEY, "left_anti").unionByName(backlog))
-    return add_documents(archive, due, archive.read(tables.BLOBS))
+def _unless_empty(rows: DataFrame) -> DataFrame | None:
+    return None if rows.isEmpty() else rows
 
 
 def _note_unindexed_accounts(archive: Store, waiting: DataFrame, before: DataFrame, enabled: DataFrame | None) -> None:

@@ -6,9 +6,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mailcellar.jobs.archive import ARCHIVE_TABLES, BLOBS, EMAILS
+from mailcellar.jobs.archive import ARCHIVE_TABLES, BLOBS, EMAILS, EXPIRED, MAILBOXES
 from mailcellar.parallel import run_together
 from mailcellar.search.index import INDEX_TABLES, POSTINGS, STORED_DOCUMENTS
+from mailcellar.sources.directory import BLOB_DIRECTORY
 from mailcellar.sources.store import Store, Table
 
 ALL_TABLES = (*ARCHIVE_TABLES, *INDEX_TABLES)
@@ -18,7 +19,7 @@ COMMITS_PER_TIDYING = 16
 MAX_TIDIED_BYTES = 256 << 20
 
 # These stay sorted across files, which leaves each account, and each of its terms, in few of them.
-_IN_RANGES = (EMAILS, BLOBS, POSTINGS, STORED_DOCUMENTS)
+_IN_RANGES = (EMAILS, BLOBS, MAILBOXES, BLOB_DIRECTORY, EXPIRED, POSTINGS, STORED_DOCUMENTS)
 
 
 def compact(spark: SparkSession, folder: str, after: int = 0, tables: Sequence[Table] = ALL_TABLES) -> Store:

@@ -1,66 +1,82 @@
-"""Reading only the email records and mailbox listings that have landed since an archive's last run.
+"""What a run has to read of its source: the files that are new, and of older ones those with a message that it needs.
 
-A record that one run has seen was either taken or lay behind its account's cursor, and cursors never move back. A
-listing that it has seen is merged for good. Each run therefore notes the latest landing times, and the next filters
-on them at the scan, which skips older files.
+Nothing in a consumed file is lost to later runs. Its listings are merged, its blobs are in the directory, and each of
+its email records is archived, quarantined or kept among those passed over. A table that does not come straight from
+a landing folder has no files to go by, and is read in full.
 """
 
-from datetime import timedelta
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from mailcellar.jobs.archive import MISSING_BLOBS
+from mailcellar.operators.scans import count_files
+from mailcellar.operators.skew import lookup
+from mailcellar.schemas import BLOB_KEY
+from mailcellar.sources.deliveries import mark_consumed, unread_files
+from mailcellar.sources.directory import BlobDirectory, file_paths
 from mailcellar.sources.landing import MailSource
+from mailcellar.sources.scratch import materialize
 from mailcellar.sources.store import Store
 
-# Writers that land files side by side may publish a record this long after one with a later landing time.
-LANDING_GRACE = timedelta(days=1)
-
-_RECORDS_NOTE, _LISTINGS_NOTE = "intake", "listings"
-
-
-def unseen_records(archive: Store, source: MailSource, overlap: timedelta | None) -> DataFrame:
-    """The source's records less those that an earlier run over the same folder has settled, with no less overlap."""
-    note = archive.notes.get(_RECORDS_NOTE)
-    if not note or overlap is None or overlap.total_seconds() > note["overlap_seconds"]:
-        return source.emails
-    return _landed_since(note, source, source.emails)
-
-
-def unseen_listings(archive: Store, source: MailSource, records: DataFrame) -> DataFrame:
-    """The listings to go with the ``unseen_records``: the new ones, or all if those are all of a landing folder's."""
-    note, is_full_pass = archive.notes.get(_LISTINGS_NOTE), source.folder_of(records) is not None
-    return source.mailboxes if not note or is_full_pass else _landed_since(note, source, source.mailboxes)
-
-
-def note_seen_records(archive: Store, source: MailSource, records: DataFrame, overlap: timedelta | None) -> None:
-    """Note, for the next commit, how far a run has read the email records."""
-    if overlap is not None and (note := _reached(records, source.folder_of(source.emails))):
-        archive.notes[_RECORDS_NOTE] = note | {"overlap_seconds": overlap.total_seconds()}
-
-
-def note_seen_listings(archive: Store, source: MailSource, listings: DataFrame) -> None:
-    """Note, for the next commit, how far a run has read the mailbox listings."""
-    if note := _reached(listings, source.folder_of(source.mailboxes)):
-        archive.notes[_LISTINGS_NOTE] = note
-
-
-def forget_seen(archive: Store) -> None:
-    """Let the run after the next commit read all records again, as it must once a cursor has been moved back."""
-    archive.notes.pop(_RECORDS_NOTE, None)
-
-
-def _landed_since(note: dict, source: MailSource, table: DataFrame) -> DataFrame:
-    if note["folder"] != source.folder_of(table):
-        return table
-    since = F.timestamp_seconds(F.lit(note["landed_seconds"] - int(LANDING_GRACE.total_seconds())))
-    return table.where((F.col("landed_at") >= since) | F.isnull("landed_at"))
-
-
-def _reached(rows: DataFrame, folder: str | None) -> dict | None:
-    """The latest landing time of a folder's rows, if they have any. One in the future counts as now."""
-    if folder is None:
-        return None
-    landed = rows.where("landed_at IS NOT NULL").select(F.least("landed_at", F.now()).alias("at"))
-    seconds = landed.agg(F.max(F.unix_seconds("at"))).first()[0]
-    return None if seconds is None else {"folder": folder, "landed_seconds": seconds}
+# Names the landed blobs, if any, in whose consumed files all missing messages have already been looked for.
+_SEARCHED_NOTE = "searched_for_missing"
+
+
+class Intake:
+    """One run's view of a source, whose tables go by the names ``mailboxes``, ``emails`` and ``blobs``."""
+
+    def __init__(self, archive: Store, source: MailSource) -> None:
+        self._archive, self._source = archive, source
+        landed = source.landed_tables()
+        self._unread = dict(zip(landed, unread_files(archive, list(landed.values()))))
+        self._directory = BlobDirectory(archive, landed["blobs"]) if "blobs" in landed else None
+        self._missing = archive.read(MISSING_BLOBS).select(*BLOB_KEY)
+        self._searched = archive.notes.get(_SEARCHED_NOTE)
+
+    def is_tracked(self, table: str) -> bool:
+        return table in self._unread
+
+    def has_new(self, table: str) -> bool:
+        return not self.is_tracked(table) or bool(self._unread[table].files)
+
+    def new_rows(self, table: str) -> DataFrame:
+        return self._unread[table].rows() if self.is_tracked(table) else getattr(self._source, table)
+
+    def blobs_for(self, emails: DataFrame | None) -> DataFrame:
+        """Landed blobs that include those of some new emails, if there are any, and those that were missing."""
+        if self._directory is None:
+            return self._source.blobs
+        landed, paths = self._directory.blobs, self._unread["blobs"].paths
+        wanted = None if emails is None else emails.select(*BLOB_KEY)
+        if self._searched != landed.location:
+            wanted = self._missing if wanted is None else wanted.union(self._missing)
+        if wanted is not None and len(paths) < count_files(landed.files):
+            paths += file_paths(self._directory.locate(wanted))
+        return landed.read(paths)
+
+    def blobs_by_slice(self, emails: DataFrame) -> Callable[[int], DataFrame]:
+        """Locate the blobs of all slices at once, after ``enter_blobs``. Returns what to read for each ``slice_no``.
+
+        Those that were missing go with slice 0.
+        """
+        if self._directory is None:
+            return lambda _slice_no: self._source.blobs
+        wanted = emails.select(*BLOB_KEY, "slice_no").union(self._missing.withColumn("slice_no", F.lit(0)))
+        first_use = wanted.groupBy(*BLOB_KEY).agg(F.min("slice_no").alias("slice_no"))
+        located = lookup(first_use, self._directory.locate(wanted), BLOB_KEY)
+        files = materialize(located.select("slice_no", "file_path").distinct())
+        return lambda slice_no: self._directory.blobs.read(file_paths(files.where(F.col("slice_no") == slice_no)))
+
+    def enter_blobs(self) -> None:
+        """Add the new files' blobs to the directory. Every run that asks for blobs has to do this."""
+        self._archive.notes.pop(_SEARCHED_NOTE, None)
+        if self._directory is not None:
+            self._directory.add(self._unread["blobs"])
+            if self._directory.blobs.until is None:
+                self._archive.notes[_SEARCHED_NOTE] = self._directory.blobs.location
+
+    def consume(self, *tables: str) -> None:
+        """Let the next commit record that the tables' new files need not be read again."""
+        mark_consumed(self._archive, *(self._unread[table] for table in tables if self.is_tracked(table)))

@@ -9,7 +9,6 @@ from mailcellar.functions.records import size_bytes
 from mailcellar.functions.times import EPOCH
 from mailcellar.jobs import archive as tables
 from mailcellar.jobs.backup import run_backup
-from mailcellar.jobs.intake import forget_seen
 from mailcellar.operators.skew import lookup
 from mailcellar.parallel import run_together
 from mailcellar.schemas import BLOB_KEY
@@ -66,5 +65,4 @@ def stalled_accounts(archive: Store) -> DataFrame:
 def restart_stalled_accounts(archive: Store) -> None:
     """Let the stalled accounts start again from 1970. That is always safe, as archived mail is never added twice."""
     archive.append(tables.PROGRESS, stalled_accounts(archive).withColumn("last_processed_date", F.lit(EPOCH)))
-    forget_seen(archive)
     archive.commit()

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from mailcellar.functions import mime
 from mailcellar.functions.per_row import per_row
 from mailcellar.functions.records import content_md5, size_bytes
-from mailcellar.operators.scans import is_worth_narrowing, narrow, skip_other_files, spread
+from mailcellar.operators.partitioning import Ranges
+from mailcellar.operators.repeats import once_per_key, without_crowds
+from mailcellar.operators.scans import is_worth_narrowing, narrow, sift, skip_other_files, spread
 from mailcellar.operators.skew import lookup
 from mailcellar.schemas import BLOB_KEY
 from mailcellar.sources.scratch import materialize
@@ -33,13 +35,17 @@ def narrow_blobs(blobs: DataFrame, naming: DataFrame) -> DataFrame:
     return narrow(skip_other_files(blobs, naming, BLOB_KEY), naming, BLOB_KEY)
 
 
-def named_blobs(blobs: DataFrame, naming: DataFrame) -> DataFrame:
-    """Exactly the blobs that rows of ``naming`` name, each once."""
-    keys = naming.select(*BLOB_KEY).distinct()
+def with_messages_in_ranges(
+    rows: DataFrame, blobs: DataFrame, extract: Callable[[DataFrame], DataFrame], ranges: Ranges
+) -> DataFrame:
+    """Join each row that has a blob to what ``extract`` takes from it, in ranges whose keys start with the blob's.
+
+    That crosses one exchange, which drops repeats, serves the join and leaves each task with one range to write.
+    """
     if is_worth_narrowing(blobs):
-        keys = materialize(keys)
-        blobs = narrow_blobs(blobs, keys)
-    return once_per_blob(blobs).join(keys, BLOB_KEY, "left_semi")
+        keys = materialize(rows.select(*BLOB_KEY).distinct())
+        blobs = sift(without_crowds(skip_other_files(blobs, keys, BLOB_KEY), BLOB_KEY), keys, BLOB_KEY)
+    return ranges.join(rows, extract(blobs), BLOB_KEY)
 
 
 def with_messages(
@@ -78,7 +84,7 @@ def parse_bodies(blobs: DataFrame) -> DataFrame:
 
 def bodies(blobs: DataFrame) -> DataFrame:
     """Each message's first body as HTML; empty where it has none or is not mail."""
-    return once_per_blob(parse_bodies(blobs))
+    return once_per_key(blobs, BLOB_KEY, parse_bodies)
 
 
 def attachments(blobs: DataFrame) -> DataFrame:

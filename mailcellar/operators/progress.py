@@ -41,6 +41,14 @@ def behind_cursor(emails: DataFrame, marks: DataFrame, overlap: timedelta = OVER
     return with_cursor(emails, marks, overlap).where(passed).select(emails.columns)
 
 
+def passed_over(emails: DataFrame, marks: DataFrame, overlap: timedelta = OVERLAP) -> DataFrame:
+    """All rows that ``from_cursor`` leaves, with the ``reason`` and the whole ``seconds_late`` before the mark."""
+    left = with_cursor(emails, marks, overlap).where("(received_at >= resume_from) IS NOT TRUE")
+    reason = "CASE WHEN received_at IS NULL THEN 'no_time' WHEN resume_from IS NULL THEN 'stalled' ELSE 'too_old' END"
+    seconds_late = "(unix_micros(last_processed_date) - unix_micros(received_at)) div 1000000"
+    return left.select(*emails.columns, F.expr(reason).alias("reason"), F.expr(seconds_late).alias("seconds_late"))
+
+
 def latest_marks(marks: DataFrame) -> DataFrame:
     """One mark per account. As a maximum it cannot move back."""
     return marks.groupBy("account_id").agg(F.max("last_processed_date").alias("last_processed_date"))

@@ -5,10 +5,10 @@ Nothing here changes a job's result. Each function falls back to the plain scan
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from mailcellar.functions.ranges import count_leading
 from mailcellar.operators.skew import lookup
 from mailcellar.session import is_local
 from mailcellar.sources.hadoop import file_sizes
@@ -22,7 +22,6 @@ SMALL_TABLE_BYTES = 8 << 20
 _SMALLEST_SPLIT_BYTES = 4 << 20
 _MOST_TASKS_FOR_SMALL = 32
 _FEW_FILES = 64
-_TOO_MANY_FILES = 10_000
 
 
 def narrow(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -49,27 +48,21 @@ def absent_from(table: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataF
 def skip_other_files(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Narrow a scan to the files that hold a wanted key, found by reading the key columns alone.
 
-    A join would read every message to pick out a few. The table comes back whole where this cannot pay: it has
-    few files, is not a plain scan, or too many of its files are needed.
+    A join would read every message to pick out a few. The table comes back whole where this cannot pay: it is
+    small, a single file, or not straight from Parquet files.
     """
-    if count_files(table) < _FEW_FILES:
+    if count_files(table) < 2 or not is_parquet_scan(table) or not is_worth_narrowing(table):
         return table
-    file_no = "xxhash64(_metadata.file_path)"
-    try:
-        # Rows that have been through a shuffle have no input file, and which copy of them survived it is chance.
-        located = table.selectExpr(*keys, f"if(input_file_name() = '', NULL, {file_no}) AS file_no")
-    except AnalysisException:
-        return table
-    holders = lookup(located, wanted.select(*keys).distinct(), keys, "left_semi")
-    needed = [row.file_no for row in holders.select("file_no").distinct().take(_TOO_MANY_FILES)]
-    if None in needed or len(needed) == _TOO_MANY_FILES:
-        return table
-    return table.where(f"{file_no} IN ({','.join(map(str, needed)) or 'NULL'})")
+    file_no = F.xxhash64("_metadata.file_path")
+    holders = lookup(table.select(*keys, file_no.alias("file_no")), wanted.select(*keys).distinct(), keys, "left_semi")
+    needed = sorted(holders.select("file_no").distinct().toArrow()["file_no"].to_pylist())
+    n_lower = count_leading(needed, "bigint", lambda number: number < file_no)
+    return table.where(count_leading(needed, "bigint", lambda number: number <= file_no) > n_lower)
 
 
 def spread(rows: DataFrame) -> DataFrame:
     """Share out an input that lies mostly in one file too small for the scan to split. Others are left alone."""
-    n_tasks, sizes = _tasks_for_small(rows), _sizes_of_few_files(rows)
+    n_tasks, sizes = tasks_for_small(rows), _sizes_of_few_files(rows)
     if sizes and sum(sizes) < n_tasks * _SMALLEST_SPLIT_BYTES and max(sizes) > 2 * sum(sizes) / n_tasks:
         return rows.repartition(n_tasks)
     return rows
@@ -95,13 +88,21 @@ def count_files(rows: DataFrame) -> int:
     return len(rows._jdf.inputFiles())
 
 
+def is_parquet_scan(rows: DataFrame) -> bool:
+    """Whether each row is one row of a Parquet file, at most filtered and with other columns."""
+    step = rows._jdf.queryExecution().analyzed()
+    while step.nodeName() in ("Project", "Filter"):
+        step = step.child()
+    return step.nodeName() == "LogicalRelation" and step.relation().toString().lower() == "parquet"
+
+
 def is_worth_narrowing(table: DataFrame) -> bool:
     """Whether a table's files would keep all tasks busy for longer than it takes to narrow it."""
     sizes = _sizes_of_few_files(table)
-    return sizes is None or sum(sizes) > SMALL_TABLE_BYTES * _tasks_for_small(table)
+    return sizes is None or sum(sizes) > SMALL_TABLE_BYTES * tasks_for_small(table)
 
 
-def _tasks_for_small(rows: DataFrame) -> int:
+def tasks_for_small(rows: DataFrame) -> int:
     """Among how many tasks to share a small input: one per core, but not so many that each writes a tiny file."""
     return min(rows.sparkSession.sparkContext.defaultParallelism, _MOST_TASKS_FOR_SMALL)
 

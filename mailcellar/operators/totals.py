@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -11,6 +11,11 @@ def stack(*parts: DataFrame) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
 
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty table that the optimizer knows to be empty, which removes joins against it."""
+    return spark.sql(f"SELECT typed.* FROM (SELECT CAST(NULL AS struct<{schema}>) AS typed) LIMIT 0")
+
+
 def sums(*names: str) -> list[Column]:
     """The sum of each column under its own name, 0 where there is nothing to add."""
     return [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in names]

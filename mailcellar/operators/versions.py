@@ -1,11 +1,15 @@
 """Choosing among the repeated deliveries of a record. Emails keep their first version, mailboxes their last."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailcellar.functions.records import members
 from mailcellar.operators.ranking import first_per_group
+from mailcellar.operators.scans import sift
 from mailcellar.operators.skew import lookup
+from mailcellar.operators.totals import stack
 from mailcellar.schemas import EMAIL_KEY, MAILBOX_KEY
 
 
@@ -19,6 +23,17 @@ def first_versions(emails: DataFrame) -> DataFrame:
     return first_per_group(emails.where(is_accepted()), EMAIL_KEY, ["record_no"])
 
 
+def first_versions_since(emails: DataFrame, since: datetime) -> DataFrame:
+    """The ``first_versions`` that were received at or after a time, which reaches the scan.
+
+    Of older and undated deliveries only the keys are read, and kept where they might come before a recent version.
+    """
+    is_recent = F.col("received_at") >= since
+    recent, others = emails.where(is_recent), emails.where(~is_recent | F.isnull("received_at"))
+    rivals = sift(others.select(*EMAIL_KEY, "blob_id", "record_no"), recent, EMAIL_KEY)
+    return first_versions(stack(recent, rivals)).where(is_recent)
+
+
 def current_versions(emails: DataFrame) -> DataFrame:
     """Each email as the server has it now: its last accepted delivery."""
     return first_per_group(emails.where(is_accepted()), EMAIL_KEY, [F.desc("record_no")])

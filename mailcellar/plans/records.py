@@ -11,14 +11,21 @@ from mailcellar.jobs.archive import quarantine_records
 from mailcellar.operators.audit import reconcile_counts, record_problems
 from mailcellar.operators.changes import changes_between_listings, drift_from_archive
 from mailcellar.operators.fetching import fetch, requests_for
-from mailcellar.operators.messages import fingerprints, narrow_blobs, with_fingerprints
+from mailcellar.operators.messages import fingerprints, with_fingerprints
 from mailcellar.operators.paging import EMAIL_ORDER, MAILBOX_ORDER, with_pages
 from mailcellar.operators.progress import OVERLAP, daily_marks, missed_by_overlap
 from mailcellar.operators.scans import sift
 from mailcellar.operators.skew import lookup
 from mailcellar.operators.totals import stack
-from mailcellar.operators.versions import current_mailboxes, first_versions, mailbox_histories, with_vanished
+from mailcellar.operators.versions import (
+    current_mailboxes,
+    first_versions,
+    first_versions_since,
+    mailbox_histories,
+    with_vanished,
+)
 from mailcellar.schemas import BLOB_KEY, EMAIL_KEY, MAILBOX_KEY
+from mailcellar.sources.directory import update_directory
 from mailcellar.sources.landing import Landing
 from mailcellar.sources.scratch import output_folder, save
 from mailcellar.sources.store import Store
@@ -56,8 +63,7 @@ def size_backup_overlap(spark: SparkSession, data_dir: str, overlaps: Sequence[t
 
 def filter_received_since(spark: SparkSession, data_dir: str, since: str = "2024-06-01") -> DataFrame:
     """The mail received on or after a UTC day, going by the version of each email that the archive keeps."""
-    emails = first_versions(Landing(spark, data_dir).emails)
-    return emails.where(F.col("received_at") >= midnight(since)).select(*EMAIL_KEY, *_LISTED)
+    return first_versions_since(Landing(spark, data_dir).emails, midnight(since)).select(*EMAIL_KEY, *_LISTED)
 
 
 def page_emails(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,11 +108,16 @@ def fetch_by_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def lookup_blob(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw messages that users asked for by blob id, with their size, MD5 and number of requests."""
+def lookup_blob(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The raw messages that users asked for by blob id, with their size, MD5 and number of requests.
+
+    They are fetched through the directory in ``<output_dir>/directory``, so only the files that hold them are read.
+    This folder is meant to be given again: later lookups then enter just the files that have landed since.
+    """
     landing = Landing(spark, data_dir)
+    directory = update_directory(landing.deliveries("blobs"), f"{output_folder(spark, output_dir)}/directory")
     asked = requests_for(landing.fetch_requests, "blob", "blob_id")
-    found = fetch(fingerprints(narrow_blobs(landing.blobs, asked)), asked, BLOB_KEY)
+    found = fetch(fingerprints(directory.fetch(asked)), asked, BLOB_KEY)
     return found.select(*BLOB_KEY, "n_requests", "size_bytes", "content_md5")
 
 

@@ -14,11 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailcellar.functions.scoring import idf_sql
-from mailcellar.operators.scans import absent_from, with_maybe_wanted
+from mailcellar.operators.messages import parse_bodies, with_messages_in_ranges
+from mailcellar.operators.partitioning import KeySample
+from mailcellar.operators.scans import narrow, with_maybe_wanted
 from mailcellar.operators.skew import lookup
 from mailcellar.operators.totals import stack, sums
 from mailcellar.parallel import run_together
-from mailcellar.schemas import EMAIL_KEY
+from mailcellar.schemas import BLOB_KEY, EMAIL_KEY
 from mailcellar.search.corpus import Index
 from mailcellar.search.documents import EVERY, documents, having_blob, postings, terms_by_field, with_record_fields
 from mailcellar.search.inversion import POSTINGS_SCHEMA
@@ -28,6 +30,7 @@ from mailcellar.sources.store import Store, Table
 
 FIELD_KEY = ["account_id", "field"]
 TERM_KEY = ["account_id", "field", "term"]
+DOCUMENT_KEYS = [*BLOB_KEY, "id"]
 
 
 def _sum_field_stats(counts: DataFrame) -> DataFrame:
@@ -40,6 +43,7 @@ STORED_DOCUMENTS = Table(
     """account_id bigint, id string, blob_id string, subject string, from_name array<string>,
     from_email array<string>, to_name array<string>, to_email array<string>, batch_no int""",
     order=EMAIL_KEY,
+    id_column="id",
 )
 FIELD_STATS = Table(
     "field_stats",
@@ -63,28 +67,33 @@ def read_index(store: Store) -> Index:
 def index_mail(emails: DataFrame, blobs: DataFrame, folder: str) -> Index:
     """Add mail to the index in a folder, creating it if absent, and commit. ``emails`` has one row per email."""
     store = Store(emails.sparkSession, folder)
-    add_documents(store, materialize(not_indexed(store, emails)) if store.version else emails, blobs)
+    new = materialize(not_indexed(store, emails)) if store.version else emails
+    add_documents(store, materialize(having_blob(new, narrow(blobs, new, BLOB_KEY) if store.version else blobs)), blobs)
     store.commit()
     return read_index(store)
 
 
 def not_indexed(store: Store, emails: DataFrame) -> DataFrame:
     """The emails that the store's index does not hold yet."""
-    return absent_from(store.read(STORED_DOCUMENTS), emails, EMAIL_KEY)
-
-
-def add_documents(store: Store, emails: DataFrame, blobs: DataFrame) -> DataFrame:
-    """Write a batch for those of the emails that have a blob, without committing. Returns its stored documents."""
-    in_ranges = STORED_DOCUMENTS.in_ranges(documents(emails, blobs))
-    written = store.append(POSTINGS, postings(in_ranges, sorted({*FIELDS, EVERY})))
-    indexed = emails.join(written.where(f"field = '{EVERY}' AND term = '{EVERY}'"), EMAIL_KEY, "left_semi")
-    stored_fields = with_record_fields(indexed).withColumn("batch_no", F.lit(store.next_version))
-    stored, _ = run_together(
-        store.spark,
-        lambda: store.append(STORED_DOCUMENTS, STORED_DOCUMENTS.in_ranges(stored_fields)),
-        lambda: store.append(FIELD_STATS, count_fields(written)),
-    )
-    return stored
+    return emails.join(store.keys_among(STORED_DOCUMENTS, emails), EMAIL_KEY, "left_anti")
+
+
+def add_documents(store: Store, emails: DataFrame, blobs: DataFrame, sample: KeySample | None = None) -> DataFrame:
+    """Write a batch for emails whose messages are all among the blobs, without committing. Returns its documents.
+
+    Emails and bodies are dealt into the same ranges, by a ``sample`` of ``DOCUMENT_KEYS`` if the caller has one.
+    """
+    sample = sample or KeySample.of(emails, DOCUMENT_KEYS)
+
+    def write_postings() -> None:
+        docs = with_messages_in_ranges(emails, blobs, parse_bodies, sample.ranges(DOCUMENT_KEYS))
+        store.append(FIELD_STATS, count_fields(store.append(POSTINGS, postings(docs, sorted({*FIELDS, EVERY})))))
+
+    def write_documents() -> DataFrame:
+        stored_fields = with_record_fields(emails).withColumn("batch_no", F.lit(store.next_version))
+        return store.append(STORED_DOCUMENTS, sample.ranges(EMAIL_KEY).deal(stored_fields))
+
+    return run_together(store.spark, write_documents, write_postings)[0]
 
 
 def postings_of(emails: DataFrame, blobs: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:

@@ -26,6 +26,9 @@ class HadoopPath:
     def exists(self) -> bool:
         return self._fs.exists(self._path)
 
+    def is_folder(self) -> bool:
+        return self._fs.getFileStatus(self._path).isDirectory()
+
     def child_names(self) -> list[str]:
         return [child.getPath().getName() for child in self._fs.listStatus(self._path)] if self.exists() else []
 

@@ -1,20 +1,16 @@
 """Reading the tables in which mail, old archives and users' requests land."""
 
-from dataclasses import dataclass, replace
+from collections.abc import Mapping
+from dataclasses import dataclass, field, replace
 from datetime import datetime
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailcellar import schemas
+from mailcellar.sources.deliveries import Deliveries
 
-
-class Origin(NamedTuple):
-    """A landing folder, and tables that each hold all the rows that had landed there by some time."""
-
-    folder: str
-    tables: tuple[DataFrame, ...]
+MAIL_TABLES = {"mailboxes": schemas.MAILBOXES, "emails": schemas.EMAILS, "blobs": schemas.BLOBS}
 
 
 @dataclass(frozen=True)
@@ -25,18 +21,20 @@ class MailSource:
     emails: DataFrame
     blobs: DataFrame
     accounts: DataFrame | None = None
-    origin: Origin | None = None
+    origin: Mapping[str, Deliveries] = field(default_factory=dict)
 
-    def folder_of(self, table: DataFrame) -> str | None:
-        """The landing folder of one of the tables, unless that has since been filtered or exchanged."""
-        return self.origin.folder if self.origin and any(table is whole for whole in self.origin.tables) else None
+    def landed_tables(self) -> dict[str, Deliveries]:
+        """The files behind each table, unless that has since been filtered or exchanged."""
+        return {name: landed for name, landed in self.origin.items() if landed.rows is getattr(self, name)}
 
     def as_of(self, time: datetime) -> "MailSource":
         """The source as a run at that time would have seen it."""
-        tables = {"mailboxes": self.mailboxes, "emails": self.emails, "blobs": self.blobs}
-        visible = {name: table.where(F.col("landed_at") < time) for name, table in tables.items()}
-        whole = tuple(visible[name] for name, table in tables.items() if self.folder_of(table))
-        return replace(self, **visible, origin=self.origin and Origin(self.origin.folder, whole))
+        origin = {name: replace(own, until=min(time, own.until or time)) for name, own in self.landed_tables().items()}
+        visible = {
+            name: origin[name].rows if name in origin else getattr(self, name).where(F.col("landed_at") < time)
+            for name in MAIL_TABLES
+        }
+        return replace(self, **visible, origin=origin)
 
 
 @dataclass(frozen=True)
@@ -84,8 +82,12 @@ class Landing:
 
     @property
     def mail_without_search(self) -> MailSource:
-        mailboxes, emails = self.mailboxes, self.emails
-        return MailSource(mailboxes, emails, self.blobs, origin=Origin(self.folder, (mailboxes, emails)))
+        origin = {table: self.deliveries(table) for table in MAIL_TABLES}
+        return MailSource(**{table: landed.rows for table, landed in origin.items()}, origin=origin)
+
+    def deliveries(self, table: str) -> Deliveries:
+        """The files of the mailboxes, the emails or the blobs."""
+        return Deliveries(self.spark, f"{self.folder}/{table}.parquet", MAIL_TABLES[table])
 
     def _read(self, table: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{table}.parquet")

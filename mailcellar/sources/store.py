@@ -3,6 +3,9 @@
 Every write goes to a new batch folder, ``<table>/<version>-<random>``, and nothing is ever overwritten. A commit
 publishes ``commits/<version>.json``, which lists the batches that make up each table. Readers follow the latest
 list, so they never see what a stopped run left behind. A store has one writer at a time.
+
+Once a table that is looked up by id has grown large, the commit also names a summary of each batch's keys, which
+lies in the batch's folder under ``_keys``.
 """
 
 import json
@@ -12,16 +15,29 @@ import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from mailcellar.operators.scans import is_worth_narrowing, narrow
+from mailcellar.operators.skew import lookup
+from mailcellar.operators.totals import no_rows
+from mailcellar.parallel import run_together
+from mailcellar.schemas import ACCOUNT_KEY
+from mailcellar.sources import key_ranges
 from mailcellar.sources.hadoop import HadoopPath
 
-# Mail is mostly text, and is kept for years. The larger dictionary lets postings name each email by a number.
-_PARQUET_OPTIONS = {"compression": "zstd", "parquet.dictionary.page.size": 8 << 20}
+_PARQUET_OPTIONS = {
+    # Mail is mostly text, and is kept for years.
+    "compression": "zstd",
+    # A larger dictionary lets postings name each email by a number.
+    "parquet.dictionary.page.size": 8 << 20,
+    # It is the commit that tells whether a batch is complete.
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+}
 _BATCH_NAME = re.compile(r"\d+-[0-9a-f]+")
-_NOTES = "_notes"
+_NOTES, _SUMMARIES = "_notes", "_summaries"
 
 _log = logging.getLogger(__name__)
 
@@ -31,12 +47,14 @@ class Table:
     """Each file is sorted by ``order``, so that filters on it skip most of its pages.
 
     ``merge`` makes the table an upsert table: it folds the rows of several batches into one row per key.
+    ``id_column`` is the id by which, within an account, its rows are looked up.
     """
 
     name: str
     schema: str
     order: Sequence[str]
     merge: Callable[[DataFrame], DataFrame] | None = None
+    id_column: str | None = None
 
     def in_ranges(self, rows: DataFrame) -> DataFrame:
         """The rows dealt out so that each file covers one range of the order, and filters skip whole files too."""
@@ -57,6 +75,8 @@ class Store:
         self.version = version or self._latest_version()
         self._batches = json.loads(self._commit_file(self.version).read_text()) if self.version else {}
         self.notes = self._batches.pop(_NOTES, {})
+        self._summaries = self._batches.pop(_SUMMARIES, {})
+        self._changed: set[Table] = set()
 
     @classmethod
     def existing(cls, spark: SparkSession, folder: str, version: int | None = None) -> "Store":
@@ -69,6 +89,16 @@ class Store:
             raise FileNotFoundError(f"nothing has been committed in {folder}")
         return store
 
+    def successor(self, folder: str) -> "Store":
+        """An empty store in a new folder, whose next commit follows this one's last and has its notes."""
+        store = Store(self.spark, folder)
+        if store._batches or store.version > self.version:
+            raise FileExistsError(f"{folder} already holds an archive")
+        while store.version < self.version:
+            store.commit()
+        store.notes = dict(self.notes)
+        return store
+
     @property
     def next_version(self) -> int:
         return self.version + 1
@@ -98,36 +128,80 @@ class Store:
     def read(self, table: Table, after: int = 0) -> DataFrame:
         """The table's rows, or those of the batches written after a version."""
         batches = self.batches(table, after)
-        if not batches:
-            # The limit tells the optimizer that there are no rows, which removes joins against them.
-            return self.spark.createDataFrame([], table.schema).limit(0)
-        rows = self.spark.read.schema(table.schema).parquet(*batches)
+        rows = self.scan(table, batches)
         return table.merge(rows).select(rows.columns) if table.merge and len(batches) > 1 else rows
 
+    def scan(self, table: Table, paths: Sequence[str]) -> DataFrame:
+        """The rows in some of a table's batches or files, as they were written."""
+        return self.spark.read.schema(table.schema).parquet(*paths) if paths else no_rows(self.spark, table.schema)
+
+    def files_with(self, table: Table, wanted: DataFrame) -> DataFrame:
+        """All rows of the files that may hold a wanted account and id. The other files are not even listed."""
+        return self._scan_chosen(table, partial(key_ranges.files_with_ids, wanted=wanted, id_column=table.id_column))
+
+    def keys_among(self, table: Table, wanted: DataFrame) -> DataFrame:
+        """Keys of the table that include all those that are wanted, and few others."""
+        keys = ["account_id", table.id_column]
+        return narrow(self.files_with(table, wanted), wanted, keys).select(keys)
+
+    def read_accounts(self, table: Table, rows: DataFrame) -> DataFrame:
+        """What ``read`` gives for the accounts of some rows. No other account's rows are merged."""
+        accounts = rows.select("account_id").distinct()
+        near = self._scan_chosen(table, partial(key_ranges.files_with_accounts, accounts=accounts))
+        own = lookup(narrow(near, accounts, ACCOUNT_KEY), accounts, ACCOUNT_KEY, "left_semi")
+        return (table.merge(own) if table.merge and len(self.batches(table)) > 1 else own).select(near.columns)
+
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add a batch and return it as written. For an upsert table it must have one row per key."""
-        return self._write(table, rows, keep=self._batches.get(table.name, []))
+        return self.exchange(table, [], rows)
 
     def replace(self, table: Table, rows: DataFrame, after: int = 0) -> DataFrame:
         """Put the rows in place of what ``read`` gives. The old batches stay in storage for running readers."""
-        names = self._batches.get(table.name, [])
-        return self._write(table, rows, keep=[name for name in names if _version_of(name) <= after])
+        return self.exchange(table, self.batches(table, after), rows)
+
+    def exchange(self, table: Table, batches: Sequence[str], rows: DataFrame) -> DataFrame:
+        """Write one batch in place of some others, and return it as written."""
+        batch, replaced = self._new_name(), {folder.rpartition("/")[2] for folder in batches}
+        folder = f"{self.folder}/{table.name}/{batch}"
+        ordered = rows.select(StructType.fromDDL(table.schema).names).sortWithinPartitions(*table.order)
+        ordered.write.options(**_PARQUET_OPTIONS).parquet(folder)
+        _log.info("Wrote %s", folder)
+        kept = [name for name in self._batches.get(table.name, []) if name not in replaced]
+        self._batches[table.name] = [*kept, batch]
+        self._changed.add(table)
+        return self.scan(table, [folder])
 
     def commit(self) -> None:
         """Publish all that has been written as the next version. Fails if another writer got there first."""
-        content = {**self._batches, _NOTES: self.notes}
+        run_together(self.spark, *(partial(self._summarize, table) for table in self._changed if table.id_column))
+        content = {**self._batches, _NOTES: self.notes, _SUMMARIES: self._summaries}
         self._commit_file(self.next_version).publish_text(json.dumps(content, indent=2, sort_keys=True))
         self.version += 1
+        self._changed.clear()
         _log.info("Committed version %d of %s", self.version, self.folder)
 
-    def _write(self, table: Table, rows: DataFrame, keep: list[str]) -> DataFrame:
-        batch = f"{self.next_version:08d}-{uuid.uuid4().hex[:12]}"
-        folder = f"{self.folder}/{table.name}/{batch}"
-        ordered = rows.select(StructType.fromDDL(table.schema).names).sortWithinPartitions(*table.order)
-        ordered.write.options(**_PARQUET_OPTIONS).parquet(folder)
-        _log.info("Wrote %s", folder)
-        self._batches[table.name] = [*keep, batch]
-        return self.spark.read.schema(table.schema).parquet(folder)
+    def _summarize(self, table: Table) -> None:
+        """Give every batch a summary, unless the table is still so small that reading all its keys costs less."""
+        before, root = self._summaries.get(table.name, {}), f"{self.folder}/{table.name}"
+        if not before and not is_worth_narrowing(self.scan(table, self.batches(table))):
+            return
+        summaries = {batch: before.get(batch) or self._new_name() for batch in self._batches[table.name]}
+        for batch in summaries.keys() - before.keys():
+            summary = key_ranges.summarize(self.scan(table, [f"{root}/{batch}"]), table.id_column, batch)
+            summary.write.options(**_PARQUET_OPTIONS).parquet(f"{root}/{batch}/_keys/{summaries[batch]}")
+        self._summaries[table.name] = summaries
+
+    def _scan_chosen(self, table: Table, choose: Callable[[DataFrame], list[str]]) -> DataFrame:
+        """Scan the files that are chosen from the summaries, and the batches that have none yet."""
+        summaries, root = self._summaries.get(table.name, {}), f"{self.folder}/{table.name}"
+        batches = self._batches.get(table.name, [])
+        names = [batch for batch in batches if batch not in summaries]
+        if folders := [f"{root}/{batch}/_keys/{summaries[batch]}" for batch in batches if batch in summaries]:
+            names += choose(self.spark.read.schema(key_ranges.SUMMARY_SCHEMA).parquet(*folders))
+        return self.scan(table, [f"{root}/{name}" for name in names])
+
+    def _new_name(self) -> str:
+        return f"{self.next_version:08d}-{uuid.uuid4().hex[:12]}"
 
     def _latest_version(self) -> int:
         """Versions have no gaps, so a few probes find the last one without listing years of commits."""

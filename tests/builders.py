@@ -2,6 +2,7 @@
 
 import json
 from datetime import UTC, datetime
+from itertools import count
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -10,6 +11,7 @@ _TIME = pa.timestamp("us", "UTC")
 _FLAGS = pa.map_(pa.string(), pa.bool_())
 _ADDRESSES = pa.list_(pa.struct({"name": pa.string(), "email": pa.string()}))
 _COUNTS = ("sort_order", "total_emails", "unread_emails", "total_threads", "unread_threads")
+_DELIVERY_NUMBERS = count(1)
 
 _COLUMNS = {
     "mail_accounts": "account_id name host auth_mode storage_scheme storage_root search_enabled max_objects_in_get",
@@ -42,16 +44,30 @@ JANUARY = at("2024-01-10 12:00:00")
 MAY = at("2024-05-10 12:00:00")
 
 
-def write_landing(folder, **tables):
+def write_landing(folder, as_folders=False, **tables):
     """Write all the tables, empty unless given. Rows without a number get one in order, and land in reverse."""
-    folder.mkdir(parents=True, exist_ok=True)
-    for table, columns in _COLUMNS.items():
-        schema = pa.schema({name: _TYPES.get(name, pa.string()) for name in columns.split()})
-        rows = [{schema.names[0]: number, **row} for number, row in enumerate(tables.get(table, []), start=1)]
-        pq.write_table(pa.Table.from_pylist(rows[::-1], schema), folder / f"{table}.parquet")
+    for table in _COLUMNS:
+        place = folder / f"{table}.parquet"
+        _write_table(place / "first.parquet" if as_folders else place, table, tables.get(table, []), first_number=1)
     return str(folder)
 
 
+def deliver(folder, name=None, **tables):
+    """Add a file to each of some tables that were written as folders. Returns the files."""
+    number = next(_DELIVERY_NUMBERS)
+    files = [folder / f"{table}.parquet" / f"{name or number}.parquet" for table in tables]
+    for file, (table, rows) in zip(files, tables.items()):
+        _write_table(file, table, rows, first_number=1000 * number)
+    return files
+
+
+def _write_table(file, table, rows, first_number):
+    file.parent.mkdir(parents=True, exist_ok=True)
+    schema = pa.schema({name: _TYPES.get(name, pa.string()) for name in _COLUMNS[table].split()})
+    numbered = [{schema.names[0]: number, **row} for number, row in enumerate(rows, start=first_number)]
+    pq.write_table(pa.Table.from_pylist(numbered[::-1], schema), file)
+
+
 def account(account_id=1, **changes):
     usual = {"name": "personal", "host": "mail.example", "auth_mode": "token", "storage_scheme": "Fs"}
     return {"account_id": account_id, **usual, "search_enabled": True, **changes}

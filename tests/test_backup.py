@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from mailcellar.jobs import archive as tables
 from mailcellar.jobs import compaction
 from mailcellar.jobs.backup import backfill, run_backup, write_data
-from mailcellar.jobs.intake import unseen_listings, unseen_records
 from mailcellar.jobs.takeover import import_objects, restart_stalled_accounts, stalled_accounts, take_over
 from mailcellar.operators.progress import missed_by_overlap
 from mailcellar.plans.backups import checkpointed_backup
@@ -57,24 +56,6 @@ def test_a_long_run_skips_nothing(spark, tmp_path, folder):
     assert_rows(shown, [(120, 60, 120, "e119", JANUARY + 119 * SECOND)])
 
 
-def test_a_later_run_reads_only_new_listings_and_keeps_each_history(spark, tmp_path, folder):
-    listed = [mailbox("in"), mailbox("old"), mailbox("in", landed_at=APRIL), mailbox("in", name="New", landed_at=MAY)]
-    source = replace(source_of(spark, tmp_path, emails=[email("a")], mailboxes=listed), accounts=None)
-    archive = run_backup(source.as_of(MAY), folder)
-
-    def read_with(records):
-        return column(unseen_listings(archive, source, records), "record_no")
-
-    assert read_with(unseen_records(archive, source, SECOND)) == read_with(source.emails.limit(1)) == [3, 4]
-    assert read_with(unseen_records(archive, source, None)) == [1, 2, 3, 4]
-
-    archive = run_backup(source, folder)
-    histories = archive.read(tables.MAILBOXES).select("id", "name", "first_seen_at", "last_seen_at")
-    assert_rows(histories, [("in", "New", JANUARY, MAY), ("old", "Old", JANUARY, JANUARY)])
-    assert read_with(unseen_records(archive, source, SECOND)) == [4]
-    assert tables.upsert_mailboxes(archive, source.mailboxes.where("record_no IN (2, 3)")).isEmpty()
-
-
 def test_repeated_and_empty_runs_change_nothing(spark, awkward, folder):
     run_backup(awkward.mail, folder)
     before = contents(spark, folder)
