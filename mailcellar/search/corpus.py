@@ -36,11 +36,15 @@ class Evidence(NamedTuple):
 
 @dataclass(frozen=True)
 class Index:
-    """An inverted index. A search reads only the postings of its own terms."""
+    """An inverted index. A search reads only the postings of its own terms.
+
+    A ``shortlist`` drops from those all postings of some documents, which then count in the statistics but are no hits.
+    """
 
     postings: DataFrame
     documents: DataFrame
     field_stats: DataFrame
+    shortlist: Callable[[DataFrame], DataFrame] | None = None
 
     def of_account(self, account_id: int) -> "Index":
         own = F.col("account_id") == account_id
@@ -52,7 +56,7 @@ class Index:
     def evidence(self, patterns: Patterns) -> Evidence:
         field, fields = F.col("field"), _fields_of(patterns)
         found = self.postings.where(reduce(or_, (_fills(own, offset) for own in patterns for offset in own.offsets)))
-        per_document = found.groupBy(*EMAIL_KEY).agg(
+        per_document = (self.shortlist(found) if self.shortlist else found).groupBy(*EMAIL_KEY).agg(
             *(_count_in_postings(pattern).alias(f"tf_{number}") for pattern, number in patterns.items()),
             *(F.max(F.when(field == name, F.col("field_len"))).alias(f"len_{name}") for name in fields),
         )

@@ -11,8 +11,9 @@ from mailcellar.operators.ranking import top_per_group
 from mailcellar.operators.scans import with_evaluated
 from mailcellar.operators.skew import lookup
 from mailcellar.operators.totals import sums
-from mailcellar.search.corpus import Corpus
+from mailcellar.search.corpus import Corpus, Index
 from mailcellar.search.patterns import Pattern, patterns_of, term_pattern
+from mailcellar.search.pruning import pruned
 from mailcellar.search.query import Boost, Everything, Group, Query, QueryError
 from mailcellar.search.syntax import parse
 
@@ -35,6 +36,8 @@ def search(
         raise QueryError("bad_limit", f"the limit must be at least 1, got {limit}")
     if not set(fields) <= set(RESULT_FIELDS):
         raise QueryError("bad_output", f"result fields must be among {', '.join(RESULT_FIELDS)}, got {list(fields)}")
+    if isinstance(corpus, Index) and not across_accounts:
+        corpus = pruned(corpus, parse(query) if isinstance(query, str) else query, limit)
     scope = F.lit(0) if across_accounts else F.col("account_id")
     found = hits(corpus, query, across_accounts).withColumn("scope", scope)
     best = top_per_group(found, ["scope"], [best_first(), "account_id", "id"], limit)
