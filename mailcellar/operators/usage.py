@@ -1,11 +1,12 @@
 """What archives hold, and how much of it is there more than once."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailcellar.functions.records import content_digest, size_bytes
 from mailcellar.schemas import BLOB_KEY
-from mailcellar.sources.objects import catalogue, importable
+from mailcellar.sources.files import list_files, with_contents
+from mailcellar.sources.objects import has_kind, importable, parse_objects, without_strays
 
 
 def latest_email(email: Column) -> Column:
@@ -16,7 +17,16 @@ def latest_email(email: Column) -> Column:
 
 def object_archive_status(objects: DataFrame) -> DataFrame:
     """Per account with any sound object: what an import would take, its latest email and its progress mark."""
-    kind, taken = F.col("kind"), importable(catalogue(objects))
+    return _status_of(objects.select("*", size_bytes()))
+
+
+def object_folder_status(spark: SparkSession, folder: str) -> DataFrame:
+    """``object_archive_status`` of the files in a folder. Sizes come from the listing, so no message is opened."""
+    return _status_of(with_contents(without_strays(list_files(spark, folder)), folder, only=~has_kind("blob")))
+
+
+def _status_of(sized: DataFrame) -> DataFrame:
+    kind, taken = F.col("kind"), importable(parse_objects(sized))
     totals = taken.groupBy("account_id").agg(
         F.count_if(kind == "email").alias("n_emails"),
         F.count_if(kind == "blob").alias("n_blobs"),

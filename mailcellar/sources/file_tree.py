@@ -38,14 +38,14 @@ class FileTree:
         """Apply a file operation to many files. On remote storage, where most time is waiting, they overlap."""
         return list((map if self._fs.type_name == "local" else self._pool.map)(operation, *arguments))
 
-    def entries(self, folder: str, levels: int | None) -> Iterator[tuple[str, bool, int]]:
-        """Path, whether it is a file, and time in microseconds, of all files down to and all folders at a depth."""
+    def entries(self, folder: str, levels: int | None) -> Iterator[tuple[str, bool, int, int]]:
+        """Path, whether it is a file, time in microseconds and size of all files down to and folders at a depth."""
         for info in self._fs.get_file_info(FileSelector(self._located(folder), allow_not_found=True)):
             path = f"{folder}/{info.base_name}"
             if not info.is_file and levels != 1:
                 yield from self.entries(path, levels and levels - 1)
             elif not path.endswith(_DRAFT_ENDING):
-                yield path, info.is_file, (info.mtime_ns or 0) // 1000
+                yield path, info.is_file, (info.mtime_ns or 0) // 1000, info.size or 0
 
     def exists(self, path: str) -> bool:
         return self._fs.get_file_info(self._located(path)).is_file

@@ -18,7 +18,7 @@ from mailcellar.operators.scans import shared_out
 from mailcellar.sources.file_tree import FileTree
 from mailcellar.sources.hadoop import HadoopPath
 
-_ENTRIES = "path string, is_file boolean, modified_us bigint"
+_ENTRIES = "path string, is_file boolean, modified_us bigint, size_bytes bigint"
 _ENTRIES_PER_BATCH = 10_000
 _CONTENTS_PER_BATCH = 64
 _MAX_NAME_BYTES = 255
@@ -28,13 +28,13 @@ Batches = Iterable[pa.RecordBatch]
 
 def read_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every file under an account's folder, as ``account_id``, ``object_path``, ``modified_at`` and ``content``."""
-    return with_contents(list_files(spark, folder), folder).where("content IS NOT NULL")
+    return with_contents(list_files(spark, folder).drop("size_bytes"), folder).where("content IS NOT NULL")
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``account_id``, ``object_path`` and ``modified_at`` of every file under an account's folder."""
+    """The ``account_id``, ``object_path``, ``modified_at`` and ``size_bytes`` of every file under an account's folder."""
     uri = arrow_uri(spark, folder)
-    entries = spark.sql("SELECT '' AS path, false AS is_file, 0L AS modified_us")
+    entries = spark.sql("SELECT '' AS path, false AS is_file, 0L AS modified_us, 0L AS size_bytes")
     # The listing is shared out again after the accounts, after their prefix folders and after the files.
     for levels in (1, 2, None):
         entries = shared_out(_descend(entries, uri, levels), "path")
@@ -42,22 +42,26 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
         F.regexp_extract("path", r"\A/(0|-?[1-9]\d*)/", 1).try_cast("bigint").alias("account_id"),
         F.regexp_replace("path", r"\A/[^/]*", "").alias("object_path"),
         F.timestamp_micros("modified_us").alias("modified_at"),
+        "size_bytes",
     )
     return files.where("account_id IS NOT NULL")
 
 
-def with_contents(files: DataFrame, folder: str) -> DataFrame:
-    """Add the ``content`` at each row's ``account_id`` and ``object_path``, null where there is no such file."""
+def with_contents(files: DataFrame, folder: str, only: Column | bool = True) -> DataFrame:
+    """Add the ``content`` at each row's ``account_id`` and ``object_path``, null where there is no such file.
+
+    ``only`` tells for which rows to open the file. The others get null too.
+    """
     uri = arrow_uri(files.sparkSession, folder)
 
     def read(batches: Batches) -> Iterator[pa.RecordBatch]:
         with FileTree(uri) as tree:
             for batch in batches:
                 for few in pa.table(batch).to_batches(_CONTENTS_PER_BATCH):
-                    contents = tree.map(tree.read, few["path"].to_pylist())
+                    contents = tree.map(lambda path: path and tree.read(path), few["path"].to_pylist())
                     yield few.append_column("content", pa.array(contents, pa.binary()))
 
-    located = files.withColumn("path", F.expr("concat('/', account_id, object_path)"))
+    located = files.withColumn("path", F.when(F.lit(only), F.expr("concat('/', account_id, object_path)")))
     return located.mapInArrow(read, _extended(located, "content binary")).drop("path")
 
 

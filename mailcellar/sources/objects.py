@@ -86,14 +86,19 @@ def to_object(kind: str) -> Column:
     return F.to_json(F.struct(*values), options).cast("binary")
 
 
+def has_kind(kind: str) -> Column:
+    """Whether a path is that of an email, blob, mailbox or progress object."""
+    return F.col("object_path").rlike(r"\A" + "".join(_PATHS[kind]) + r"\z")
+
+
 def of_kind(objects: DataFrame, kind: str) -> DataFrame:
     """The objects of one kind. The test of the folder reaches the scan, which can then skip the others' bytes."""
-    return objects.where(F.col("object_path").startswith(_PATHS[kind][0]) & _has_kind(kind))
+    return objects.where(F.col("object_path").startswith(_PATHS[kind][0]) & has_kind(kind))
 
 
 def without_strays(objects: DataFrame) -> DataFrame:
     """The objects whose path is that of an email, blob, mailbox or progress object."""
-    return objects.where(reduce(or_, map(_has_kind, _PATHS)))
+    return objects.where(reduce(or_, map(has_kind, _PATHS)))
 
 
 def read_records(objects: DataFrame, kind: str) -> DataFrame:
@@ -128,7 +133,7 @@ def parse_objects(objects: DataFrame) -> DataFrame:
     Adds ``kind``, ``status``, the ``object_id`` of sound objects, and the structs ``email``, ``mailbox`` and
     ``progress``, each filled for readable objects of its kind.
     """
-    kinds = objects.withColumn("kind", F.coalesce(*(F.when(_has_kind(kind), kind) for kind in _PATHS), F.lit("other")))
+    kinds = objects.withColumn("kind", F.coalesce(*(F.when(has_kind(kind), kind) for kind in _PATHS), F.lit("other")))
     is_a = {kind: F.col("kind") == kind for kind in _PATHS}
     parsed = _with_records(kinds, {kind: is_a[kind] for kind in _PROPERTIES})
     statuses = [F.when(is_a[kind], _status(kind)) for kind in _PROPERTIES]
@@ -180,10 +185,6 @@ class Inventory:
         return marked.withColumn("outcome", F.expr("coalesce(outcome, nullif(status, 'ok'), 'imported')"))
 
 
-def _has_kind(kind: str) -> Column:
-    return F.col("object_path").rlike(r"\A" + "".join(_PATHS[kind]) + r"\z")
-
-
 def _file_name() -> Column:
     return F.substring_index("object_path", "/", -1)
 
