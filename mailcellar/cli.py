@@ -9,19 +9,23 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mailcellar.functions.times import midnight
 from mailcellar.jobs import archive as tables
 from mailcellar.jobs import export
 from mailcellar.jobs.backup import backfill, run_backup, run_backup_in_slices
 from mailcellar.jobs.compaction import ALL_TABLES, compact
+from mailcellar.jobs.expiry import HOLD_KEYWORD, expire
 from mailcellar.jobs.integrity import check_integrity
 from mailcellar.jobs.mbox import restore_as_mbox
+from mailcellar.jobs.mirror import mirror_folder
 from mailcellar.jobs.object_backup import run_object_backup
 from mailcellar.jobs.repair import recover_records, write_patch
 from mailcellar.jobs.takeover import import_objects, restart_stalled_accounts
 from mailcellar.operators.audit import archive_problems
 from mailcellar.operators.paging import EMAIL_ORDER, MAX_PAGE_SIZE, one_page
 from mailcellar.operators.progress import OVERLAP
-from mailcellar.operators.usage import object_archive_status
+from mailcellar.operators.usage import object_folder_status
+from mailcellar.operators.versions import first_versions
 from mailcellar.plans import ready_made_jobs
 from mailcellar.schemas import BLOB_KEY, EMAILS
 from mailcellar.search.index import read_index
@@ -36,7 +40,7 @@ from mailcellar.sources.store import Store
 from mailcellar.streaming.archiving import start_backup
 from mailcellar.streaming.feeds import read_feed
 
-_READERS = {"status", "search", "answer", "list", "open", "restore", "export", "check"}
+_READERS = {"status", "missed", "search", "answer", "list", "open", "restore", "export", "check"}
 _FOR_OBJECTS_TOO = {"backup", "backfill", "status", "open"}
 
 _FOLDERS = {
@@ -99,10 +103,16 @@ def _backfill(spark: SparkSession, options: Namespace) -> DataFrame:
     return _last_run(backfill(Landing(spark, options.source).mail, options.archive))
 
 
+def _missed(spark: SparkSession, options: Namespace) -> DataFrame:
+    """List the mail that backups have passed over, and why."""
+    emails = first_versions(tables.still_passed_over(_snapshot(spark, options)))
+    return emails.select("account_id", "id", "received_at", "reason", "seconds_late").orderBy("account_id", "id")
+
+
 def _status(spark: SparkSession, options: Namespace) -> DataFrame:
     """Show what an archive holds for each account."""
     if options.of_objects:
-        return object_archive_status(read_files(spark, options.archive)).orderBy("account_id")
+        return object_folder_status(spark, options.archive).orderBy("account_id")
     return tables.archive_status(_snapshot(spark, options)).orderBy("account_id")
 
 
@@ -136,7 +146,7 @@ def _open(spark: SparkSession, options: Namespace) -> DataFrame:
     if options.of_objects:
         blobs = export.blob_files(wanted, options.archive)
     else:
-        stored = _snapshot(spark, options).read(tables.BLOBS)
+        stored = _snapshot(spark, options).files_with(tables.BLOBS, wanted)
         blobs = stored.where((stored.account_id == options.account) & stored.blob_id.isin(options.blob_ids))
     return export.open_blobs(wanted, blobs, options.output, _manifest(spark, options, options.output))
 
@@ -161,6 +171,11 @@ def _import(spark: SparkSession, options: Namespace) -> DataFrame:
     return outcomes.groupBy("kind", "outcome").count().orderBy("kind", "outcome")
 
 
+def _mirror(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Copy what is missing or different from an object archive to a second root."""
+    return mirror_folder(spark, options.objects, options.output, _manifest(spark, options, options.output))
+
+
 def _verify(spark: SparkSession, options: Namespace) -> DataFrame:
     """Audit an object archive, also against the landed raw messages."""
     return archive_problems(Inventory.of(read_files(spark, options.objects)), Landing(spark, options.source).blobs)
@@ -183,6 +198,12 @@ def _check(spark: SparkSession, options: Namespace) -> DataFrame:
     return materialize(check_integrity(_snapshot(spark, options))).orderBy(F.desc("n_failed"), "account_id", "rule")
 
 
+def _expire(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Remove the mail received before a day from an archive and its index, unless it is flagged."""
+    archive = expire(spark, options.archive, options.before, options.into, options.hold)
+    return tables.account_totals(archive).orderBy("account_id")
+
+
 def _compact(spark: SparkSession, options: Namespace) -> DataFrame:
     """Merge an archive's batches."""
     return tables.account_totals(compact(spark, options.archive, options.after)).orderBy("account_id")
@@ -277,6 +298,7 @@ def _parser() -> ArgumentParser:
     following = command("follow", _follow, "feed", "source", "archive")
     following.add_argument("--every", help='keep running, with a batch at this interval, such as "5 minutes"')
     command("backfill", _backfill, "source", "archive")
+    command("missed", _missed, "archive")
     command("status", _status, "archive")
 
     searching = command("search", _search, "archive")
@@ -299,10 +321,15 @@ def _parser() -> ArgumentParser:
     restoring.add_argument("--mbox", action="store_true", help="pack each mailbox into a few mbox files")
     command("export", _export, "archive", "objects")
     command("import", _import, "objects", "archive")
+    command("mirror", _mirror, "objects", "output")
     command("verify", _verify, "objects", "source")
     command("repair", _repair, "objects", "source", "output")
     command("recover", _recover, "objects", "feed")
     command("check", _check, "archive").set_defaults(fails_on="n_failed > 0")
+    expiring = command("expire", _expire, "archive")
+    expiring.add_argument("before", type=midnight, help="the first UTC day to keep, as YYYY-MM-DD")
+    expiring.add_argument("--into", help="leave the archive as it is, and write what remains to this new folder")
+    expiring.add_argument("--hold", default=HOLD_KEYWORD, help="the keyword that keeps mail of any age")
     compacting = command("compact", _compact, "archive")
     compacting.add_argument("--after", type=int, default=0, help="merge only the batches written after this version")
     command("unused", _unused, "archive")

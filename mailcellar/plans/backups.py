@@ -5,6 +5,7 @@ Days are given as ``YYYY-MM-DD`` and start at midnight UTC.
 
 import math
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,14 +17,20 @@ from mailcellar.functions.times import EPOCH, midnight
 from mailcellar.jobs import archive as tables
 from mailcellar.jobs.backup import backfill, commit_run, run_backup, run_backup_in_slices, write_data, write_slices
 from mailcellar.jobs.compaction import compact
+from mailcellar.jobs.expiry import expire, outcome
 from mailcellar.jobs.integrity import check_integrity
 from mailcellar.jobs.takeover import import_objects, stalled_accounts, take_over
 from mailcellar.operators.messages import with_fingerprints
+from mailcellar.operators.skew import lookup
+from mailcellar.operators.totals import stack
 from mailcellar.operators.versions import first_versions, with_vanished
 from mailcellar.parallel import run_together
-from mailcellar.schemas import BLOB_KEY, EMAIL_KEY, MAILBOX_KEY
-from mailcellar.sources.landing import Landing
-from mailcellar.sources.scratch import materialize, output_folder, save
+from mailcellar.schemas import ACCOUNT_KEY, BLOB_KEY, EMAIL_KEY, MAILBOX_KEY
+from mailcellar.search.index import read_index
+from mailcellar.search.query import Text
+from mailcellar.search.searcher import hits
+from mailcellar.sources.landing import MAIL_TABLES, Landing
+from mailcellar.sources.scratch import materialize, output_folder, save, work_folder
 from mailcellar.sources.store import Store
 
 
@@ -71,6 +78,37 @@ def backup_restart(
     return run_backup(source, folder).read(tables.RUN_LOG).join(source.accounts, "account_id", "left_semi")
 
 
+def backup_delayed_feeds(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    first_run: str = "2024-05-01",
+    held_back: tuple[str, str] = ("2024-02-01", "2024-03-01"),
+) -> DataFrame:
+    """A drill with late files: three ordinary runs over a landing folder that fills months late and out of order.
+
+    The odd accounts' files appear one run after the even ones', and the days ``held_back`` only for the last run.
+    Returns every email as archived or passed_over, and reports the latter in ``<output_dir>/passed_over``.
+    """
+    landing, feed = Landing(spark, data_dir), Landing(spark, work_folder(spark, "landing"))
+    folder, is_held = output_folder(spark, output_dir), stretches("landed_at", map(midnight, held_back))[1]
+    on_time = F.when(F.col("landed_at") < midnight(first_run), 1).otherwise(2)
+    turn = F.when(is_held, 3).otherwise(on_time + F.pmod("account_id", F.lit(2)))
+
+    def deliver(table: str, run_no: int) -> None:
+        getattr(landing, table).where(turn == run_no).write.mode("append").parquet(feed.deliveries(table).location)
+
+    for run_no in (1, 2, 3):
+        run_together(spark, *(partial(deliver, table, run_no) for table in MAIL_TABLES))
+        archive = run_backup(replace(feed.mail_without_search, accounts=landing.accounts), f"{folder}/archive")
+    left_out = save(first_versions(tables.still_passed_over(archive)), f"{folder}/passed_over")
+    version, runs = ("record_no", "blob_id", "received_at"), ("run_no AS archived_run", "blob_run")
+    return stack(
+        tables.email_states(archive).selectExpr(*EMAIL_KEY, "'archived' AS status", *version, *runs, "indexed"),
+        left_out.selectExpr(*EMAIL_KEY, "'passed_over' AS status", *version, "false AS indexed"),
+    )
+
+
 def checkpointed_backup(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, n_slices: int = 3
 ) -> DataFrame:
@@ -193,6 +231,29 @@ def compact_archive(
     return described.select(*EMAIL_KEY, "record_no", "blob_id", "received_at", "subject", "content_md5")
 
 
+def expire_archived_mail(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, before: str = "2024-03-01", word: str = "invoice"
+) -> DataFrame:
+    """Make a backup, then remove from it and its index the mail received before a day, unless it is flagged.
+
+    Returns every email of the backup as expired, held or kept, with what is stored of it afterwards and its score
+    for a word, which is the same as in an index of the remaining mail alone.
+    """
+    whole = run_backup(Landing(spark, data_dir).mail, work_folder(spark, "archive"))
+    left = expire(spark, whole.folder, midnight(before), into=_archive_folder(spark, output_dir))
+    judged = whole.read(tables.EMAILS).select(*EMAIL_KEY, "blob_id", outcome(midnight(before)).alias("outcome"))
+    blobs, index = left.read(tables.BLOBS).selectExpr(*BLOB_KEY, "true AS has_blob"), read_index(left)
+    facts = stack(
+        lookup(judged, blobs, BLOB_KEY, "left"),
+        left.read(tables.EMAILS).selectExpr(*EMAIL_KEY, "true AS has_record"),
+        index.documents.selectExpr(*EMAIL_KEY, "true AS indexed"),
+        hits(index, Text(word)).select(*EMAIL_KEY, "score"),
+    )
+    shown = ("blob_id", "outcome", "has_record", "has_blob", "indexed", "score")
+    described = facts.groupBy(*EMAIL_KEY).agg(*(F.max(name).alias(name) for name in shown)).fillna(False)
+    return lookup(described, Landing(spark, data_dir).accounts, ACCOUNT_KEY, "left_semi")
+
+
 def check_archive(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Make a backup and check that its mail, messages and search index agree, before anyone relies on it.
 

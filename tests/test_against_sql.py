@@ -21,6 +21,8 @@ def test_job_agrees_with_its_sql(spark, data_dir, name):
     "name",
     [
         "full_backup",
+        "backup_delayed_feeds",
+        "archive_mailboxes",
         "resume_stored_backup",
         "backfill_missed_emails",
         "archive_emails",

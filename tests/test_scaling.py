@@ -2,7 +2,6 @@
 
 import re
 from dataclasses import replace
-from datetime import timedelta
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -13,7 +12,7 @@ from pyspark.sql import functions as F
 from mailcellar.jobs import compaction
 from mailcellar.jobs.archive import BLOBS, EMAILS
 from mailcellar.jobs.backup import run_backup
-from mailcellar.jobs.intake import unseen_records
+from mailcellar.jobs.intake import Intake
 from mailcellar.operators import messages, paging, scans, skew
 from mailcellar.operators.ranking import rank_rows, top_per_group
 from mailcellar.operators.scans import absent_from, narrow, skip_other_files
@@ -29,8 +28,8 @@ from mailcellar.sources.scratch import SHARED_FOLDER_SETTING, materialize, short
 from mailcellar.sources.store import Store
 from tests.builders import at
 from tests.compare import assert_rows, rows
+from tests.probes import NO_BROADCAST, executed_plan, metric_totals
 
-NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 EASILY_SKEWED = {
     **NO_BROADCAST,
     "spark.sql.shuffle.partitions": "32",
@@ -39,27 +38,6 @@ EASILY_SKEWED = {
 }
 
 
-def executed_plan(frame):
-    frame.collect()
-    return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
-
-
-def metric_totals(frame, node_name, metric):
-    """Runs the frame and gives a metric of each plan node whose name starts as given."""
-    frame.collect()
-    totals, pending = [], [frame._jdf.queryExecution().executedPlan()]
-    while pending:
-        node = pending.pop()
-        if node.nodeName().startswith(node_name):
-            totals.append(node.metrics().apply(metric).value())
-        if node.nodeName() == "AdaptiveSparkPlan":
-            pending.append(node.executedPlan())
-        elif node.nodeName().endswith("QueryStage"):
-            pending.append(node.plan())
-        pending += [node.children().apply(index) for index in range(node.children().size())]
-    return totals
-
-
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_hot_key_is_split_even_against_a_grouped_table_and_before_a_grouping(spark, settings, how):
     facts = spark.range(0, 200_000, numPartitions=8).selectExpr("if(id % 3 = 0, 0, id % 5000) AS key", "hash(id)")
@@ -90,6 +68,8 @@ def test_a_message_that_is_both_much_shared_and_much_repeated_reaches_every_task
     [
         backups.incremental_backup,
         backups.checkpointed_backup,
+        backups.expire_archived_mail,
+        indexing.extract_body,
         indexing.incremental_index,
         indexing.search_documents,
         indexing.build_postings,
@@ -241,22 +221,21 @@ def test_a_later_run_skips_old_landing_files_and_an_account_lies_in_few_files(sp
         (tmp_path / f"{table}.parquet").symlink_to(f"{sample_dir}/{table}.parquet")
     landed = Landing(spark, sample_dir).emails
     landed.repartitionByRange(20, "landed_at").write.parquet(str(tmp_path / "emails.parquet"))
-    source, folder, second = Landing(spark, str(tmp_path)).mail, str(tmp_path / "archive"), timedelta(seconds=1)
+    source, folder = Landing(spark, str(tmp_path)).mail, str(tmp_path / "archive")
 
     with settings({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "24"}):
-        run_backup(source.as_of(at("2024-04-01")), folder)
+        begun = run_backup(source.as_of(at("2024-04-01")), folder)
         archives = [run_backup(source, folder), compaction.compact(spark, folder)]
     for archive in archives:
-        assert unseen_records(archive, source, second).count() < landed.count() / 20
-        assert unseen_records(archive, source, 2 * second) is source.emails
-        assert unseen_records(archive, replace(source, emails=landed), second) is landed
+        assert not Intake(archive, source).new_rows("emails").inputFiles()
+        assert Intake(archive, replace(source, emails=landed)).new_rows("emails") is landed
         for table in (EMAILS, BLOBS, POSTINGS, STORED_DOCUMENTS):
             files = rows(
                 archive.read(table).groupBy("_metadata.file_path").agg(F.min("account_id"), F.max("account_id"))
             )
             assert 1 < sum(low <= 1 <= high for _, low, high in files) < len(files) / 3
     with settings({"spark.sql.maxMetadataStringLength": "1000"}):
-        assert "GreaterThanOrEqual(landed_at" in executed_plan(unseen_records(archives[0], source, second))
+        assert "GreaterThanOrEqual(landed_at" in executed_plan(Intake(begun, source).new_rows("emails"))
 
 
 def test_lineage_is_cut_in_the_shared_folder(spark):
