@@ -14,7 +14,12 @@ _PRE_TOKEN = r"'(?:s|t|re|ve|m|ll|d)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s+
 # The characters with Unicode's White_Space property, which is what the pattern means by \s.
 _SPACES = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 
-# Whether a text can be cut at some place depends on so many characters after it, and on nothing else.
+# The common punctuation of ASCII and of Arabic, Indic, typeset and East Asian text, and the letters and digits of the
+# basic plane. These classes are the same in whichever version of Unicode the tokenizer was built with.
+_PUNCTUATION = r"!-/:-@\[-`{-~\u060c\u061f\u0964\u2010-\u2027\u3001\u3002\u3008-\u3011\uff01-\uff0f\uff1a-\uff1f"
+_LETTER_OR_DIGIT = r"[^\W_\U00010000-\U0010ffff]"
+
+# Whether a text can be cut at some place depends on the character before it, so many after it, and nothing else.
 CUT_CONTEXT = 2
 
 _CHARS_PER_CALL = 1 << 16
@@ -57,7 +62,9 @@ class BytePairEncoder:
 def segment_pattern(shortest: int, shortest_tail: int) -> re.Pattern[str]:
     """Matches consecutive runs of whole pre-tokens, which encode apart exactly as they do together.
 
-    A pre-token always starts at the last white space before a word, and those to its left do not depend on what
-    follows. A run ends at the first such place after ``shortest`` characters that leaves ``shortest_tail`` more.
+    A pre-token always starts at the last white space before a word, at punctuation after a letter or digit, and at a
+    digit after a letter, and those to its left do not depend on what follows. A run ends at the first such place after
+    ``shortest`` characters that leaves ``shortest_tail`` more.
     """
-    return re.compile(f".{{{shortest}}}.*?(?=[{_SPACES}][^{_SPACES}])(?=.{{{shortest_tail}}})|.+", re.DOTALL)
+    start = f"(?=[{_SPACES}][^{_SPACES}])|(?=[{_PUNCTUATION}])(?<={_LETTER_OR_DIGIT})|(?=[0-9])(?<=[A-Za-z])"
+    return re.compile(f".{{{shortest}}}.*?(?:{start})(?=.{{{shortest_tail}}})|.+", re.DOTALL)

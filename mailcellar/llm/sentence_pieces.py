@@ -99,7 +99,8 @@ def encode_documents(documents: DataFrame, model: PieceModel) -> DataFrame:
     """For every row, repeats included, ``doc_id``, ``ids``, ``n_tokens`` and ``round_trip``. Others are dropped.
 
     ``round_trip`` tells whether the ids decode to the ``text``, where null counts as empty. They do unless the model
-    normalizes it or lacks bytes, or the text holds U+2581, which every model reads as a space.
+    normalizes it or lacks bytes, or the text holds U+2581, which every model reads as a space. No documents give no
+    rows.
     """
     workers_encoder = _one_encoder_per_worker(model)
 

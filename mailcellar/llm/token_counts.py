@@ -26,7 +26,8 @@ Leaves = list[tuple[int, int]]
 def with_count_trees(documents: DataFrame, vocabulary: BytePairVocabulary) -> DataFrame:
     """Add or replace each row's ``count_tree`` and ``n_tokens``. A null or empty ``text`` has no tokens.
 
-    Every row is counted by itself, whatever its length, its id or its repeats. Other columns pass through.
+    Every row is counted by itself, whatever its length, its id or its repeats. Other columns pass through, and no
+    documents give no rows.
     """
 
     def build_trees() -> Kernel:
@@ -122,7 +123,7 @@ def _edited(text: str, stored: dict | None, edits: list | None, leaves_of: Calla
         end = min(max(edit["offset"] + (edit["n_deleted"] or 0), offset), len(text))
         # The region lies between two cuts whose deciding characters the edit leaves alone.
         first, start = tree.leaf_at(max(offset - CUT_CONTEXT, 0))
-        last, last_start = tree.leaf_at(max(end - 1, 0))
+        last, last_start = tree.leaf_at(max(min(end, len(text) - 1), 0))
         stop = last_start + tree.chars[last]
         region = text[start:offset] + (edit["inserted"] or "") + text[end:stop]
         tree = tree.replaced(first, last, leaves_of(region))

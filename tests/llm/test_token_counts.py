@@ -12,6 +12,7 @@ from tests.llm.samples import ODD_TEXTS, prose, table, with_clashing
 
 EDITED = f"doc_id bigint, text string, edits {EDITS}"
 FRAGMENTS = [" ", "  ", "\n", "\n\n", " ", "\x1f", "\x85", "'", "s", "ll", "the", "é", "7", "!", "日本", "🙂"]
+FRAGMENTS += ["。", "_", "½", "r", "e", "\u0301"]
 
 
 def edited(text, edits):
@@ -58,6 +59,15 @@ def test_an_edit_of_a_long_text_encodes_only_its_surroundings(spark, vocabulary,
         assert all(sums[node] == sums[2 * node] + sums[2 * node + 1] for node in range(1, len(sums) // 2))
 
 
+def test_an_edit_of_a_text_without_spaces_encodes_only_its_surroundings(spark, vocabulary, encode_whole):
+    texts = ["今日は晴れです。明日は、雨でしょう。" * 6000, '{"id":17,"tags":["a","b"]},' * 3500, "0f3a9c" * 20_000]
+    edits = [(50_000, 1, "x")]
+    counted = with_count_trees(table(spark, EDITED, [(n, text, edits) for n, text in enumerate(texts)]), vocabulary)
+    for row in records(apply_edits(counted, vocabulary)):
+        assert row["n_tokens"] == len(encode_whole(edited(texts[row["doc_id"]], edits)))
+        assert row["reencoded_chars"] < 400
+
+
 def test_odd_rows_and_edits(spark, vocabulary, encode_whole):
     odd_edits = [None, (None, 1, "x"), (-2, 3, None), (99, None, "!"), (1, -4, " ")]
     given_rows = [(n, text, None) for n, text in enumerate(ODD_TEXTS)] + [(None, "abc", odd_edits)] * 2
