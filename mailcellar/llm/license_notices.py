@@ -1,5 +1,8 @@
 """The standard texts and usual one-line statements by which documents name common licenses."""
 
+import json
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +24,28 @@ materials provided with the distribution."""
 _BSD_THIRD_CLAUSE = """3. Neither the name of the copyright holder nor the names of its contributors may be used to
 endorse or promote products derived from this software without specific prior written permission."""
 
+_BSD_DISCLAIMER = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR
+IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A
+PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT,
+INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF
+SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY
+OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT
+OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+
+_ISC_DISCLAIMER = """THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS
+SOFTWARE INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY
+SPECIAL, DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR
+PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE
+USE OR PERFORMANCE OF THIS SOFTWARE."""
+
+_ZLIB = """This software is provided 'as-is', without any express or implied warranty. In no event will the authors be
+held liable for any damages arising from the use of this software. Permission is granted to anyone to use this software
+for any purpose, including commercial applications, and to alter it and redistribute it freely, subject to the following
+restrictions: 1. The origin of this software must not be misrepresented; you must not claim that you wrote the original
+software. If you use this software in a product, an acknowledgment in the product documentation would be appreciated but
+is not required. 2. Altered source versions must be plainly marked as such, and must not be misrepresented as being the
+original software. 3. This notice may not be removed or altered from any source distribution."""
+
 _APACHE = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
 compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless
 required by applicable law or agreed to in writing, software distributed under the License is distributed on an
@@ -66,24 +91,40 @@ NOTICES = {
     },
 }
 
-STATEMENTS = {
-    "MIT": "Released under the MIT License.",
-    "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
-    "All-Rights-Reserved": "All rights reserved.",
-    **{
-        key: f"This work is licensed under the {name}, version {version}."
-        for key, (name, version) in _GNU_LICENSES.items()
-    },
-    **{f"CC-{terms}-4.0": f"Licensed under CC {terms} 4.0." for terms in _CREATIVE_COMMONS},
+WHOLE_TEXTS = {
+    "ISC": f"{_ISC} {_ISC_DISCLAIMER}",
+    "BSD-2-Clause": f"{_BSD_TWO_CLAUSES} {_BSD_DISCLAIMER}",
+    "BSD-3-Clause": f"{_BSD_TWO_CLAUSES} {_BSD_THIRD_CLAUSE} {_BSD_DISCLAIMER}",
+    "Zlib": _ZLIB,
 }
 
+# Without these words, a notice or text that is otherwise the same is that of another license or version.
+_KEY_PHRASES = {
+    "MIT": ["permission notice shall be included"],
+    "ISC": ["permission notice appear"],
+    "BSD-3-Clause": ["endorse or promote"],
+    "Apache-2.0": ["Apache License, Version 2.0"],
+    "MPL-2.0": ["License, v. 2.0"],
+    **{key: [f"the {name}", f"version {version} of"] for key, (name, version) in _GNU_LICENSES.items()},
+    **{f"CC-{terms}-4.0": [f"Commons {name} 4.0"] for terms, name in _CREATIVE_COMMONS.items()},
+}
+
+# A statement is one of these before a license's name, whether the work is licensed, released or distributed so.
+_LEAD_INS = ("under", "under the", "under a", "terms of the")
+
+_TEMPLATE = "struct<template_id: string, license: string, text: string, key_phrases: array<string>>"
+
 
 def common_templates(spark: SparkSession) -> DataFrame:
-    """Rows of ``template_id``, ``license`` and ``text``: each license's notice, statement and SPDX tag."""
-    tags = {name: f"SPDX-License-Identifier: {name}" for name in NOTICES}
-    rows = [
-        F.struct(F.lit(f"{name}/{kind}").alias("template_id"), F.lit(name).alias("license"), F.lit(text).alias("text"))
-        for kind, texts in {"notice": NOTICES, "statement": STATEMENTS, "tag": tags}.items()
-        for name, text in texts.items()
-    ]
-    return spark.range(1, numPartitions=1).select(F.inline(F.array(*rows)))
+    """The templates of each license's notice, whole text, SPDX tag and statements. The short ones must be exact.
+
+    A statement with no version, or with one that is not listed here, gives the license's family, such as ``GPL``.
+    """
+    exact = [(key, f"{lead_in} {name}") for key, names in _names() for name in names for lead_in in _LEAD_INS]
+    exact += [(key, f"SPDX-License-Identifier: {key}") for key in (*NOTICES, "Zlib", "MIT-0", "0BSD", "CC0-1.0")]
+    exact.append(("All-Rights-Reserved", "All rights reserved"))
+    rows = [(f"{key}/{text}", key, text, [text]) for key, text in exact]
+    for kind, texts in {"notice": NOTICES, "text": WHOLE_TEXTS}.items():
+        rows += [(f"{key}/{kind}", key, text, _KEY_PHRASES.get(key, [])) for key, text in texts.items()]
+    as_json = json.dumps([dict(zip(("template_id", "license", "text", "key_phrases"), row)) for row in rows])
+    return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(as_json), f"array<{_TEMPLATE}>")))
