@@ -63,8 +63,8 @@ def build_pages(ids: np.ndarray, vectors: np.ndarray, page_size: int) -> list[Pa
     return pages
 
 
-def search_pages(pages: Sequence[Page], vector: np.ndarray, k: int) -> Found:
-    """The ``k`` highest products, ties to the smaller id. Pages are opened in the order of their least distance."""
+def search_pages(pages: Sequence[Page], vector: np.ndarray, k: int, lowest_score: float = -math.inf) -> Found:
+    """The ``k`` highest products from ``lowest_score`` up, ties to the smaller id. The nearest page is opened first."""
     any_point = pages[0].points[0]
     query = np.zeros(len(any_point))
     query[1 : len(vector) + 1] = vector[: len(query) - 1]
@@ -72,7 +72,7 @@ def search_pages(pages: Sequence[Page], vector: np.ndarray, k: int) -> Found:
     both_squares = query @ query + any_point @ any_point
     slack = _SLACK * math.sqrt(both_squares)
     ids, scores, n_products = np.empty(0, np.int64), np.empty(0), 0
-    reach, lowest_score = math.inf, -math.inf
+    reach = math.sqrt(max(both_squares - 2 * lowest_score, 0)) + slack
     queue = [(0.0, 0, 0.0)]
     while queue and queue[0][0] <= reach:
         _, page_no, to_parent = heapq.heappop(queue)

@@ -1,34 +1,49 @@
 """Exact top-k search by inner product over a forest of M-trees, whose pages are the rows of a table.
 
-Vectors are dealt to trees and queries to blocks by hashes of their ids, so copies of a vector never crowd one task.
-A task holds one tree and one block at a time. Neither side is broadcast, so both can be of any size.
+Each vector goes to the cell of its nearest pivot, and a cell's vectors are dealt to its trees by a hash of their ids,
+so copies of a vector never crowd one task. A query first searches one tree of its most promising cell. It is sent on
+only to the cells whose covering radius leaves room for a score as high as its k-th so far.
+
+A task holds one tree and one block of queries at a time. Only the at most ``MAX_CELLS`` cells go to every task.
 """
 
 import math
+from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mailcellar.llm.columns import fields, lists
+from mailcellar.llm.columns import Kernel, fields, lists, per_slice, starts_of
 from mailcellar.llm.mtree import Page, build_pages, search_pages
+from mailcellar.llm.vectors import matrix_of
 from mailcellar.operators.ranking import first_per_group, top_per_group
+from mailcellar.operators.skew import lookup
 from mailcellar.sources.scratch import materialize
 
+# A tree's first page also has its cell's pivot and the distance from that within which all its vectors lie.
 PAGES = (
     "tree_no int, page_no bigint, is_leaf boolean, targets array<bigint>, points array<double>,"
-    " parent_distances array<double>, radii array<double>"
+    " parent_distances array<double>, radii array<double>, pivot array<double>, radius double"
 )
+MAX_CELLS = 4096
+
 _ARRAYS = Page._fields[1:]
 _HITS = "query_id bigint, vec_id bigint, score double"
+_SAMPLED_PER_CELL = 16
+_VECTORS_AT_ONCE = 1024
+
+# Bounds are widened by this share of the vectors' lengths, far more than rounding can move a score.
+_SLACK = 1e-9
 
 # Sums of squares of larger components could overflow.
 _LARGEST_COMPONENT = 1e150
 
 
 def build_index(vectors: DataFrame, tree_size: int = 8192, page_size: int = 512) -> DataFrame:
-    """The pages of trees of about ``tree_size`` vectors each, over rows of an integer ``vec_id`` and an ``embedding``.
+    """The pages of trees of up to about ``tree_size`` vectors, over rows of an integer ``vec_id`` and an ``embedding``.
 
     Rows without an id, and vectors that are null or hold a component that is null, not finite or beyond 1e150, take
     no part. Of rows with the same id, the least vector counts. Vectors of different lengths are padded with zeros.
@@ -36,21 +51,31 @@ def build_index(vectors: DataFrame, tree_size: int = 8192, page_size: int = 512)
     """
     if page_size < 2:
         raise ValueError("a page must have room for two entries")
+    usable = _usable(vectors, "vec_id")
+    pivots = _choose_pivots(usable, tree_size)
 
     def build_tree(members: pa.Table) -> pa.Table:
         members = members.sort_by("id")
-        pages = build_pages(members["id"].to_numpy(), _matrix(members["vector"]), page_size)
+        pivot = pivots[members["cell_no"][0].as_py()]
+        matrix = matrix_of(members["vector"].combine_chunks(), len(pivot))
+        pages = build_pages(members["id"].to_numpy(), matrix, page_size)
+        on_later_pages = [None] * (len(pages) - 1)
         columns = {
             "tree_no": pa.repeat(members["tree_no"][0], len(pages)),
             "page_no": np.arange(len(pages)),
             "is_leaf": [page.is_leaf for page in pages],
+            "pivot": pa.array([pivot, *on_later_pages], pa.list_(pa.float64())),
+            "radius": [np.linalg.norm(matrix - pivot, axis=1).max(), *on_later_pages],
         }
         for name in _ARRAYS:
             values = [getattr(page, name).ravel() for page in pages]
             columns[name] = lists(np.concatenate(values), [len(value) for value in values])
         return pa.table(columns)
 
-    dealt, _ = _dealt(vectors, "vec_id", "tree_no", tree_size)
+    placed = materialize(usable.withColumn("cell_no", _nearest_pivot(pivots)))
+    sizes = dict(placed.groupBy("cell_no").count().collect())
+    first_trees = starts_of([math.ceil(sizes.get(cell_no, 0) / tree_size) for cell_no in range(len(pivots))])
+    dealt = placed.withColumn("tree_no", _some_tree(first_trees, F.col("cell_no")))
     return materialize(dealt.groupBy("tree_no").applyInArrow(build_tree, PAGES))
 
 
@@ -63,46 +88,141 @@ def top_k(index: DataFrame, queries: DataFrame, k: int, skip_own_id: bool = Fals
     """
     if k < 1:
         raise ValueError("k must be at least 1")
+    cells, asked = _Cells.of(index), _usable(queries, "query_id")
+
+    def best_of(visits: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+        hits = _search(index, visits, k + skip_own_id, block_size)
+        others = hits.where("query_id <> vec_id") if skip_own_id else hits
+        rivals = others if earlier is None else others.unionByName(earlier.drop("rank"))
+        return top_per_group(rivals, ["query_id"], [F.desc("score"), "vec_id"], k)
+
+    started = materialize(asked.withColumn("first_tree", _some_tree(cells.first_trees, cells.most_promising())))
+    so_far = materialize(best_of(started.selectExpr("*", "first_tree AS tree_no", "double('-inf') AS to_reach")))
+    last = so_far.where(F.col("rank") == k).selectExpr("query_id AS id", "score AS to_reach")
+    bounded = started.join(last, "id", "left").fillna({"to_reach": -math.inf})
+    routed = materialize(bounded.withColumn("cell_nos", cells.within_reach()))
+    first, beyond = _tree_range(cells.first_trees, F.col("cell_no"))
+    onward = routed.withColumn("cell_no", F.explode("cell_nos")).withColumn(
+        "tree_no", F.explode(F.sequence(first, beyond - 1))
+    )
+    return best_of(onward.where("tree_no <> first_tree"), so_far).select("query_id", "rank", "vec_id", "score")
+
+
+class _Cells(NamedTuple):
+    """Each cell's pivot, covering radius and first tree. The next cell's first tree ends its own."""
+
+    pivots: np.ndarray
+    radii: np.ndarray
+    first_trees: np.ndarray
+
+    @classmethod
+    def of(cls, index: DataFrame) -> "_Cells":
+        extent = ("max(radius) AS radius", "min(tree_no) AS first", "max(tree_no) AS last")
+        cells = index.where("page_no = 0").groupBy("pivot").agg(*map(F.expr, extent)).toArrow().sort_by("first")
+        if not cells:
+            return cls(np.zeros((1, 0)), np.zeros(1), np.arange(2))
+        first_trees = np.append(cells["first"], cells["last"][-1].as_py() + 1)
+        return cls(_matrix(cells["pivot"]), cells["radius"].to_numpy(), first_trees)
+
+    def most_promising(self) -> Column:
+        """The cell whose pivot scores highest with a query's ``vector``."""
+
+        def choose_cell() -> Kernel:
+            return lambda vectors: np.concatenate([own.argmax(axis=1) for own in _products(vectors, self.pivots)])
+
+        return per_slice(choose_cell, "int", "vector")
+
+    def within_reach(self) -> Column:
+        """The cells in which a query's ``vector`` could score ``to_reach`` or more."""
+        margins = self.radii + _SLACK * (self.radii + np.linalg.norm(self.pivots, axis=1))
+
+        def reachable(vectors: pa.ListArray, to_reach: pa.Array) -> list[np.ndarray]:
+            at_pivots = (row for own in _products(vectors, self.pivots) for row in own)
+            each = zip(at_pivots, np.linalg.norm(_matrix(vectors), axis=1), to_reach.to_numpy())
+            return [np.flatnonzero(scores + length * margins >= least) for scores, length, least in each]
+
+        def route() -> Kernel:
+            return reachable
+
+        return per_slice(route, "array<bigint>", "vector", "to_reach")
+
+
+def _search(index: DataFrame, visits: DataFrame, k: int, block_size: int) -> DataFrame:
+    """For each visit of a query's ``id`` and ``vector`` to a tree, the best hits there from ``to_reach`` up."""
 
     def search_tree(stored: pa.Table, block: pa.Table) -> pa.Table:
-        pages = _pages(stored)
-        query_ids, vectors = block["id"].to_numpy(), _matrix(block["vector"])
-        found = [search_pages(pages, vector, k + skip_own_id) for vector in vectors if pages]
+        pages, asked = _pages(stored), zip(_matrix(block["vector"]), block["to_reach"].to_numpy())
+        found = [search_pages(pages, vector, k, to_reach) for vector, to_reach in asked if pages]
         hits = {
-            "query_id": np.repeat(query_ids[: len(found)], np.array([len(own.ids) for own in found], np.int64)),
+            "query_id": block["id"].to_numpy()[: len(found)].repeat([len(own.ids) for own in found]),
             "vec_id": np.concatenate([np.empty(0, np.int64), *(own.ids for own in found)]),
             "score": np.concatenate([np.empty(0), *(own.scores for own in found)]),
         }
         return pa.table(hits)
 
-    blocks, n_blocks = _dealt(queries, "query_id", "block_no", block_size)
-    n_trees = (index.agg(F.max("tree_no")).first()[0] or 0) + 1
-    keys = ("tree_no", "block_no")
+    loads = materialize(visits.groupBy("tree_no").agg(F.ceil(F.count("*") / block_size).alias("n_blocks")))
+    n_blocks, keys = loads.agg(F.sum("n_blocks")).first()[0] or 1, ("tree_no", "block_no")
     # A search is much work for few bytes, so adaptive execution must not merge these tasks.
-    n_tasks = min(4 * n_trees * n_blocks, int(index.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    trees = index.withColumn("block_no", _each_of(n_blocks)).repartition(n_tasks, *keys)
-    blocks = blocks.withColumn("tree_no", _each_of(n_trees)).repartition(n_tasks, *keys)
-    hits = trees.groupBy(*keys).cogroup(blocks.groupBy(*keys)).applyInArrow(search_tree, _HITS)
-    others = hits.where("query_id <> vec_id") if skip_own_id else hits
-    best = top_per_group(others, ["query_id"], [F.desc("score"), "vec_id"], k)
-    return best.select("query_id", "rank", "vec_id", "score")
+    n_tasks = min(4 * n_blocks, int(index.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    trees = index.join(loads, "tree_no").withColumn("block_no", F.expr("explode(sequence(0L, n_blocks - 1))"))
+    blocks = lookup(visits.select("id", "vector", "to_reach", "tree_no"), loads, ["tree_no"]).withColumn(
+        "block_no", F.pmod(F.hash("id"), "n_blocks")
+    )
+    stored, asked = (side.drop("n_blocks").repartition(n_tasks, *keys).groupBy(*keys) for side in (trees, blocks))
+    return stored.cogroup(asked).applyInArrow(search_tree, _HITS)
 
 
-def _dealt(rows: DataFrame, id_column: str, group_column: str, group_size: int) -> tuple[DataFrame, int]:
-    """The usable rows as ``id``, ``vector`` and the number of their group, and how many groups there are."""
+def _usable(rows: DataFrame, id_column: str) -> DataFrame:
+    """The rows that take part, as ``id`` and ``vector``."""
     typed = rows.select(fields(F.expr(f"struct(bigint({id_column}) AS id, embedding::array<double> AS vector)")))
     usable = typed.where(F.col("id").isNotNull() & F.forall("vector", lambda x: F.abs(x) <= _LARGEST_COMPONENT))
-    n_groups = max(math.ceil(rows.count() / group_size), 1)
-    group = F.pmod(F.xxhash64("id"), F.lit(n_groups)).cast("int")
-    return first_per_group(usable, ["id"], ["vector"]).withColumn(group_column, group), n_groups
+    return materialize(first_per_group(usable, ["id"], ["vector"]))
+
+
+def _choose_pivots(usable: DataFrame, tree_size: int) -> np.ndarray:
+    """Vectors of a bounded sample, each as far as can be from those before it, so that no cluster goes without."""
+    n_vectors, width = usable.agg(F.count("*"), F.max(F.size("vector"))).first()
+    n_cells = min(math.ceil(n_vectors / tree_size), MAX_CELLS)
+    is_drawn = F.pmod(F.hash("id"), F.lit(n_vectors or 1)) < _SAMPLED_PER_CELL * n_cells
+    drawn = usable.where(is_drawn).toArrow().sort_by("id")
+    if not drawn:
+        return np.zeros((1, width or 0))
+    sample = matrix_of(drawn["vector"].combine_chunks(), width)
+    chosen, gaps = [], np.full(len(sample), np.inf)
+    while len(chosen) < n_cells and gaps.any():
+        chosen.append(gaps.argmax())
+        gaps = np.minimum(gaps, np.linalg.norm(sample - sample[chosen[-1]], axis=1))
+    return sample[chosen]
+
+
+def _nearest_pivot(pivots: np.ndarray) -> Column:
+    halves = np.square(pivots).sum(axis=1) / 2
+
+    def place() -> Kernel:
+        return lambda vectors: np.concatenate([(own - halves).argmax(axis=1) for own in _products(vectors, pivots)])
+
+    return per_slice(place, "int", "vector")
+
+
+def _products(vectors: pa.ListArray, pivots: np.ndarray) -> Iterator[np.ndarray]:
+    """The products of the vectors with all pivots, for a few vectors at a time."""
+    matrix = _matrix(vectors)[:, : pivots.shape[1]]
+    for at in range(0, len(matrix), _VECTORS_AT_ONCE):
+        yield matrix[at : at + _VECTORS_AT_ONCE] @ pivots[:, : matrix.shape[1]].T
+
+
+def _tree_range(first_trees: np.ndarray, cell_no: Column) -> tuple[Column, Column]:
+    starts = F.from_json(F.lit(str(first_trees.tolist())), "array<int>")
+    return F.get(starts, cell_no.cast("int")), F.get(starts, cell_no.cast("int") + 1)
 
 
-def _each_of(n_groups: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(n_groups - 1)))
+def _some_tree(first_trees: np.ndarray, cell_no: Column) -> Column:
+    first, beyond = _tree_range(first_trees, cell_no)
+    return (first + F.pmod(F.xxhash64("id"), beyond - first)).cast("int")
 
 
-def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
-    vectors = vectors.combine_chunks()
+def _matrix(vectors: pa.ListArray | pa.ChunkedArray) -> np.ndarray:
+    vectors = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors
     sizes = vectors.value_lengths().to_numpy()
     matrix = np.zeros((len(sizes), sizes.max(initial=0)))
     matrix[np.arange(matrix.shape[1]) < sizes[:, None]] = vectors.flatten().to_numpy()
