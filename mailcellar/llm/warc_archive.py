@@ -21,7 +21,9 @@ from mailcellar.sources.scratch import materialize
 _HEADERS = "source string, position bigint, warc_header binary, http_header binary, digest binary, payload_bytes int"
 _PAYLOADS = "digest binary, payload binary, n_records bigint"
 _RECORD_COLUMNS = ("source", "position", "warc_header", "http_header")
-_PROMPT_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+# A payload that more records share than this is copied to several tasks.
+MAX_RECORDS_PER_COPY = 1000
 
 
 @dataclass(frozen=True)
@@ -47,7 +49,7 @@ class ContentArchive:
         only_payload = _checked(F.first("payload"), are_alike, "two payloads have the digest")
         payloads = addressed.groupBy("digest").agg(only_payload.alias("payload"), F.count("*").alias("n_records"))
         n_buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        with _table_name(spark) as table, _setting(spark, _PROMPT_SHUFFLE_CLEANUP, "true"):
+        with _table_name(spark) as table:
             bucketed = payloads.write.bucketBy(n_buckets, "digest").sortBy("digest")
             bucketed.saveAsTable(table, format="parquet", path=_payload_folder(spark, folder), compression="zstd")
         HadoopPath(spark, f"{folder}/archive.json").publish_text(json.dumps({"n_buckets": n_buckets}))
@@ -78,7 +80,7 @@ class ContentArchive:
         if revisit_from_bytes is not None:
             sharing, revisits = _split_off_revisits(sharing, revisit_from_bytes)
             restored = restored.unionByName(revisits)
-        return restored.unionByName(_whole_records(lookup(sharing, shared, ["digest"])))
+        return restored.unionByName(_whole_records(_with_shared_payloads(sharing, shared)))
 
 
 def payload_inventory(records: DataFrame, label_field: str = "WARC-Record-ID") -> DataFrame:
@@ -124,6 +126,14 @@ def _split_off_revisits(headers: DataFrame, min_bytes: int) -> tuple[DataFrame,
     return compared.where(~is_later).select(*headers.columns), revisits.select(*_RECORD_COLUMNS, "payload")
 
 
+def _with_shared_payloads(headers: DataFrame, payloads: DataFrame) -> DataFrame:
+    """A salted join. Adaptive execution would see only the small headers, and not the output that they make."""
+    needed = headers.groupBy("digest").agg(F.ceil(F.count("*") / MAX_RECORDS_PER_COPY).alias("n_copies"))
+    salted = lookup(headers, needed, ["digest"]).withColumn("copy_no", F.pmod(F.xxhash64(*_RECORD_COLUMNS), "n_copies"))
+    copies = payloads.join(needed, "digest").withColumn("copy_no", F.expr("explode(sequence(0L, n_copies - 1))"))
+    return salted.join(copies.hint("merge"), ["digest", "copy_no"])
+
+
 def _whole_records(joined: DataFrame) -> DataFrame:
     payload = _checked(F.col("payload"), F.col("payload").isNotNull(), "no payload has the digest")
     return joined.select(*_RECORD_COLUMNS, payload.alias("payload"))
@@ -154,13 +164,3 @@ def _table_name(spark: SparkSession) -> Iterator[str]:
         yield name
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
-
-
-@contextmanager
-def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    before = spark.conf.get(name)
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(name, before)

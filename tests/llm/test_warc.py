@@ -102,6 +102,14 @@ def test_foreign_records_come_back_byte_for_byte_or_as_revisits(spark, tmp_path,
     assert_rows(archive.records(100), [*CRAWL[:3], ("crawl.warc", 3, revisit, CRAWL[3][3], b""), CRAWL[4]])
 
 
+def test_a_much_shared_payload_is_restored_by_several_tasks(spark, tmp_path, settings):
+    pages = spark.range(20_000).selectExpr("id AS page_id", "'http://a.example/' AS url", "'<p>same</p>' AS html")
+    archive = ContentArchive.create(response_records(pages, datetime(2024, 1, 1, tzinfo=UTC)), f"{tmp_path}/archive")
+    with settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        shares = rows(archive.records().groupBy(F.spark_partition_id(), "payload").count().drop("payload"))
+    assert sum(count for _, count in shares) == 20_000 and max(count for _, count in shares) < 12_000
+
+
 def test_a_changed_or_missing_payload_is_noticed(spark, tmp_path):
     archive = ContentArchive.create(table(spark, RECORDS, CRAWL), str(tmp_path))
     changed = archive.payloads.withColumn("payload", F.concat("payload", F.lit(b"!")))
