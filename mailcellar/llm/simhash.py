@@ -15,7 +15,9 @@ from mailcellar.llm.columns import Kernel, per_slice
 from mailcellar.llm.components import connected_components
 from mailcellar.llm.pigeonring import MAX_BUCKET_SIZE, spanning_links
 from mailcellar.operators.ranking import first_per_group
+from mailcellar.operators.scans import with_maybe_wanted
 from mailcellar.operators.skew import lookup
+from mailcellar.operators.totals import stack, sums
 from mailcellar.sources.scratch import materialize
 
 _HASH_SEED = 42
@@ -45,6 +47,7 @@ def near_duplicate_groups(
     ``component_id`` is the smallest ``doc_id`` that can be reached through fingerprints at most ``max_distance`` bits
     apart. Null and empty texts are linked like any other. A row without an id joins its group but never names it,
     so a group of only such rows has a null id. ``max_bucket_size`` bounds a task's work and does not change the result.
+    A text of any length is fingerprinted whole, and no documents give no rows.
     """
     printed = materialize(documents.select("doc_id", fingerprint("text", shingle_words).alias("fingerprint")))
     copies = printed.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
@@ -59,18 +62,23 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each of the ``near_duplicate_groups``, with all its columns unchanged.
 
-    It is the one with the smallest ``doc_id``, with null ids last. Of a repeated row, one stays.
+    It is the one with the smallest ``doc_id``, with null ids last. Of a repeated row, one stays. Only the rows that a
+    Bloom filter of the losers' keys picks out are shuffled; the others pass straight from the scan.
     """
     # The id alone would not tell rows apart where it is null or repeated.
     row_key = F.concat_ws(":", F.xxhash64("text"), "doc_id").alias("row_key")
-    printed = documents.select("doc_id", row_key, fingerprint("text", shingle_words).alias("fingerprint"))
+    printed = materialize(documents.select("doc_id", row_key, fingerprint("text", shingle_words).alias("fingerprint")))
     order = F.struct(F.col("doc_id").isNull().alias("nameless"), "doc_id", "row_key")
     copies = printed.groupBy("fingerprint").agg(F.min(order).alias("first"))
     groups = _with_component(copies, max_distance, max_bucket_size).groupBy("component")
-    staying = groups.agg(F.min("first")["row_key"].alias("row_key"))
-    rows = documents.select(row_key, F.struct("*").alias("row"))
-    distinct = first_per_group(rows, ["row_key"], [F.to_json(F.col("row").dropFields("text"))])
-    return distinct.join(staying, "row_key", "left_semi").select("row.*")
+    staying = groups.agg(F.min("first")["row_key"].alias("row_key")).selectExpr("row_key", "1 AS n_staying")
+    fates = stack(printed.selectExpr("row_key", "1 AS n_rows"), staying).groupBy("row_key")
+    losing = materialize(fates.agg(*sums("n_rows", "n_staying")).where("n_rows > n_staying"))
+
+    rows = with_maybe_wanted(documents.select(row_key, F.struct("*").alias("row")), losing, ["row_key"])
+    contested = first_per_group(rows.where("maybe_wanted"), ["row_key"], [F.to_json(F.col("row").dropFields("text"))])
+    winners = contested.join(losing.where("n_staying = 0"), "row_key", "left_anti")
+    return rows.where("NOT maybe_wanted").unionByName(winners).select("row.*")
 
 
 def _with_component(copies: DataFrame, max_distance: int, max_bucket_size: int) -> DataFrame:
