@@ -53,9 +53,9 @@ def text_or_empty(column: Column | str) -> Column:
     return F.coalesce(F.make_valid_utf8(column), F.lit(""))
 
 
-def lists(values: np.ndarray, sizes: Sequence[int] | np.ndarray) -> pa.ListArray:
+def lists(values: np.ndarray | pa.Array, sizes: Sequence[int] | np.ndarray) -> pa.ListArray:
     """Consecutive lists of the given sizes."""
-    return pa.ListArray.from_arrays(pa.array(starts_of(sizes), pa.int32()), pa.array(values))
+    return pa.ListArray.from_arrays(pa.array(starts_of(sizes), pa.int32()), values)
 
 
 def starts_of(sizes: Sequence[int] | np.ndarray) -> np.ndarray:

@@ -1,6 +1,7 @@
 """Batches of similar lengths: optimal length buckets, and batches under a token budget inside each.
 
 Dynamic programming over the histogram of all lengths chooses the bucket lengths that need the least padding.
+Every text is encoded once. Its ids travel as packed bytes, and are only padded where a batch has come together.
 """
 
 from collections.abc import Mapping
@@ -11,13 +12,30 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from mailcellar.llm.byte_pairs import BytePairEncoder, BytePairVocabulary
-from mailcellar.llm.columns import Kernel, per_slice, starts_of, text_or_empty
+from mailcellar.llm.columns import Kernel, lists, per_slice, starts_of, text_or_empty
 from mailcellar.sources.scratch import materialize
 
 # Every bucket is numbered in 2 ** 12 slices, so that one holding most sequences is still spread over all tasks.
 _SLICE_BITS = 12
 MAX_BUCKETS = 256
 
+_MATRIX = "array<array<int>>"
+
+
+def pack_documents(
+    documents: DataFrame,
+    vocabulary: BytePairVocabulary,
+    max_length: int = 2048,
+    n_buckets: int = 16,
+    token_budget: int = 65_536,
+) -> DataFrame:
+    """The ``padded_batches`` of all tokens of every ``doc_id`` and ``text``, padded with the end-of-text id.
+
+    Odd rows are treated as in ``sequence_lengths``. Other columns are ignored, and no documents give no batches.
+    """
+    assigned = assign_batches(token_sequences(documents, vocabulary, max_length), n_buckets, token_budget)
+    return padded_batches(assigned, pad_id=vocabulary.end_of_text)
+
 
 def sequence_lengths(documents: DataFrame, vocabulary: BytePairVocabulary, max_length: int = 2048) -> DataFrame:
     """Cut every document's tokens into sequences: ``doc_id``, ``piece_no`` from 0 and ``n_tokens``.
@@ -36,19 +54,22 @@ def sequence_lengths(documents: DataFrame, vocabulary: BytePairVocabulary, max_l
 
 
 def token_sequences(documents: DataFrame, vocabulary: BytePairVocabulary, max_length: int = 2048) -> DataFrame:
-    """The rows of ``sequence_lengths`` with their ``input_ids``."""
+    """The rows of ``sequence_lengths`` with their ``packed_ids``: little-endian, in as few bytes as all ids fit."""
+    end = vocabulary.end_of_text
+    id_type = np.min_scalar_type(end).newbyteorder("<")
 
     def cut_tokens() -> Kernel:
-        encoder, end = BytePairEncoder(vocabulary), vocabulary.end_of_text
+        encoder = BytePairEncoder(vocabulary)
 
         def cut(texts: pa.Array) -> list:
-            encoded = (encoder.encode(text) + [end] for text in texts.to_pylist())
-            return [[ids[at : at + max_length] for at in range(0, len(ids), max_length)] for ids in encoded]
+            encoded = (np.array(encoder.encode(text) + [end], id_type) for text in texts.to_pylist())
+            return [[ids[at : at + max_length].tobytes() for at in range(0, len(ids), max_length)] for ids in encoded]
 
         return cut
 
-    pieces = F.posexplode(per_slice(cut_tokens, "array<array<int>>", text_or_empty("text")))
-    return documents.select("doc_id", pieces.alias("piece_no", "input_ids")).withColumn("n_tokens", F.size("input_ids"))
+    pieces = F.posexplode(per_slice(cut_tokens, "array<binary>", text_or_empty("text"))).alias("piece_no", "packed_ids")
+    n_tokens = F.expr(f"int(length(packed_ids) div {id_type.itemsize})")
+    return documents.select("doc_id", pieces).withColumn("n_tokens", n_tokens)
 
 
 def assign_batches(sequences: DataFrame, n_buckets: int = 16, token_budget: int = 65_536, seed: int = 0) -> DataFrame:
@@ -88,12 +109,34 @@ def assign_batches(sequences: DataFrame, n_buckets: int = 16, token_budget: int
 
 
 def padded_batches(assigned: DataFrame, pad_id: int) -> DataFrame:
-    """One row per batch of assigned ``token_sequences``: its ``doc_ids``, ``lengths`` and padded ``input_ids``."""
-    padded = F.concat("input_ids", F.array_repeat(F.lit(pad_id), F.col("padded_length") - F.col("n_tokens")))
-    members = F.sort_array(F.collect_list(F.struct("row_no", "doc_id", "n_tokens", padded.alias("ids"))))
-    batches = assigned.where("batch_id IS NOT NULL").groupBy("batch_id", "padded_length").agg(members.alias("rows"))
-    return batches.selectExpr(
-        "batch_id", "padded_length", "rows.doc_id AS doc_ids", "rows.n_tokens AS lengths", "rows.ids AS input_ids"
+    """One row per batch of assigned ``token_sequences``: ``batch_id``, ``padded_length`` and the padded ``input_ids``.
+
+    ``doc_ids``, ``piece_nos`` and ``lengths`` tell for each of its sequences where it belongs and where its padding
+    starts. Repeats and null ids stay. Rows without a batch and other columns are left out, and no rows give no batches.
+    The token budget bounds a batch, however long the documents are.
+    """
+
+    def pad(packed: pa.ListArray, lengths: pa.ListArray, padded_lengths: pa.Array) -> pa.ListArray:
+        n_rows, n_tokens = lengths.value_lengths().to_numpy(), lengths.flatten().to_numpy()
+        widths = np.repeat(padded_lengths.to_numpy(), n_rows)
+        padded = np.full(widths.sum(), pad_id, np.int32)
+        for start, size, ids in zip(starts_of(widths), n_tokens, packed.flatten().to_pylist()):
+            padded[start : start + size] = np.frombuffer(ids, f"<u{len(ids) // size}")
+        return lists(lists(padded, widths), n_rows)
+
+    def pad_batches() -> Kernel:
+        return pad
+
+    members = F.sort_array(F.collect_list(F.struct("row_no", "doc_id", "piece_no", "n_tokens", "packed_ids")))
+    # Gathering before the exchange would only sort the ids once more, since no sequence can be merged with another.
+    placed = assigned.where("batch_id IS NOT NULL").repartition("batch_id")
+    return placed.groupBy("batch_id", "padded_length").agg(members.alias("rows")).select(
+        "batch_id",
+        "padded_length",
+        F.col("rows.doc_id").alias("doc_ids"),
+        F.col("rows.piece_no").alias("piece_nos"),
+        F.col("rows.n_tokens").alias("lengths"),
+        per_slice(pad_batches, _MATRIX, "rows.packed_ids", "rows.n_tokens", "padded_length").alias("input_ids"),
     )
 
 

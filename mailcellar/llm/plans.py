@@ -31,9 +31,8 @@ _UNKNOWN_TIME = datetime.fromtimestamp(0, UTC)
 
 
 def length_bucket_packing(spark: SparkSession, data_dir: str, vocabulary_file: str | None = None) -> DataFrame:
-    """Plan the training batches of all documents: one row per sequence, with its bucket, batch and place."""
-    documents = read_table(spark, data_dir, "documents")
-    return packing.assign_batches(packing.sequence_lengths(documents, BytePairVocabulary.load(vocabulary_file)))
+    """The training batches of all documents: one row per batch, with its padded ids and whose they are."""
+    return packing.pack_documents(read_table(spark, data_dir, "documents"), BytePairVocabulary.load(vocabulary_file))
 
 
 def sentence_piece_ids(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
@@ -63,9 +62,8 @@ def quality_rule_verdicts(spark: SparkSession, data_dir: str, max_examples: int
 
 def quality_scores(spark: SparkSession, data_dir: str, max_examples: int = MAX_EXAMPLES) -> DataFrame:
     """Every document's quality score and verdict, and whether its label was ``held_out`` of the training."""
-    examples = training_examples(spark, data_dir, max_examples)
-    ranker = quality_ranking.ranker_from_labels(examples)
-    scored = quality_ranking.classify_documents(read_table(spark, data_dir, "documents"), ranker, examples)
+    ranker = quality_ranking.ranker_from_labels(training_examples(spark, data_dir, max_examples))
+    scored = quality_ranking.classify_documents(read_table(spark, data_dir, "documents"), ranker)
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
 
 

@@ -5,7 +5,8 @@ strengths. A strength is linear in features of the text, so it is learned by the
 features. Strengths only order documents; the quantile decides where good ones begin.
 """
 
-from dataclasses import dataclass
+import math
+from dataclasses import dataclass, replace
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -22,21 +23,20 @@ _KNOT_QUANTILES = (0.0, 0.02, 0.1, 0.5, 0.9, 0.98, 1.0)
 _L2_PENALTY = 1e-5
 _RIVALS_PER_EXAMPLE = 2
 
-# Strengths are rounded down to a grid, so that their exact histogram has at most 2 * 64 * 256 + 1 entries.
-_STEPS_PER_UNIT = 256
-_MAX_STRENGTH = 64
+# Each pass over the strengths narrows the search for their quantile to one of so many cells.
+_CELLS_PER_PASS = 16_384
 
 
 @dataclass(frozen=True)
 class Ranker:
-    """Without any preference to learn from, all strengths are 0."""
+    """Without any preference to learn from, all strengths are 0. ``bad_share`` is that among its labels, if any."""
 
     knots: np.ndarray
     weights: np.ndarray
+    bad_share: float | None = None
 
     def strengths(self, features: np.ndarray) -> np.ndarray:
-        exact = (_ramps(features, self.knots) * self.weights).sum(axis=1)
-        return np.floor(np.clip(exact, -_MAX_STRENGTH, _MAX_STRENGTH) * _STEPS_PER_UNIT) / _STEPS_PER_UNIT
+        return (_ramps(features, self.knots) * self.weights).sum(axis=1)
 
 
 def ranker_from_labels(examples: Examples) -> Ranker:
@@ -44,7 +44,8 @@ def ranker_from_labels(examples: Examples) -> Ranker:
     good, bad = np.flatnonzero(examples.is_good), np.flatnonzero(~examples.is_good)
     n_pairs = _RIVALS_PER_EXAMPLE * max(len(good), len(bad)) if len(good) and len(bad) else 0
     losers = np.random.default_rng(0).permutation(np.resize(bad, n_pairs))
-    return _fit(examples.features, np.resize(good, n_pairs), losers)
+    ranker = _fit(examples.features, np.resize(good, n_pairs), losers)
+    return replace(ranker, bad_share=len(bad) / len(examples.is_good) if n_pairs else 0.0)
 
 
 def ranker_from_preferences(documents: DataFrame, pairs: DataFrame, max_pairs: int = MAX_EXAMPLES) -> Ranker:
@@ -58,23 +59,23 @@ def ranker_from_preferences(documents: DataFrame, pairs: DataFrame, max_pairs: i
     return _fit(features, *np.array(known, int).reshape(-1, 2).T)
 
 
-def classify_documents(documents: DataFrame, ranker: Ranker, quantile: float | Examples) -> DataFrame:
+def classify_documents(documents: DataFrame, ranker: Ranker, quantile: float | None = None) -> DataFrame:
     """One row for every row of ``doc_id`` and ``text``, repeats and null ids included. Other columns are ignored.
 
-    It has the whole text's ``strength``; ``score``, the chance that it beats a document at the threshold; and
-    ``predicted``, 1 if that is 0.5 or more. The threshold is the given quantile of all documents' strengths, or the
-    quantile that best separates the given examples. Documents that tie at the quantile are all accepted. A null
-    text is scored as an empty one.
+    It has the ``strength`` of the whole text, however long; ``score``, the chance that it beats a document at the
+    threshold; and ``predicted``, 1 if that is 0.5 or more. The threshold is an exact quantile of all documents'
+    strengths, by default the ranker's ``bad_share``. Documents that tie at it are all accepted. A null text is scored
+    as an empty one, and no documents give no rows.
     """
     scored = materialize(documents.select("doc_id", _strength(ranker).alias("strength")))
     score = 1 / (1 + F.exp(_threshold(scored, ranker, quantile) - F.col("strength")))
     return scored.select("doc_id", score.alias("score"), (score >= 0.5).cast("int").alias("predicted"), "strength")
 
 
-def keep_accepted(documents: DataFrame, ranker: Ranker, quantile: float | Examples) -> DataFrame:
-    """The rows that ``classify_documents`` accepts, unchanged. Texts are read twice, but never copied or shuffled."""
-    threshold = _threshold(documents.select(_strength(ranker).alias("strength")), ranker, quantile)
-    return documents.where(_strength(ranker) >= threshold)
+def keep_accepted(documents: DataFrame, ranker: Ranker, quantile: float | None = None) -> DataFrame:
+    """The rows that ``classify_documents`` accepts, unchanged. Each is scored once and stored, but never shuffled."""
+    scored = materialize(documents.select(F.struct("*").alias("row"), _strength(ranker).alias("strength")))
+    return scored.where(F.col("strength") >= _threshold(scored, ranker, quantile)).select("row.*")
 
 
 def _fit(features: np.ndarray, winners: np.ndarray, losers: np.ndarray) -> Ranker:
@@ -92,28 +93,24 @@ def _strength(ranker: Ranker) -> Column:
     return per_slice(rank_texts, "double", text_or_empty("text"))
 
 
-def _threshold(scored: DataFrame, ranker: Ranker, quantile: float | Examples) -> float:
-    """The cut halfway between the strength at the quantile and the next lower one."""
-    histogram = sorted(scored.groupBy("strength").count().collect()) or [(0.0, 1)]
-    strengths, counts = map(np.array, zip(*histogram))
-    shares_below = starts_of(counts) / counts.sum()
-    if isinstance(quantile, Examples):
-        boundary = _best_boundary(ranker.strengths(quantile.features), quantile.is_good)
-        quantile = shares_below[np.searchsorted(strengths, boundary)]
-    if not 0 <= quantile <= 1:
-        raise ValueError("a quantile must be between 0 and 1")
-    n_rejected = np.searchsorted(shares_below, quantile, side="right") - 1
-    padded = np.concatenate([strengths[:1], strengths, strengths[-1:] + 1])
-    return float(padded[n_rejected : n_rejected + 2].mean())
-
-
-def _best_boundary(strengths: np.ndarray, is_good: np.ndarray) -> float:
-    """The middle of the gap between examples that misjudges the fewest, and of the widest such gap."""
-    if is_good.all() or not is_good.any() or len(distinct := np.unique(strengths)) == 1:
-        return -np.inf
-    cuts = (distinct[:-1] + distinct[1:]) / 2
-    errors = np.searchsorted(np.sort(strengths[is_good]), cuts) - np.searchsorted(np.sort(strengths[~is_good]), cuts)
-    return cuts[np.lexsort((-np.diff(distinct), errors))[0]]
+def _threshold(scored: DataFrame, ranker: Ranker, quantile: float | None) -> float:
+    """The cut halfway between the strength at the quantile and the next lower one, from ever finer histograms."""
+    quantile = ranker.bad_share if quantile is None else quantile
+    if quantile is None or not 0 <= quantile <= 1:
+        raise ValueError("a quantile between 0 and 1 is needed")
+    strength, extent = F.col("strength"), (F.min("strength"), F.max("strength"), F.count("*"))
+    low, high, n_documents = scored.agg(*extent).first()
+    n_below, next_lower = math.floor(round(quantile * n_documents, 6)), low
+    if n_below == n_documents:
+        return (high or 0.0) + 1
+    while low < high:
+        cell = F.floor((strength - low) / (high - low) * _CELLS_PER_PASS)
+        histogram = scored.where(strength.between(low, high)).groupBy(cell).agg(*extent)
+        _, lows, highs, counts = zip(*sorted(histogram.collect()))
+        chosen = np.searchsorted(starts_of(counts), n_below, side="right") - 1
+        n_below -= sum(counts[:chosen])
+        low, high, next_lower = lows[chosen], highs[chosen], highs[chosen - 1] if chosen else next_lower
+    return (next_lower + low) / 2
 
 
 def _ramps(features: np.ndarray, knots: np.ndarray) -> np.ndarray:

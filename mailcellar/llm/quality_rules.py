@@ -50,7 +50,8 @@ def judge_documents(documents: DataFrame, rules: QualityRules) -> DataFrame:
 
     It has the counts ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines`` and ``n_repeat_words`` of the whole
     text; ``base_failed``, if there are too few words or too many repeat words; the trees' ``score`` from 0 to 1; and
-    ``kept``, if the fixed rules pass and the score is ``min_score`` or more. A null or empty text fails.
+    ``kept``, if the fixed rules pass and the score is ``min_score`` or more. A null or empty text fails, and no
+    documents give no rows.
     """
     return documents.select("doc_id", fields(_verdict(rules)))
 

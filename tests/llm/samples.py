@@ -55,6 +55,18 @@ def junk(seed):
     )
 
 
+def unpacked(batches, pad_id):
+    """The ids of each document in some padded batches."""
+    pieces, ids_of = [], {}
+    for batch in batches:
+        for *place, length, ids in zip(*map(batch.get, ("piece_nos", "doc_ids", "lengths", "input_ids")), strict=True):
+            assert ids[length:] == [pad_id] * (batch["padded_length"] - length)
+            pieces.append((*place, ids[:length]))
+    for _, doc_id, ids in sorted(pieces, key=lambda piece: piece[0]):
+        ids_of.setdefault(doc_id, []).extend(ids)
+    return ids_of
+
+
 def stored_rows(folder, name):
     return pq.read_table(Path(folder, f"{name}.parquet")).to_pylist()
 

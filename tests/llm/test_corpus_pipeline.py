@@ -1,9 +1,10 @@
 import pytest
 
 import corpus_pipeline
+from mailcellar.llm.plans import quality_scores, training_examples
 from mailcellar.sources.scratch import materialize
-from tests.compare import column, rows
-from tests.llm.samples import DOCUMENTS, junk, prose, stored_rows, table, with_clashing
+from tests.compare import column, records, rows
+from tests.llm.samples import DOCUMENTS, junk, prose, stored_rows, table, unpacked, with_clashing
 
 CLEAN = {n: prose(n, 40 + 5 * n) for n in range(100) if n % 4}
 SHORT = {1}
@@ -22,25 +23,43 @@ def corpus_dir(spark, tmp_path_factory):
     return str(folder)
 
 
+def ranked_from_the_quantile(spark, corpus_dir):
+    """The ids of the documents that rank no lower than the first one above the labels' bad share."""
+    examples = training_examples(spark, corpus_dir)
+    ranked = sorted(rows(quality_scores(spark, corpus_dir).select("score", "doc_id")))
+    lowest, _ = ranked[len(ranked) * (~examples.is_good).sum() // len(examples.is_good)]
+    return sorted(doc_id for score, doc_id in ranked if score >= lowest)
+
+
 def test_each_stage_removes_what_it_should_and_nothing_else(spark, corpus_dir):
     docs = spark.read.parquet(f"{corpus_dir}/documents.parquet")
     source_rows, kept = set(rows(docs)), {}
     for name, stage in corpus_pipeline.STAGES:
         docs = materialize(stage(spark, docs, corpus_dir))
-        kept[name] = sorted(column(docs, "doc_id"))
+        ids = docs.selectExpr("explode(doc_ids) AS doc_id") if name == "packing" else docs
+        kept[name] = sorted(column(ids, "doc_id"))
         assert name == "packing" or set(rows(docs)) <= source_rows
-    assert set(kept["quality_classifier"]) - {202, 203} == {*CLEAN, 200, 201}
+    assert kept["quality_classifier"] == ranked_from_the_quantile(spark, corpus_dir)
+    assert set(kept["quality_classifier"]) >= {*CLEAN, 200, 201}
     assert kept["quality_rules"] == sorted([*CLEAN.keys() - SHORT, 51, 200, 201])
     assert kept["simhash_near_dedup"] == sorted(set(kept["packing"])) == sorted(CLEAN.keys() - SHORT)
 
 
+def test_a_very_long_text_and_one_without_an_id_pass_every_stage_whole(spark, corpus_dir, vocabulary, encode_whole):
+    texts, end = {None: CLEAN[50], 7: prose(7, 200_000)}, vocabulary.end_of_text
+    source = table(spark, DOCUMENTS, texts.items())
+    *filtered, packed = (records(stage(spark, source, corpus_dir)) for _, stage in corpus_pipeline.STAGES)
+    assert all({row["doc_id"]: row["text"] for row in kept} == texts for kept in filtered)
+    assert unpacked(packed, end) == {doc_id: encode_whole(text) + [end] for doc_id, text in texts.items()}
+
+
 def test_every_stage_takes_an_empty_table(spark, corpus_dir):
     for _, stage in corpus_pipeline.STAGES:
         assert rows(stage(spark, table(spark, DOCUMENTS, []), corpus_dir)) == []
 
 
 def test_the_sample_loses_its_junk_and_copies(spark, sample_dir):
-    packed = set(column(corpus_pipeline.run(spark, sample_dir), "doc_id"))
+    packed = set(column(corpus_pipeline.run(spark, sample_dir).selectExpr("explode(doc_ids) AS doc_id"), "doc_id"))
     texts = [row["text"] for row in stored_rows(sample_dir, "documents") if row["doc_id"] in packed]
     fates = [(row["quality"], row["doc_id"] in packed) for row in stored_rows(sample_dir, "labels")]
     assert len(set(texts)) == len(packed)

@@ -8,13 +8,14 @@ from hypothesis import strategies as st
 from mailcellar.llm.packing import (
     assign_batches,
     optimal_bucket_lengths,
+    pack_documents,
     padded_batches,
     sequence_lengths,
     token_sequences,
 )
 from mailcellar.llm.plans import length_bucket_packing
 from tests.compare import assert_rows, records, rows
-from tests.llm.samples import DOCUMENTS, ODD_TEXTS, documents, prose, stored_rows, table, with_clashing
+from tests.llm.samples import DOCUMENTS, ODD_TEXTS, documents, prose, stored_rows, table, unpacked, with_clashing
 
 SEQUENCES = "doc_id bigint, piece_no int, n_tokens int"
 
@@ -46,20 +47,25 @@ def test_no_other_buckets_need_less_padding(histogram, n_buckets):
     assert padded_size(histogram, bounds) == min(padded_size(histogram, other) for other in others)
 
 
-def test_every_token_of_the_sample_gets_a_place(spark, sample_dir, encode_whole):
-    plan, totals = records(length_bucket_packing(spark, sample_dir)), Counter()
+def test_every_document_of_the_sample_can_be_rebuilt_from_its_batches(spark, sample_dir, vocabulary, encode_whole):
+    batches, end = records(length_bucket_packing(spark, sample_dir)), vocabulary.end_of_text
+    bounds = sorted({batch["padded_length"] for batch in batches})
+    plan = [
+        {**batch, "bucket": bounds.index(batch["padded_length"]), "row_no": row_no, "n_tokens": length}
+        for batch in batches
+        for row_no, length in enumerate(batch["lengths"])
+    ]
     check_batches(plan, 65_536)
-    for row in plan:
-        totals[row["doc_id"]] += row["n_tokens"]
-    assert totals == {row["doc_id"]: len(encode_whole(row["text"])) + 1 for row in stored_rows(sample_dir, "documents")}
-    assert totals.total() > 0.9 * sum(row["padded_length"] for row in plan)
+    texts = {row["doc_id"]: row["text"] for row in stored_rows(sample_dir, "documents")}
+    assert unpacked(batches, end) == {doc_id: encode_whole(text) + [end] for doc_id, text in texts.items()}
+    assert sum(row["n_tokens"] for row in plan) > 0.9 * sum(row["padded_length"] for row in plan)
 
 
 def test_batches_hold_the_whole_texts(spark, vocabulary, encode_whole):
     texts = [*ODD_TEXTS, prose(1, 3000)]
     source = with_clashing(documents(spark, texts), "n_tokens", "piece_no", "total", "at")
     sequences = token_sequences(source, vocabulary, max_length=16)
-    assert_rows(sequence_lengths(source, vocabulary, 16), rows(sequences.drop("input_ids")))
+    assert_rows(sequence_lengths(source, vocabulary, 16), rows(sequences.drop("packed_ids")))
     found = Counter()
     for batch in records(padded_batches(assign_batches(sequences, 3, 100), pad_id=-1)):
         for doc_id, length, ids in zip(batch["doc_ids"], batch["lengths"], batch["input_ids"], strict=True):
@@ -91,5 +97,6 @@ def test_ties_repeats_nulls_and_clashing_columns(spark):
 
 def test_no_documents_and_impossible_lengths(spark, vocabulary):
     assert rows(assign_batches(sequence_lengths(table(spark, DOCUMENTS, []), vocabulary))) == []
+    assert rows(pack_documents(table(spark, DOCUMENTS, []), vocabulary)) == []
     with pytest.raises(ValueError, match="longer than the budget"):
         assign_batches(table(spark, SEQUENCES, [(1, 0, 51)]), token_budget=50)

@@ -1,3 +1,4 @@
+import math
 import re
 import zlib
 from collections import Counter
@@ -8,6 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from mailcellar.llm import quality_ranking
 from mailcellar.llm.boosting import fit_forest
 from mailcellar.llm.examples import Examples, labelled_examples
 from mailcellar.llm.plans import quality_rule_verdicts, quality_scores, read_table
@@ -124,8 +126,8 @@ def test_scores_of_odd_rows(spark, examples):
     assert len(found) == len(given_rows) and all(0 <= score <= 1 for score in scores.values())
     assert scores[0] == scores[1] and scores[21] < 0.5
     assert [row["predicted"] for row in found if row["doc_id"] == 20] == [1] * 30
-    assert keep_accepted(source, ranker, examples).columns == source.columns
-    assert rows(classify_documents(source.limit(0), ranker, examples)) == []
+    assert keep_accepted(source, ranker).columns == source.columns
+    assert rows(classify_documents(source.limit(0), ranker)) == []
 
 
 def test_examples_are_bounded_and_leave_out_odd_labels(spark):
@@ -139,4 +141,42 @@ def test_without_labels_the_models_reject_nothing(spark):
     source = documents(spark, [prose(1), junk(0)])
     nothing = labelled_examples(source, table(spark, LABELS, []))
     assert keep_passing(source, QualityRules.fit(nothing)).count() == 2
-    assert column(classify_documents(source, ranker_from_labels(nothing), nothing), "score") == [0.5, 0.5]
+    assert column(classify_documents(source, ranker_from_labels(nothing)), "score") == [0.5, 0.5]
+
+
+def test_the_trees_score_as_a_plain_walk_down_each_does(spark, examples):
+    rules = QualityRules.fit(examples)
+    forest = rules.forest
+
+    def leaf_value(node, features):
+        while math.isfinite(forest.threshold[node]):
+            node = forest.left[node] + int(features[forest.feature[node]] > forest.threshold[node])
+        return forest.value[node]
+
+    def verdict(text, features):
+        score = 1 / (1 + math.exp(-forest.bias - sum(leaf_value(root, features) for root in forest.roots)))
+        n_words, *_, n_repeats = plain_counts(text)
+        return score, score >= 0.5 and n_words >= 50 and 2 * n_repeats <= n_words
+
+    expected = [(n, *verdict(text, examples.features[n])) for n, text in enumerate(TEXTS)]
+    assert_rows(judge_documents(documents(spark, TEXTS), rules).select("doc_id", "score", "kept"), expected)
+
+
+@pytest.mark.parametrize("quantile", [None, 0.0, 0.1, 0.77])
+def test_scores_are_those_of_plain_sums_and_a_sorted_list(spark, examples, monkeypatch, quantile):
+    monkeypatch.setattr(quality_ranking, "_CELLS_PER_PASS", 4)
+    ranker = ranker_from_labels(examples)
+
+    def strength(features):
+        ramps = [
+            (min(max(value, low), high) - low) / max(top - bottom, 1e-12)
+            for lows, highs in zip(ranker.knots, ranker.knots[1:])
+            for value, low, high, bottom, top in zip(features, lows, highs, ranker.knots[0], ranker.knots[-1])
+        ]
+        return float(sum(ramp * weight for ramp, weight in zip(ramps, ranker.weights, strict=True)))
+
+    strengths = list(map(strength, examples.features))
+    at_quantile = sorted(strengths)[int((0.25 if quantile is None else quantile) * len(TEXTS))]
+    cut = (at_quantile + max((own for own in strengths if own < at_quantile), default=at_quantile)) / 2
+    expected = [(n, 1 / (1 + math.exp(cut - own)), int(own >= cut), own) for n, own in enumerate(strengths)]
+    assert_rows(classify_documents(documents(spark, TEXTS), ranker, quantile), expected)
