@@ -2,7 +2,8 @@
 
 Every stage takes the session, the documents that the stage before it kept, and the folder of tables. The filters
 learn from that folder's labelled documents, so that the second still sees bad examples, and return the rows that
-they keep unchanged, whatever further columns those have. A null text counts as empty, and no documents give no rows.
+they keep unchanged, whatever further columns those have. A null text counts as empty, a very long one is taken whole,
+a row without an id is a document like any other, and no documents give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,9 +15,8 @@ from mailcellar.sources.scratch import materialize
 
 
 def classify_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents ranked below the quantile that best separates the labels. Ties and repeats share one fate."""
-    examples = training_examples(spark, sf_dir)
-    return quality_ranking.keep_accepted(docs, quality_ranking.ranker_from_labels(examples), examples)
+    """Drop the lowest ranked documents, in the share that the labels call bad. Ties and repeats share one fate."""
+    return quality_ranking.keep_accepted(docs, quality_ranking.ranker_from_labels(training_examples(spark, sf_dir)))
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,8 +30,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every row into sequences, as many as its length needs, and give each a place in a batch."""
-    return packing.assign_batches(packing.sequence_lengths(docs, BytePairVocabulary.load()))
+    """Cut every row into as many sequences as its length needs, and return those as batches of padded ids."""
+    return packing.pack_documents(docs, BytePairVocabulary.load())
 
 
 STAGES = [
