@@ -128,3 +128,24 @@ def common_templates(spark: SparkSession) -> DataFrame:
         rows += [(f"{key}/{kind}", key, text, _KEY_PHRASES.get(key, [])) for key, text in texts.items()]
     as_json = json.dumps([dict(zip(("template_id", "license", "text", "key_phrases"), row)) for row in rows])
     return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(as_json), f"array<{_TEMPLATE}>")))
+
+
+def _names() -> Iterator[tuple[str, list[str]]]:
+    """Each license and family with the names that it usually goes by."""
+    for key in ("MIT", "MIT-0", "ISC", "Zlib", "BSD", "Apache"):
+        yield key, [f"{key} License"]
+    for n_clauses in (2, 3):
+        yield f"BSD-{n_clauses}-Clause", [f"BSD {n_clauses}-Clause License", f"{n_clauses}-Clause BSD License"]
+    yield "Apache-2.0", ["Apache License, Version 2.0", "Apache License 2.0", "Apache License v2.0", "Apache 2.0"]
+    yield "MPL", ["Mozilla Public License"]
+    yield "MPL-2.0", ["Mozilla Public License, Version 2.0", "Mozilla Public License 2.0", "MPL 2.0"]
+    for family, name in {key.partition("-")[0]: name for key, (name, _) in _GNU_LICENSES.items()}.items():
+        yield family, [name, family, f"GNU {family}"]
+    for key, (name, version) in _GNU_LICENSES.items():
+        family, number = key.split("-")
+        short = [key, f"{family}v{version}", f"{family} v{version}"]
+        spelled = [f"{name} {word}{written}" for word in ("version ", "v") for written in sorted({version, number})]
+        yield key, [*spelled, *short, *(f"GNU {own}" for own in short)]
+    for terms, name in _CREATIVE_COMMONS.items():
+        yield f"CC-{terms}", [f"CC {terms}", f"Creative Commons {name}"]
+        yield f"CC-{terms}-4.0", [f"CC {terms} 4.0", f"Creative Commons {name} 4.0"]
