@@ -1,24 +1,29 @@
 """Batches of similar lengths: optimal length buckets, and batches under a token budget inside each.
 
 Dynamic programming over the histogram of all lengths chooses the bucket lengths that need the least padding.
-Every text is encoded once. Its ids travel as packed bytes, and are only padded where a batch has come together.
+Every text is encoded once. Its ids cross one exchange, as packed bytes, and are padded where their batch is formed.
 """
 
+import math
+import struct
 from collections.abc import Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from mailcellar.llm.byte_pairs import BytePairEncoder, BytePairVocabulary
 from mailcellar.llm.columns import Kernel, lists, per_slice, starts_of, text_or_empty
+from mailcellar.operators.partitioning import PART
 from mailcellar.sources.scratch import materialize
 
 # Every bucket is numbered in 2 ** 12 slices, so that one holding most sequences is still spread over all tasks.
 _SLICE_BITS = 12
 MAX_BUCKETS = 256
 
+_BATCHES_PER_TASK = 128
+_ASSIGNED = ("bucket", "padded_length", "batch_id", "row_no")
 _MATRIX = "array<array<int>>"
 
 
@@ -28,13 +33,15 @@ def pack_documents(
     max_length: int = 2048,
     n_buckets: int = 16,
     token_budget: int = 65_536,
+    seed: int = 0,
 ) -> DataFrame:
     """The ``padded_batches`` of all tokens of every ``doc_id`` and ``text``, padded with the end-of-text id.
 
     Odd rows are treated as in ``sequence_lengths``. Other columns are ignored, and no documents give no batches.
     """
-    assigned = assign_batches(token_sequences(documents, vocabulary, max_length), n_buckets, token_budget)
-    return padded_batches(assigned, pad_id=vocabulary.end_of_text)
+    placed = _placed(token_sequences(documents, vocabulary, max_length), n_buckets, token_budget, seed)
+    sequences = placed.select("row.*", "padded_length", "batch_id", "row_no", PART)
+    return _padded(sequences.groupBy("batch_id", "padded_length", PART), pad_id=vocabulary.end_of_text)
 
 
 def sequence_lengths(documents: DataFrame, vocabulary: BytePairVocabulary, max_length: int = 2048) -> DataFrame:
@@ -54,22 +61,22 @@ def sequence_lengths(documents: DataFrame, vocabulary: BytePairVocabulary, max_l
 
 
 def token_sequences(documents: DataFrame, vocabulary: BytePairVocabulary, max_length: int = 2048) -> DataFrame:
-    """The rows of ``sequence_lengths`` with their ``packed_ids``: little-endian, in as few bytes as all ids fit."""
+    """The rows of ``sequence_lengths`` with their ``packed_ids``: little-endian, of two bytes each if all ids fit."""
     end = vocabulary.end_of_text
-    id_type = np.min_scalar_type(end).newbyteorder("<")
+    code, id_bytes = ("H", 2) if end < 1 << 16 else ("I", 4)
 
     def cut_tokens() -> Kernel:
-        encoder = BytePairEncoder(vocabulary)
+        encoder, step = BytePairEncoder(vocabulary), max_length * id_bytes
 
         def cut(texts: pa.Array) -> list:
-            encoded = (np.array(encoder.encode(text) + [end], id_type) for text in texts.to_pylist())
-            return [[ids[at : at + max_length].tobytes() for at in range(0, len(ids), max_length)] for ids in encoded]
+            encoded = map(encoder.encode, texts.to_pylist())
+            packed = (struct.pack(f"<{len(ids) + 1}{code}", *ids, end) for ids in encoded)
+            return [[whole[at : at + step] for at in range(0, len(whole), step)] for whole in packed]
 
         return cut
 
     pieces = F.posexplode(per_slice(cut_tokens, "array<binary>", text_or_empty("text"))).alias("piece_no", "packed_ids")
-    n_tokens = F.expr(f"int(length(packed_ids) div {id_type.itemsize})")
-    return documents.select("doc_id", pieces).withColumn("n_tokens", n_tokens)
+    return documents.select("doc_id", pieces).withColumn("n_tokens", F.expr(f"int(length(packed_ids) div {id_bytes})"))
 
 
 def assign_batches(sequences: DataFrame, n_buckets: int = 16, token_budget: int = 65_536, seed: int = 0) -> DataFrame:
@@ -80,32 +87,8 @@ def assign_batches(sequences: DataFrame, n_buckets: int = 16, token_budget: int
     A bucket's rows are shuffled by the seed, in an order that does not depend on the partitioning. Every repeat of
     a row gets a place. A length that is null or below 1 gets nulls; one above the budget raises ``ValueError``.
     """
-    if not 1 <= n_buckets <= MAX_BUCKETS:
-        raise ValueError(f"n_buckets must be between 1 and {MAX_BUCKETS}")
-    rows = materialize(
-        sequences.drop("bucket", "padded_length", "batch_id", "row_no").select(
-            F.struct("*").alias("row"),
-            F.when(F.col("n_tokens") > 0, F.col("n_tokens")).alias("length"),
-            F.xxhash64(F.lit(seed), "doc_id", "piece_no", "n_tokens").alias("order"),
-        )
-    )
-    histogram = _histogram(rows, token_budget)
-    bounds = np.array(optimal_bucket_lengths(histogram, n_buckets) or [1])
-    sizes = np.zeros(len(bounds), np.int64)
-    np.add.at(sizes, np.searchsorted(bounds, list(histogram)), np.fromiter(histogram.values(), np.int64))
-    capacities = token_budget // bounds
-    first_batches = starts_of(-(-sizes // capacities))
-
-    bucket = F.size(F.filter(F.lit(bounds.tolist()), lambda bound: bound < F.col("length")))
-    placed = _with_place_in_bucket(rows.withColumn("bucket", F.when(F.col("length").isNotNull(), bucket)))
-    place, capacity = F.col("place"), _of_bucket(capacities)
-    return placed.select(
-        "row.*",
-        "bucket",
-        _of_bucket(bounds).cast("int").alias("padded_length"),
-        (_of_bucket(first_batches) + F.call_function("div", place, capacity)).alias("batch_id"),
-        (place % capacity).cast("int").alias("row_no"),
-    )
+    placed = _placed(sequences.drop(*_ASSIGNED), n_buckets, token_budget, seed)
+    return placed.select("row.*", *_ASSIGNED)
 
 
 def padded_batches(assigned: DataFrame, pad_id: int) -> DataFrame:
@@ -115,29 +98,9 @@ def padded_batches(assigned: DataFrame, pad_id: int) -> DataFrame:
     starts. Repeats and null ids stay. Rows without a batch and other columns are left out, and no rows give no batches.
     The token budget bounds a batch, however long the documents are.
     """
-
-    def pad(packed: pa.ListArray, lengths: pa.ListArray, padded_lengths: pa.Array) -> pa.ListArray:
-        n_rows, n_tokens = lengths.value_lengths().to_numpy(), lengths.flatten().to_numpy()
-        widths = np.repeat(padded_lengths.to_numpy(), n_rows)
-        padded = np.full(widths.sum(), pad_id, np.int32)
-        for start, size, ids in zip(starts_of(widths), n_tokens, packed.flatten().to_pylist()):
-            padded[start : start + size] = np.frombuffer(ids, f"<u{len(ids) // size}")
-        return lists(lists(padded, widths), n_rows)
-
-    def pad_batches() -> Kernel:
-        return pad
-
-    members = F.sort_array(F.collect_list(F.struct("row_no", "doc_id", "piece_no", "n_tokens", "packed_ids")))
     # Gathering before the exchange would only sort the ids once more, since no sequence can be merged with another.
     placed = assigned.where("batch_id IS NOT NULL").repartition("batch_id")
-    return placed.groupBy("batch_id", "padded_length").agg(members.alias("rows")).select(
-        "batch_id",
-        "padded_length",
-        F.col("rows.doc_id").alias("doc_ids"),
-        F.col("rows.piece_no").alias("piece_nos"),
-        F.col("rows.n_tokens").alias("lengths"),
-        per_slice(pad_batches, _MATRIX, "rows.packed_ids", "rows.n_tokens", "padded_length").alias("input_ids"),
-    )
+    return _padded(placed.groupBy("batch_id", "padded_length"), pad_id)
 
 
 def optimal_bucket_lengths(histogram: Mapping[int, int], n_buckets: int) -> list[int]:
@@ -180,15 +143,80 @@ def _histogram(rows: DataFrame, token_budget: int) -> dict[int, int]:
     return histogram
 
 
-def _with_place_in_bucket(rows: DataFrame) -> DataFrame:
-    """Number each bucket's rows from 0 by their ``order``: within its slices, after the sizes of the earlier ones."""
-    keys = ["bucket", "slice"]
-    sliced = rows.withColumn("slice", F.shiftright("order", 64 - _SLICE_BITS))
+def _placed(sequences: DataFrame, n_buckets: int, token_budget: int, seed: int) -> DataFrame:
+    """Each sequence as ``row`` with its assignment, in the task (``PART``) that has all others of its batch.
+
+    A row's place in its bucket is its number within its slice, after the sizes of the earlier slices. A slice that
+    reaches into the batches of two tasks goes to both, and each keeps its own share.
+    """
+    if not 1 <= n_buckets <= MAX_BUCKETS:
+        raise ValueError(f"n_buckets must be between 1 and {MAX_BUCKETS}")
+    rows = materialize(
+        sequences.select(
+            F.struct("*").alias("row"),
+            F.when(F.col("n_tokens") > 0, F.col("n_tokens")).alias("length"),
+            F.xxhash64(F.lit(seed), "doc_id", "piece_no", "n_tokens").alias("order"),
+            F.monotonically_increasing_id().alias("tie_break"),
+        )
+    )
+    histogram = _histogram(rows, token_budget)
+    bounds = np.array(optimal_bucket_lengths(histogram, n_buckets) or [1])
+    sizes = np.zeros(len(bounds), np.int64)
+    np.add.at(sizes, np.searchsorted(bounds, list(histogram)), np.fromiter(histogram.values(), np.int64))
+    capacities = token_budget // bounds
+    first_batches = starts_of(-(-sizes // capacities))
+    # With four slices or more to a task, few are sent twice.
+    per_task = max(_BATCHES_PER_TASK, math.ceil(4 * first_batches[-1] / (len(bounds) << _SLICE_BITS)))
+
+    def batch_at(place: str) -> Column:
+        return _of_bucket(first_batches) + F.call_function("div", F.expr(place), _of_bucket(capacities))
+
+    def task_at(place: str) -> Column:
+        return F.coalesce(F.call_function("div", batch_at(place), F.lit(per_task)), "slice").cast("int")
+
+    keys, bucket = ["bucket", "slice"], F.size(F.filter(F.lit(bounds.tolist()), lambda bound: bound < F.col("length")))
+    sliced = rows.withColumns(
+        {"bucket": F.when(F.isnotnull("length"), bucket), "slice": F.shiftright("order", 64 - _SLICE_BITS)}
+    )
     n_earlier = F.sum("count").over(Window.partitionBy("bucket").orderBy("slice")) - F.col("count")
-    offsets = sliced.groupBy(*keys).count().select(*keys, n_earlier.alias("n_earlier"))
-    numbered = sliced.withColumn("number", F.row_number().over(Window.partitionBy(*keys).orderBy("order")))
     # There are at most (MAX_BUCKETS + 1) * 2 ** _SLICE_BITS offsets.
-    return numbered.join(F.broadcast(offsets), keys, "left").withColumn("place", F.expr("n_earlier + number - 1"))
+    offsets = F.broadcast(sliced.groupBy(*keys).count().withColumn("n_earlier", n_earlier))
+    tasks = F.explode(F.sequence(task_at("n_earlier"), task_at("n_earlier + count - 1")))
+    sent = sliced.join(offsets, keys, "left").withColumn(PART, tasks)
+    number = F.row_number().over(Window.partitionBy(*keys, PART).orderBy("order", "tie_break"))
+    numbered = sent.repartitionById(int(first_batches[-1] // per_task + 1), PART).withColumn(
+        "place", F.col("n_earlier") + number - 1
+    )
+    return numbered.where(task_at("place") == F.col(PART)).withColumns(
+        {
+            "padded_length": _of_bucket(bounds).cast("int"),
+            "batch_id": batch_at("place"),
+            "row_no": (F.col("place") % _of_bucket(capacities)).cast("int"),
+        }
+    )
+
+
+def _padded(batches: GroupedData, pad_id: int) -> DataFrame:
+    def pad(packed: pa.ListArray, lengths: pa.ListArray, padded_lengths: pa.Array) -> pa.ListArray:
+        n_rows, n_tokens = lengths.value_lengths().to_numpy(), lengths.flatten().to_numpy()
+        widths = np.repeat(padded_lengths.to_numpy(), n_rows)
+        padded = np.full(widths.sum(), pad_id, np.int32)
+        for start, size, ids in zip(starts_of(widths), n_tokens, packed.flatten().to_pylist()):
+            padded[start : start + size] = np.frombuffer(ids, f"<u{len(ids) // size}")
+        return lists(lists(padded, widths), n_rows)
+
+    def pad_batches() -> Kernel:
+        return pad
+
+    members = F.sort_array(F.collect_list(F.struct("row_no", "doc_id", "piece_no", "n_tokens", "packed_ids")))
+    return batches.agg(members.alias("rows")).select(
+        "batch_id",
+        "padded_length",
+        F.col("rows.doc_id").alias("doc_ids"),
+        F.col("rows.piece_no").alias("piece_nos"),
+        F.col("rows.n_tokens").alias("lengths"),
+        per_slice(pad_batches, _MATRIX, "rows.packed_ids", "rows.n_tokens", "padded_length").alias("input_ids"),
+    )
 
 
 def _of_bucket(values: np.ndarray) -> Column:

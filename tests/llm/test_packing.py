@@ -5,6 +5,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from mailcellar.llm import packing
 from mailcellar.llm.packing import (
     assign_batches,
     optimal_bucket_lengths,
@@ -61,11 +62,14 @@ def test_every_document_of_the_sample_can_be_rebuilt_from_its_batches(spark, sam
     assert sum(row["n_tokens"] for row in plan) > 0.9 * sum(row["padded_length"] for row in plan)
 
 
-def test_batches_hold_the_whole_texts(spark, vocabulary, encode_whole):
+def test_batches_hold_the_whole_texts(spark, vocabulary, encode_whole, monkeypatch):
+    monkeypatch.setattr(packing, "_SLICE_BITS", 3)
     texts = [*ODD_TEXTS, prose(1, 3000)]
     source = with_clashing(documents(spark, texts), "n_tokens", "piece_no", "total", "at")
     sequences = token_sequences(source, vocabulary, max_length=16)
     assert_rows(sequence_lengths(source, vocabulary, 16), rows(sequences.drop("packed_ids")))
+    in_steps = padded_batches(assign_batches(sequences, 3, 100), vocabulary.end_of_text)
+    assert rows(pack_documents(source, vocabulary, 16, 3, 100)) == rows(in_steps)
     found = Counter()
     for batch in records(padded_batches(assign_batches(sequences, 3, 100), pad_id=-1)):
         for doc_id, length, ids in zip(batch["doc_ids"], batch["lengths"], batch["input_ids"], strict=True):
@@ -95,6 +99,14 @@ def test_ties_repeats_nulls_and_clashing_columns(spark):
     assert rows(assigned) == rows(assign_batches(sequences.repartition(5), 4, 50))
 
 
+def test_rows_that_tie_across_tasks_each_get_one_place(spark, monkeypatch):
+    monkeypatch.setattr(packing, "_BATCHES_PER_TASK", 3)
+    alike = spark.range(100).selectExpr("id", "bigint(NULL) AS doc_id", "0 AS piece_no", "7 AS n_tokens")
+    plan = records(assign_batches(alike, token_budget=50))
+    check_batches(plan, 50)
+    assert sorted(row["id"] for row in plan) == list(range(100))
+
+
 def test_no_documents_and_impossible_lengths(spark, vocabulary):
     assert rows(assign_batches(sequence_lengths(table(spark, DOCUMENTS, []), vocabulary))) == []
     assert rows(pack_documents(table(spark, DOCUMENTS, []), vocabulary)) == []
