@@ -122,9 +122,13 @@ def append_blobs(archive: Store, offered: DataFrame, emails: DataFrame, held: Da
     return archive.append(BLOBS, with_run_no(archive, new_blobs.select("*", size_bytes())))
 
 
-def note_missing_blobs(archive: Store, waiting: DataFrame, blobs: DataFrame) -> DataFrame:
-    """Replace the list of emails to try again by those of the waiting ones whose blob is still not there."""
-    return archive.replace(MISSING_BLOBS, lookup(waiting, narrow(blobs, waiting, BLOB_KEY), BLOB_KEY, "left_anti"))
+def note_missing_blobs(archive: Store, new_emails: DataFrame, blobs: DataFrame) -> None:
+    """List the new emails that have none of the blobs. The older entries are written again only if one has its blob."""
+    earlier, present = archive.read(MISSING_BLOBS), blobs.select(*BLOB_KEY)
+    stays = lookup(narrow(earlier, present, BLOB_KEY), present, BLOB_KEY, "left_semi").isEmpty()
+    waiting = new_emails if stays else earlier.unionByName(new_emails)
+    lacking = lookup(waiting, narrow(present, waiting, BLOB_KEY), BLOB_KEY, "left_anti")
+    archive.exchange(MISSING_BLOBS, [] if stays else archive.batches(MISSING_BLOBS), lacking)
 
 
 def upsert_mailboxes(archive: Store, listings: DataFrame) -> DataFrame:

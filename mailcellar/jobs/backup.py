@@ -55,7 +55,7 @@ def write_data(archive: Store, source: MailSource, overlap: timedelta | None = O
     due, write_passed_over = _divide_records(archive, intake, overlap)
 
     def write_due() -> Additions:
-        new_emails = None if due is None else tables.append_emails(archive, due)
+        new_emails = None if due is None else _unless_empty(tables.append_emails(archive, due))
         return _complete(archive, new_emails, intake.blobs_for(new_emails), source.accounts)
 
     added, *_ = run_together(
@@ -209,7 +209,7 @@ def _complete(archive: Store, emails: DataFrame | None, offered: DataFrame, acco
         return nothing
 
     new_emails, held = nothing[:2] if emails is None else (emails, tables.held_blobs(archive, emails))
-    waiting = archive.read(tables.MISSING_BLOBS).unionByName(new_emails)
+    waiting = narrow(archive.read(tables.MISSING_BLOBS), offered, BLOB_KEY).unionByName(new_emails)
     sample = KeySample.of(waiting, DOCUMENT_KEYS)
     new_blobs = tables.append_blobs(archive, offered, waiting, held, sample)
     blobs = held.unionByName(new_blobs)
@@ -225,7 +225,7 @@ def _complete(archive: Store, emails: DataFrame | None, offered: DataFrame, acco
     new_documents, *_ = run_together(
         archive.spark,
         index,
-        lambda: tables.note_missing_blobs(archive, waiting, blobs),
+        lambda: tables.note_missing_blobs(archive, new_emails, blobs),
         lambda: _note_unindexed_accounts(archive, waiting, unindexed, enabled),
     )
     return Additions(new_emails, new_blobs, new_documents)

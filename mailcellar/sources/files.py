@@ -32,7 +32,7 @@ def read_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``account_id``, ``object_path``, ``modified_at`` and ``size_bytes`` of every file under an account's folder."""
+    """The ``account_id``, ``object_path``, ``modified_at`` and ``size_bytes`` of every file of an account."""
     uri = arrow_uri(spark, folder)
     entries = spark.sql("SELECT '' AS path, false AS is_file, 0L AS modified_us, 0L AS size_bytes")
     # The listing is shared out again after the accounts, after their prefix folders and after the files.

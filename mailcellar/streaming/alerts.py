@@ -42,14 +42,15 @@ def start_alerts(
 
     def raise_alerts(batch: DataFrame) -> None:
         store, blobs = Store(batch.sparkSession, folder), landing.blobs
-        waiting = store.read(MISSING_BLOBS).unionByName(add_emails(store, batch))
+        new_emails = add_emails(store, batch)
+        waiting = store.read(MISSING_BLOBS).unionByName(new_emails)
         run_together(
             store.spark,
             lambda: store.append(ALERTS, _alerts(waiting, blobs, standing)),
-            lambda: note_missing_blobs(store, waiting, blobs),
+            lambda: note_missing_blobs(store, new_emails, blobs),
         )
         store.commit()
-        tidy_up(store, [EMAILS, ALERTS])
+        tidy_up(store, [EMAILS, MISSING_BLOBS, ALERTS])
 
     return start_batches(emails, raise_alerts, f"{folder}/checkpoints/alerts", interval)
 

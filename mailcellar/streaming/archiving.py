@@ -1,5 +1,6 @@
 """Keeping an archive, its mailbox table or a search index current from a stream."""
 
+from collections.abc import Callable
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -8,14 +9,14 @@ from pyspark.sql.streaming import StreamingQuery
 from mailcellar.jobs.archive import MAILBOXES
 from mailcellar.jobs.backup import run_backup
 from mailcellar.jobs.compaction import tidy_up
-from mailcellar.operators.scans import narrow
+from mailcellar.operators.scans import is_worth_narrowing, narrow
 from mailcellar.operators.versions import mailbox_histories
 from mailcellar.schemas import BLOB_KEY
 from mailcellar.search.documents import having_blob
-from mailcellar.search.index import add_documents, not_indexed
+from mailcellar.search.index import DOCUMENT_KEYS, add_documents, not_indexed
 from mailcellar.sources.landing import Landing
-from mailcellar.sources.scratch import materialize
-from mailcellar.sources.store import Store
+from mailcellar.sources.scratch import materialize, work_folder
+from mailcellar.sources.store import Store, Table
 from mailcellar.streaming.feeds import start_batches
 
 
@@ -46,13 +47,25 @@ def start_mailbox_upserts(listings: DataFrame, folder: str, interval: str | None
 
 def start_indexing(blobs: DataFrame, emails: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
     """Index each of the emails, one row each, as soon as its message arrives in the stream of blobs."""
+    emails_near = _by_blob(emails)
 
     def index(batch: DataFrame) -> None:
         # Spark reads all columns of a batch each time it is used, so its keys are put aside first.
         store, arrived = Store(batch.sparkSession, folder), materialize(batch.select(*BLOB_KEY))
-        complete = materialize(having_blob(narrow(emails, arrived, BLOB_KEY), arrived))
+        complete = materialize(having_blob(emails_near(arrived), arrived))
         add_documents(store, materialize(not_indexed(store, complete)), batch)
         store.commit()
         tidy_up(store)
 
     return start_batches(blobs, index, f"{folder}/checkpoints/index", interval)
+
+
+def _by_blob(emails: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A way to get at least the emails of some blobs. Many emails are laid out for it once, so no batch reads all."""
+    if not is_worth_narrowing(emails):
+        return lambda _blobs: emails
+    table = Table("emails", emails.schema.toDDL(), order=DOCUMENT_KEYS, id_column="blob_id")
+    store = Store(emails.sparkSession, work_folder(emails.sparkSession, "by_blob"))
+    store.append(table, table.in_ranges(emails))
+    store.commit()
+    return lambda blobs: narrow(store.files_with(table, blobs), blobs, BLOB_KEY)

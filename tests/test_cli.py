@@ -183,3 +183,16 @@ def test_mistakes_end_with_a_message(archive, capsys, arguments, complaint):
         main([argument.format(archive) for argument in arguments])
     assert stop.value.code == 1
     assert complaint in capsys.readouterr().err
+
+
+def test_missed_mail_is_listed_and_old_mail_expires(run, source, tmp_path):
+    folder = tmp_path / "archive"
+    run("backup", source, folder)
+    assert rows(run("missed", folder)) == [(1, "undated", None, "no_time", None)]
+    left = run("expire", folder, "2024-03-01")
+    assert rows(left.select("account_id", "n_emails", "n_blobs", "n_indexed")) == [(1, 1, 1, 1), (2, 0, 0, 0)]
+
+    run("export", folder, tmp_path / "objects")
+    assert set(column(run("mirror", tmp_path / "objects", tmp_path / "mirror"), "status")) == {"copied"}
+    statuses = [rows(run("status", "--of-objects", tmp_path / name)) for name in ("objects", "mirror")]
+    assert statuses[0] == statuses[1] != []

@@ -49,7 +49,8 @@ def test_a_file_that_appears_months_late_is_backed_up_and_consumed_files_are_not
     spoil(first)
 
     late = {"account_id": 2, "landed_at": JANUARY}
-    deliver(feed, "{late}[1]", emails=[email("b", **late)], blobs=[blob("Bb", **late)], mailboxes=[mailbox("x", **late)])
+    deliver(feed, "{late}[1]", emails=[email("b", **late)], blobs=[blob("Bb", **late)])
+    deliver(feed, mailboxes=[mailbox("x", **late)])
     archive = back_up()
 
     assert states(archive) == [("a", 1, 1, True), ("b", 2, 2, True)]

@@ -131,7 +131,7 @@ def test_no_body_crosses_an_exchange_for_repeats_to_be_dropped(landed_blobs, mon
 
 
 def test_a_much_repeated_row_is_reduced_before_any_exchange(spark, tmp_path, lower_thresholds):
-    spark.range(0, 3000, numPartitions=3).selectExpr("if(id % 3 = 0, 0, id div 3) AS key").write.parquet(f"{tmp_path}/t")
+    spark.range(3000).selectExpr("if(id % 3 = 0, 0, id div 3) AS key").write.parquet(f"{tmp_path}/t")
     lower_thresholds()
     kept = column(repeats.without_crowds(spark.read.parquet(f"{tmp_path}/t"), ["key"]), "key")
     assert sorted(kept) == sorted([*range(1000), *range(1, 1000)])
