@@ -1,7 +1,7 @@
 """Ready-made jobs and reports. Each takes a session and a landing folder, and returns a DataFrame.
 
 Search words and dates are further arguments with defaults. A job that writes tables, files or a model puts them
-under its ``output_dir``, which must not have been used before; without one it takes a new folder under
+under its ``output_dir``, which must be new unless the job says otherwise; without one it takes a new folder under
 ``spark.checkpoint.dir``. ``sql/`` restates many of the jobs in DuckDB's SQL, which the tests compare them with.
 """
 
