@@ -11,13 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mailcellar.jobs.archive import MISSING_BLOBS
+from mailcellar.jobs.sliced_blobs import SlicedBlobs
 from mailcellar.operators.scans import count_files
-from mailcellar.operators.skew import lookup
 from mailcellar.schemas import BLOB_KEY
 from mailcellar.sources.deliveries import mark_consumed, unread_files
 from mailcellar.sources.directory import BlobDirectory, file_paths
 from mailcellar.sources.landing import MailSource
-from mailcellar.sources.scratch import materialize
 from mailcellar.sources.store import Store
 
 # Names the landed blobs, if any, in whose consumed files all missing messages have already been looked for.
@@ -64,10 +63,7 @@ class Intake:
         if self._directory is None:
             return lambda _slice_no: self._source.blobs
         wanted = emails.select(*BLOB_KEY, "slice_no").union(self._missing.withColumn("slice_no", F.lit(0)))
-        first_use = wanted.groupBy(*BLOB_KEY).agg(F.min("slice_no").alias("slice_no"))
-        located = lookup(first_use, self._directory.locate(wanted), BLOB_KEY)
-        files = materialize(located.select("slice_no", "file_path").distinct())
-        return lambda slice_no: self._directory.blobs.read(file_paths(files.where(F.col("slice_no") == slice_no)))
+        return SlicedBlobs(self._directory, wanted).of_slice
 
     def enter_blobs(self) -> None:
         """Add the new files' blobs to the directory. Every run that asks for blobs has to do this."""

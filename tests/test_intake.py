@@ -1,5 +1,6 @@
 """Runs read new files however old their rows are, and of consumed files only what they need."""
 
+from collections import Counter
 from dataclasses import replace
 from datetime import timedelta
 
@@ -7,6 +8,7 @@ import pytest
 
 from mailcellar.functions.times import EPOCH
 from mailcellar.jobs import archive as tables
+from mailcellar.jobs import sliced_blobs
 from mailcellar.jobs.backup import backfill, run_backup, run_backup_in_slices, write_data
 from mailcellar.jobs.intake import Intake
 from mailcellar.plans.records import lookup_blob
@@ -157,6 +159,45 @@ def test_slices_together_open_each_file_of_messages_once(feed, back_up, monkeypa
     assert len(opened) == len(set(opened)) == 8
 
 
+def test_late_mail_in_every_file_makes_slices_read_none_more_than_twice(feed, back_up, monkeypatch, lower_thresholds):
+    # Each day's file has three emails of that day, and one of every earlier day. Their ids start with their day.
+    landed = [[f"{day}{suffix}" for suffix in "abc"] + [f"{old}in{day}" for old in range(day)] for day in range(3)]
+    landed.append(["1d", "2d", "2e"])
+    files = []
+    for names in landed:
+        deliver(feed, emails=[email(name, JANUARY + int(name[0]) * DAY) for name in names])
+        files += deliver(feed, blobs=[blob(f"B{name}", name.encode()) for name in names] * 2)
+    opened = Counter()
+
+    def with_messages_in_ranges(wanted, blobs, *others, join=tables.with_messages_in_ranges):
+        opened.update(input_files(blobs))
+        return join(wanted, blobs, *others)
+
+    for module in (tables, sliced_blobs):
+        monkeypatch.setattr(module, "with_messages_in_ranges", with_messages_in_ranges)
+    lower_thresholds()
+    archive, names = back_up(run_backup_in_slices, 5), sorted(name for names in landed for name in names)
+
+    assert states(archive) == [(name, 1 + int(name[0]), 1 + int(name[0]), True) for name in names]
+    assert_rows(archive.read(tables.BLOBS).select("blob_id", "content"), [(f"B{own}", own.encode()) for own in names])
+    assert [opened[file] for file in files] == [1, 2, 2, 2]
+
+
+def test_a_file_that_all_slices_want_alike_is_read_only_before_the_first(spark, feed, tmp_path, lower_thresholds):
+    shared = deliver(feed, blobs=[blob(str(number), bytes([number])) for number in range(21)] * 2)
+    deliver(feed, blobs=[blob("crowd", b"")] * 200)
+    wanted = [(1, str(number), number % 10) for number in range(20)] + [(1, "0", 7), (1, "crowd", 0), (1, "absent", 10)]
+    directory = update_directory(Landing(spark, str(feed)).deliveries("blobs"), str(tmp_path / "directory"))
+    lower_thresholds()
+    schema = "account_id bigint, blob_id string, slice_no bigint"
+    sliced = sliced_blobs.SlicedBlobs(directory, spark.createDataFrame(wanted, schema))
+    spoil(shared)
+
+    assert_rows(sliced.of_slice(0), [(1, "0", bytes([0])), (1, "10", bytes([10])), (1, "crowd", b"")])
+    assert_rows(sliced.of_slice(7), [(1, "7", bytes([7])), (1, "17", bytes([17]))])
+    assert not rows(sliced.of_slice(10))
+
+
 def test_a_small_batch_opens_no_archived_file_of_other_accounts(spark, feed, back_up, settings, lower_thresholds):
     def mail_of(accounts, ids):
         pairs = [(name, {"account_id": number}) for number in accounts for name in ids]
