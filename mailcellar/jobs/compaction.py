@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailcellar.jobs.archive import ARCHIVE_TABLES, BLOBS, EMAILS, EXPIRED, MAILBOXES
+from mailcellar.operators.partitioning import KeySample
 from mailcellar.parallel import run_together
 from mailcellar.search.index import INDEX_TABLES, POSTINGS, STORED_DOCUMENTS
 from mailcellar.sources.directory import BLOB_DIRECTORY
@@ -18,8 +19,8 @@ ALL_TABLES = (*ARCHIVE_TABLES, *INDEX_TABLES)
 COMMITS_PER_TIDYING = 16
 MAX_TIDIED_BYTES = 256 << 20
 
-# These stay sorted across files, which leaves each account, and each of its terms, in few of them.
-_IN_RANGES = (EMAILS, BLOBS, MAILBOXES, BLOB_DIRECTORY, EXPIRED, POSTINGS, STORED_DOCUMENTS)
+# Like the blobs, these stay sorted across files, which leaves each account, and each of its terms, in few of them.
+_IN_RANGES = (EMAILS, MAILBOXES, BLOB_DIRECTORY, EXPIRED, POSTINGS, STORED_DOCUMENTS)
 
 
 def compact(spark: SparkSession, folder: str, after: int = 0, tables: Sequence[Table] = ALL_TABLES) -> Store:
@@ -59,6 +60,12 @@ def _merge(store: Store, after: Mapping[Table, int]) -> None:
 
 def _rewrite(store: Store, table: Table, after: int) -> None:
     batches = store.read(table, after)
-    arranged = table.in_ranges(batches) if table in _IN_RANGES else batches
-    if not same_rows(batches, store.replace(table, arranged, after)):
+    if not same_rows(batches, store.replace(table, _arranged(table, batches), after)):
         raise RuntimeError(f"the merged table {table.name} differs from its batches; nothing was switched")
+
+
+def _arranged(table: Table, rows: DataFrame) -> DataFrame:
+    """The rows dealt out to the files that they will be in. Spark's own sampling would read every message for it."""
+    if table is BLOBS:
+        return KeySample.of(rows, table.order).ranges(table.order).deal(rows)
+    return table.in_ranges(rows) if table in _IN_RANGES else rows
