@@ -6,6 +6,7 @@ If it fails or is stopped at any point, the archive stays as it was and the run
 import math
 from collections.abc import Callable, Iterator
 from datetime import timedelta
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -16,13 +17,12 @@ from mailcellar.jobs.intake import Intake
 from mailcellar.operators.partitioning import KeySample
 from mailcellar.operators.progress import OVERLAP, behind_cursor, from_cursor, marks_reached, passed_over
 from mailcellar.operators.ranking import rank_rows
-from mailcellar.operators.scans import absent_from, narrow
+from mailcellar.operators.scans import absent_from, is_small_scan, narrow
 from mailcellar.operators.skew import lookup
 from mailcellar.operators.totals import stack
 from mailcellar.operators.versions import first_versions, is_accepted
 from mailcellar.parallel import run_together
 from mailcellar.schemas import ACCOUNT_KEY, BLOB_KEY, EMAIL_KEY
-from mailcellar.search.documents import having_blob
 from mailcellar.search.index import DOCUMENT_KEYS, STORED_DOCUMENTS, add_documents, not_indexed
 from mailcellar.sources.landing import MailSource
 from mailcellar.sources.scratch import materialize, short_lived_scratch
@@ -211,8 +211,9 @@ def _complete(archive: Store, emails: DataFrame | None, offered: DataFrame, acco
     new_emails, held = nothing[:2] if emails is None else (emails, tables.held_blobs(archive, emails))
     waiting = narrow(archive.read(tables.MISSING_BLOBS), offered, BLOB_KEY).unionByName(new_emails)
     sample = KeySample.of(waiting, DOCUMENT_KEYS)
-    new_blobs = tables.append_blobs(archive, offered, waiting, held, sample)
-    blobs = held.unionByName(new_blobs)
+    store_blobs = cache(lambda: tables.append_blobs(archive, offered, waiting, held, sample))
+    # A few messages are sooner read twice than waited for. Many are stored first, and indexed from the archive.
+    blobs = stack(held, offered if just_enabled is None and is_small_scan(offered) else store_blobs())
 
     def index() -> DataFrame:
         if enabled is None:
@@ -220,10 +221,11 @@ def _complete(archive: Store, emails: DataFrame | None, offered: DataFrame, acco
         due = lookup(waiting, enabled, ACCOUNT_KEY, "left_semi")
         if just_enabled is not None:
             return _index_with_backlog(archive, due, just_enabled)
-        return add_documents(archive, having_blob(due, narrow(blobs, due, BLOB_KEY)), blobs, sample)
+        return add_documents(archive, due, blobs, sample, some_missing=True)
 
-    new_documents, *_ = run_together(
+    new_blobs, new_documents, *_ = run_together(
         archive.spark,
+        store_blobs,
         index,
         lambda: tables.note_missing_blobs(archive, new_emails, blobs),
         lambda: _note_unindexed_accounts(archive, waiting, unindexed, enabled),
@@ -235,8 +237,7 @@ def _index_with_backlog(archive: Store, due: DataFrame, just_enabled: DataFrame)
     """Index the mail that is due, and all older mail of the accounts that have just turned search on."""
     backlog = not_indexed(archive, archive.read_accounts(tables.EMAILS, just_enabled))
     emails = materialize(lookup(due, just_enabled, ACCOUNT_KEY, "left_anti").unionByName(backlog))
-    blobs = tables.held_blobs(archive, emails)
-    return add_documents(archive, materialize(having_blob(emails, blobs)), blobs)
+    return add_documents(archive, emails, tables.held_blobs(archive, emails), some_missing=True)
 
 
 def _unless_empty(rows: DataFrame) -> DataFrame | None:

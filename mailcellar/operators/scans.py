@@ -102,6 +102,11 @@ def is_worth_narrowing(table: DataFrame) -> bool:
     return sizes is None or sum(sizes) > SMALL_TABLE_BYTES * tasks_for_small(table)
 
 
+def is_small_scan(rows: DataFrame) -> bool:
+    """Whether the rows come straight from Parquet files that cost next to nothing to read again."""
+    return is_parquet_scan(rows) and not is_worth_narrowing(rows)
+
+
 def tasks_for_small(rows: DataFrame) -> int:
     """Among how many tasks to share a small input: one per core, but not so many that each writes a tiny file."""
     return min(rows.sparkSession.sparkContext.defaultParallelism, _MOST_TASKS_FOR_SMALL)

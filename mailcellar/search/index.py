@@ -67,8 +67,8 @@ def read_index(store: Store) -> Index:
 def index_mail(emails: DataFrame, blobs: DataFrame, folder: str) -> Index:
     """Add mail to the index in a folder, creating it if absent, and commit. ``emails`` has one row per email."""
     store = Store(emails.sparkSession, folder)
-    new = materialize(not_indexed(store, emails)) if store.version else emails
-    add_documents(store, materialize(having_blob(new, narrow(blobs, new, BLOB_KEY) if store.version else blobs)), blobs)
+    new = materialize(not_indexed(store, emails) if store.version else emails)
+    add_documents(store, new, blobs, some_missing=True)
     store.commit()
     return read_index(store)
 
@@ -78,10 +78,13 @@ def not_indexed(store: Store, emails: DataFrame) -> DataFrame:
     return emails.join(store.keys_among(STORED_DOCUMENTS, emails), EMAIL_KEY, "left_anti")
 
 
-def add_documents(store: Store, emails: DataFrame, blobs: DataFrame, sample: KeySample | None = None) -> DataFrame:
-    """Write a batch for emails whose messages are all among the blobs, without committing. Returns its documents.
+def add_documents(
+    store: Store, emails: DataFrame, blobs: DataFrame, sample: KeySample | None = None, some_missing: bool = False
+) -> DataFrame:
+    """Write a batch for the emails whose message is among the blobs, without committing. Returns its documents.
 
     Emails and bodies are dealt into the same ranges, by a ``sample`` of ``DOCUMENT_KEYS`` if the caller has one.
+    Unless ``some_missing``, every email must have its message, and the blobs' keys are not read to find out which do.
     """
     sample = sample or KeySample.of(emails, DOCUMENT_KEYS)
 
@@ -90,7 +93,8 @@ def add_documents(store: Store, emails: DataFrame, blobs: DataFrame, sample: Key
         store.append(FIELD_STATS, count_fields(store.append(POSTINGS, postings(docs, sorted({*FIELDS, EVERY})))))
 
     def write_documents() -> DataFrame:
-        stored_fields = with_record_fields(emails).withColumn("batch_no", F.lit(store.next_version))
+        complete = having_blob(emails, narrow(blobs, emails, BLOB_KEY)) if some_missing else emails
+        stored_fields = with_record_fields(complete).withColumn("batch_no", F.lit(store.next_version))
         return store.append(STORED_DOCUMENTS, sample.ranges(EMAIL_KEY).deal(stored_fields))
 
     return run_together(store.spark, write_documents, write_postings)[0]

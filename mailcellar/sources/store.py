@@ -15,7 +15,7 @@ import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -56,6 +56,10 @@ class Table:
     merge: Callable[[DataFrame], DataFrame] | None = None
     id_column: str | None = None
 
+    @cached_property
+    def columns(self) -> list[str]:
+        return StructType.fromDDL(self.schema).names
+
     def in_ranges(self, rows: DataFrame) -> DataFrame:
         """The rows dealt out so that each file covers one range of the order, and filters skip whole files too."""
         return rows.repartitionByRange(*self.order)
@@ -163,7 +167,7 @@ class Store:
         """Write one batch in place of some others, and return it as written."""
         batch, replaced = self._new_name(), {folder.rpartition("/")[2] for folder in batches}
         folder = f"{self.folder}/{table.name}/{batch}"
-        ordered = rows.select(StructType.fromDDL(table.schema).names).sortWithinPartitions(*table.order)
+        ordered = rows.select(table.columns).sortWithinPartitions(*table.order)
         ordered.write.options(**_PARQUET_OPTIONS).parquet(folder)
         _log.info("Wrote %s", folder)
         kept = [name for name in self._batches.get(table.name, []) if name not in replaced]

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from mailcellar.jobs import archive as tables
+from mailcellar.jobs.compaction import compact
 from mailcellar.operators import repeats, scans
 from mailcellar.operators.messages import bodies
 from mailcellar.operators.partitioning import PART, KeySample
@@ -13,7 +14,7 @@ from mailcellar.operators.versions import first_versions, first_versions_since
 from mailcellar.plans.inputs import archived_mail
 from mailcellar.schemas import BLOB_KEY, EMAIL_KEY
 from mailcellar.search.documents import having_blob
-from mailcellar.search.index import add_documents
+from mailcellar.search.index import POSTINGS, add_documents
 from mailcellar.sources.landing import Landing
 from mailcellar.sources.store import Store, Table
 from tests.builders import JANUARY, MAY, at, email, write_landing
@@ -58,6 +59,34 @@ def test_messages_and_bodies_cross_one_exchange_on_their_way_into_an_archive(
             assert "rangepartitioning" not in executed_plan(written[table])
 
 
+def test_emails_cross_one_exchange_on_their_way_to_postings_though_some_lack_a_message(
+    spark, sample_dir, landed_blobs, tmp_path, written, settings
+):
+    store = Store(spark, str(tmp_path))
+    emails = tables.add_emails(store, archived_mail(spark, sample_dir)[0])
+    with settings(NO_BROADCAST):
+        documents = add_documents(store, emails, landed_blobs, some_missing=True)
+        assert shuffled_with(written["postings"], "subject") == [emails.count()]
+
+    complete = rows(having_blob(emails, landed_blobs).select(*EMAIL_KEY))
+    assert rows(documents.select(*EMAIL_KEY)) == rows(store.read(POSTINGS).select(*EMAIL_KEY).distinct()) == complete
+    assert len(complete) < emails.count()
+
+
+def test_compaction_takes_the_ranges_of_messages_from_their_keys(spark, landed_blobs, tmp_path, written, settings):
+    archive = Store(spark, str(tmp_path))
+    for half in (0, 1):
+        tables.add_blobs(archive, landed_blobs, landed_blobs.where(F.pmod(F.hash("blob_id"), F.lit(2)) == half))
+        archive.commit()
+    with settings(MANY_FILES):
+        merged = compact(spark, str(tmp_path)).read(tables.BLOBS)
+
+    assert "rangepartitioning" not in executed_plan(written["blobs"])
+    assert rows(merged) == rows(archive.read(tables.BLOBS))
+    files = [file for *_, file in sorted(merged.select(*BLOB_KEY, "_metadata.file_name").collect())]
+    assert files == sorted(files) and len(set(files)) == 12
+
+
 def test_ranges_are_even_and_in_order_and_a_common_key_fills_many(spark, settings):
     emails = spark.range(9000).selectExpr("id % 2 AS account_id", "string(if(id % 3 = 0, 7, id)) AS blob_id", "id")
     blobs = spark.range(18_000).selectExpr("id % 2 AS account_id", "string(id div 4) AS blob_id", "'text' AS content")
