@@ -41,36 +41,52 @@ def distances(points: np.ndarray, pivots: np.ndarray) -> np.ndarray:
 
 def nearest(points: np.ndarray, to_pivots: np.ndarray, entries: np.ndarray, entries_to_pivots: np.ndarray) -> Nearest:
     """The entry with the least squared distance to each of one or more points, ties to the lower index."""
+    integer = _narrowest_type(points, entries)
+    points, entries = points.astype(integer), entries.astype(integer)
     found = [
         _search(points[at : at + _POINTS_AT_ONCE], to_pivots[at : at + _POINTS_AT_ONCE], entries, entries_to_pivots)
         for at in range(0, len(points), _POINTS_AT_ONCE)
     ]
     best, errors, n_evaluated = zip(*found)
-    return Nearest(np.concatenate(best), np.concatenate(errors), sum(n_evaluated))
+    return Nearest(np.concatenate(best), np.concatenate(errors, dtype=np.int64), sum(n_evaluated))
+
+
+def _narrowest_type(points: np.ndarray, entries: np.ndarray) -> type:
+    """The integers that are sure to hold every squared distance. Those of 32 bits are faster."""
+    largest = int(max(np.abs(points).max(), np.abs(entries).max()))
+    return np.int32 if points.shape[1] * (2 * largest) ** 2 < 2**31 else np.int64
 
 
 def _search(points: np.ndarray, to_pivots: np.ndarray, entries: np.ndarray, entries_to_pivots: np.ndarray) -> Nearest:
-    bounds = _lower_bounds(to_pivots, entries_to_pivots)
-    order = bounds.argsort(axis=1)
+    order, bounds = _ascending(_lower_bounds(to_pivots, entries_to_pivots))
     slack = _SLACK * (to_pivots.max(axis=1) + entries_to_pivots.max())
-    best = order[:, 0].copy()
-    errors = _squares(points - entries[best])
+    point_squares, entry_squares = _squares(points), _squares(entries)
+    evaluated = np.full(order.shape, -1, points.dtype)
+    evaluated[:, 0] = errors = _squares(points - entries[order[:, 0]])
     unfinished, n_tried, n_evaluated = np.arange(len(points)), 1, len(points)
     while n_tried < len(entries):
-        next_bounds = bounds[unfinished, order[unfinished, n_tried]]
-        unfinished = unfinished[next_bounds <= np.sqrt(errors[unfinished]) + slack[unfinished]]
+        unfinished = unfinished[bounds[unfinished, n_tried] <= np.sqrt(errors[unfinished]) + slack[unfinished]]
         if not len(unfinished):
             break
-        wave = order[unfinished, n_tried : n_tried + min(n_tried, _LARGEST_WAVE)]
-        differences = entries.take(wave, axis=0)
-        differences -= points[unfinished, None]
-        rivals = np.column_stack([wave, best[unfinished]])
-        rival_errors = np.column_stack([_squares(differences), errors[unfinished]])
-        errors[unfinished] = least = rival_errors.min(axis=1)
-        best[unfinished] = np.where(rival_errors == least[:, None], rivals, len(entries)).min(axis=1)
+        places = slice(n_tried, n_tried + min(n_tried, _LARGEST_WAVE))
+        wave = order[unfinished, places].astype(np.intp)
+        products = np.einsum("pwi,pi->pw", entries.take(wave, axis=0), points[unfinished])
+        evaluated[unfinished, places] = rivals = point_squares[unfinished, None] + entry_squares[wave] - 2 * products
+        errors[unfinished] = np.minimum(errors[unfinished], rivals.min(axis=1))
         n_tried += wave.shape[1]
         n_evaluated += wave.size
-    return Nearest(best, errors, n_evaluated)
+    return Nearest(np.where(evaluated == errors[:, None], order, len(entries)).min(axis=1), errors, n_evaluated)
+
+
+def _ascending(bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each point's entries in the order of their bounds, and those bounds, rounded down a little.
+
+    Floats without a sign sort as their bits do. With the entry's index in place of the lowest bits, a plain sort gives
+    the order, several times faster than ``argsort``.
+    """
+    index_mask = (1 << (bounds.shape[1] - 1).bit_length()) - 1
+    keys = np.sort(bounds.view(np.int32) & ~index_mask | np.arange(bounds.shape[1], dtype=np.int32), axis=1)
+    return keys & index_mask, (keys & ~index_mask).view(np.float32)
 
 
 def _lower_bounds(to_pivots: np.ndarray, entries_to_pivots: np.ndarray) -> np.ndarray:

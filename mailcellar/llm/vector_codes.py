@@ -122,7 +122,6 @@ class _Assigner:
         n_parts = len(self.codebooks)
         by_part = (_unpacked(parts, np.int32, n_parts), _unpacked(to_pivots, np.float32, n_parts))
         for points, measured, entries, entries_measured in zip(*by_part, self.codebooks, self._to_pivots):
-            points = points.astype(np.int64)
             yield points, laesa.nearest(points, measured, entries, entries_measured)
 
 
