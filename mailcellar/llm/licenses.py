@@ -16,7 +16,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mailcellar.operators.scans import MAX_BROADCAST_KEYS, shared_out, with_evaluated
+from mailcellar.operators.scans import MAX_BROADCAST_KEYS, shared_out, sift, with_evaluated
 from mailcellar.operators.skew import lookup
 from mailcellar.sources.scratch import materialize
 
@@ -109,6 +109,9 @@ def text_windows(documents: DataFrame, patterns: DataFrame, shingle_words: int,
     vocabulary = shared(each.groupBy("shingle", "stride").agg(F.min("needed").alias("needed")))
     texts = documents.select("doc_id", F.xxhash64("text").alias("text_key"), _words("text").alias("words"))
     shingles = texts.selectExpr("doc_id", "text_key", f"posexplode({_shingles(shingle_words)}) AS (at, shingle)")
+    if shared is not F.broadcast:
+        # The join would shuffle every shingle of the corpus.
+        shingles = sift(shingles, each, ["shingle"])
     hits = shingles.join(vocabulary, "shingle").withColumn(
         "window_no", F.explode(F.expr("sequence(greatest(at div stride - 1, 0), at div stride)"))
     )
