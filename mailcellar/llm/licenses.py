@@ -1,27 +1,22 @@
 """Finding license texts inside documents, with Spark's own functions alone.
 
-Templates are grouped by length, and for each group a text is cut into windows that overlap by half and are long
-enough for any passage of a template's size to lie whole in one. MinHash bands of a window retrieve templates, and
-exact containment of their shingles decides.
-
-Shingles that no template of the group has are left out of a window. That changes no containment and only raises its
-similarity to a template, and it means that ordinary prose is dropped where it is read. The fewer a window keeps, the
-more similar it must be to any template that it holds, so it gets longer bands, which turn more templates away. Windows
-that are equal, as those of a notice in millions of documents are, share one signature.
+Retrieval comes first: MinHash bands over the overlapping windows of every text, as ``window_bands`` makes them, name
+the templates that it may hold. Texts that collide with none, as ordinary prose does, go no further.
+
+Exact containment then decides for each retrieved pair. Templates are grouped by length, and for each group the text is
+cut into stretches that overlap by half and are long enough for any passage of a template's size to lie whole in one.
 """
 
-import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from mailcellar.operators.scans import MAX_BROADCAST_KEYS, shared_out, sift, with_evaluated
+from mailcellar.llm.window_bands import template_bands, text_bands, window_shapes, with_band_settings
+from mailcellar.operators.scans import MAX_BROADCAST_KEYS, sift, spread
 from mailcellar.operators.skew import lookup
 from mailcellar.sources.scratch import materialize
 
-MIN_ROWS_PER_BAND, MAX_ROWS_PER_BAND = 2, 6
-
 # A number such as 2.1 is one word, so that no version passes for another that it starts with.
 _WORD = r"[\p{L}\p{N}]++(?:(?<=[0-9])\.[0-9]++)*+"
 
@@ -39,27 +34,28 @@ def scan_licenses(
     """One row per ``doc_id``, with the sorted ``licenses`` found in its whole ``text`` and the ``matches`` behind them.
 
     Templates are rows of ``template_id``, ``license``, ``text`` and optionally ``key_phrases``, the parts that tell it
-    from its siblings. Words are runs of letters and digits in lower case. A template matches if one window holds
-    ``min_containment`` of its distinct shingles, and all those of its key phrases. The bands are chosen so that such
-    a window misses it with at most ``miss_probability``. A passage that insertions have made up to ``max_stretch``
-    times as long as its template is sure to lie whole in a window.
+    from its siblings. Words are runs of letters and digits in lower case. A retrieved template matches if one stretch
+    of the text holds ``min_containment`` of its distinct shingles, and all those of its key phrases. A passage whose
+    edits have left that many in place is missed by the bands with at most ``miss_probability``. One that insertions
+    have made up to ``max_stretch`` times as long as its template is sure to lie whole in a stretch.
 
     A match has the ``first_word`` and ``last_word`` (from 0), ``template_id``, ``license`` and ``containment`` of the
-    template's best window, the earliest among equals. It is left out if most of it lies in a match that finds more
+    template's best stretch, the earliest among equals. It is left out if most of it lies in a match that finds more
     shingles than it misses by a wider margin, so that a license's near variants are not all reported; ties all stay.
 
-    Null and empty texts have empty lists. Rows with the same id, or with none, are scanned apart and reported
-    together. Templates with a null or with fewer words than a shingle never match. Other columns are ignored, and no
-    documents give no rows.
+    Null and empty texts have empty lists, and very long ones are scanned to their end. Rows with the same id, or with
+    none, are scanned apart and reported together. Templates with a null or with fewer words than a shingle never
+    match. Other columns are ignored, and no documents give no rows.
     """
     if not (0 < min_containment <= 1 and 0 < miss_probability < 1 and min(shingle_words, max_stretch) >= 1):
         raise ValueError("containment and miss probability must be between 0 and 1, shingle and stretch at least 1")
     patterns = materialize(band_settings(templates, shingle_words, min_containment, miss_probability, max_stretch))
-    n_keys = patterns.agg(F.sum(F.size("shingles") + MAX_ROWS_PER_BAND * F.col("n_bands"))).first()[0] or 0
+    n_keys = patterns.agg(F.sum(F.col("length") * F.col("n_bands"))).first()[0] or 0
     shared = F.broadcast if n_keys <= MAX_BROADCAST_KEYS else lambda table: table
 
-    windows = materialize(text_windows(documents, patterns, shingle_words, shared))
-    candidates = lookup(windows, band_collisions(windows, patterns, shared), ["content_key"])
+    retrieved = materialize(band_collisions(documents, patterns, shingle_words, shared))
+    suspects = sift(documents.select("doc_id", "text", _text_key()), retrieved, ["text_key"])
+    candidates = lookup(text_stretches(suspects, patterns, shingle_words, shared), retrieved, ["text_key", "stride"])
     wanted = patterns.selectExpr("pattern_no", "template_id", "license", "needed", "decisive", "shingles AS wanted")
     found = _best_matches(candidates.join(shared(wanted), "pattern_no"))
     everyone = documents.select("doc_id").unionByName(found, allowMissingColumns=True)
@@ -72,12 +68,7 @@ def scan_licenses(
 def band_settings(
     templates: DataFrame, shingle_words: int, min_containment: float, miss_probability: float, max_stretch: float
 ) -> DataFrame:
-    """Each template's distinct ``shingles``, how many are ``needed``, and the ``stride`` and ``n_bands`` of its group.
-
-    A window has ``2 * stride`` shingles, so if it holds those needed, its Jaccard similarity to the template is
-    ``least_similarity`` or more. It then misses every band with at most ``(1 - similarity ** rows) ** n_bands``, which
-    is within the promise for any number of rows that leaves ``similarity ** rows`` at ``band_chance`` or above.
-    """
+    """Each template's distinct ``shingles``, how many are ``needed``, its band settings and its group's ``stride``."""
     phrases = F.col("key_phrases") if "key_phrases" in templates.columns else F.array().cast("array<string>")
     given = templates.select("template_id", "license", "text", F.transform(phrases, _words).alias("phrases"))
     complete = given.dropna(subset=["template_id", "license", "text"]).distinct()
@@ -87,60 +78,52 @@ def band_settings(
         "xxhash64(template_id, license, text, phrases) AS pattern_no",
         "template_id",
         "license",
+        "words",
+        "size(all_shingles) AS length",
         "array_distinct(all_shingles) AS shingles",
         f"{of_phrases} AS decisive",
         f"int(pow(2, ceil(log2({float(max_stretch)}D * size(all_shingles))))) AS stride",
     )
-    bounded = sized.withColumn("needed", F.ceil(F.round(F.size("shingles") * min_containment, 9))).withColumn(
-        "least_similarity", F.expr("needed / (2 * stride + size(shingles) - needed)")
-    )
-    band_chance = F.pow(F.min("least_similarity"), MIN_ROWS_PER_BAND)
-    groups = bounded.groupBy("stride").agg(
-        band_chance.alias("band_chance"),
-        F.ceil(math.log(miss_probability) / F.log1p(-band_chance)).cast("int").alias("n_bands"),
-        F.collect_set(F.expr("struct(needed, size(shingles) - needed AS spare)")).alias("demands"),
-    )
-    return bounded.join(groups, "stride")
+    by_share = F.ceil(F.round(F.size("shingles") * min_containment, 9))
+    needed = F.greatest(by_share, F.size(F.array_intersect("shingles", "decisive")))
+    return with_band_settings(sized.withColumn("needed", needed), shingle_words, miss_probability)
+
+
+def band_collisions(documents: DataFrame, patterns: DataFrame, shingle_words: int, shared: Hint) -> DataFrame:
+    """The ``text_key``, ``pattern_no`` and ``stride`` of each text and template whose windows share a band."""
+    known = materialize(template_bands(patterns, "pattern_no", shingle_words))
+    texts = spread(documents.select("text")).select(_text_key(), _words("text").alias("words"))
+    bands = text_bands(texts, "text_key", shingle_words, window_shapes(patterns))
+    if shared is not F.broadcast:
+        # The join would shuffle every band of the corpus.
+        bands = sift(bands, known, ["band"])
+    pairs = bands.join(shared(known), "band").select("text_key", "pattern_no").distinct()
+    return pairs.join(shared(patterns.select("pattern_no", "stride")), "pattern_no")
 
 
-def text_windows(documents: DataFrame, patterns: DataFrame, shingle_words: int, shared: Hint) -> DataFrame:
-    """The windows with enough known ``shingles`` to match anything, and their at most ``2 * stride`` ``hits``."""
+def text_stretches(documents: DataFrame, patterns: DataFrame, shingle_words: int, shared: Hint) -> DataFrame:
+    """The stretches with enough known ``shingles`` to match anything, and their at most ``2 * stride`` ``hits``."""
     each = patterns.select(F.explode("shingles").alias("shingle"), "stride", "needed")
     vocabulary = shared(each.groupBy("shingle", "stride").agg(F.min("needed").alias("needed")))
-    texts = documents.select("doc_id", F.xxhash64("text").alias("text_key"), _words("text").alias("words"))
+    texts = documents.select("doc_id", _text_key(), _words("text").alias("words"))
     shingles = texts.selectExpr("doc_id", "text_key", f"posexplode({_shingles(shingle_words)}) AS (at, shingle)")
     if shared is not F.broadcast:
         # The join would shuffle every shingle of the corpus.
         shingles = sift(shingles, each, ["shingle"])
     hits = shingles.join(vocabulary, "shingle").withColumn(
-        "window_no", F.explode(F.expr("sequence(greatest(at div stride - 1, 0), at div stride)"))
+        "stretch_no", F.explode(F.expr("sequence(greatest(at div stride - 1, 0), at div stride)"))
     )
     hit = F.struct(F.col("at").alias("first_word"), (F.col("at") + shingle_words - 1).alias("last_word"), "shingle")
-    windows = hits.groupBy("doc_id", "text_key", "stride", "window_no").agg(
+    stretches = hits.groupBy("doc_id", "text_key", "stride", "stretch_no").agg(
         F.collect_set(hit).alias("hits"),
         F.sort_array(F.collect_set("shingle")).alias("shingles"),
         F.min("needed").alias("fewest"),
     )
-    return windows.where("size(shingles) >= fewest").selectExpr(
-        "doc_id", "stride", "hits", "shingles", "xxhash64(stride, shingles) AS content_key"
-    )
-
-
-def band_collisions(windows: DataFrame, patterns: DataFrame, shared: Hint) -> DataFrame:
-    """The ``content_key`` and ``pattern_no`` of each window and template whose signatures agree in some band."""
-    groups = patterns.select("stride", "n_bands", "band_chance", "demands").dropDuplicates(["stride"])
-    distinct = windows.select("content_key", "stride", "shingles").distinct().join(shared(groups), "stride")
-    within_reach = "filter(demands, own -> own.needed <= size(shingles))"
-    similarity = F.expr(f"array_min(transform({within_reach}, own -> own.needed / (size(shingles) + own.spare)))")
-    lengths = F.sequence(F.lit(MIN_ROWS_PER_BAND), F.lit(MAX_ROWS_PER_BAND))
-    longest = F.array_max(F.filter(lengths, lambda n_rows: F.pow(similarity, n_rows) >= F.col("band_chance")))
-    window_bands = _bands(distinct.withColumn("lengths", F.array(F.coalesce(longest, F.lit(MIN_ROWS_PER_BAND)))))
-    template_bands = _bands(patterns.withColumn("lengths", lengths)).select("pattern_no", "band")
-    return window_bands.join(shared(template_bands), "band").select("content_key", "pattern_no").distinct()
+    return stretches.where("size(shingles) >= fewest").select("doc_id", "text_key", "stride", "hits", "shingles")
 
 
 def _best_matches(candidates: DataFrame) -> DataFrame:
-    """Verify windows against the ``wanted`` shingles, and keep one ``match`` per document and template."""
+    """Verify stretches against the ``wanted`` shingles, and keep one ``match`` per document and template."""
     counted = candidates.withColumn("n_found", F.size(F.array_intersect("shingles", "wanted")))
     verified = counted.where("n_found >= needed AND size(array_except(decisive, shingles)) = 0").withColumn(
         "hits", F.expr("filter(hits, hit -> array_contains(wanted, hit.shingle))")
@@ -166,6 +149,10 @@ def _without_outdone(matches: Column) -> Column:
     return F.transform(standing, lambda match: match.dropFields("margin"))
 
 
+def _text_key() -> Column:
+    return F.xxhash64("text").alias("text_key")
+
+
 def _words(text: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0)
 
@@ -175,12 +162,3 @@ def _shingles(shingle_words: int) -> str:
     joined = ", ".join(f"words[at + {shift}]" for shift in range(shingle_words))
     each = f"transform(sequence(0, size(words) - {shingle_words}), at -> concat_ws(' ', {joined}))"
     return f"CASE WHEN size(words) >= {shingle_words} THEN {each} END"
-
-
-def _bands(rows: DataFrame) -> DataFrame:
-    """One row per ``band`` of the MinHash signature of ``shingles``: ``n_bands`` for each of the ``lengths``."""
-    minimum = "array_min(transform(shingles, shingle -> xxhash64(band_no, row_no, shingle)))"
-    numbered = shared_out(rows).withColumn("band_no", F.expr("explode(sequence(1, n_bands))"))
-    signed = with_evaluated(numbered, minima=F.expr(f"transform(sequence(1, array_max(lengths)), row_no -> {minimum})"))
-    keys = "transform(lengths, n_rows -> xxhash64(stride, band_no, slice(minima, 1, n_rows)))"
-    return signed.withColumn("band", F.explode(F.expr(keys)))
