@@ -10,6 +10,7 @@ the similarity of the best pair of windows from below, and the number of bands f
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 ROWS_PER_BAND = 3
 
 # In shingles. Templates whose runs are too short for these get windows as long as a run, which move on by one.
-WINDOW_WIDTH, WINDOW_STEP = 8, 4
+WINDOW_WIDTH, WINDOW_STEP = 6, 3
 
 # Long texts are cut into chunks of this many window starts, so that no row of a window refers to a whole text.
 _CHUNK = 64 * WINDOW_STEP
@@ -31,10 +32,10 @@ def with_band_settings(templates: DataFrame, shingle_words: int, miss_probabilit
     """
     n_runs = f"(length - needed) div {shingle_words - 1} + 1" if shingle_words > 1 else "needed"
     run = F.expr(f"int(ceil(needed / ({n_runs})))")
-    is_wide = run >= WINDOW_WIDTH - 1
+    is_wide = run >= WINDOW_WIDTH
     width = F.when(is_wide, WINDOW_WIDTH).otherwise(run)
     # At worst a run lies in the middle between two windows.
-    overlap = F.when(is_wide, F.least(F.ceil((run + WINDOW_STEP) / 2), width)).otherwise(run)
+    overlap = F.when(is_wide, F.least(F.ceil((run + WINDOW_WIDTH - WINDOW_STEP) / 2), width)).otherwise(run)
     similarity = overlap / (2 * width - overlap)
     n_bands = F.ceil(math.log(miss_probability) / F.log1p(-F.pow(similarity, ROWS_PER_BAND)))
     return templates.withColumns(
@@ -89,4 +90,4 @@ def _bands(windows: DataFrame, key: str) -> DataFrame:
     hashed = numbered.selectExpr(key, "width", *(f"xxhash64({name} ^ band_no) AS {name}" for name in places))
     shifts = (row_no * (64 // ROWS_PER_BAND) for row_no in range(ROWS_PER_BAND))
     minima = (F.least(*(F.shiftleft(name, shift) for name in places)) for shift in shifts)
-    return hashed.select(key, F.xxhash64("width", *minima).alias("band"))
+    return hashed.select(key, reduce(lambda band, row: band.bitwiseXOR(row), minima, F.col("width")).alias("band"))
