@@ -16,7 +16,12 @@ from mailcellar.operators.scans import absent_from, is_worth_narrowing, narrow,
 from mailcellar.operators.skew import lookup
 from mailcellar.operators.totals import stack, sums
 from mailcellar.operators.usage import latest_email
-from mailcellar.operators.versions import first_versions, mailbox_histories, merge_mailbox_histories
+from mailcellar.operators.versions import (
+    first_versions,
+    first_versions_in_ranges,
+    mailbox_histories,
+    merge_mailbox_histories,
+)
 from mailcellar.schemas import ACCOUNT_KEY, BLOB_KEY, EMAIL_KEY, MAILBOX_KEY, OBJECT_KEY
 from mailcellar.search.index import STORED_DOCUMENTS
 from mailcellar.sources.deliveries import CONSUMED_FILES
@@ -95,6 +100,14 @@ def add_emails(archive: Store, records: DataFrame) -> DataFrame:
     return append_emails(archive, first_versions(records).join(known_emails(archive, records), EMAIL_KEY, "left_anti"))
 
 
+def append_first_versions(archive: Store, records: DataFrame, known: DataFrame) -> DataFrame:
+    """``add_emails`` behind one exchange, for records whose keys are cheap to read and their ``known_emails``."""
+    if not is_worth_narrowing(records):
+        # A few records are sooner shuffled twice than counted and sampled.
+        return append_emails(archive, first_versions(records).join(known, EMAIL_KEY, "left_anti"))
+    return archive.append(EMAILS, with_run_no(archive, first_versions_in_ranges(records, known)))
+
+
 def append_emails(archive: Store, emails: DataFrame) -> DataFrame:
     """Archive emails, one row each, of which none is known yet. Returns them as written."""
     return archive.append(EMAILS, with_run_no(archive, EMAILS.in_ranges(emails)))

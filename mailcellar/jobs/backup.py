@@ -23,18 +23,33 @@ from mailcellar.operators.totals import stack
 from mailcellar.operators.versions import first_versions, is_accepted
 from mailcellar.parallel import run_together
 from mailcellar.schemas import ACCOUNT_KEY, BLOB_KEY, EMAIL_KEY
-from mailcellar.search.index import DOCUMENT_KEYS, STORED_DOCUMENTS, add_documents, not_indexed
+from mailcellar.search.index import (
+    DOCUMENT_KEYS,
+    STORED_DOCUMENTS,
+    IndexBatch,
+    add_field_stats,
+    not_indexed,
+    write_batch,
+)
 from mailcellar.sources.landing import MailSource
 from mailcellar.sources.scratch import materialize, short_lived_scratch
 from mailcellar.sources.store import Store
 
 
 class Additions(NamedTuple):
-    """The rows that a run has written to the email, blob and stored document tables."""
+    """The rows that a run has written to the email, blob and stored document tables, and its postings if any."""
 
     emails: DataFrame
     blobs: DataFrame
     documents: DataFrame
+    postings: DataFrame | None = None
+
+
+class _Due(NamedTuple):
+    """The records that the cursors let in, and keys that include those of all that are archived or expired."""
+
+    records: DataFrame
+    known: DataFrame
 
 
 def run_backup(source: MailSource, folder: str, overlap: timedelta | None = OVERLAP) -> Store:
@@ -55,7 +70,7 @@ def write_data(archive: Store, source: MailSource, overlap: timedelta | None = O
     due, write_passed_over = _divide_records(archive, intake, overlap)
 
     def write_due() -> Additions:
-        new_emails = None if due is None else _unless_empty(tables.append_emails(archive, due))
+        new_emails = None if due is None else _unless_empty(tables.append_first_versions(archive, *due))
         return _complete(archive, new_emails, intake.blobs_for(new_emails), source.accounts)
 
     added, *_ = run_together(
@@ -84,10 +99,12 @@ def write_slices(
         raise ValueError(f"a slice must hold at least one email, got {max_emails}")
     intake = Intake(archive, source)
     due, write_passed_over = _divide_records(archive, intake, overlap)
-    due = archive.scan(tables.EMAILS, []) if due is None else due
+    emails = archive.scan(tables.EMAILS, [])
+    if due is not None:
+        emails = first_versions(due.records).join(due.known, EMAIL_KEY, "left_anti")
     sliced, *_ = run_together(
         archive.spark,
-        lambda: _in_slices(materialize(due), max_emails),
+        lambda: _in_slices(materialize(emails), max_emails),
         *_side_steps(archive, intake),
         lambda: intake.consume("mailboxes", "blobs"),
     )
@@ -102,21 +119,26 @@ def write_slices(
 
 
 def commit_run(archive: Store, added: Additions, accounts: DataFrame | None, advance_marks: bool = True) -> None:
-    """The second half of a run: record the new marks, log the run for every account, and publish everything."""
+    """The second half of a run: write its marks, index statistics and log for every account, and publish it all."""
     # A record without a number was rebuilt from a message. Its time is the sender's claim, so it moves no mark.
     new_marks = marks_reached(added.emails.where(F.isnotnull("record_no") & F.lit(advance_marks)))
-    counts = stack(
-        added.emails.selectExpr("account_id", "1 AS n_emails"),
-        added.blobs.selectExpr("account_id", "1 AS n_blobs"),
-        added.documents.selectExpr("account_id", "1 AS n_indexed"),
-        archive.read(tables.MAILBOX_COUNTS),
-        *([] if accounts is None else [accounts.select("account_id")]),
-    )
-    log = tables.totals_with_mark(counts, archive.read(tables.PROGRESS).unionByName(new_marks))
+    all_marks = archive.read(tables.PROGRESS).unionByName(new_marks)
+
+    def write_log() -> None:
+        counts = stack(
+            added.emails.selectExpr("account_id", "1 AS n_emails"),
+            added.blobs.selectExpr("account_id", "1 AS n_blobs"),
+            added.documents.selectExpr("account_id", "1 AS n_indexed"),
+            archive.read(tables.MAILBOX_COUNTS),
+            *([] if accounts is None else [accounts.select("account_id")]),
+        )
+        archive.append(tables.RUN_LOG, tables.with_run_no(archive, tables.totals_with_mark(counts, all_marks)))
+
     run_together(
         archive.spark,
-        lambda: archive.append(tables.RUN_LOG, tables.with_run_no(archive, log)),
+        write_log,
         lambda: archive.append(tables.PROGRESS, new_marks),
+        lambda: add_field_stats(archive, added.postings),
     )
     archive.commit()
 
@@ -140,8 +162,8 @@ def backfill(source: MailSource, folder: str) -> Store:
 
 def _divide_records(
     archive: Store, intake: Intake, overlap: timedelta | None
-) -> tuple[DataFrame | None, Callable[[], object]]:
-    """The emails to archive, or ``None`` if there can be none, and the step that keeps what the cursors pass over."""
+) -> tuple[_Due | None, Callable[[], object]]:
+    """What to archive, or ``None`` if there can be nothing, and the step that keeps what the cursors pass over."""
     marks, new, earlier = archive.read(tables.PROGRESS), intake.new_rows("emails"), None
     if intake.is_tracked("emails"):
         earlier = _within_reach(archive, marks, overlap)
@@ -160,7 +182,7 @@ def _divide_records(
             archive.replace(tables.PASSED_OVER, earlier.limit(0))
 
     taken = offered if overlap is None else from_cursor(offered, marks, overlap)
-    return first_versions(taken).join(known, EMAIL_KEY, "left_anti"), write_passed_over
+    return _Due(taken, known), write_passed_over
 
 
 def _within_reach(archive: Store, marks: DataFrame, overlap: timedelta | None) -> DataFrame | None:
@@ -215,29 +237,29 @@ def _complete(archive: Store, emails: DataFrame | None, offered: DataFrame, acco
     # A few messages are sooner read twice than waited for. Many are stored first, and indexed from the archive.
     blobs = stack(held, offered if just_enabled is None and is_small_scan(offered) else store_blobs())
 
-    def index() -> DataFrame:
+    def index() -> IndexBatch:
         if enabled is None:
-            return nothing.documents
+            return IndexBatch(nothing.documents)
         due = lookup(waiting, enabled, ACCOUNT_KEY, "left_semi")
         if just_enabled is not None:
             return _index_with_backlog(archive, due, just_enabled)
-        return add_documents(archive, due, blobs, sample, some_missing=True)
+        return write_batch(archive, due, blobs, sample, some_missing=True)
 
-    new_blobs, new_documents, *_ = run_together(
+    new_blobs, indexed, *_ = run_together(
         archive.spark,
         store_blobs,
         index,
         lambda: tables.note_missing_blobs(archive, new_emails, blobs),
         lambda: _note_unindexed_accounts(archive, waiting, unindexed, enabled),
     )
-    return Additions(new_emails, new_blobs, new_documents)
+    return Additions(new_emails, new_blobs, *indexed)
 
 
-def _index_with_backlog(archive: Store, due: DataFrame, just_enabled: DataFrame) -> DataFrame:
+def _index_with_backlog(archive: Store, due: DataFrame, just_enabled: DataFrame) -> IndexBatch:
     """Index the mail that is due, and all older mail of the accounts that have just turned search on."""
     backlog = not_indexed(archive, archive.read_accounts(tables.EMAILS, just_enabled))
     emails = materialize(lookup(due, just_enabled, ACCOUNT_KEY, "left_anti").unionByName(backlog))
-    return add_documents(archive, emails, tables.held_blobs(archive, emails), some_missing=True)
+    return write_batch(archive, emails, tables.held_blobs(archive, emails), some_missing=True)
 
 
 def _unless_empty(rows: DataFrame) -> DataFrame | None:

@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from mailcellar.functions.records import members
+from mailcellar.operators.partitioning import PART, KeySample
 from mailcellar.operators.ranking import first_per_group
 from mailcellar.operators.scans import sift
-from mailcellar.operators.skew import lookup
+from mailcellar.operators.skew import MAX_GROUP_ROWS, lookup, split_by_group_size
 from mailcellar.operators.totals import stack
 from mailcellar.schemas import EMAIL_KEY, MAILBOX_KEY
 
@@ -23,6 +24,20 @@ def first_versions(emails: DataFrame) -> DataFrame:
     return first_per_group(emails.where(is_accepted()), EMAIL_KEY, ["record_no"])
 
 
+def first_versions_in_ranges(emails: DataFrame, known: DataFrame) -> DataFrame:
+    """The ``first_versions`` whose key is not ``known``, with one range of keys in each task.
+
+    Records cross a single exchange, which serves the choice of version, the test for known keys and the write. Only
+    those of an email that was delivered often enough to swamp its range are reduced beforehand.
+    """
+    usual, crowded = split_by_group_size(emails.where(is_accepted()), EMAIL_KEY, MAX_GROUP_ROWS)
+    records = usual if crowded is None else usual.unionByName(first_versions(crowded))
+    ranges = KeySample.of(records, EMAIL_KEY).ranges(EMAIL_KEY)
+    dealt = ranges.deal(stack(records, known.select(*EMAIL_KEY, F.lit(True).alias("is_known"))))
+    firsts = first_per_group(dealt, [*EMAIL_KEY, PART], [F.desc("is_known"), "record_no"])
+    return firsts.where(F.isnull("is_known")).select(emails.columns)
+
+
 def first_versions_since(emails: DataFrame, since: datetime) -> DataFrame:
     """The ``first_versions`` that were received at or after a time, which reaches the scan.
 

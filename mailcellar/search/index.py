@@ -9,6 +9,7 @@ Besides its terms, each document has one posting in the field ``EVERY``, by whic
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,6 +55,13 @@ FIELD_STATS = Table(
 INDEX_TABLES = (POSTINGS, STORED_DOCUMENTS, FIELD_STATS)
 
 
+class IndexBatch(NamedTuple):
+    """Stored documents as they were written, and their postings unless nothing was."""
+
+    documents: DataFrame
+    postings: DataFrame | None = None
+
+
 def open_index(spark: SparkSession, folder: str) -> Index:
     """The committed index in a folder, which may also be an archive's."""
     return read_index(Store.existing(spark, folder))
@@ -86,18 +94,33 @@ def add_documents(
     Emails and bodies are dealt into the same ranges, by a ``sample`` of ``DOCUMENT_KEYS`` if the caller has one.
     Unless ``some_missing``, every email must have its message, and the blobs' keys are not read to find out which do.
     """
+    batch = write_batch(store, emails, blobs, sample, some_missing)
+    add_field_stats(store, batch.postings)
+    return batch.documents
+
+
+def write_batch(
+    store: Store, emails: DataFrame, blobs: DataFrame, sample: KeySample | None = None, some_missing: bool = False
+) -> IndexBatch:
+    """``add_documents`` for a caller that will ``add_field_stats`` along with its own totals, before it commits."""
     sample = sample or KeySample.of(emails, DOCUMENT_KEYS)
 
-    def write_postings() -> None:
+    def write_postings() -> DataFrame:
         docs = with_messages_in_ranges(emails, blobs, parse_bodies, sample.ranges(DOCUMENT_KEYS))
-        store.append(FIELD_STATS, count_fields(store.append(POSTINGS, postings(docs, sorted({*FIELDS, EVERY})))))
+        return store.append(POSTINGS, postings(docs, sorted({*FIELDS, EVERY})))
 
     def write_documents() -> DataFrame:
         complete = having_blob(emails, narrow(blobs, emails, BLOB_KEY)) if some_missing else emails
         stored_fields = with_record_fields(complete).withColumn("batch_no", F.lit(store.next_version))
         return store.append(STORED_DOCUMENTS, sample.ranges(EMAIL_KEY).deal(stored_fields))
 
-    return run_together(store.spark, write_documents, write_postings)[0]
+    return IndexBatch(*run_together(store.spark, write_documents, write_postings))
+
+
+def add_field_stats(store: Store, new_postings: DataFrame | None) -> None:
+    """Count a batch's postings, if there are any, into the statistics by which hits are ranked."""
+    if new_postings is not None:
+        store.append(FIELD_STATS, count_fields(new_postings))
 
 
 def postings_of(emails: DataFrame, blobs: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:

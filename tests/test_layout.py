@@ -6,11 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from mailcellar.jobs import archive as tables
+from mailcellar.jobs.backup import run_backup
 from mailcellar.jobs.compaction import compact
-from mailcellar.operators import repeats, scans
+from mailcellar.operators import repeats, scans, versions
 from mailcellar.operators.messages import bodies
 from mailcellar.operators.partitioning import PART, KeySample
-from mailcellar.operators.versions import first_versions, first_versions_since
+from mailcellar.operators.versions import first_versions, first_versions_in_ranges, first_versions_since
 from mailcellar.plans.inputs import archived_mail
 from mailcellar.schemas import BLOB_KEY, EMAIL_KEY
 from mailcellar.search.documents import having_blob
@@ -73,6 +74,38 @@ def test_emails_cross_one_exchange_on_their_way_to_postings_though_some_lack_a_m
     assert len(complete) < emails.count()
 
 
+def test_many_records_cross_one_exchange_on_their_way_into_an_archive(
+    spark, sample_dir, tmp_path, written, settings, lower_thresholds
+):
+    source, archive = Landing(spark, sample_dir).mail_without_search, Store(spark, str(tmp_path))
+    tables.add_emails(archive, source.emails.where("crc32(id) % 2 = 0"))
+    archive.commit()
+    lower_thresholds()
+    with settings(NO_BROADCAST | MANY_FILES):
+        archive = run_backup(source, str(tmp_path), overlap=None)
+        assert len(shuffled_with(written["emails"], "subject")) == 1
+        assert "rangepartitioning" not in executed_plan(written["emails"])
+
+    versions_of = [*EMAIL_KEY, "record_no"]
+    assert rows(archive.read(tables.EMAILS).select(versions_of)) == rows(first_versions(source.emails)[versions_of])
+    added = archive.read(tables.EMAILS, after=1).select(*EMAIL_KEY, "_metadata.file_name")
+    files = [file for *_, file in sorted(added.collect())]
+    assert files == sorted(files) and len(set(files)) == 12
+
+
+def test_a_much_delivered_email_is_reduced_before_it_reaches_its_range(spark, tmp_path, monkeypatch, lower_thresholds):
+    names = "string(if(id % 3 = 0, 0, id)) AS id"
+    spark.range(3000).selectExpr("1L AS account_id", names, "'b' AS blob_id", "-id AS record_no").write.parquet(
+        f"{tmp_path}/records"
+    )
+    lower_thresholds()
+    monkeypatch.setattr(versions, "MAX_GROUP_ROWS", 100)
+    records, known = spark.read.parquet(f"{tmp_path}/records"), spark.createDataFrame([(1, "1")] * 2, KEYS.schema)
+    firsts = first_versions_in_ranges(records, known)
+    assert shuffled_with(firsts, PART) == [2003]
+    assert rows(firsts) == rows(first_versions(records).where("id <> '1'"))
+
+
 def test_compaction_takes_the_ranges_of_messages_from_their_keys(spark, landed_blobs, tmp_path, written, settings):
     archive = Store(spark, str(tmp_path))
     for half in (0, 1):
