@@ -13,7 +13,7 @@ from mailcellar.operators.scans import sift, with_evaluated
 from mailcellar.operators.skew import join_many_to_many, lookup
 from mailcellar.search.corpus import Index
 from mailcellar.search.index import FIELD_KEY, TERM_KEY, term_counts, with_ranking_inputs
-from mailcellar.search.spans import Searches
+from mailcellar.search.spans import RANGE_START, Searches
 from mailcellar.sources.scratch import materialize
 
 _HIT_KEY = ["search_id", "account_id", "id"]
@@ -21,12 +21,12 @@ _LOOKUP_KEY = [*FIELD_KEY, "key"]
 
 # Spans find their postings by an equi-join. A range or prefix asks for the one or two characters that all its terms
 # start with, or else for each initial that it covers, where all beyond ASCII count as one.
-_TERM_KEYS = "array(term, '2:' || left(term, 2), '1:' || left(term, 1), '0:' || least(ascii(term), 128))"
-_SPAN_KEYS = """CASE
-    WHEN high IS NULL THEN array(low)
-    WHEN left(low, 2) = left(high, 2) THEN array('2:' || left(low, 2))
-    WHEN left(low, 1) = left(high, 1) THEN array('1:' || left(low, 1))
-    ELSE transform(sequence(least(ascii(low), 128), least(ascii(high), 128)), initial -> '0:' || initial) END"""
+_START_KEYS = ("'0:' || least(ascii(term), 128)", "'1:' || left(term, 1)", "'2:' || left(term, 2)")
+_SPAN_KEYS = f"""CASE {RANGE_START}
+    WHEN 2 THEN array('2:' || left(low, 2))
+    WHEN 1 THEN array('1:' || left(low, 1))
+    WHEN 0 THEN transform(sequence(least(ascii(low), 128), least(ascii(high), 128)), initial -> '0:' || initial)
+    ELSE array(low) END"""
 
 
 def batch_hits(index: Index, searches: Searches) -> DataFrame:
@@ -44,11 +44,16 @@ def batch_matches(postings: DataFrame, searches: Searches) -> DataFrame:
     return _hits(_needed_postings(postings, searches), unrated, searches.depth).drop("score")
 
 
+def keyed_postings(postings: DataFrame, searches: Searches) -> DataFrame:
+    """The postings of the searched fields, each under its term and under those kinds of ``key`` that a range uses."""
+    starts = ", ".join(_START_KEYS[n_shared] for n_shared in searches.range_starts)
+    key = F.expr(f"explode(array(term, {starts}))" if starts else "term")
+    return postings.where(F.col("field").isin(searches.fields)).withColumn("key", key)
+
+
 def _needed_postings(postings: DataFrame, searches: Searches) -> DataFrame:
     """Each posting under every ``key`` that a search of its account asks for, and few others. None is shuffled."""
-    key = F.expr(f"explode({_TERM_KEYS})" if searches.has_ranges else "term")
-    offered = postings.where(F.col("field").isin(searches.fields)).withColumn("key", key)
-    return materialize(sift(offered, _with_keys(searches.spans), _LOOKUP_KEY))
+    return materialize(sift(keyed_postings(postings, searches), _with_keys(searches.spans), _LOOKUP_KEY))
 
 
 def _with_keys(spans: DataFrame) -> DataFrame:

@@ -24,25 +24,35 @@ _SPANS = """array<struct<
     path: array<struct<group_no: int, bit: bigint, required: bigint>>, pattern_no: int, weight: double, field: string,
     slop: int, is_ranked: boolean, is_one_term: boolean, n_offsets: int, offset: int, low: string, high: string>>"""
 
+RANGE_START = """CASE
+    WHEN high IS NULL THEN NULL
+    WHEN left(low, 2) = left(high, 2) THEN 2
+    WHEN left(low, 1) = left(high, 1) THEN 1
+    ELSE 0 END"""
+
 _MAX_REQUIRED_BITS = 62
 _EXCLUSION_BIT = 1 << _MAX_REQUIRED_BITS
 
 
 class Searches(NamedTuple):
-    """Searches that have been read: their spans, their longest path, their fields and whether any has a range."""
+    """Searches that have been read: their spans, their longest path and their fields.
+
+    ``range_starts`` tells how many first characters, from 0 to 2, the two ends of some range or prefix share.
+    """
 
     spans: DataFrame
     depth: int
     fields: list[str]
-    has_ranges: bool
+    range_starts: list[int]
 
 
 def prepare(searches: DataFrame) -> Searches:
     """Read searches given as ``search_id``, ``account_id`` and a valid ``query_text``. Spans keep other columns."""
     each_span = F.inline(per_row(_read_spans, _SPANS, "query_text"))
     spans = materialize(shared_out(searches, "search_id").select("*", each_span).drop("query_text"))
-    depth, fields, n_ranges = spans.agg(F.max(F.size("path")), F.collect_set("field"), F.count("high")).first()
-    return Searches(spans, depth or 0, sorted(fields), n_ranges > 0)
+    measures = F.max(F.size("path")), F.collect_set("field"), F.collect_set(F.expr(RANGE_START))
+    depth, fields, range_starts = spans.agg(*measures).first()
+    return Searches(spans, depth or 0, sorted(fields), sorted(range_starts))
 
 
 def _read_spans(query_text: str) -> list[tuple]:
