@@ -4,7 +4,7 @@ import json
 from collections.abc import Callable, Iterable, Sequence
 from itertools import pairwise
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -27,3 +27,15 @@ def count_leading(values: Sequence, value_type: str, passes: Callable[[Column],
         return F.when(passes(F.try_element_at(table, further)), further).otherwise(count)
 
     return F.zeroifnull(F.aggregate(F.expr(f"array({steps})"), F.lit(0), advance))
+
+
+def with_leading_count(
+    rows: DataFrame, name: str, values: Sequence, value_type: str, passes: Callable[[Column], Column]
+) -> DataFrame:
+    """Add ``count_leading`` as a column. Each halving is a projection, which Spark compiles, as it does no lambda."""
+    table, count = F.from_json(F.lit(json.dumps(values)), f"array<{value_type}>"), F.col(name)
+    rows = rows.withColumn(name, F.lit(0))
+    for power in reversed(range(len(values).bit_length())):
+        further = count + (1 << power)
+        rows = rows.withColumn(name, F.when(passes(F.try_element_at(table, further)), further).otherwise(count))
+    return rows

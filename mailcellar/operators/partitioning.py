@@ -6,14 +6,15 @@ range, all behind a single exchange, as long as ``PART`` is among the keys of ea
 """
 
 import math
-from collections.abc import Sequence
+import operator
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mailcellar.functions.ranges import count_leading
+from mailcellar.functions.ranges import with_leading_count
 from mailcellar.operators.scans import tasks_for_small
 
 PART = "part_no"
@@ -23,6 +24,9 @@ PART = "part_no"
 MIN_ROWS_PER_RANGE = 2_000
 MAX_ROWS_PER_RANGE = 20_000
 
+# The most keys to a range, on average, that are looked up in a hash table, which takes about 20 MB.
+MAX_HASHED_KEYS = 200_000
+
 _SAMPLED_PER_RANGE = 100
 _MOST_SAMPLED = 1_000_000
 
@@ -41,11 +45,13 @@ class Ranges:
         to fill many ranges is thus joined by as many tasks, each with its own copy of the partner.
         """
         keys = [key for key in self.keys if key in rows.columns]
-        last = self._count_bounds(rows, keys, inclusive=True)
-        is_partial = len(keys) < len(self.keys)
-        parts = F.sequence(self._count_bounds(rows, keys, inclusive=False), last) if is_partial else F.array(last)
+        placed, parts = self._count_bounds(rows, "last_part", keys, operator.le), F.array("last_part")
+        if len(keys) < len(self.keys):
+            placed = self._count_bounds(placed, "first_part", keys, operator.lt)
+            parts = F.sequence("first_part", "last_part")
         # Behind a generator, the optimizer cannot carry the search over to a join's other side as a filter.
-        return rows.withColumn(PART, F.explode(parts)).repartitionById(len(self.bounds) + 1, PART)
+        dealt = placed.withColumn(PART, F.explode(parts)).drop("first_part", "last_part")
+        return dealt.repartitionById(len(self.bounds) + 1, PART)
 
     def join(self, rows: DataFrame, partners: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
         """Deal both sides and join each row to one partner with its keys. Neither side is ever broadcast."""
@@ -53,15 +59,20 @@ class Ranges:
         return self.deal(rows).join(self.deal(partners).dropDuplicates(placed).hint("merge"), placed, how).drop(PART)
 
     def without(self, rows: DataFrame, unwanted: DataFrame) -> DataFrame:
-        """Deal the rows, less those with an unwanted key."""
+        """Deal the rows, less those with an unwanted key. Sorted rows reach their task as a few sorted runs.
+
+        Only a range's unwanted keys are held in memory. Where they are too many for that, both sides are sorted.
+        """
+        placed, marks = [*self.keys, PART], unwanted.select(*self.keys, F.lit(True).alias("is_unwanted"))
+        method = "shuffle_hash" if unwanted.count() <= MAX_HASHED_KEYS * (len(self.bounds) + 1) else "merge"
         # The optimizer would move an anti-join in front of the exchange, where it needs one of its own.
-        marked = self.join(rows, unwanted.select(*self.keys, F.lit(True).alias("is_unwanted")), self.keys, "left")
+        marked = self.deal(rows).join(self.deal(marks).dropDuplicates(placed).hint(method), placed, "left")
         return marked.where(F.isnull("is_unwanted")).select(rows.columns)
 
-    def _count_bounds(self, rows: DataFrame, keys: Sequence[str], inclusive: bool) -> Column:
+    def _count_bounds(self, rows: DataFrame, name: str, keys: Sequence[str], compare: Callable) -> DataFrame:
         own, key_type = F.struct(*keys), ", ".join(rows.schema[key].simpleString() for key in keys)
         bounds = self.bounds.select(keys).to_pylist()
-        return count_leading(bounds, f"struct<{key_type}>", lambda bound: bound <= own if inclusive else bound < own)
+        return with_leading_count(rows, name, bounds, f"struct<{key_type}>", lambda bound: compare(bound, own))
 
 
 @dataclass(frozen=True)
