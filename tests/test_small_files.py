@@ -4,6 +4,20 @@ import pyarrow as pa
 
 from mailcellar.sources import files
 from mailcellar.sources.file_tree import FileTree
+from tests.compare import files_in
+
+
+def test_files_on_a_mount_need_no_stream_and_no_list_of_folders(tmp_path):
+    with FileTree(tmp_path.as_uri()) as tree:
+        tree._fs = tree._create_folder = None
+        for path, content in [("/1/a/x", b"old and long"), ("/1/a/x", b"new"), ("/1/b/y", b"")]:
+            tree.write(path, content)
+
+        assert [tree.read(path) for path in ("/1/a/x", "/1/b/y", "/1/c/z")] == [b"new", b"", None]
+        assert [tree.exists(path) for path in ("/1/a/x", "/1/a", "/1/a/x/y", "/2")] == [True, False, False, False]
+        assert sorted((path, size) for path, _, _, size in tree.entries("", None)) == [("/1/a/x", 3), ("/1/b/y", 0)]
+        assert not list(tree.entries("/2", None))
+    assert files_in(tmp_path) == {"1/a/x": b"new", "1/b/y": b""}
 
 
 def test_contents_are_handed_on_by_size(tmp_path):
