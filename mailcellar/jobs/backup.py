@@ -3,7 +3,6 @@
 If it fails or is stopped at any point, the archive stays as it was and the run can simply be started again.
 """
 
-import math
 from collections.abc import Callable, Iterator
 from datetime import timedelta
 from functools import cache
@@ -14,9 +13,9 @@ from pyspark.sql import functions as F
 
 from mailcellar.jobs import archive as tables
 from mailcellar.jobs.intake import Intake
+from mailcellar.jobs.sliced_emails import SlicedEmails
 from mailcellar.operators.partitioning import KeySample
 from mailcellar.operators.progress import OVERLAP, behind_cursor, from_cursor, marks_reached, passed_over
-from mailcellar.operators.ranking import rank_rows
 from mailcellar.operators.scans import absent_from, is_small_scan, narrow
 from mailcellar.operators.skew import lookup
 from mailcellar.operators.totals import stack
@@ -104,16 +103,16 @@ def write_slices(
         emails = first_versions(due.records).join(due.known, EMAIL_KEY, "left_anti")
     sliced, *_ = run_together(
         archive.spark,
-        lambda: _in_slices(materialize(emails), max_emails),
+        lambda: SlicedEmails(emails, max_emails),
         *_side_steps(archive, intake),
         lambda: intake.consume("mailboxes", "blobs"),
     )
-    blobs_of, n_slices = intake.blobs_by_slice(sliced), max(math.ceil(sliced.count() / max_emails), 1)
+    blobs_of, n_slices = intake.blobs_by_slice(sliced.blob_keys), len(sliced)
     for slice_no in range(n_slices):
         if slice_no == n_slices - 1:
             run_together(archive.spark, write_passed_over, lambda: intake.consume("emails"))
         with short_lived_scratch():
-            new_emails = tables.append_emails(archive, sliced.where(F.col("slice_no") == slice_no))
+            new_emails = tables.append_emails(archive, sliced.of_slice(slice_no))
             added = _complete(archive, new_emails, blobs_of(slice_no), source.accounts)
         yield added
 
@@ -215,12 +214,6 @@ def _side_steps(archive: Store, intake: Intake) -> list[Callable[[], None]]:
     return [write_mailboxes, write_rejected, intake.enter_blobs]
 
 
-def _in_slices(emails: DataFrame, max_emails: int) -> DataFrame:
-    """Add ``slice_no`` from 0, oldest first. The rows are written in that order, so a slice skips the others' files."""
-    ranked = rank_rows(emails.withColumn("everyone", F.lit(0)), ["everyone"], ["received_at", *EMAIL_KEY])
-    return materialize(ranked.select(*emails.columns, F.expr(f"(rank - 1) div {max_emails} AS slice_no")))
-
-
 def _complete(archive: Store, emails: DataFrame | None, offered: DataFrame, accounts: DataFrame | None) -> Additions:
     """Store the blobs of any newly archived emails and those missing from earlier runs, and index what is complete."""
     nothing = Additions(*(archive.scan(table, []) for table in (tables.EMAILS, tables.BLOBS, STORED_DOCUMENTS)))

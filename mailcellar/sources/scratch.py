@@ -6,7 +6,7 @@ Working folders hold intermediate results and are removed again. Output folders
 import logging
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -53,15 +53,15 @@ def short_lived_scratch() -> Iterator[None]:
             folder.remove()
 
 
-def save(rows: DataFrame, folder: str) -> DataFrame:
+def save(rows: DataFrame, folder: str, options: Mapping[str, object] | None = None) -> DataFrame:
     """Write the rows to a new Parquet folder and read them from there."""
-    rows.write.parquet(folder)
+    rows.write.options(**options or {}).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, options: Mapping[str, object] | None = None) -> DataFrame:
     """Compute the rows once and cut their lineage. The planner then also knows their true size."""
-    return save(rows, work_folder(rows.sparkSession, "rows"))
+    return save(rows, work_folder(rows.sparkSession, "rows"), options)
 
 
 def _shared_folder(spark: SparkSession) -> str:
