@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from mailcellar import schemas
 from mailcellar.functions.records import size_bytes
+from mailcellar.operators.absence import AbsentBlobs
 from mailcellar.operators.audit import rejected_records
 from mailcellar.operators.messages import with_messages_in_ranges
 from mailcellar.operators.partitioning import KeySample
 from mailcellar.operators.progress import latest_marks
-from mailcellar.operators.scans import absent_from, is_worth_narrowing, narrow, skip_other_files
+from mailcellar.operators.scans import absent_from, is_worth_narrowing, skip_other_files
 from mailcellar.operators.skew import lookup
 from mailcellar.operators.totals import stack, sums
 from mailcellar.operators.usage import latest_email
@@ -135,13 +136,13 @@ def append_blobs(archive: Store, offered: DataFrame, emails: DataFrame, held: Da
     return archive.append(BLOBS, with_run_no(archive, new_blobs.select("*", size_bytes())))
 
 
-def note_missing_blobs(archive: Store, new_emails: DataFrame, blobs: DataFrame) -> None:
-    """List the new emails that have none of the blobs. The older entries are written again only if one has its blob."""
-    earlier, present = archive.read(MISSING_BLOBS), blobs.select(*BLOB_KEY)
-    stays = lookup(narrow(earlier, present, BLOB_KEY), present, BLOB_KEY, "left_semi").isEmpty()
-    waiting = new_emails if stays else earlier.unionByName(new_emails)
-    lacking = lookup(waiting, narrow(present, waiting, BLOB_KEY), BLOB_KEY, "left_anti")
-    archive.exchange(MISSING_BLOBS, [] if stays else archive.batches(MISSING_BLOBS), lacking)
+def note_missing_blobs(archive: Store, new_emails: DataFrame, retried: DataFrame, absent: AbsentBlobs) -> None:
+    """List the new emails that lack their blob. The older entries are written again only if a retried one has its."""
+    lacking, found, replaced = absent.lacking(new_emails), absent.complete(retried).select(*BLOB_KEY), []
+    if not found.isEmpty():
+        replaced = archive.batches(MISSING_BLOBS)
+        lacking = lookup(archive.read(MISSING_BLOBS), found, BLOB_KEY, "left_anti").unionByName(lacking)
+    archive.exchange(MISSING_BLOBS, replaced, lacking.hint("rebalance"))
 
 
 def upsert_mailboxes(archive: Store, listings: DataFrame) -> DataFrame:

@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 from mailcellar.jobs import archive as tables
 from mailcellar.jobs.intake import Intake
 from mailcellar.jobs.sliced_emails import SlicedEmails
+from mailcellar.operators.absence import AbsentBlobs
 from mailcellar.operators.partitioning import KeySample
 from mailcellar.operators.progress import OVERLAP, behind_cursor, from_cursor, marks_reached, passed_over
-from mailcellar.operators.scans import absent_from, is_small_scan, narrow
+from mailcellar.operators.scans import absent_from, is_small_scan, is_worth_narrowing, narrow, sift
 from mailcellar.operators.skew import lookup
 from mailcellar.operators.totals import stack
 from mailcellar.operators.versions import first_versions, is_accepted
-from mailcellar.parallel import run_together
+from mailcellar.parallel import only_once, run_together
 from mailcellar.schemas import ACCOUNT_KEY, BLOB_KEY, EMAIL_KEY
 from mailcellar.search.index import (
     DOCUMENT_KEYS,
@@ -224,11 +225,15 @@ def _complete(archive: Store, emails: DataFrame | None, offered: DataFrame, acco
         return nothing
 
     new_emails, held = nothing[:2] if emails is None else (emails, tables.held_blobs(archive, emails))
-    waiting = narrow(archive.read(tables.MISSING_BLOBS), offered, BLOB_KEY).unionByName(new_emails)
+    retried = archive.read(tables.MISSING_BLOBS)
+    if is_worth_narrowing(retried):
+        retried = materialize(sift(retried, offered, BLOB_KEY))
+    waiting = retried.unionByName(new_emails)
     sample = KeySample.of(waiting, DOCUMENT_KEYS)
     store_blobs = cache(lambda: tables.append_blobs(archive, offered, waiting, held, sample))
     # A few messages are sooner read twice than waited for. Many are stored first, and indexed from the archive.
     blobs = stack(held, offered if just_enabled is None and is_small_scan(offered) else store_blobs())
+    find_absent = only_once(lambda: AbsentBlobs(waiting, narrow(blobs, waiting, BLOB_KEY)))
 
     def index() -> IndexBatch:
         if enabled is None:
@@ -236,13 +241,13 @@ def _complete(archive: Store, emails: DataFrame | None, offered: DataFrame, acco
         due = lookup(waiting, enabled, ACCOUNT_KEY, "left_semi")
         if just_enabled is not None:
             return _index_with_backlog(archive, due, just_enabled)
-        return write_batch(archive, due, blobs, sample, some_missing=True)
+        return write_batch(archive, due, blobs, sample, find_absent)
 
     new_blobs, indexed, *_ = run_together(
         archive.spark,
         store_blobs,
         index,
-        lambda: tables.note_missing_blobs(archive, new_emails, blobs),
+        lambda: tables.note_missing_blobs(archive, new_emails, retried, find_absent()),
         lambda: _note_unindexed_accounts(archive, waiting, unindexed, enabled),
     )
     return Additions(new_emails, new_blobs, *indexed)
@@ -252,7 +257,8 @@ def _index_with_backlog(archive: Store, due: DataFrame, just_enabled: DataFrame)
     """Index the mail that is due, and all older mail of the accounts that have just turned search on."""
     backlog = not_indexed(archive, archive.read_accounts(tables.EMAILS, just_enabled))
     emails = materialize(lookup(due, just_enabled, ACCOUNT_KEY, "left_anti").unionByName(backlog))
-    return write_batch(archive, emails, tables.held_blobs(archive, emails), some_missing=True)
+    held = tables.held_blobs(archive, emails)
+    return write_batch(archive, emails, held, find_absent=lambda: AbsentBlobs(emails, narrow(held, emails, BLOB_KEY)))
 
 
 def _unless_empty(rows: DataFrame) -> DataFrame | None:

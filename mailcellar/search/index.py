@@ -8,13 +8,14 @@ search skip other accounts' files and other terms' pages.
 Besides its terms, each document has one posting in the field ``EVERY``, by which it is counted and matched by ``*``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mailcellar.functions.scoring import idf_sql
+from mailcellar.operators.absence import AbsentBlobs
 from mailcellar.operators.messages import parse_bodies, with_messages_in_ranges
 from mailcellar.operators.partitioning import KeySample
 from mailcellar.operators.scans import narrow, with_maybe_wanted
@@ -94,15 +95,23 @@ def add_documents(
     Emails and bodies are dealt into the same ranges, by a ``sample`` of ``DOCUMENT_KEYS`` if the caller has one.
     Unless ``some_missing``, every email must have its message, and the blobs' keys are not read to find out which do.
     """
-    batch = write_batch(store, emails, blobs, sample, some_missing)
+    find_absent = (lambda: AbsentBlobs(emails, narrow(blobs, emails, BLOB_KEY))) if some_missing else None
+    batch = write_batch(store, emails, blobs, sample, find_absent)
     add_field_stats(store, batch.postings)
     return batch.documents
 
 
 def write_batch(
-    store: Store, emails: DataFrame, blobs: DataFrame, sample: KeySample | None = None, some_missing: bool = False
+    store: Store,
+    emails: DataFrame,
+    blobs: DataFrame,
+    sample: KeySample | None = None,
+    find_absent: Callable[[], AbsentBlobs] | None = None,
 ) -> IndexBatch:
-    """``add_documents`` for a caller that will ``add_field_stats`` along with its own totals, before it commits."""
+    """``add_documents`` for a caller that will ``add_field_stats`` along with its own totals, before it commits.
+
+    Without ``find_absent``, every email must have its message.
+    """
     sample = sample or KeySample.of(emails, DOCUMENT_KEYS)
 
     def write_postings() -> DataFrame:
@@ -110,7 +119,7 @@ def write_batch(
         return store.append(POSTINGS, postings(docs, sorted({*FIELDS, EVERY})))
 
     def write_documents() -> DataFrame:
-        complete = having_blob(emails, narrow(blobs, emails, BLOB_KEY)) if some_missing else emails
+        complete = emails if find_absent is None else find_absent().complete(emails)
         stored_fields = with_record_fields(complete).withColumn("batch_no", F.lit(store.next_version))
         return store.append(STORED_DOCUMENTS, sample.ranges(EMAIL_KEY).deal(stored_fields))
 

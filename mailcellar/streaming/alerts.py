@@ -7,9 +7,11 @@ from pyspark.sql.streaming import StreamingQuery
 from mailcellar.functions.records import or_empty
 from mailcellar.jobs.archive import EMAILS, MISSING_BLOBS, add_emails, note_missing_blobs
 from mailcellar.jobs.compaction import tidy_up
+from mailcellar.operators.absence import AbsentBlobs
+from mailcellar.operators.scans import narrow
 from mailcellar.operators.skew import lookup
 from mailcellar.parallel import run_together
-from mailcellar.schemas import EMAIL_KEY
+from mailcellar.schemas import BLOB_KEY, EMAIL_KEY
 from mailcellar.search.batch import batch_matches
 from mailcellar.search.index import postings_of
 from mailcellar.search.spans import Searches, prepare
@@ -42,12 +44,14 @@ def start_alerts(
 
     def raise_alerts(batch: DataFrame) -> None:
         store, blobs = Store(batch.sparkSession, folder), landing.blobs
-        new_emails = add_emails(store, batch)
-        waiting = store.read(MISSING_BLOBS).unionByName(new_emails)
+        new_emails, earlier = add_emails(store, batch), store.read(MISSING_BLOBS)
+        waiting = earlier.unionByName(new_emails)
         run_together(
             store.spark,
             lambda: store.append(ALERTS, _alerts(waiting, blobs, standing)),
-            lambda: note_missing_blobs(store, new_emails, blobs),
+            lambda: note_missing_blobs(
+                store, new_emails, earlier, AbsentBlobs(waiting, narrow(blobs, waiting, BLOB_KEY))
+            ),
         )
         store.commit()
         tidy_up(store, [EMAILS, MISSING_BLOBS, ALERTS])

@@ -74,6 +74,16 @@ def test_emails_cross_one_exchange_on_their_way_to_postings_though_some_lack_a_m
     assert len(complete) < emails.count()
 
 
+def test_records_are_not_shuffled_to_find_out_which_lack_a_message(spark, sample_dir, tmp_path, written, settings):
+    with settings(NO_BROADCAST):
+        archive = run_backup(Landing(spark, sample_dir).mail, str(tmp_path))
+        n_missing = archive.read(tables.MISSING_BLOBS).count()
+        assert shuffled_with(written["missing_blobs"], "subject") == [n_missing] != [0]
+
+    lacking = tables.email_states(archive).where("NOT has_blob").select(*EMAIL_KEY)
+    assert rows(archive.read(tables.MISSING_BLOBS).select(*EMAIL_KEY)) == rows(lacking)
+
+
 def test_many_records_cross_one_exchange_on_their_way_into_an_archive(
     spark, sample_dir, tmp_path, written, settings, lower_thresholds
 ):
