@@ -38,7 +38,7 @@ def once_per_key(table: DataFrame, keys: Sequence[str], extract: Callable[[DataF
 
 def without_crowds(table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Keep one copy of each much-repeated row, which would swamp its task in an exchange. Other repeats stay."""
-    if not _repays_locating(table):
+    if not _repays_locating(table) or not _may_have_crowds(table, keys):
         return table
     crowds = _repeated(table, keys, more_than=MAX_COPIES).orderBy(F.desc("n_copies")).limit(_MOST_CROWDS)
     return _first_copies(table, crowds, keys)
@@ -48,6 +48,11 @@ def _repays_locating(table: DataFrame) -> bool:
     return scans.is_parquet_scan(table) and scans.is_worth_narrowing(table)
 
 
+def _may_have_crowds(table: DataFrame, keys: Sequence[str]) -> bool:
+    """Counting hashes misses no crowd, and spares the usual table a locator and a join for each of its rows."""
+    return not table.groupBy(F.xxhash64(*keys)).count().where(F.col("count") > MAX_COPIES).isEmpty()
+
+
 def _repeated(table: DataFrame, keys: Sequence[str], more_than: int) -> DataFrame:
     """Each ``key`` that has enough copies, with the locator of the ``first``."""
     located = table.select(F.struct(*keys).alias("key"), F.expr(_LOCATOR))

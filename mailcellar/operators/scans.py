@@ -22,6 +22,7 @@ SMALL_TABLE_BYTES = 8 << 20
 _SMALLEST_SPLIT_BYTES = 4 << 20
 _MOST_TASKS_FOR_SMALL = 32
 _FEW_FILES = 64
+_MOST_LISTED_FILES = 10_000
 
 
 def narrow(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -49,13 +50,19 @@ def skip_other_files(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -
     """Narrow a scan to the files that hold a wanted key, found by reading the key columns alone.
 
     A join would read every message to pick out a few. The table comes back whole where this cannot pay: it is
-    small, a single file, or not straight from Parquet files.
+    small, a single file, not straight from Parquet files, or all of its files are needed.
     """
     if count_files(table) < 2 or not is_parquet_scan(table) or not is_worth_narrowing(table):
         return table
-    file_no = F.xxhash64("_metadata.file_path")
+    numbering = "xxhash64(_metadata.file_path)"
+    file_no = F.expr(numbering)
     holders = lookup(table.select(*keys, file_no.alias("file_no")), wanted.select(*keys).distinct(), keys, "left_semi")
     needed = sorted(holders.select("file_no").distinct().toArrow()["file_no"].to_pylist())
+    if len(needed) == count_files(table):
+        return table
+    # Spark tests every row again, and compiles a list but no bisection. Only a very long list costs more to plan.
+    if 0 < len(needed) <= _MOST_LISTED_FILES:
+        return table.where(f"{numbering} IN ({', '.join(f'{number}L' for number in needed)})")
     n_lower = count_leading(needed, "bigint", lambda number: number < file_no)
     return table.where(count_leading(needed, "bigint", lambda number: number <= file_no) > n_lower)
 

@@ -116,6 +116,21 @@ def test_a_much_delivered_email_is_reduced_before_it_reaches_its_range(spark, tm
     assert rows(firsts) == rows(first_versions(records).where("id <> '1'"))
 
 
+def test_a_scan_of_messages_gets_only_the_tests_that_drop_something(landed_blobs, lower_thresholds, monkeypatch):
+    lower_thresholds()
+    assert scans.skip_other_files(landed_blobs, landed_blobs, BLOB_KEY) is landed_blobs
+    assert repeats.without_crowds(landed_blobs, BLOB_KEY) is landed_blobs
+
+    wanted = landed_blobs.where("crc32(blob_id) % 100 = 0")
+    listed = scans.skip_other_files(landed_blobs, wanted, BLOB_KEY).select(*BLOB_KEY)
+    monkeypatch.setattr(scans, "_MOST_LISTED_FILES", 1)
+    bisected = scans.skip_other_files(landed_blobs, wanted, BLOB_KEY).select(*BLOB_KEY)
+
+    assert "aggregate(" not in executed_plan(listed)
+    assert rows(listed) == rows(bisected)
+    assert set(rows(wanted.select(*BLOB_KEY))) < set(rows(listed)) < set(rows(landed_blobs.select(*BLOB_KEY)))
+
+
 def test_compaction_takes_the_ranges_of_messages_from_their_keys(spark, landed_blobs, tmp_path, written, settings):
     archive = Store(spark, str(tmp_path))
     for half in (0, 1):
