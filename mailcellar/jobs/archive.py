@@ -13,7 +13,7 @@ from mailcellar.operators.audit import rejected_records
 from mailcellar.operators.messages import with_messages_in_ranges
 from mailcellar.operators.partitioning import KeySample
 from mailcellar.operators.progress import latest_marks
-from mailcellar.operators.scans import absent_from, is_worth_narrowing, skip_other_files
+from mailcellar.operators.scans import count_files, is_worth_narrowing, narrow, sift, skip_other_files
 from mailcellar.operators.skew import lookup
 from mailcellar.operators.totals import stack, sums
 from mailcellar.operators.usage import latest_email
@@ -27,6 +27,7 @@ from mailcellar.schemas import ACCOUNT_KEY, BLOB_KEY, EMAIL_KEY, MAILBOX_KEY, OB
 from mailcellar.search.index import STORED_DOCUMENTS
 from mailcellar.sources.deliveries import CONSUMED_FILES
 from mailcellar.sources.directory import BLOB_DIRECTORY
+from mailcellar.sources.scratch import materialize
 from mailcellar.sources.store import Store, Table
 
 # The mail itself. ``run_no`` is the version of the archive that first held the row.
@@ -119,19 +120,30 @@ def known_emails(archive: Store, records: DataFrame) -> DataFrame:
     return archive.keys_among(EMAILS, records).union(archive.keys_among(EXPIRED, records))
 
 
-def held_blobs(archive: Store, emails: DataFrame) -> DataFrame:
-    """Archived blobs that include all that the emails name, from as few files as can be told."""
-    return skip_other_files(archive.files_with(BLOBS, emails), emails, BLOB_KEY)
+def held_blobs(archive: Store, emails: DataFrame, always_narrow: bool = False) -> DataFrame:
+    """The archived blobs that the emails name and few others, from as few files as can be told.
+
+    New mail seldom names an old message, so a filter of the keys that are found is far smaller than one of all.
+    A few small files are left unfiltered, unless ``always_narrow``.
+    """
+    near = archive.files_with(BLOBS, emails)
+    if not count_files(near) or not (always_narrow or is_worth_narrowing(near)):
+        return near
+    found = materialize(lookup(near.select(*BLOB_KEY), emails.select(*BLOB_KEY).distinct(), BLOB_KEY, "left_semi"))
+    return sift(skip_other_files(near, found, BLOB_KEY), found, BLOB_KEY)
 
 
 def add_blobs(archive: Store, offered: DataFrame, emails: DataFrame) -> DataFrame:
     """Store the offered blobs that the emails name and the archive lacks. Returns those blobs."""
-    return append_blobs(archive, offered, emails, archive.files_with(BLOBS, emails), KeySample.of(emails, BLOB_KEY))
+    held = narrow(archive.files_with(BLOBS, emails), emails, BLOB_KEY)
+    return append_blobs(archive, offered, emails, held, KeySample.of(emails, BLOB_KEY))
 
 
 def append_blobs(archive: Store, offered: DataFrame, emails: DataFrame, held: DataFrame, keys: KeySample) -> DataFrame:
     """``add_blobs`` for a caller that has the emails' ``held_blobs`` and a sample of their keys at hand."""
-    lacking, ranges = absent_from(held, emails.select(*BLOB_KEY).distinct(), BLOB_KEY), keys.ranges(BLOB_KEY)
+    lacking, ranges = emails.select(*BLOB_KEY).distinct().join(held, BLOB_KEY, "left_anti"), keys.ranges(BLOB_KEY)
+    if is_worth_narrowing(offered):
+        lacking = materialize(lacking)
     new_blobs = with_messages_in_ranges(lacking, offered, lambda some: some.select(*BLOB_KEY, "content"), ranges)
     return archive.append(BLOBS, with_run_no(archive, new_blobs.select("*", size_bytes())))
 

@@ -224,16 +224,19 @@ def _complete(archive: Store, emails: DataFrame | None, offered: DataFrame, acco
     if emails is None and just_enabled is None and offered.isEmpty():
         return nothing
 
-    new_emails, held = nothing[:2] if emails is None else (emails, tables.held_blobs(archive, emails))
-    retried = archive.read(tables.MISSING_BLOBS)
+    new_emails, retried = nothing.emails if emails is None else emails, archive.read(tables.MISSING_BLOBS)
     if is_worth_narrowing(retried):
         retried = materialize(sift(retried, offered, BLOB_KEY))
-    waiting = retried.unionByName(new_emails)
-    sample = KeySample.of(waiting, DOCUMENT_KEYS)
+    waiting, is_large = retried.unionByName(new_emails), is_worth_narrowing(offered)
+    held, sample = run_together(
+        archive.spark,
+        lambda: nothing.blobs if emails is None else tables.held_blobs(archive, emails, always_narrow=is_large),
+        lambda: KeySample.of(waiting, DOCUMENT_KEYS),
+    )
     store_blobs = cache(lambda: tables.append_blobs(archive, offered, waiting, held, sample))
     # A few messages are sooner read twice than waited for. Many are stored first, and indexed from the archive.
     blobs = stack(held, offered if just_enabled is None and is_small_scan(offered) else store_blobs())
-    find_absent = only_once(lambda: AbsentBlobs(waiting, narrow(blobs, waiting, BLOB_KEY)))
+    find_absent = only_once(lambda: AbsentBlobs(waiting, blobs))
 
     def index() -> IndexBatch:
         if enabled is None:
@@ -241,7 +244,9 @@ def _complete(archive: Store, emails: DataFrame | None, offered: DataFrame, acco
         due = lookup(waiting, enabled, ACCOUNT_KEY, "left_semi")
         if just_enabled is not None:
             return _index_with_backlog(archive, due, just_enabled)
-        return write_batch(archive, due, blobs, sample, find_absent)
+        # A large run has picked its blobs already, and only those of accounts without search remain to be dropped.
+        wanted = narrow(blobs, enabled, ACCOUNT_KEY) if is_large else narrow(blobs, due, BLOB_KEY)
+        return write_batch(archive, due, wanted, sample, find_absent)
 
     new_blobs, indexed, *_ = run_together(
         archive.spark,
@@ -258,7 +263,7 @@ def _index_with_backlog(archive: Store, due: DataFrame, just_enabled: DataFrame)
     backlog = not_indexed(archive, archive.read_accounts(tables.EMAILS, just_enabled))
     emails = materialize(lookup(due, just_enabled, ACCOUNT_KEY, "left_anti").unionByName(backlog))
     held = tables.held_blobs(archive, emails)
-    return write_batch(archive, emails, held, find_absent=lambda: AbsentBlobs(emails, narrow(held, emails, BLOB_KEY)))
+    return write_batch(archive, emails, held, find_absent=lambda: AbsentBlobs(emails, held))
 
 
 def _unless_empty(rows: DataFrame) -> DataFrame | None:

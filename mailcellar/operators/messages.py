@@ -35,6 +35,13 @@ def narrow_blobs(blobs: DataFrame, naming: DataFrame) -> DataFrame:
     return narrow(skip_other_files(blobs, naming, BLOB_KEY), naming, BLOB_KEY)
 
 
+def blobs_to_deal(blobs: DataFrame, naming: DataFrame) -> DataFrame:
+    """``narrow_blobs`` with no blob repeated so often that it would swamp its range. Reads ``naming`` twice."""
+    if not is_worth_narrowing(blobs):
+        return blobs
+    return sift(without_crowds(skip_other_files(blobs, naming, BLOB_KEY), BLOB_KEY), naming, BLOB_KEY)
+
+
 def with_messages_in_ranges(
     rows: DataFrame, blobs: DataFrame, extract: Callable[[DataFrame], DataFrame], ranges: Ranges
 ) -> DataFrame:
@@ -42,10 +49,7 @@ def with_messages_in_ranges(
 
     That crosses one exchange, which drops repeats, serves the join and leaves each task with one range to write.
     """
-    if is_worth_narrowing(blobs):
-        keys = materialize(rows.select(*BLOB_KEY).distinct())
-        blobs = sift(without_crowds(skip_other_files(blobs, keys, BLOB_KEY), BLOB_KEY), keys, BLOB_KEY)
-    return ranges.join(rows, extract(blobs), BLOB_KEY)
+    return ranges.join(rows, extract(blobs_to_deal(blobs, rows)), BLOB_KEY)
 
 
 def with_messages(

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from mailcellar.functions.scoring import idf_sql
 from mailcellar.operators.absence import AbsentBlobs
-from mailcellar.operators.messages import parse_bodies, with_messages_in_ranges
+from mailcellar.operators.messages import blobs_to_deal, parse_bodies
 from mailcellar.operators.partitioning import KeySample
 from mailcellar.operators.scans import narrow, with_maybe_wanted
 from mailcellar.operators.skew import lookup
@@ -96,7 +96,7 @@ def add_documents(
     Unless ``some_missing``, every email must have its message, and the blobs' keys are not read to find out which do.
     """
     find_absent = (lambda: AbsentBlobs(emails, narrow(blobs, emails, BLOB_KEY))) if some_missing else None
-    batch = write_batch(store, emails, blobs, sample, find_absent)
+    batch = write_batch(store, emails, blobs_to_deal(blobs, emails), sample, find_absent)
     add_field_stats(store, batch.postings)
     return batch.documents
 
@@ -110,12 +110,12 @@ def write_batch(
 ) -> IndexBatch:
     """``add_documents`` for a caller that will ``add_field_stats`` along with its own totals, before it commits.
 
-    Without ``find_absent``, every email must have its message.
+    All the blobs are parsed, so few may be unwanted. Without ``find_absent``, every email must have its message.
     """
     sample = sample or KeySample.of(emails, DOCUMENT_KEYS)
 
     def write_postings() -> DataFrame:
-        docs = with_messages_in_ranges(emails, blobs, parse_bodies, sample.ranges(DOCUMENT_KEYS))
+        docs = sample.ranges(DOCUMENT_KEYS).join(emails, parse_bodies(blobs), BLOB_KEY)
         return store.append(POSTINGS, postings(docs, sorted({*FIELDS, EVERY})))
 
     def write_documents() -> DataFrame:

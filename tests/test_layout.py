@@ -1,6 +1,7 @@
 """Ranges of keys, their summaries and row locators: large rows cross one exchange or none, and few files are read."""
 
 import random
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from mailcellar.search.documents import having_blob
 from mailcellar.search.index import POSTINGS, add_documents
 from mailcellar.sources.landing import Landing
 from mailcellar.sources.store import Store, Table
-from tests.builders import JANUARY, MAY, at, email, write_landing
+from tests.builders import JANUARY, MAY, account, at, blob, deliver, email, write_landing
 from tests.compare import column, rows
 from tests.probes import MANY_FILES, NO_BROADCAST, executed_plan, input_files, metric_totals, shuffled_with
 
@@ -103,6 +104,28 @@ def test_many_records_cross_one_exchange_on_their_way_into_an_archive(
     assert files == sorted(files) and len(set(files)) == 12
 
 
+def test_a_run_builds_one_filter_of_all_the_messages_that_it_wants(spark, tmp_path, monkeypatch, lower_thresholds):
+    landing, folder, sizes = tmp_path / "landing", str(tmp_path / "archive"), []
+    write_landing(landing, as_folders=True, mail_accounts=[account()], emails=[email("old")], blobs=[blob("Bold")])
+    run_backup(Landing(spark, str(landing)).mail, folder)
+    deliver(landing, emails=[*map(email, "abc"), email("d", blob_id="Bold")], blobs=[blob(f"B{own}") for own in "abc"])
+
+    def bloom_filter(wanted, keys, build=scans._bloom_filter):
+        if keys == BLOB_KEY:
+            sizes.append(wanted.count())
+        return build(wanted, keys)
+
+    lower_thresholds()
+    monkeypatch.setattr(scans, "_bloom_filter", bloom_filter)
+    source = Landing(spark, str(landing)).mail
+    # As a table without files, the messages need no directory, which has a filter of its own.
+    archive = run_backup(replace(source, blobs=source.blobs.select("*")), folder)
+
+    # The one archived message, the three to store, and all that are offered to emails that lacked theirs.
+    assert sorted(sizes) == [1, 3, 4]
+    assert tables.email_states(archive).where("indexed").count() == 5
+
+
 def test_a_much_delivered_email_is_reduced_before_it_reaches_its_range(spark, tmp_path, monkeypatch, lower_thresholds):
     names = "string(if(id % 3 = 0, 0, id)) AS id"
     spark.range(3000).selectExpr("1L AS account_id", names, "'b' AS blob_id", "-id AS record_no").write.parquet(
